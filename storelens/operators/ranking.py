@@ -1,0 +1,52 @@
+"""Ranking within groups, written so that one huge group never lands in a single task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from storelens.functions.columns import ColumnOrName
+from storelens.session import cut_lineage
+
+
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], limit: int, rank: str
+) -> DataFrame:
+    """The first `limit` rows of each group, numbered from 1 in column `rank`.
+
+    Spark applies the limit on the map side too, so each task ships at most `limit` rows of a group.
+    """
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(rank, position).where(F.col(rank) <= limit)
+
+
+def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The first row of each group."""
+    return top_per_group(rows, group, order, 1, "_position").drop("_position")
+
+
+def number_within_groups(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Give every row its `position` in its group, from 1, and the `group_size`.
+
+    A window would sort each group in one task. Instead the rows are cut into evenly sized, ordered
+    slices; each slice numbers its own rows and adds the count of the slices before it. The cuts come
+    from a sample, so they are checkpointed: both passes, and any retried task, must see the same ones.
+    """
+    sliced = cut_lineage(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    slice_key = [*group, "_slice"]
+    whole_group = Window.partitionBy(*group)
+    offsets = (
+        sliced.groupBy(slice_key)
+        .count()
+        .select(
+            *slice_key,
+            (F.sum("count").over(whole_group.orderBy("_slice")) - F.col("count")).alias("_rows_before"),
+            F.sum("count").over(whole_group).alias("group_size"),
+        )
+    )
+    return (
+        sliced.withColumn("position", F.row_number().over(Window.partitionBy(*slice_key).orderBy(*order)))
+        .join(offsets, slice_key)
+        .withColumn("position", F.col("_rows_before") + F.col("position"))
+        .drop("_slice", "_rows_before")
+    )
