@@ -1,62 +1,32 @@
 """The click rate to expect at a search position, to spot results that earn fewer clicks than they should.
 
-It is a logistic regression on the logarithm of the position and on the device. Spark reduces all
-training rows to clicks and impressions per position step and device class: a few hundred counts at
-most, which are all that the fit needs. Scoring is then a plain column expression.
+It is a logistic regression on the logarithm of the position, its square, and the device. One pass sums
+the training rows per position step and device, so the iterations of the fit never read them again.
 """
 
-from dataclasses import dataclass
 from datetime import date
 
-import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelens.functions.numbers import ratio
 from storelens.operators.search import demand, has_page, has_query
+from storelens.session import cut_lineage
 
 DEVICES = ["DESKTOP", "MOBILE", "TABLET"]
 STEPS_PER_LOG_POSITION = 16
 # Positions beyond this one are all treated alike.
 DEEPEST_POSITION = 1000.0
+# Just enough to keep the fit defined when a device never occurs, or only one position does.
+REGULARISATION = 1e-6
 
-_RIDGE = 1.0
-_NEWTON_STEPS = 50
 
-
-def _log_position() -> Column:
-    return F.log(F.least("avg_position", F.lit(DEEPEST_POSITION)))
-
-
-def _device_index() -> Column:
-    """The device's place in `DEVICES`, from 1; 0 for any other."""
-    return F.coalesce(F.array_position(F.lit(DEVICES), F.col("device")).cast("int"), F.lit(0))
-
-
-@dataclass(frozen=True)
-class ClickModel:
-    """Log-odds of a click: a quadratic `curve` in the log position, plus the device's offset."""
-
-    curve: list[float]
-    device_offsets: list[float]
-    overall_rate: float | None
-
-    def rate(self) -> Column:
-        """The expected click rate of a detail row."""
-        constant, linear, quadratic = self.curve
-        depth = _log_position()
-        log_odds = constant + depth * (linear + depth * quadratic) + F.get(F.lit(self.device_offsets), _device_index())
-        return 1 / (1 + F.exp(-log_odds))
-
-
-def _fit_logistic(features: np.ndarray, clicks: np.ndarray, impressions: np.ndarray) -> np.ndarray:
-    """Newton's method on binomial counts. The ridge keeps it defined where the counts say nothing."""
-    weights = np.zeros(features.shape[1])
-    for _ in range(_NEWTON_STEPS):
-        rate = (1 + np.tanh(features @ weights / 2)) / 2
-        gradient = features.T @ (clicks - impressions * rate) - _RIDGE * weights
-        curvature = (features.T * (impressions * rate * (1 - rate))) @ features + _RIDGE * np.eye(len(weights))
-        weights += np.linalg.solve(curvature, gradient)
-    return weights
+def _features() -> Column:
+    steps = F.round(F.log(F.least("avg_position", F.lit(DEEPEST_POSITION))) * STEPS_PER_LOG_POSITION)
+    depth = steps / STEPS_PER_LOG_POSITION
+    return F.array(depth, depth * depth, *[F.col("device").eqNullSafe(name).cast("double") for name in DEVICES])
 
 
 def plausible_rows(details: DataFrame) -> DataFrame:
@@ -65,15 +35,19 @@ def plausible_rows(details: DataFrame) -> DataFrame:
     return details.where(has_page() & has_query() & (F.col("impressions") > 0) & figures_fit)
 
 
-def train(rows: DataFrame) -> ClickModel:
-    """Fit one model for all stores."""
-    step = F.round(_log_position() * STEPS_PER_LOG_POSITION)
-    cells = rows.groupBy(step, _device_index()).agg(*demand()).collect()
-    steps, devices, clicks, impressions = np.array(sorted(cells), dtype=float).reshape(-1, 4).T
-    depth = steps / STEPS_PER_LOG_POSITION
-    features = np.column_stack([np.vander(depth, 3, increasing=True), np.eye(len(DEVICES) + 1)[devices.astype(int)]])
-    weights = _fit_logistic(features, clicks, impressions).tolist()
-    return ClickModel(weights[:3], weights[3:], float(clicks.sum() / impressions.sum()) if cells else None)
+def with_click_rates(rows: DataFrame, training_rows: DataFrame) -> DataFrame:
+    """Add the `expected_rate` of one model for all stores, and the training rows' `overall_rate`."""
+    cells = cut_lineage(training_rows.groupBy(_features().alias("cell")).agg(*demand()))
+    (overall_rate,) = cells.agg(ratio(F.sum("seo_clicks"), F.sum("seo_impressions"))).first()
+    rows = rows.withColumn("overall_rate", F.lit(overall_rate).cast("double"))
+    if overall_rate in (None, 0, 1):
+        # Without both clicked and unclicked impressions there is nothing for a position to explain.
+        return rows.withColumn("expected_rate", F.lit(overall_rate or 0.0))
+    examples = cells.withColumns({"features": array_to_vector("cell"), "label": ratio("seo_clicks", "seo_impressions")})
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="seo_impressions", regParam=REGULARISATION, predictionCol="expected_rate"
+    )
+    return regression.fit(examples).transform(rows.withColumn("features", array_to_vector(_features())))
 
 
 def expected_clicks(details: DataFrame, last_training_date: date) -> DataFrame:
@@ -82,14 +56,10 @@ def expected_clicks(details: DataFrame, last_training_date: date) -> DataFrame:
     `baseline_clicks` applies one flat rate instead, to show what knowing the position is worth.
     """
     rows, is_training = plausible_rows(details), F.col("metric_date") <= last_training_date
-    model = train(rows.where(is_training))
-    return (
-        rows.where(~is_training)
-        .groupBy("store_id", "page_url", "query_text")
-        .agg(
-            *demand(),
-            (F.sum("impressions") * model.overall_rate).alias("baseline_clicks"),
-            # Rounding hides the last bits of the sum, which depend on the order of the rows.
-            F.round(F.sum(F.col("impressions") * model.rate()), 9).alias("expected_clicks"),
-        )
+    scored = with_click_rates(rows.where(~is_training), rows.where(is_training))
+    return scored.groupBy("store_id", "page_url", "query_text").agg(
+        *demand(),
+        (F.sum("impressions") * F.max("overall_rate")).alias("baseline_clicks"),
+        # Rounding hides the last bits of the sum, which depend on the order of the rows.
+        F.round(F.sum(F.col("impressions") * F.col("expected_rate")), 9).alias("expected_clicks"),
     )

@@ -1,29 +1,25 @@
-"""Peer groups of stores with similar funnel, ad and search efficiency, found by k-means.
+"""Peer groups of stores with similar funnel, ad and search efficiency, found by k-means."""
 
-Spark ML's k-means draws its starting points per partition, so its groups change with the file layout.
-Here the starting centres come from a coarse histogram of all stores, whose size the grid bounds, and
-Lloyd's iterations then run on Spark over the stores themselves. The same data gives the same groups.
-"""
+import math
+from functools import partial
 
-import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import named
-from storelens.functions.numbers import exact, total
+from storelens.functions.numbers import total
 from storelens.operators.kpis import PEER_RATIOS, RATIOS, common_day_sums, ratios
-from storelens.session import cut_lineage
+from storelens.session import cut_lineage, run_together
 
 SEGMENTS = 5
-# Iteration ends once no more than this share of the stores would still change its segment.
-SETTLED_SHARE = 0.005
-
-# Histogram cells are one standard deviation wide, eight to a ratio: 8^5 = 32,768 at most.
-_CELLS_PER_SIDE = 4
-_RESTARTS = 20
-_HISTOGRAM_ITERATIONS = 100
-
-_SCORES = [f"{name}_score" for name in PEER_RATIOS]
+# K-means can end in a poor grouping, so it is started several times and the tightest result is kept.
+STARTS = 3
+MAX_ITERATIONS = 100
+# Iteration ends once no centre moves by more than this many standard deviations.
+TOLERANCE = 0.002
+STORES_PER_TASK = 100_000
 
 
 def store_ratios(metrics: DataFrame) -> DataFrame:
@@ -33,103 +29,33 @@ def store_ratios(metrics: DataFrame) -> DataFrame:
     return sums.select("store_id", *named(ratios(PEER_RATIOS))).dropna()
 
 
-def _mean(value: Column | str) -> Column:
-    return total(exact(value)) / F.greatest(F.count("*"), F.lit(1))
-
-
-def _standardised(stores: DataFrame) -> DataFrame:
-    """Add each ratio's score: mean 0 and variance 1 over the stores, or 0 throughout if it is constant."""
-    spreads = [F.when(F.min(name) < F.max(name), F.round(F.stddev_pop(name), 12)) for name in PEER_RATIOS]
-    means, spreads = stores.agg(F.array(*map(_mean, PEER_RATIOS)), F.array(*spreads)).first()
-    scores = [
-        (F.col(name) - mean) / spread if spread else F.lit(0.0)
-        for name, mean, spread in zip(PEER_RATIOS, means, spreads)
-    ]
-    return stores.withColumns(dict(zip(_SCORES, scores)))
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-
-def _cluster_cells(
-    points: np.ndarray, weights: np.ndarray, segments: int, random: np.random.Generator
-) -> tuple[float, list[list[float]]]:
-    """One run of weighted k-means++ on histogram cells; returns its cost and its centres."""
-    centres, chances = points[:0], weights
-    while len(centres) < segments and chances.sum() > 0:
-        centres = np.vstack([centres, random.choice(points, p=chances / chances.sum())])
-        chances = weights * _squared_distances(points, centres).min(axis=1)
-    for _ in range(_HISTOGRAM_ITERATIONS):
-        labels = _squared_distances(points, centres).argmin(axis=1)
-        members = [labels == label for label in np.unique(labels)]
-        before, centres = centres, np.array([np.average(points[m], axis=0, weights=weights[m]) for m in members])
-        if np.array_equal(before, centres):
-            break
-    return float(weights @ _squared_distances(points, centres).min(axis=1)), sorted(centres.tolist())
-
+def _mean_and_spread(name: str) -> Column:
+    """Aggregate: rounded, because the last bits of both depend on the order of the rows."""
+    return F.array(F.round(F.avg(name), 12), F.round(F.stddev_pop(name), 12))
 
-def _starting_centres(scored: DataFrame, segments: int) -> list[list[float]]:
-    cell = [F.least(F.greatest(F.floor(name), F.lit(-_CELLS_PER_SIDE)), F.lit(_CELLS_PER_SIDE - 1)) for name in _SCORES]
-    cells = sorted(scored.groupBy(F.array(*cell)).agg(F.count("*"), F.array(*map(_mean, _SCORES))).collect())
-    if not cells:
-        return [[0.0] * len(_SCORES)]
-    _, weights, points = (np.array(column, dtype=float) for column in zip(*cells))
-    random = np.random.default_rng(0)
-    return min(_cluster_cells(points, weights, segments, random) for _ in range(_RESTARTS))[1]
 
-
-def _distances(centres: list[list[float]]) -> Column:
-    """A store's distance to each centre."""
-
-    def distance(centre: Column) -> Column:
-        squares = F.zip_with(F.array(*_SCORES), centre, lambda score, at: (score - at) * (score - at))
-        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-
-    return F.transform(F.lit(centres), distance)
-
-
-def _nearest(centres: list[list[float]]) -> Column:
-    numbered = F.transform(_distances(centres), lambda distance, label: F.struct(distance, label.alias("label")))
-    return F.array_min(numbered)["label"]
-
-
-def _lloyd_step(
-    scored: DataFrame, before: list[list[float]], centres: list[list[float]]
-) -> tuple[list[list[float]], float]:
-    """The means of the segments around `centres`, and the share of stores that had another under `before`."""
-    segments = scored.withColumn("segment", _nearest(centres)).groupBy("segment")
-    segments = segments.agg(
-        F.array(*map(_mean, _SCORES)).alias("mean"),
-        F.count("*").alias("stores"),
-        F.count_if(F.col("segment") != _nearest(before)).alias("moved"),
-    )
-    rows = sorted(segments.collect())
-    return [row.mean for row in rows], sum(row.moved for row in rows) / max(sum(row.stores for row in rows), 1)
-
-
-def _filled_up(scored: DataFrame, centres: list[list[float]], segments: int) -> list[list[float]]:
-    """Make up for missing centres with the stores that are farthest from any, while there are such."""
-    while len(centres) < segments:
-        outlier = F.max(F.struct(F.array_min(_distances(centres)).alias("gap"), F.array(*_SCORES).alias("point")))
-        farthest = scored.agg(outlier).first()[0]
-        if farthest is None or np.isclose(farthest.gap, 0):
-            break
-        centres = [*centres, farthest.point]
-    return centres
+def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
+    """One start. Only the row solver copes with fewer distinct stores than segments."""
+    means = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row", predictionCol="segment")
+    return means.fit(points)
 
 
 def segment_stores(store_figures: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add each store's `segment` and its `distance` to that segment's mean, in standardised ratios."""
-    scored = _standardised(cut_lineage(store_figures))
-    centres = _filled_up(scored, _starting_centres(scored, segments), segments)
-    means, _ = _lloyd_step(scored, centres, centres)
-    while means:
-        next_centres = _filled_up(scored, means, segments)
-        next_means, moved = _lloyd_step(scored, centres, next_centres)
-        if len(means) == len(centres) == len(next_centres) and moved <= SETTLED_SHARE:
-            break
-        centres, means = next_centres, next_means
-    labelled = scored.withColumn("segment", _nearest(centres))
-    distance = F.get(_distances(means or centres), "segment").alias("distance")
-    return labelled.select(*store_figures.columns, "segment", distance)
+    stores = cut_lineage(store_figures)
+    count, *moments = stores.agg(F.count("*"), *map(_mean_and_spread, PEER_RATIOS)).first()
+    if count == 0:
+        return stores.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
+    scores = [
+        (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(PEER_RATIOS, moments)
+    ]
+    # Starting points are drawn per partition. A layout that follows from the data alone, and not from
+    # its files or the cluster, makes the same stores give the same groups.
+    laid_out = stores.repartition(math.ceil(count / STORES_PER_TASK), "store_id").sortWithinPartitions("store_id")
+    points = cut_lineage(laid_out.withColumn("features", array_to_vector(F.array(*scores))))
+    models = run_together(stores.sparkSession, *[partial(_fit, points, segments, seed) for seed in range(STARTS)])
+    labelled = min(models, key=lambda model: round(model.summary.trainingCost / count, 9)).transform(points)
+    means = labelled.groupBy("segment").agg(F.array(*map(F.avg, scores)).alias("mean"))
+    distance = F.sqrt(sum((score - F.col("mean")[axis]) ** 2 for axis, score in enumerate(scores)))
+    # There is one mean per segment, so that is all that is broadcast.
+    return labelled.join(F.broadcast(means), "segment").select(*stores.columns, "segment", distance.alias("distance"))
