@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import ColumnOrName, as_column, lookup, text_or_empty
+from storelens.functions.columns import ColumnOrName, as_column, lookup
 
 # Device labels, in lower case, and their classes.
 DEVICE_CLASSES = {
@@ -41,11 +41,10 @@ def canonical_url(url: ColumnOrName) -> Column:
     Scheme and authority are lower-cased; fragment, query, path parameters and trailing slashes go.
     Unlike `parse_url`, this rejects nothing: real addresses hold blanks, pipes and other odd characters.
     """
-    address = without_query_string(F.substring_index(strip(F.nullif(url, F.lit(""))), "#", 1))
-    origin = F.regexp_extract(address, _SCHEME_AND_AUTHORITY, 0)
-    path = F.regexp_replace(F.substr(address, F.length(origin) + 1), _PATH_PARAMETERS, "")
-    path = F.rtrim(path, F.lit("/"))
-    return text_or_empty(F.concat(F.lower(origin), path, F.when(path == "", "/").otherwise("")))
+    address = without_query_string(F.substring_index(strip(url), "#", 1))
+    origin = F.lower(F.regexp_extract(address, _SCHEME_AND_AUTHORITY, 0))
+    path = F.rtrim(F.regexp_replace(address, f"{_SCHEME_AND_AUTHORITY}|{_PATH_PARAMETERS}", ""), F.lit("/"))
+    return F.when(as_column(url) != "", F.concat(origin, F.regexp_replace(path, r"\A\z", "/"))).otherwise("")
 
 
 def device_class(label: ColumnOrName) -> Column:

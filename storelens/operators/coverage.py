@@ -80,7 +80,7 @@ def _dates_by_feed(metrics: DataFrame, stores: DataFrame) -> DataFrame:
     """Four rows per store. `covered_dates` is null if the feed has no row at all."""
     covered = F.when(F.col("status").isin(COVERING_STATUSES), F.col("metric_date"))
     dates = metrics.groupBy("store_id", "feed").agg(F.sort_array(F.collect_set(covered)).alias("covered_dates"))
-    expected = stores.select("store_id", F.explode(F.lit(FEED_NAMES)).alias("feed"))
+    expected = stores.withColumn("feed", F.explode(F.lit(FEED_NAMES)))
     return expected.join(dates, ["store_id", "feed"], "left")
 
 
@@ -117,3 +117,16 @@ def coverage_gaps(metrics: DataFrame, stores: DataFrame, windows: DataFrame) ->
         F.size(dates).alias("covered_days"),
         list_or_empty(F.array_except(needed, dates)).alias("missing_dates"),
     )
+
+
+def window_lags(metrics: DataFrame, windows: DataFrame) -> DataFrame:
+    """How far each window lies behind the store's newest covered date, and which feeds hold it back."""
+    latest = F.max(F.array_max("covered_dates")).over(Window.partitionBy("store_id"))
+    feeds = _dates_by_feed(metrics, windows).withColumn("latest_date", latest)
+    needed = F.sequence(F.date_sub("latest_date", WINDOW_DAYS - 1), "latest_date")
+    missing_days = F.size(F.array_except(needed, "covered_dates"))
+    return feeds.groupBy("store_id", "current_end", "latest_date").agg(
+        F.datediff("latest_date", "current_end").alias("days_behind"),
+        F.sort_array(F.collect_list(F.when(missing_days > 0, F.col("feed")))).alias("lagging_feeds"),
+        F.sum(missing_days).alias("missing_days"),
+    )

@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import all_that_apply, first_that_applies, lookup, named
+from storelens.functions.columns import all_that_apply, first_that_applies, list_or_empty, lookup, named
 from storelens.functions.dates import id_date
 from storelens.functions.labels import number_label, percent_label
 from storelens.functions.numbers import or_zero, ratio, total
@@ -127,6 +127,27 @@ def weekly_summary(facts: DataFrame, windows: DataFrame) -> DataFrame:
     return stores.select("store_id", evidence_status().alias("status"), "sessions", *counts, *named(_rates(EVENTS)))
 
 
+def evidence_coverage(facts: DataFrame, windows: DataFrame) -> DataFrame:
+    """On how many dates of each store's current week there is page evidence, and how evenly it is spread."""
+    days = _within_windows(facts, windows, "current_start").groupBy("store_id", "snapshot_date").agg(*count_sums([]))
+    weeks = days.where(F.col("sessions") != 0).groupBy("store_id")
+    weeks = weeks.agg(
+        F.collect_list("snapshot_date").alias("dates"),
+        F.sum("sessions").alias("sessions"),
+        ratio(F.max("sessions"), F.sum("sessions")).alias("busiest_day_share"),
+    )
+    dates = list_or_empty("dates")
+    return windows.join(weeks, "store_id", "left").select(
+        "store_id",
+        "current_start",
+        "current_end",
+        F.size(dates).alias("evidence_days"),
+        F.array_except(F.sequence("current_start", "current_end"), dates).alias("missing_dates"),
+        or_zero("sessions").alias("sessions"),
+        "busiest_day_share",
+    )
+
+
 def page_friction(facts: DataFrame, first_date: date | None = None, last_date: date | None = None) -> DataFrame:
     """Counts and rates by page, device and channel, over a range of snapshot dates or over all."""
     return _sum_slices(between_dates(of_pack(facts, PAGE_PACK), first_date, last_date))

@@ -64,6 +64,9 @@ FUNNEL = {
     "orders": "conversion_rate",
 }
 
+# Revenue is the product of these three.
+REVENUE_FACTORS = ["sessions", "conversion_rate", "aov"]
+
 
 def ratios(names: Iterable[str] = tuple(RATIOS), prefix: str = "") -> dict[str, Column]:
     """The named ratios, computed from columns that hold sums."""
@@ -135,6 +138,30 @@ def funnel_comparison(compared: DataFrame) -> DataFrame:
     return compared.select("store_id", F.inline(F.array(*stages)))
 
 
+def revenue_changes(compared: DataFrame) -> DataFrame:
+    """Split each store's change in revenue into the effects of its three factors, which add up to it.
+
+    An effect is averaged over all orders in which the factors could have changed (its Shapley value).
+    The effects are null if either week has no sessions or no orders.
+    """
+    now, before = F.col("current"), F.col("previous")
+
+    def effect(factor: str) -> Column:
+        one, other = (name for name in REVENUE_FACTORS if name != factor)
+        same_week = now[one] * now[other] + before[one] * before[other]
+        mixed_weeks = now[one] * before[other] + before[one] * now[other]
+        return (now[factor] - before[factor]) * (same_week / 3 + mixed_weeks / 6)
+
+    return compared.select(
+        "store_id",
+        "window.current_end",
+        now["revenue"].alias("revenue"),
+        before["revenue"].alias("previous_revenue"),
+        (now["revenue"] - before["revenue"]).alias("revenue_change"),
+        *[effect(factor).alias(f"{factor}_effect") for factor in REVENUE_FACTORS],
+    )
+
+
 def rate_label(week: str, name: str) -> Column:
     """A ratio of the `current` or `previous` week as a percentage."""
     return percent_label(*[F.col(week)[part] for part in RATIOS[name]])

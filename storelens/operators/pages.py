@@ -1,46 +1,42 @@
 """One view of a page across feeds."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import union_all
-from storelens.functions.numbers import exact, or_zero
+from storelens.functions.columns import named, union_all
+from storelens.functions.numbers import exact, total
 from storelens.functions.text import canonical_url
 from storelens.operators import friction
-from storelens.packs import COUNT_COLUMNS
+
+_PAGE = ["store_id", "canonical_url"]
+
+
+def _by_address(rows: DataFrame, address: str, figures: Mapping[str, Column]) -> DataFrame:
+    """Sum by the address as received, so that each spelling is brought to canonical form only once."""
+    spellings = rows.where(F.col(address) != "").groupBy("store_id", address).agg(*named(figures))
+    return spellings.select("store_id", canonical_url(address).alias("canonical_url"), *figures)
 
 
 def page_evidence(page_facts: DataFrame, search_details: DataFrame, orders: DataFrame) -> DataFrame:
     """Each page's friction, search demand and landing orders side by side, without attribution.
 
-    The three sources are stacked and summed once instead of being joined, so none can multiply the
-    rows of another. A source that lacks a page leaves its columns null.
+    The three sources are stacked and summed instead of being joined, so none can multiply the rows of
+    another. A source that lacks a page leaves its columns null.
     """
-    counts = ["sessions", *friction.EVENTS]
-    behavior = page_facts.select(
-        "store_id", "canonical_url", *[or_zero(COUNT_COLUMNS[name]).alias(name) for name in counts]
-    )
-    search = search_details.select(
-        "store_id",
-        canonical_url("page_url").alias("canonical_url"),
-        or_zero("click_count").alias("seo_clicks"),
-        or_zero("impressions").alias("seo_impressions"),
-    )
-    sales = orders.select(
-        "store_id",
-        canonical_url("landing_site").alias("canonical_url"),
-        F.lit(1).alias("orders"),
-        exact("total_price").alias("revenue"),
+    behavior = page_facts.where(F.col("canonical_url") != "").groupBy(_PAGE).agg(*friction.count_sums(friction.EVENTS))
+    demand = {"seo_clicks": total("click_count"), "seo_impressions": total("impressions")}
+    sales = {"orders": F.count("*"), "revenue": F.sum(exact("total_price"))}
+    stacked = union_all(
+        [behavior, _by_address(search_details, "page_url", demand), _by_address(orders, "landing_site", sales)]
     )
-    stacked = union_all([behavior, search, sales])
-    key = ["store_id", "canonical_url"]
-    pages = stacked.groupBy(key).agg(*[F.sum(name).alias(name) for name in stacked.columns if name not in key])
-    return pages.where(F.col("canonical_url") != "").select(
-        *key,
+    pages = stacked.groupBy(_PAGE).agg(*[F.sum(name).alias(name) for name in stacked.columns if name not in _PAGE])
+    return pages.select(
+        *_PAGE,
         "sessions",
         friction.score().cast("double").alias("friction_score"),
-        "seo_clicks",
-        "seo_impressions",
+        *demand,
         "orders",
         F.col("revenue").cast("double"),
     )

@@ -9,23 +9,13 @@ from storelens.functions.dates import folder_key, hours_before, id_instant
 from storelens.operators.daily import InvalidBatchError
 from storelens.operators.ranking import first_per_group
 from storelens.packs import PACKS, SNAPSHOT_KEY
-from storelens.sources.behavior import inspect, is_known_pack, is_usable, triage
+from storelens.sources.behavior import inspect, is_known_pack, is_usable, triage, unknown_keys
 from storelens.sources.stores import with_snapshot
 
 WINDOW_HOURS = 24
 STORED = "stored"
 ARRIVAL = ["fetched_at", "response_id"]
 
-_DESCRIPTION = [
-    "response_hash",
-    "response_bytes",
-    "metric_names",
-    "metric_sizes",
-    "row_count",
-    "largest_metric_rows",
-    "truncation_risk",
-]
-
 
 def _window_bounds() -> list[Column]:
     end = id_instant("snapshot_id")
@@ -66,35 +56,51 @@ def clean_responses(responses: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def describe_responses(responses: DataFrame, stores: DataFrame) -> DataFrame:
-    """A small record of every landed response, repeats included. No body is shuffled to get it."""
-    described = inspect(triage(responses)).select(
-        *RUN_KEY,
-        "query_pack",
-        *ARRIVAL,
-        "http_status",
-        "verdict",
-        "error_text",
-        *_DESCRIPTION,
-        "schema_mismatch",
-        "is_clean",
-    )
-    return with_snapshot(described, stores)
+    """Every landed response, repeats included, with its verdict, its inspection and its snapshot."""
+    return with_snapshot(inspect(triage(responses)).drop("payload", "blocks"), stores)
 
 
 def manifests(described: DataFrame) -> DataFrame:
-    """The audit record of each kept response, clean or not."""
+    """The audit record of each kept response, clean or not, beside its `body`."""
     return keep_earliest(described).select(
         *SNAPSHOT_KEY,
         "response_id",
         *_window_bounds(),
-        *_DESCRIPTION,
+        "response_hash",
+        "response_bytes",
+        "metric_names",
+        "metric_sizes",
+        "row_count",
+        "largest_metric_rows",
+        "truncation_risk",
         F.when(F.col("truncation_risk"), "partial").otherwise("complete").alias("coverage_status"),
         "schema_mismatch",
-        "is_clean",
         lookup(PACKS, "query_pack").alias("dimensions"),
         "run_id",
         "http_status",
         "fetched_at",
+        "body",
+    )
+
+
+def pack_outcomes(described: DataFrame) -> DataFrame:
+    """Per run: the requests it made, and how many of the four packs it won, lost or had no need of.
+
+    A pack is successful for the run that brought its kept response, even if the quality gate then
+    holds that back, and failed for a run that asked and got nothing usable. The others are skipped.
+    """
+    answer = F.when(is_usable(), F.struct(*ARRIVAL, "is_clean")).alias("answer")
+    attempts = described.where(is_requested()).select(*SNAPSHOT_KEY, "run_id", "response_id", answer).distinct()
+    packs = attempts.groupBy(*SNAPSHOT_KEY, "run_id").agg(F.count("*").alias("tries"), F.min("answer").alias("answer"))
+    packs = packs.withColumn("is_kept", F.col("answer") == F.min("answer").over(Window.partitionBy(*SNAPSHOT_KEY)))
+    successful, failed = F.count_if("is_kept"), F.count_if(F.isnull("answer"))
+    return packs.groupBy(*RUN_KEY, "snapshot_id").agg(
+        F.sum("tries").alias("requests"),
+        F.sum(F.col("tries") - 1).alias("retries"),
+        successful.alias("successful_packs"),
+        F.count_if(F.col("is_kept") & F.col("answer.is_clean")).alias("clean_packs"),
+        failed.alias("failed_packs"),
+        (len(PACKS) - successful - failed).alias("skipped_packs"),
     )
 
 
@@ -108,21 +114,14 @@ def with_outcome(kept: DataFrame, skip: DataFrame | None = None) -> DataFrame:
     return kept.join(skipped, SNAPSHOT_KEY, "left").withColumn("outcome", outcome).drop("is_skipped")
 
 
-def pick(responses: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One copy of each landed response that has a row in `chosen`, with that row's columns.
-
-    Bodies are far larger than their files suggest, so the hint keeps Spark from broadcasting them.
-    """
-    return responses.dropDuplicates(["response_id"]).join(chosen.hint("merge"), "response_id")
-
-
-def refusals(described: DataFrame) -> DataFrame:
-    """The ids of the responses that can never be kept, each with the `reason`."""
+def refusals(responses: DataFrame, stores: DataFrame) -> DataFrame:
+    """The landed responses that can never be kept, each once and with the `reason`."""
     misaddressed = first_that_applies(
         {"unknown_pack": ~is_known_pack(), "invalid_anchor": F.col("snapshot_id").isNull()}
     )
     reason = F.coalesce(misaddressed, F.when(~is_usable(), F.col("verdict")))
-    return described.select("response_id", reason.alias("reason")).where(F.col("reason").isNotNull()).distinct()
+    judged = with_snapshot(triage(responses), stores).select(*responses.columns, reason.alias("reason"))
+    return judged.where(F.col("reason").isNotNull()).dropDuplicates(["response_id"])
 
 
 def unless_earlier_is_known(arrived: DataFrame, known: DataFrame) -> DataFrame:
@@ -146,5 +145,5 @@ def check_against_manifests(rows: DataFrame, headers: DataFrame) -> None:
 def schema_drift(responses: DataFrame) -> DataFrame:
     """For each usable response, the requested dimensions that are missing and the unknown keys it has."""
     usable = triage(responses.where(is_known_pack())).where(is_usable())
-    columns = ["response_id", "store_id", "query_pack", "schema_mismatch", "missing_dimensions", "unknown_keys"]
-    return inspect(usable).select(columns).distinct()
+    columns = ["response_id", "store_id", "query_pack", "schema_mismatch", "missing_dimensions"]
+    return inspect(usable).select(*columns, unknown_keys().alias("unknown_keys")).distinct()

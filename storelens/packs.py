@@ -22,17 +22,20 @@ class Dimension:
     keys: tuple[str, ...]
 
 
-DIMENSIONS = (
-    Dimension("URL", "raw_url", ("Url", "URL")),
-    Dimension("Device", "raw_device", ("Device",)),
+URL = Dimension("URL", "raw_url", ("Url", "URL"))
+DEVICE = Dimension("Device", "raw_device", ("Device",))
+
+# The dimensions that the packs ask for, and which therefore tell one cell of facts from another.
+CELL_DIMENSIONS = (
+    URL,
+    DEVICE,
     Dimension("Channel", "channel", ("Channel",)),
     Dimension("Source", "traffic_source", ("Source",)),
     Dimension("Medium", "medium", ("Medium",)),
     Dimension("Campaign", "campaign", ("Campaign",)),
     Dimension("Country/Region", "country_region", ("Country/Region", "CountryRegion", "Country")),
-    Dimension("OS", "os", ("OS",)),
-    Dimension("Browser", "browser", ("Browser",)),
 )
+DIMENSIONS = (*CELL_DIMENSIONS, Dimension("OS", "os", ("OS",)), Dimension("Browser", "browser", ("Browser",)))
 
 # The JSON keys that carry numbers, often sent as text.
 NUMERIC_FIELDS = (

@@ -45,8 +45,8 @@ def snapshot_windows(spark: SparkSession, input_dir: str) -> DataFrame:
 def snapshot_manifest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a JSON manifest per kept response: fingerprint, size, row counts, truncation and drift."""
     manifests = snapshots.with_outcome(snapshots.manifests(snapshots.describe_responses(*_inputs(spark, input_dir))))
-    written = Output(spark, output_dir)[layout.SNAPSHOT_MANIFESTS].replace(manifests)
-    return written.drop("is_clean", "outcome", "dimensions", "run_id", "http_status", "fetched_at", "snapshot_date")
+    written = Output(spark, output_dir)[layout.SNAPSHOT_MANIFESTS].replace(manifests.drop("body"))
+    return written.drop("outcome", "dimensions", "run_id", "http_status", "fetched_at", "snapshot_date")
 
 
 def behavior_metric_rows(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -56,4 +56,4 @@ def behavior_metric_rows(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def behavior_facts(spark: SparkSession, input_dir: str, on_collision: OnCollision = "last") -> DataFrame:
     """Pivot the clean responses into nine measures per page, device and traffic cell."""
-    return facts.pivot_facts(behavior.elements(snapshots.clean_responses(*_inputs(spark, input_dir))), on_collision)
+    return facts.pivot_facts(behavior.readings(snapshots.clean_responses(*_inputs(spark, input_dir))), on_collision)

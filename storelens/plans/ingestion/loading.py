@@ -20,6 +20,7 @@ from storelens.sinks import layout
 from storelens.sinks.layout import Output
 from storelens.sinks.table import Table
 from storelens.sources import behavior
+from storelens.sources.stores import with_snapshot
 from storelens.sources.tables import read_table, read_tables
 
 # A warehouse row's `origin`: taken over when the warehouse was started, or loaded since.
@@ -78,17 +79,17 @@ def load_feeds(
     output: Output, feeds: Sequence[LandedFeed], feed_runs: DataFrame, more_manifests: DataFrame | None = None
 ) -> DataFrame:
     """Archive the feeds' rows and manifests, then upsert their days. Returns the manifests as read back."""
-    daily_rows = cut_lineage(daily.daily_rows([feed.parts for feed in feeds], feed_runs))
-    manifests = landed.fetch_manifests(feeds, daily_rows)
-    if more_manifests is not None:
-        manifests = manifests.unionByName(more_manifests, allowMissingColumns=True)
-    incoming, written_manifests, *_ = run_together(
-        output.spark,
-        partial(incoming_days, daily_rows),
-        partial(output[layout.FETCH_MANIFESTS].replace, manifests),
-        *[partial(archive_rows, output, feed) for feed in feeds],
-    )
-    upsert_days(output, incoming)
+
+    def summarise() -> tuple[DataFrame, DataFrame]:
+        days = cut_lineage(daily.daily_rows([feed.parts for feed in feeds], feed_runs))
+        manifests = landed.fetch_manifests(feeds, days)
+        if more_manifests is not None:
+            manifests = manifests.unionByName(more_manifests, allowMissingColumns=True)
+        return days, output[layout.FETCH_MANIFESTS].replace(manifests)
+
+    archives = [partial(archive_rows, output, feed) for feed in feeds]
+    (daily_rows, written_manifests), *_ = run_together(output.spark, summarise, *archives)
+    upsert_days(output, daily.pack_measures(daily.latest_days(daily_rows)))
     return written_manifests
 
 
@@ -103,33 +104,30 @@ def store_snapshots(output: Output, headers: DataFrame, bodies: DataFrame, withd
     if withdrawn is not None:
         keys = keys.union(withdrawn.select(SNAPSHOT_KEY))
     long_rows = output[layout.METRIC_ROWS].replace(behavior.metric_rows(behavior.with_payload(bodies)), keys)
-    fact_rows = facts.pivot_facts(long_rows).select(*facts.FACT_COLUMNS, F.lit(LANDED).alias("origin"))
-    output[layout.BEHAVIOR_FACTS].replace(fact_rows, keys)
+    fact_rows = facts.pivot_facts(behavior.stored_readings(long_rows))
+    output[layout.BEHAVIOR_FACTS].replace(fact_rows.select(*facts.FACT_COLUMNS, F.lit(LANDED).alias("origin")), keys)
     output[layout.SNAPSHOTS].replace(headers, keys)
 
 
-def load_responses(
-    output: Output, responses: DataFrame, stores: DataFrame, skip: DataFrame | None = None
-) -> None:
+def load_responses(output: Output, responses: DataFrame, stores: DataFrame, skip: DataFrame | None = None) -> None:
     """Quarantine what is unusable, archive each kept body with its manifest, and store the clean ones.
 
     Snapshots and packs in `skip` are archived but not stored. Across loads the earliest response still
     wins: one that lands late takes over, and withdraws its predecessor's facts if it is not clean.
     """
-    described = cut_lineage(snapshots.describe_responses(responses, stores))
-    manifests, archive = snapshots.manifests(described), output[layout.SNAPSHOT_MANIFESTS]
+    archive = output[layout.RESPONSE_BODIES]
+    kept = snapshots.manifests(snapshots.describe_responses(responses, stores))
     if archive.exists():
-        manifests = snapshots.unless_earlier_is_known(manifests, archive.read_partitions_of(manifests))
-    manifests = cut_lineage(snapshots.with_outcome(manifests, skip))
-    kept = manifests.select(*SNAPSHOT_KEY, "response_id", "outcome")
-    bodies, *_ = run_together(
+        kept = snapshots.unless_earlier_is_known(kept, archive.read_partitions_of(with_snapshot(responses, stores)))
+    archived, _ = run_together(
         output.spark,
-        partial(output[layout.RESPONSE_BODIES].replace, snapshots.pick(responses.select("response_id", "body"), kept)),
-        partial(output[layout.REFUSED_RESPONSES].replace, snapshots.pick(responses, snapshots.refusals(described))),
-        partial(archive.replace, manifests),
+        partial(archive.replace, snapshots.with_outcome(kept, skip)),
+        partial(output[layout.REFUSED_RESPONSES].replace, snapshots.refusals(responses, stores)),
     )
+    manifests = archived.drop("body")
+    output[layout.SNAPSHOT_MANIFESTS].replace(manifests)
     headers, withdrawn = output[layout.SNAPSHOTS], None
     if headers.exists():
         withdrawn = manifests.join(headers.read_partitions_of(manifests), SNAPSHOT_KEY, "left_semi")
     is_stored = F.col("outcome") == snapshots.STORED
-    store_snapshots(output, manifests.where(is_stored), bodies.where(is_stored), withdrawn)
+    store_snapshots(output, manifests.where(is_stored), archived.where(is_stored), withdrawn)

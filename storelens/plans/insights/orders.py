@@ -43,4 +43,4 @@ def page_evidence(spark: SparkSession, input_dir: str) -> DataFrame:
     clean = snapshots.clean_responses(responses.where(F.col("query_pack") == PAGE_PACK), stores)
     details = search.current_details(*read_tables(spark, input_dir, "search_rows", "feed_runs"))
     records, _ = _records(spark, input_dir, ["landing_site", "total_price"])
-    return pages.page_evidence(facts.pivot_facts(behavior.elements(clean)), details, orders.latest_orders(records))
+    return pages.page_evidence(facts.pivot_facts(behavior.readings(clean)), details, orders.latest_orders(records))

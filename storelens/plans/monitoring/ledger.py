@@ -15,6 +15,7 @@ from storelens.session import cut_lineage, run_together
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
 from storelens.sources.ledger import decode_lines
+from storelens.sources.stores import with_snapshot
 from storelens.sources.tables import read_table, read_tables
 
 
@@ -66,3 +67,12 @@ def ledger_outcomes(spark: SparkSession, input_dir: str, output_dir: str | None
         partial(output[layout.UNRESERVED_RESULTS].replace, unreserved, keys=outcomes),
     )
     return outcomes.drop("error_text", "run_id", "dimensions", "is_news")
+
+
+def stuck_reservations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the reservations that no response ever followed, as when a collector died in mid-request.
+
+    They have used up quota and are never retried, so their snapshots stay incomplete until someone acts.
+    """
+    answered = with_snapshot(*read_tables(spark, input_dir, "behavior_responses", "stores"))
+    return ledger.unanswered_requests(ledger.latest_entries(_lines(spark, input_dir)), answered)

@@ -30,10 +30,17 @@ def tracking_plan_audit(spark: SparkSession, input_dir: str, output_dir: str | N
     return audits
 
 
-def tracking_audit_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each tracking plan's audit as a Markdown file for whoever submitted it."""
-    files = rendering.audit_files(tracking.audit_plans(_plans(spark, input_dir)))
-    written = write_files(files, f"{Output(spark, output_dir).folder}/{layout.DOCUMENTS}")
+def tracking_audit_documents(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, tracker: str = "window.track"
+) -> DataFrame:
+    """Write each plan's audit as Markdown, and its accepted events and tags as JavaScript to review.
+
+    `tracker` is the function through which the storefront talks to its behavior analytics.
+    """
+    plans = _plans(spark, input_dir)
+    snippets = rendering.snippet_files(tracking.accepted_items(plans), tracker)
+    files = rendering.audit_files(tracking.audit_plans(plans)).union(snippets)
+    written = write_files(files, Output(spark, output_dir).documents)
     return written.select("store_id", "document_type", "path", "content")
 
 

@@ -26,6 +26,12 @@ def response_triage(spark: SparkSession, input_dir: str, output_dir: str | None
     return triaged.select("response_id", "store_id", "http_status", "verdict", "retryable", "error_text")
 
 
+def behavior_run_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count each run's behavior requests and retries, and its successful, failed and skipped packs."""
+    responses, stores = read_tables(spark, input_dir, "behavior_responses", "stores")
+    return snapshots.pack_outcomes(snapshots.describe_responses(responses, stores))
+
+
 def schema_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the responses that lack a requested dimension, and the unknown keys that came instead."""
     return snapshots.schema_drift(_responses(spark, input_dir))
@@ -45,4 +51,4 @@ def fact_collision_sums(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show where spellings collapse into one fact and overwrite each other, and what their sum would be."""
     responses, stores = read_tables(spark, input_dir, "behavior_responses", "stores")
     clean = snapshots.clean_responses(responses.where(F.col("query_pack") == PAGE_PACK), stores)
-    return facts.collisions(behavior.elements(clean))
+    return facts.collisions(behavior.readings(clean))

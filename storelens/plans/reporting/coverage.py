@@ -39,3 +39,12 @@ def coverage_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     """Say why a store gets no weekly report, and which dates each feed would have to supply."""
     metrics, stores = read_tables(spark, input_dir, "stored_metrics", "stores")
     return coverage.coverage_gaps(metrics, stores, coverage.aligned_windows(metrics))
+
+
+def report_freshness(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show how old each store's report is, and which feeds keep it from being newer.
+
+    A single missing day can push a report back by weeks without any error, so this is worth watching.
+    """
+    metrics = read_table(spark, input_dir, "stored_metrics")
+    return coverage.window_lags(metrics, coverage.aligned_windows(metrics))

@@ -75,7 +75,7 @@ def report_documents(
     The alert is that of `alert_date`, by default the latest snapshot date. Returns one row per file.
     """
     stores, facts = read_tables(spark, input_dir, "stores", "stored_facts")
-    folder = f"{Output(spark, output_dir).folder}/{layout.DOCUMENTS}"
+    folder = Output(spark, output_dir).documents
 
     def write_alerts() -> DataFrame:
         day = alert_date or alerts.snapshot_date_range(facts)[1]
@@ -99,12 +99,16 @@ def weekly_narrative(
     """
     if model is None and (url := spark.conf.get(MODEL_URL, None)):
         model = ChatEndpoint(url, spark.conf.get(MODEL_NAME))
-    table = Output(spark, output_dir)[layout.NARRATIVES]
-    requests = narrative.prompts(reports.analysis_contexts(_weekly_documents(spark, input_dir)))
-    columns = ["store_id", "current_end", "status", "narrative", "prompt"]
-    if not table.exists():
-        return table.replace(narrative.narrate(requests, model)).select(columns)
-    requests = cut_lineage(requests)
-    answered = table.read_partitions_of(requests).where(F.col("status") == narrative.GENERATED)
-    table.replace(narrative.narrate(requests.join(answered, requests.columns, "left_anti"), model))
-    return table.read_partitions_of(requests).join(requests, table.spec.key, "left_semi").select(columns)
+    output = Output(spark, output_dir)
+    table = output[layout.NARRATIVES]
+    requests = open_requests = narrative.prompts(reports.analysis_contexts(_weekly_documents(spark, input_dir)))
+    if is_rerun := table.exists():
+        requests = cut_lineage(requests)
+        answered = table.read_partitions_of(requests).where(F.col("status") == narrative.GENERATED)
+        open_requests = requests.join(answered, requests.columns, "left_anti")
+    narratives = table.replace(narrative.narrate(open_requests, model))
+    if is_rerun:
+        narratives = table.read_partitions_of(requests).join(requests, table.spec.key, "left_semi")
+    if model is not None:
+        write_files(rendering.narrative_files(narratives), output.documents)
+    return narratives.select("store_id", "current_end", "status", "narrative", "prompt")

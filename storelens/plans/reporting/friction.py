@@ -21,6 +21,14 @@ def friction_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     return friction.weekly_summary(_facts(spark, input_dir), _windows(spark, input_dir))
 
 
+def evidence_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Say which dates of each report week lack behavior evidence.
+
+    A report calls its evidence available as soon as one date has any, however many snapshots were lost.
+    """
+    return friction.evidence_coverage(_facts(spark, input_dir), _windows(spark, input_dir))
+
+
 def page_friction(
     spark: SparkSession, input_dir: str, first_date: date | None = None, last_date: date | None = None
 ) -> DataFrame:

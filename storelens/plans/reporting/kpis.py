@@ -28,6 +28,11 @@ def funnel_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
     return kpis.funnel_comparison(kpis.side_by_side(weekly_kpis(spark, input_dir)))
 
 
+def revenue_change_breakdown(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Say how much of each store's weekly change in revenue came from traffic, conversion and order value."""
+    return kpis.revenue_changes(kpis.side_by_side(weekly_kpis(spark, input_dir)))
+
+
 def kpi_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     """Format each store's summary figures exactly as its report shows them."""
     return kpis.side_by_side(weekly_kpis(spark, input_dir)).select("store_id", *named(kpis.summary_labels()))

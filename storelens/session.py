@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# This many short keys take about 100 MB on each executor.
+MAX_BROADCAST_KEYS = 1_000_000
 
 # No result depends on these settings; they only make the jobs faster or sturdier.
 SETTINGS = {
@@ -21,6 +23,9 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Java's own lower-casing is enough for host names, and spares each executor seconds of start-up.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a call site for every column expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -59,6 +64,15 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Prepare computed keys for a join: broadcast if a count proves them few, and shuffled otherwise.
+
+    Spark would find that out by itself, but only after it has shuffled the large side of the join.
+    """
+    keys = cut_lineage(keys)
+    return keys.hint("broadcast" if keys.count() <= MAX_BROADCAST_KEYS else "merge")
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits; larger scans are left alone.
 

@@ -14,6 +14,10 @@ class Folder:
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's full address. A path without a scheme lies on the cluster's default file system."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The visible entries in ascending order; none if the folder does not exist."""
         if not self._files.exists(self._path):

@@ -11,7 +11,7 @@ from storelens.functions.columns import as_column
 from storelens.functions.dates import id_date, utc_date, week_start
 from storelens.packs import SNAPSHOT_KEY
 from storelens.session import scratch_folder
-from storelens.sinks.table import Partitioning, Table, TableSpec
+from storelens.sinks.table import JSON_DOCUMENTS, JSON_ROWS, PARQUET, Partitioning, Table, TableSpec
 
 _BY_RUN = Partitioning("run_date", "run_id", id_date)
 _BY_SNAPSHOT = Partitioning("snapshot_date", "snapshot_id", id_date)
@@ -30,64 +30,61 @@ _FOLDER_KEY = ["store_id", "feed", "folder_name"]
 
 # Evidence of what was received, written before anything is derived from it.
 FEED_ARCHIVES = {
-    ORDERS: TableSpec("raw/shopify", RUN_KEY, _BY_RUN),
-    TRAFFIC: TableSpec("raw/ga4", RUN_KEY, _BY_RUN, "json"),
-    ADS: TableSpec("raw/google_ads", RUN_KEY, _BY_RUN),
-    SEARCH: TableSpec("raw/gsc", RUN_KEY, _BY_RUN),
+    ORDERS: TableSpec("raw/shopify", PARQUET, RUN_KEY, _BY_RUN),
+    TRAFFIC: TableSpec("raw/ga4", JSON_ROWS, RUN_KEY, _BY_RUN),
+    ADS: TableSpec("raw/google_ads", PARQUET, RUN_KEY, _BY_RUN),
+    SEARCH: TableSpec("raw/gsc", PARQUET, RUN_KEY, _BY_RUN),
 }
-FETCH_MANIFESTS = TableSpec("raw/fetch_manifests", FETCH_KEY, _BY_RUN, "json")
-RESPONSE_BODIES = TableSpec("raw/behavior", SNAPSHOT_KEY, _BY_SNAPSHOT)
-SNAPSHOT_MANIFESTS = TableSpec("raw/snapshot_manifests", SNAPSHOT_KEY, _BY_SNAPSHOT, "json")
+FETCH_MANIFESTS = TableSpec("raw/fetch_manifests", JSON_DOCUMENTS, FETCH_KEY, _BY_RUN)
+RESPONSE_BODIES = TableSpec("raw/behavior", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT)
+SNAPSHOT_MANIFESTS = TableSpec("raw/snapshot_manifests", JSON_DOCUMENTS, SNAPSHOT_KEY, _BY_SNAPSHOT)
 
 # What was refused, with the reason.
-REFUSED_STORES = TableSpec("quarantine/stores", _STORE_KEY, file_format="json")
-REFUSED_RESPONSES = TableSpec("quarantine/behavior_responses", [*RUN_KEY, "response_id"], _BY_RUN)
-REFUSED_ORDER_PAGES = TableSpec("quarantine/order_pages", RUN_KEY, _BY_RUN)
-OFFENDING_ROWS = TableSpec("quarantine/offending_rows", ["table_name", *RUN_KEY])
-UNRESERVED_RESULTS = TableSpec("quarantine/unreserved_results", SNAPSHOT_KEY, _BY_SNAPSHOT, "json")
+REFUSED_STORES = TableSpec("quarantine/stores", JSON_DOCUMENTS, _STORE_KEY)
+REFUSED_RESPONSES = TableSpec("quarantine/behavior_responses", PARQUET, [*RUN_KEY, "response_id"], _BY_RUN)
+REFUSED_ORDER_PAGES = TableSpec("quarantine/order_pages", PARQUET, RUN_KEY, _BY_RUN)
+OFFENDING_ROWS = TableSpec("quarantine/offending_rows", PARQUET, ["table_name", *RUN_KEY])
+UNRESERVED_RESULTS = TableSpec("quarantine/unreserved_results", JSON_DOCUMENTS, SNAPSHOT_KEY, _BY_SNAPSHOT)
 
 # Every run's own figures, superseded or not.
-STAGED_DAILY_ROWS = TableSpec("staged/daily_rows", FETCH_KEY, _BY_RUN)
-STAGED_METRIC_ROWS = TableSpec("staged/metric_rows", SNAPSHOT_KEY, _BY_SNAPSHOT)
+STAGED_DAILY_ROWS = TableSpec("staged/daily_rows", PARQUET, FETCH_KEY, _BY_RUN)
+STAGED_METRIC_ROWS = TableSpec("staged/metric_rows", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT)
 
 # The current truth, from which reports are built.
-STORES = TableSpec("warehouse/stores", _STORE_KEY)
-DAILY_METRICS = TableSpec("warehouse/stored_metrics", DAY_KEY, _BY_METRIC_WEEK)
-SNAPSHOTS = TableSpec("warehouse/snapshots", SNAPSHOT_KEY, _BY_SNAPSHOT)
-METRIC_ROWS = TableSpec("warehouse/metric_rows", SNAPSHOT_KEY, _BY_SNAPSHOT)
-BEHAVIOR_FACTS = TableSpec("warehouse/stored_facts", SNAPSHOT_KEY, _BY_SNAPSHOT)
-LEDGER = TableSpec("warehouse/ledger_lines", ["store_id", "seq"], _BY_APPEND_WEEK)
+STORES = TableSpec("warehouse/stores", PARQUET, _STORE_KEY)
+DAILY_METRICS = TableSpec("warehouse/stored_metrics", PARQUET, DAY_KEY, _BY_METRIC_WEEK)
+SNAPSHOTS = TableSpec("warehouse/snapshots", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT)
+METRIC_ROWS = TableSpec("warehouse/metric_rows", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT)
+BEHAVIOR_FACTS = TableSpec("warehouse/stored_facts", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT)
+LEDGER = TableSpec("warehouse/ledger_lines", PARQUET, ["store_id", "seq"], _BY_APPEND_WEEK)
 
 # JSON Lines: each line is one document.
-WEEKLY_REPORTS = TableSpec("reports/weekly", _REPORT_KEY, _BY_REPORT_WEEK, "json")
-ANALYSIS_CONTEXTS = TableSpec("reports/analysis_context", _REPORT_KEY, _BY_REPORT_WEEK, "json")
-NARRATIVES = TableSpec("reports/narratives", _REPORT_KEY, _BY_REPORT_WEEK, "json")
-COVERAGE_GAPS = TableSpec("reports/coverage_gaps", ["store_id", "feed"], file_format="json")
-DAILY_ALERTS = TableSpec("reports/daily_alerts", _ALERT_KEY, _BY_ALERT, "json")
-PLAN_AUDITS = TableSpec("reports/tracking_audits", ["plan_id"], file_format="json")
-ACCEPTED_TRACKING = TableSpec("reports/accepted_tracking", ["plan_id"], file_format="json")
-
-# A folder of Markdown and HTML files per store.
-DOCUMENTS = "documents"
+WEEKLY_REPORTS = TableSpec("reports/weekly", JSON_DOCUMENTS, _REPORT_KEY, _BY_REPORT_WEEK)
+ANALYSIS_CONTEXTS = TableSpec("reports/analysis_context", JSON_DOCUMENTS, _REPORT_KEY, _BY_REPORT_WEEK)
+NARRATIVES = TableSpec("reports/narratives", JSON_DOCUMENTS, _REPORT_KEY, _BY_REPORT_WEEK)
+COVERAGE_GAPS = TableSpec("reports/coverage_gaps", JSON_DOCUMENTS, ["store_id", "feed"])
+DAILY_ALERTS = TableSpec("reports/daily_alerts", JSON_DOCUMENTS, _ALERT_KEY, _BY_ALERT)
+PLAN_AUDITS = TableSpec("reports/tracking_audits", JSON_DOCUMENTS, ["plan_id"])
+ACCEPTED_TRACKING = TableSpec("reports/accepted_tracking", JSON_DOCUMENTS, ["plan_id"])
 
 # Work lists for whoever operates the collection.
-COLLECTION_ACTIONS = TableSpec("operations/collection_actions", ["store_id", "check_date"], file_format="json")
-EXPIRED_FOLDERS = TableSpec("operations/expired_folders", _FOLDER_KEY)
-RETAINED_FOLDERS = TableSpec("operations/retained_folders", _FOLDER_KEY)
+COLLECTION_ACTIONS = TableSpec("operations/collection_actions", JSON_DOCUMENTS, ["store_id", "check_date"])
+EXPIRED_FOLDERS = TableSpec("operations/expired_folders", PARQUET, _FOLDER_KEY)
+RETAINED_FOLDERS = TableSpec("operations/retained_folders", PARQUET, _FOLDER_KEY)
 
 # Tables that the streams keep up to date.
-DAY_PARTS = TableSpec("live/day_parts", [*DAY_KEY, "run_id", "part_no"], _BY_METRIC_WEEK)
-LIVE_DAILY_METRICS = TableSpec("live/daily_metrics", DAY_KEY, _BY_METRIC_WEEK)
-ORDER_STATES = TableSpec("live/orders", ["store_id", "order_id"], _BY_ORDER_WEEK)
-REQUEST_STATES = TableSpec("live/requests", [*RUN_KEY, "query_pack"], _BY_APPEND_WEEK)
-SNAPSHOT_FRICTION = TableSpec("live/snapshot_friction", SNAPSHOT_KEY, _BY_SNAPSHOT)
-LIVE_ALERTS = TableSpec("live/alerts", _ALERT_KEY, _BY_ALERT)
-RESPONSE_VERDICTS = TableSpec("live/response_verdicts", ["window_start", "response_id"], _BY_HOUR)
-HOURLY_FAILURES = TableSpec("live/hourly_failures", ["window_start"], _BY_HOUR)
+DAY_PARTS = TableSpec("live/day_parts", PARQUET, [*DAY_KEY, "run_id", "part_no"], _BY_METRIC_WEEK)
+LIVE_DAILY_METRICS = TableSpec("live/daily_metrics", PARQUET, DAY_KEY, _BY_METRIC_WEEK)
+ORDER_STATES = TableSpec("live/orders", PARQUET, ["store_id", "order_id"], _BY_ORDER_WEEK)
+REQUEST_STATES = TableSpec("live/requests", PARQUET, [*RUN_KEY, "query_pack"], _BY_APPEND_WEEK)
+SNAPSHOT_FRICTION = TableSpec("live/snapshot_friction", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT)
+LIVE_ALERTS = TableSpec("live/alerts", PARQUET, _ALERT_KEY, _BY_ALERT)
+RESPONSE_VERDICTS = TableSpec("live/response_verdicts", PARQUET, ["window_start", "response_id"], _BY_HOUR)
+HOURLY_FAILURES = TableSpec("live/hourly_failures", PARQUET, ["window_start"], _BY_HOUR)
 
 
 class Output:
-    """An output folder; `output[spec]` opens one of its tables.
+    """An output folder; `output[spec]` opens one of its tables, and `documents` holds files for people.
 
     Without a path, a new folder under `spark.checkpoint.dir` is used, which suits trial runs.
     """
@@ -95,6 +92,7 @@ class Output:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark)
+        self.documents = f"{self.folder}/documents"
 
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.folder}/{spec.path}", spec)

@@ -8,7 +8,7 @@ leaves the previous version in force, and running it again completes it. One wri
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -20,10 +20,11 @@ from storelens.functions.columns import no_rows
 from storelens.sinks.files import Folder
 
 _BATCH = "batch"
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
-}
+
+# Options for Spark's readers and writers. Documents spell out their nulls, while plain rows omit them.
+PARQUET = {"format": "parquet"}
+JSON_ROWS = {"format": "json", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+JSON_DOCUMENTS = JSON_ROWS | {"ignoreNullFields": "false"}
 
 
 @dataclass(frozen=True)
@@ -34,15 +35,19 @@ class Partitioning:
     source: str
     rule: Callable[[Column], Column]
 
+    def value(self) -> Column:
+        """The partition of a row."""
+        return self.rule(F.col(self.source))
+
 
 @dataclass(frozen=True)
 class TableSpec:
     """Where a table lies in an output folder, and the never-null columns by which rows are replaced."""
 
     path: str
+    storage: Mapping[str, str]
     key: list[str]
     partitioning: Partitioning | None = None
-    file_format: str = "parquet"
 
 
 @dataclass(frozen=True)
@@ -52,10 +57,6 @@ class _Version:
     folders: list[str]
 
 
-def _partition_of(folder: str) -> str:
-    return folder.partition("/")[2]
-
-
 class Table:
     """One table of an output folder."""
 
@@ -63,6 +64,7 @@ class Table:
         self.spark = spark
         self.path = path
         self.spec = spec
+        self._partition_columns = [spec.partitioning.name] if spec.partitioning else []
         self._versions = Folder(spark, f"{path}/_versions")
 
     def exists(self) -> bool:
@@ -77,8 +79,7 @@ class Table:
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions into which `rows` would fall."""
         version = self._required_version()
-        wanted = self._partitions_of(rows)
-        return self._load(version.schema, [name for name in version.folders if _partition_of(name) in wanted])
+        return self._load(version.schema, self._folders_near(version, rows))
 
     def lookup(self, **values: Any) -> DataFrame:
         """The rows with the given column values, read from a single partition where they name one."""
@@ -91,33 +92,37 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
-        previous = self._version()
-        schema, folders = self._write(rows)
-        self._publish(previous, schema, folders)
-        return self._load(schema, folders)
+        previous, rows = self._version(), self._with_partition(rows)
+        if self._partition_columns:
+            # A whole table spans many dates, and each task would write a small file for every one of
+            # them. Rebalancing merges quiet dates and splits busy ones.
+            rows = rows.hint("rebalance", *self._partition_columns)
+        folders = self._write(rows)
+        self._publish(previous, rows.schema, folders)
+        return self._load(rows.schema, folders)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add `rows`, leaving every stored file as it is, and return them as read back."""
-        previous = self._version()
-        schema, folders = self._write(rows)
-        self._publish(previous, schema, (previous.folders if previous else []) + folders)
-        return self._load(schema, folders)
+        previous, rows = self._version(), self._with_partition(rows)
+        folders = self._write(rows)
+        self._publish(previous, rows.schema, (previous.folders if previous else []) + folders)
+        return self._load(rows.schema, folders)
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """Replace every stored row that shares a key with `rows`, and return `rows` as read back.
 
-        Stored rows with a key in `keys` go as well, even if nothing takes their place. `rows` is
-        computed once, and only partitions that hold a replaced key are rewritten.
+        Stored rows with a key in `keys` go as well, even if nothing takes their place. `rows` is computed
+        once and written without a shuffle, and only folders that hold a replaced key are rewritten.
         """
-        previous = self._version()
-        schema, folders = self._write(rows)
-        written = self._load(schema, folders)
+        previous, rows = self._version(), self._with_partition(rows)
+        folders = self._write(rows)
+        written = self._load(rows.schema, folders)
         if previous:
             replaced = written.select(self.spec.key)
             if keys is not None:
                 replaced = replaced.unionByName(keys.select(self.spec.key))
             folders = folders + self._folders_without(previous, replaced.distinct())
-        self._publish(previous, schema, folders)
+        self._publish(previous, rows.schema, folders)
         return written
 
     def unused_folders(self) -> list[str]:
@@ -126,60 +131,50 @@ class Table:
         found = (name for batch in Folder(self.spark, self.path).names() for name in self._folders_in(batch))
         return [f"{self.path}/{name}" for name in found if name not in in_use]
 
+    def _folders_near(self, version: _Version, rows: DataFrame) -> list[str]:
+        """A version's folders of the partitions into which `rows` fall; all, if their columns do not tell."""
+        partitioning = self.spec.partitioning
+        if not partitioning or partitioning.source not in rows.columns:
+            return version.folders
+        days = {day for (day,) in rows.select(partitioning.value().cast("string")).distinct().collect()}
+        return [name for name in version.folders if name.rpartition("=")[2] in days]
+
     def _folders_without(self, version: _Version, keys: DataFrame) -> list[str]:
         """Folders that hold a version's rows less those with the given keys."""
-        partitioning = self.spec.partitioning
-        if partitioning and partitioning.source not in self.spec.key:
-            located = self._load(version.schema, version.folders).join(keys, self.spec.key, "left_semi")
-        else:
-            located = keys
-        touched = self._partitions_of(located)
-        untouched = [name for name in version.folders if _partition_of(name) not in touched]
-        affected = [name for name in version.folders if _partition_of(name) in touched]
+        levels = [_BATCH, *self._partition_columns]
+        outdated = self._scan(version.schema, self._folders_near(version, keys)).join(keys, self.spec.key, "left_semi")
+        places = outdated.select(levels).distinct().collect()
+        affected = {"/".join(f"{level}={place[level]}" for level in levels) for place in places}
         if not affected:
-            return untouched
-        _, rewritten = self._write(self._load(version.schema, affected).join(keys, self.spec.key, "left_anti"))
-        return untouched + rewritten
+            return version.folders
+        survivors = self._load(version.schema, sorted(affected)).join(keys, self.spec.key, "left_anti")
+        return [name for name in version.folders if name not in affected] + self._write(survivors)
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
         partitioning = self.spec.partitioning
-        if not partitioning:
-            return {""}
-        days = rows.select(partitioning.rule(F.col(partitioning.source)).cast("string")).distinct()
-        return {f"{partitioning.name}={day}" for (day,) in days.collect()}
-
-    def _write(self, rows: DataFrame) -> tuple[StructType, list[str]]:
-        partitioning, partition_by = self.spec.partitioning, []
-        if partitioning:
-            partition_by = [partitioning.name]
-            # Rebalancing merges small dates and splits large ones, so no task gets a whole busy day.
-            rows = rows.withColumn(partitioning.name, partitioning.rule(F.col(partitioning.source)))
-            rows = rows.hint("rebalance", partitioning.name)
+        return rows.withColumn(partitioning.name, partitioning.value()) if partitioning else rows
+
+    def _write(self, rows: DataFrame) -> list[str]:
         batch = f"{_BATCH}={uuid.uuid4().hex}"
-        rows.sortWithinPartitions(*partition_by, *self.spec.key).write.save(
-            f"{self.path}/{batch}",
-            format=self.spec.file_format,
-            partitionBy=partition_by,
-            **_FORMAT_OPTIONS[self.spec.file_format],
-        )
-        return rows.schema, self._folders_in(batch)
+        ordered = rows.sortWithinPartitions(*self._partition_columns, *self.spec.key)
+        ordered.write.save(f"{self.path}/{batch}", partitionBy=self._partition_columns, **self.spec.storage)
+        return self._folders_in(batch)
 
     def _folders_in(self, batch: str) -> list[str]:
-        if not self.spec.partitioning:
+        if not self._partition_columns:
             return [batch]
         return [f"{batch}/{name}" for name in Folder(self.spark, f"{self.path}/{batch}").names()]
 
     def _load(self, schema: StructType, folders: list[str]) -> DataFrame:
+        return self._scan(schema, folders).select(schema.names)
+
+    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+        """The rows of some folders, with the `batch` that wrote them."""
+        schema = StructType(list(schema)).add(_BATCH, "string")
         if not folders:
             return no_rows(self.spark, schema)
-        rows = self.spark.read.load(
-            [f"{self.path}/{name}" for name in folders],
-            format=self.spec.file_format,
-            schema=StructType(list(schema)).add(_BATCH, "string"),
-            basePath=self.path,
-            **_FORMAT_OPTIONS[self.spec.file_format],
-        )
-        return rows.select(schema.names)
+        paths = [f"{self.path}/{name}" for name in folders]
+        return self.spark.read.load(paths, schema=schema, basePath=self.path, **self.spec.storage)
 
     def _version(self) -> _Version | None:
         names = self._versions.names()

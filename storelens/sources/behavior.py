@@ -1,26 +1,43 @@
 """Decoding of behavior responses: a JSON array of metric blocks, each with a list of elements.
 
-Everything here works on one response at a time, without a shuffle, and suits streams as well.
+Everything here works on one response at a time, without a shuffle, and suits streams as well. A body is
+parsed once into a variant, from which each job then takes only the fields it needs.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import evaluate_once, first_that_applies, is_true, lookup, text_or_empty
+from storelens.functions.columns import (
+    all_that_apply,
+    evaluate_once,
+    first_that_applies,
+    is_true,
+    list_or_empty,
+    lookup,
+    text_or_empty,
+)
 from storelens.functions.documents import document_as, parse_document
 from storelens.functions.numbers import or_zero, readable_number
 from storelens.functions.text import canonical_url, device_class
-from storelens.packs import DIMENSIONS, NUMERIC_FIELDS, PACKS, SNAPSHOT_KEY, TRUNCATION_ROWS, Dimension
+from storelens.packs import (
+    CELL_DIMENSIONS,
+    DIMENSIONS,
+    MEASURES,
+    NUMERIC_FIELDS,
+    PACKS,
+    SNAPSHOT_KEY,
+    TRUNCATION_ROWS,
+    Dimension,
+)
 
 USABLE = "usable"
 ERROR_BODY_BYTES = 200
 
-_FIELDS = "map<string, string>"
 
-
-def _blocks(element_type: str) -> Column:
+def _blocks(element_type: str = "variant") -> Column:
     """The body's blocks. Whatever has the wrong shape is null but keeps its position."""
     return document_as("payload", f"array<struct<metricName: string, information: array<{element_type}>>>")
 
@@ -80,23 +97,31 @@ def _sized_blocks() -> Column:
     return F.sort_array(F.array_compact(F.transform("blocks", sized)))
 
 
-def _missing_dimensions() -> Column:
-    keys_of = {dimension.name: list(dimension.keys) for dimension in DIMENSIONS}
+def _is_observed(dimension: Dimension) -> Column:
+    """Whether any element has a key of the dimension. The very first element usually settles it."""
 
-    def is_missing(name: Column) -> Column:
-        def has_key(element: Column) -> Column:
-            return F.arrays_overlap(F.map_keys(element), lookup(keys_of, name))
+    def has_key(element: Column) -> Column:
+        return F.coalesce(*[F.try_variant_get(element, f"$['{key}']", "variant") for key in dimension.keys]).isNotNull()
 
-        return ~is_true(F.exists("blocks", lambda block: F.exists(block["information"], has_key)))
+    return F.exists("blocks", lambda block: F.exists(block["information"], has_key))
 
-    return F.filter(lookup(PACKS, "query_pack"), is_missing)
+
+def _missing_dimensions() -> Column:
+    requested = lookup(PACKS, "query_pack")
+    observed = {
+        dimension.name: F.array_contains(requested, dimension.name) & _is_observed(dimension)
+        for dimension in CELL_DIMENSIONS
+    }
+    return F.array_except(requested, all_that_apply(observed))
 
 
-def _unknown_keys() -> Column:
+def unknown_keys() -> Column:
+    """The keys of a parsed response's elements that stand for no dimension and no number, in order."""
     known = [*NUMERIC_FIELDS, *(key for dimension in DIMENSIONS for key in dimension.keys)]
-    objects = F.array_compact(F.flatten(F.array_compact("blocks.information")))
-    received = F.flatten(F.transform(objects, lambda element: F.map_keys(element)))
-    return F.sort_array(F.array_except(received, F.lit(known)))
+    # Asking for values of an empty type spares their conversion, as only the keys matter here.
+    objects = F.array_compact(F.flatten(F.array_compact(_blocks("map<string, struct<>>")["information"])))
+    key_lists = F.transform(objects, lambda element: F.map_keys(element))
+    return F.sort_array(F.array_except(F.flatten(key_lists), F.lit(known)))
 
 
 def inspect(triaged: DataFrame) -> DataFrame:
@@ -111,7 +136,7 @@ def inspect(triaged: DataFrame) -> DataFrame:
         return ~entry["name"].eqNullSafe(F.get(sized, position - 1)["name"])
 
     return (
-        evaluate_once(triaged, "blocks", _blocks(_FIELDS))
+        evaluate_once(triaged, "blocks", _blocks())
         .transform(evaluate_once, "sized_blocks", _sized_blocks())
         .withColumn("metrics", F.filter(sized, is_last_of_name))
         .withColumns(
@@ -121,7 +146,6 @@ def inspect(triaged: DataFrame) -> DataFrame:
                 "row_count": F.aggregate("metrics.size", F.lit(0).cast("bigint"), lambda a, b: a + b),
                 "largest_metric_rows": or_zero(F.array_max("metrics.size")),
                 "missing_dimensions": _missing_dimensions(),
-                "unknown_keys": _unknown_keys(),
                 "response_hash": F.sha2("body", 256),
                 "response_bytes": F.octet_length("body").cast("bigint"),
             }
@@ -136,49 +160,80 @@ def inspect(triaged: DataFrame) -> DataFrame:
     )
 
 
-def _dimension_value(dimension: Dimension) -> Column:
-    """The value under the first key that is present, even if that value is null."""
-    fields = F.col("fields")
-    *preferred, last = dimension.keys
+def _explode_blocks(responses: DataFrame, blocks: Column) -> DataFrame:
+    """One row per `item` of each block's list, objects or not, and at least one per response."""
+    per_block = responses.select("*", F.posexplode_outer(blocks).alias("block_index", "block"))
+    per_block = per_block.withColumn("metric_name", _metric_name(F.col("block")))
+    return per_block.select("*", F.posexplode_outer("block.information").alias("row_index", "item"))
+
+
+def _first_present(columns: Sequence[str]) -> Column:
+    """The text under the first of a dimension's keys that is present, even if that holds null."""
+    *preferred, last = [F.col(name) for name in columns]
     return reduce(
-        lambda other, key: F.when(F.map_contains_key(fields, key), fields[key]).otherwise(other),
+        lambda other, value: F.when(value.isNotNull(), value.try_cast("string")).otherwise(other),
         reversed(preferred),
-        fields[last],
+        last,
     )
 
 
-def _explode_blocks(responses: DataFrame, blocks: Column) -> DataFrame:
-    """One row per `element` of each block's list, objects or not, and at least one per response."""
-    per_block = responses.select("*", F.posexplode_outer(blocks).alias("block_index", "block"))
-    per_block = per_block.withColumn("metric_name", _metric_name(F.col("block")))
-    return per_block.select("*", F.posexplode_outer("block.information").alias("row_index", "element"))
+def _with_fields(rows: DataFrame, item: Column, dimensions: Sequence[Dimension], numbers: Sequence[str]) -> DataFrame:
+    """Add whether an item `is_element`, a column per dimension, and the text of each of `numbers`."""
+    # A key that has a fallback is read as a variant, which alone tells a JSON null from an absent key.
+    types = {key: "string" if key == wanted.keys[-1] else "variant" for wanted in dimensions for key in wanted.keys}
+    schema = ", ".join(f"`{key}`: {kind}" for key, kind in (types | dict.fromkeys(numbers, "string")).items())
+    # Column names cannot tell 'Url' from 'URL', so the keys of a dimension are numbered instead.
+    numbered = {wanted.column: [f"{wanted.column}_{n}" for n in range(len(wanted.keys))] for wanted in dimensions}
+    names = [*(name for names in numbered.values() for name in names), *numbers]
+    return (
+        evaluate_once(rows, "fields", item.try_cast(f"struct<{schema}>"))
+        .select("*", F.col("fields").isNotNull().alias("is_element"), F.inline(F.array("fields")).alias(*names))
+        .withColumns({column: _first_present(names) for column, names in numbered.items()})
+    )
 
 
-def _with_dimensions(rows: DataFrame) -> DataFrame:
-    rows = rows.withColumns({dimension.column: _dimension_value(dimension) for dimension in DIMENSIONS})
+def _with_cell(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"canonical_url": canonical_url("raw_url"), "device": device_class("raw_device")})
 
 
-def elements(triaged: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per element, with its position, metric name, `fields` and resolved dimensions.
+def dimension_values(parsed: DataFrame, dimension: Dimension) -> DataFrame:
+    """One row per element, with just one dimension decoded."""
+    return _with_fields(_explode_blocks(parsed, _blocks()), F.col("item"), [dimension], []).where("is_element")
+
+
+def readings(inspected: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per element: its position, its cell, and the one `value` that it gives its metric's measure.
+
+    With `keep_empty` there are also rows that are no element, so that no response disappears.
+    """
+    fields = sorted({measure.field for measure in MEASURES})
+    rows = _with_fields(_explode_blocks(inspected, F.col("blocks")), F.col("item"), CELL_DIMENSIONS, fields)
+    texts = [F.when(F.col("metric_name") == measure.metric, F.col(measure.field)) for measure in MEASURES]
+    rows = rows.withColumn("value", F.coalesce(*texts)).withColumn("value", readable_number("value"))
+    return _with_cell(rows if keep_empty else rows.where("is_element"))
+
+
+def _blocks_with_texts() -> Column:
+    """The blocks with each item as its `parsed` value and its JSON `text`, which may be null.
 
-    With `keep_empty` there are also rows with null `fields`, so that no response disappears.
+    Cutting texts out of the body keeps their key order and is several times faster than printing
+    variants. It fails only on the rare body that has a block which is no object.
     """
-    blocks = F.col("blocks") if "blocks" in triaged.columns else _blocks(_FIELDS)
-    rows = _explode_blocks(triaged, blocks).withColumnRenamed("element", "fields")
-    return _with_dimensions(rows if keep_empty else rows.where(F.col("fields").isNotNull()))
+
+    def paired(block: Column, texts: Column) -> Column:
+        items = F.arrays_zip(block["information"].alias("parsed"), list_or_empty(texts).alias("text"))
+        return F.struct(block["metricName"].alias("metricName"), items.alias("information"))
+
+    texts = F.from_json("body", "array<struct<information: array<string>>>")["information"]
+    return F.zip_with(_blocks(), list_or_empty(texts), paired)
 
 
-def metric_rows(triaged: DataFrame) -> DataFrame:
+def metric_rows(parsed: DataFrame) -> DataFrame:
     """The long form for storage: each element with its parsed numbers and, unknown keys included, its JSON."""
-    rows = evaluate_once(_explode_blocks(triaged, _blocks("variant")), "fields", F.col("element").try_cast(_FIELDS))
-    rows = _with_dimensions(rows.where(F.col("fields").isNotNull()))
-    numeric = F.filter(F.map_entries("fields"), lambda field: field["key"].isin(*NUMERIC_FIELDS))
-    parsed = F.transform(
-        numeric, lambda field: F.struct(field["key"].alias("name"), readable_number(field["value"]).alias("value"))
-    )
-    numbers = F.sort_array(F.filter(parsed, lambda number: number["value"].isNotNull()))
-    return rows.withColumn("numbers", numbers).select(
+    fields = sorted(NUMERIC_FIELDS)
+    rows = _with_fields(_explode_blocks(parsed, _blocks_with_texts()), F.col("item.parsed"), DIMENSIONS, fields)
+    rows = _with_cell(rows.where("is_element")).withColumn("numbers", F.array(*map(readable_number, fields)))
+    return rows.select(
         "response_id",
         "block_index",
         "row_index",
@@ -195,7 +250,14 @@ def metric_rows(triaged: DataFrame) -> DataFrame:
         "country_region",
         "os",
         "browser",
-        F.col("numbers.name").alias("numeric_names"),
-        F.col("numbers.value").alias("numeric_values"),
-        F.to_json("element").alias("raw_json"),
+        F.filter(F.lit(fields), lambda _, position: F.get("numbers", position).isNotNull()).alias("numeric_names"),
+        F.array_compact("numbers").alias("numeric_values"),
+        F.coalesce("item.text", F.to_json("item.parsed")).alias("raw_json"),
     )
+
+
+def stored_readings(long_rows: DataFrame) -> DataFrame:
+    """The same readings as `readings` gives, taken from long rows instead of bodies."""
+    field = lookup({measure.metric: measure.field for measure in MEASURES}, "metric_name")
+    position = F.array_position("numeric_names", field).cast("int")
+    return long_rows.withColumn("value", F.get("numeric_values", position - 1))

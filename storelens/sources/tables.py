@@ -44,7 +44,7 @@ SCHEMAS = {
         average_scroll_depth double, active_time_seconds double""",
 }
 
-_TABLES_OF_BODIES = {"order_pages", "behavior_responses"}
+_TABLES_OF_JSON = {"order_pages", "behavior_responses", "ledger_lines"}
 _WAREHOUSE_TABLES = {
     "stores": layout.STORES,
     "stored_metrics": layout.DAILY_METRICS,
@@ -63,7 +63,7 @@ def read_table(spark: SparkSession, folder: str, name: str, prefer_warehouse: bo
         if loaded.exists():
             return loaded.read()
     rows = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-    return spread(rows) if name in _TABLES_OF_BODIES else rows
+    return spread(rows) if name in _TABLES_OF_JSON else rows
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

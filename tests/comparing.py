@@ -48,14 +48,16 @@ def _agree(left, right) -> bool:
     return left == right
 
 
-def _sorted_rows(result: DataFrame | pa.Table) -> list[tuple]:
+def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """Some or all columns of a result as tuples in ascending order, nulls first."""
+    result = result.select(list(columns)) if columns else result
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Fail unless both hold the same rows equally often, up to the last bits of their doubles."""
-    found, wanted = _sorted_rows(actual), _sorted_rows(expected)
+    found, wanted = rows_of(actual), rows_of(expected)
     for found_row, wanted_row in zip(found, wanted):
         assert _agree(found_row, wanted_row), f"found {found_row}, expected {wanted_row}"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
@@ -67,12 +69,16 @@ def _plain_type(kind: pa.DataType) -> str:
     return "timestamp" if pa.types.is_timestamp(kind) else str(kind)
 
 
-def assert_matches_statement(job: str, result: DataFrame, folder: str) -> int:
-    """Compare a job's columns, types and rows with its SQL statement, and return the number of rows."""
+def is_stated(job: str) -> bool:
+    """Whether some SQL statement says what a job returns."""
+    return statements.exists(PARTLY_STATED.get(job, job))
+
+
+def assert_matches_statement(job: str, result: pa.Table, folder: str) -> None:
+    """Compare a job's columns, types and rows with its SQL statement."""
     expected = run_statement(PARTLY_STATED.get(job, job), folder)
-    actual = (result.select(expected.column_names) if job in PARTLY_STATED else result).toArrow()
+    actual = result.select(expected.column_names) if job in PARTLY_STATED else result
     assert [(field.name, _plain_type(field.type)) for field in actual.schema] == [
         (field.name, _plain_type(field.type)) for field in expected.schema
     ], f"found {actual.schema}, expected {expected.schema}"
     assert_same_rows(actual, expected)
-    return actual.num_rows
