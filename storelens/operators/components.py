@@ -8,7 +8,7 @@ step is an aggregate and a join, so a node with very many links is not gathered
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.session import cut_lineage
+from storelens.session import cut_lineage, never_broadcast
 
 
 def component_roots(links: DataFrame, scope: str) -> DataFrame:
@@ -27,7 +27,7 @@ def component_roots(links: DataFrame, scope: str) -> DataFrame:
 
 
 def _smallest_neighbours(links: DataFrame, scope: str) -> DataFrame:
-    return links.groupBy(scope, "high").agg(F.min("low").alias("smallest"))
+    return never_broadcast(links.groupBy(scope, "high").agg(F.min("low").alias("smallest")))
 
 
 def _large_star(links: DataFrame, scope: str) -> DataFrame:

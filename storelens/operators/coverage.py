@@ -11,10 +11,10 @@ from pyspark.sql.window import WindowSpec
 
 from storelens.feeds import COVERING_STATUSES, FEED_NAMES, FEEDS, Feed
 from storelens.functions.columns import first_that_applies, list_or_empty
+from storelens.session import cut_lineage
 
 WEEK_DAYS = 7
 WINDOW_DAYS = 2 * WEEK_DAYS
-WINDOW_BOUNDS = ["current_start", "current_end", "previous_start", "previous_end"]
 
 
 def by_date() -> WindowSpec:
@@ -64,6 +64,11 @@ def aligned_windows(metrics: DataFrame) -> DataFrame:
     )
 
 
+def report_windows(metrics: DataFrame) -> DataFrame:
+    """The aligned windows, computed once for all the joins that a report makes with them."""
+    return cut_lineage(aligned_windows(metrics))
+
+
 def common_spans(metrics: DataFrame) -> DataFrame:
     """Each store's unbroken stretches of common dates, and whether they are long enough for a report."""
     stretch = F.date_sub("metric_date", F.row_number().over(by_date()))

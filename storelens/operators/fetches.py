@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from storelens.feeds import ORDERS, RUN_KEY, Feed
 from storelens.functions.columns import ColumnOrName, evaluate_once, first_that_applies
 from storelens.functions.dates import id_date, report_date
-from storelens.session import broadcast_if_few
+from storelens.session import broadcast_if_few, cut_lineage
 from storelens.sources.stores import with_timezone
 
 BROKEN_FETCH, UNLISTED_FETCH, UNSOUND_PAGE = "broken_fetch", "unlisted_fetch", "unsound_page"
@@ -74,5 +74,5 @@ def current_rows(rows: DataFrame, feed_runs: DataFrame, feed: Feed, date_text: C
     offered = evaluate_once(rows.select(triple).distinct(), "metric_date", report_date("date_text"))
     offered = of_good_fetches(offered.where(in_range(feed)), feed_runs, feed)
     newest = F.max("run_id").over(Window.partitionBy("store_id", "metric_date"))
-    winners = offered.withColumn("newest", newest).where(F.col("run_id") == F.col("newest"))
-    return rows.join(broadcast_if_few(winners.select(triple)), triple, "left_semi")
+    winners = offered.withColumn("newest", newest).where(F.col("run_id") == F.col("newest")).select(triple)
+    return rows.join(broadcast_if_few(cut_lineage(winners)), triple, "left_semi")

@@ -17,6 +17,7 @@ from storelens.functions.labels import number_label, percent_label
 from storelens.functions.numbers import or_zero, ratio, total
 from storelens.operators.ranking import top_per_group
 from storelens.packs import CAMPAIGN_PACK, COUNT_COLUMNS, COUNTRY_PACK, OVERALL_PACK, PAGE_PACK
+from storelens.session import broadcast_if_few
 
 # Each kind of friction event and the name of its rate.
 RATES = {
@@ -109,9 +110,9 @@ def _within_windows(facts: DataFrame, windows: DataFrame, since: str) -> DataFra
 
     Joining on the date as well spreads a large store over several tasks and lets Spark prune partitions.
     """
-    dates = F.explode(F.sequence(since, "current_end")).alias("snapshot_date")
-    days = windows.select("store_id", "current_start", dates)
-    return of_pack(facts, PAGE_PACK).join(days, ["store_id", "snapshot_date"])
+    dates = F.explode(F.sequence("previous_start", "current_end")).alias("snapshot_date")
+    days = windows.select("store_id", "current_start", dates).where(F.col("snapshot_date") >= F.col(since))
+    return of_pack(facts, PAGE_PACK).join(broadcast_if_few(days), ["store_id", "snapshot_date"])
 
 
 def _sum_slices(page_facts: DataFrame) -> DataFrame:

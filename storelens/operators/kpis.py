@@ -25,7 +25,7 @@ from storelens.operators.coverage import (
 )
 from storelens.operators.daily import unpack_measures
 from storelens.operators.ranking import number_within_groups
-from storelens.session import cut_lineage
+from storelens.session import broadcast_if_few, cut_lineage, never_broadcast
 
 SUMS = [
     "revenue",
@@ -100,7 +100,7 @@ def weekly_kpis(metrics: DataFrame, windows: DataFrame) -> DataFrame:
     The JSON of a row is parsed only after the join, so history outside the windows costs just a scan.
     """
     day = F.col("metric_date")
-    rows = covering_rows(metrics).join(windows, "store_id")
+    rows = covering_rows(metrics).join(broadcast_if_few(windows), "store_id")
     rows = rows.where(day.between(F.col("previous_start"), F.col("current_end")))
     is_current = day >= F.col("current_start")
     period = {
@@ -216,7 +216,7 @@ def fleet_ranks(weeks: DataFrame) -> DataFrame:
     in_the_middle = F.abs(2 * F.col("position") - F.col("group_size") - 1) <= 1
     medians = numbered.where(in_the_middle).groupBy("kpi").agg(F.avg("kpi_value").alias("fleet_median"))
     # There is one median per peer ratio, so five rows at most are broadcast.
-    ranked = numbered.join(ranks, ["kpi", "level"]).join(F.broadcast(medians), "kpi")
+    ranked = numbered.join(never_broadcast(ranks), ["kpi", "level"]).join(F.broadcast(medians), "kpi")
     return ranked.select(
         "store_id", "kpi", "kpi_value", "kpi_rank", F.col("group_size").alias("ranked_stores"), "fleet_median"
     )

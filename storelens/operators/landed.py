@@ -10,9 +10,10 @@ from storelens.feeds import ADS, FEEDS, FETCH_KEY, ORDERS, RUN_KEY, SEARCH, TRAF
 from storelens.functions.columns import lookup, union_all
 from storelens.functions.numbers import or_zero
 from storelens.operators import daily, orders
-from storelens.operators.fetches import in_range, is_good, judge_report_fetches, of_good_fetches
+from storelens.operators.fetches import in_range, is_good, judge_fetches, judge_report_fetches, of_good_fetches
 from storelens.session import cut_lineage
 from storelens.sources import ads, search, traffic
+from storelens.sources.orders import ORDER_FIELDS
 
 _DECODERS = {
     TRAFFIC: traffic.decode_rows,
@@ -58,10 +59,12 @@ def land_report_feed(feed: Feed, table: DataFrame, feed_runs: DataFrame) -> Land
     return LandedFeed(feed, fetches, report_rows(feed, table, feed_runs), report_parts(feed, table))
 
 
-def land_orders(pages: DataFrame, feed_runs: DataFrame, stores: DataFrame) -> LandedFeed:
-    """Prepare the order feed for loading. Its bodies are parsed once, for all the steps that follow."""
-    decoded = cut_lineage(orders.distinct_pages(pages))
-    fetches = cut_lineage(orders.judge_order_fetches(decoded, feed_runs, stores))
+def land_orders(
+    pages: DataFrame, feed_runs: DataFrame, stores: DataFrame, fields: Sequence[str] = tuple(ORDER_FIELDS)
+) -> LandedFeed:
+    """Prepare the order feed. The wanted `fields` of its bodies are parsed once, for all steps that follow."""
+    decoded = cut_lineage(orders.distinct_pages(pages, fields))
+    fetches = cut_lineage(judge_fetches(feed_runs.where(F.col("feed") == ORDERS.name), decoded, stores))
     return LandedFeed(ORDERS, fetches, orders.order_records(decoded, fetches), daily.order_parts(decoded, stores))
 
 

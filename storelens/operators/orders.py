@@ -9,8 +9,9 @@ from storelens.feeds import ORDERS, RUN_KEY
 from storelens.functions.columns import is_true, text_or_empty
 from storelens.functions.dates import id_date, local_date
 from storelens.functions.numbers import exact, or_zero, ratio, total
-from storelens.operators.fetches import UNLISTED_FETCH, in_range, is_good, judge_fetches
+from storelens.operators.fetches import UNLISTED_FETCH, in_range, is_good
 from storelens.operators.ranking import first_per_group
+from storelens.session import broadcast_if_few
 from storelens.sources.orders import ORDER_FIELDS, PAGE_KEY, decode_pages, explode_orders
 
 ORDER_KEY = ["store_id", "order_id"]
@@ -24,20 +25,15 @@ def _has_id() -> Column:
     return F.col("order_id") != ""
 
 
-def distinct_pages(pages: DataFrame, fields: Sequence[str] = tuple(ORDER_FIELDS)) -> DataFrame:
+def distinct_pages(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Decoded pages, each once. Decoding comes first so that only the wanted fields are shuffled."""
     return decode_pages(pages, fields).select(*PAGE_KEY, "orders").dropDuplicates(PAGE_KEY)
 
 
-def judge_order_fetches(decoded_pages: DataFrame, feed_runs: DataFrame, stores: DataFrame) -> DataFrame:
-    """The listed order fetches with their `failure` and `timezone`."""
-    return judge_fetches(feed_runs.where(F.col("feed") == ORDERS.name), decoded_pages, stores)
-
-
 def order_records(decoded_pages: DataFrame, fetches: DataFrame) -> DataFrame:
     """One row per order on each page of a good fetch, dated in the store's own calendar."""
     good = fetches.where(is_good()).select(*RUN_KEY, "timezone")
-    orders = explode_orders(decoded_pages.join(good, RUN_KEY))
+    orders = explode_orders(decoded_pages.join(broadcast_if_few(good), RUN_KEY))
     return orders.select(
         *PAGE_KEY,
         "edge_index",
@@ -103,7 +99,7 @@ def counted_orders(records: DataFrame, fetches: DataFrame) -> DataFrame:
     restated_from = F.date_sub(id_date(next_run), ORDERS.lookback_days).alias("restated_from")
     return (
         records.where(in_range(ORDERS, "order_date"))
-        .join(fetches.where(is_good()).select(*RUN_KEY, restated_from), RUN_KEY)
+        .join(broadcast_if_few(fetches.where(is_good()).select(*RUN_KEY, restated_from)), RUN_KEY)
         .where(~is_true(F.col("order_date") >= F.col("restated_from")))
         .drop("restated_from")
     )

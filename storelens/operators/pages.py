@@ -25,7 +25,7 @@ def page_evidence(page_facts: DataFrame, search_details: DataFrame, orders: Data
     The three sources are stacked and summed instead of being joined, so none can multiply the rows of
     another. A source that lacks a page leaves its columns null.
     """
-    behavior = page_facts.where(F.col("canonical_url") != "").groupBy(_PAGE).agg(*friction.count_sums(friction.EVENTS))
+    behavior = page_facts.groupBy(_PAGE).agg(*friction.count_sums(friction.EVENTS))
     demand = {"seo_clicks": total("click_count"), "seo_impressions": total("impressions")}
     sales = {"orders": F.count("*"), "revenue": F.sum(exact("total_price"))}
     stacked = union_all(

@@ -69,6 +69,7 @@ def offending_rows(
     body = F.regexp_replace("body", _QUERY_STRING_IN_JSON, "")
     dimensions = F.transform("dimension_values", lambda value: without_query_string(value))
     pages, page_rules = decode_pages(order_pages, fields=[]), {UNSOUND_PAGE: F.col("orders").isNull()}
+    response_rules = {"unknown_pack": ~is_known_pack()}
     stored_rules = {
         "unknown_feed": ~F.col("feed").isin(FEED_NAMES),
         "bad_status": ~F.col("status").isin(COVERING_STATUSES),
@@ -79,7 +80,7 @@ def offending_rows(
             _offending_in_report(TRAFFIC, traffic_rows, feed_runs, traffic.date_text(), dimension_values=dimensions),
             _offending_in_report(SEARCH, search_rows, feed_runs, search.date_text()),
             _offending_in_report(ADS, ad_rows, feed_runs, ads.date_text()),
-            _offending("behavior_responses", responses, {"unknown_pack": ~is_known_pack()}, responses.columns, body=body),
+            _offending("behavior_responses", responses, response_rules, responses.columns, body=body),
             _offending("stored_metrics", metrics, stored_rules, metrics.columns),
         ]
     )

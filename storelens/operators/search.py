@@ -6,17 +6,17 @@ from pyspark.sql import functions as F
 from storelens.feeds import RUN_KEY, SEARCH
 from storelens.functions.columns import evaluate_once, named
 from storelens.functions.dates import report_date
-from storelens.functions.numbers import or_zero, ratio, total
+from storelens.functions.numbers import ratio, total
 from storelens.functions.text import canonical_url
 from storelens.operators.components import component_roots
 from storelens.operators.fetches import current_rows, in_range, of_good_fetches
 from storelens.operators.ranking import first_per_group, top_per_group
-from storelens.session import cut_lineage
+from storelens.session import cut_lineage, never_broadcast
 from storelens.sources.search import DAILY_TOTAL, DETAIL, DETAIL_KEYS, date_text, detail_key
 
 TOP_QUERIES = 20
 FREQUENT_SHARE = 0.0015
-# 2^14 buckets per distinct-count sketch: a standard error below 1%, in 16 KB at most.
+# A distinct-count sketch keeps the 2^14 smallest hashes: exact up to there, and about 1% off beyond.
 SKETCH_BITS = 14
 
 _QUERY = ["store_id", "query_text"]
@@ -113,7 +113,7 @@ def competing_pages(details: DataFrame) -> DataFrame:
         of_rank(2, "canonical_url").alias("second_page"),
         of_rank(1, "seo_impressions").alias("top_impressions"),
     )
-    contested = queries.where(F.col("pages") > 1).join(leaders, _QUERY)
+    contested = queries.where(F.col("pages") > 1).join(never_broadcast(leaders), _QUERY)
     return contested.withColumn("top_share", ratio("top_impressions", "seo_impressions")).drop("top_impressions")
 
 
@@ -125,18 +125,18 @@ def page_groups(details: DataFrame) -> DataFrame:
     """
     pairs = _query_page_pairs(details)
     hubs = pairs.groupBy(_QUERY).agg(F.min("canonical_url").alias("other"))
-    pairs = cut_lineage(pairs.join(hubs, _QUERY))
+    pairs = cut_lineage(pairs.join(never_broadcast(hubs), _QUERY))
     roots = component_roots(pairs.withColumnRenamed("canonical_url", "node"), scope="store_id")
     # A query belongs to exactly one group, so counting it at its hub page counts it once.
     pages = pairs.groupBy(_PAGE).agg(
         F.count_if(F.col("canonical_url") == F.col("other")).alias("queries"),
         F.sum("seo_impressions").alias("impressions"),
     )
-    pages = pages.join(roots.withColumnRenamed("node", "canonical_url"), _PAGE, "left")
+    pages = pages.join(never_broadcast(roots.withColumnRenamed("node", "canonical_url")), _PAGE, "left")
     pages = pages.withColumn("group_id", F.coalesce("root", "canonical_url"))
     sizes = {"group_pages": F.count("*"), "group_queries": F.sum("queries"), "group_impressions": F.sum("impressions")}
     groups = pages.groupBy("store_id", "group_id").agg(*named(sizes))
-    return pages.join(groups, ["store_id", "group_id"]).select(*_PAGE, "group_id", *sizes)
+    return pages.join(never_broadcast(groups), ["store_id", "group_id"]).select(*_PAGE, "group_id", *sizes)
 
 
 def frequent_queries(details: DataFrame, min_share: float = FREQUENT_SHARE) -> DataFrame:
@@ -153,13 +153,16 @@ def frequent_queries(details: DataFrame, min_share: float = FREQUENT_SHARE) -> D
 def reach(search_rows: DataFrame) -> DataFrame:
     """Estimated distinct pages and queries per store, and for all stores together (null `store_id`).
 
-    The stores' HyperLogLog sketches are merged for the overall row, so no page or query is shuffled.
+    The stores' theta sketches are merged for the overall row, so no page or query is shuffled. Unlike
+    that of `hll_sketch_agg`, their estimate depends only on the distinct values and not on their order.
     """
     keys = {"distinct_pages": "page_url", "distinct_queries": "query_text"}
-    sketches = {name: F.hll_sketch_agg(F.nullif(detail_key(key), F.lit("")), SKETCH_BITS) for name, key in keys.items()}
+    sketches = {
+        name: F.theta_sketch_agg(F.nullif(detail_key(key), F.lit("")), SKETCH_BITS) for name, key in keys.items()
+    }
     stores = search_rows.where(F.col("record_type") == DETAIL).groupBy("store_id")
     stores = stores.agg(F.count("*").alias("detail_rows"), *named(sketches))
     return stores.rollup("store_id").agg(
         F.sum("detail_rows").alias("detail_rows"),
-        *[or_zero(F.hll_sketch_estimate(F.hll_union_agg(name))).alias(name) for name in keys],
+        *[F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name) for name in keys],
     )

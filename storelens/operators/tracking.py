@@ -123,12 +123,13 @@ def audit_plans(plans: DataFrame, allowed_tags: list[str] = ALLOWED_TAGS) -> Dat
         return F.when(~_is_allowed_event(name), F.concat(F.lit(_EVENT_ISSUE), text_or_empty(name)))
 
     is_full = F.least(*[holds(flag) for flag in FULL_CAPTURE_FLAGS])
+    warnings = {flag: ~holds(flag) for flag in WARNING_FLAGS} | {"storefront_only": ~is_full}
     events = list_or_empty("plan_events")
     audits = plans.withColumn("tags", _judged_tags(allowed_tags)).select(
         "plan_id",
         "store_id",
         F.when(is_full, "full").otherwise("storefront_only").alias("capture_status"),
-        all_that_apply({flag: ~holds(flag) for flag in WARNING_FLAGS} | {"storefront_only": ~is_full}).alias("warnings"),
+        all_that_apply(warnings).alias("warnings"),
         F.array_compact(F.concat(F.transform(events, event_issue), F.transform("tags", tag_issue))).alias("issues"),
         F.filter(events, _is_allowed_event).alias("accepted_events"),
         F.filter("tags", lambda tag: tag["verdict"] == ACCEPTED)["tag_key"].alias("accepted_tags"),

@@ -21,16 +21,18 @@ from storelens.sinks.layout import Output
 from storelens.sinks.table import Table
 from storelens.sources import behavior
 from storelens.sources.stores import with_snapshot
-from storelens.sources.tables import read_table, read_tables
+from storelens.sources.tables import WAREHOUSE_TABLES, read_table, read_tables
 
 # A warehouse row's `origin`: taken over when the warehouse was started, or loaded since.
 STORED, LANDED = "stored", "landed"
 
 
-def start_from(table: Table, stored: DataFrame) -> None:
-    """Start a warehouse table as a copy of existing rows, unless an earlier run has done so."""
+def take_over(output: Output, input_dir: str, name: str) -> Table:
+    """Start a warehouse table as a copy of the input table of that name, unless an earlier run has done so."""
+    table = output[WAREHOUSE_TABLES[name]]
     if not table.exists():
-        table.overwrite(stored.withColumn("origin", F.lit(STORED)))
+        table.overwrite(read_table(output.spark, input_dir, name).withColumn("origin", F.lit(STORED)))
+    return table
 
 
 def land_feed(spark: SparkSession, input_dir: str, feed: Feed, feed_runs: DataFrame | None = None) -> LandedFeed:

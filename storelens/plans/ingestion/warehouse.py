@@ -16,7 +16,7 @@ from storelens.session import run_together
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
 from storelens.sources import behavior
-from storelens.sources.tables import read_table, read_tables
+from storelens.sources.tables import read_tables
 
 
 def _clean_responses(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -26,10 +26,9 @@ def _clean_responses(spark: SparkSession, input_dir: str) -> DataFrame:
 def daily_metrics_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the four feeds' restated days into a copy of the stored daily metrics, and return that table."""
     output = Output(spark, output_dir)
-    table = output[layout.DAILY_METRICS]
-    _, incoming = run_together(
+    table, incoming = run_together(
         spark,
-        partial(loading.start_from, table, read_table(spark, input_dir, "stored_metrics")),
+        partial(loading.take_over, output, input_dir, "stored_metrics"),
         lambda: loading.incoming_days(loading.landed_daily_rows(spark, input_dir)),
     )
     loading.upsert_days(output, incoming)
@@ -38,11 +37,10 @@ def daily_metrics_upsert(spark: SparkSession, input_dir: str, output_dir: str |
 
 def snapshot_replace(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the clean snapshots into a copy of the stored facts, each pack whole, and return that table."""
-    responses, stores, stored = read_tables(spark, input_dir, "behavior_responses", "stores", "stored_facts")
     output = Output(spark, output_dir)
-    loading.start_from(output[layout.BEHAVIOR_FACTS], stored)
-    loading.load_responses(output, responses, stores)
-    return output[layout.BEHAVIOR_FACTS].read().select(*FACT_COLUMNS, "origin")
+    table = loading.take_over(output, input_dir, "stored_facts")
+    loading.load_responses(output, *read_tables(spark, input_dir, "behavior_responses", "stores"))
+    return table.read().select(*FACT_COLUMNS, "origin")
 
 
 def staged_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,46 +1,49 @@
 """Individual orders, as seen again and again in overlapping fetches."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import facts, orders, pages, search, snapshots
+from storelens.operators.landed import LandedFeed, land_orders
 from storelens.packs import PAGE_PACK
+from storelens.session import run_together
 from storelens.sources import behavior
 from storelens.sources.tables import read_table, read_tables
 
 
-def _records(spark: SparkSession, input_dir: str, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Order records with just their id and `fields` decoded, and the judged fetches they came from."""
-    order_pages, feed_runs, stores = read_tables(spark, input_dir, "order_pages", "feed_runs", "stores")
-    decoded = orders.distinct_pages(order_pages, ["order_id", *fields])
-    fetches = orders.judge_order_fetches(decoded, feed_runs, stores)
-    return orders.order_records(decoded, fetches), fetches
+def _orders(spark: SparkSession, input_dir: str, fields: Sequence[str]) -> LandedFeed:
+    """The order feed with just the id, the total price and `fields` decoded."""
+    tables = read_tables(spark, input_dir, "order_pages", "feed_runs", "stores")
+    return land_orders(*tables, ["order_id", "total_price", *fields])
 
 
 def order_change_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build each order's history of status and price changes."""
-    records, _ = _records(spark, input_dir, orders.STATE_FIELDS)
-    return orders.change_history(records)
+    return orders.change_history(_orders(spark, input_dir, ["financial_status", "fulfillment_status"]).rows)
 
 
 def order_revenue_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Break reported revenue down by payment status and currency, and show how much is counted twice."""
-    counted = orders.counted_orders(*_records(spark, input_dir, ["financial_status", "currency", "total_price"]))
-    return orders.revenue_mix(counted, read_table(spark, input_dir, "stores"))
+    feed = _orders(spark, input_dir, ["financial_status", "currency"])
+    return orders.revenue_mix(orders.counted_orders(feed.rows, feed.fetches), read_table(spark, input_dir, "stores"))
 
 
 def order_value_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the median and upper quantiles of order value, which the average hides."""
-    records, _ = _records(spark, input_dir, ["currency", "total_price"])
-    return orders.value_quantiles(orders.latest_orders(records))
+    return orders.value_quantiles(orders.latest_orders(_orders(spark, input_dir, ["currency"]).rows))
 
 
 def page_evidence(spark: SparkSession, input_dir: str) -> DataFrame:
     """Set each page's friction, search demand and landing orders side by side."""
     responses, stores = read_tables(spark, input_dir, "behavior_responses", "stores")
     clean = snapshots.clean_responses(responses.where(F.col("query_pack") == PAGE_PACK), stores)
-    details = search.current_details(*read_tables(spark, input_dir, "search_rows", "feed_runs"))
-    records, _ = _records(spark, input_dir, ["landing_site", "total_price"])
-    return pages.page_evidence(facts.pivot_facts(behavior.readings(clean)), details, orders.latest_orders(records))
+    page_facts = facts.pivot_facts(behavior.readings(clean).where(F.col("raw_url") != ""))
+    details, feed = run_together(
+        spark,
+        partial(search.current_details, *read_tables(spark, input_dir, "search_rows", "feed_runs")),
+        partial(_orders, spark, input_dir, ["landing_site"]),
+    )
+    return pages.page_evidence(page_facts, details, orders.latest_orders(feed.rows))

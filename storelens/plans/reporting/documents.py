@@ -18,7 +18,7 @@ MODEL_URL, MODEL_NAME = "spark.storelens.model.url", "spark.storelens.model.name
 
 def write_weekly_reports(output: Output, stores: DataFrame, metrics: DataFrame, facts: DataFrame) -> DataFrame:
     """Write the report of each store with a window and the gaps of the others; return the reports as read back."""
-    windows = cut_lineage(coverage.aligned_windows(metrics))
+    windows = coverage.report_windows(metrics)
     _, documents = run_together(
         output.spark,
         lambda: output[layout.COVERAGE_GAPS].overwrite(coverage.coverage_gaps(metrics, stores, windows)),
@@ -36,7 +36,7 @@ def write_daily_alerts(
 
 def _weekly_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     metrics, facts = read_tables(spark, input_dir, "stored_metrics", "stored_facts")
-    return reports.weekly_documents(metrics, facts, cut_lineage(coverage.aligned_windows(metrics)))
+    return reports.weekly_documents(metrics, facts, coverage.report_windows(metrics))
 
 
 def weekly_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ def _facts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _windows(spark: SparkSession, input_dir: str) -> DataFrame:
-    return coverage.aligned_windows(read_table(spark, input_dir, "stored_metrics"))
+    return coverage.report_windows(read_table(spark, input_dir, "stored_metrics"))
 
 
 def friction_summary(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from storelens.sources.tables import read_table
 
 
 def _latest_weeks(metrics: DataFrame) -> DataFrame:
-    return kpis.weekly_kpis(metrics, coverage.aligned_windows(metrics))
+    return kpis.weekly_kpis(metrics, coverage.report_windows(metrics))
 
 
 def weekly_kpis(spark: SparkSession, input_dir: str) -> DataFrame:

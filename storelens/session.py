@@ -8,17 +8,24 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 # This many short keys take about 100 MB on each executor.
 MAX_BROADCAST_KEYS = 1_000_000
 
-# No result depends on these settings; they only make the jobs faster or sturdier.
+# Any session that runs a job gets these, unless its owner has chosen other values. They change no result.
+TUNING = {
+    # One store can hold a third of a table, so splitting its join partition is worth an extra shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The feeds compress up to fifty times, so even a megabyte of them deserves a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
+}
+
+# Recommended for a session that exists just for these jobs. No result depends on them either.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # One store can hold a third of a table, so splitting its join partition is worth an extra shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keyed stream state is never evicted, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,6 +44,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def tune(spark: SparkSession) -> SparkSession:
+    """Fill in those of the `TUNING` settings that the session leaves unset."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
@@ -64,13 +79,20 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join between frames that both grow with the data.
+
+    Spark estimates sizes from compressed files, and so would take either side for far smaller than it is.
+    """
+    return rows.hint("merge")
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Prepare computed keys for a join: broadcast if a count proves them few, and shuffled otherwise.
+    """Mark checkpointed keys for broadcast if a count proves them few, and for a shuffle otherwise.
 
     Spark would find that out by itself, but only after it has shuffled the large side of the join.
     """
-    keys = cut_lineage(keys)
-    return keys.hint("broadcast" if keys.count() <= MAX_BROADCAST_KEYS else "merge")
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else never_broadcast(keys)
 
 
 def spread(scan: DataFrame) -> DataFrame:

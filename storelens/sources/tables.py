@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.session import spread
+from storelens.session import spread, tune
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
 
@@ -45,7 +45,9 @@ SCHEMAS = {
 }
 
 _TABLES_OF_JSON = {"order_pages", "behavior_responses", "ledger_lines"}
-_WAREHOUSE_TABLES = {
+
+# The input tables that live on in the warehouse of an output folder.
+WAREHOUSE_TABLES = {
     "stores": layout.STORES,
     "stored_metrics": layout.DAILY_METRICS,
     "stored_facts": layout.BEHAVIOR_FACTS,
@@ -53,17 +55,22 @@ _WAREHOUSE_TABLES = {
 }
 
 
-def read_table(spark: SparkSession, folder: str, name: str, prefer_warehouse: bool = True) -> DataFrame:
-    """Read `NAME.parquet`, a file or a folder of files, from `folder`.
+def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read `NAME.parquet`, a file or a folder of files, from `folder`."""
+    rows = tune(spark).read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spread(rows) if name in _TABLES_OF_JSON else rows
+
 
-    If `folder` is the output of a load, its warehouse is read instead, so every report runs on either.
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table as landed, or from the warehouse if `folder` is the output of a load.
+
+    Every report thus runs on either kind of folder.
     """
-    if prefer_warehouse and name in _WAREHOUSE_TABLES:
-        loaded = Output(spark, folder)[_WAREHOUSE_TABLES[name]]
+    if name in WAREHOUSE_TABLES:
+        loaded = Output(tune(spark), folder)[WAREHOUSE_TABLES[name]]
         if loaded.exists():
             return loaded.read()
-    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-    return spread(rows) if name in _TABLES_OF_JSON else rows
+    return read_landed(spark, folder, name)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -73,6 +80,6 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """Follow `NAME.parquet` as files land in it."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = tune(spark).readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder, while a pattern may also match a single file.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

@@ -10,7 +10,7 @@ from storelens.session import cut_lineage, spread
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
 from storelens.sources import behavior
-from storelens.sources.tables import read_table, stream_table
+from storelens.sources.tables import read_landed, read_table, stream_table
 from storelens.streaming.runner import FILES_PER_BATCH, catch_up
 
 _RESPONSES = "behavior_responses"
@@ -21,7 +21,7 @@ def behavior_ingest_stream(
 ) -> DataFrame:
     """Load behavior responses as they land, skipping the snapshots and packs that were stored beforehand."""
     output, stores = Output(spark, output_dir), read_table(spark, input_dir, "stores")
-    stored = read_table(spark, input_dir, "stored_facts", prefer_warehouse=False)
+    stored = read_landed(spark, input_dir, "stored_facts")
 
     def apply_batch(responses: DataFrame, _: int) -> None:
         load_responses(output, spread(responses), stores, skip=stored)
@@ -90,10 +90,10 @@ def ledger_state_stream(
     The quota keeps this state small, so it lives in Spark's state store, which emits the changed requests.
     """
     output = Output(spark, output_dir)
-    states = ledger.latest_entries(stream_table(spark, input_dir, "ledger_lines", files_per_batch))
-    states = states.select(*ledger.REQUEST_KEY, "seq", "appended_at", "attempt", "status", "truncation_risk", "row_count")
+    columns = [*ledger.REQUEST_KEY, "seq", "appended_at", "attempt", "status", "truncation_risk", "row_count"]
+    states = ledger.latest_entries(stream_table(spark, input_dir, "ledger_lines", files_per_batch)).select(columns)
 
     def apply_batch(changed: DataFrame, _: int) -> None:
         output[layout.REQUEST_STATES].replace(changed)
 
-    return catch_up(states, apply_batch, output, layout.REQUEST_STATES, output_mode="update").select(states.columns)
+    return catch_up(states, apply_batch, output, layout.REQUEST_STATES, output_mode="update").select(columns)

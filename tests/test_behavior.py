@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from storelens.plans.ingestion import behavior, loading, warehouse
 from storelens.plans.monitoring import responses
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
-from storelens.sources.tables import read_tables
+from storelens.sources.tables import read_table, read_tables
 from tests.comparing import rows_of
 from tests.landing import block, cell, fact, instant, response, run, snapshot, store, visits
 from tests.stopping import stopped_before
@@ -69,6 +70,14 @@ def test_long_rows_keep_positions_and_the_original_json(spark, landing):
     assert [json.loads(text) for _, text in rows_of(rows, "row_index", "raw_json")] == [first, first, second, second]
 
 
+def test_the_json_of_every_sample_row_is_its_element(spark, sample_tables):
+    landed = read_table(spark, sample_tables, "behavior_responses")
+    bodies, parse = dict(rows_of(landed, "response_id", "body")), cache(json.loads)
+    rows = behavior.behavior_metric_rows(spark, sample_tables)
+    for response_id, block_index, row_index, text in rows_of(rows, *rows.columns[:3], "raw_json"):
+        assert json.loads(text) == parse(bodies[response_id])[block_index]["information"][row_index]
+
+
 @pytest.fixture(scope="module")
 def colliding_cells(new_landing):
     landing = new_landing()

@@ -8,7 +8,7 @@ from unittest.mock import patch
 import pytest
 
 from storelens.operators.narrative import ChatEndpoint
-from storelens.plans.reporting import documents
+from storelens.plans.reporting import coverage, documents, friction
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
 from tests.comparing import rows_of
@@ -32,7 +32,8 @@ def test_a_weekly_report_is_one_json_document_which_a_rerun_replaces(spark, ware
     documents.weekly_report(spark, warehouse, output_dir)
     files = Path(output_dir, layout.WEEKLY_REPORTS.path).rglob("part-*.json")
     reports = {row["store_id"]: row for file in files for row in map(json.loads, file.read_text().splitlines())}
-    assert (len(reports[1]["current"]), reports[1]["current"]["revenue"], reports[1]["current"]["cpa"]) == (19, 700, None)
+    current = reports[1]["current"]
+    assert (len(current), current["revenue"], current["cpa"]) == (19, 700, None)
     assert len(reports[1]["source_coverage"]["gsc"]) == 14
     assert [candidate["priority"] for candidate in reports[1]["cro_candidates"]] == ["P1"]
     assert (reports[2]["behavior_friction"]["status"], reports[2]["behavior_pages"]) == ("evidence_unavailable", [])
@@ -42,6 +43,20 @@ def test_a_weekly_report_is_one_json_document_which_a_rerun_replaces(spark, ware
     assert rows_of(output[layout.COVERAGE_GAPS].read(), "store_id") == [(3,)] * 4
 
 
+def test_a_context_holds_the_same_evidence_as_the_jobs_it_draws_on(spark, warehouse):
+    def rows(job) -> list[dict]:
+        return job(spark, warehouse).where("store_id = 1").drop("store_id").toArrow().to_pylist()
+
+    (document,) = rows(documents.analysis_context_export)
+    context = json.loads(document["context_json"])
+    assert context["window"] == {name: str(day) for name, day in rows(coverage.aligned_window)[0].items()}
+    assert [context["behavior_friction"]] == rows(friction.friction_summary)
+    assert context["behavior_pages"] == rows(friction.top_friction_pages)
+    assert context["cro_candidates"][0].items() >= rows(friction.cro_candidates)[0].items()
+    assert len(context["previous"]) == 19 and context["previous"]["cpa"] is None
+    assert context["analysis_rules"]["facts_only"] and "source_coverage" not in context
+
+
 def test_rendered_documents_state_the_figures_and_escape_feed_text(spark, warehouse, tmp_path):
     output_dir = tmp_path / "my reports"
     listed = rows_of(documents.report_documents(spark, warehouse, str(output_dir)), "path", "content")

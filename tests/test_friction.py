@@ -45,8 +45,8 @@ def test_dates_without_evidence_are_listed(spark, week):
 
 
 def test_equal_scores_are_ranked_by_sessions(spark, week):
-    top = friction.top_friction_pages(spark, week, limit=3)
-    assert rows_of(top, "page_rank", "canonical_url", "score") == [(1, "/dead", 6), (2, "/quickbacks", 6), (3, "/errors", 6)]
+    top = rows_of(friction.top_friction_pages(spark, week, limit=3), "page_rank", "canonical_url", "score")
+    assert top == [(1, "/dead", 6), (2, "/quickbacks", 6), (3, "/errors", 6)]
 
 
 def test_a_candidate_takes_its_pages_highest_rate_and_ignores_quickbacks(spark, week):

@@ -5,7 +5,9 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from storelens.operators.search import reach
 from storelens.plans.insights import marketing, orders, search
 from tests.comparing import rows_of
 from tests.landing import ad_row, fetch, order, order_page, run, search_row, store
@@ -79,8 +81,8 @@ def sightings():
 def search_folder(new_landing, sightings):
     landing = new_landing()
     landing.add("feed_runs", *[fetch(store_id, "gsc", RUN) for store_id in (1, 2, 3, 4)])
-    landing.add("search_rows", *[search_row(s, RUN, DAY, page, query, impressions=n) for s, page, query, n in sightings])
-    landing.add("search_rows", search_row(4, RUN, DAY, "", ""), search_row(4, RUN, DAY, None))
+    details = [search_row(store_id, RUN, DAY, page, query, impressions=n) for store_id, page, query, n in sightings]
+    landing.add("search_rows", *details, search_row(4, RUN, DAY, "", ""), search_row(4, RUN, DAY, None))
     return landing.folder
 
 
@@ -115,3 +117,16 @@ def test_reach_is_estimated_within_five_percent(spark, search_folder, sightings)
         rows = [row for row in sightings if store_id in (None, row[0])]
         exact = (len({row[1] for row in rows}), len({row[2] for row in rows}))
         assert (pages, queries) == pytest.approx(exact, rel=0.05)
+
+
+def test_neither_order_nor_repeats_change_an_estimate_of_reach(spark):
+    def estimates(copies: int, partitions: int) -> list[tuple]:
+        number = F.col("id") % 90_000
+        keys = F.array(F.lit(DAY), number.cast("string"), (number % 50_000).cast("string"))
+        rows = spark.range(90_000 * copies, numPartitions=partitions)
+        rows = rows.select((number % 3).alias("store_id"), F.lit("detail").alias("record_type"), keys.alias("row_keys"))
+        return rows_of(reach(rows).drop("detail_rows"))
+
+    once = estimates(copies=1, partitions=1)
+    assert once[0][1:] == pytest.approx((90_000, 50_000), rel=0.05)
+    assert estimates(copies=3, partitions=7) == once

@@ -33,7 +33,8 @@ def test_held_out_revenue_never_moves_a_forecast(spark, new_landing):
 
     quiet = forecasts(0)
     assert quiet == forecasts(5000)
-    assert [(store_id, value > 0) for store_id, _, value in quiet] == [(1, True)] * 7 + [(2, False)] * 7 + [(3, False)] * 7
+    assert [store_id for store_id, _, value in quiet if value > 0] == [1] * 7
+    assert [(store_id, value) for store_id, _, value in quiet[7:]] == [(2, 0)] * 7 + [(3, 0)] * 7
 
 
 def test_the_click_model_beats_a_flat_rate(spark, sample_tables):
