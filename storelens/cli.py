@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 from typing import Literal, get_args, get_origin
@@ -51,6 +52,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save or preview the rows it returns."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("storelens").setLevel(logging.INFO)
     job, target = JOBS[options.pop("job")], options.pop("save_to")
     result = job(build_session(), **options)
     if target:

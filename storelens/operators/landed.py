@@ -53,12 +53,6 @@ def daily_parts(feed: Feed, table: DataFrame, stores: DataFrame) -> DataFrame:
     return report_parts(feed, table)
 
 
-def land_report_feed(feed: Feed, table: DataFrame, feed_runs: DataFrame) -> LandedFeed:
-    """Prepare a traffic, search or ad feed for loading."""
-    fetches = judge_report_fetches(feed_runs, feed)
-    return LandedFeed(feed, fetches, report_rows(feed, table, feed_runs), report_parts(feed, table))
-
-
 def land_orders(
     pages: DataFrame, feed_runs: DataFrame, stores: DataFrame, fields: Sequence[str] = tuple(ORDER_FIELDS)
 ) -> LandedFeed:
@@ -68,6 +62,14 @@ def land_orders(
     return LandedFeed(ORDERS, fetches, orders.order_records(decoded, fetches), daily.order_parts(decoded, stores))
 
 
+def land(feed: Feed, table: DataFrame, feed_runs: DataFrame, stores: DataFrame | None) -> LandedFeed:
+    """Prepare any feed for loading. Only the order feed needs `stores`, for their time zones."""
+    if feed is ORDERS:
+        return land_orders(table, feed_runs, stores)
+    fetches = judge_report_fetches(feed_runs, feed)
+    return LandedFeed(feed, fetches, report_rows(feed, table, feed_runs), report_parts(feed, table))
+
+
 def _fingerprints(landed: LandedFeed) -> DataFrame:
     """Row count and a 128-bit sum of row hashes per fetch.
 

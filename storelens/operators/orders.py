@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storelens.feeds import ORDERS, RUN_KEY
 from storelens.functions.columns import is_true, text_or_empty
-from storelens.functions.dates import id_date, local_date
+from storelens.functions.dates import id_date, local_date, utc_date
 from storelens.functions.numbers import exact, or_zero, ratio, total
 from storelens.operators.fetches import UNLISTED_FETCH, in_range, is_good
 from storelens.operators.ranking import first_per_group
@@ -57,13 +57,17 @@ def latest_orders(records: DataFrame) -> DataFrame:
 
 
 def order_states(sightings: DataFrame) -> DataFrame:
-    """Reduce sightings to each order's latest values and the `first_run_id` it appeared in.
+    """Reduce sightings, which may be a stream, to each order's latest values and its `first_run_id`.
 
-    The result is itself a valid input, so states can be merged with new sightings in any order.
+    `creation_dates` lists every UTC date that the order was ever said to be from, nearly always one.
     """
-    latest = F.max(F.struct(*_SIGHTING, "created_at", *STATE_FIELDS)).alias("latest")
-    states = sightings.where(_has_id()).groupBy(ORDER_KEY).agg(F.min("first_run_id").alias("first_run_id"), latest)
-    return states.select(*ORDER_KEY, "first_run_id", "latest.*")
+    states = sightings.where(_has_id()).groupBy(ORDER_KEY)
+    states = states.agg(
+        F.min("run_id").alias("first_run_id"),
+        F.collect_set(utc_date("created_at")).alias("creation_dates"),
+        F.max(F.struct(*_SIGHTING, "created_at", *STATE_FIELDS)).alias("latest"),
+    )
+    return states.select("*", "latest.*", utc_date("latest.created_at").alias("creation_date")).drop("latest")
 
 
 def change_history(records: DataFrame) -> DataFrame:

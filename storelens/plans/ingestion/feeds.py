@@ -14,7 +14,7 @@ from storelens.sources.tables import read_table, read_tables
 def _ingest(spark: SparkSession, input_dir: str, output_dir: str | None, feed: Feed) -> DataFrame:
     """Load one feed, and return its days as the warehouse now holds them."""
     output, feed_runs = Output(spark, output_dir), read_table(spark, input_dir, "feed_runs")
-    load_feeds(output, [land_feed(spark, input_dir, feed, feed_runs)], feed_runs)
+    load_feeds(output, [land_feed(spark, input_dir, feed)], feed_runs)
     days = daily.unpack_measures(output[layout.DAILY_METRICS].lookup(feed=feed.name), feed.measures)
     return days.select("store_id", "metric_date", "run_id", "status", *feed.measures)
 
@@ -65,7 +65,7 @@ def ad_group_rows(spark: SparkSession, input_dir: str) -> DataFrame:
 def source_run_manifest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a JSON manifest per fetch: status, row counts, date range and fingerprint, or its error."""
     feed_runs = read_table(spark, input_dir, "feed_runs")
-    feeds = [land_feed(spark, input_dir, feed, feed_runs) for feed in FEEDS]
+    feeds = [land_feed(spark, input_dir, feed) for feed in FEEDS]
     manifests = landed.fetch_manifests(feeds, daily.daily_rows([feed.parts for feed in feeds], feed_runs))
     written = Output(spark, output_dir)[layout.FETCH_MANIFESTS].replace(manifests)
     return written.drop("failure", "error_text", "run_date")

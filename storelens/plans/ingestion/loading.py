@@ -35,14 +35,10 @@ def take_over(output: Output, input_dir: str, name: str) -> Table:
     return table
 
 
-def land_feed(spark: SparkSession, input_dir: str, feed: Feed, feed_runs: DataFrame | None = None) -> LandedFeed:
-    """Read and judge one landed feed. `feed_runs` can narrow the fetches down to those of some stores."""
-    if feed_runs is None:
-        feed_runs = read_table(spark, input_dir, "feed_runs")
-    table = read_table(spark, input_dir, feed.table)
-    if feed is ORDERS:
-        return landed.land_orders(table, feed_runs, read_table(spark, input_dir, "stores"))
-    return landed.land_report_feed(feed, table, feed_runs)
+def land_feed(spark: SparkSession, input_dir: str, feed: Feed) -> LandedFeed:
+    """Read and judge one landed feed."""
+    stores = read_table(spark, input_dir, "stores") if feed is ORDERS else None
+    return landed.land(feed, *read_tables(spark, input_dir, feed.table, "feed_runs"), stores)
 
 
 def landed_daily_rows(spark: SparkSession, input_dir: str) -> DataFrame:

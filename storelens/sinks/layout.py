@@ -20,7 +20,7 @@ _BY_HOUR = Partitioning("fetch_date", "window_start", utc_date)
 # A run restates at most seven days, so it touches at most two weeks.
 _BY_METRIC_WEEK = Partitioning("metric_week", "metric_date", week_start)
 _BY_REPORT_WEEK = Partitioning("report_week", "current_end", week_start)
-_BY_ORDER_WEEK = Partitioning("order_week", "created_at", lambda instant: week_start(utc_date(instant)))
+_BY_ORDER_WEEK = Partitioning("order_week", "creation_date", week_start)
 _BY_APPEND_WEEK = Partitioning("append_week", "appended_at", lambda instant: week_start(utc_date(instant)))
 
 _STORE_KEY = ["store_id"]
@@ -30,10 +30,10 @@ _FOLDER_KEY = ["store_id", "feed", "folder_name"]
 
 # Evidence of what was received, written before anything is derived from it.
 FEED_ARCHIVES = {
-    ORDERS: TableSpec("raw/shopify", PARQUET, RUN_KEY, _BY_RUN),
-    TRAFFIC: TableSpec("raw/ga4", JSON_ROWS, RUN_KEY, _BY_RUN),
-    ADS: TableSpec("raw/google_ads", PARQUET, RUN_KEY, _BY_RUN),
-    SEARCH: TableSpec("raw/gsc", PARQUET, RUN_KEY, _BY_RUN),
+    ORDERS: TableSpec("raw/shopify", PARQUET, RUN_KEY, _BY_RUN, is_bulk=True),
+    TRAFFIC: TableSpec("raw/ga4", JSON_ROWS, RUN_KEY, _BY_RUN, is_bulk=True),
+    ADS: TableSpec("raw/google_ads", PARQUET, RUN_KEY, _BY_RUN, is_bulk=True),
+    SEARCH: TableSpec("raw/gsc", PARQUET, RUN_KEY, _BY_RUN, is_bulk=True),
 }
 FETCH_MANIFESTS = TableSpec("raw/fetch_manifests", JSON_DOCUMENTS, FETCH_KEY, _BY_RUN)
 RESPONSE_BODIES = TableSpec("raw/behavior", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT)
@@ -48,13 +48,13 @@ UNRESERVED_RESULTS = TableSpec("quarantine/unreserved_results", JSON_DOCUMENTS,
 
 # Every run's own figures, superseded or not.
 STAGED_DAILY_ROWS = TableSpec("staged/daily_rows", PARQUET, FETCH_KEY, _BY_RUN)
-STAGED_METRIC_ROWS = TableSpec("staged/metric_rows", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT)
+STAGED_METRIC_ROWS = TableSpec("staged/metric_rows", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT, is_bulk=True)
 
 # The current truth, from which reports are built.
 STORES = TableSpec("warehouse/stores", PARQUET, _STORE_KEY)
 DAILY_METRICS = TableSpec("warehouse/stored_metrics", PARQUET, DAY_KEY, _BY_METRIC_WEEK)
 SNAPSHOTS = TableSpec("warehouse/snapshots", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT)
-METRIC_ROWS = TableSpec("warehouse/metric_rows", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT)
+METRIC_ROWS = TableSpec("warehouse/metric_rows", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT, is_bulk=True)
 BEHAVIOR_FACTS = TableSpec("warehouse/stored_facts", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT)
 LEDGER = TableSpec("warehouse/ledger_lines", PARQUET, ["store_id", "seq"], _BY_APPEND_WEEK)
 
@@ -75,8 +75,8 @@ RETAINED_FOLDERS = TableSpec("operations/retained_folders", PARQUET, _FOLDER_KEY
 # Tables that the streams keep up to date.
 DAY_PARTS = TableSpec("live/day_parts", PARQUET, [*DAY_KEY, "run_id", "part_no"], _BY_METRIC_WEEK)
 LIVE_DAILY_METRICS = TableSpec("live/daily_metrics", PARQUET, DAY_KEY, _BY_METRIC_WEEK)
-ORDER_STATES = TableSpec("live/orders", PARQUET, ["store_id", "order_id"], _BY_ORDER_WEEK)
-REQUEST_STATES = TableSpec("live/requests", PARQUET, [*RUN_KEY, "query_pack"], _BY_APPEND_WEEK)
+ORDER_STATES = TableSpec("live/orders", PARQUET, ["store_id", "order_id", "creation_date"], _BY_ORDER_WEEK)
+REQUEST_STATES = TableSpec("live/requests", PARQUET, [*RUN_KEY, "query_pack"], _BY_RUN)
 SNAPSHOT_FRICTION = TableSpec("live/snapshot_friction", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT)
 LIVE_ALERTS = TableSpec("live/alerts", PARQUET, _ALERT_KEY, _BY_ALERT)
 RESPONSE_VERDICTS = TableSpec("live/response_verdicts", PARQUET, ["window_start", "response_id"], _BY_HOUR)

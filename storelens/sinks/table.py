@@ -7,6 +7,7 @@ leaves the previous version in force, and running it again completes it. One wri
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from storelens.functions.columns import no_rows
 from storelens.sinks.files import Folder
 
+logger = logging.getLogger(__name__)
+
 _BATCH = "batch"
 
 # Options for Spark's readers and writers. Documents spell out their nulls, while plain rows omit them.
@@ -35,19 +38,20 @@ class Partitioning:
     source: str
     rule: Callable[[Column], Column]
 
-    def value(self) -> Column:
-        """The partition of a row."""
-        return self.rule(F.col(self.source))
-
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Where a table lies in an output folder, and the never-null columns by which rows are replaced."""
+    """Where a table lies in an output folder, and the never-null columns by which rows are replaced.
+
+    A table that `is_bulk` has a row for every landed row. It is written straight from the tasks that
+    decode those, because a shuffle would cost more than the fewer files would save.
+    """
 
     path: str
     storage: Mapping[str, str]
     key: list[str]
     partitioning: Partitioning | None = None
+    is_bulk: bool = False
 
 
 @dataclass(frozen=True)
@@ -57,6 +61,12 @@ class _Version:
     folders: list[str]
 
 
+def _folder_names(rows: DataFrame, levels: list[str]) -> set[str]:
+    """The folders that rows with these partition columns lie in, as Spark names them."""
+    places = rows.select(levels).distinct().collect()
+    return {"/".join(f"{name}={place[name] or '__HIVE_DEFAULT_PARTITION__'}" for name in levels) for place in places}
+
+
 class Table:
     """One table of an output folder."""
 
@@ -93,10 +103,6 @@ class Table:
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
         previous, rows = self._version(), self._with_partition(rows)
-        if self._partition_columns:
-            # A whole table spans many dates, and each task would write a small file for every one of
-            # them. Rebalancing merges quiet dates and splits busy ones.
-            rows = rows.hint("rebalance", *self._partition_columns)
         folders = self._write(rows)
         self._publish(previous, rows.schema, folders)
         return self._load(rows.schema, folders)
@@ -111,8 +117,8 @@ class Table:
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """Replace every stored row that shares a key with `rows`, and return `rows` as read back.
 
-        Stored rows with a key in `keys` go as well, even if nothing takes their place. `rows` is computed
-        once and written without a shuffle, and only folders that hold a replaced key are rewritten.
+        Stored rows with a key in `keys` go as well, even if nothing takes their place. `rows` is
+        computed once, and only folders that hold a replaced key are rewritten.
         """
         previous, rows = self._version(), self._with_partition(rows)
         folders = self._write(rows)
@@ -136,25 +142,27 @@ class Table:
         partitioning = self.spec.partitioning
         if not partitioning or partitioning.source not in rows.columns:
             return version.folders
-        days = {day for (day,) in rows.select(partitioning.value().cast("string")).distinct().collect()}
-        return [name for name in version.folders if name.rpartition("=")[2] in days]
+        partitions = _folder_names(self._with_partition(rows), self._partition_columns)
+        return [name for name in version.folders if name.partition("/")[2] in partitions]
 
     def _folders_without(self, version: _Version, keys: DataFrame) -> list[str]:
         """Folders that hold a version's rows less those with the given keys."""
-        levels = [_BATCH, *self._partition_columns]
         outdated = self._scan(version.schema, self._folders_near(version, keys)).join(keys, self.spec.key, "left_semi")
-        places = outdated.select(levels).distinct().collect()
-        affected = {"/".join(f"{level}={place[level]}" for level in levels) for place in places}
+        affected = _folder_names(outdated, [_BATCH, *self._partition_columns])
         if not affected:
             return version.folders
         survivors = self._load(version.schema, sorted(affected)).join(keys, self.spec.key, "left_anti")
         return [name for name in version.folders if name not in affected] + self._write(survivors)
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
-        partitioning = self.spec.partitioning
-        return rows.withColumn(partitioning.name, partitioning.value()) if partitioning else rows
+        if partitioning := self.spec.partitioning:
+            return rows.withColumn(partitioning.name, partitioning.rule(F.col(partitioning.source)))
+        return rows
 
     def _write(self, rows: DataFrame) -> list[str]:
+        if self._partition_columns and not self.spec.is_bulk:
+            # Otherwise each task would write a small file for every date. This also splits a busy date.
+            rows = rows.hint("rebalance", *self._partition_columns)
         batch = f"{_BATCH}={uuid.uuid4().hex}"
         ordered = rows.sortWithinPartitions(*self._partition_columns, *self.spec.key)
         ordered.write.save(f"{self.path}/{batch}", partitionBy=self._partition_columns, **self.spec.storage)
@@ -193,3 +201,4 @@ class Table:
         number = previous.number + 1 if previous else 1
         content = {"number": number, "schema": schema.jsonValue(), "folders": folders}
         self._versions.publish_text(f"{number:012d}.json", json.dumps(content))
+        logger.info("Published version %d of %s, with %d folders.", number, self.path, len(folders))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from storelens.feeds import DAY_KEY, FEED_OF_MEASURE, FEEDS, ORDERS
 from storelens.functions.columns import union_all
 from storelens.operators import daily, landed, orders
-from storelens.session import cut_lineage, spread
+from storelens.session import cut_lineage
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
 from storelens.sources.orders import decode_pages, explode_orders
@@ -56,19 +56,18 @@ def daily_metrics_stream(
 def order_state_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep the latest known state of every order as pages land. Each sound page counts on its own."""
-    output = Output(spark, output_dir)
+    """Keep the latest known state of every order as pages land.
+
+    Each sound page counts on its own, so the table is fresh before a fetch has ended. Spark's state store
+    emits the orders that a batch touched, and only the weeks in which those were created are rewritten.
+    """
+    output, pages = Output(spark, output_dir), stream_table(spark, input_dir, ORDERS.table, files_per_batch)
+    states = orders.order_states(explode_orders(decode_pages(pages, ["order_id", *orders.STATE_FIELDS])))
 
-    def apply_batch(pages: DataFrame, _: int) -> None:
-        table = output[layout.ORDER_STATES]
-        sightings = explode_orders(decode_pages(spread(pages), ["order_id", *orders.STATE_FIELDS]))
-        states = orders.order_states(sightings.withColumn("first_run_id", F.col("run_id")))
-        if table.exists():
-            states = cut_lineage(states)
-            known = table.read().join(states, orders.ORDER_KEY, "left_semi").select(states.columns)
-            states = orders.order_states(states.union(known))
-        table.replace(states)
+    def apply_batch(changed: DataFrame, _: int) -> None:
+        changed = cut_lineage(changed)
+        earlier_places = changed.withColumn("creation_date", F.explode("creation_dates"))
+        output[layout.ORDER_STATES].replace(changed.drop("creation_dates"), keys=earlier_places)
 
-    stream = stream_table(spark, input_dir, ORDERS.table, files_per_batch)
-    states = catch_up(stream, apply_batch, output, layout.ORDER_STATES)
-    return states.select(*orders.ORDER_KEY, "run_id", "first_run_id", "created_at", *orders.STATE_FIELDS)
+    table = catch_up(states, apply_batch, output, layout.ORDER_STATES, output_mode="update")
+    return table.select(*orders.ORDER_KEY, "run_id", "first_run_id", "created_at", *orders.STATE_FIELDS)

@@ -92,3 +92,17 @@ def test_a_stopped_run_is_completed_without_loss_or_doubling(spark, landed, fini
     assert rows_of(daily_ingestion_run(spark, landed, output_dir, TODAY)) == outcomes
     for spec in (spec for spec in TABLES if undisturbed[spec].exists()):
         assert rows_of(Output(spark, output_dir)[spec].read()) == rows_of(undisturbed[spec].read()), spec.path
+
+
+def test_the_next_day_loads_only_new_runs_and_keeps_the_earlier_ones(spark, landing, output_dir):
+    landing.add("stores", store(1))
+    for day in (15, 16):
+        landing.add("feed_runs", fetch(1, "gsc", run(day)))
+        landing.add("search_rows", search_row(1, run(day), str(july(day - 1)), clicks=day))
+        landing.add("behavior_responses", response(day, 1, run(day), visits(day)))
+        outcomes = daily_ingestion_run(spark, landing.folder, output_dir, as_of=july(day), since=july(day))
+        assert rows_of(outcomes, "run_id", "successful_packs", "gsc_status") == [(run(day), 1, "complete")]
+    output = Output(spark, output_dir)
+    assert rows_of(output[layout.DAILY_METRICS].read(), "metric_date") == [(july(14),), (july(15),)]
+    assert rows_of(output[layout.DAILY_ALERTS].read(), "data_health.sessions") == [(15,), (16,)]
+    assert output[layout.RESPONSE_BODIES].unused_folders() == []

@@ -69,9 +69,9 @@ def test_a_failing_task_leaves_the_table_as_it_was(table, frame):
 
 def test_a_row_can_move_to_another_partition(spark, output_dir, frame):
     table = Output(spark, output_dir)[TableSpec("stores", PARQUET, ["store_id"], BY_DAY)]
-    table.replace(frame((1, MONDAY, "a"), (2, MONDAY, "b")))
-    table.replace(frame((1, TUESDAY, "moved")))
-    assert content(table) == [(1, TUESDAY, "moved"), (2, MONDAY, "b")]
+    table.replace(frame((1, MONDAY, "a"), (2, MONDAY, "b"), (3, None, "undated")))
+    table.replace(frame((1, TUESDAY, "moved"), (3, TUESDAY, "dated")))
+    assert content(table) == [(1, TUESDAY, "moved"), (2, MONDAY, "b"), (3, TUESDAY, "dated")]
 
 
 def test_documents_spell_out_their_nulls(spark, output_dir, frame):
