@@ -8,7 +8,8 @@ step is an aggregate and a join, so a node with very many links is not gathered
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.session import cut_lineage, never_broadcast
+from storelens.joins import join_totals
+from storelens.session import cut_lineage
 
 
 def component_roots(links: DataFrame, scope: str) -> DataFrame:
@@ -27,19 +28,19 @@ def component_roots(links: DataFrame, scope: str) -> DataFrame:
 
 
 def _smallest_neighbours(links: DataFrame, scope: str) -> DataFrame:
-    return never_broadcast(links.groupBy(scope, "high").agg(F.min("low").alias("smallest")))
+    return links.groupBy(scope, "high").agg(F.min("low").alias("smallest"))
 
 
 def _large_star(links: DataFrame, scope: str) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest one."""
     smallest = _smallest_neighbours(links, scope).withColumnRenamed("high", "low")
-    joined = links.join(smallest, [scope, "low"], "left")
+    joined = join_totals(links, smallest, [scope, "low"], "left")
     return joined.select(scope, "high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame, scope: str) -> DataFrame:
     """Leave each node with only its smallest neighbour, and hand the other smaller ones over to that."""
-    joined = links.join(_smallest_neighbours(links, scope), [scope, "high"])
+    joined = join_totals(links, _smallest_neighbours(links, scope), [scope, "high"])
     high = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(scope, high.alias("high"), F.col("smallest").alias("low")).distinct()
 

@@ -26,7 +26,7 @@ from storelens.functions.columns import is_true, named, union_all
 from storelens.functions.dates import local_date
 from storelens.functions.numbers import exact, or_zero
 from storelens.operators.fetches import age_days, in_range, range_dates
-from storelens.operators.ranking import first_per_group
+from storelens.operators.ranking import top_per_group
 from storelens.sources import search, traffic
 from storelens.sources.stores import with_timezone
 
@@ -132,7 +132,7 @@ def daily_rows(parts: Iterable[DataFrame], feed_runs: DataFrame) -> DataFrame:
 
 def latest_days(daily: DataFrame) -> DataFrame:
     """For each store, feed and date, the row of the greatest run, whenever that run landed."""
-    return first_per_group(daily, DAY_KEY, [F.desc("run_id")])
+    return top_per_group(daily, DAY_KEY, [F.desc("run_id")], 1, "recency").drop("recency")
 
 
 def restatement_history(daily: DataFrame) -> DataFrame:

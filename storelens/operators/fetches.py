@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from storelens.feeds import ORDERS, RUN_KEY, Feed
 from storelens.functions.columns import ColumnOrName, evaluate_once, first_that_applies
 from storelens.functions.dates import id_date, report_date
-from storelens.session import broadcast_if_few, cut_lineage
+from storelens.joins import broadcast_if_few
+from storelens.session import cut_lineage
 from storelens.sources.stores import with_timezone
 
 BROKEN_FETCH, UNLISTED_FETCH, UNSOUND_PAGE = "broken_fetch", "unlisted_fetch", "unsound_page"

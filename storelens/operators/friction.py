@@ -15,9 +15,9 @@ from storelens.functions.columns import all_that_apply, first_that_applies, list
 from storelens.functions.dates import id_date
 from storelens.functions.labels import number_label, percent_label
 from storelens.functions.numbers import or_zero, ratio, total
+from storelens.joins import broadcast_if_few
 from storelens.operators.ranking import top_per_group
 from storelens.packs import CAMPAIGN_PACK, COUNT_COLUMNS, COUNTRY_PACK, OVERALL_PACK, PAGE_PACK
-from storelens.session import broadcast_if_few
 
 # Each kind of friction event and the name of its rate.
 RATES = {

@@ -14,6 +14,7 @@ from storelens.functions.columns import named
 from storelens.functions.dates import week_start
 from storelens.functions.labels import number_label, percent_label, period_label, quotient_label
 from storelens.functions.numbers import EXACT, or_zero, ratio, total
+from storelens.joins import broadcast_if_few, join_totals
 from storelens.operators.coverage import (
     WEEK_DAYS,
     WINDOW_DAYS,
@@ -25,7 +26,7 @@ from storelens.operators.coverage import (
 )
 from storelens.operators.daily import unpack_measures
 from storelens.operators.ranking import number_within_groups
-from storelens.session import broadcast_if_few, cut_lineage, never_broadcast
+from storelens.session import cut_lineage
 
 SUMS = [
     "revenue",
@@ -216,7 +217,7 @@ def fleet_ranks(weeks: DataFrame) -> DataFrame:
     in_the_middle = F.abs(2 * F.col("position") - F.col("group_size") - 1) <= 1
     medians = numbered.where(in_the_middle).groupBy("kpi").agg(F.avg("kpi_value").alias("fleet_median"))
     # There is one median per peer ratio, so five rows at most are broadcast.
-    ranked = numbered.join(never_broadcast(ranks), ["kpi", "level"]).join(F.broadcast(medians), "kpi")
+    ranked = join_totals(numbered, ranks, ["kpi", "level"]).join(F.broadcast(medians), "kpi")
     return ranked.select(
         "store_id", "kpi", "kpi_value", "kpi_rank", F.col("group_size").alias("ranked_stores"), "fleet_median"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from storelens.feeds import ADS, TRAFFIC
 from storelens.functions.columns import lookup, named, text_or_empty
 from storelens.functions.numbers import exact, ratio, total
+from storelens.joins import join_totals
 from storelens.operators import kpis
 from storelens.operators.coverage import covering_rows
 from storelens.operators.fetches import current_rows
@@ -36,7 +37,7 @@ def channel_performance(traffic_rows: DataFrame, feed_runs: DataFrame) -> DataFr
         "purchase_rate": ratio("ecommerce_purchases", "sessions"),
         "session_share": ratio("sessions", "store_sessions"),
     }
-    return channels.join(stores, "store_id").withColumns(rates).drop("store_sessions")
+    return join_totals(channels, stores, ["store_id"]).withColumns(rates).drop("store_sessions")
 
 
 def landing_page_funnel(traffic_rows: DataFrame, feed_runs: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def campaign_performance(ad_rows: DataFrame, feed_runs: DataFrame) -> DataFrame:
         *[F.sum(name).alias(name) for name in sums],
     )
     # The struct makes a null campaign id a key like any other.
-    grains = grains.withColumn("campaign", F.struct(*campaign)).join(names, "campaign", "left")
+    grains = join_totals(grains.withColumn("campaign", F.struct(*campaign)), names, ["campaign"], "left")
     return grains.select(
         "store_id",
         "grain",

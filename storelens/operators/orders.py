@@ -9,9 +9,9 @@ from storelens.feeds import ORDERS, RUN_KEY
 from storelens.functions.columns import is_true, text_or_empty
 from storelens.functions.dates import id_date, local_date, utc_date
 from storelens.functions.numbers import exact, or_zero, ratio, total
+from storelens.joins import broadcast_if_few
 from storelens.operators.fetches import UNLISTED_FETCH, in_range, is_good
-from storelens.operators.ranking import first_per_group
-from storelens.session import broadcast_if_few
+from storelens.operators.ranking import last_per_group
 from storelens.sources.orders import ORDER_FIELDS, PAGE_KEY, decode_pages, explode_orders
 
 ORDER_KEY = ["store_id", "order_id"]
@@ -53,7 +53,7 @@ def refused_pages(pages: DataFrame, fetches: DataFrame) -> DataFrame:
 
 def latest_orders(records: DataFrame) -> DataFrame:
     """Each order once, as last seen. Orders without an id cannot be told apart and drop out."""
-    return first_per_group(records.where(_has_id()), ORDER_KEY, [F.desc(name) for name in _SIGHTING])
+    return last_per_group(records.where(_has_id()), ORDER_KEY, _SIGHTING)
 
 
 def order_states(sightings: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Ranking within groups, written so that one huge group never lands in a single task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,9 +20,20 @@ def top_per_group(
     return rows.withColumn(rank, position).where(F.col(rank) <= limit)
 
 
+def _pick(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], choose: Callable) -> DataFrame:
+    """Aggregates always combine on the map side, while a window loses its limit there after a skewed join."""
+    picked = [choose(name, "_order").alias(name) for name in rows.columns if name not in group]
+    return rows.withColumn("_order", F.struct(*order)).groupBy(*group).agg(*picked)
+
+
 def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """The first row of each group."""
-    return top_per_group(rows, group, order, 1, "_position").drop("_position")
+    """The first row of each group. Rows that tie in `order` must be copies."""
+    return _pick(rows, group, order, F.min_by)
+
+
+def last_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The last row of each group. Rows that tie in `order` must be copies."""
+    return _pick(rows, group, order, F.max_by)
 
 
 def number_within_groups(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

@@ -8,10 +8,11 @@ from storelens.functions.columns import evaluate_once, named
 from storelens.functions.dates import report_date
 from storelens.functions.numbers import ratio, total
 from storelens.functions.text import canonical_url
+from storelens.joins import join_totals, never_broadcast
 from storelens.operators.components import component_roots
 from storelens.operators.fetches import current_rows, in_range, of_good_fetches
-from storelens.operators.ranking import first_per_group, top_per_group
-from storelens.session import cut_lineage, never_broadcast
+from storelens.operators.ranking import last_per_group, top_per_group
+from storelens.session import cut_lineage
 from storelens.sources.search import DAILY_TOTAL, DETAIL, DETAIL_KEYS, date_text, detail_key
 
 TOP_QUERIES = 20
@@ -81,7 +82,7 @@ def detail_share(search_rows: DataFrame, feed_runs: DataFrame) -> DataFrame:
     dated = evaluate_once(search_rows, "metric_date", report_date(date_text()))
     days = dated.groupBy(*RUN_KEY, "metric_date").agg(F.bool_or(is_total).alias("has_total"), *named(figures))
     days = of_good_fetches(days.where(F.col("has_total") & in_range(SEARCH)), feed_runs, SEARCH)
-    return first_per_group(days, ["store_id", "metric_date"], [F.desc("run_id")]).select(
+    return last_per_group(days, ["store_id", "metric_date"], ["run_id"]).select(
         "store_id",
         "metric_date",
         "run_id",
@@ -125,7 +126,7 @@ def page_groups(details: DataFrame) -> DataFrame:
     """
     pairs = _query_page_pairs(details)
     hubs = pairs.groupBy(_QUERY).agg(F.min("canonical_url").alias("other"))
-    pairs = cut_lineage(pairs.join(never_broadcast(hubs), _QUERY))
+    pairs = cut_lineage(join_totals(pairs, hubs, _QUERY))
     roots = component_roots(pairs.withColumnRenamed("canonical_url", "node"), scope="store_id")
     # A query belongs to exactly one group, so counting it at its hub page counts it once.
     pages = pairs.groupBy(_PAGE).agg(
@@ -136,7 +137,7 @@ def page_groups(details: DataFrame) -> DataFrame:
     pages = pages.withColumn("group_id", F.coalesce("root", "canonical_url"))
     sizes = {"group_pages": F.count("*"), "group_queries": F.sum("queries"), "group_impressions": F.sum("impressions")}
     groups = pages.groupBy("store_id", "group_id").agg(*named(sizes))
-    return pages.join(never_broadcast(groups), ["store_id", "group_id"]).select(*_PAGE, "group_id", *sizes)
+    return join_totals(pages, groups, ["store_id", "group_id"]).select(*_PAGE, "group_id", *sizes)
 
 
 def frequent_queries(details: DataFrame, min_share: float = FREQUENT_SHARE) -> DataFrame:
@@ -145,9 +146,10 @@ def frequent_queries(details: DataFrame, min_share: float = FREQUENT_SHARE) -> D
     The figures are exact: sums combine on the map side, so even the hottest query ships one row per task.
     """
     shown = details.where(has_query() & (F.col("impressions") > 0))
-    weights = shown.groupBy("query_text").agg(F.sum("impressions").alias("estimated_impressions"))
-    weights = weights.withColumn("total_impressions", weights.agg(F.sum("estimated_impressions")).scalar())
-    return weights.where(F.col("estimated_impressions") >= min_share * F.col("total_impressions"))
+    weights = cut_lineage(shown.groupBy("query_text").agg(F.sum("impressions").alias("estimated_impressions")))
+    (all_impressions,) = weights.agg(total("estimated_impressions")).first()
+    frequent = weights.where(F.col("estimated_impressions") >= min_share * all_impressions)
+    return frequent.withColumn("total_impressions", F.lit(all_impressions))
 
 
 def reach(search_rows: DataFrame) -> DataFrame:

@@ -20,7 +20,12 @@ def _inputs(spark: SparkSession, input_dir: str) -> list[DataFrame]:
 
 
 def behavior_snapshot_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load behavior responses through the quality gate, and say what became of each snapshot and pack."""
+    """Load behavior responses through the quality gate, and say what became of each snapshot and pack.
+
+    Of several responses, the first usable one is kept and archived. It is `stored` as long rows and facts
+    unless it is `partial` (cut off by the source) or a `schema_mismatch`. Without a usable response the outcome
+    is `failed`, and the quarantine holds the reason.
+    """
     responses, stores = _inputs(spark, input_dir)
     output = Output(spark, output_dir)
     load_responses(output, responses, stores)
@@ -38,22 +43,37 @@ def behavior_snapshot_ingest(spark: SparkSession, input_dir: str, output_dir: st
 
 
 def snapshot_windows(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Assign each run to its store's 24-hour UTC snapshot, so that reruns share one."""
+    """Assign each run to its store's 24-hour UTC snapshot, so that reruns share one.
+
+    Returns one row per store and run. The window ends at the store's last anchor time before the run, and is
+    not a day of the store's calendar. Stores with an invalid anchor have no snapshots.
+    """
     return snapshots.snapshot_windows(*_inputs(spark, input_dir))
 
 
 def snapshot_manifest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write a JSON manifest per kept response: fingerprint, size, row counts, truncation and drift."""
+    """Write a JSON manifest per kept response: fingerprint, size, row counts, truncation and drift.
+
+    Responses that the quality gate holds back get one too, so that a gap in the evidence can be explained.
+    """
     manifests = snapshots.with_outcome(snapshots.manifests(snapshots.describe_responses(*_inputs(spark, input_dir))))
     written = Output(spark, output_dir)[layout.SNAPSHOT_MANIFESTS].replace(manifests.drop("body"))
     return written.drop("outcome", "dimensions", "run_id", "http_status", "fetched_at", "snapshot_date")
 
 
 def behavior_metric_rows(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Flatten the kept responses into long rows with resolved dimensions, numbers and the original JSON."""
+    """Flatten the kept responses into long rows with resolved dimensions, numbers and the original JSON.
+
+    Returns one row per element of a metric, with its position in the body. Keys that nothing reads yet survive
+    in `raw_json`, so a later change of the source loses no data.
+    """
     return behavior.metric_rows(snapshots.kept_responses(*_inputs(spark, input_dir)))
 
 
 def behavior_facts(spark: SparkSession, input_dir: str, on_collision: OnCollision = "last") -> DataFrame:
-    """Pivot the clean responses into nine measures per page, device and traffic cell."""
+    """Pivot the clean responses into nine measures per page, device and traffic cell.
+
+    Where several spellings of a page or device fall into one cell, the last readable value wins.
+    `on_collision="sum"` adds up their counts instead.
+    """
     return facts.pivot_facts(behavior.readings(snapshots.clean_responses(*_inputs(spark, input_dir))), on_collision)

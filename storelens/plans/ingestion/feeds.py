@@ -20,27 +20,50 @@ def _ingest(spark: SparkSession, input_dir: str, output_dir: str | None, feed: F
 
 
 def orders_feed_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load order pages as daily orders and revenue in each store's own calendar, empty days included."""
+    """Load order pages as daily orders and revenue in each store's own calendar, empty days included.
+
+    Returns one row per store and date, from the newest good run that asked for it. Every order counts at its
+    current total, whatever its status or currency. The decoded orders and a manifest per fetch are archived
+    first, and a fetch with any unsound page leaves only a failure manifest.
+    """
     return _ingest(spark, input_dir, output_dir, ORDERS).withColumn("orders", F.col("orders").cast("bigint"))
 
 
 def traffic_feed_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load traffic reports as daily sessions and funnel counts, keeping their two grains apart."""
+    """Load traffic reports as daily sessions and funnel counts, keeping their two grains apart.
+
+    Returns one row per store and date, from the newest good run with channel rows for it. Cart and checkout
+    events join such a day but never create one, as that would pass for coverage. Rows and manifests are
+    archived first, with query strings removed.
+    """
     return _ingest(spark, input_dir, output_dir, TRAFFIC)
 
 
 def ads_feed_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load ad-group results as daily clicks, spend, conversions and conversion value."""
+    """Load ad-group results as daily clicks, spend, conversions and conversion value.
+
+    Returns one row per store and date, from the newest good run that has it, because the platform keeps
+    attributing conversions to past days. Rows and manifests are archived first. A day without results stays
+    uncovered instead of becoming a zero.
+    """
     return _ingest(spark, input_dir, output_dir, ADS)
 
 
 def search_feed_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load search totals as daily clicks and impressions; the detail rows are only archived."""
+    """Load search totals as daily clicks and impressions; the detail rows are only archived.
+
+    Returns one row per store and date, from the newest good run with a total for it. The source withholds rare
+    queries from its details, so adding those up would undercount.
+    """
     return _ingest(spark, input_dir, output_dir, SEARCH)
 
 
 def order_records(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Flatten the pages of good fetches into order records, and quarantine all other pages."""
+    """Flatten the pages of good fetches into order records, and quarantine all other pages.
+
+    Returns one row per order and page, dated in the store's time zone. An order recurs in every fetch that saw
+    it. Absent text is empty, and a missing or unreadable amount is 0.
+    """
     feed = land_feed(spark, input_dir, ORDERS)
     refused = orders.refused_pages(read_table(spark, input_dir, ORDERS.table), feed.fetches)
     Output(spark, output_dir)[layout.REFUSED_ORDER_PAGES].replace(refused, keys=feed.fetches)
@@ -48,22 +71,37 @@ def order_records(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def traffic_raw_archive(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive both traffic grains as JSON with named values, and with no query string in any landing page."""
+    """Archive both traffic grains as JSON with named values, and with no query string in any landing page.
+
+    Returns the archived rows of the good fetches. `record_type` tells channel rows from cart and checkout
+    events, and the other grain's columns are null.
+    """
     return archive_rows(Output(spark, output_dir), land_feed(spark, input_dir, TRAFFIC))
 
 
 def search_raw_archive(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive search details and daily totals as one dataset with named keys."""
+    """Archive search details and daily totals as one dataset with named keys.
+
+    Returns the archived rows of the good fetches, undated and repeated ones included, so that any later
+    question can be answered from what was really received.
+    """
     return archive_rows(Output(spark, output_dir), land_feed(spark, input_dir, SEARCH))
 
 
 def ad_group_rows(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Flatten the ad results of good fetches into rows with cost in currency units."""
+    """Flatten the ad results of good fetches into rows with cost in currency units.
+
+    Returns one row per result that is dated within its fetch's range, also for runs that were restated since.
+    """
     return landed.report_rows(ADS, *read_tables(spark, input_dir, ADS.table, "feed_runs"))
 
 
 def source_run_manifest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write a JSON manifest per fetch: status, row counts, date range and fingerprint, or its error."""
+    """Write a JSON manifest per fetch: status, row counts, date range and fingerprint, or its error.
+
+    Two fetches share a fingerprint if they delivered the same rows, in whatever order. The status `valid_zero`
+    marks a fetch that did answer, but only with zeros.
+    """
     feed_runs = read_table(spark, input_dir, "feed_runs")
     feeds = [land_feed(spark, input_dir, feed) for feed in FEEDS]
     manifests = landed.fetch_manifests(feeds, daily.daily_rows([feed.parts for feed in feeds], feed_runs))
@@ -72,5 +110,9 @@ def source_run_manifest(spark: SparkSession, input_dir: str, output_dir: str | N
 
 
 def lookback_restatement(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show how each feed's day changed from run to run, and so how long its figures take to settle."""
+    """Show how each feed's day changed from run to run, and so how long its figures take to settle.
+
+    Returns one numbered version per store, feed, date and run, with the feed's leading measure and its value in
+    the version before. Changes at the greatest age suggest that a lookback is too short.
+    """
     return daily.restatement_history(landed_daily_rows(spark, input_dir))

@@ -24,7 +24,11 @@ def _clean_responses(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def daily_metrics_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the four feeds' restated days into a copy of the stored daily metrics, and return that table."""
+    """Merge the four feeds' restated days into a copy of the stored daily metrics, and return that table.
+
+    A landed day replaces all stored rows of its store, feed and date. Every other row stays as it is, with
+    whatever measures it has. The copy is made on the first run into an output folder.
+    """
     output = Output(spark, output_dir)
     table, incoming = run_together(
         spark,
@@ -36,7 +40,11 @@ def daily_metrics_upsert(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 def snapshot_replace(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the clean snapshots into a copy of the stored facts, each pack whole, and return that table."""
+    """Merge the clean snapshots into a copy of the stored facts, each pack whole, and return that table.
+
+    A clean response without elements clears its pack, while a truncated or drifted one changes nothing.
+    `origin` tells the `landed` rows from the `stored` ones that survived.
+    """
     output = Output(spark, output_dir)
     table = loading.take_over(output, input_dir, "stored_facts")
     loading.load_responses(output, *read_tables(spark, input_dir, "behavior_responses", "stores"))
@@ -44,7 +52,11 @@ def snapshot_replace(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 def staged_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export each fetch's daily rows and each clean snapshot's long rows as Parquet, and list the exports."""
+    """Export each fetch's daily rows and each clean snapshot's long rows as Parquet, and list the exports.
+
+    Unlike the warehouse, the exports keep superseded runs, so one can look up what any run reported. Exporting
+    a run or snapshot again replaces it.
+    """
     output = Output(spark, output_dir)
     days, long_rows = output[layout.STAGED_DAILY_ROWS], output[layout.STAGED_METRIC_ROWS]
     run_together(
@@ -60,7 +72,10 @@ def staged_export(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def table_row_counts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count each store's rows in the four warehouse tables before and after a load, without loading."""
+    """Count each store's rows in the four warehouse tables before and after a load, without loading.
+
+    Returns four rows per store. A count that would shrink or jump shows a bad delivery before it is stored.
+    """
     stores, metrics, facts = read_tables(spark, input_dir, "stores", "stored_metrics", "stored_facts")
     daily_rows = loading.landed_daily_rows(spark, input_dir)
     return inventory.row_counts(stores, metrics, facts, daily_rows, _clean_responses(spark, input_dir))

@@ -7,20 +7,33 @@ from storelens.sources.tables import read_table, read_tables
 
 
 def channel_performance(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compare each store's traffic channels by sessions, engagement, purchases and revenue."""
+    """Compare each store's traffic channels by sessions, engagement, purchases and revenue.
+
+    Returns one row per store and channel group over all landed dates, each date in its newest version.
+    """
     return marketing.channel_performance(*read_tables(spark, input_dir, "traffic_rows", "feed_runs"))
 
 
 def landing_page_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rank each store's landing pages by the visitors who fill a cart but do not begin checkout."""
+    """Rank each store's landing pages by the visitors who fill a cart but do not begin checkout.
+
+    Returns every landing page, without its query string, over all landed dates in their newest version.
+    """
     return marketing.landing_page_funnel(*read_tables(spark, input_dir, "traffic_rows", "feed_runs"))
 
 
 def campaign_performance(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Report ad spend and return by ad group, campaign and store."""
+    """Report ad spend and return by ad group, campaign and store.
+
+    `grain` tells the three levels apart. Restated days count once, and a campaign goes by its newest name.
+    """
     return marketing.campaign_performance(*read_tables(spark, input_dir, "ad_rows", "feed_runs"))
 
 
 def ad_spend_response(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Fit, for every store, how the conversion value that the ad platform claims moves with daily spend."""
+    """Fit, for every store, how the conversion value that the ad platform claims moves with daily spend.
+
+    Returns a least-squares line and a correlation for each store with at least 14 covered dates. A slope well
+    below `roas` hints that further spend earns less than the average, but proves no cause.
+    """
     return marketing.spend_response(read_table(spark, input_dir, "stored_metrics"))

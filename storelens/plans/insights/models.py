@@ -9,16 +9,28 @@ from storelens.sources.tables import read_table, read_tables
 
 
 def revenue_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Learn each store's expected daily revenue, and test it on the store's last week."""
+    """Learn each store's expected daily revenue, and test it on the store's last week.
+
+    For stores with at least 28 covered dates, the last seven are held out and returned with the actual value,
+    the forecast and the value of a week before. A week is only remarkable if it strays from the forecast.
+    """
     return forecast.revenue_forecast(read_table(spark, input_dir, "stored_metrics"))
 
 
 def search_ctr_model(spark: SparkSession, input_dir: str, last_training_date: date = date(2026, 10, 29)) -> DataFrame:
-    """Learn the click rate to expect at a search position, and set later clicks against it."""
+    """Learn the click rate to expect at a search position, and set later clicks against it.
+
+    Returns one row per store, page and query seen after `last_training_date`. Far fewer clicks than expected
+    point to a weak title or description rather than to a poor rank.
+    """
     details = search.current_details(*read_tables(spark, input_dir, "search_rows", "feed_runs"))
     return click_model.expected_clicks(details, last_training_date)
 
 
 def store_segments(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Sort the stores into five peer groups with similar funnel, ad and search efficiency."""
+    """Sort the stores into five peer groups with similar funnel, ad and search efficiency.
+
+    Returns each store's five ratios, its `segment` and its `distance` from that segment's mean. A store is
+    better judged against its peers than against all stores.
+    """
     return segments.segment_stores(segments.store_ratios(read_table(spark, input_dir, "stored_metrics")))

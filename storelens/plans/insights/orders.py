@@ -21,23 +21,39 @@ def _orders(spark: SparkSession, input_dir: str, fields: Sequence[str]) -> Lande
 
 
 def order_change_history(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Build each order's history of status and price changes."""
+    """Build each order's history of status and price changes.
+
+    Overlapping fetches see an order on about seven days. Returns one row per version of it, valid from the run
+    that first showed that version until the run that showed the next.
+    """
     return orders.change_history(_orders(spark, input_dir, ["financial_status", "fulfillment_status"]).rows)
 
 
 def order_revenue_mix(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Break reported revenue down by payment status and currency, and show how much is counted twice."""
+    """Break reported revenue down by payment status and currency, and show how much is counted twice.
+
+    Daily revenue adds up every listed order as it stands. This shows how much of that very figure is unpaid,
+    refunded, in a foreign currency, or a repeat of an earlier order id.
+    """
     feed = _orders(spark, input_dir, ["financial_status", "currency"])
     return orders.revenue_mix(orders.counted_orders(feed.rows, feed.fetches), read_table(spark, input_dir, "stores"))
 
 
 def order_value_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate the median and upper quantiles of order value, which the average hides."""
+    """Estimate the median and upper quantiles of order value, which the average hides.
+
+    Each order counts once, as last seen. Returns one row per store and currency, and one per currency for all
+    stores, with a null `store_id`.
+    """
     return orders.value_quantiles(orders.latest_orders(_orders(spark, input_dir, ["currency"]).rows))
 
 
 def page_evidence(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Set each page's friction, search demand and landing orders side by side."""
+    """Set each page's friction, search demand and landing orders side by side.
+
+    Returns one row per store and canonical address, to show which troubled pages matter commercially. The feeds
+    are summed apart and never matched by visitor, so this is no attribution.
+    """
     responses, stores = read_tables(spark, input_dir, "behavior_responses", "stores")
     clean = snapshots.clean_responses(responses.where(F.col("query_pack") == PAGE_PACK), stores)
     page_facts = facts.pivot_facts(behavior.readings(clean).where(F.col("raw_url") != ""))

@@ -11,32 +11,54 @@ def _details(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def top_search_queries(spark: SparkSession, input_dir: str, limit: int = search.TOP_QUERIES) -> DataFrame:
-    """Rank each store's best search queries by clicks."""
+    """Rank each store's best search queries by clicks.
+
+    Click rate and position are computed after summing all landed dates, so that quiet days weigh no more than
+    they should.
+    """
     return search.top_queries(_details(spark, input_dir), limit)
 
 
 def search_detail_share(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measure how much of each day's search total the detail rows explain."""
+    """Measure how much of each day's search total the detail rows explain.
+
+    Returns one row per store and date. The source withholds rare queries, and a low share means that the jobs
+    on queries and pages see only a small part of the demand.
+    """
     return search.detail_share(*read_tables(spark, input_dir, "search_rows", "feed_runs"))
 
 
 def competing_search_pages(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the search queries for which several pages of one store compete."""
+    """Find the search queries for which several pages of one store compete.
+
+    Returns one row per such query, with its two most shown pages. A low `top_share` marks pages that might be
+    merged or told apart better.
+    """
     return search.competing_pages(_details(spark, input_dir))
 
 
 def search_page_groups(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Group each store's pages that are linked, directly or through others, by shared search queries."""
+    """Group each store's pages that are linked, directly or through others, by shared search queries.
+
+    Returns one row per page, with its group's size and demand. A group is named after its smallest address, and
+    stands for a topic whose pages are best changed together.
+    """
     return search.page_groups(_details(spark, input_dir))
 
 
 def frequent_search_queries(
     spark: SparkSession, input_dir: str, min_share: float = search.FREQUENT_SHARE
 ) -> DataFrame:
-    """Find the search queries that draw a large share of all stores' impressions."""
+    """Find the search queries that draw a large share of all stores' impressions.
+
+    Returns those with at least `min_share` of the total, with exact figures.
+    """
     return search.frequent_queries(_details(spark, input_dir), min_share)
 
 
 def search_reach_approx(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate for how many distinct queries and pages each store, and all stores together, appear."""
+    """Estimate for how many distinct queries and pages each store, and all stores together, appear.
+
+    All landed detail rows count, whatever their fetch. The row for all stores has a null `store_id`.
+    """
     return search.reach(read_table(spark, input_dir, "search_rows"))

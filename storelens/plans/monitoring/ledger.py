@@ -29,24 +29,38 @@ def _lines_of_record(output: Output, input_dir: str) -> DataFrame:
 
 
 def ledger_scan(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Read the ledgers' JSON lines as typed entries, each once, leaving out corrupt lines."""
+    """Read the ledgers' JSON lines as typed entries, each once, leaving out corrupt lines.
+
+    A line that was torn by a crash, or is no JSON object, never stops the job. Absent fields are null.
+    """
     return decode_lines(_lines(spark, input_dir).dropDuplicates(["store_id", "seq"])).drop("appended_at")
 
 
 def ledger_latest(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Reduce each store's append-only ledger to the current state of every request."""
+    """Reduce each store's append-only ledger to the current state of every request.
+
+    Returns one row per store, snapshot and pack: its last entry by line number, and how many it has. Nothing is
+    filled in from earlier entries.
+    """
     entries = F.count_distinct("seq").alias("entries")
     latest = ledger.latest_entries(_lines(spark, input_dir), entries)
     return latest.select(*latest.drop("appended_at", "dimensions", "entries").columns, "entries")
 
 
 def quota_usage(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count each store's behavior requests per UTC date against the daily quota."""
+    """Count each store's behavior requests per UTC date against the daily quota.
+
+    The source allows ten requests a day. Every attempt counts, failed and merely reserved ones too.
+    """
     return ledger.quota_usage(ledger.latest_entries(_lines(spark, input_dir)))
 
 
 def quota_eligibility(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Decide which missing or failed requests the quota still allows, and reserve them in the ledger."""
+    """Decide which missing or failed requests the quota still allows, and reserve them in the ledger.
+
+    Returns a decision for all four packs of each snapshot in the ledger: `reserved`, `over_quota` or `skipped`.
+    A failed request gets one retry, and earlier snapshots and packs go first.
+    """
     output = Output(spark, output_dir)
     lines = _lines_of_record(output, input_dir)
     decisions = cut_lineage(ledger.admit_requests(cut_lineage(ledger.latest_entries(lines))))
@@ -55,7 +69,11 @@ def quota_eligibility(spark: SparkSession, input_dir: str, output_dir: str | Non
 
 
 def ledger_outcomes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the result of each request to the ledger. Results that nobody reserved go to an error list."""
+    """Append the result of each request to the ledger. Results that nobody reserved go to an error list.
+
+    Returns one row per answered snapshot and pack, as `success`, `partial`, `failed` or `unreserved`. Earlier
+    lines never change, and a result that the ledger has already is not appended again.
+    """
     output = Output(spark, output_dir)
     lines = _lines_of_record(output, input_dir)
     described = snapshots.describe_responses(*read_tables(spark, input_dir, "behavior_responses", "stores"))

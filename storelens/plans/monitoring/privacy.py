@@ -45,16 +45,27 @@ def tracking_audit_documents(
 
 
 def tracking_event_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Check every planned event against the allowlist."""
+    """Check every planned event against the allowlist.
+
+    Returns one row per event of a plan. Only fixed, exact names are accepted, so none can carry free text.
+    """
     return tracking.audit_events(_plans(spark, input_dir))
 
 
 def tracking_tag_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Check every planned tag against the allowlist and for personal data."""
+    """Check every planned tag against the allowlist and for personal data.
+
+    Returns one row per tag of a plan, as `not_allowed`, `pii_key`, `pii_value` or `accepted`. The check errs on
+    the side of caution: dates and long numeric ids look like phone numbers too.
+    """
     return tracking.audit_tags(_plans(spark, input_dir))
 
 
 def pii_flags(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count the e-mail-like and phone-like values among tag values, landing pages and search queries."""
+    """Count the e-mail-like and phone-like values among tag values, landing pages and search queries.
+
+    Returns counts per store and field, never the values. Every landed row is scanned, since a failed fetch can
+    leak as much as a good one.
+    """
     tables = read_tables(spark, input_dir, "tracking_plans", "traffic_rows", "search_rows")
     return quality.personal_data_counts(*tables)

@@ -17,7 +17,11 @@ def _responses(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def response_triage(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Class every response as usable or failed, say which may be retried, and quarantine the failed ones."""
+    """Class every response as usable or failed, say which may be retried, and quarantine the failed ones.
+
+    Usable means status 200 and a body that is, as a whole, a JSON array. Only server and network faults are
+    retryable, since any other failure would recur and use up quota.
+    """
     responses, has_failed = _responses(spark, input_dir), ~behavior.is_usable()
     triaged = behavior.triage(responses).drop("payload").withColumn("body", F.when(has_failed, F.col("body")))
     triaged = cut_lineage(triaged.dropDuplicates(["response_id"]))
@@ -27,28 +31,47 @@ def response_triage(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 def behavior_run_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count each run's behavior requests and retries, and its successful, failed and skipped packs."""
+    """Count each run's behavior requests and retries, and its successful, failed and skipped packs.
+
+    Returns one row per store and run. A pack is successful only for the run that brought its kept response, so
+    a rerun within one snapshot mostly shows skipped packs.
+    """
     responses, stores = read_tables(spark, input_dir, "behavior_responses", "stores")
     return snapshots.pack_outcomes(snapshots.describe_responses(responses, stores))
 
 
 def schema_drift(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the responses that lack a requested dimension, and the unknown keys that came instead."""
+    """Find the responses that lack a requested dimension, and the unknown keys that came instead.
+
+    Returns one row per usable response of a known pack. If the source renames a key, all cells would collapse
+    into one; the unknown keys usually show the new name.
+    """
     return snapshots.schema_drift(_responses(spark, input_dir))
 
 
 def canonical_urls(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Map every spelling of a page address in the behavior feed to its path-level key."""
+    """Map every spelling of a page address in the behavior feed to its path-level key.
+
+    Query, fragment, path parameters and trailing slashes go, and scheme and host are lower-cased. Returns one
+    row per store and spelling, with the number of elements that use it.
+    """
     return facts.url_spellings(_responses(spark, input_dir))
 
 
 def device_classes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Map the behavior feed's device labels to four classes, and show which fall through to 'other'."""
+    """Map the behavior feed's device labels to four classes, and show which fall through to 'other'.
+
+    Returns one row per label over all stores. A frequent label of class 'other' deserves a mapping.
+    """
     return facts.device_labels(_responses(spark, input_dir))
 
 
 def fact_collision_sums(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show where spellings collapse into one fact and overwrite each other, and what their sum would be."""
+    """Show where spellings collapse into one fact and overwrite each other, and what their sum would be.
+
+    Returns one row per page cell and count that got several values. The gap between `summed_value` and
+    `kept_value` is what the stored facts undercount.
+    """
     responses, stores = read_tables(spark, input_dir, "behavior_responses", "stores")
     clean = snapshots.clean_responses(responses.where(F.col("query_pack") == PAGE_PACK), stores)
     return facts.collisions(behavior.readings(clean))

@@ -16,27 +16,46 @@ def daily_metrics_scan(
     first_date: date = date(2026, 9, 15),
     last_date: date = date(2026, 10, 14),
 ) -> DataFrame:
-    """Read one feed's valid daily rows for an inclusive range of dates, with a column per measure."""
+    """Read one feed's valid daily rows for an inclusive range of dates, with a column per measure.
+
+    A measure that a row lacks is 0. Rows whose status does not vouch for their date are left out.
+    """
     return kpis.scan_feed(read_table(spark, input_dir, "stored_metrics"), feed_named(feed), first_date, last_date)
 
 
 def source_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the dates that each business feed covers for each store."""
+    """List the dates that each business feed covers for each store.
+
+    Returns four rows per store. A day of zeros is covered like any other, while a day without a valid row is
+    not.
+    """
     return coverage.feed_coverage(*read_tables(spark, input_dir, "stored_metrics", "stores"))
 
 
 def common_covered_spans(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find each store's unbroken stretches of dates that all four business feeds cover."""
+    """Find each store's unbroken stretches of dates that all four business feeds cover.
+
+    Returns one row per stretch. Those of at least 14 dates are `reportable`, and the breaks between them are
+    what a backfill has to close.
+    """
     return coverage.common_spans(read_table(spark, input_dir, "stored_metrics"))
 
 
 def aligned_window(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find each store's latest fortnight that all four business feeds cover: the period of its report."""
+    """Find each store's latest fortnight that all four business feeds cover: the period of its report.
+
+    Its two weeks are not calendar weeks. The search goes back without limit, and a store without such a
+    fortnight gets no row.
+    """
     return coverage.aligned_windows(read_table(spark, input_dir, "stored_metrics"))
 
 
 def coverage_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Say why a store gets no weekly report, and which dates each feed would have to supply."""
+    """Say why a store gets no weekly report, and which dates each feed would have to supply.
+
+    Returns four rows per store without an aligned window. The reason is `feed_missing`, `feed_without_dates` or
+    `no_14_day_run`.
+    """
     metrics, stores = read_tables(spark, input_dir, "stored_metrics", "stores")
     return coverage.coverage_gaps(metrics, stores, coverage.aligned_windows(metrics))
 

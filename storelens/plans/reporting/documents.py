@@ -16,9 +16,10 @@ from storelens.sources.tables import read_tables
 MODEL_URL, MODEL_NAME = "spark.storelens.model.url", "spark.storelens.model.name"
 
 
-def write_weekly_reports(output: Output, stores: DataFrame, metrics: DataFrame, facts: DataFrame) -> DataFrame:
+def write_weekly_reports(
+    output: Output, stores: DataFrame, metrics: DataFrame, facts: DataFrame, windows: DataFrame
+) -> DataFrame:
     """Write the report of each store with a window and the gaps of the others; return the reports as read back."""
-    windows = coverage.report_windows(metrics)
     _, documents = run_together(
         output.spark,
         lambda: output[layout.COVERAGE_GAPS].overwrite(coverage.coverage_gaps(metrics, stores, windows)),
@@ -44,12 +45,17 @@ def weekly_report(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     A store without 14 fully covered dates gets a list of its gaps instead of a partial report.
     """
-    tables = read_tables(spark, input_dir, "stores", "stored_metrics", "stored_facts")
-    return reports.headlines(write_weekly_reports(Output(spark, output_dir), *tables))
+    stores, metrics, facts = read_tables(spark, input_dir, "stores", "stored_metrics", "stored_facts")
+    written = write_weekly_reports(Output(spark, output_dir), stores, metrics, facts, coverage.report_windows(metrics))
+    return reports.headlines(written)
 
 
 def daily_alert_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each store's data-health and severe-friction alert for every date that the facts span."""
+    """Write each store's data-health and severe-friction alert for every date that the facts span.
+
+    A measure is severe from one event per ten sessions, on a day with at least 50 sessions. A day without facts
+    gets an alert too, which says that there is no evidence, so silence never passes for health.
+    """
     stores, facts = read_tables(spark, input_dir, "stores", "stored_facts")
     written = write_daily_alerts(Output(spark, output_dir), stores, facts, *alerts.snapshot_date_range(facts))
     return written.select(
@@ -62,7 +68,11 @@ def daily_alert_report(spark: SparkSession, input_dir: str, output_dir: str | No
 
 
 def analysis_context_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each weekly report's non-personal evidence as a JSON document for a narrative writer."""
+    """Write each weekly report's non-personal evidence as a JSON document for a narrative writer.
+
+    A document holds both weeks' figures, the friction evidence, the candidates, and the rule to claim no
+    causes. Returns one row per store, with the document and a few values read back from it.
+    """
     contexts = reports.analysis_contexts(_weekly_documents(spark, input_dir))
     return reports.context_overview(Output(spark, output_dir)[layout.ANALYSIS_CONTEXTS].replace(contexts))
 

@@ -17,7 +17,11 @@ def _windows(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def friction_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Sum each store's friction counts and rates for its current report week."""
+    """Sum each store's friction counts and rates for its current report week.
+
+    Only the page pack is read, since all packs describe the same visits. A store without facts in that week
+    gets zeros and the status `evidence_unavailable`.
+    """
     return friction.weekly_summary(_facts(spark, input_dir), _windows(spark, input_dir))
 
 
@@ -32,40 +36,69 @@ def evidence_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
 def page_friction(
     spark: SparkSession, input_dir: str, first_date: date | None = None, last_date: date | None = None
 ) -> DataFrame:
-    """Sum friction by page, device and channel over an inclusive range of snapshot dates, by default all."""
+    """Sum friction by page, device and channel over an inclusive range of snapshot dates, by default all.
+
+    Facts without a page are left out. Rates are events per session, so they may exceed 1.
+    """
     return friction.page_friction(_facts(spark, input_dir), first_date, last_date)
 
 
 def top_friction_pages(spark: SparkSession, input_dir: str, limit: int = friction.TOP_PAGES) -> DataFrame:
-    """Rank each store's worst page, device and channel slices of its current report week."""
+    """Rank each store's worst page, device and channel slices of its current report week.
+
+    The score weighs counts rather than rates, so that the slices which trouble most visitors come first. Ties
+    go to the slice with more sessions.
+    """
     return friction.top_pages(_facts(spark, input_dir), _windows(spark, input_dir), limit)
 
 
 def cro_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Turn each store's worst slices into prioritised conversion experiments."""
+    """Turn each store's worst slices into prioritised conversion experiments.
+
+    Each slice is named for its highest rate. Errors get priority P1, and dead or rage clicks P2; confidence is
+    high from 100 sessions. The observed fact, the inference and the way to check it are kept apart.
+    """
     return friction.experiment_candidates(top_friction_pages(spark, input_dir)).drop("key_metric")
 
 
 def page_friction_changes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Say for each page whether its friction got worse or better since the week before."""
+    """Say for each page whether its friction got worse or better since the week before.
+
+    Pages are compared by friction score per session, so more traffic alone changes nothing. A page seen in only
+    one of the weeks is `new` or `gone`.
+    """
     return friction.page_changes(_facts(spark, input_dir), _windows(spark, input_dir))
 
 
 def campaign_friction(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show friction and engagement by traffic source, medium and campaign."""
+    """Show friction and engagement by traffic source, medium and campaign.
+
+    Labels are kept as received, and averages are weighted by sessions. High friction for one campaign suggests
+    that its ads promise something that the page does not offer.
+    """
     return friction.campaign_friction(_facts(spark, input_dir))
 
 
 def country_device_friction(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show errors by country and device, with subtotals, to locate regional or device faults."""
+    """Show errors by country and device, with subtotals, to locate regional or device faults.
+
+    `grain` says whether a row is for a country and device, a country, a device or the whole store.
+    """
     return friction.country_device_friction(_facts(spark, input_dir))
 
 
 def friction_anomalies(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List every store, date and measure that reached the severe threshold, with the page most involved."""
+    """List every store, date and measure that reached the severe threshold, with the page most involved.
+
+    These are the findings of the daily alerts as flat rows, for dashboards and paging rules.
+    """
     return alerts.anomalies(_facts(spark, input_dir))
 
 
 def alert_episodes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Merge daily alerts into episodes, so that a lasting fault shows once with its length and peak."""
+    """Merge daily alerts into episodes, so that a lasting fault shows once with its length and peak.
+
+    An episode is a run of consecutive dates on which one measure was severe. It `is_open` if it reaches the
+    store's latest snapshot.
+    """
     return alerts.episodes(_facts(spark, input_dir))

@@ -13,41 +13,72 @@ def _latest_weeks(metrics: DataFrame) -> DataFrame:
 
 
 def weekly_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compare revenue, funnel, ads and search of each store's latest fully covered week with the one before."""
+    """Compare revenue, funnel, ads and search of each store's latest fully covered week with the one before.
+
+    Returns a `current` and a `previous` row for each store with an aligned window: eleven sums, each from its
+    own feed, and eight ratios of them. A ratio with a zero divisor is null.
+    """
     return _latest_weeks(read_table(spark, input_dir, "stored_metrics"))
 
 
 def refreshed_weekly_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show the weekly figures as they will be once the landed feeds are loaded, without loading them."""
+    """Show the weekly figures as they will be once the landed feeds are loaded, without loading them.
+
+    Landed days take the place of stored ones before the window is chosen. The columns are those of
+    `weekly_kpis`.
+    """
     incoming = incoming_days(landed_daily_rows(spark, input_dir))
     return _latest_weeks(daily.merge_days(read_table(spark, input_dir, "stored_metrics"), incoming))
 
 
 def funnel_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Lay out each store's four funnel stages with this week's and last week's counts and rates."""
+    """Lay out each store's four funnel stages with this week's and last week's counts and rates.
+
+    Carts and orders are rated against sessions, and checkouts against carts, to show where visitors are lost.
+    """
     return kpis.funnel_comparison(kpis.side_by_side(weekly_kpis(spark, input_dir)))
 
 
 def revenue_change_breakdown(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Say how much of each store's weekly change in revenue came from traffic, conversion and order value."""
+    """Say how much of each store's weekly change in revenue came from traffic, conversion and order value.
+
+    Returns one row per store with an aligned window. The three effects add up to the change. They are
+    arithmetic and name no cause, but they say which part of the report to read first.
+    """
     return kpis.revenue_changes(kpis.side_by_side(weekly_kpis(spark, input_dir)))
 
 
 def kpi_labels(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Format each store's summary figures exactly as its report shows them."""
+    """Format each store's summary figures exactly as its report shows them.
+
+    Exact values are rounded half to even. An undefined rate shows as '0.00%', and an undefined cost per
+    conversion as 'n/a'.
+    """
     return kpis.side_by_side(weekly_kpis(spark, input_dir)).select("store_id", *named(kpis.summary_labels()))
 
 
 def weekly_kpi_backfill(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rebuild the headline figures for every date on which a store's report could have ended."""
+    """Rebuild the headline figures for every date on which a store's report could have ended.
+
+    Returns one row per store and last date of 14 fully covered ones. This gives a new store a history of
+    reports at once, and shows old weeks as they stand after restatement.
+    """
     return kpis.backfill(read_table(spark, input_dir, "stored_metrics"))
 
 
 def fleet_kpi_ranks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rank each store's current ratios against those of all other stores."""
+    """Rank each store's current ratios against those of all other stores.
+
+    Returns one row per store and ratio, with the median of all stores as a yardstick. Only the five ratios
+    without a currency are compared. Rank 1 is the highest value, and ties share a rank.
+    """
     return kpis.fleet_ranks(weekly_kpis(spark, input_dir))
 
 
 def revenue_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Set the order feed's revenue beside what the traffic and ad platforms claim, week by week."""
+    """Set the order feed's revenue beside what the traffic and ad platforms claim, week by week.
+
+    Returns one row per store and calendar week, over the dates that both orders and traffic cover. A low
+    capture rate points to broken tracking, and an ad claim near the whole revenue to generous attribution.
+    """
     return kpis.revenue_reconciliation(read_table(spark, input_dir, "stored_metrics"))

@@ -8,11 +8,8 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-# This many short keys take about 100 MB on each executor.
-MAX_BROADCAST_KEYS = 1_000_000
 
 # Any session that runs a job gets these, unless its owner has chosen other values. They change no result.
 TUNING = {
@@ -79,22 +76,6 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Mark a side of a join between frames that both grow with the data.
-
-    Spark estimates sizes from compressed files, and so would take either side for far smaller than it is.
-    """
-    return rows.hint("merge")
-
-
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Mark checkpointed keys for broadcast if a count proves them few, and for a shuffle otherwise.
-
-    Spark would find that out by itself, but only after it has shuffled the large side of the join.
-    """
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else never_broadcast(keys)
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits; larger scans are left alone.
 

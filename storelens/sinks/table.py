@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storelens.functions.columns import no_rows
+from storelens.joins import broadcast_if_few
+from storelens.session import cut_lineage
 from storelens.sinks.files import Folder
 
 logger = logging.getLogger(__name__)
@@ -127,7 +129,7 @@ class Table:
             replaced = written.select(self.spec.key)
             if keys is not None:
                 replaced = replaced.unionByName(keys.select(self.spec.key))
-            folders = folders + self._folders_without(previous, replaced.distinct())
+            folders = folders + self._folders_without(previous, replaced)
         self._publish(previous, rows.schema, folders)
         return written
 
@@ -147,8 +149,9 @@ class Table:
 
     def _folders_without(self, version: _Version, keys: DataFrame) -> list[str]:
         """Folders that hold a version's rows less those with the given keys."""
-        outdated = self._scan(version.schema, self._folders_near(version, keys)).join(keys, self.spec.key, "left_semi")
-        affected = _folder_names(outdated, [_BATCH, *self._partition_columns])
+        keys = cut_lineage(keys.distinct())
+        nearby, keys = self._scan(version.schema, self._folders_near(version, keys)), broadcast_if_few(keys)
+        affected = _folder_names(nearby.join(keys, self.spec.key, "left_semi"), [_BATCH, *self._partition_columns])
         if not affected:
             return version.folders
         survivors = self._load(version.schema, sorted(affected)).join(keys, self.spec.key, "left_anti")

@@ -19,7 +19,11 @@ _RESPONSES = "behavior_responses"
 def behavior_ingest_stream(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Load behavior responses as they land, skipping the snapshots and packs that were stored beforehand."""
+    """Load behavior responses as they land, skipping the snapshots and packs that were stored beforehand.
+
+    Returns the outcome of each snapshot and pack that has a usable response, with its stored facts summed.
+    The earliest such response stands, whenever it lands: a late one takes over and a repeat changes nothing.
+    """
     output, stores = Output(spark, output_dir), read_table(spark, input_dir, "stores")
     stored = read_landed(spark, input_dir, "stored_facts")
 

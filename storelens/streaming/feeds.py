@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from storelens.feeds import DAY_KEY, FEED_OF_MEASURE, FEEDS, ORDERS
 from storelens.functions.columns import union_all
+from storelens.joins import broadcast_if_few
 from storelens.operators import daily, landed, orders
 from storelens.session import cut_lineage
 from storelens.sinks import layout
@@ -43,8 +44,8 @@ def daily_metrics_stream(
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
         stored_parts = output[layout.DAY_PARTS]
-        touched = stored_parts.replace(_batch_parts(batch, batch_no)).select(DAY_KEY)
-        all_parts = stored_parts.read_partitions_of(touched).join(touched.distinct(), DAY_KEY, "left_semi")
+        touched = cut_lineage(stored_parts.replace(_batch_parts(batch, batch_no)).select(DAY_KEY).distinct())
+        all_parts = stored_parts.read_partitions_of(touched).join(broadcast_if_few(touched), DAY_KEY, "left_semi")
         days = daily.latest_days(daily.daily_rows([all_parts], feed_runs).drop("status"))
         output[layout.LIVE_DAILY_METRICS].replace(days, keys=touched)
 

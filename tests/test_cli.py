@@ -1,6 +1,8 @@
 """The command line."""
 
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +17,11 @@ def test_the_help_describes_every_job():
     assert all(name in text and summary(job) in text for name, job in JOBS.items())
 
 
+def test_the_documentation_lists_every_job():
+    text = Path(__file__).parents[1].joinpath("docs/jobs.md").read_text()
+    assert dict(re.findall(r"\| `(\w+)` \| (.*) \|", text)) == {name: summary(job) for name, job in JOBS.items()}
+
+
 def test_options_follow_the_parameters_of_the_job():
     options = cli.build_parser().parse_args(["page_friction", "--input-dir", "in", "--first-date", "2026-07-01"])
     assert (options.input_dir, options.first_date, options.last_date) == ("in", date(2026, 7, 1), None)

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from storelens import session
+from storelens import joins, session
 from storelens.jobs import JOBS
 from storelens.operators.ranking import number_within_groups
 from tests.comparing import assert_matches_statement, rows_of
@@ -60,7 +60,7 @@ def test_top_lists_are_cut_before_a_store_is_gathered(plan_of, job):
 
 @pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
 def test_computed_keys_are_broadcast_only_if_few(spark, sample_tables, plan_of, monkeypatch, limit, join):
-    monkeypatch.setattr(session, "MAX_BROADCAST_KEYS", limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
     assert join in plan_of("top_search_queries")
     result = JOBS["top_search_queries"](spark, sample_tables).toArrow()
     assert_matches_statement("top_search_queries", result, sample_tables)
@@ -81,6 +81,22 @@ def test_a_group_that_spans_many_tasks_is_numbered_exactly(spark, like_a_large_c
     )
 
 
+def test_a_hot_group_is_split_when_its_total_is_joined_back(spark, like_a_large_cluster):
+    rows = session.tune(spark).range(300_000, numPartitions=16)
+    rows = rows.withColumn("group", F.when(F.col("id") % 3 > 0, -1).otherwise(F.col("id")))
+    joined = joins.join_totals(rows, rows.groupBy("group").count(), ["group"])
+    placed = joined.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert placed.groupby("count").size().to_dict() == {1: 100_000, 200_000: 200_000}
+    assert placed.groupby("task").size().max() < 50_000
+
+
+def test_tuning_respects_what_the_owner_of_a_session_has_set(spark):
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.openCostInBytes", "8m")
+    assert session.tune(own).conf.get("spark.sql.files.openCostInBytes") == "8m"
+    assert own.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     assert session.scratch_folder(spark).startswith(spark.conf.get(session.CHECKPOINT_DIR))
 
