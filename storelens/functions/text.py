@@ -22,7 +22,8 @@ PHONE_PATTERN = r"\+?\d[\d\s().-]{7,}\d"
 # U+3000 is the last white-space character in Unicode.
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _SCHEME_AND_AUTHORITY = r"^(?:[A-Za-z][A-Za-z0-9+.-]*+:(?://[^/]*+)?|//[^/]++)"
-_PATH_PARAMETERS = r";[^/]*+\z"
+_PARAMETERS = r";[^/]*+"
+_PATH_TAIL = rf"(?:{_PARAMETERS}|(?<=[^/])/++(?:{_PARAMETERS})?)\z"
 
 
 def strip(text: ColumnOrName) -> Column:
@@ -43,8 +44,9 @@ def canonical_url(url: ColumnOrName) -> Column:
     """
     address = without_query_string(F.substring_index(strip(url), "#", 1))
     origin = F.lower(F.regexp_extract(address, _SCHEME_AND_AUTHORITY, 0))
-    path = F.rtrim(F.regexp_replace(address, f"{_SCHEME_AND_AUTHORITY}|{_PATH_PARAMETERS}", ""), F.lit("/"))
-    return F.when(as_column(url) != "", F.concat(origin, F.regexp_replace(path, r"\A\z", "/"))).otherwise("")
+    path = F.regexp_replace(address, f"{_SCHEME_AND_AUTHORITY}|{_PATH_TAIL}", "")
+    path_or_root = F.regexp_replace(path, r"\A/*+\z", "/")
+    return F.when(as_column(url) != "", F.concat(origin, path_or_root)).otherwise("")
 
 
 def device_class(label: ColumnOrName) -> Column:

@@ -115,22 +115,32 @@ def _within_windows(facts: DataFrame, windows: DataFrame, since: str) -> DataFra
     return of_pack(facts, PAGE_PACK).join(broadcast_if_few(days), ["store_id", "snapshot_date"])
 
 
+def current_week(facts: DataFrame, windows: DataFrame) -> DataFrame:
+    """The page facts of each store's current week."""
+    return _within_windows(facts, windows, "current_start")
+
+
+def without_dates(page_facts: DataFrame) -> DataFrame:
+    """The same counts in far fewer rows: one per store, page, device and channel."""
+    return page_facts.groupBy("store_id", *SLICE).agg(*[F.sum(name).alias(name) for name in COUNT_COLUMNS.values()])
+
+
 def _sum_slices(page_facts: DataFrame) -> DataFrame:
     slices = page_facts.where(_has_page()).groupBy("store_id", *SLICE).agg(*count_sums(EVENTS))
     return slices.withColumns(_rates(CANDIDATE_EVENTS))
 
 
-def weekly_summary(facts: DataFrame, windows: DataFrame) -> DataFrame:
+def weekly_summary(week_facts: DataFrame, windows: DataFrame) -> DataFrame:
     """Each store's counts and rates for its current week; all zeros if there is no evidence."""
     counts = [*EVENTS, "excessive_scrolls"]
-    sums = _within_windows(facts, windows, "current_start").groupBy("store_id").agg(*count_sums(counts))
+    sums = week_facts.groupBy("store_id").agg(*count_sums(counts))
     stores = windows.select("store_id").join(sums, "store_id", "left").fillna(0.0, ["sessions", *counts])
     return stores.select("store_id", evidence_status().alias("status"), "sessions", *counts, *named(_rates(EVENTS)))
 
 
-def evidence_coverage(facts: DataFrame, windows: DataFrame) -> DataFrame:
+def evidence_coverage(week_facts: DataFrame, windows: DataFrame) -> DataFrame:
     """On how many dates of each store's current week there is page evidence, and how evenly it is spread."""
-    days = _within_windows(facts, windows, "current_start").groupBy("store_id", "snapshot_date").agg(*count_sums([]))
+    days = week_facts.groupBy("store_id", "snapshot_date").agg(*count_sums([]))
     weeks = days.where(F.col("sessions") != 0).groupBy("store_id")
     weeks = weeks.agg(
         F.collect_list("snapshot_date").alias("dates"),
@@ -154,9 +164,9 @@ def page_friction(facts: DataFrame, first_date: date | None = None, last_date: d
     return _sum_slices(between_dates(of_pack(facts, PAGE_PACK), first_date, last_date))
 
 
-def top_pages(facts: DataFrame, windows: DataFrame, limit: int = TOP_PAGES) -> DataFrame:
+def top_pages(week_facts: DataFrame, limit: int = TOP_PAGES) -> DataFrame:
     """Each store's worst slices of its current week, by score and then by sessions."""
-    slices = _sum_slices(_within_windows(facts, windows, "current_start"))
+    slices = _sum_slices(week_facts)
     order = [F.desc("score"), F.desc("sessions"), *[F.asc_nulls_last(name) for name in SLICE]]
     ranked = top_per_group(slices.withColumn("score", score()), ["store_id"], order, limit, "page_rank")
     figures = ["sessions", *EVENTS, *_rates(CANDIDATE_EVENTS)]

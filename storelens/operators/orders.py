@@ -45,7 +45,7 @@ def order_records(decoded_pages: DataFrame, fetches: DataFrame) -> DataFrame:
 
 def refused_pages(pages: DataFrame, fetches: DataFrame) -> DataFrame:
     """All landed pages of the fetches that are unlisted or not good, each once, with the `reason`."""
-    judged = pages.join(fetches.select(*RUN_KEY, "feed", "failure"), RUN_KEY, "left")
+    judged = pages.join(broadcast_if_few(fetches.select(*RUN_KEY, "feed", "failure")), RUN_KEY, "left")
     reason = F.when(F.col("feed").isNull(), UNLISTED_FETCH).otherwise(F.col("failure"))
     refused = judged.select(*pages.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
     return refused.dropDuplicates(PAGE_KEY)

@@ -105,11 +105,11 @@ def pack_outcomes(described: DataFrame) -> DataFrame:
 
 
 def with_outcome(kept: DataFrame, skip: DataFrame | None = None) -> DataFrame:
-    """Add the quality gate's `outcome` to manifests. Snapshots and packs found in `skip` are `skipped`."""
+    """Add the quality gate's `outcome` to manifests. Those among the distinct keys in `skip` are `skipped`."""
     gate = {"partial": F.col("truncation_risk"), "schema_mismatch": F.col("schema_mismatch")}
     if skip is None:
         return kept.withColumn("outcome", first_that_applies(gate, otherwise=STORED))
-    skipped = skip.select(SNAPSHOT_KEY).distinct().withColumn("is_skipped", F.lit(True))
+    skipped = skip.withColumn("is_skipped", F.lit(True))
     outcome = first_that_applies({"skipped": F.col("is_skipped"), **gate}, otherwise=STORED)
     return kept.join(skipped, SNAPSHOT_KEY, "left").withColumn("outcome", outcome).drop("is_skipped")
 

@@ -13,13 +13,19 @@ from storelens.operators import ledger, snapshots
 from storelens.packs import SNAPSHOT_KEY
 from storelens.session import cut_lineage, run_together
 from storelens.sinks import layout
+from storelens.sinks.files import Folder
 from storelens.sinks.layout import Output
-from storelens.sources.ledger import decode_lines
+from storelens.sources.ledger import decode_lines, read_ledger_files
 from storelens.sources.stores import with_snapshot
 from storelens.sources.tables import read_table, read_tables
 
+# An input folder may hold the ledgers as plain files under this name, instead of as a table.
+LEDGER_FILES = "ledgers"
+
 
 def _lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    if Folder(spark, f"{input_dir}/{LEDGER_FILES}").names():
+        return read_ledger_files(spark, f"{input_dir}/{LEDGER_FILES}")
     return read_table(spark, input_dir, "ledger_lines")
 
 
@@ -47,15 +53,17 @@ def ledger_latest(spark: SparkSession, input_dir: str) -> DataFrame:
     return latest.select(*latest.drop("appended_at", "dimensions", "entries").columns, "entries")
 
 
-def quota_usage(spark: SparkSession, input_dir: str) -> DataFrame:
+def quota_usage(spark: SparkSession, input_dir: str, quota: int = ledger.DAILY_QUOTA) -> DataFrame:
     """Count each store's behavior requests per UTC date against the daily quota.
 
     The source allows ten requests a day. Every attempt counts, failed and merely reserved ones too.
     """
-    return ledger.quota_usage(ledger.latest_entries(_lines(spark, input_dir)))
+    return ledger.quota_usage(ledger.latest_entries(_lines(spark, input_dir)), quota)
 
 
-def quota_eligibility(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def quota_eligibility(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, quota: int = ledger.DAILY_QUOTA
+) -> DataFrame:
     """Decide which missing or failed requests the quota still allows, and reserve them in the ledger.
 
     Returns a decision for all four packs of each snapshot in the ledger: `reserved`, `over_quota` or `skipped`.
@@ -63,7 +71,7 @@ def quota_eligibility(spark: SparkSession, input_dir: str, output_dir: str | Non
     """
     output = Output(spark, output_dir)
     lines = _lines_of_record(output, input_dir)
-    decisions = cut_lineage(ledger.admit_requests(cut_lineage(ledger.latest_entries(lines))))
+    decisions = cut_lineage(ledger.admit_requests(cut_lineage(ledger.latest_entries(lines)), quota))
     output[layout.LEDGER].append(ledger.next_lines(ledger.reservation_entries(decisions), lines))
     return decisions
 

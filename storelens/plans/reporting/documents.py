@@ -28,13 +28,6 @@ def write_weekly_reports(
     return documents
 
 
-def write_daily_alerts(
-    output: Output, stores: DataFrame, facts: DataFrame, first_date: date | None, last_date: date | None
-) -> DataFrame:
-    """Write each store's alert for every date of a range, and return the alerts as read back."""
-    return output[layout.DAILY_ALERTS].replace(alerts.alert_documents(facts, stores, first_date, last_date))
-
-
 def _weekly_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     metrics, facts = read_tables(spark, input_dir, "stored_metrics", "stored_facts")
     return reports.weekly_documents(metrics, facts, coverage.report_windows(metrics))
@@ -50,14 +43,17 @@ def weekly_report(spark: SparkSession, input_dir: str, output_dir: str | None =
     return reports.headlines(written)
 
 
-def daily_alert_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_alert_report(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, severe_rate: float = alerts.SEVERE_RATE
+) -> DataFrame:
     """Write each store's data-health and severe-friction alert for every date that the facts span.
 
     A measure is severe from one event per ten sessions, on a day with at least 50 sessions. A day without facts
     gets an alert too, which says that there is no evidence, so silence never passes for health.
     """
     stores, facts = read_tables(spark, input_dir, "stores", "stored_facts")
-    written = write_daily_alerts(Output(spark, output_dir), stores, facts, *alerts.snapshot_date_range(facts))
+    documents = alerts.alert_documents(facts, stores, *alerts.snapshot_date_range(facts), severe_rate)
+    written = Output(spark, output_dir)[layout.DAILY_ALERTS].replace(documents)
     return written.select(
         "store_id",
         "snapshot_date",
@@ -78,7 +74,11 @@ def analysis_context_export(spark: SparkSession, input_dir: str, output_dir: str
 
 
 def report_documents(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, alert_date: date | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    alert_date: date | None = None,
+    severe_rate: float = alerts.SEVERE_RATE,
 ) -> DataFrame:
     """Write each store's weekly report as Markdown and HTML files, and its daily alert as Markdown.
 
@@ -89,7 +89,8 @@ def report_documents(
 
     def write_alerts() -> DataFrame:
         day = alert_date or alerts.snapshot_date_range(facts)[1]
-        return write_files(rendering.alert_files(alerts.alert_documents(facts, stores, day, day), stores), folder)
+        documents = alerts.alert_documents(facts, stores, day, day, severe_rate)
+        return write_files(rendering.alert_files(documents, stores), folder)
 
     def write_reports() -> DataFrame:
         return write_files(rendering.weekly_files(_weekly_documents(spark, input_dir), stores), folder)

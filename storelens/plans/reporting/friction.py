@@ -22,7 +22,8 @@ def friction_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     Only the page pack is read, since all packs describe the same visits. A store without facts in that week
     gets zeros and the status `evidence_unavailable`.
     """
-    return friction.weekly_summary(_facts(spark, input_dir), _windows(spark, input_dir))
+    windows = _windows(spark, input_dir)
+    return friction.weekly_summary(friction.current_week(_facts(spark, input_dir), windows), windows)
 
 
 def evidence_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -30,7 +31,8 @@ def evidence_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
 
     A report calls its evidence available as soon as one date has any, however many snapshots were lost.
     """
-    return friction.evidence_coverage(_facts(spark, input_dir), _windows(spark, input_dir))
+    windows = _windows(spark, input_dir)
+    return friction.evidence_coverage(friction.current_week(_facts(spark, input_dir), windows), windows)
 
 
 def page_friction(
@@ -49,7 +51,7 @@ def top_friction_pages(spark: SparkSession, input_dir: str, limit: int = frictio
     The score weighs counts rather than rates, so that the slices which trouble most visitors come first. Ties
     go to the slice with more sessions.
     """
-    return friction.top_pages(_facts(spark, input_dir), _windows(spark, input_dir), limit)
+    return friction.top_pages(friction.current_week(_facts(spark, input_dir), _windows(spark, input_dir)), limit)
 
 
 def cro_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -87,18 +89,18 @@ def country_device_friction(spark: SparkSession, input_dir: str) -> DataFrame:
     return friction.country_device_friction(_facts(spark, input_dir))
 
 
-def friction_anomalies(spark: SparkSession, input_dir: str) -> DataFrame:
+def friction_anomalies(spark: SparkSession, input_dir: str, severe_rate: float = alerts.SEVERE_RATE) -> DataFrame:
     """List every store, date and measure that reached the severe threshold, with the page most involved.
 
     These are the findings of the daily alerts as flat rows, for dashboards and paging rules.
     """
-    return alerts.anomalies(_facts(spark, input_dir))
+    return alerts.anomalies(_facts(spark, input_dir), severe_rate)
 
 
-def alert_episodes(spark: SparkSession, input_dir: str) -> DataFrame:
+def alert_episodes(spark: SparkSession, input_dir: str, severe_rate: float = alerts.SEVERE_RATE) -> DataFrame:
     """Merge daily alerts into episodes, so that a lasting fault shows once with its length and peak.
 
     An episode is a run of consecutive dates on which one measure was severe. It `is_open` if it reaches the
     store's latest snapshot.
     """
-    return alerts.episodes(_facts(spark, input_dir))
+    return alerts.episodes(_facts(spark, input_dir), severe_rate)

@@ -17,6 +17,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The feeds compress up to fifty times, so even a megabyte of them deserves a task of its own.
     "spark.sql.files.openCostInBytes": "1m",
+    # A single response body can run to a megabyte, so the usual batch of 4,096 rows could fill an executor.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
 }
 
 # Recommended for a session that exists just for these jobs. No result depends on them either.

@@ -25,7 +25,7 @@ def behavior_ingest_stream(
     The earliest such response stands, whenever it lands: a late one takes over and a repeat changes nothing.
     """
     output, stores = Output(spark, output_dir), read_table(spark, input_dir, "stores")
-    stored = read_landed(spark, input_dir, "stored_facts")
+    stored = cut_lineage(read_landed(spark, input_dir, "stored_facts").select(SNAPSHOT_KEY).distinct())
 
     def apply_batch(responses: DataFrame, _: int) -> None:
         load_responses(output, spread(responses), stores, skip=stored)

@@ -33,6 +33,7 @@ def test_no_body_however_broken_stops_the_triage(spark, landing, output_dir):
         (200, "[NaN]", "invalid_json", False, None),
         (200, "[" * 5000, "invalid_json", False, None),
         (200, None, "http_failure", False, "http_status=200; body="),
+        (500, "x" + "🛒" * 50, "http_failure", True, "http_status=500; body=x" + "🛒" * 49 + "�"),
         (429, "[]", "http_failure", False, "http_status=429; body=[]"),
         (599, "x" + "é" * 200, "http_failure", True, "http_status=599; body=x" + "é" * 99 + "�"),
     ]

@@ -91,6 +91,11 @@ def test_alert_thresholds_are_inclusive_and_an_empty_day_says_so(spark, alerting
     ]
 
 
+def test_the_severe_rate_can_be_chosen(spark, alerting):
+    anomalies = friction.friction_anomalies(spark, alerting, severe_rate=0.2)
+    assert rows_of(anomalies, "snapshot_date", "top_url_count") == [(july(2), 150), (july(6), 20)]
+
+
 def test_consecutive_alerts_form_one_episode(spark, alerting):
     episodes = friction.alert_episodes(spark, alerting)
     assert rows_of(episodes, "first_date", "alert_days", "peak_rate", "peak_date", "is_open") == [

@@ -1,5 +1,7 @@
 """The request ledger and the daily quota."""
 
+import json
+
 from storelens.packs import CAMPAIGN_PACK, COUNTRY_PACK, OVERALL_PACK, PAGE_PACK
 from storelens.plans.monitoring import ledger
 from storelens.sinks import layout
@@ -24,6 +26,15 @@ def test_corrupt_and_repeated_lines_change_nothing(spark, landing):
     assert rows_of(latest, "seq", "status", "attempt", "entries") == [(2, "success", None, 2)]
 
 
+def test_a_ledger_can_be_a_plain_file(spark, tmp_path):
+    lines = [json.dumps(ledger_entry(MIDNIGHT, PAGE_PACK, status)).encode() for status in ("reserved", "failed")]
+    file = tmp_path / "ledgers" / "store_id=7" / "requests.jsonl"
+    file.parent.mkdir(parents=True)
+    # The last line, torn within a character, is made up for the test.
+    file.write_bytes(b"\r\n".join(lines) + b'\n\n{"error": "\xc3')
+    assert rows_of(ledger.ledger_latest(spark, str(tmp_path)), "store_id", "seq", "status") == [(7, 2, "failed")]
+
+
 def test_requests_are_admitted_in_order_until_the_quota_is_spent(spark, landing, output_dir):
     lines = numbered(
         1,
