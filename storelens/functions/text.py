@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import ColumnOrName, as_column, lookup
+from storelens.functions.columns import ColumnOrName, as_column, lookup, text_or_empty
 
 # Device labels, in lower case, and their classes.
 DEVICE_CLASSES = {
@@ -22,8 +22,7 @@ PHONE_PATTERN = r"\+?\d[\d\s().-]{7,}\d"
 # U+3000 is the last white-space character in Unicode.
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _SCHEME_AND_AUTHORITY = r"^(?:[A-Za-z][A-Za-z0-9+.-]*+:(?://[^/]*+)?|//[^/]++)"
-_PARAMETERS = r";[^/]*+"
-_PATH_TAIL = rf"(?:{_PARAMETERS}|(?<=[^/])/++(?:{_PARAMETERS})?)\z"
+_PATH_TAIL = r"(?:(?<!/)/++)?(?:;[^/]*+)?\z"
 
 
 def strip(text: ColumnOrName) -> Column:
@@ -36,17 +35,21 @@ def without_query_string(url: ColumnOrName) -> Column:
     return F.substring_index(url, "?", 1)
 
 
+def _tidy_path(path: Column) -> Column:
+    """Drop final slashes and parameters. Most paths have neither, and are spared the patterns."""
+    is_tidy = ~path.contains(";") & ~F.right(path, F.lit(1)).isin("/", "")
+    return F.when(is_tidy, path).otherwise(F.regexp_replace(F.regexp_replace(path, _PATH_TAIL, ""), r"\A\z", "/"))
+
+
 def canonical_url(url: ColumnOrName) -> Column:
     """The path-level key of a page address, empty for a null or empty one.
 
     Scheme and authority are lower-cased; fragment, query, path parameters and trailing slashes go.
     Unlike `parse_url`, this rejects nothing: real addresses hold blanks, pipes and other odd characters.
     """
-    address = without_query_string(F.substring_index(strip(url), "#", 1))
-    origin = F.lower(F.regexp_extract(address, _SCHEME_AND_AUTHORITY, 0))
-    path = F.regexp_replace(address, f"{_SCHEME_AND_AUTHORITY}|{_PATH_TAIL}", "")
-    path_or_root = F.regexp_replace(path, r"\A/*+\z", "/")
-    return F.when(as_column(url) != "", F.concat(origin, path_or_root)).otherwise("")
+    address = without_query_string(F.substring_index(strip(F.nullif(url, F.lit(""))), "#", 1))
+    origin = F.regexp_extract(address, _SCHEME_AND_AUTHORITY, 0)
+    return text_or_empty(F.concat(F.lower(origin), _tidy_path(F.substr(address, F.length(origin) + 1))))
 
 
 def device_class(label: ColumnOrName) -> Column:

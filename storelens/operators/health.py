@@ -127,6 +127,16 @@ def unconfigured_manifests(runs: DataFrame, feed_runs: DataFrame) -> DataFrame:
     )
 
 
+def behavior_failures(runs: DataFrame, responses: DataFrame, snapshot_manifests: DataFrame) -> DataFrame:
+    """A failure manifest for each run whose snapshot has no kept response at all.
+
+    A rerun that asked for nothing, because an earlier run had brought the snapshot, is no failure.
+    """
+    statuses = responses.groupBy(RUN_KEY).agg(F.sort_array(F.collect_set("http_status")).alias("http_statuses"))
+    failed = runs.join(snapshot_manifests, ["store_id", "snapshot_id"], "left_anti").join(statuses, RUN_KEY, "left")
+    return failed.withColumn("status", F.when(F.isnull("http_statuses"), NOT_CONFIGURED).otherwise("failed"))
+
+
 def run_outcomes(fetch_manifests: DataFrame, snapshot_manifests: DataFrame, windows: DataFrame) -> DataFrame:
     """Per run: the packs it added, each business feed's status, and the last date of the store's report."""
     statuses = [

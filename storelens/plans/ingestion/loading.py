@@ -12,26 +12,28 @@ from pyspark.sql import functions as F
 
 from storelens.feeds import DAY_KEY, FEEDS, ORDERS, Feed
 from storelens.operators import daily, facts, landed, snapshots
-from storelens.operators.fetches import is_good
 from storelens.operators.landed import LandedFeed
 from storelens.packs import SNAPSHOT_KEY
-from storelens.session import cut_lineage, run_together
+from storelens.session import cut_lineage, run_together, spread
 from storelens.sinks import layout
+from storelens.sinks.files import Folder
 from storelens.sinks.layout import Output
 from storelens.sinks.table import Table
 from storelens.sources import behavior
 from storelens.sources.stores import with_snapshot
 from storelens.sources.tables import WAREHOUSE_TABLES, read_table, read_tables
 
-# A warehouse row's `origin`: taken over when the warehouse was started, or loaded since.
+# A warehouse row's `origin`: taken over from a stored table, or loaded from a feed.
 STORED, LANDED = "stored", "landed"
 
 
 def take_over(output: Output, input_dir: str, name: str) -> Table:
-    """Start a warehouse table as a copy of the input table of that name, unless an earlier run has done so."""
-    table = output[WAREHOUSE_TABLES[name]]
-    if not table.exists():
-        table.overwrite(read_table(output.spark, input_dir, name).withColumn("origin", F.lit(STORED)))
+    """Copy the input table of that name into the warehouse, once. Whatever was loaded before stays in force."""
+    table, taken_over = output[WAREHOUSE_TABLES[name]], Folder(output.spark, f"{output.folder}/{layout.TAKEN_OVER}")
+    if name not in taken_over.names():
+        stored = read_table(output.spark, input_dir, name).withColumn("origin", F.lit(STORED))
+        table.append(stored.join(table.read(), table.spec.key, "left_anti") if table.exists() else stored)
+        taken_over.publish_text(name, f"Taken over from {input_dir}.")
     return table
 
 
@@ -55,15 +57,14 @@ def incoming_days(daily_rows: DataFrame) -> DataFrame:
 
 def archive_rows(output: Output, feed: LandedFeed) -> DataFrame:
     """Archive the decoded rows of a feed's good fetches, and return them as read back."""
-    archive = output[layout.FEED_ARCHIVES[feed.feed]]
-    return archive.replace(feed.rows, keys=feed.fetches.where(is_good())).select(feed.rows.columns)
+    return output[layout.FEED_ARCHIVES[feed.feed]].replace(feed.rows).select(feed.rows.columns)
 
 
 def upsert_days(output: Output, incoming: DataFrame) -> None:
     """Replace the warehouse's rows by store, feed and date. An invalid batch is refused whole.
 
-    Rows that the warehouse was started with always give way. A day that has been loaded since gives
-    way to the same or a newer run only, so a run that lands late cannot undo a restatement.
+    Rows that were taken over always give way. A day that has been loaded from a feed gives way
+    to the same or a newer run only, so a run that lands late cannot undo a restatement.
     """
     daily.check_batch(incoming)
     table = output[layout.DAILY_METRICS]
@@ -101,7 +102,7 @@ def store_snapshots(output: Output, headers: DataFrame, bodies: DataFrame, withd
     keys = headers.select(SNAPSHOT_KEY)
     if withdrawn is not None:
         keys = keys.union(withdrawn.select(SNAPSHOT_KEY))
-    long_rows = output[layout.METRIC_ROWS].replace(behavior.metric_rows(behavior.with_payload(bodies)), keys)
+    long_rows = output[layout.METRIC_ROWS].replace(behavior.metric_rows(behavior.with_payload(spread(bodies))), keys)
     fact_rows = facts.pivot_facts(behavior.stored_readings(long_rows))
     output[layout.BEHAVIOR_FACTS].replace(fact_rows.select(*facts.FACT_COLUMNS, F.lit(LANDED).alias("origin")), keys)
     output[layout.SNAPSHOTS].replace(headers, keys)

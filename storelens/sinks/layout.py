@@ -38,6 +38,7 @@ FEED_ARCHIVES = {
 FETCH_MANIFESTS = TableSpec("raw/fetch_manifests", JSON_DOCUMENTS, FETCH_KEY, _BY_RUN)
 RESPONSE_BODIES = TableSpec("raw/behavior", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT)
 SNAPSHOT_MANIFESTS = TableSpec("raw/snapshot_manifests", JSON_DOCUMENTS, SNAPSHOT_KEY, _BY_SNAPSHOT)
+BEHAVIOR_FAILURES = TableSpec("raw/behavior_failures", JSON_DOCUMENTS, RUN_KEY, _BY_RUN)
 
 # What was refused, with the reason.
 REFUSED_STORES = TableSpec("quarantine/stores", JSON_DOCUMENTS, _STORE_KEY)
@@ -57,6 +58,8 @@ SNAPSHOTS = TableSpec("warehouse/snapshots", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT
 METRIC_ROWS = TableSpec("warehouse/metric_rows", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT, is_bulk=True)
 BEHAVIOR_FACTS = TableSpec("warehouse/stored_facts", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT)
 LEDGER = TableSpec("warehouse/ledger_lines", PARQUET, ["store_id", "seq"], _BY_APPEND_WEEK)
+# Holds a marker file for each stored table whose history has been copied into the warehouse.
+TAKEN_OVER = "warehouse/_taken_over"
 
 # JSON Lines: each line is one document.
 WEEKLY_REPORTS = TableSpec("reports/weekly", JSON_DOCUMENTS, _REPORT_KEY, _BY_REPORT_WEEK)

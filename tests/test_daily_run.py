@@ -68,6 +68,8 @@ def test_one_feeds_failure_affects_no_other(finished):
         (2, RUN, 0, "failed", "not_configured", "not_configured", "valid_zero", None),
     ]
     assert rows_of(output[layout.FETCH_MANIFESTS].lookup(store_id=2, feed="ga4"), "error_text") == [("quota exceeded",)]
+    failures = output[layout.BEHAVIOR_FAILURES].read()
+    assert rows_of(failures, "store_id", "status", "http_statuses") == [(2, "failed", [500])]
 
 
 def test_a_store_with_wrong_settings_is_listed_and_left_out(finished):

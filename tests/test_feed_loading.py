@@ -116,6 +116,17 @@ def test_search_days_come_from_totals_while_details_are_only_archived(spark, lan
     assert Output(spark, output_dir)[layout.FEED_ARCHIVES[SEARCH]].lookup(store_id=1, run_id=RUN).count() == 5
 
 
+def test_an_archive_doubles_nothing_and_outlives_the_landed_rows(spark, new_landing, output_dir):
+    landed, purged = new_landing(), new_landing()
+    landed.add("search_rows", *[search_row(1, RUN, "2026-07-11")] * 2, search_row(1, RUN))
+    for landing in (landed, purged):
+        landing.add("feed_runs", fetch(1, "gsc", RUN))
+    for landing in (landed, landed, purged):
+        feeds.search_raw_archive(spark, landing.folder, output_dir)
+    archived = Output(spark, output_dir)[layout.FEED_ARCHIVES[SEARCH]].read()
+    assert rows_of(archived, "metric_date") == [(None,), (july(11),), (july(11),)]
+
+
 def test_a_run_that_lands_late_cannot_undo_a_restatement(spark, new_landing, output_dir):
     newer, older = new_landing(), new_landing()
     newer.add("feed_runs", fetch(1, "google_ads", run(13)), fetch(1, "google_ads", run(14), error="timeout"))
@@ -155,6 +166,16 @@ def test_an_upsert_replaces_whole_days_also_after_a_stop(spark, landing, output_
     assert (other_feed["metrics_json"],) in rows_of(read_table(spark, output_dir, "stored_metrics"), "metrics_json")
 
 
+def test_stored_history_is_taken_over_even_if_a_feed_was_loaded_first(spark, new_landing, output_dir):
+    feed, history = new_landing(), new_landing()
+    feed.add("feed_runs", fetch(1, "gsc", RUN))
+    feed.add("search_rows", search_row(1, RUN, "2026-07-11", clicks=9))
+    history.add("stored_metrics", stored_day(1, "gsc", 10, seo_clicks=1), stored_day(1, "gsc", 11, seo_clicks=2))
+    feeds.search_feed_ingest(spark, feed.folder, output_dir)
+    table = loading.take_over(Output(spark, output_dir), history.folder, "stored_metrics")
+    assert rows_of(table.read(), "metric_date", "origin") == [(july(10), "stored"), (july(11), "landed")]
+
+
 @pytest.mark.parametrize(("column", "value"), [("status", "'failed'"), ("metric_date", "CAST(NULL AS DATE)")])
 def test_an_invalid_batch_is_refused_whole(spark, landing, output_dir, column, value):
     landing.add("stored_metrics", stored_day(1, "gsc", 10))
