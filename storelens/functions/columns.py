@@ -1,6 +1,6 @@
 """Small helpers for assembling column expressions and frames."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from typing import Any
 
@@ -52,6 +52,11 @@ def list_or_empty(items: ColumnOrName) -> Column:
     return F.coalesce(items, F.array())
 
 
+def given(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a costly value once for an expression that refers to it several times."""
+    return F.get(F.transform(F.array(costly), use), 0)
+
+
 def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
 

@@ -1,28 +1,40 @@
-"""Strict JSON parsing that no input can make fail."""
+"""Strict JSON parsing that no input can make fail.
+
+Spark's parsers stop after the first value, and so accept two glued lines or trailing junk. A text is
+therefore parsed with a *seal* behind it, which comes second only if the text is exactly one value.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import ColumnOrName
+from storelens.functions.columns import ColumnOrName, given
 
-_ROOT = "$[0]"
+_SEAL = "storelens: end of text"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
-def parse_document(text: ColumnOrName) -> Column:
-    """Parse text that is, as a whole, one JSON value; otherwise null. Read it with `document_as`.
+def _parse_any_shape(text: ColumnOrName, schema: str) -> Column:
+    def unsealed(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "string") == _SEAL, F.try_variant_get(pair, "$[0]", schema))
+
+    return given(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]'))), unsealed)
 
-    Spark's parsers stop after the first value, and so accept two glued lines or trailing junk. The
-    text is therefore parsed as `[text, seal]`: the seal comes second only if the text is one value.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.filter(F.array(sealed), lambda parsed: F.try_variant_get(parsed, "$[1]", "bigint") == seal)
-    return F.get(intact, 0)
 
+def is_json(text: ColumnOrName) -> Column:
+    """Whether text is, as a whole, one JSON value of any kind."""
+    return _parse_any_shape(text, "variant").isNotNull()
 
-def document_as(document: ColumnOrName, schema: str, path: Column | None = None) -> Column:
-    """A parsed document, or its part at `path`, in a declared schema.
 
-    A value of the wrong shape becomes null on its own; `from_json` would lose its neighbours too.
+def parse_as(text: ColumnOrName, schema: str) -> Column:
+    """Text that is, as a whole, one JSON value, in a declared schema; otherwise null.
+
+    A part of the wrong shape becomes null on its own. `from_json` would lose its neighbours too, so the
+    few texts that do not fit the schema are read again as variants, which takes two to three times as long.
     """
-    return F.try_variant_get(document, _ROOT if path is None else F.concat(F.lit(_ROOT), path), schema)
+
+    def unsealed(parsed: Column) -> Column:
+        fits = parsed["misfit"].isNull() & (F.get(F.map_keys(parsed["pair"]), 1) == _SEAL)
+        return F.when(fits, parsed["pair"]["value"]).otherwise(_parse_any_shape(text, schema))
+
+    sealed = F.concat(F.lit('{"pair":{"value":'), text, F.lit(f',"{_SEAL}":null}}}}'))
+    return given(F.from_json(sealed, f"pair map<string, {schema}>, misfit string", _STRICT), unsealed)

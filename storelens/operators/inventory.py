@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from storelens.feeds import DAY_KEY
 from storelens.functions.columns import union_all
 from storelens.functions.numbers import or_zero
-from storelens.packs import CELL_KEY, SNAPSHOT_KEY
+from storelens.operators.facts import element_and_fact_counts
+from storelens.packs import SNAPSHOT_KEY
 from storelens.sources.behavior import readings
 
 
@@ -23,9 +24,7 @@ def _metric_counts(stored: DataFrame, daily_rows: DataFrame) -> DataFrame:
 
 def _behavior_counts(stored: DataFrame, clean_responses: DataFrame) -> DataFrame:
     """A clean response takes the place of its snapshot and pack's stored facts, even if it has none."""
-    cells = readings(clean_responses, keep_empty=True).groupBy(*SNAPSHOT_KEY, *CELL_KEY)
-    landed = cells.agg(F.count_if("is_element").alias("elements")).groupBy(SNAPSHOT_KEY)
-    landed = landed.agg(F.sum("elements").alias("elements"), F.count_if(F.col("elements") > 0).alias("landed"))
+    landed = element_and_fact_counts(readings(clean_responses, keep_empty=True)).withColumnRenamed("facts", "landed")
     snapshots = landed.join(stored.groupBy(SNAPSHOT_KEY).agg(F.count("*").alias("stored")), SNAPSHOT_KEY, "full")
     return snapshots.groupBy("store_id").agg(
         F.count("landed").alias("snapshots"),

@@ -40,14 +40,10 @@ def snapshot_windows(responses: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def keep_earliest(triaged: DataFrame) -> DataFrame:
-    """The *kept* response of each snapshot and pack: the first usable one. Retries and reruns lose to it."""
-    return first_per_group(triaged.where(is_requested() & is_usable()), SNAPSHOT_KEY, ARRIVAL)
-
-
 def kept_responses(responses: DataFrame, stores: DataFrame) -> DataFrame:
-    """The kept responses with their parsed payloads."""
-    return keep_earliest(triage(with_snapshot(responses, stores)))
+    """The *kept* response of each snapshot and pack: the first usable one. Retries and reruns lose to it."""
+    usable = with_snapshot(triage(responses).where(is_usable()), stores).where(is_requested())
+    return first_per_group(usable, SNAPSHOT_KEY, ARRIVAL)
 
 
 def clean_responses(responses: DataFrame, stores: DataFrame) -> DataFrame:
@@ -57,12 +53,12 @@ def clean_responses(responses: DataFrame, stores: DataFrame) -> DataFrame:
 
 def describe_responses(responses: DataFrame, stores: DataFrame) -> DataFrame:
     """Every landed response, repeats included, with its verdict, its inspection and its snapshot."""
-    return with_snapshot(inspect(triage(responses)).drop("payload", "blocks"), stores)
+    return with_snapshot(inspect(triage(responses)).drop("body", "blocks"), stores)
 
 
-def manifests(described: DataFrame) -> DataFrame:
+def manifests(kept: DataFrame) -> DataFrame:
     """The audit record of each kept response, clean or not, beside its `body`."""
-    return keep_earliest(described).select(
+    return inspect(kept).select(
         *SNAPSHOT_KEY,
         "response_id",
         *_window_bounds(),

@@ -56,7 +56,7 @@ def snapshot_manifest(spark: SparkSession, input_dir: str, output_dir: str | Non
 
     Responses that the quality gate holds back get one too, so that a gap in the evidence can be explained.
     """
-    manifests = snapshots.with_outcome(snapshots.manifests(snapshots.describe_responses(*_inputs(spark, input_dir))))
+    manifests = snapshots.with_outcome(snapshots.manifests(snapshots.kept_responses(*_inputs(spark, input_dir))))
     written = Output(spark, output_dir)[layout.SNAPSHOT_MANIFESTS].replace(manifests.drop("body"))
     return written.drop("outcome", "dimensions", "run_id", "http_status", "fetched_at", "snapshot_date")
 

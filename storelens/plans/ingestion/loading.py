@@ -102,7 +102,7 @@ def store_snapshots(output: Output, headers: DataFrame, bodies: DataFrame, withd
     keys = headers.select(SNAPSHOT_KEY)
     if withdrawn is not None:
         keys = keys.union(withdrawn.select(SNAPSHOT_KEY))
-    long_rows = output[layout.METRIC_ROWS].replace(behavior.metric_rows(behavior.with_payload(spread(bodies))), keys)
+    long_rows = output[layout.METRIC_ROWS].replace(behavior.metric_rows(spread(bodies)), keys)
     fact_rows = facts.pivot_facts(behavior.stored_readings(long_rows))
     output[layout.BEHAVIOR_FACTS].replace(fact_rows.select(*facts.FACT_COLUMNS, F.lit(LANDED).alias("origin")), keys)
     output[layout.SNAPSHOTS].replace(headers, keys)
@@ -115,7 +115,7 @@ def load_responses(output: Output, responses: DataFrame, stores: DataFrame, skip
     wins: one that lands late takes over, and withdraws its predecessor's facts if it is not clean.
     """
     archive = output[layout.RESPONSE_BODIES]
-    kept = snapshots.manifests(snapshots.describe_responses(responses, stores))
+    kept = snapshots.manifests(snapshots.kept_responses(responses, stores))
     if archive.exists():
         kept = snapshots.unless_earlier_is_known(kept, archive.read_partitions_of(with_snapshot(responses, stores)))
     archived, _ = run_together(

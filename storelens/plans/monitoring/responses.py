@@ -23,7 +23,7 @@ def response_triage(spark: SparkSession, input_dir: str, output_dir: str | None
     retryable, since any other failure would recur and use up quota.
     """
     responses, has_failed = _responses(spark, input_dir), ~behavior.is_usable()
-    triaged = behavior.triage(responses).drop("payload").withColumn("body", F.when(has_failed, F.col("body")))
+    triaged = behavior.triage(responses).withColumn("body", F.when(has_failed, F.col("body")))
     triaged = cut_lineage(triaged.dropDuplicates(["response_id"]))
     refused = triaged.where(has_failed).select(*responses.columns, F.col("verdict").alias("reason"))
     Output(spark, output_dir)[layout.REFUSED_RESPONSES].replace(refused)

@@ -1,7 +1,7 @@
 """Decoding of behavior responses: a JSON array of metric blocks, each with a list of elements.
 
-Everything here works on one response at a time, without a shuffle, and suits streams as well. A body is
-parsed once into a variant, from which each job then takes only the fields it needs.
+Everything here works on one response at a time, without a shuffle, and suits streams as well. Triage only
+skims a body, so that just the responses which a job goes on to use are decoded in full.
 """
 
 from collections.abc import Sequence
@@ -14,12 +14,13 @@ from storelens.functions.columns import (
     all_that_apply,
     evaluate_once,
     first_that_applies,
+    given,
     is_true,
     list_or_empty,
     lookup,
     text_or_empty,
 )
-from storelens.functions.documents import document_as, parse_document
+from storelens.functions.documents import is_json, parse_as
 from storelens.functions.numbers import or_zero, readable_number
 from storelens.functions.text import canonical_url, device_class
 from storelens.packs import (
@@ -36,10 +37,29 @@ from storelens.packs import (
 USABLE = "usable"
 ERROR_BODY_BYTES = 200
 
+_MEASURED_FIELDS = sorted({measure.field for measure in MEASURES})
 
-def _blocks(element_type: str = "variant") -> Column:
+
+def _blocks(information_type: str) -> Column:
     """The body's blocks. Whatever has the wrong shape is null but keeps its position."""
-    return document_as("payload", f"array<struct<metricName: string, information: array<{element_type}>>>")
+    return parse_as("body", f"array<struct<metricName: string, information: {information_type}>>")
+
+
+def _blocks_of(dimensions: Sequence[Dimension], numbers: Sequence[str]) -> Column:
+    """The blocks, with just these dimensions and the texts of these numbers taken from each element."""
+    # A key that has a fallback is read as a variant, which alone tells a JSON null from an absent key.
+    types = {key: "string" if key == wanted.keys[-1] else "variant" for wanted in dimensions for key in wanted.keys}
+    fields = ", ".join(f"`{key}`: {kind}" for key, kind in (types | dict.fromkeys(numbers, "string")).items())
+    return _blocks(f"array<struct<{fields}>>")
+
+
+def _key_columns(dimension: Dimension) -> list[str]:
+    """Column names cannot tell 'Url' from 'URL', so the keys of a dimension are numbered instead."""
+    return [f"{dimension.column}_{position}" for position in range(len(dimension.keys))]
+
+
+def _field_columns(dimensions: Sequence[Dimension], numbers: Sequence[str]) -> list[str]:
+    return [*(name for dimension in dimensions for name in _key_columns(dimension)), *numbers]
 
 
 def _metric_name(block: Column) -> Column:
@@ -56,72 +76,73 @@ def is_usable() -> Column:
     return F.col("verdict") == USABLE
 
 
-def with_payload(responses: DataFrame) -> DataFrame:
-    """Parse bodies that are known to be usable, such as archived ones."""
-    return evaluate_once(responses, "payload", parse_document("body"))
-
-
 def triage(responses: DataFrame) -> DataFrame:
-    """Parse each body into `payload`, and add `verdict`, `retryable` and `error_text`.
+    """Add each response's `verdict`, whether it is `retryable`, and an `error_text` if it brought no answer.
 
     Only server and network faults are worth a retry; any other failure would just use up quota.
     """
     status = F.col("http_status")
     answered = is_true((status == 200) & (F.col("body") != ""))
-    parsed = evaluate_once(responses, "payload", parse_document(F.when(answered, F.col("body"))))
-    verdict = first_that_applies(
-        {
-            "http_failure": ~answered,
-            "invalid_json": F.col("payload").isNull(),
-            "invalid_payload": document_as("payload", "array<struct<>>").isNull(),
-        },
-        otherwise=USABLE,
-    )
+    rules = {
+        "http_failure": ~answered,
+        USABLE: parse_as("body", "array<struct<>>").isNotNull(),
+        "invalid_payload": is_json("body"),
+    }
     excerpt = F.substring(text_or_empty("body").cast("binary"), 1, ERROR_BODY_BYTES).cast("string")
     error_text = F.format_string("http_status=%d; body=%s", status, F.make_valid_utf8(excerpt))
-    return parsed.withColumns(
-        {"verdict": verdict, "retryable": status >= 500, "error_text": F.when(~answered, error_text)}
-    )
+    judged = evaluate_once(responses, "verdict", first_that_applies(rules, otherwise="invalid_json"))
+    return judged.withColumns({"retryable": status >= 500, "error_text": F.when(~answered, error_text)})
 
 
 def _sized_blocks() -> Column:
-    """Name and length of the blocks that list rows, by name and with each name's last block first."""
+    """Name and length of the blocks that list rows, by name and with each name's last block first.
 
-    def sized(block: Column, position: Column) -> Column:
-        received = document_as("payload", "string", F.format_string("[%d].information", position))
-        lists_rows = block.isNotNull() & (block["information"].isNotNull() | received.isNull())
+    Absent or null information is an empty list, while any other value is no list at all. Both decode to
+    null, so the rare body with such a block is read once more to tell them apart.
+    """
+
+    def sized(pair: Column, position: Column) -> Column:
+        block = pair["blocks"]
+        lists_rows = block.isNotNull() & (block["information"].isNotNull() | pair["received"].isNull())
         size = or_zero(F.array_size(block["information"])).cast("bigint")
         entry = F.struct(_metric_name(block).alias("name"), (-position).alias("age"), size.alias("size"))
         return F.when(lists_rows, entry)
 
-    return F.sort_array(F.array_compact(F.transform("blocks", sized)))
-
+    is_unclear = F.exists("blocks", lambda block: block["information"].isNull())
+    received = list_or_empty(F.when(is_unclear, _blocks("string")["information"])).alias("received")
+    return F.sort_array(F.array_compact(F.transform(F.arrays_zip("blocks", received), sized)))
 
-def _is_observed(dimension: Dimension) -> Column:
-    """Whether any element has a key of the dimension. The very first element usually settles it."""
 
-    def has_key(element: Column) -> Column:
-        return F.coalesce(*[F.try_variant_get(element, f"$['{key}']", "variant") for key in dimension.keys]).isNotNull()
-
-    return F.exists("blocks", lambda block: F.exists(block["information"], has_key))
+def _element_keys() -> Column:
+    """The keys of all elements of a usable response, with repeats."""
+    elements = F.array_compact(F.flatten(F.array_compact(_blocks("array<map<string, string>>")["information"])))
+    return F.flatten(F.transform(elements, lambda element: F.map_keys(element)))
 
 
 def _missing_dimensions() -> Column:
+    """The very first element nearly always has every requested dimension. If not, all keys are looked at."""
     requested = lookup(PACKS, "query_pack")
-    observed = {
-        dimension.name: F.array_contains(requested, dimension.name) & _is_observed(dimension)
-        for dimension in CELL_DIMENSIONS
-    }
-    return F.array_except(requested, all_that_apply(observed))
+    fields = ", ".join(f"{name}: string" for name in _field_columns(CELL_DIMENSIONS, _MEASURED_FIELDS))
+
+    def lacking_in_element(element: Column) -> Column:
+        values = {d.name: F.coalesce(*[element[name] for name in _key_columns(d)]).isNotNull() for d in CELL_DIMENSIONS}
+        return F.array_except(requested, all_that_apply(values))
+
+    def lacking_in_keys(keys: Column) -> Column:
+        dimension_of_key = {key: dimension.name for dimension in CELL_DIMENSIONS for key in dimension.keys}
+        return F.array_except(requested, F.transform(keys, lambda key: lookup(dimension_of_key, key)))
+
+    def confirmed(doubtful: Column) -> Column:
+        return F.when(F.array_size(doubtful) > 0, lacking_in_keys(_element_keys())).otherwise(doubtful)
+
+    first_element = F.get(F.get("blocks", 0)["information"], 0).try_cast(f"struct<{fields}>")
+    return given(given(first_element, lacking_in_element), confirmed)
 
 
 def unknown_keys() -> Column:
-    """The keys of a parsed response's elements that stand for no dimension and no number, in order."""
+    """The keys of a usable response's elements that stand for no dimension and no number, in order."""
     known = [*NUMERIC_FIELDS, *(key for dimension in DIMENSIONS for key in dimension.keys)]
-    # Asking for values of an empty type spares their conversion, as only the keys matter here.
-    objects = F.array_compact(F.flatten(F.array_compact(_blocks("map<string, struct<>>")["information"])))
-    key_lists = F.transform(objects, lambda element: F.map_keys(element))
-    return F.sort_array(F.array_except(F.flatten(key_lists), F.lit(known)))
+    return F.sort_array(F.array_except(_element_keys(), F.lit(known)))
 
 
 def inspect(triaged: DataFrame) -> DataFrame:
@@ -136,7 +157,7 @@ def inspect(triaged: DataFrame) -> DataFrame:
         return ~entry["name"].eqNullSafe(F.get(sized, position - 1)["name"])
 
     return (
-        evaluate_once(triaged, "blocks", _blocks())
+        evaluate_once(triaged, "blocks", _blocks_of(CELL_DIMENSIONS, _MEASURED_FIELDS))
         .transform(evaluate_once, "sized_blocks", _sized_blocks())
         .withColumn("metrics", F.filter(sized, is_last_of_name))
         .withColumns(
@@ -179,60 +200,48 @@ def _first_present(columns: Sequence[str]) -> Column:
 
 def _with_fields(rows: DataFrame, item: Column, dimensions: Sequence[Dimension], numbers: Sequence[str]) -> DataFrame:
     """Add whether an item `is_element`, a column per dimension, and the text of each of `numbers`."""
-    # A key that has a fallback is read as a variant, which alone tells a JSON null from an absent key.
-    types = {key: "string" if key == wanted.keys[-1] else "variant" for wanted in dimensions for key in wanted.keys}
-    schema = ", ".join(f"`{key}`: {kind}" for key, kind in (types | dict.fromkeys(numbers, "string")).items())
-    # Column names cannot tell 'Url' from 'URL', so the keys of a dimension are numbered instead.
-    numbered = {wanted.column: [f"{wanted.column}_{n}" for n in range(len(wanted.keys))] for wanted in dimensions}
-    names = [*(name for names in numbered.values() for name in names), *numbers]
-    return (
-        evaluate_once(rows, "fields", item.try_cast(f"struct<{schema}>"))
-        .select("*", F.col("fields").isNotNull().alias("is_element"), F.inline(F.array("fields")).alias(*names))
-        .withColumns({column: _first_present(names) for column, names in numbered.items()})
-    )
+    fields = F.inline(F.array(item)).alias(*_field_columns(dimensions, numbers))
+    values = {dimension.column: _first_present(_key_columns(dimension)) for dimension in dimensions}
+    return rows.select("*", item.isNotNull().alias("is_element"), fields).withColumns(values)
 
 
-def _with_cell(rows: DataFrame) -> DataFrame:
+def with_cell(rows: DataFrame) -> DataFrame:
+    """Add the `canonical_url` and `device` under which the spellings as received count."""
     return rows.withColumns({"canonical_url": canonical_url("raw_url"), "device": device_class("raw_device")})
 
 
-def dimension_values(parsed: DataFrame, dimension: Dimension) -> DataFrame:
+def dimension_values(usable: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per element, with just one dimension decoded."""
-    return _with_fields(_explode_blocks(parsed, _blocks()), F.col("item"), [dimension], []).where("is_element")
+    items = _explode_blocks(usable, _blocks_of([dimension], []))
+    return _with_fields(items, F.col("item"), [dimension], []).where("is_element")
 
 
 def readings(inspected: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per element: its position, its cell, and the one `value` that it gives its metric's measure.
+    """One row per element: its position, its dimensions, and the one `value` that it gives its metric's measure.
 
     With `keep_empty` there are also rows that are no element, so that no response disappears.
     """
-    fields = sorted({measure.field for measure in MEASURES})
-    rows = _with_fields(_explode_blocks(inspected, F.col("blocks")), F.col("item"), CELL_DIMENSIONS, fields)
+    rows = _with_fields(_explode_blocks(inspected, F.col("blocks")), F.col("item"), CELL_DIMENSIONS, _MEASURED_FIELDS)
     texts = [F.when(F.col("metric_name") == measure.metric, F.col(measure.field)) for measure in MEASURES]
     rows = rows.withColumn("value", F.coalesce(*texts)).withColumn("value", readable_number("value"))
-    return _with_cell(rows if keep_empty else rows.where("is_element"))
+    return rows if keep_empty else rows.where("is_element")
 
 
 def _blocks_with_texts() -> Column:
-    """The blocks with each item as its `parsed` value and its JSON `text`, which may be null.
-
-    Cutting texts out of the body keeps their key order and is several times faster than printing
-    variants. It fails only on the rare body that has a block which is no object.
-    """
+    """The blocks with each item as its `fields` and as the JSON `text` that the body has for it."""
 
     def paired(block: Column, texts: Column) -> Column:
-        items = F.arrays_zip(block["information"].alias("parsed"), list_or_empty(texts).alias("text"))
+        items = F.arrays_zip(block["information"].alias("fields"), texts["information"].alias("text"))
         return F.struct(block["metricName"].alias("metricName"), items.alias("information"))
 
-    texts = F.from_json("body", "array<struct<information: array<string>>>")["information"]
-    return F.zip_with(_blocks(), list_or_empty(texts), paired)
+    return F.zip_with(_blocks_of(DIMENSIONS, NUMERIC_FIELDS), _blocks("array<string>"), paired)
 
 
-def metric_rows(parsed: DataFrame) -> DataFrame:
+def metric_rows(usable: DataFrame) -> DataFrame:
     """The long form for storage: each element with its parsed numbers and, unknown keys included, its JSON."""
-    fields = sorted(NUMERIC_FIELDS)
-    rows = _with_fields(_explode_blocks(parsed, _blocks_with_texts()), F.col("item.parsed"), DIMENSIONS, fields)
-    rows = _with_cell(rows.where("is_element")).withColumn("numbers", F.array(*map(readable_number, fields)))
+    items, fields = _explode_blocks(usable, _blocks_with_texts()), sorted(NUMERIC_FIELDS)
+    rows = _with_fields(items, F.col("item.fields"), DIMENSIONS, NUMERIC_FIELDS).where("is_element")
+    rows = with_cell(rows).withColumn("numbers", F.array(*map(readable_number, fields)))
     return rows.select(
         "response_id",
         "block_index",
@@ -252,7 +261,7 @@ def metric_rows(parsed: DataFrame) -> DataFrame:
         "browser",
         F.filter(F.lit(fields), lambda _, position: F.get("numbers", position).isNotNull()).alias("numeric_names"),
         F.array_compact("numbers").alias("numeric_values"),
-        F.coalesce("item.text", F.to_json("item.parsed")).alias("raw_json"),
+        F.col("item.text").alias("raw_json"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storelens.feeds import RUN_KEY
 from storelens.functions.columns import evaluate_once, list_or_empty
 from storelens.functions.dates import iso_instant
-from storelens.functions.documents import document_as, parse_document
+from storelens.functions.documents import parse_as
 from storelens.functions.numbers import or_zero, readable_number
 
 PAGE_KEY = [*RUN_KEY, "page_no"]
@@ -63,7 +63,7 @@ def decode_pages(pages: DataFrame, fields: Sequence[str] = tuple(ORDER_FIELDS))
         return F.struct(iso_instant(node["createdAt"]).alias("created_at"), *values)
 
     body = F.when(F.col("http_status") == 200, F.col("body"))
-    parsed = evaluate_once(pages, "page", document_as(parse_document(body), _page_schema(fields)))
+    parsed = evaluate_once(pages, "page", parse_as(body, _page_schema(fields)))
     parsed = parsed.withColumn("listed", F.transform(list_or_empty("page.data.orders.edges"), order))
     is_sound = (
         F.col("page").isNotNull()

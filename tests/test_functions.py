@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storelens.functions import dates, labels, text
-from storelens.functions.documents import parse_document
+from storelens.functions.documents import is_json, parse_as
 from storelens.functions.numbers import readable_number
 from tests.landing import instant
 
@@ -86,18 +86,34 @@ def test_local_dates_observe_daylight_saving(check):
     check(lambda value: dates.local_date(dates.iso_instant(value), F.lit("America/Los_Angeles")), expected)
 
 
-def test_a_document_is_valid_only_as_a_whole(check):
-    def is_json(candidate: str) -> bool:
-        try:
-            json.loads(candidate)
-        except ValueError:
-            return False
-        return True
-
-    # Deliberately corrupted text, made up for the test.
+def json_type(candidate: str) -> type | None:
+    try:
+        return type(json.loads(candidate, parse_constant=int))
+    except ValueError:
+        return None
+
+
+def nearly_json() -> list[str]:
+    """Deliberately corrupted text, made up for the tests."""
     texts = ['{"a":1}{"a":2}', "[1] junk", "1,2", "1],[2", "{'a':1}", "[1,]", " ", "null", ' {"a": [1]} ']
-    texts += generated(["[", "]", "{", "}", ",", '"a":', "1", '"x"', " "], 3000, 6)
-    check(lambda value: parse_document(value).isNotNull(), {candidate: is_json(candidate) for candidate in texts})
+    texts += ['[],"a":[]', '[]},"a":{"a":[]', "[]}}", "[{'a':1}]", '[{"a":NaN}]', '[{"a":01}]', '""', "[{}]/**/"]
+    texts += ['[{"a":"\t"}]', r'[{"a":"\q"}]', '[{"a":[1}]]', '[{"a":tru}]', '[{"a":1.}]', "\ufeff[]"]
+    return texts + generated(["[", "]", "{", "}", ",", '"a":', "1", '"x"', " "], 3000, 6)
+
+
+def test_a_document_is_valid_only_as_a_whole(check):
+    check(is_json, {candidate: json_type(candidate) is not None for candidate in nearly_json()})
+
+
+@pytest.mark.parametrize(("schema", "kind"), [("array<struct<>>", list), ("struct<a: int>", dict)])
+def test_only_a_whole_document_of_the_declared_kind_is_parsed(check, schema, kind):
+    expected = {candidate: json_type(candidate) is kind for candidate in nearly_json()}
+    check(lambda value: parse_as(value, schema).isNotNull(), expected)
+
+
+def test_a_part_of_the_wrong_shape_costs_none_of_its_neighbours(check):
+    expected = {'[{"a":1},{"a":2}]': [1, 2], '[{"a":1},7,"x",null,{"a":[]},{"a":2}]': [1, None, None, None, None, 2]}
+    check(lambda value: parse_as(value, "array<struct<a: int>>")["a"], expected)
 
 
 @pytest.mark.parametrize(
