@@ -21,6 +21,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     settings = {"required": True} if required else {"default": parameter.default, "help": "default: %(default)s"}
     if get_origin(kind) is Literal:
         parser.add_argument(flag, choices=get_args(kind), **settings)
+    elif kind is bool:
+        parser.add_argument(flag, action=argparse.BooleanOptionalAction, **settings)
     elif converter := _CONVERTERS.get(next(iter(get_args(kind)), kind)):
         parser.add_argument(flag, type=converter, **settings)
 

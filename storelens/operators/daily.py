@@ -130,6 +130,12 @@ def daily_rows(parts: Iterable[DataFrame], feed_runs: DataFrame) -> DataFrame:
     return days.withColumn("status", F.when(all_zero, "valid_zero").otherwise("complete"))
 
 
+def with_all_measures(daily: DataFrame) -> DataFrame:
+    """Daily rows in the one layout that fits every feed; the measures of other feeds are null."""
+    absent = {name: F.lit(None).cast("double") for name in FEED_OF_MEASURE if name not in daily.columns}
+    return daily.withColumns(absent).select(*FETCH_KEY, "metric_date", "status", *FEED_OF_MEASURE)
+
+
 def latest_days(daily: DataFrame) -> DataFrame:
     """For each store, feed and date, the row of the greatest run, whenever that run landed."""
     return top_per_group(daily, DAY_KEY, [F.desc("run_id")], 1, "recency").drop("recency")

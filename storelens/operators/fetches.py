@@ -34,6 +34,11 @@ def is_good() -> Column:
     return F.col("failure").isNull()
 
 
+def is_spoiled() -> Column:
+    """Whether a judged fetch is known to be incomplete, and does not merely lack pages or settings."""
+    return F.col("failure").isin(BROKEN_FETCH, UNSOUND_PAGE)
+
+
 def judge_report_fetches(feed_runs: DataFrame, feed: Feed) -> DataFrame:
     """The listed fetches of a traffic, search or ad feed with their `failure`, null for a good one."""
     listed = feed_runs.where(F.col("feed") == feed.name)

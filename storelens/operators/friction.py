@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from storelens.functions.columns import all_that_apply, first_that_applies, list_or_empty, lookup, named
 from storelens.functions.dates import id_date
-from storelens.functions.labels import number_label, percent_label
+from storelens.functions.labels import fill, number_label, percent_label
 from storelens.functions.numbers import or_zero, ratio, total
 from storelens.joins import broadcast_if_few
 from storelens.operators.ranking import top_per_group
 from storelens.packs import CAMPAIGN_PACK, COUNT_COLUMNS, COUNTRY_PACK, OVERALL_PACK, PAGE_PACK
+from storelens.wording import ENGLISH, Language, phrases
 
 # Each kind of friction event and the name of its rate.
 RATES = {
@@ -45,15 +46,6 @@ CANDIDATE_EVENTS = {
     "dead_clicks": ("Dead Click", "P2"),
     "rage_clicks": ("Rage Click", "P2"),
 }
-CANDIDATE_INFERENCE = (
-    "Something on this page may look usable without being so. "
-    "This is a hypothesis for a person to check, not an established cause."
-)
-CANDIDATE_ACTION = (
-    "Filter recordings and click maps by this page, device and channel, "
-    "and look for errors in the browser console."
-)
-CANDIDATE_METRIC = "This friction rate, together with the add-to-cart and checkout rates."
 
 TOP_PAGES = 10
 HIGH_CONFIDENCE_SESSIONS = 100
@@ -173,7 +165,7 @@ def top_pages(week_facts: DataFrame, limit: int = TOP_PAGES) -> DataFrame:
     return ranked.select("store_id", "page_rank", *SLICE, F.col("score").cast("double"), *figures)
 
 
-def with_candidate(pages: DataFrame) -> DataFrame:
+def with_candidate(pages: DataFrame, language: Language = ENGLISH) -> DataFrame:
     """Add to each top page the experiment `candidate` for its highest rate, null if it has no friction."""
     options = [
         F.struct(
@@ -185,14 +177,15 @@ def with_candidate(pages: DataFrame) -> DataFrame:
         )
         for position, (name, (label, priority)) in enumerate(CANDIDATE_EVENTS.items())
     ]
-    fact = F.format_string(
-        "%s on %s via %s had %s sessions, and its %s rate was %s.",
-        "canonical_url",
-        "device",
-        F.coalesce(F.nullif("channel", F.lit("")), F.lit("an unnamed channel")),
-        number_label("sessions"),
-        "worst.label",
-        percent_label("worst.events", "sessions"),
+    words = phrases(language)["candidate"]
+    fact = fill(
+        words["fact"],
+        page=F.col("canonical_url"),
+        device=F.col("device"),
+        channel=F.coalesce(F.nullif("channel", F.lit("")), F.lit(words["unnamed_channel"])),
+        sessions=number_label("sessions"),
+        friction=F.col("worst.label"),
+        rate=percent_label("worst.events", "sessions"),
     )
     columns = {
         "friction": F.col("worst.label"),
@@ -200,9 +193,7 @@ def with_candidate(pages: DataFrame) -> DataFrame:
         "priority": F.col("worst.priority"),
         "confidence": F.when(F.col("sessions") >= HIGH_CONFIDENCE_SESSIONS, "high").otherwise("medium"),
         "fact": fact,
-        "inference": F.lit(CANDIDATE_INFERENCE),
-        "validation_action": F.lit(CANDIDATE_ACTION),
-        "key_metric": F.lit(CANDIDATE_METRIC),
+        **{name: F.lit(words[name]) for name in ("inference", "validation_action", "key_metric")},
     }
     candidate = F.when(F.col("worst.rate") > 0, F.struct("page_rank", *SLICE, "sessions", *named(columns)))
     return pages.withColumn("worst", F.greatest(*options)).withColumn("candidate", candidate).drop("worst")

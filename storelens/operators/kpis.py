@@ -28,6 +28,8 @@ from storelens.operators.daily import unpack_measures
 from storelens.operators.ranking import number_within_groups
 from storelens.session import cut_lineage
 
+WEEKS = ["current", "previous"]
+
 SUMS = [
     "revenue",
     "orders",
@@ -119,9 +121,8 @@ def side_by_side(weeks: DataFrame) -> DataFrame:
     def of(period: str, value: Column) -> Column:
         return F.any_value(F.when(F.col("period") == period, value), True)
 
-    periods = ["current", "previous"]
-    bounds = [of(p, F.col(f"period_{end}")).alias(f"{p}_{end}") for p in periods for end in ("start", "end")]
-    figures = [of(period, F.struct(*SUMS, *RATIOS)).alias(period) for period in periods]
+    bounds = [of(p, F.col(f"period_{end}")).alias(f"{p}_{end}") for p in WEEKS for end in ("start", "end")]
+    figures = [of(period, F.struct(*SUMS, *RATIOS)).alias(period) for period in WEEKS]
     return weeks.groupBy("store_id").agg(F.struct(*bounds).alias("window"), *figures)
 
 
@@ -130,8 +131,8 @@ def funnel_comparison(compared: DataFrame) -> DataFrame:
 
     def stage(number: int, name: str, rate: str | None) -> Column:
         columns = {"stage_no": F.lit(number), "stage": F.lit(name)}
-        columns |= {f"{week}_count": F.col(week)[name] for week in ("current", "previous")}
-        for week in ("current", "previous"):
+        columns |= {f"{week}_count": F.col(week)[name] for week in WEEKS}
+        for week in WEEKS:
             columns[f"{week}_rate"] = F.col(week)[rate] if rate else F.lit(None).cast("double")
         return F.struct(*named(columns))
 

@@ -10,8 +10,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.feeds import DAY_KEY, FEEDS, ORDERS, Feed
+from storelens.feeds import DAY_KEY, FEEDS, FETCH_KEY, ORDERS, Feed
+from storelens.joins import broadcast_if_few
 from storelens.operators import daily, facts, landed, snapshots
+from storelens.operators.fetches import is_spoiled, range_dates
 from storelens.operators.landed import LandedFeed
 from storelens.packs import SNAPSHOT_KEY
 from storelens.session import cut_lineage, run_together, spread
@@ -74,10 +76,24 @@ def upsert_days(output: Output, incoming: DataFrame) -> None:
     table.replace(incoming.withColumn("origin", F.lit(LANDED)))
 
 
+def withdraw_days(output: Output, spoiled: DataFrame) -> None:
+    """Take back the days of fetches that looked good when they were loaded, and have since proved not to be.
+
+    Such a day falls back on the newest run that is still staged for it, and is uncovered if there is none.
+    """
+    table, widest = output[layout.DAILY_METRICS], max(FEEDS, key=lambda feed: feed.lookback_days)
+    asked = spoiled.select(F.explode(range_dates(widest)).alias("metric_date"))
+    loaded = table.read_partitions_of(asked).where(F.col("origin") == LANDED)
+    withdrawn = cut_lineage(loaded.join(broadcast_if_few(spoiled), FETCH_KEY, "left_semi").select(DAY_KEY))
+    if not withdrawn.isEmpty():
+        remaining = output[layout.STAGED_DAILY_ROWS].read().join(broadcast_if_few(withdrawn), DAY_KEY, "left_semi")
+        table.replace(incoming_days(remaining).withColumn("origin", F.lit(LANDED)), keys=withdrawn)
+
+
 def load_feeds(
     output: Output, feeds: Sequence[LandedFeed], feed_runs: DataFrame, more_manifests: DataFrame | None = None
 ) -> DataFrame:
-    """Archive the feeds' rows and manifests, then upsert their days. Returns the manifests as read back."""
+    """Archive the feeds' rows and manifests, then stage and upsert their days. Returns the manifests as read back."""
 
     def summarise() -> tuple[DataFrame, DataFrame]:
         days = cut_lineage(daily.daily_rows([feed.parts for feed in feeds], feed_runs))
@@ -88,7 +104,17 @@ def load_feeds(
 
     archives = [partial(archive_rows, output, feed) for feed in feeds]
     (daily_rows, written_manifests), *_ = run_together(output.spark, summarise, *archives)
-    upsert_days(output, daily.pack_measures(daily.latest_days(daily_rows)))
+    staged, spoiled = output[layout.STAGED_DAILY_ROWS], None
+    if staged.exists():
+        spoiled = cut_lineage(written_manifests.where(is_spoiled()).select(FETCH_KEY))
+    _, incoming = run_together(
+        output.spark,
+        partial(staged.replace, daily.with_all_measures(daily_rows), keys=spoiled),
+        partial(incoming_days, daily_rows),
+    )
+    upsert_days(output, incoming)
+    if spoiled is not None:
+        withdraw_days(output, spoiled)
     return written_manifests
 
 

@@ -1,7 +1,7 @@
 """The request ledger and the daily quota.
 
-The first job that appends copies the ledger into the output folder. From then on that copy is the
-ledger of record there, so a rerun sees its own earlier entries and adds none twice.
+The jobs that append never touch the collector's ledger. They keep a ledger of record in the output folder,
+which takes in the newly landed lines on every run. A rerun sees its own earlier entries and adds none twice.
 """
 
 from functools import partial
@@ -30,8 +30,13 @@ def _lines(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _lines_of_record(output: Output, input_dir: str) -> DataFrame:
-    copy = output[layout.LEDGER]
-    return copy.read() if copy.exists() else copy.overwrite(_lines(output.spark, input_dir))
+    """Bring the ledger of record up to date, unless the input is itself such a ledger, and read it."""
+    record, landed = output[layout.LEDGER], _lines(output.spark, input_dir)
+    if not record.exists():
+        return record.overwrite(ledger.as_record(landed))
+    if "is_own" not in landed.columns:
+        record.append(ledger.unrecorded_lines(landed, record.read()))
+    return record.read()
 
 
 def ledger_scan(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -62,16 +67,20 @@ def quota_usage(spark: SparkSession, input_dir: str, quota: int = ledger.DAILY_Q
 
 
 def quota_eligibility(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, quota: int = ledger.DAILY_QUOTA
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    quota: int = ledger.DAILY_QUOTA,
+    allow_retry: bool = True,
 ) -> DataFrame:
     """Decide which missing or failed requests the quota still allows, and reserve them in the ledger.
 
     Returns a decision for all four packs of each snapshot in the ledger: `reserved`, `over_quota` or `skipped`.
-    A failed request gets one retry, and earlier snapshots and packs go first.
+    A failed request gets one retry if `allow_retry`, and earlier snapshots and packs go first.
     """
     output = Output(spark, output_dir)
     lines = _lines_of_record(output, input_dir)
-    decisions = cut_lineage(ledger.admit_requests(cut_lineage(ledger.latest_entries(lines)), quota))
+    decisions = cut_lineage(ledger.admit_requests(cut_lineage(ledger.latest_entries(lines)), quota, allow_retry))
     output[layout.LEDGER].append(ledger.next_lines(ledger.reservation_entries(decisions), lines))
     return decisions
 

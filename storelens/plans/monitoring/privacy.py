@@ -10,6 +10,7 @@ from storelens.sinks import layout
 from storelens.sinks.documents import write_files
 from storelens.sinks.layout import Output
 from storelens.sources.tables import read_table, read_tables
+from storelens.wording import ENGLISH, Language
 
 
 def _plans(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -31,7 +32,11 @@ def tracking_plan_audit(spark: SparkSession, input_dir: str, output_dir: str | N
 
 
 def tracking_audit_documents(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, tracker: str = "window.track"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    tracker: str = "window.track",
+    language: Language = ENGLISH,
 ) -> DataFrame:
     """Write each plan's audit as Markdown, and its accepted events and tags as JavaScript to review.
 
@@ -39,7 +44,7 @@ def tracking_audit_documents(
     """
     plans = _plans(spark, input_dir)
     snippets = rendering.snippet_files(tracking.accepted_items(plans), tracker)
-    files = rendering.audit_files(tracking.audit_plans(plans)).union(snippets)
+    files = rendering.audit_files(tracking.audit_plans(plans), language).union(snippets)
     written = write_files(files, Output(spark, output_dir).documents)
     return written.select("store_id", "document_type", "path", "content")
 

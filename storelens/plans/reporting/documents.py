@@ -5,46 +5,40 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators import alerts, coverage, narrative, rendering, reports
-from storelens.operators.narrative import ChatEndpoint, LanguageModel
-from storelens.session import cut_lineage, run_together
+from storelens.operators import alerts, coverage, rendering, reports
+from storelens.operators.narrative import LanguageModel
+from storelens.plans.reporting.publishing import configured_model, write_narratives, write_weekly_reports
+from storelens.session import run_together
 from storelens.sinks import layout
 from storelens.sinks.documents import write_files
 from storelens.sinks.layout import Output
 from storelens.sources.tables import read_tables
+from storelens.wording import ENGLISH, Language
 
-MODEL_URL, MODEL_NAME = "spark.storelens.model.url", "spark.storelens.model.name"
 
-
-def write_weekly_reports(
-    output: Output, stores: DataFrame, metrics: DataFrame, facts: DataFrame, windows: DataFrame
-) -> DataFrame:
-    """Write the report of each store with a window and the gaps of the others; return the reports as read back."""
-    _, documents = run_together(
-        output.spark,
-        lambda: output[layout.COVERAGE_GAPS].overwrite(coverage.coverage_gaps(metrics, stores, windows)),
-        lambda: output[layout.WEEKLY_REPORTS].replace(reports.weekly_documents(metrics, facts, windows)),
-    )
-    return documents
-
-
-def _weekly_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+def _weekly_documents(spark: SparkSession, input_dir: str, language: Language) -> DataFrame:
     metrics, facts = read_tables(spark, input_dir, "stored_metrics", "stored_facts")
-    return reports.weekly_documents(metrics, facts, coverage.report_windows(metrics))
+    return reports.weekly_documents(metrics, facts, coverage.report_windows(metrics), language)
 
 
-def weekly_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def weekly_report(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, language: Language = ENGLISH
+) -> DataFrame:
     """Write each store's weekly conversion report as a JSON document, and return their headlines.
 
     A store without 14 fully covered dates gets a list of its gaps instead of a partial report.
     """
     stores, metrics, facts = read_tables(spark, input_dir, "stores", "stored_metrics", "stored_facts")
-    written = write_weekly_reports(Output(spark, output_dir), stores, metrics, facts, coverage.report_windows(metrics))
-    return reports.headlines(written)
+    output, windows = Output(spark, output_dir), coverage.report_windows(metrics)
+    return reports.headlines(write_weekly_reports(output, stores, metrics, facts, windows, language))
 
 
 def daily_alert_report(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, severe_rate: float = alerts.SEVERE_RATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    severe_rate: float = alerts.SEVERE_RATE,
+    language: Language = ENGLISH,
 ) -> DataFrame:
     """Write each store's data-health and severe-friction alert for every date that the facts span.
 
@@ -52,7 +46,7 @@ def daily_alert_report(
     gets an alert too, which says that there is no evidence, so silence never passes for health.
     """
     stores, facts = read_tables(spark, input_dir, "stores", "stored_facts")
-    documents = alerts.alert_documents(facts, stores, *alerts.snapshot_date_range(facts), severe_rate)
+    documents = alerts.alert_documents(facts, stores, *alerts.snapshot_date_range(facts), severe_rate, language)
     written = Output(spark, output_dir)[layout.DAILY_ALERTS].replace(documents)
     return written.select(
         "store_id",
@@ -63,13 +57,15 @@ def daily_alert_report(
     )
 
 
-def analysis_context_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def analysis_context_export(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, language: Language = ENGLISH
+) -> DataFrame:
     """Write each weekly report's non-personal evidence as a JSON document for a narrative writer.
 
     A document holds both weeks' figures, the friction evidence, the candidates, and the rule to claim no
     causes. Returns one row per store, with the document and a few values read back from it.
     """
-    contexts = reports.analysis_contexts(_weekly_documents(spark, input_dir))
+    contexts = reports.analysis_contexts(_weekly_documents(spark, input_dir, language))
     return reports.context_overview(Output(spark, output_dir)[layout.ANALYSIS_CONTEXTS].replace(contexts))
 
 
@@ -79,6 +75,7 @@ def report_documents(
     output_dir: str | None = None,
     alert_date: date | None = None,
     severe_rate: float = alerts.SEVERE_RATE,
+    language: Language = ENGLISH,
 ) -> DataFrame:
     """Write each store's weekly report as Markdown and HTML files, and its daily alert as Markdown.
 
@@ -89,18 +86,23 @@ def report_documents(
 
     def write_alerts() -> DataFrame:
         day = alert_date or alerts.snapshot_date_range(facts)[1]
-        documents = alerts.alert_documents(facts, stores, day, day, severe_rate)
-        return write_files(rendering.alert_files(documents, stores), folder)
+        documents = alerts.alert_documents(facts, stores, day, day, severe_rate, language)
+        return write_files(rendering.alert_files(documents, stores, language), folder)
 
     def write_reports() -> DataFrame:
-        return write_files(rendering.weekly_files(_weekly_documents(spark, input_dir), stores), folder)
+        documents = _weekly_documents(spark, input_dir, language)
+        return write_files(rendering.weekly_files(documents, stores, language), folder)
 
     weekly, daily = run_together(spark, write_reports, write_alerts)
     return weekly.union(daily).select("store_id", "document_type", "path", "content")
 
 
 def weekly_narrative(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, model: LanguageModel | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    model: LanguageModel | None = None,
+    language: Language = ENGLISH,
 ) -> DataFrame:
     """Have a language model write about each store's weekly evidence; reports never depend on it.
 
@@ -108,18 +110,6 @@ def weekly_narrative(
     settings `spark.storelens.model.url` and `.name`; without these, every status is `disabled`. A rerun
     asks again only where the evidence has changed or no narrative came back.
     """
-    if model is None and (url := spark.conf.get(MODEL_URL, None)):
-        model = ChatEndpoint(url, spark.conf.get(MODEL_NAME))
-    output = Output(spark, output_dir)
-    table = output[layout.NARRATIVES]
-    requests = open_requests = narrative.prompts(reports.analysis_contexts(_weekly_documents(spark, input_dir)))
-    if is_rerun := table.exists():
-        requests = cut_lineage(requests)
-        answered = table.read_partitions_of(requests).where(F.col("status") == narrative.GENERATED)
-        open_requests = requests.join(answered, requests.columns, "left_anti")
-    narratives = table.replace(narrative.narrate(open_requests, model))
-    if is_rerun:
-        narratives = table.read_partitions_of(requests).join(requests, table.spec.key, "left_semi")
-    if model is not None:
-        write_files(rendering.narrative_files(narratives), output.documents)
+    contexts = reports.analysis_contexts(_weekly_documents(spark, input_dir, language))
+    narratives = write_narratives(Output(spark, output_dir), contexts, model or configured_model(spark), language)
     return narratives.select("store_id", "current_end", "status", "narrative", "prompt")

@@ -27,6 +27,12 @@ def test_options_follow_the_parameters_of_the_job():
     assert (options.input_dir, options.first_date, options.last_date) == ("in", date(2026, 7, 1), None)
 
 
+def test_a_flag_can_be_switched_off():
+    arguments = ["quota_eligibility", "--input-dir", "in", "--output-dir", "out"]
+    assert cli.build_parser().parse_args(arguments).allow_retry
+    assert not cli.build_parser().parse_args([*arguments, "--no-allow-retry"]).allow_retry
+
+
 def test_a_scheduled_run_must_name_its_date_and_its_output(capsys):
     with pytest.raises(SystemExit):
         cli.main(["daily_ingestion_run", "--input-dir", "in"])

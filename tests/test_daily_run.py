@@ -1,8 +1,11 @@
 """The daily run from end to end."""
 
+from pathlib import Path
+
 import pytest
 
 from storelens.plans.ingestion.daily_run import daily_ingestion_run
+from storelens.plans.reporting import publishing
 from storelens.plans.reporting.kpis import weekly_kpis
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
@@ -87,6 +90,19 @@ def test_reports_come_from_the_updated_warehouse(spark, finished):
     assert (1, "current", 40) in rows_of(weekly_kpis(spark, output.folder), "store_id", "period", "sessions")
 
 
+def test_a_run_can_leave_documents_and_narratives_in_chinese(spark, landed, output_dir, monkeypatch):
+    # This stand-in for a model answers with the first line of its prompt.
+    monkeypatch.setattr(publishing, "configured_model", lambda _: lambda prompt: prompt.splitlines()[0])
+    daily_ingestion_run(spark, landed, output_dir, TODAY, language="zh", with_documents=True)
+    files = {file.name: file.read_text("utf-8") for file in Path(output_dir, "documents/store_id=1").iterdir()}
+    for suffix in ("md", "html"):
+        report = files[f"weekly_report_2026-07-08_to_2026-07-14.{suffix}"]
+        assert "对比周期：2026-07-01 至 2026-07-07" in report and "销售额 80.00 USD" in report
+    assert "出错点击的比率为 20.00%" in files["daily_alert_2026-07-15.md"]
+    assert files["weekly_narrative_to_2026-07-14.md"].startswith("请用中文")
+    assert rows_of(Output(spark, output_dir)[layout.ANALYSIS_CONTEXTS].read(), "store_id") == [(1,)]
+
+
 def test_a_stopped_run_is_completed_without_loss_or_doubling(spark, landed, finished, output_dir):
     undisturbed, outcomes = finished
     with stopped_before(layout.WEEKLY_REPORTS):

@@ -2,6 +2,7 @@
 
 import io
 import json
+import re
 from pathlib import Path
 from unittest.mock import patch
 
@@ -11,6 +12,7 @@ from storelens.operators.narrative import ChatEndpoint
 from storelens.plans.reporting import coverage, documents, friction
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
+from storelens.wording import ENGLISH, LANGUAGES, phrases
 from tests.comparing import rows_of
 from tests.landing import covered_days, fact, store
 
@@ -73,6 +75,14 @@ def test_rendered_documents_state_the_figures_and_escape_feed_text(spark, wareho
     assert "no evidence" in files["store_id=3/daily_alert_2026-07-14.md"]
 
 
+def test_every_language_has_every_phrase_with_the_same_placeholders():
+    def outline(language) -> list[tuple]:
+        texts = [(section, *phrase) for section, listed in phrases(language).items() for phrase in listed.items()]
+        return [(section, name, set(re.findall(r"\{(\w+)\}", text))) for section, name, text in texts]
+
+    assert all(outline(language) == outline(ENGLISH) for language in LANGUAGES)
+
+
 def test_without_a_model_no_narrative_is_invented(spark, warehouse):
     assert rows_of(documents.weekly_narrative(spark, warehouse), "status", "narrative") == [("disabled", None)] * 2
 

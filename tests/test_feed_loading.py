@@ -138,6 +138,18 @@ def test_a_run_that_lands_late_cannot_undo_a_restatement(spark, new_landing, out
     assert rows_of(days, "metric_date", "run_id", "ad_spend") == [(july(10), run(12), 0), (july(11), run(13), 8.500001)]
 
 
+def test_an_unsound_page_that_lands_after_the_load_withdraws_its_fetch(spark, new_landing, output_dir):
+    first, second, sale = new_landing(), new_landing(), order("a", run(11))
+    for landing in (first, second):
+        landing.add("stores", store(1))
+        landing.add("feed_runs", fetch(1, "shopify", run(12)), fetch(1, "shopify", run(13)))
+    first.add("order_pages", order_page(1, run(12), sale), order_page(1, run(13), sale, sale))
+    second.add("order_pages", order_page(1, run(13), page_no=2, status=500))
+    feeds.orders_feed_ingest(spark, first.folder, output_dir)
+    days = feeds.orders_feed_ingest(spark, second.folder, output_dir)
+    assert rows_of(days, "metric_date", "run_id", "orders") == [(july(n), run(12), int(n == 11)) for n in range(5, 12)]
+
+
 def test_evidence_is_archived_before_any_daily_row(spark, landing, output_dir):
     landing.add("feed_runs", fetch(1, "google_ads", RUN))
     landing.add("ad_rows", ad_row(1, RUN, "2026-07-11", clicks=12))

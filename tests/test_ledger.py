@@ -35,6 +35,34 @@ def test_a_ledger_can_be_a_plain_file(spark, tmp_path):
     assert rows_of(ledger.ledger_latest(spark, str(tmp_path)), "store_id", "seq", "status") == [(7, 2, "failed")]
 
 
+def test_ledger_files_are_numbered_in_order_however_they_are_split(spark, tmp_path):
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    folder = tmp_path / "ledgers" / "store_id=7"
+    folder.mkdir(parents=True)
+    for name, numbers in {"2026-07.jsonl": range(301, 501), "2026-06.jsonl": range(1, 301)}.items():
+        (folder / name).write_text("".join(f'{{"row_count": {number}}}\n' for number in numbers))
+    entries = ledger.ledger_scan(own, str(tmp_path))
+    assert rows_of(entries, "seq", "row_count") == [(number, number) for number in range(1, 501)]
+
+
+def test_the_ledger_of_record_takes_in_new_and_late_lines_around_its_own(spark, landing, output_dir):
+    landing.add("ledger_lines", ledger_line(1, 2, ledger_entry(MIDNIGHT, OVERALL_PACK, "reserved", attempt=2)))
+    landing.add("behavior_responses", response(1, 1, run(12), [], OVERALL_PACK))
+    ledger.ledger_outcomes(spark, landing.folder, output_dir)
+    late = ledger_line(1, 1, ledger_entry(MIDNIGHT, OVERALL_PACK, "failed", attempt=1))
+    landing.add("ledger_lines", late, ledger_line(1, 3, ledger_entry(snapshot(13), OVERALL_PACK, "reserved")))
+    landing.add("behavior_responses", response(2, 1, run(13), [], OVERALL_PACK))
+    ledger.ledger_outcomes(spark, landing.folder, output_dir)
+    assert rows_of(ledger.ledger_scan(spark, output_dir), "seq", "run_id", "status") == [
+        (1, MIDNIGHT, "failed"),
+        (2, MIDNIGHT, "reserved"),
+        (3, MIDNIGHT, "success"),
+        (4, snapshot(13), "reserved"),
+        (5, snapshot(13), "success"),
+    ]
+
+
 def test_requests_are_admitted_in_order_until_the_quota_is_spent(spark, landing, output_dir):
     lines = numbered(
         1,
