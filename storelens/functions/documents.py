@@ -4,37 +4,43 @@ Spark's parsers stop after the first value, and so accept two glued lines or tra
 therefore parsed with a *seal* behind it, which comes second only if the text is exactly one value.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import ColumnOrName, given
+from storelens.functions.columns import ColumnOrName
 
 _SEAL = "storelens: end of text"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
-def _parse_any_shape(text: ColumnOrName, schema: str) -> Column:
-    def unsealed(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "string") == _SEAL, F.try_variant_get(pair, "$[0]", schema))
+def _only_if(parsed: Column, is_accepted: Callable[[Column], Column]) -> Column:
+    """Like `when`, which would parse once for the condition and again for the value."""
+    return F.get(F.filter(F.array(parsed), is_accepted), 0)
 
-    return given(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]'))), unsealed)
 
+def parse_fitting(text: ColumnOrName, schema: str) -> Column:
+    """Text that is, as a whole, one JSON value of a declared schema. Null if any part has another shape."""
 
-def is_json(text: ColumnOrName) -> Column:
-    """Whether text is, as a whole, one JSON value of any kind."""
-    return _parse_any_shape(text, "variant").isNotNull()
+    def fits(parsed: Column) -> Column:
+        return parsed["misfit"].isNull() & (F.get(F.map_keys(parsed["pair"]), 1) == _SEAL)
 
+    sealed = F.concat(F.lit('{"pair":{"value":'), text, F.lit(f',"{_SEAL}":null}}}}'))
+    return _only_if(F.from_json(sealed, f"pair map<string, {schema}>, misfit string", _STRICT), fits)["pair"]["value"]
 
-def parse_as(text: ColumnOrName, schema: str) -> Column:
-    """Text that is, as a whole, one JSON value, in a declared schema; otherwise null.
 
-    A part of the wrong shape becomes null on its own. `from_json` would lose its neighbours too, so the
-    few texts that do not fit the schema are read again as variants, which takes two to three times as long.
-    """
+def parse_document(text: ColumnOrName) -> Column:
+    """Text that is, as a whole, one JSON value of any shape; otherwise null. Read it with `document_as`."""
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
+    return _only_if(sealed, lambda pair: F.try_variant_get(pair, "$[1]", "string") == _SEAL)
 
-    def unsealed(parsed: Column) -> Column:
-        fits = parsed["misfit"].isNull() & (F.get(F.map_keys(parsed["pair"]), 1) == _SEAL)
-        return F.when(fits, parsed["pair"]["value"]).otherwise(_parse_any_shape(text, schema))
 
-    sealed = F.concat(F.lit('{"pair":{"value":'), text, F.lit(f',"{_SEAL}":null}}}}'))
-    return given(F.from_json(sealed, f"pair map<string, {schema}>, misfit string", _STRICT), unsealed)
+def document_as(document: ColumnOrName, schema: str) -> Column:
+    """A parsed document in a declared schema. A part of the wrong shape becomes null on its own."""
+    return F.try_variant_get(document, "$[0]", schema)
+
+
+def parse_as(text: ColumnOrName, schema: str) -> Column:
+    """The same as `document_as` of `parse_document`, but two to three times faster for text that fits."""
+    return F.coalesce(parse_fitting(text, schema), document_as(parse_document(text), schema))

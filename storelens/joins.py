@@ -18,7 +18,7 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Mark checkpointed keys for broadcast if a count proves them few, and for a shuffle otherwise.
+    """Mark stored or checkpointed keys for broadcast if a count proves them few, and for a shuffle otherwise.
 
     Spark would find that out by itself, but only after it has shuffled the large side of the join.
     """

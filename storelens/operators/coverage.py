@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from storelens.feeds import COVERING_STATUSES, FEED_NAMES, FEEDS, Feed
+from storelens.feeds import COVERING_STATUSES, DAY_KEY, FEED_NAMES, FEEDS, Feed
 from storelens.functions.columns import first_that_applies, list_or_empty
 from storelens.session import cut_lineage
 
@@ -124,6 +124,22 @@ def coverage_gaps(metrics: DataFrame, stores: DataFrame, windows: DataFrame) ->
     )
 
 
+def missing_spans(metrics: DataFrame) -> DataFrame:
+    """The stretches of dates that a feed lacks between its first covered date and the store's latest."""
+    dates = covering_rows(metrics).select(DAY_KEY).distinct()
+    dates = dates.withColumn("latest_date", F.max("metric_date").over(Window.partitionBy("store_id")))
+    next_date = F.lead("metric_date").over(Window.partitionBy("store_id", "feed").orderBy("metric_date"))
+    spans = dates.withColumn("last_date", F.coalesce(F.date_sub(next_date, 1), "latest_date"))
+    return spans.where(F.col("last_date") > F.col("metric_date")).select(
+        "store_id",
+        "feed",
+        F.date_add("metric_date", 1).alias("first_date"),
+        "last_date",
+        F.datediff("last_date", "metric_date").alias("missing_days"),
+        (F.datediff("latest_date", "last_date") < WINDOW_DAYS).alias("delays_report"),
+    )
+
+
 def window_lags(metrics: DataFrame, windows: DataFrame) -> DataFrame:
     """How far each window lies behind the store's newest covered date, and which feeds hold it back."""
     latest = F.max(F.array_max("covered_dates")).over(Window.partitionBy("store_id"))

@@ -59,7 +59,8 @@ def order_parts(decoded_pages: DataFrame, stores: DataFrame) -> DataFrame:
         amounts = F.filter("sales", lambda made: made["day"] == day)["amount"]
         return F.struct(day.alias("metric_date"), amounts.alias("amounts"))
 
-    pages = with_timezone(decoded_pages, stores).where(F.col("timezone").isNotNull())
+    slim_pages = decoded_pages.withColumn("orders", F.arrays_zip("orders.created_at", "orders.total_price"))
+    pages = with_timezone(slim_pages, stores).where(F.col("timezone").isNotNull())
     pages = pages.withColumn("sales", F.transform("orders", sale))
     days = pages.select("*", F.inline(F.transform(range_dates(ORDERS), sales_on)))
     columns = {

@@ -13,7 +13,7 @@ from storelens.operators import daily, orders
 from storelens.operators.fetches import in_range, is_good, judge_fetches, judge_report_fetches, of_good_fetches
 from storelens.session import cut_lineage
 from storelens.sources import ads, search, traffic
-from storelens.sources.orders import ORDER_FIELDS
+from storelens.sources.orders import ORDER_FIELDS, explode_orders
 
 _DECODERS = {
     TRAFFIC: traffic.decode_rows,
@@ -28,11 +28,15 @@ _POSITION_COLUMNS = {*RUN_KEY, "page_no", "edge_index"}
 
 @dataclass(frozen=True)
 class LandedFeed:
-    """A feed's judged `fetches`, the decoded `rows` of the good ones, and its daily `parts`."""
+    """A feed's judged `fetches`, the decoded `rows` of the good ones, and its daily `parts`.
+
+    `unjudged_rows` are those of any fetch. Summing them first, and judging the sums, spares a large join.
+    """
 
     feed: Feed
     fetches: DataFrame
     rows: DataFrame
+    unjudged_rows: DataFrame
     parts: DataFrame
 
 
@@ -59,15 +63,16 @@ def land_orders(
     """Prepare the order feed. The wanted `fields` of its bodies are parsed once, for all steps that follow."""
     decoded = cut_lineage(orders.distinct_pages(pages, fields))
     fetches = cut_lineage(judge_fetches(feed_runs.where(F.col("feed") == ORDERS.name), decoded, stores))
-    return LandedFeed(ORDERS, fetches, orders.order_records(decoded, fetches), daily.order_parts(decoded, stores))
+    records = orders.order_records(decoded, fetches)
+    return LandedFeed(ORDERS, fetches, records, explode_orders(decoded), daily.order_parts(decoded, stores))
 
 
 def land(feed: Feed, table: DataFrame, feed_runs: DataFrame, stores: DataFrame | None) -> LandedFeed:
     """Prepare any feed for loading. Only the order feed needs `stores`, for their time zones."""
     if feed is ORDERS:
         return land_orders(table, feed_runs, stores)
-    fetches = judge_report_fetches(feed_runs, feed)
-    return LandedFeed(feed, fetches, report_rows(feed, table, feed_runs), report_parts(feed, table))
+    fetches, rows = judge_report_fetches(feed_runs, feed), report_rows(feed, table, feed_runs)
+    return LandedFeed(feed, fetches, rows, _DECODERS[feed](table), report_parts(feed, table))
 
 
 def _fingerprints(landed: LandedFeed) -> DataFrame:
@@ -75,11 +80,11 @@ def _fingerprints(landed: LandedFeed) -> DataFrame:
 
     A sum ignores row order and is built up on the map side, yet unlike XOR it notices a repeated row.
     """
-    content = [name for name in landed.rows.columns if name not in _POSITION_COLUMNS]
+    content = [name for name in landed.unjudged_rows.columns if name not in _POSITION_COLUMNS]
     # The hash skips nulls, so without the flags a value could move to a neighbouring column unseen.
     hashed = [*content, *[F.isnull(name) for name in content]]
     lanes = [F.sum(F.xxhash64(F.lit(lane), *hashed).cast("decimal(20,0)")) for lane in range(2)]
-    summary = landed.rows.groupBy(RUN_KEY).agg(
+    summary = landed.unjudged_rows.groupBy(RUN_KEY).agg(
         F.count("*").alias("raw_row_count"), F.concat_ws(":", *lanes).alias("hash_sums")
     )
     return summary.withColumn("feed", F.lit(landed.feed.name))

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from storelens.feeds import RUN_KEY
 from storelens.functions.columns import first_that_applies, lookup
 from storelens.functions.dates import folder_key, hours_before, id_instant
+from storelens.joins import broadcast_if_few
 from storelens.operators.daily import InvalidBatchError
 from storelens.operators.ranking import first_per_group
 from storelens.packs import PACKS, SNAPSHOT_KEY
 from storelens.sources.behavior import inspect, is_known_pack, is_usable, triage, unknown_keys
-from storelens.sources.stores import with_snapshot
+from storelens.sources.stores import with_snapshot, without_anchor
 
 WINDOW_HOURS = 24
 STORED = "stored"
@@ -40,25 +41,29 @@ def snapshot_windows(responses: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def kept_responses(responses: DataFrame, stores: DataFrame) -> DataFrame:
+def keep_earliest(triaged: DataFrame) -> DataFrame:
     """The *kept* response of each snapshot and pack: the first usable one. Retries and reruns lose to it."""
-    usable = with_snapshot(triage(responses).where(is_usable()), stores).where(is_requested())
-    return first_per_group(usable, SNAPSHOT_KEY, ARRIVAL)
+    return first_per_group(triaged.where(is_requested() & is_usable()), SNAPSHOT_KEY, ARRIVAL)
 
 
-def clean_responses(responses: DataFrame, stores: DataFrame) -> DataFrame:
-    """The kept responses that are neither truncated nor drifted. Only these may become facts."""
-    return inspect(kept_responses(responses, stores)).where("is_clean")
+def describe_responses(responses: DataFrame, stores: DataFrame, only_listed: bool = False) -> DataFrame:
+    """Every landed response, repeats included, with its verdict, its inspection and its snapshot."""
+    return with_snapshot(inspect(responses), stores, only_listed)
 
 
-def describe_responses(responses: DataFrame, stores: DataFrame) -> DataFrame:
-    """Every landed response, repeats included, with its verdict, its inspection and its snapshot."""
-    return with_snapshot(inspect(triage(responses)).drop("body", "blocks"), stores)
+def kept_responses(responses: DataFrame, stores: DataFrame) -> DataFrame:
+    """The kept responses, clean or not, without an inspection."""
+    return keep_earliest(with_snapshot(triage(responses), stores))
 
 
-def manifests(kept: DataFrame) -> DataFrame:
+def clean_responses(responses: DataFrame, stores: DataFrame) -> DataFrame:
+    """The kept responses that are neither truncated nor drifted. Only these may become facts."""
+    return keep_earliest(describe_responses(responses, stores)).where("is_clean")
+
+
+def manifests(described: DataFrame) -> DataFrame:
     """The audit record of each kept response, clean or not, beside its `body`."""
-    return inspect(kept).select(
+    return keep_earliest(described).select(
         *SNAPSHOT_KEY,
         "response_id",
         *_window_bounds(),
@@ -110,14 +115,18 @@ def with_outcome(kept: DataFrame, skip: DataFrame | None = None) -> DataFrame:
     return kept.join(skipped, SNAPSHOT_KEY, "left").withColumn("outcome", outcome).drop("is_skipped")
 
 
-def refusals(responses: DataFrame, stores: DataFrame) -> DataFrame:
-    """The landed responses that can never be kept, each once and with the `reason`."""
+def refusals(responses: DataFrame, stores: DataFrame, only_listed: bool = False) -> DataFrame:
+    """The landed responses that can never be kept, each once and with the `reason`.
+
+    They are picked out before the join with all stores, so that the many other bodies are not shuffled.
+    """
+    unanchored = responses.join(broadcast_if_few(without_anchor(stores)), "store_id", "left_semi")
+    refused = triage(responses).where(~is_known_pack() | ~is_usable()).unionByName(triage(unanchored))
     misaddressed = first_that_applies(
         {"unknown_pack": ~is_known_pack(), "invalid_anchor": F.col("snapshot_id").isNull()}
     )
-    reason = F.coalesce(misaddressed, F.when(~is_usable(), F.col("verdict")))
-    judged = with_snapshot(triage(responses), stores).select(*responses.columns, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull()).dropDuplicates(["response_id"])
+    reasoned = with_snapshot(refused, stores, only_listed).withColumn("reason", F.coalesce(misaddressed, "verdict"))
+    return reasoned.select(*responses.columns, "reason").dropDuplicates(["response_id"])
 
 
 def unless_earlier_is_known(arrived: DataFrame, known: DataFrame) -> DataFrame:
@@ -140,6 +149,6 @@ def check_against_manifests(rows: DataFrame, headers: DataFrame) -> None:
 
 def schema_drift(responses: DataFrame) -> DataFrame:
     """For each usable response, the requested dimensions that are missing and the unknown keys it has."""
-    usable = triage(responses.where(is_known_pack())).where(is_usable())
+    usable = inspect(responses.where(is_known_pack())).where(is_usable())
     columns = ["response_id", "store_id", "query_pack", "schema_mismatch", "missing_dimensions"]
-    return inspect(usable).select(*columns, unknown_keys().alias("unknown_keys")).distinct()
+    return usable.select(*columns, unknown_keys().alias("unknown_keys")).distinct()

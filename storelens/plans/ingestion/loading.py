@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.feeds import DAY_KEY, FEEDS, FETCH_KEY, ORDERS, Feed
+from storelens.feeds import DAY_KEY, FEEDS, FETCH_KEY, ORDERS, RUN_KEY, Feed
 from storelens.joins import broadcast_if_few
 from storelens.operators import daily, facts, landed, snapshots
 from storelens.operators.fetches import is_spoiled, range_dates
@@ -134,20 +134,24 @@ def store_snapshots(output: Output, headers: DataFrame, bodies: DataFrame, withd
     output[layout.SNAPSHOTS].replace(headers, keys)
 
 
-def load_responses(output: Output, responses: DataFrame, stores: DataFrame, skip: DataFrame | None = None) -> None:
+def load_responses(
+    output: Output, responses: DataFrame, stores: DataFrame, skip: DataFrame | None = None, only_listed: bool = False
+) -> None:
     """Quarantine what is unusable, archive each kept body with its manifest, and store the clean ones.
 
     Snapshots and packs in `skip` are archived but not stored. Across loads the earliest response still
     wins: one that lands late takes over, and withdraws its predecessor's facts if it is not clean.
+    `only_listed` ignores the responses of stores that `stores` lacks.
     """
     archive = output[layout.RESPONSE_BODIES]
-    kept = snapshots.manifests(snapshots.kept_responses(responses, stores))
+    kept = snapshots.manifests(snapshots.describe_responses(responses, stores, only_listed))
     if archive.exists():
-        kept = snapshots.unless_earlier_is_known(kept, archive.read_partitions_of(with_snapshot(responses, stores)))
+        runs = with_snapshot(responses.select(RUN_KEY).distinct(), stores)
+        kept = snapshots.unless_earlier_is_known(kept, archive.read_partitions_of(runs))
     archived, _ = run_together(
         output.spark,
         partial(archive.replace, snapshots.with_outcome(kept, skip)),
-        partial(output[layout.REFUSED_RESPONSES].replace, snapshots.refusals(responses, stores)),
+        lambda: output[layout.REFUSED_RESPONSES].replace(snapshots.refusals(responses, stores, only_listed)),
     )
     manifests = archived.drop("body")
     output[layout.SNAPSHOT_MANIFESTS].replace(manifests)

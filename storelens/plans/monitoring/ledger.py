@@ -24,7 +24,7 @@ LEDGER_FILES = "ledgers"
 
 
 def _lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    if Folder(spark, f"{input_dir}/{LEDGER_FILES}").names():
+    if Folder(spark, input_dir).has(LEDGER_FILES):
         return read_ledger_files(spark, f"{input_dir}/{LEDGER_FILES}")
     return read_table(spark, input_dir, "ledger_lines")
 

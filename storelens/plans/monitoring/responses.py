@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators import facts, snapshots
+from storelens.operators import facts, ledger, snapshots
 from storelens.packs import PAGE_PACK
 from storelens.session import cut_lineage
 from storelens.sinks import layout
@@ -40,6 +40,15 @@ def behavior_run_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
     return snapshots.pack_outcomes(snapshots.describe_responses(responses, stores))
 
 
+def retry_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Check that the collector retries as it should: once, and only after a server or network fault.
+
+    Returns one row per store, run and pack that was retried or deserved to be. `recovered` and `retry_failed`
+    follow the rule; `needless_retry` and `too_many_attempts` waste quota, and `retry_missed` loses evidence.
+    """
+    return ledger.retry_findings(_responses(spark, input_dir))
+
+
 def schema_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the responses that lack a requested dimension, and the unknown keys that came instead.
 

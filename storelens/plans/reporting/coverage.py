@@ -67,3 +67,12 @@ def report_freshness(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     metrics = read_table(spark, input_dir, "stored_metrics")
     return coverage.window_lags(metrics, coverage.aligned_windows(metrics))
+
+
+def backfill_requests(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the date ranges that the collector must fetch again to close each feed's gaps.
+
+    Daily runs look back a week at most, so an older gap stays for ever. Returns one row per store, feed and
+    unbroken range. One that `delays_report` reaches into the store's newest fortnight and should go first.
+    """
+    return coverage.missing_spans(read_table(spark, input_dir, "stored_metrics"))

@@ -9,15 +9,18 @@ class Folder:
     """A folder reached through the session's Hadoop file systems and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
-        self._path = self._path_class(path)
+        self._path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._path = self._path_class(str(path))
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
         """The folder's full address. A path without a scheme lies on the cluster's default file system."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a file or folder of that name."""
+        return self._files.exists(self._path_class(self._path, name))
+
     def names(self) -> list[str]:
         """The visible entries in ascending order; none if the folder does not exist."""
         if not self._files.exists(self._path):

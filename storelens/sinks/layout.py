@@ -36,7 +36,7 @@ FEED_ARCHIVES = {
     SEARCH: TableSpec("raw/gsc", PARQUET, RUN_KEY, _BY_RUN, is_bulk=True),
 }
 FETCH_MANIFESTS = TableSpec("raw/fetch_manifests", JSON_DOCUMENTS, FETCH_KEY, _BY_RUN)
-RESPONSE_BODIES = TableSpec("raw/behavior", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT)
+RESPONSE_BODIES = TableSpec("raw/behavior", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT, is_bulk=True)
 SNAPSHOT_MANIFESTS = TableSpec("raw/snapshot_manifests", JSON_DOCUMENTS, SNAPSHOT_KEY, _BY_SNAPSHOT)
 BEHAVIOR_FAILURES = TableSpec("raw/behavior_failures", JSON_DOCUMENTS, RUN_KEY, _BY_RUN)
 

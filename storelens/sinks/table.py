@@ -9,6 +9,7 @@ leaves the previous version in force, and running it again completes it. One wri
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -25,6 +26,8 @@ from storelens.sinks.files import Folder
 logger = logging.getLogger(__name__)
 
 _BATCH = "batch"
+# A stream adds a small folder with every batch. A partition that has this many is merged into one.
+MAX_FOLDERS_PER_PARTITION = 32
 
 # Options for Spark's readers and writers. Documents spell out their nulls, while plain rows omit them.
 PARQUET = {"format": "parquet"}
@@ -69,6 +72,15 @@ def _folder_names(rows: DataFrame, levels: list[str]) -> set[str]:
     return {"/".join(f"{name}={place[name] or '__HIVE_DEFAULT_PARTITION__'}" for name in levels) for place in places}
 
 
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
+def _crowded(folders: list[str]) -> set[str]:
+    counts = Counter(map(_partition_of, folders))
+    return {name for name in folders if counts[_partition_of(name)] >= MAX_FOLDERS_PER_PARTITION}
+
+
 class Table:
     """One table of an output folder."""
 
@@ -120,7 +132,7 @@ class Table:
         """Replace every stored row that shares a key with `rows`, and return `rows` as read back.
 
         Stored rows with a key in `keys` go as well, even if nothing takes their place. `rows` is
-        computed once, and only folders that hold a replaced key are rewritten.
+        computed once, and only folders that hold a replaced key, or have become too many, are rewritten.
         """
         previous, rows = self._version(), self._with_partition(rows)
         folders = self._write(rows)
@@ -145,13 +157,14 @@ class Table:
         if not partitioning or partitioning.source not in rows.columns:
             return version.folders
         partitions = _folder_names(self._with_partition(rows), self._partition_columns)
-        return [name for name in version.folders if name.partition("/")[2] in partitions]
+        return [name for name in version.folders if _partition_of(name) in partitions]
 
     def _folders_without(self, version: _Version, keys: DataFrame) -> list[str]:
         """Folders that hold a version's rows less those with the given keys."""
         keys = cut_lineage(keys.distinct())
         nearby, keys = self._scan(version.schema, self._folders_near(version, keys)), broadcast_if_few(keys)
         affected = _folder_names(nearby.join(keys, self.spec.key, "left_semi"), [_BATCH, *self._partition_columns])
+        affected |= _crowded(version.folders)
         if not affected:
             return version.folders
         survivors = self._load(version.schema, sorted(affected)).join(keys, self.spec.key, "left_anti")

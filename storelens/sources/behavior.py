@@ -1,11 +1,12 @@
 """Decoding of behavior responses: a JSON array of metric blocks, each with a list of elements.
 
-Everything here works on one response at a time, without a shuffle, and suits streams as well. Triage only
-skims a body, so that just the responses which a job goes on to use are decoded in full.
+Everything here works on one response at a time, without a shuffle, and suits streams as well. An ordinary body
+is parsed straight into the fields that a job needs. Only an odd one is also read as a variant, its `payload`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +15,12 @@ from storelens.functions.columns import (
     all_that_apply,
     evaluate_once,
     first_that_applies,
-    given,
     is_true,
     list_or_empty,
     lookup,
     text_or_empty,
 )
-from storelens.functions.documents import is_json, parse_as
+from storelens.functions.documents import document_as, parse_as, parse_document, parse_fitting
 from storelens.functions.numbers import or_zero, readable_number
 from storelens.functions.text import canonical_url, device_class
 from storelens.packs import (
@@ -40,17 +40,16 @@ ERROR_BODY_BYTES = 200
 _MEASURED_FIELDS = sorted({measure.field for measure in MEASURES})
 
 
-def _blocks(information_type: str) -> Column:
-    """The body's blocks. Whatever has the wrong shape is null but keeps its position."""
-    return parse_as("body", f"array<struct<metricName: string, information: {information_type}>>")
+def _body_schema(information_type: str) -> str:
+    return f"array<struct<metricName: string, information: {information_type}>>"
 
 
-def _blocks_of(dimensions: Sequence[Dimension], numbers: Sequence[str]) -> Column:
-    """The blocks, with just these dimensions and the texts of these numbers taken from each element."""
+def _schema_with(dimensions: Sequence[Dimension], numbers: Sequence[str]) -> str:
+    """A body with just these dimensions and the texts of these numbers in each element."""
     # A key that has a fallback is read as a variant, which alone tells a JSON null from an absent key.
     types = {key: "string" if key == wanted.keys[-1] else "variant" for wanted in dimensions for key in wanted.keys}
     fields = ", ".join(f"`{key}`: {kind}" for key, kind in (types | dict.fromkeys(numbers, "string")).items())
-    return _blocks(f"array<struct<{fields}>>")
+    return _body_schema(f"array<struct<{fields}>>")
 
 
 def _key_columns(dimension: Dimension) -> list[str]:
@@ -76,29 +75,39 @@ def is_usable() -> Column:
     return F.col("verdict") == USABLE
 
 
+def _parse(responses: DataFrame, schema: str, is_ordinary: Callable[[Column], Column]) -> DataFrame:
+    """Add the body as `blocks`, in which whatever has the wrong shape is null, and the columns of `triage`."""
+    status = F.col("http_status")
+    answered = is_true((status == 200) & (F.col("body") != ""))
+    is_odd = answered & ~is_true(is_ordinary(F.col("fitting")))
+    rules = {"http_failure": ~answered, USABLE: F.isnotnull("blocks"), "invalid_payload": F.isnotnull("payload")}
+    excerpt = F.substring(text_or_empty("body").cast("binary"), 1, ERROR_BODY_BYTES).cast("string")
+    judgement = {
+        "verdict": first_that_applies(rules, otherwise="invalid_json"),
+        "retryable": status >= 500,
+        "error_text": F.when(~answered, F.format_string("http_status=%d; body=%s", status, F.make_valid_utf8(excerpt))),
+    }
+    return (
+        evaluate_once(responses, "fitting", parse_fitting(F.when(answered, F.col("body")), schema))
+        .transform(evaluate_once, "payload", parse_document(F.when(is_odd, F.col("body"))))
+        .transform(evaluate_once, "blocks", F.coalesce("fitting", document_as("payload", schema)))
+        .withColumns(judgement)
+        .drop("fitting")
+    )
+
+
 def triage(responses: DataFrame) -> DataFrame:
     """Add each response's `verdict`, whether it is `retryable`, and an `error_text` if it brought no answer.
 
     Only server and network faults are worth a retry; any other failure would just use up quota.
     """
-    status = F.col("http_status")
-    answered = is_true((status == 200) & (F.col("body") != ""))
-    rules = {
-        "http_failure": ~answered,
-        USABLE: parse_as("body", "array<struct<>>").isNotNull(),
-        "invalid_payload": is_json("body"),
-    }
-    excerpt = F.substring(text_or_empty("body").cast("binary"), 1, ERROR_BODY_BYTES).cast("string")
-    error_text = F.format_string("http_status=%d; body=%s", status, F.make_valid_utf8(excerpt))
-    judged = evaluate_once(responses, "verdict", first_that_applies(rules, otherwise="invalid_json"))
-    return judged.withColumns({"retryable": status >= 500, "error_text": F.when(~answered, error_text)})
+    return _parse(responses, "array<struct<>>", F.isnotnull).drop("payload", "blocks")
 
 
 def _sized_blocks() -> Column:
     """Name and length of the blocks that list rows, by name and with each name's last block first.
 
-    Absent or null information is an empty list, while any other value is no list at all. Both decode to
-    null, so the rare body with such a block is read once more to tell them apart.
+    Absent or null information is an empty list, while any other value is no list at all.
     """
 
     def sized(pair: Column, position: Column) -> Column:
@@ -108,45 +117,50 @@ def _sized_blocks() -> Column:
         entry = F.struct(_metric_name(block).alias("name"), (-position).alias("age"), size.alias("size"))
         return F.when(lists_rows, entry)
 
-    is_unclear = F.exists("blocks", lambda block: block["information"].isNull())
-    received = list_or_empty(F.when(is_unclear, _blocks("string")["information"])).alias("received")
+    received = list_or_empty(document_as("payload", _body_schema("string"))["information"]).alias("received")
     return F.sort_array(F.array_compact(F.transform(F.arrays_zip("blocks", received), sized)))
 
 
-def _element_keys() -> Column:
-    """The keys of all elements of a usable response, with repeats."""
-    elements = F.array_compact(F.flatten(F.array_compact(_blocks("array<map<string, string>>")["information"])))
-    return F.flatten(F.transform(elements, lambda element: F.map_keys(element)))
+def _element_keys(blocks_of_maps: Column) -> Column:
+    elements = F.array_compact(F.flatten(F.array_compact(blocks_of_maps["information"])))
+    return F.array_distinct(F.flatten(F.transform(elements, lambda element: F.map_keys(element))))
 
 
-def _missing_dimensions() -> Column:
-    """The very first element nearly always has every requested dimension. If not, all keys are looked at."""
-    requested = lookup(PACKS, "query_pack")
+def _leaves_no_doubt(blocks: Column) -> Column:
+    """Whether every block has a list, and some element, usually the first, a value for each requested dimension."""
     fields = ", ".join(f"{name}: string" for name in _field_columns(CELL_DIMENSIONS, _MEASURED_FIELDS))
 
-    def lacking_in_element(element: Column) -> Column:
-        values = {d.name: F.coalesce(*[element[name] for name in _key_columns(d)]).isNotNull() for d in CELL_DIMENSIONS}
-        return F.array_except(requested, all_that_apply(values))
+    def has_all_requested(item: Column) -> Column:
+        element = item.try_cast(f"struct<{fields}>")
+        has_value = {
+            dimension.name: F.coalesce(*[element[name] for name in _key_columns(dimension)]).isNotNull()
+            for dimension in CELL_DIMENSIONS
+        }
+        per_pack = {pack: reduce(and_, map(has_value.get, names), F.lit(True)) for pack, names in PACKS.items()}
+        return F.coalesce(*[F.when(F.col("query_pack") == pack, holds) for pack, holds in per_pack.items()])
 
-    def lacking_in_keys(keys: Column) -> Column:
-        dimension_of_key = {key: dimension.name for dimension in CELL_DIMENSIONS for key in dimension.keys}
-        return F.array_except(requested, F.transform(keys, lambda key: lookup(dimension_of_key, key)))
+    all_list_rows = F.forall(blocks, lambda block: block["information"].isNotNull())
+    return all_list_rows & F.exists(blocks, lambda block: F.exists(block["information"], has_all_requested))
 
-    def confirmed(doubtful: Column) -> Column:
-        return F.when(F.array_size(doubtful) > 0, lacking_in_keys(_element_keys())).otherwise(doubtful)
 
-    first_element = F.get(F.get("blocks", 0)["information"], 0).try_cast(f"struct<{fields}>")
-    return given(given(first_element, lacking_in_element), confirmed)
+def _missing_dimensions() -> Column:
+    """The requested dimensions for which no element has a key. Only an odd body can have any."""
+    dimension_of_key = {key: dimension.name for dimension in CELL_DIMENSIONS for key in dimension.keys}
+    # Asking for values of an empty type spares their conversion, as only the keys matter here.
+    keys = _element_keys(document_as("payload", _body_schema("array<map<string, struct<>>>")))
+    observed = F.transform(keys, lambda key: lookup(dimension_of_key, key))
+    return list_or_empty(F.array_except(lookup(PACKS, "query_pack"), observed))
 
 
 def unknown_keys() -> Column:
     """The keys of a usable response's elements that stand for no dimension and no number, in order."""
     known = [*NUMERIC_FIELDS, *(key for dimension in DIMENSIONS for key in dimension.keys)]
-    return F.sort_array(F.array_except(_element_keys(), F.lit(known)))
+    keys = _element_keys(parse_as("body", _body_schema("array<map<string, string>>")))
+    return F.sort_array(F.array_except(keys, F.lit(known)))
 
 
-def inspect(triaged: DataFrame) -> DataFrame:
-    """Add each response's `blocks`, metric sizes, truncation and drift, and whether it `is_clean`.
+def inspect(responses: DataFrame) -> DataFrame:
+    """Triage each response, and add its `blocks`, metric sizes, truncation and drift, and whether it `is_clean`.
 
     A metric that reaches the source's row limit has probably been cut off. A response has drifted if
     no element has a key for one of the requested dimensions, as when the source renames it.
@@ -157,7 +171,7 @@ def inspect(triaged: DataFrame) -> DataFrame:
         return ~entry["name"].eqNullSafe(F.get(sized, position - 1)["name"])
 
     return (
-        evaluate_once(triaged, "blocks", _blocks_of(CELL_DIMENSIONS, _MEASURED_FIELDS))
+        _parse(responses, _schema_with(CELL_DIMENSIONS, _MEASURED_FIELDS), _leaves_no_doubt)
         .transform(evaluate_once, "sized_blocks", _sized_blocks())
         .withColumn("metrics", F.filter(sized, is_last_of_name))
         .withColumns(
@@ -178,6 +192,7 @@ def inspect(triaged: DataFrame) -> DataFrame:
             }
         )
         .withColumn("is_clean", is_usable() & ~F.col("truncation_risk") & ~F.col("schema_mismatch"))
+        .drop("payload", "sized_blocks", "metrics")
     )
 
 
@@ -212,7 +227,7 @@ def with_cell(rows: DataFrame) -> DataFrame:
 
 def dimension_values(usable: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per element, with just one dimension decoded."""
-    items = _explode_blocks(usable, _blocks_of([dimension], []))
+    items = _explode_blocks(usable, parse_as("body", _schema_with([dimension], [])))
     return _with_fields(items, F.col("item"), [dimension], []).where("is_element")
 
 
@@ -234,7 +249,8 @@ def _blocks_with_texts() -> Column:
         items = F.arrays_zip(block["information"].alias("fields"), texts["information"].alias("text"))
         return F.struct(block["metricName"].alias("metricName"), items.alias("information"))
 
-    return F.zip_with(_blocks_of(DIMENSIONS, NUMERIC_FIELDS), _blocks("array<string>"), paired)
+    schemas = [_schema_with(DIMENSIONS, NUMERIC_FIELDS), _body_schema("array<string>")]
+    return F.zip_with(*[parse_as("body", schema) for schema in schemas], paired)
 
 
 def metric_rows(usable: DataFrame) -> DataFrame:

@@ -77,22 +77,28 @@ def valid_stores(stores: DataFrame) -> DataFrame:
     return stores.where(F.size(_problems()) == 0)
 
 
+def without_anchor(stores: DataFrame) -> DataFrame:
+    """The ids of the stores whose anchor is no clock time, and which therefore have no snapshots."""
+    return stores.where(_anchor_time().isNull()).select("store_id")
+
+
 def with_timezone(rows: DataFrame, stores: DataFrame) -> DataFrame:
     """Add the store's `timezone`, null if it has no valid one."""
     return rows.join(stores.select("store_id", valid_timezone().alias("timezone")), "store_id", "left")
 
 
-def with_snapshot(runs: DataFrame, stores: DataFrame) -> DataFrame:
+def with_snapshot(runs: DataFrame, stores: DataFrame, only_listed: bool = False) -> DataFrame:
     """Add `snapshot_id`: the latest instant at or before `run_id` that has the store's anchor time.
 
-    Reruns within 24 hours thus share one snapshot. It is null if the anchor is invalid.
+    Reruns within 24 hours thus share one snapshot. It is null if the anchor is invalid. A store that
+    `stores` lacks has the default anchor, or is left out if `only_listed`.
     """
     anchors = stores.select("store_id", _anchor_time().alias("anchor"), F.lit(True).alias("is_listed"))
     anchor = F.when(F.col("is_listed"), F.col("anchor")).otherwise("00:00")
     before_anchor = F.substring("run_id", 12, 5) < anchor
     day = F.date_sub(id_date("run_id"), before_anchor.cast("int"))
     return (
-        runs.join(anchors, "store_id", "left")
+        runs.join(anchors, "store_id", "inner" if only_listed else "left")
         .withColumn("snapshot_id", F.concat(day.cast("string"), F.lit("T"), anchor, F.lit(":00Z")))
         .drop("anchor", "is_listed")
     )

@@ -1,10 +1,14 @@
 """The input tables, their declared schemas, and batch and streaming readers for them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.session import spread, tune
 from storelens.sinks import layout
+from storelens.sinks.files import Folder
 from storelens.sinks.layout import Output
+from storelens.sinks.table import PARQUET
 
 SCHEMAS = {
     "stores": """
@@ -45,6 +49,8 @@ SCHEMAS = {
 }
 
 _TABLES_OF_JSON = {"order_pages", "behavior_responses", "ledger_lines"}
+# A torn line names no fetch that could be failed for it, and skipping it would let a part pass for the whole.
+_JSON_LINES = {"format": "json", "mode": "FAILFAST", "timeZone": "UTC"}
 
 # The input tables that live on in the warehouse of an output folder.
 WAREHOUSE_TABLES = {
@@ -55,9 +61,17 @@ WAREHOUSE_TABLES = {
 }
 
 
+def _landed_as(spark: SparkSession, folder: str, name: str) -> tuple[str, Mapping[str, str]]:
+    """The name under which a table has landed, and the options with which to read it."""
+    if Folder(spark, folder).has(f"{name}.jsonl"):
+        return f"{name}.jsonl", _JSON_LINES
+    return f"{name}.parquet", PARQUET
+
+
 def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read `NAME.parquet`, a file or a folder of files, from `folder`."""
-    rows = tune(spark).read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """Read `NAME.parquet` or `NAME.jsonl`, a file or a folder of files, from `folder`."""
+    entry, options = _landed_as(spark, folder, name)
+    rows = tune(spark).read.load(f"{folder}/{entry}", schema=SCHEMAS[name], **options)
     return spread(rows) if name in _TABLES_OF_JSON else rows
 
 
@@ -79,7 +93,8 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
-    """Follow `NAME.parquet` as files land in it."""
+    """Follow a table as files land in it."""
+    entry, options = _landed_as(spark, folder, name)
     reader = tune(spark).readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder, while a pattern may also match a single file.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.load(f"{folder}/{{{entry}}}", **options)

@@ -39,7 +39,8 @@ def behavior_ingest_stream(
 
 def _snapshot_friction(responses: DataFrame, stores: DataFrame) -> DataFrame:
     """The summed page facts of each kept response. One that is empty or not clean still holds its place."""
-    kept = behavior.inspect(snapshots.kept_responses(responses.where(F.col("query_pack") == PAGE_PACK), stores))
+    page_responses = responses.where(F.col("query_pack") == PAGE_PACK)
+    kept = snapshots.keep_earliest(snapshots.describe_responses(page_responses, stores))
     identity = [*snapshots.ARRIVAL, "is_clean"]
     cells = facts.pivot_facts(behavior.readings(kept, keep_empty=True), carry=identity)
     return cells.groupBy(*SNAPSHOT_KEY, *identity).agg(*friction.count_sums(alerts.ALERT_MEASURES))

@@ -193,6 +193,23 @@ def test_a_pack_is_successful_only_for_the_run_that_brought_it(spark, gated_resp
     ]
 
 
+def test_only_one_retry_after_a_server_fault_follows_the_rule(spark, landing):
+    tries = {1: [200], 2: [503, 200], 3: [599, 500], 4: [429, 200], 5: [500, 500, 200], 6: [502], 7: [401]}
+    rows = [
+        response(10 * store_id - minute, store_id, RUN, [], status=status, minute=minute)
+        for store_id, statuses in tries.items()
+        for minute, status in enumerate(statuses)
+    ]
+    landing.add("behavior_responses", *rows * 2)
+    assert rows_of(responses.retry_audit(spark, landing.folder), "store_id", "attempts", "finding") == [
+        (2, 2, "recovered"),
+        (3, 2, "retry_failed"),
+        (4, 2, "needless_retry"),
+        (5, 3, "too_many_attempts"),
+        (6, 1, "retry_missed"),
+    ]
+
+
 def test_a_snapshot_is_replaced_pack_by_pack_also_after_a_stop(spark, landing, output_dir):
     landing.add("stored_facts", *[fact(1, 12, "/old", pack) for pack in (OVERALL_PACK, PAGE_PACK, COUNTRY_PACK)])
     landing.add(

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storelens.functions import dates, labels, text
-from storelens.functions.documents import is_json, parse_as
+from storelens.functions.documents import parse_as, parse_document
 from storelens.functions.numbers import readable_number
 from tests.landing import instant
 
@@ -102,7 +102,8 @@ def nearly_json() -> list[str]:
 
 
 def test_a_document_is_valid_only_as_a_whole(check):
-    check(is_json, {candidate: json_type(candidate) is not None for candidate in nearly_json()})
+    expected = {candidate: json_type(candidate) is not None for candidate in nearly_json()}
+    check(lambda value: parse_document(value).isNotNull(), expected)
 
 
 @pytest.mark.parametrize(("schema", "kind"), [("array<struct<>>", list), ("struct<a: int>", dict)])

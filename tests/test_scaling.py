@@ -51,6 +51,7 @@ def test_bulky_columns_are_read_only_when_needed(plan_of, job, bulky_column):
 def test_bodies_are_parsed_once_and_in_the_jvm(plan_of):
     plan = plan_of("behavior_facts")
     assert plan.count("parseJson") == 1 and "Python" not in plan
+    assert plan.count("from_json") == 1
 
 
 @pytest.mark.parametrize("job", ["top_friction_pages", "top_search_queries"])

@@ -1,6 +1,9 @@
 """Streams must reach the same state whatever the order, grouping or repetition of what lands."""
 
+import json
+
 from storelens.packs import OVERALL_PACK
+from storelens.plans.monitoring.responses import response_triage
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
 from storelens.streaming import behavior, feeds
@@ -78,6 +81,14 @@ def test_late_and_repeated_responses_count_once_in_their_hour(spark, landing, ou
     ]
 
 
+def test_a_table_may_land_as_json_lines(spark, tmp_path):
+    rows = [response(1, 1, RUN, visits(5)), response(2, 2, RUN, "down", status=503)]
+    (tmp_path / "behavior_responses.jsonl").write_text("\n".join(json.dumps(row, default=str) for row in rows))
+    assert rows_of(response_triage(spark, str(tmp_path)), "verdict") == [("http_failure",), ("usable",)]
+    hours = behavior.response_failure_stream(spark, str(tmp_path))
+    assert rows_of(hours, "window_start", "failure_rate") == [(instant(run(12, "08:00")), 0.5)]
+
+
 def test_a_late_ledger_line_never_overwrites_a_later_one(spark, landing, output_dir):
     def line(store_id: int, seq: int, status: str) -> dict:
         return ledger_line(store_id, seq, ledger_entry(snapshot(12), OVERALL_PACK, status))

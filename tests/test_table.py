@@ -53,6 +53,15 @@ def test_only_folders_with_a_replaced_key_are_rewritten(table, frame):
     assert [Path(name).name for name in table.unused_folders()] == [f"folder_day={TUESDAY}"]
 
 
+def test_the_folders_of_many_small_writes_are_merged(table, frame, monkeypatch):
+    monkeypatch.setattr("storelens.sinks.table.MAX_FOLDERS_PER_PARTITION", 3)
+    added = [(store_id, MONDAY, "added") for store_id in range(3, 7)]
+    for row in added:
+        table.replace(frame(row))
+    assert content(table) == STORED + added
+    assert len({Path(name).parent for name in table.read().inputFiles() if str(MONDAY) in name}) == 3
+
+
 def test_a_stop_loses_nothing_and_a_restart_completes_the_write(table, frame):
     with stopped_before(DAILY, version=2):
         table.replace(frame((1, MONDAY, "new")))

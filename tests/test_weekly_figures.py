@@ -38,6 +38,15 @@ def test_an_old_window_names_the_feed_that_holds_it_back(spark, patchy):
     ]
 
 
+def test_missing_dates_are_requested_as_ranges(spark, patchy):
+    assert rows_of(coverage.backfill_requests(spark, patchy)) == [
+        (1, "gsc", july(27), july(28), 2, True),
+        (2, "gsc", july(20), july(20), 1, True),
+        (3, "gsc", july(10), july(10), 1, False),
+        (3, "gsc", july(20), july(20), 1, True),
+    ]
+
+
 def test_a_store_without_a_window_is_told_why(spark, patchy):
     gaps, month = coverage.coverage_gaps(spark, patchy).where("feed = 'gsc'"), list(map(july, range(1, 29)))
     assert rows_of(gaps, "store_id", "reason", "missing_dates") == [
