@@ -66,3 +66,8 @@ def hours_before(instant: ColumnOrName, hours: int) -> Column:
 def week_start(day: ColumnOrName) -> Column:
     """The Monday on or before a date."""
     return F.trunc(day, "week")
+
+
+def id_week(run_or_snapshot_id: ColumnOrName) -> Column:
+    """The Monday on or before the UTC date of an id."""
+    return week_start(id_date(run_or_snapshot_id))

@@ -1,16 +1,26 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components: a contraction within each task, then alternating large-star and small-star steps.
 
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). It
-needs O(log² n) passes even on a long chain, and never holds more links than it started with. Each
-step is an aggregate and a join, so a node with very many links is not gathered in one task.
+The contraction settles every scope whose links meet in one task, which is nearly all of them. The links of
+a huge scope are split over several tasks, and only such scopes go on to the steps of Kiveris et al.,
+"Connected Components in MapReduce and Beyond" (SoCC 2014). These need O(log² n) passes even on a long chain.
+Each is an aggregate and a join, so a node with very many links is not gathered in one task either.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.joins import join_totals
+from storelens.functions.columns import union_all
+from storelens.joins import broadcast_if_few, join_totals
 from storelens.session import cut_lineage
 
+# A task contracts this many Arrow batches at a time, which by default is a million links.
+BATCHES_PER_CONTRACTION = 100
+
 
 def component_roots(links: DataFrame, scope: str) -> DataFrame:
     """Map each linked `node` to the smallest node of its component, its `root`.
@@ -21,10 +31,33 @@ def component_roots(links: DataFrame, scope: str) -> DataFrame:
     ordered = links.where(F.col("node") != F.col("other")).select(
         scope, F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
     )
-    ordered = cut_lineage(ordered.distinct())
-    while not _is_star_forest(ordered, scope):
-        ordered = cut_lineage(_small_star(_large_star(ordered, scope), scope))
-    return ordered.select(scope, F.col("high").alias("node"), F.col("low").alias("root"))
+    pending, settled = cut_lineage(_contract_within_tasks(ordered.hint("rebalance", scope), scope)), []
+    while not (unsettled := cut_lineage(_unsettled_scopes(pending, scope))).isEmpty():
+        unsettled = broadcast_if_few(unsettled)
+        settled.append(pending.join(unsettled, scope, "left_anti"))
+        pending = cut_lineage(_small_star(_large_star(pending.join(unsettled, scope, "left_semi"), scope), scope))
+    return union_all([*settled, pending]).select(scope, F.col("high").alias("node"), F.col("low").alias("root"))
+
+
+def _contract_within_tasks(links: DataFrame, scope: str) -> DataFrame:
+    """Replace each chunk of links by stars that connect the same nodes, around the smallest of each component."""
+
+    def as_stars(chunk: pd.DataFrame) -> pd.DataFrame:
+        ends = chunk.melt(scope, ["high", "low"], value_name="node").groupby([scope, "node"])
+        nodes, numbered = ends.size().index.to_frame(index=False), ends.ngroup().to_numpy().reshape(2, -1)
+        roots = np.arange(len(nodes))
+        while np.ptp(linked := roots[numbered], axis=0).any():
+            np.minimum.at(roots, linked.max(axis=0), linked.min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        stars = nodes.rename(columns={"node": "high"}).assign(low=nodes["node"].to_numpy()[roots])
+        return stars[roots != nodes.index]
+
+    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while chunk := list(islice(batches, BATCHES_PER_CONTRACTION)):
+            yield as_stars(pd.concat(chunk))
+
+    return links.mapInPandas(contract, links.schema)
 
 
 def _smallest_neighbours(links: DataFrame, scope: str) -> DataFrame:
@@ -45,8 +78,8 @@ def _small_star(links: DataFrame, scope: str) -> DataFrame:
     return joined.select(scope, high.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
-def _is_star_forest(links: DataFrame, scope: str) -> bool:
-    """Whether every node that has a smaller neighbour has no other link."""
+def _unsettled_scopes(links: DataFrame, scope: str) -> DataFrame:
+    """The scopes in which some node has a smaller neighbour and another link too, and so is no tip of a star."""
     ends = links.select(scope, F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     degrees = ends.groupBy(scope, "node").agg(F.count("*").alias("links"), F.max("is_high").alias("is_high"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("links") > 1)).isEmpty()
+    return degrees.where((F.col("is_high") == 1) & (F.col("links") > 1)).select(scope).distinct()

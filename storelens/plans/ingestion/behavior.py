@@ -58,7 +58,7 @@ def snapshot_manifest(spark: SparkSession, input_dir: str, output_dir: str | Non
     """
     manifests = snapshots.with_outcome(snapshots.manifests(snapshots.describe_responses(*_inputs(spark, input_dir))))
     written = Output(spark, output_dir)[layout.SNAPSHOT_MANIFESTS].replace(manifests.drop("body"))
-    return written.drop("outcome", "dimensions", "run_id", "http_status", "fetched_at", "snapshot_date")
+    return written.drop("outcome", "dimensions", "run_id", "http_status", "fetched_at", "snapshot_week")
 
 
 def behavior_metric_rows(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -106,7 +106,7 @@ def source_run_manifest(spark: SparkSession, input_dir: str, output_dir: str | N
     feeds = [land_feed(spark, input_dir, feed) for feed in FEEDS]
     manifests = landed.fetch_manifests(feeds, daily.daily_rows([feed.parts for feed in feeds], feed_runs))
     written = Output(spark, output_dir)[layout.FETCH_MANIFESTS].replace(manifests)
-    return written.drop("failure", "error_text", "run_date")
+    return written.drop("failure", "error_text", "run_week")
 
 
 def lookback_restatement(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -30,6 +30,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The daily run generates several hundred classes, which a cache of the usual 100 would compile repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Java's own lower-casing is enough for host names, and spares each executor seconds of start-up.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a call site for every column expression costs more than building the expression.
@@ -87,6 +89,16 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
+def spread_by(rows: DataFrame, key: str) -> DataFrame:
+    """Spread rows whose cost lies in a call or a file each, and which Spark would merge for their small size.
+
+    The shuffle partitions count too, since a cluster that grows on demand has few cores to begin with.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, key)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order.
 

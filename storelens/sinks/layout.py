@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from storelens.feeds import ADS, DAY_KEY, FETCH_KEY, ORDERS, RUN_KEY, SEARCH, TRAFFIC
 from storelens.functions.columns import as_column
-from storelens.functions.dates import id_date, utc_date, week_start
+from storelens.functions.dates import id_date, id_week, utc_date, week_start
 from storelens.packs import SNAPSHOT_KEY
 from storelens.session import scratch_folder
 from storelens.sinks.table import JSON_DOCUMENTS, JSON_ROWS, PARQUET, Partitioning, Table, TableSpec
@@ -17,6 +17,9 @@ _BY_RUN = Partitioning("run_date", "run_id", id_date)
 _BY_SNAPSHOT = Partitioning("snapshot_date", "snapshot_id", id_date)
 _BY_ALERT = Partitioning("alert_date", "snapshot_date", as_column)
 _BY_HOUR = Partitioning("fetch_date", "window_start", utc_date)
+# Tables with a few rows per run make do with weeks, and so with fewer and larger files.
+_BY_RUN_WEEK = Partitioning("run_week", "run_id", id_week)
+_BY_SNAPSHOT_WEEK = Partitioning("snapshot_week", "snapshot_id", id_week)
 # A run restates at most seven days, so it touches at most two weeks.
 _BY_METRIC_WEEK = Partitioning("metric_week", "metric_date", week_start)
 _BY_REPORT_WEEK = Partitioning("report_week", "current_end", week_start)
@@ -35,26 +38,26 @@ FEED_ARCHIVES = {
     ADS: TableSpec("raw/google_ads", PARQUET, RUN_KEY, _BY_RUN, is_bulk=True),
     SEARCH: TableSpec("raw/gsc", PARQUET, RUN_KEY, _BY_RUN, is_bulk=True),
 }
-FETCH_MANIFESTS = TableSpec("raw/fetch_manifests", JSON_DOCUMENTS, FETCH_KEY, _BY_RUN)
+FETCH_MANIFESTS = TableSpec("raw/fetch_manifests", JSON_DOCUMENTS, FETCH_KEY, _BY_RUN_WEEK)
 RESPONSE_BODIES = TableSpec("raw/behavior", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT, is_bulk=True)
-SNAPSHOT_MANIFESTS = TableSpec("raw/snapshot_manifests", JSON_DOCUMENTS, SNAPSHOT_KEY, _BY_SNAPSHOT)
-BEHAVIOR_FAILURES = TableSpec("raw/behavior_failures", JSON_DOCUMENTS, RUN_KEY, _BY_RUN)
+SNAPSHOT_MANIFESTS = TableSpec("raw/snapshot_manifests", JSON_DOCUMENTS, SNAPSHOT_KEY, _BY_SNAPSHOT_WEEK)
+BEHAVIOR_FAILURES = TableSpec("raw/behavior_failures", JSON_DOCUMENTS, RUN_KEY, _BY_RUN_WEEK)
 
 # What was refused, with the reason.
 REFUSED_STORES = TableSpec("quarantine/stores", JSON_DOCUMENTS, _STORE_KEY)
-REFUSED_RESPONSES = TableSpec("quarantine/behavior_responses", PARQUET, [*RUN_KEY, "response_id"], _BY_RUN)
-REFUSED_ORDER_PAGES = TableSpec("quarantine/order_pages", PARQUET, RUN_KEY, _BY_RUN)
+REFUSED_RESPONSES = TableSpec("quarantine/behavior_responses", PARQUET, [*RUN_KEY, "response_id"], _BY_RUN_WEEK)
+REFUSED_ORDER_PAGES = TableSpec("quarantine/order_pages", PARQUET, RUN_KEY, _BY_RUN_WEEK)
 OFFENDING_ROWS = TableSpec("quarantine/offending_rows", PARQUET, ["table_name", *RUN_KEY])
-UNRESERVED_RESULTS = TableSpec("quarantine/unreserved_results", JSON_DOCUMENTS, SNAPSHOT_KEY, _BY_SNAPSHOT)
+UNRESERVED_RESULTS = TableSpec("quarantine/unreserved_results", JSON_DOCUMENTS, SNAPSHOT_KEY, _BY_SNAPSHOT_WEEK)
 
 # Every run's own figures, superseded or not.
-STAGED_DAILY_ROWS = TableSpec("staged/daily_rows", PARQUET, FETCH_KEY, _BY_RUN)
+STAGED_DAILY_ROWS = TableSpec("staged/daily_rows", PARQUET, FETCH_KEY, _BY_RUN_WEEK)
 STAGED_METRIC_ROWS = TableSpec("staged/metric_rows", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT, is_bulk=True)
 
 # The current truth, from which reports are built.
 STORES = TableSpec("warehouse/stores", PARQUET, _STORE_KEY)
 DAILY_METRICS = TableSpec("warehouse/stored_metrics", PARQUET, DAY_KEY, _BY_METRIC_WEEK)
-SNAPSHOTS = TableSpec("warehouse/snapshots", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT)
+SNAPSHOTS = TableSpec("warehouse/snapshots", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT_WEEK)
 METRIC_ROWS = TableSpec("warehouse/metric_rows", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT, is_bulk=True)
 BEHAVIOR_FACTS = TableSpec("warehouse/stored_facts", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT)
 LEDGER = TableSpec("warehouse/ledger_lines", PARQUET, ["store_id", "seq"], _BY_APPEND_WEEK)

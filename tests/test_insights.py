@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from storelens.operators import components
 from storelens.operators.search import reach
 from storelens.plans.insights import marketing, orders, search
 from tests.comparing import rows_of
@@ -86,7 +87,11 @@ def search_folder(new_landing, sightings):
     return landing.folder
 
 
-def test_page_groups_equal_those_found_by_merging_sets(spark, search_folder, sightings):
+@pytest.mark.parametrize("links_at_a_time", [10_000, 300, 7])
+def test_page_groups_equal_those_found_by_merging_sets(spark, search_folder, sightings, monkeypatch, links_at_a_time):
+    own = spark.newSession()
+    own.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", links_at_a_time)
+    monkeypatch.setattr(components, "BATCHES_PER_CONTRACTION", 1)
     group_of, pages_of = {}, defaultdict(set)
     for store_id, page, query, _ in sightings:
         pages_of[store_id, query].add((store_id, page))
@@ -98,7 +103,7 @@ def test_page_groups_equal_those_found_by_merging_sets(spark, search_folder, sig
         rows = [row for row in sightings if row[:2] in group]
         figures = (min(group)[1], len(group), len({row[2] for row in rows}), sum(row[3] for row in rows))
         expected += [(*page, *figures) for page in group]
-    assert rows_of(search.search_page_groups(spark, search_folder)) == sorted(expected)
+    assert rows_of(search.search_page_groups(own, search_folder)) == sorted(expected)
 
 
 def test_frequent_queries_equal_a_plain_count(spark, search_folder, sightings):
