@@ -60,12 +60,12 @@ def order_parts(decoded_pages: DataFrame, stores: DataFrame) -> DataFrame:
         return F.struct(day.alias("metric_date"), amounts.alias("amounts"))
 
     slim_pages = decoded_pages.withColumn("orders", F.arrays_zip("orders.created_at", "orders.total_price"))
-    pages = with_timezone(slim_pages, stores).where(F.col("timezone").isNotNull())
-    pages = pages.withColumn("sales", F.transform("orders", sale))
+    pages = with_timezone(slim_pages, stores).withColumn("sales", F.transform("orders", sale))
     days = pages.select("*", F.inline(F.transform(range_dates(ORDERS), sales_on)))
     columns = {
         "page_no": F.col("page_no"),
-        "is_sound": F.col("amounts").isNotNull(),
+        # A filter on the time zone would make the join an inner one, and let Spark broadcast the pages.
+        "is_sound": F.col("amounts").isNotNull() & F.col("timezone").isNotNull(),
         "orders": F.array_size("amounts").cast("double"),
         "revenue": F.aggregate("amounts", exact(F.lit(0)), lambda so_far, amount: exact(so_far + amount)),
     }

@@ -57,7 +57,7 @@ def number_within_groups(rows: DataFrame, group: Sequence[str], order: Sequence[
     )
     return (
         sliced.withColumn("position", F.row_number().over(Window.partitionBy(*slice_key).orderBy(*order)))
-        .join(offsets, slice_key)
+        .join(offsets, slice_key, "left")
         .withColumn("position", F.col("_rows_before") + F.col("position"))
         .drop("_slice", "_rows_before")
     )

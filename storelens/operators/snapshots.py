@@ -10,7 +10,7 @@ from storelens.joins import broadcast_if_few
 from storelens.operators.daily import InvalidBatchError
 from storelens.operators.ranking import first_per_group
 from storelens.packs import PACKS, SNAPSHOT_KEY
-from storelens.sources.behavior import inspect, is_known_pack, is_usable, triage, unknown_keys
+from storelens.sources.behavior import inspect, inspect_keys, is_known_pack, is_usable, triage
 from storelens.sources.stores import with_snapshot, without_anchor
 
 WINDOW_HOURS = 24
@@ -149,6 +149,5 @@ def check_against_manifests(rows: DataFrame, headers: DataFrame) -> None:
 
 def schema_drift(responses: DataFrame) -> DataFrame:
     """For each usable response, the requested dimensions that are missing and the unknown keys it has."""
-    usable = inspect(responses.where(is_known_pack())).where(is_usable())
-    columns = ["response_id", "store_id", "query_pack", "schema_mismatch", "missing_dimensions"]
-    return usable.select(*columns, unknown_keys().alias("unknown_keys")).distinct()
+    columns = ["response_id", "store_id", "query_pack", "schema_mismatch", "missing_dimensions", "unknown_keys"]
+    return inspect_keys(responses.where(is_known_pack())).where(is_usable()).select(columns).distinct()

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -89,14 +89,14 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
-def spread_by(rows: DataFrame, key: str) -> DataFrame:
-    """Spread rows whose cost lies in a call or a file each, and which Spark would merge for their small size.
+def spread_by(rows: DataFrame, *key: Column | str) -> DataFrame:
+    """Spread rows whose cost lies in a call or a document each, and which Spark would merge for their small size.
 
     The shuffle partitions count too, since a cluster that grows on demand has few cores to begin with.
     """
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, key)
+    return rows.repartition(tasks, *key)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

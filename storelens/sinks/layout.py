@@ -82,12 +82,14 @@ RETAINED_FOLDERS = TableSpec("operations/retained_folders", PARQUET, _FOLDER_KEY
 DAY_PARTS = TableSpec("live/day_parts", PARQUET, [*DAY_KEY, "run_id", "part_no"], _BY_METRIC_WEEK)
 LIVE_DAILY_METRICS = TableSpec("live/daily_metrics", PARQUET, DAY_KEY, _BY_METRIC_WEEK)
 ORDER_STATES = TableSpec("live/orders", PARQUET, ["store_id", "order_id", "creation_date"], _BY_ORDER_WEEK)
-REQUEST_STATES = TableSpec("live/requests", PARQUET, [*RUN_KEY, "query_pack"], _BY_RUN)
+REQUEST_STATES = TableSpec("live/requests", PARQUET, [*RUN_KEY, "query_pack"], _BY_RUN_WEEK)
 SNAPSHOT_FRICTION = TableSpec("live/snapshot_friction", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT)
 LIVE_ALERTS = TableSpec("live/alerts", PARQUET, _ALERT_KEY, _BY_ALERT)
 RESPONSE_VERDICTS = TableSpec("live/response_verdicts", PARQUET, ["window_start", "response_id"], _BY_HOUR)
 HOURLY_FAILURES = TableSpec("live/hourly_failures", PARQUET, ["window_start"], _BY_HOUR)
 
+TABLES = [*FEED_ARCHIVES.values(), *(spec for spec in globals().copy().values() if isinstance(spec, TableSpec))]
+
 
 class Output:
     """An output folder; `output[spec]` opens one of its tables, and `documents` holds files for people.
@@ -102,3 +104,7 @@ class Output:
 
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.folder}/{spec.path}", spec)
+
+    def unused_folders(self) -> list[str]:
+        """The superseded folders of all tables, which housekeeping may remove while no job is running."""
+        return [folder for spec in TABLES if self[spec].exists() for folder in self[spec].unused_folders()]

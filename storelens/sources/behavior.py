@@ -11,15 +11,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import (
-    all_that_apply,
-    evaluate_once,
-    first_that_applies,
-    is_true,
-    list_or_empty,
-    lookup,
-    text_or_empty,
-)
+from storelens.functions.columns import evaluate_once, first_that_applies, is_true, list_or_empty, lookup, text_or_empty
 from storelens.functions.documents import document_as, parse_as, parse_document, parse_fitting
 from storelens.functions.numbers import or_zero, readable_number
 from storelens.functions.text import canonical_url, device_class
@@ -143,20 +135,20 @@ def _leaves_no_doubt(blocks: Column) -> Column:
     return all_list_rows & F.exists(blocks, lambda block: F.exists(block["information"], has_all_requested))
 
 
-def _missing_dimensions() -> Column:
-    """The requested dimensions for which no element has a key. Only an odd body can have any."""
+def _drift(keys: Column) -> dict[str, Column]:
+    """From the keys of a body's elements, the requested dimensions that have none; nothing if `keys` is null."""
     dimension_of_key = {key: dimension.name for dimension in CELL_DIMENSIONS for key in dimension.keys}
-    # Asking for values of an empty type spares their conversion, as only the keys matter here.
-    keys = _element_keys(document_as("payload", _body_schema("array<map<string, struct<>>>")))
     observed = F.transform(keys, lambda key: lookup(dimension_of_key, key))
-    return list_or_empty(F.array_except(lookup(PACKS, "query_pack"), observed))
+    missing = list_or_empty(F.array_except(lookup(PACKS, "query_pack"), observed))
+    return {"schema_mismatch": F.array_size(missing) > 0, "missing_dimensions": missing}
 
 
-def unknown_keys() -> Column:
-    """The keys of a usable response's elements that stand for no dimension and no number, in order."""
+def inspect_keys(responses: DataFrame) -> DataFrame:
+    """Triage each response, and add its drift and the `unknown_keys`, which name no dimension and no number."""
     known = [*NUMERIC_FIELDS, *(key for dimension in DIMENSIONS for key in dimension.keys)]
-    keys = _element_keys(parse_as("body", _body_schema("array<map<string, string>>")))
-    return F.sort_array(F.array_except(keys, F.lit(known)))
+    parsed = _parse(responses, _body_schema("array<map<string, string>>"), F.isnotnull)
+    columns = _drift(F.col("keys")) | {"unknown_keys": F.sort_array(F.array_except("keys", F.lit(known)))}
+    return parsed.withColumn("keys", _element_keys(F.col("blocks"))).withColumns(columns)
 
 
 def inspect(responses: DataFrame) -> DataFrame:
@@ -166,6 +158,8 @@ def inspect(responses: DataFrame) -> DataFrame:
     no element has a key for one of the requested dimensions, as when the source renames it.
     """
     sized = F.col("sized_blocks")
+    # Asking for values of an empty type spares their conversion, as only the keys matter here.
+    keys_of_odd_body = _element_keys(document_as("payload", _body_schema("array<map<string, struct<>>>")))
 
     def is_last_of_name(entry: Column, position: Column) -> Column:
         return ~entry["name"].eqNullSafe(F.get(sized, position - 1)["name"])
@@ -180,17 +174,12 @@ def inspect(responses: DataFrame) -> DataFrame:
                 "metric_sizes": F.col("metrics.size"),
                 "row_count": F.aggregate("metrics.size", F.lit(0).cast("bigint"), lambda a, b: a + b),
                 "largest_metric_rows": or_zero(F.array_max("metrics.size")),
-                "missing_dimensions": _missing_dimensions(),
+                **_drift(keys_of_odd_body),
                 "response_hash": F.sha2("body", 256),
                 "response_bytes": F.octet_length("body").cast("bigint"),
             }
         )
-        .withColumns(
-            {
-                "truncation_risk": F.col("largest_metric_rows") >= TRUNCATION_ROWS,
-                "schema_mismatch": F.array_size("missing_dimensions") > 0,
-            }
-        )
+        .withColumn("truncation_risk", F.col("largest_metric_rows") >= TRUNCATION_ROWS)
         .withColumn("is_clean", is_usable() & ~F.col("truncation_risk") & ~F.col("schema_mismatch"))
         .drop("payload", "sized_blocks", "metrics")
     )

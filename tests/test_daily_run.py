@@ -9,7 +9,6 @@ from storelens.plans.reporting import publishing
 from storelens.plans.reporting.kpis import weekly_kpis
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
-from storelens.sinks.table import TableSpec
 from tests.comparing import rows_of
 from tests.landing import (
     ad_row,
@@ -28,7 +27,6 @@ from tests.landing import (
 from tests.stopping import stopped_before
 
 RUN, TODAY = run(15), july(15)
-TABLES = [*layout.FEED_ARCHIVES.values(), *(spec for spec in vars(layout).values() if isinstance(spec, TableSpec))]
 
 
 @pytest.fixture(scope="module")
@@ -108,7 +106,8 @@ def test_a_stopped_run_is_completed_without_loss_or_doubling(spark, landed, fini
     with stopped_before(layout.WEEKLY_REPORTS):
         daily_ingestion_run(spark, landed, output_dir, TODAY)
     assert rows_of(daily_ingestion_run(spark, landed, output_dir, TODAY)) == outcomes
-    for spec in (spec for spec in TABLES if undisturbed[spec].exists()):
+    assert any(layout.WEEKLY_REPORTS.path in folder for folder in Output(spark, output_dir).unused_folders())
+    for spec in (spec for spec in layout.TABLES if undisturbed[spec].exists()):
         assert rows_of(Output(spark, output_dir)[spec].read()) == rows_of(undisturbed[spec].read()), spec.path
 
 

@@ -67,6 +67,11 @@ def test_computed_keys_are_broadcast_only_if_few(spark, sample_tables, plan_of,
     assert_matches_statement("top_search_queries", result, sample_tables)
 
 
+@pytest.mark.parametrize("job", ["lookback_restatement", "behavior_facts", "table_row_counts"])
+def test_a_feed_is_never_the_side_that_spark_may_choose_to_broadcast(plan_of, job):
+    assert "Join type: Inner" not in plan_of(job)
+
+
 @pytest.mark.parametrize("job", ["fleet_kpi_ranks", "landing_page_funnel", "order_revenue_mix"])
 def test_results_do_not_depend_on_the_physical_plan(spark, sample_tables, like_a_large_cluster, job):
     assert_matches_statement(job, JOBS[job](spark, sample_tables).toArrow(), sample_tables)
@@ -82,6 +87,14 @@ def test_a_group_that_spans_many_tasks_is_numbered_exactly(spark, like_a_large_c
     )
 
 
+def test_a_ranking_survives_the_loss_of_all_shuffle_output(spark, like_a_large_cluster):
+    rows = spark.range(5000, numPartitions=4).withColumn("group", F.col("id") % 2)
+    numbered = number_within_groups(rows, ["group"], ["id"])
+    executor = spark.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert rows_of(numbered, "id", "position") == [(number, number // 2 + 1) for number in range(5000)]
+
+
 def test_a_hot_group_is_split_when_its_total_is_joined_back(spark, like_a_large_cluster):
     rows = session.tune(spark).range(300_000, numPartitions=16)
     rows = rows.withColumn("group", F.when(F.col("id") % 3 > 0, -1).otherwise(F.col("id")))
