@@ -26,7 +26,7 @@ from storelens.functions.columns import is_true, named, union_all
 from storelens.functions.dates import local_date
 from storelens.functions.numbers import exact, or_zero
 from storelens.operators.fetches import age_days, in_range, range_dates
-from storelens.operators.ranking import top_per_group
+from storelens.ranking import top_per_group
 from storelens.sources import search, traffic
 from storelens.sources.stores import with_timezone
 

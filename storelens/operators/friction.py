@@ -16,8 +16,8 @@ from storelens.functions.dates import id_date
 from storelens.functions.labels import fill, number_label, percent_label
 from storelens.functions.numbers import or_zero, ratio, total
 from storelens.joins import broadcast_if_few
-from storelens.operators.ranking import top_per_group
 from storelens.packs import CAMPAIGN_PACK, COUNT_COLUMNS, COUNTRY_PACK, OVERALL_PACK, PAGE_PACK
+from storelens.ranking import top_per_group
 from storelens.wording import ENGLISH, Language, phrases
 
 # Each kind of friction event and the name of its rate.

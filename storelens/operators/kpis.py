@@ -25,7 +25,7 @@ from storelens.operators.coverage import (
     has_feed,
 )
 from storelens.operators.daily import unpack_measures
-from storelens.operators.ranking import number_within_groups
+from storelens.ranking import number_within_groups
 from storelens.session import cut_lineage
 
 WEEKS = ["current", "previous"]

@@ -10,7 +10,7 @@ from storelens.joins import join_totals
 from storelens.operators import kpis
 from storelens.operators.coverage import covering_rows
 from storelens.operators.fetches import current_rows
-from storelens.operators.ranking import number_within_groups
+from storelens.ranking import number_within_groups
 from storelens.sources import ads, traffic
 
 MIN_FIT_DAYS = 14

@@ -11,7 +11,7 @@ from storelens.functions.dates import id_date, local_date, utc_date
 from storelens.functions.numbers import exact, or_zero, ratio, total
 from storelens.joins import broadcast_if_few
 from storelens.operators.fetches import UNLISTED_FETCH, in_range, is_good
-from storelens.operators.ranking import last_per_group
+from storelens.ranking import last_per_group
 from storelens.sources.orders import ORDER_FIELDS, PAGE_KEY, decode_pages, explode_orders
 
 ORDER_KEY = ["store_id", "order_id"]

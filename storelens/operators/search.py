@@ -11,7 +11,7 @@ from storelens.functions.text import canonical_url
 from storelens.joins import join_totals, never_broadcast
 from storelens.operators.components import component_roots
 from storelens.operators.fetches import current_rows, in_range, of_good_fetches
-from storelens.operators.ranking import last_per_group, top_per_group
+from storelens.ranking import last_per_group, top_per_group
 from storelens.session import cut_lineage
 from storelens.sources.search import DAILY_TOTAL, DETAIL, DETAIL_KEYS, date_text, detail_key
 

@@ -8,8 +8,8 @@ from storelens.functions.columns import first_that_applies, lookup
 from storelens.functions.dates import folder_key, hours_before, id_instant
 from storelens.joins import broadcast_if_few
 from storelens.operators.daily import InvalidBatchError
-from storelens.operators.ranking import first_per_group
 from storelens.packs import PACKS, SNAPSHOT_KEY
+from storelens.ranking import first_per_group
 from storelens.sources.behavior import inspect, inspect_keys, is_known_pack, is_usable, triage
 from storelens.sources.stores import with_snapshot, without_anchor
 

@@ -28,6 +28,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern. Unlike `names`, this takes no JVM call per entry."""
+        in_order = self._files.globStatus(self._path_class(self._path, pattern))
+        return in_order[-1].getPath().getName() if in_order else None
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path_class(self._path, name))

@@ -93,7 +93,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether a write to this table has ever completed."""
-        return bool(self._versions.names())
+        return self._versions.last_name("*.json") is not None
 
     def read(self) -> DataFrame:
         """All rows. A filter on the partition column skips the other partitions."""
@@ -201,10 +201,10 @@ class Table:
         return self.spark.read.load(paths, schema=schema, basePath=self.path, **self.spec.storage)
 
     def _version(self) -> _Version | None:
-        names = self._versions.names()
-        if not names:
+        name = self._versions.last_name("*.json")
+        if name is None:
             return None
-        latest = json.loads(self._versions.read_text(names[-1]))
+        latest = json.loads(self._versions.read_text(name))
         return _Version(latest["number"], StructType.fromJson(latest["schema"]), latest["folders"])
 
     def _required_version(self) -> _Version:

@@ -68,6 +68,11 @@ def _landed_as(spark: SparkSession, folder: str, name: str) -> tuple[str, Mappin
     return f"{name}.parquet", PARQUET
 
 
+def has_landed(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether an input folder holds a table at all."""
+    return Folder(spark, folder).has(_landed_as(spark, folder, name)[0])
+
+
 def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `NAME.parquet` or `NAME.jsonl`, a file or a folder of files, from `folder`."""
     entry, options = _landed_as(spark, folder, name)

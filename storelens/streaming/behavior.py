@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.joins import broadcast_if_few
 from storelens.operators import alerts, facts, friction, health, ledger, snapshots
 from storelens.packs import PAGE_PACK, SNAPSHOT_KEY
 from storelens.plans.ingestion.loading import load_responses
@@ -47,7 +48,11 @@ def _snapshot_friction(responses: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def friction_alert_stream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    severe_rate: float = alerts.SEVERE_RATE,
 ) -> DataFrame:
     """Keep the severe-friction alerts in force up to date as behavior responses land.
 
@@ -62,7 +67,7 @@ def friction_alert_stream(
             arrived = cut_lineage(arrived)
             arrived = snapshots.unless_earlier_is_known(arrived, table.read_partitions_of(arrived))
         changed = table.replace(arrived)
-        in_force = changed.where("is_clean").select("*", F.inline(alerts.severe_measures())).select(columns)
+        in_force = changed.where("is_clean").select("*", F.inline(alerts.severe_measures(severe_rate))).select(columns)
         output[layout.LIVE_ALERTS].replace(in_force, keys=changed)
 
     stream = stream_table(spark, input_dir, _RESPONSES, files_per_batch)
@@ -81,7 +86,9 @@ def response_failure_stream(
     def apply_batch(responses: DataFrame, _: int) -> None:
         verdicts = output[layout.RESPONSE_VERDICTS]
         arrived = verdicts.replace(health.response_verdicts(spread(responses)))
-        output[layout.HOURLY_FAILURES].replace(health.hourly_failures(verdicts.read_partitions_of(arrived)))
+        hours = cut_lineage(arrived.select("window_start").distinct())
+        touched = verdicts.read_partitions_of(hours).join(broadcast_if_few(hours), "window_start", "left_semi")
+        output[layout.HOURLY_FAILURES].replace(health.hourly_failures(touched))
 
     stream = stream_table(spark, input_dir, _RESPONSES, files_per_batch)
     return catch_up(stream, apply_batch, output, layout.HOURLY_FAILURES).drop("fetch_date")

@@ -1,5 +1,6 @@
 """The daily run from end to end."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from storelens.plans.reporting import publishing
 from storelens.plans.reporting.kpis import weekly_kpis
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
+from storelens.sources.tables import SCHEMAS
 from tests.comparing import rows_of
 from tests.landing import (
     ad_row,
@@ -111,6 +113,15 @@ def test_a_stopped_run_is_completed_without_loss_or_doubling(spark, landed, fini
         assert rows_of(Output(spark, output_dir)[spec].read()) == rows_of(undisturbed[spec].read()), spec.path
 
 
+def test_a_new_fleet_needs_no_history(spark, tmp_path, output_dir):
+    tables = {name: [] for name in SCHEMAS if not name.startswith("stored_")}
+    tables |= {"stores": [store(1)], "feed_runs": [fetch(1, "shopify", RUN)], "order_pages": [order_page(1, RUN)]}
+    for name, rows in tables.items():
+        (tmp_path / f"{name}.jsonl").write_text("\n".join(json.dumps(row, default=str) for row in rows))
+    outcomes = daily_ingestion_run(spark, str(tmp_path), output_dir, TODAY)
+    assert rows_of(outcomes, "shopify_status", "report_end") == [("valid_zero", None)]
+
+
 def test_the_next_day_loads_only_new_runs_and_keeps_the_earlier_ones(spark, landing, output_dir):
     landing.add("stores", store(1))
     for day in (15, 16):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storelens import joins, session
 from storelens.jobs import JOBS
-from storelens.operators.ranking import number_within_groups
+from storelens.ranking import number_within_groups
 from tests.comparing import assert_matches_statement, rows_of
 
 
