@@ -21,6 +21,10 @@ class Folder:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._path_class(self._path, name))
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The visible entries in ascending order; none if the folder does not exist."""
         if not self._files.exists(self._path):
