@@ -1,0 +1,91 @@
+"""BM25 over hashed words: corpus-wide statistics, the weights of a document's terms, and an inverted index."""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from storelens.llm.arrays import offsets_of, owners, ranges, run_starts
+from storelens.llm.words import Words, folded, text_groups
+
+# Words are hashed to a fixed number of terms, so the statistics have the same size for any corpus.
+TERM_BITS = 22
+POSTING = np.dtype([("term", "<u4"), ("weight", "<f4")])
+# The usual BM25 parameters: how fast repeats of a term saturate, and how much a document's length counts.
+K1, B = 1.2, 0.75
+
+_TERMS = 1 << TERM_BITS
+
+
+def _term_counts(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, term and frequency of each distinct term of each text, and the number of words of each text."""
+    words = Words(texts, folded())
+    uses = words.rows << TERM_BITS | (words.hashes >> (64 - TERM_BITS)).view(np.int64)
+    uses = np.sort(uses.astype(np.min_scalar_type(len(texts) * _TERMS)))
+    firsts = run_starts(uses)
+    distinct = uses[firsts].astype(np.int64)
+    return distinct >> TERM_BITS, distinct & (_TERMS - 1), np.diff(firsts, append=len(uses)), words.counts
+
+
+@dataclass(frozen=True)
+class CorpusStatistics:
+    """The numbers of documents and words of a corpus, and how many documents have each term."""
+
+    documents: int
+    words: int
+    frequencies: np.ndarray
+
+    @classmethod
+    def of(cls, texts: DataFrame) -> Self:
+        """Count all values of the column `text`. The two totals travel as the terms after the last."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros(_TERMS + 2, np.int64)
+            for group in (group for batch in batches for group in text_groups(batch["text"])):
+                _, terms, _, lengths = _term_counts(group)
+                np.add.at(counts, terms, 1)
+                counts[_TERMS:] += len(group), lengths.sum()
+            seen = np.flatnonzero(counts)
+            yield pa.record_batch({"term": seen.astype(np.int32), "n": counts[seen]})
+
+        summed = texts.mapInArrow(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+        counts = np.zeros(_TERMS + 2, np.int64)
+        counts[summed["term"].to_numpy()] = summed["n"].to_numpy()
+        return cls(int(counts[_TERMS]), int(counts[_TERMS + 1]), counts[:_TERMS].astype(np.float32))
+
+    def postings(self, texts: Sequence[str], max_frequency: float) -> tuple[np.ndarray, np.ndarray]:
+        """The weighted terms of the texts in a row, and how many each text has.
+
+        Terms of more than `max_frequency` documents are stop words. A term of one document can match no other.
+        """
+        rows, terms, repeats, lengths = _term_counts(texts)
+        frequency = self.frequencies.take(terms)
+        useful = np.flatnonzero((frequency > 1) & (frequency <= max_frequency))
+        rows, frequency, repeats = rows.take(useful), frequency.take(useful), repeats.take(useful).astype(np.float32)
+        damping = (K1 * (1 - B + B * lengths * self.documents / max(1, self.words))).astype(np.float32)
+        rarity = np.log(np.float32(self.documents + 1) / (frequency + 0.5))
+        postings = np.empty(len(useful), POSTING)
+        postings["term"] = terms.take(useful)
+        postings["weight"] = rarity * repeats * (K1 + 1) / (repeats + damping.take(rows))
+        return postings, np.bincount(rows, minlength=len(texts))
+
+
+class InvertedIndex:
+    """For each term of a shard, the documents that have it and its weight in them."""
+
+    def __init__(self, postings: np.ndarray, doc_offsets: np.ndarray):
+        by_term = np.sort(postings["term"].astype(np.int64) << 32 | np.arange(len(postings)))
+        order, sizes = by_term & 0xFFFFFFFF, np.diff(run_starts(by_term >> 32), append=len(postings))
+        self._doc_offsets = doc_offsets.tolist()
+        self._docs, self._weights = owners(np.diff(doc_offsets)).take(order), postings["weight"][order]
+        self._lists = np.empty((len(postings), 2), np.int32)
+        self._lists[order] = np.repeat(np.column_stack([offsets_of(sizes)[:-1], sizes]).astype(np.int32), sizes, axis=0)
+
+    def scores(self, seed: int) -> np.ndarray:
+        """The BM25 score of every document for the query that consists of all terms of the document `seed`."""
+        hits = ranges(*self._lists[self._doc_offsets[seed] : self._doc_offsets[seed + 1]].T)
+        return np.bincount(self._docs.take(hits), self._weights.take(hits), len(self._doc_offsets) - 1)
