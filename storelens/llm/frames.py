@@ -13,6 +13,7 @@ from storelens.sinks.files import Folder
 
 # A table with fewer files than cores, and less than this per core, is dealt out to all cores.
 SMALL_BYTES_PER_CORE = 4 << 20
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,12 +61,27 @@ def hand_back(rows: DataFrame, source: DataFrame, **results: Column) -> DataFram
     return rows.select(*given, *results.values()).toDF(*given.values(), *results)
 
 
+def checkpoint_and_release(rows: DataFrame) -> DataFrame:
+    """Cut the lineage, and have Spark drop the shuffle files behind it at once instead of at some later collection.
+
+    Spark reads the setting when a frame is created, so it applies to this one alone.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_DROP_SHUFFLE_FILES)
+    settings.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        releasing = rows.select("*")
+    finally:
+        settings.set(_DROP_SHUFFLE_FILES, before)
+    return cut_lineage(releasing)
+
+
 def join_findings(rows: DataFrame, findings: DataFrame, key: str, name: str) -> DataFrame:
     """Give each row the sorted list of the distinct values of column `name` that `findings` has for its key.
 
     The findings are stored and counted first. If they are few, they are broadcast and the texts stay in place.
     """
-    findings = cut_lineage(findings)
+    findings = checkpoint_and_release(findings)
     lists = findings.groupBy(key).agg(F.sort_array(F.collect_set(name)).alias(name))
     lists = F.broadcast(lists) if findings.count() <= MAX_BROADCAST_KEYS else never_broadcast(lists.hint("rebalance"))
     return rows.join(lists, key, "left").withColumn(name, F.coalesce(name, F.array()))

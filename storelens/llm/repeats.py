@@ -15,14 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import evaluate_once, text_or_empty
 from storelens.llm.arrays import gather_up_to, pack, run_starts, unpack
 from storelens.llm.frames import expose_package, hand_back, join_findings, set_aside
-from storelens.llm.suffixes import MAX_WINDOW_BYTES, SEED_BYTES, SPAN, Suffixes, anchors, join_spans, row_hashes
+from storelens.llm.suffixes import MAX_WINDOW_BYTES, SEED_BYTES, SPAN, Suffixes, join_spans, row_hashes
 from storelens.session import cut_lineage
 
 MAX_RANGES = 8192
