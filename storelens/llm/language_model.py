@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import is_true
+from storelens.joins import broadcast_if_few
 from storelens.llm.arrays import gather_up_to, offsets_of, owners, ranges, slices_within
-from storelens.llm.frames import expose_package, valid_text
+from storelens.llm.frames import checkpoint_and_release, expose_package, valid_text
 from storelens.llm.totals import MESSAGES, read_replies, reply_to, requests_for
 from storelens.llm.words import GROUP_BYTES, Words, as_written, text_groups
 from storelens.session import cut_lineage
@@ -45,8 +46,8 @@ def cross_entropy_difference(
     Tokens are the words between ASCII white space, as written, and an end mark. The vocabulary has the words that
     occur at least twice in the target and make up `min_word_share` of it, which bounds its size. All other words are
     one unknown token. An n-gram's probability is `(count + prior_weight * p) / (context count + prior_weight)`, where
-    `p` is that of the next lower order, and finally uniform. A document's own n-grams are left out of the counts that
-    score it, so target documents can be ranked with the rest. To aim at another corpus, add its rows to `docs`.
+    `p` is that of the next lower order, and finally uniform. A document and its exact copies are left out of the
+    counts that score it, so that neither model can recite it. To aim at another corpus, add its rows to `docs`.
 
     Returns one row per input row: `doc_id`, `n_tokens`, `target_loss` and `background_loss` in bits per token, and
     their difference as `score`. Null and empty texts are just an end mark, and a null `is_target` is false. Without
@@ -60,7 +61,8 @@ def cross_entropy_difference(
     texts = docs.select(F.col("doc_id").cast("long"), valid_text(), is_true(is_target))
     texts = texts.toDF("doc_id", "text", "is_target")
     vocabulary = _vocabulary(texts.where("is_target").select("text"), min_word_share)
-    blocks = cut_lineage(_encoded_blocks(texts, spark.sparkContext.broadcast(vocabulary), block_bytes))
+    known_words = spark.sparkContext.broadcast(vocabulary)
+    blocks = checkpoint_and_release(_encoded_blocks(_with_copies(texts), known_words, block_bytes))
     senders = blocks.count()
     buckets, uniform = max(1, senders * max(1, order - 1)), 1 / (len(vocabulary) + 2)
 
@@ -93,6 +95,15 @@ def _vocabulary(target: DataFrame, min_share: float) -> np.ndarray:
     return known["word"].to_numpy().view(np.uint64)
 
 
+def _with_copies(texts: DataFrame) -> DataFrame:
+    """Add how many rows have the same text, the row itself included: `target_copies` and all `copies`."""
+    rows = texts.withColumn("digest", F.md5("text"))
+    groups = rows.groupBy("digest").agg(F.count_if("is_target").alias("target_copies"), F.count("*").alias("copies"))
+    rows = rows.join(broadcast_if_few(cut_lineage(groups.where(F.col("copies") > 1))), "digest", "left")
+    rows = rows.withColumn("target_copies", F.coalesce("target_copies", F.col("is_target").cast("long")))
+    return rows.fillna({"copies": 1}).drop("digest")
+
+
 def _encoded_blocks(texts: DataFrame, vocabulary: Broadcast, block_bytes: int) -> DataFrame:
     """One row per block of documents, with their compressed token ids and a number, `sender`, that must be stored."""
 
@@ -115,16 +126,17 @@ def _encoded_blocks(texts: DataFrame, vocabulary: Broadcast, block_bytes: int) -
             listed = pa.ListArray.from_arrays([0, len(members)], members)
             yield pa.record_batch({"members": listed, "ids": [zstandard.compress(planes, level=1)]})
 
-    schema = "members array<struct<doc_id: long, is_target: boolean, n_tokens: long>>, ids binary"
-    return texts.mapInArrow(encode, schema).withColumn("sender", F.monotonically_increasing_id())
+    member = "struct<doc_id: long, is_target: boolean, target_copies: long, copies: long, n_tokens: long>"
+    blocks = texts.mapInArrow(encode, f"members array<{member}>, ids binary")
+    return blocks.withColumn("sender", F.monotonically_increasing_id())
 
 
 class _Block:
     """The n-grams of one encoded block. Order 0 has a single n-gram, which counts all tokens."""
 
     def __init__(self, encoded: pa.Table | pa.RecordBatch, order: int):
-        self._doc_ids, is_target, lengths = encoded["members"][0].values.flatten()
-        self._lengths = lengths.to_numpy()
+        self._doc_ids, is_target, *copies, lengths = encoded["members"][0].values.flatten()
+        self._copies, self._lengths = [counts.to_numpy() for counts in copies], lengths.to_numpy()
         self._docs, self._offsets = owners(self._lengths), offsets_of(self._lengths)
         self._in_target = is_target.to_numpy(zero_copy_only=False)[self._docs]
         planes = np.frombuffer(zstandard.decompress(encoded["ids"][0].as_py()), np.uint8)
@@ -155,11 +167,11 @@ class _Block:
             within_doc = pd.factorize(self._docs << 32 | numbers)[0]
             own_counts.append(np.bincount(within_doc).astype(np.int32)[within_doc])
 
-        def mean_losses(counts: np.ndarray, is_counted: np.ndarray | bool) -> np.ndarray:
-            scale = totals[0, 0] / max(1, counts[0])
-            context, probability = scale * (counts[0] - self._lengths[self._docs] * is_counted), uniform
+        def mean_losses(counts: np.ndarray, copies: np.ndarray) -> np.ndarray:
+            scale, times_counted = totals[0, 0] / max(1, counts[0]), copies[self._docs]
+            context, probability = scale * (counts[0] - self._lengths[self._docs] * times_counted), uniform
             for level, (numbers, own) in enumerate(zip(self._numbers, own_counts)):
-                seen = scale * (counts[numbers] - own * is_counted)
+                seen = scale * (counts[numbers] - own * times_counted)
                 probability = (seen + prior_weight * probability) / (context + prior_weight)
                 # A token's context is the n-gram that ends before it. Documents start as often as they end.
                 starts = seen[self._offsets[1:] - 1] if level == 0 else context[self._offsets[:-1]]
@@ -167,6 +179,6 @@ class _Block:
                 context[self._offsets[:-1]] = starts
             return np.add.reduceat(-np.log2(probability), self._offsets[:-1]) / self._lengths
 
-        target, background = mean_losses(totals[:, 0], self._in_target), mean_losses(totals[:, 1], True)
+        target, background = map(mean_losses, totals.T, self._copies)
         losses = {"target_loss": target, "background_loss": background, "score": target - background}
         return pa.table({"doc_id": self._doc_ids, "n_tokens": self._lengths} | losses)

@@ -31,11 +31,12 @@ def plain_losses(texts, is_target, order, min_share, prior=100.0):
         scale = sum(len(listed) for listed, chosen in zip(grams, is_target) if chosen) / all_contexts[()]
         for number, listed in enumerate(grams):
             bits = 0
+            copies = sum(member for text, member in zip(texts, members) if (text or "") == (texts[number] or ""))
             for gram in listed:
                 probability = 1 / (len(known) + 2)
                 for part in (gram[cut:] for cut in reversed(range(order))):
-                    seen = all_events[part] - members[number] * events[number][part]
-                    context = all_contexts[part[:-1]] - members[number] * contexts[number][part[:-1]]
+                    seen = all_events[part] - copies * events[number][part]
+                    context = all_contexts[part[:-1]] - copies * contexts[number][part[:-1]]
                     probability = (scale * seen + prior * probability) / (scale * context + prior)
                 bits -= math.log2(probability)
             yield bits / len(listed)
@@ -50,6 +51,7 @@ def test_losses_equal_those_of_plain_models(spark, monkeypatch, order, senders_p
     weights = [1 / rank for rank in range(1, 301)]
     sizes = [60_000, *(chance.randrange(80) for _ in range(80))]
     texts = [*ODD_TEXTS, *(" ".join(chance.choices(vocabulary, weights, k=size)) for size in sizes)]
+    texts += texts[-4:] * 2
     docs = with_clashes(documents(spark, enumerate(texts)), "is_target", "score")
     is_target = F.when(F.col("doc_id") % 3 == 0, True)
     found = by_id(cross_entropy_difference(docs, is_target, order, min_word_share=0.003, block_bytes=4000))
