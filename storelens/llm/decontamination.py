@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from storelens.functions.columns import evaluate_once
 from storelens.joins import join_totals
 from storelens.llm.arrays import gather_up_to, mix, owners, ranges
-from storelens.llm.frames import expose_package, hand_back, set_aside, valid_text
+from storelens.llm.frames import hand_back, prepare_session, set_aside, valid_text
 from storelens.llm.simhash import BitCounts, HammingIndex
 from storelens.llm.words import Words, folded, text_groups
 from storelens.session import cut_lineage
@@ -65,7 +65,7 @@ def mark_contamination(
     everything if the benchmark is empty. Texts of any length are searched whole. Rows are searched one by one, so
     null ids and repeated rows pass through, and no rows give no rows. Columns named like a result are replaced.
     """
-    expose_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     rows = set_aside(docs, text=valid_text(), leaks=F.array().cast(_LEAKS))
     items = (_Item(*row) for row in _weighted_items(benchmark, shingle_words).toLocalIterator())
     for number, block in enumerate(gather_up_to(items, lambda item: len(item.text), block_chars)):

@@ -24,12 +24,12 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return table.repartition(cores) if is_small else table
 
 
-def expose_package(spark: SparkSession) -> None:
-    """Let Python workers import this package from where it lies, whatever the working directory.
+def prepare_session(spark: SparkSession) -> None:
+    """Tune the session, and let Python workers import this package from where it lies.
 
-    This serves a single machine and a shared mount. Other clusters get the package with `--py-files`.
+    That serves a single machine and a shared mount. Other clusters get the package with `--py-files`.
     """
-    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
+    environment, root = tune(spark).sparkContext.environment, str(Path(__file__).resolve().parents[2])
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), root]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
 

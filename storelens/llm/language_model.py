@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from storelens.functions.columns import is_true
 from storelens.joins import broadcast_if_few
 from storelens.llm.arrays import gather_up_to, offsets_of, owners, ranges, slices_within
-from storelens.llm.frames import checkpoint_and_release, expose_package, valid_text
+from storelens.llm.frames import checkpoint_and_release, prepare_session, valid_text
 from storelens.llm.totals import MESSAGES, read_replies, reply_to, requests_for
 from storelens.llm.words import GROUP_BYTES, Words, as_written, text_groups
 from storelens.session import cut_lineage
@@ -57,7 +57,7 @@ def cross_entropy_difference(
     if not (1 <= order <= 63 // _ID_BITS and min_word_share * ((1 << _ID_BITS) - _UNKNOWN - 1) >= 1):
         raise ValueError("The order must be 1, 2 or 3, and min_word_share at least 5e-7.")
     spark = docs.sparkSession
-    expose_package(spark)
+    prepare_session(spark)
     texts = docs.select(F.col("doc_id").cast("long"), valid_text(), is_true(is_target))
     texts = texts.toDF("doc_id", "text", "is_target")
     vocabulary = _vocabulary(texts.where("is_target").select("text"), min_word_share)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from storelens.functions.columns import evaluate_once, text_or_empty
 from storelens.joins import join_totals, never_broadcast
 from storelens.llm.arrays import offsets_of, slices_within
-from storelens.llm.frames import expose_package, hand_back, row_key, set_aside, words_of
+from storelens.llm.frames import hand_back, prepare_session, row_key, set_aside, words_of
 from storelens.llm.simhash import BitCounts
 from storelens.llm.trie_join import near_links
 from storelens.operators.components import component_roots
@@ -37,7 +37,7 @@ def near_duplicate_groups(
     fingerprint 0, and link like any other. Texts of any length count whole, no rows give no rows, and other columns
     are ignored.
     """
-    expose_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     marked = cut_lineage(_fingerprints(docs, shingle_words))
     seniority = F.struct(F.col("key.doc_id").isNull(), "key")
     distinct = cut_lineage(marked.groupBy("fingerprint").agg(F.min(seniority).alias("senior")))

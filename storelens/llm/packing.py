@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm.arrays import gather_up_to, mix, offsets_of, pack, slices_within, unpack
 from storelens.llm.bm25 import POSTING, CorpusStatistics, InvertedIndex
-from storelens.llm.frames import expose_package, valid_text
+from storelens.llm.frames import prepare_session, valid_text
 from storelens.llm.tokenizing import encoder_for
 from storelens.llm.words import text_groups
 
@@ -53,7 +53,7 @@ def pack_documents(
     other columns are ignored.
     """
     spark = docs.sparkSession
-    expose_package(spark)
+    prepare_session(spark)
     texts = docs.select(F.col("doc_id").cast("long"), valid_text(), F.xxhash64("doc_id", "text"))
     texts = texts.toDF("doc_id", "text", "row_hash")
     statistics = CorpusStatistics.of(texts.select("text"))

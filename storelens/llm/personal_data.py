@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from storelens.functions.columns import evaluate_once
 from storelens.joins import broadcast_if_few, join_totals
 from storelens.llm.arrays import gather_up_to, mix, run_starts
-from storelens.llm.frames import expose_package, hand_back, join_findings, row_key, set_aside, valid_text
+from storelens.llm.frames import hand_back, join_findings, prepare_session, row_key, set_aside, valid_text
 from storelens.llm.spans import FINDINGS, Span, as_findings
 from storelens.llm.words import Words, folded, text_groups
 from storelens.session import cut_lineage
@@ -57,7 +57,7 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9, context_words: int =
     texts of any length are scanned whole. Each row counts as a document, repeated or not; rows with a null or shared
     `doc_id` get the result of their own text. No rows give no rows, and columns named like a result are replaced.
     """
-    expose_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     rows = set_aside(docs, key=row_key(), text=valid_text())
     mentions = cut_lineage(_mentions(rows, context_words))
     pairs = _disclosures(mentions, rows.select("text"), min_support).where(F.col("disclosure") > max_disclosure)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.columns import evaluate_once, text_or_empty
 from storelens.llm.arrays import gather_up_to, pack, run_starts, unpack
-from storelens.llm.frames import expose_package, hand_back, join_findings, set_aside
+from storelens.llm.frames import hand_back, join_findings, prepare_session, set_aside
 from storelens.llm.suffixes import MAX_WINDOW_BYTES, SEED_BYTES, SPAN, Suffixes, join_spans, row_hashes
 from storelens.session import cut_lineage
 
@@ -49,7 +49,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_suffixes: int =
     """
     if not SEED_BYTES <= min_bytes <= MAX_WINDOW_BYTES:
         raise ValueError(f"min_bytes must lie between {SEED_BYTES} and {MAX_WINDOW_BYTES}.")
-    expose_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     doc, content = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)), text_or_empty("text").cast("binary")
     ids_repeat, total_bytes = docs.agg(F.count_distinct(doc) < F.count("*"), F.sum(F.length(content))).first()
     # A hash of the text would add a fifth to what is sent, so it is used only where ids do not tell texts apart.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from storelens.functions.columns import evaluate_once
 from storelens.llm.arrays import offsets_of, ranges
 from storelens.llm.automata import CHARACTER_CLASSES, SYMBOLS, Automaton
-from storelens.llm.frames import expose_package, hand_back, set_aside, valid_text
+from storelens.llm.frames import hand_back, prepare_session, set_aside, valid_text
 from storelens.llm.spans import FINDINGS, Span, as_findings
 from storelens.llm.words import Words, text_groups
 from storelens.ranking import top_per_group
@@ -38,7 +38,7 @@ _CLASS_BITS = np.array([0, *[1 << number for number, members in enumerate(CHARAC
 
 def labelled_credentials(docs: DataFrame) -> DataFrame:
     """The secrets that the fixed patterns find in each `text`, as `credential` and the kind as its `label`."""
-    expose_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
 
     @F.arrow_udf("array<struct<label: string, credential: string>>")
     def credentials(texts: pa.Array) -> pa.Array:
@@ -80,7 +80,7 @@ def scan_secrets(docs: DataFrame, formats: Sequence[Automaton], min_bits: float
     scanned one by one, so null ids and repeated rows pass through, and no rows give no rows. Columns named like a
     result are replaced.
     """
-    expose_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(list(formats))
 
     def spans_of(group: list[str]) -> list[list[Span]]:
