@@ -188,7 +188,8 @@ def _plan_sort(texts: DataFrame, total_bytes: int, window: int, bucket_suffixes:
         hot = hot.orderBy(F.desc("count"), "seed").limit(MAX_HOT_SEEDS)
     hot_seeds = np.sort(unpack(hot.select("seed").toArrow()["seed"], f"S{SEED_BYTES}")[0])
 
-    chosen = sample.orderBy(F.xxhash64("key")).limit(MAX_RANGES * _SAMPLES_PER_SPLITTER).toArrow()
+    most = MAX_RANGES * _SAMPLES_PER_SPLITTER
+    chosen = sample.where(F.pmod(F.xxhash64("key"), F.lit(1 + sample.count() // most)) == 0).limit(2 * most).toArrow()
     keys = unpack(chosen["key"], np.uint8)[0].reshape(len(chosen), 2 * window - SEED_BYTES + 2).copy()
     # The suffixes of a seed stay together. Those of a hot seed are sent window by window, and may be cut anywhere.
     is_hot = _is_among(keys[:, :SEED_BYTES], hot_seeds)
