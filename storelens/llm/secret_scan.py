@@ -52,7 +52,7 @@ def labelled_credentials(docs: DataFrame) -> DataFrame:
     return docs.select(F.inline(credentials(valid_text())))
 
 
-def learn_formats(credentials: DataFrame, max_per_label: int = 2_000, max_examples: int = 100_000) -> list[Automaton]:
+def learn_formats(credentials: DataFrame, max_per_label: int = 1_000, max_examples: int = 100_000) -> list[Automaton]:
     """Learn one automaton for each `label` from its distinct values of `credential`.
 
     The examples are a sample chosen by hash: at most `max_per_label` of a label, and `max_examples` in all, shared
