@@ -61,6 +61,8 @@ FEED_NAMES = [feed.name for feed in FEEDS]
 
 # Every measure has one authoritative feed. The same key in another feed's row is never read.
 FEED_OF_MEASURE = {measure: feed for feed in FEEDS for measure in feed.measures}
+# These measures are no whole counts.
+FRACTIONAL_MEASURES = {"revenue", "conversions", "ga4_revenue", "ad_spend", "ad_conversions", "ad_conversion_value"}
 
 # A daily row with one of these statuses vouches for ("covers") its date.
 COVERING_STATUSES = ["complete", "valid_zero"]

@@ -2,10 +2,11 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from storelens.functions.columns import ColumnOrName, as_column
 
-EXACT = "decimal(38,15)"
+_EXACT = "decimal(38,15)"
 
 # Spark's own cast would also accept 'NaN', 'inf', '1d' and hexadecimal floats.
 _DECIMAL_TEXT = r"^\s*+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*+\z"
@@ -23,11 +24,24 @@ def or_zero(number: ColumnOrName) -> Column:
 
 
 def exact(number: ColumnOrName) -> Column:
-    """A number as a decimal, so that its sum is the same however the rows are partitioned.
+    """A number as a decimal with 15 places. It is null from 1e23 on, so callers must fall back on the double."""
+    return as_column(number).try_cast(_EXACT)
 
-    Whole counts do not need this: their sums are exact in doubles, which are faster.
+
+def exact_sum(number: ColumnOrName, frame: WindowSpec | None = None) -> Column:
+    """Aggregate, or window over `frame`: the sum as a double, the same however the rows are partitioned.
+
+    It is taken in decimals. A group with a value or a sum too large for those is summed in doubles instead, so a
+    corrupt figure neither vanishes nor stops the job. Whole counts need none of this, being exact in doubles.
     """
-    return as_column(number).try_cast(EXACT)
+    parts = [F.max(F.abs(number)), F.try_sum(exact(number)), F.sum(number)]
+    largest, in_decimals, in_doubles = (part if frame is None else part.over(frame) for part in parts)
+    return F.coalesce(F.when(exact(largest).isNotNull(), in_decimals.cast("double")), in_doubles)
+
+
+def exact_total(number: ColumnOrName) -> Column:
+    """Aggregate: `exact_sum`, or 0 if there is nothing to add."""
+    return or_zero(exact_sum(number))
 
 
 def total(number: ColumnOrName) -> Column:

@@ -1,6 +1,6 @@
 """The click rate to expect at a search position, to spot results that earn fewer clicks than they should.
 
-It is a logistic regression on the logarithm of the position, its square, and the device. One pass sums
+It is a logistic regression on the logarithm of the position, its reciprocal, and the device. One pass sums
 the training rows per position step and device, so the iterations of the fit never read them again.
 """
 
@@ -17,16 +17,13 @@ from storelens.session import cut_lineage
 
 DEVICES = ["DESKTOP", "MOBILE", "TABLET"]
 STEPS_PER_LOG_POSITION = 16
-# Positions beyond this one are all treated alike.
-DEEPEST_POSITION = 1000.0
 # Just enough to keep the fit defined when a device never occurs, or only one position does.
 REGULARISATION = 1e-6
 
 
 def _features() -> Column:
-    steps = F.round(F.log(F.least("avg_position", F.lit(DEEPEST_POSITION))) * STEPS_PER_LOG_POSITION)
-    depth = steps / STEPS_PER_LOG_POSITION
-    return F.array(depth, depth * depth, *[F.col("device").eqNullSafe(name).cast("double") for name in DEVICES])
+    depth = F.round(F.log("avg_position") * STEPS_PER_LOG_POSITION) / STEPS_PER_LOG_POSITION
+    return F.array(depth, F.exp(-depth), *[F.col("device").eqNullSafe(name).cast("double") for name in DEVICES])
 
 
 def plausible_rows(details: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from storelens.feeds import (
     DAY_KEY,
     FEED_OF_MEASURE,
     FETCH_KEY,
+    FRACTIONAL_MEASURES,
     ORDERS,
     RUN_KEY,
     SEARCH,
@@ -24,7 +25,7 @@ from storelens.feeds import (
 )
 from storelens.functions.columns import is_true, named, union_all
 from storelens.functions.dates import local_date
-from storelens.functions.numbers import exact, or_zero
+from storelens.functions.numbers import exact, exact_sum
 from storelens.operators.fetches import age_days, in_range, range_dates
 from storelens.ranking import top_per_group
 from storelens.sources import search, traffic
@@ -53,7 +54,7 @@ def order_parts(decoded_pages: DataFrame, stores: DataFrame) -> DataFrame:
 
     def sale(order: Column) -> Column:
         day = local_date(order["created_at"], "timezone")
-        return F.struct(day.alias("day"), or_zero(exact(order["total_price"])).alias("amount"))
+        return F.struct(day.alias("day"), order["total_price"].alias("amount"))
 
     def sales_on(day: Column) -> Column:
         amounts = F.filter("sales", lambda made: made["day"] == day)["amount"]
@@ -62,12 +63,14 @@ def order_parts(decoded_pages: DataFrame, stores: DataFrame) -> DataFrame:
     slim_pages = decoded_pages.withColumn("orders", F.arrays_zip("orders.created_at", "orders.total_price"))
     pages = with_timezone(slim_pages, stores).withColumn("sales", F.transform("orders", sale))
     days = pages.select("*", F.inline(F.transform(range_dates(ORDERS), sales_on)))
+    in_decimals = F.aggregate("amounts", exact(F.lit(0)), lambda so_far, amount: exact(so_far + exact(amount)))
+    in_doubles = F.aggregate("amounts", F.lit(0.0), lambda so_far, amount: so_far + amount)
     columns = {
         "page_no": F.col("page_no"),
         # A filter on the time zone would make the join an inner one, and let Spark broadcast the pages.
         "is_sound": F.col("amounts").isNotNull() & F.col("timezone").isNotNull(),
         "orders": F.array_size("amounts").cast("double"),
-        "revenue": F.aggregate("amounts", exact(F.lit(0)), lambda so_far, amount: exact(so_far + amount)),
+        "revenue": F.coalesce(in_decimals.cast("double"), in_doubles),
     }
     return _parts(days, ORDERS, columns)
 
@@ -82,9 +85,9 @@ def traffic_parts(decoded: DataFrame) -> DataFrame:
         "opens_day": F.col("record_type") == traffic.CHANNEL,
         "sessions": F.col("sessions"),
         "engaged_sessions": F.col("engaged_sessions"),
-        "conversions": exact("conversions"),
+        "conversions": F.col("conversions"),
         "ecommerce_purchases": F.col("ecommerce_purchases"),
-        "ga4_revenue": exact("total_revenue"),
+        "ga4_revenue": F.col("total_revenue"),
     }
     return _parts(decoded, TRAFFIC, columns | events)
 
@@ -93,9 +96,9 @@ def ad_parts(decoded: DataFrame) -> DataFrame:
     """Parts of ad-group rows."""
     columns = {
         "ad_clicks": F.col("ad_clicks").cast("double"),
-        "ad_spend": exact("cost"),
-        "ad_conversions": exact("conversions"),
-        "ad_conversion_value": exact("conversion_value"),
+        "ad_spend": F.col("cost"),
+        "ad_conversions": F.col("conversions"),
+        "ad_conversion_value": F.col("conversion_value"),
     }
     return _parts(decoded, ADS, columns)
 
@@ -106,14 +109,17 @@ def search_parts(decoded: DataFrame) -> DataFrame:
     return _parts(totals, SEARCH, {"seo_clicks": F.col("click_count"), "seo_impressions": F.col("impressions")})
 
 
+def measure_sum(name: str) -> Column:
+    """Aggregate: the sum of a daily measure, null if there is nothing to add."""
+    return exact_sum(name) if name in FRACTIONAL_MEASURES else F.sum(name)
+
+
 def _sum_parts(parts: DataFrame) -> DataFrame:
-    sums = {name: F.sum(name) for name in measure_columns(parts)}
+    sums = {name: measure_sum(name) for name in measure_columns(parts)}
     if "revenue" in sums:
         sums["revenue"] = F.bround(sums["revenue"], 2)
     is_yielded = (F.bool_or("opens_day") & F.bool_and("is_sound")).alias("is_yielded")
-    days = parts.groupBy(*FETCH_KEY, "metric_date").agg(
-        is_yielded, *[value.cast("double").alias(name) for name, value in sums.items()]
-    )
+    days = parts.groupBy(*FETCH_KEY, "metric_date").agg(is_yielded, *named(sums))
     return days.where("is_yielded").drop("is_yielded")
 
 
@@ -165,9 +171,9 @@ def pack_measures(daily: DataFrame) -> DataFrame:
     return daily.select(*DAY_KEY, "run_id", "status", packed.alias("metrics_json"))
 
 
-def unpack_measures(metrics: DataFrame, names: Sequence[str], number_type: str = "double") -> DataFrame:
+def unpack_measures(metrics: DataFrame, names: Sequence[str]) -> DataFrame:
     """Stored rows with the named measures as columns, null where a row has none."""
-    parsed = F.from_json("metrics_json", ", ".join(f"{name} {number_type}" for name in names))
+    parsed = F.from_json("metrics_json", ", ".join(f"{name} double" for name in names))
     return metrics.withColumn("metrics_json", parsed).select("*", "metrics_json.*").drop("metrics_json")
 
 

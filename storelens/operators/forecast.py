@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.feeds import ORDERS
-from storelens.functions.numbers import exact, ratio, total
+from storelens.functions.numbers import exact_total, ratio
 from storelens.operators.coverage import WEEK_DAYS, by_date, covering_rows
 from storelens.operators.kpis import own_measures
 
@@ -18,7 +18,7 @@ def _weekday_factors(training: DataFrame) -> DataFrame:
     """How a weekday's revenue compares with a store's average day, over all stores alike."""
     relative = F.greatest(ratio("actual_revenue", "average_revenue"), F.lit(0.0))
     pooled = training.where(F.col("average_revenue") > 0).groupBy("weekday")
-    factor = (total(exact(relative)) + WEEKDAY_PRIOR_DAYS) / (F.count("*") + WEEKDAY_PRIOR_DAYS)
+    factor = (exact_total(relative) + WEEKDAY_PRIOR_DAYS) / (F.count("*") + WEEKDAY_PRIOR_DAYS)
     return pooled.agg(factor.alias("factor"))
 
 
@@ -29,7 +29,7 @@ def revenue_forecast(metrics: DataFrame, held_out_days: int = WEEK_DAYS) -> Data
     learned across all stores. A store has one row per date, so the calendar bounds its window.
     """
     rows = own_measures(covering_rows(metrics).where(F.col("feed") == ORDERS.name), ["revenue"])
-    series = rows.groupBy("store_id", "metric_date").agg(total("revenue").alias("actual_revenue"))
+    series = rows.groupBy("store_id", "metric_date").agg(exact_total("revenue").alias("actual_revenue"))
     history = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     series = series.withColumns(
         {

@@ -84,11 +84,19 @@ def evidence_status() -> Column:
     return F.when(F.col("sessions") != 0, "available").otherwise("evidence_unavailable")
 
 
-def score(prefix: str = "") -> Column:
-    """The weighted friction score of summed counts. It is a decimal, so that equal scores really tie."""
+def _exact_score(prefix: str) -> Column:
     return sum(F.col(prefix + name).try_cast(_EXACT_COUNT) * weight for name, weight in SCORE_WEIGHTS.items())
 
 
+def score(prefix: str = "") -> Column:
+    """The weighted friction score of summed counts.
+
+    It is worked out in decimals, so that equal scores really tie, unless a count is too large for them.
+    """
+    in_doubles = sum(F.col(prefix + name) * float(weight) for name, weight in SCORE_WEIGHTS.items())
+    return F.coalesce(_exact_score(prefix).cast("double"), in_doubles)
+
+
 def _rates(events: Iterable[str]) -> dict[str, Column]:
     return {rate: ratio(name, "sessions") for name, rate in RATES.items() if name in events}
 
@@ -162,7 +170,7 @@ def top_pages(week_facts: DataFrame, limit: int = TOP_PAGES) -> DataFrame:
     order = [F.desc("score"), F.desc("sessions"), *[F.asc_nulls_last(name) for name in SLICE]]
     ranked = top_per_group(slices.withColumn("score", score()), ["store_id"], order, limit, "page_rank")
     figures = ["sessions", *EVENTS, *_rates(CANDIDATE_EVENTS)]
-    return ranked.select("store_id", "page_rank", *SLICE, F.col("score").cast("double"), *figures)
+    return ranked.select("store_id", "page_rank", *SLICE, "score", *figures)
 
 
 def with_candidate(pages: DataFrame, language: Language = ENGLISH) -> DataFrame:
@@ -218,9 +226,13 @@ def page_changes(facts: DataFrame, windows: DataFrame) -> DataFrame:
     pages = _within_windows(facts, windows, "previous_start").where(_has_page())
     pages = pages.groupBy("store_id", "canonical_url").agg(*sums, *seen)
     now, before = F.col("current_sessions"), F.col("previous_sessions")
-    # Cross-multiplying compares the two fractions without rounding either.
-    lead = score("current_") * before.try_cast(_EXACT_COUNT) - score("previous_") * now.try_cast(_EXACT_COUNT)
-    direction = F.signum(lead) * F.signum(now * before)
+    # Cross-multiplying compares the two fractions without rounding either, as long as decimals can hold that.
+    lead = F.try_subtract(
+        F.try_multiply(_exact_score("current_"), before.try_cast(_EXACT_COUNT)),
+        F.try_multiply(_exact_score("previous_"), now.try_cast(_EXACT_COUNT)),
+    )
+    difference = ratio(score("current_"), now) - ratio(score("previous_"), before)
+    direction = F.coalesce(F.signum(lead) * F.signum(now * before), difference)
     rules = {
         "new": ~F.col("previous_seen"),
         "gone": ~F.col("current_seen"),
@@ -233,7 +245,7 @@ def page_changes(facts: DataFrame, windows: DataFrame) -> DataFrame:
         "canonical_url",
         now,
         before,
-        *[score(prefix).cast("double").alias(f"{prefix}score") for prefix in weeks],
+        *[score(prefix).alias(f"{prefix}score") for prefix in weeks],
         *[ratio(score(prefix), f"{prefix}sessions").alias(f"{prefix}intensity") for prefix in weeks],
         first_that_applies(rules, otherwise="same").alias("trend"),
     )

@@ -13,7 +13,7 @@ from storelens.feeds import ADS, FEED_OF_MEASURE, ORDERS, TRAFFIC, Feed
 from storelens.functions.columns import named
 from storelens.functions.dates import week_start
 from storelens.functions.labels import number_label, percent_label, period_label, quotient_label
-from storelens.functions.numbers import EXACT, or_zero, ratio, total
+from storelens.functions.numbers import exact_sum, exact_total, or_zero, ratio
 from storelens.joins import broadcast_if_few, join_totals
 from storelens.operators.coverage import (
     WEEK_DAYS,
@@ -77,8 +77,8 @@ def ratios(names: Iterable[str] = tuple(RATIOS), prefix: str = "") -> dict[str,
 
 
 def own_measures(metrics: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Stored rows with the named measures as exact numbers, each read from its own feed's rows only."""
-    unpacked = unpack_measures(metrics, names, EXACT)
+    """Stored rows with the named measures as columns, each read from its own feed's rows only."""
+    unpacked = unpack_measures(metrics, names)
     own = {name: F.when(F.col("feed") == FEED_OF_MEASURE[name].name, F.col(name)) for name in names}
     return unpacked.select("store_id", "feed", "metric_date", *keep, *named(own))
 
@@ -86,7 +86,7 @@ def own_measures(metrics: DataFrame, names: Sequence[str], keep: Sequence[str] =
 def common_day_sums(metrics: DataFrame, names: Sequence[str]) -> DataFrame:
     """The named measures of each store and date that all four feeds cover."""
     days = own_measures(covering_rows(metrics), names).groupBy("store_id", "metric_date")
-    days = days.agg(has_all_feeds().alias("is_common"), *[F.sum(name).alias(name) for name in names])
+    days = days.agg(has_all_feeds().alias("is_common"), *[exact_sum(name).alias(name) for name in names])
     return days.where("is_common").drop("is_common")
 
 
@@ -112,7 +112,7 @@ def weekly_kpis(metrics: DataFrame, windows: DataFrame) -> DataFrame:
         "period_end": F.when(is_current, F.col("current_end")).otherwise(F.col("previous_end")),
     }
     weeks = own_measures(rows.withColumns(period), SUMS, keep=list(period)).groupBy("store_id", *period)
-    return weeks.agg(*[total(name).alias(name) for name in SUMS]).withColumns(ratios())
+    return weeks.agg(*[exact_total(name).alias(name) for name in SUMS]).withColumns(ratios())
 
 
 def side_by_side(weeks: DataFrame) -> DataFrame:
@@ -193,11 +193,7 @@ def backfill(metrics: DataFrame) -> DataFrame:
         "": by_date().rowsBetween(1 - WEEK_DAYS, 0),
         "previous_": by_date().rowsBetween(1 - WINDOW_DAYS, -WEEK_DAYS),
     }
-    sums = {
-        prefix + name: or_zero(F.sum(name).over(frame).cast("double"))
-        for prefix, frame in frames.items()
-        for name in needed
-    }
+    sums = {prefix + name: or_zero(exact_sum(name, frame)) for prefix, frame in frames.items() for name in needed}
     weeks = common_day_sums(metrics, needed).select(
         "store_id", F.col("metric_date").alias("current_end"), ends_full_window().alias("is_end"), *named(sums)
     )
@@ -236,13 +232,13 @@ def revenue_reconciliation(metrics: DataFrame) -> DataFrame:
     days = days.agg(
         (has_feed(ORDERS) & has_feed(TRAFFIC)).alias("is_shared"),
         has_feed(ADS).alias("has_ads"),
-        *[F.sum(name).alias(name) for name in needed],
+        *[exact_sum(name).alias(name) for name in needed],
     )
     weeks = days.where("is_shared").groupBy("store_id", week_start("metric_date").alias("week_start"))
     return weeks.agg(
         F.count("*").cast("int").alias("shared_days"),
-        *[total(name).alias(name) for name in compared],
-        F.when(F.bool_and("has_ads"), total("ad_conversion_value")).alias("ad_conversion_value"),
+        *[exact_total(name).alias(name) for name in compared],
+        F.when(F.bool_and("has_ads"), exact_total("ad_conversion_value")).alias("ad_conversion_value"),
     ).withColumns(
         {
             "purchase_capture": ratio("ecommerce_purchases", "orders"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from storelens.feeds import ADS, TRAFFIC
 from storelens.functions.columns import lookup, named, text_or_empty
-from storelens.functions.numbers import exact, ratio, total
+from storelens.functions.numbers import exact_sum, exact_total, ratio, total
 from storelens.joins import join_totals
 from storelens.operators import kpis
 from storelens.operators.coverage import covering_rows
@@ -27,9 +27,9 @@ def channel_performance(traffic_rows: DataFrame, feed_runs: DataFrame) -> DataFr
     channels = rows.groupBy("store_id", text_or_empty("channel_group").alias("channel_group")).agg(
         total("sessions").alias("sessions"),
         total("engaged_sessions").alias("engaged_sessions"),
-        total(exact("conversions")).alias("conversions"),
+        exact_total("conversions").alias("conversions"),
         total("ecommerce_purchases").alias("ecommerce_purchases"),
-        total(exact("total_revenue")).alias("ga4_revenue"),
+        exact_total("total_revenue").alias("ga4_revenue"),
     )
     stores = channels.groupBy("store_id").agg(F.sum("sessions").alias("store_sessions"))
     rates = {
@@ -59,19 +59,17 @@ def campaign_performance(ad_rows: DataFrame, feed_runs: DataFrame) -> DataFrame:
     rows = ads.decode_rows(current_rows(ad_rows, feed_runs, ADS, ads.date_text()))
     campaign = ["store_id", "campaign_id"]
     ad_group = [*campaign, "ad_group_id"]
-    sums = {
-        "impressions": F.col("impressions"),
-        "ad_clicks": F.col("ad_clicks"),
-        "ad_spend": exact("cost"),
-        "ad_conversions": exact("conversions"),
-        "ad_conversion_value": exact("conversion_value"),
-    }
+    rows = rows.withColumnsRenamed(
+        {"cost": "ad_spend", "conversions": "ad_conversions", "conversion_value": "ad_conversion_value"}
+    )
+    sums = {name: F.sum(name) for name in ("impressions", "ad_clicks")}
+    sums |= {name: exact_sum(name) for name in ("ad_spend", "ad_conversions", "ad_conversion_value")}
     naming = F.when(F.col("campaign_name").isNotNull(), F.struct("run_id", "metric_date", "campaign_name"))
-    groups = rows.groupBy(ad_group).agg(F.max(naming).alias("naming"), *[F.sum(v).alias(n) for n, v in sums.items()])
+    groups = rows.groupBy(ad_group).agg(F.max(naming).alias("naming"), *named(sums))
     names = groups.groupBy(F.struct(*campaign).alias("campaign")).agg(F.max("naming").alias("newest"))
     grains = groups.groupingSets([ad_group, campaign, ["store_id"]], *ad_group).agg(
         lookup({0: "ad_group", 1: "campaign", 3: "store"}, F.grouping_id()).alias("grain"),
-        *[F.sum(name).alias(name) for name in sums],
+        *named(sums),
     )
     # The struct makes a null campaign id a key like any other.
     grains = join_totals(grains.withColumn("campaign", F.struct(*campaign)), names, ["campaign"], "left")
@@ -81,9 +79,7 @@ def campaign_performance(ad_rows: DataFrame, feed_runs: DataFrame) -> DataFrame:
         "campaign_id",
         "ad_group_id",
         F.when(F.col("grain") != "store", F.col("newest.campaign_name")).alias("campaign_name"),
-        "impressions",
-        "ad_clicks",
-        *[F.col(name).cast("double") for name in ("ad_spend", "ad_conversions", "ad_conversion_value")],
+        *sums,
         *named(kpis.ratios(["roas", "cpa"])),
     )
 
@@ -96,7 +92,7 @@ def spend_response(metrics: DataFrame, min_days: int = MIN_FIT_DAYS) -> DataFram
 
     rows = covering_rows(metrics).where(F.col("feed") == ADS.name)
     days = kpis.own_measures(rows, ["ad_spend", "ad_conversion_value"]).groupBy("store_id", "metric_date")
-    days = days.agg(total("ad_spend").alias("spend"), total("ad_conversion_value").alias("value"))
+    days = days.agg(exact_total("ad_spend").alias("spend"), exact_total("ad_conversion_value").alias("value"))
     covariance = F.covar_pop("spend", "value")
     slope = F.when(varies("spend"), ratio(covariance, F.var_pop("spend")))
     correlation = ratio(covariance, F.stddev_pop("spend") * F.stddev_pop("value"))
@@ -107,7 +103,7 @@ def spend_response(metrics: DataFrame, min_days: int = MIN_FIT_DAYS) -> DataFram
     }
     stores = days.groupBy("store_id").agg(
         F.count("*").alias("days"),
-        ratio(F.sum(exact("value")), F.sum(exact("spend"))).alias("roas"),
+        ratio(exact_sum("value"), exact_sum("spend")).alias("roas"),
         *[F.round(value, 9).alias(name) for name, value in fit.items()],
     )
     return stores.where(F.col("days") >= min_days)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storelens.feeds import ORDERS, RUN_KEY
 from storelens.functions.columns import is_true, text_or_empty
 from storelens.functions.dates import id_date, local_date, utc_date
-from storelens.functions.numbers import exact, or_zero, ratio, total
+from storelens.functions.numbers import exact_sum, exact_total, or_zero, ratio
 from storelens.joins import broadcast_if_few
 from storelens.operators.fetches import UNLISTED_FETCH, in_range, is_good
 from storelens.ranking import last_per_group
@@ -57,14 +57,10 @@ def latest_orders(records: DataFrame) -> DataFrame:
 
 
 def order_states(sightings: DataFrame) -> DataFrame:
-    """Reduce sightings, which may be a stream, to each order's latest values and its `first_run_id`.
-
-    `creation_dates` lists every UTC date that the order was ever said to be from, nearly always one.
-    """
+    """Reduce sightings, or earlier results of this function, to each order's latest values and `first_run_id`."""
     states = sightings.where(_has_id()).groupBy(ORDER_KEY)
     states = states.agg(
-        F.min("run_id").alias("first_run_id"),
-        F.collect_set(utc_date("created_at")).alias("creation_dates"),
+        F.min("first_run_id").alias("first_run_id"),
         F.max(F.struct(*_SIGHTING, "created_at", *STATE_FIELDS)).alias("latest"),
     )
     return states.select("*", "latest.*", utc_date("latest.created_at").alias("creation_date")).drop("latest")
@@ -114,18 +110,18 @@ def revenue_mix(counted: DataFrame, stores: DataFrame) -> DataFrame:
     mix = ["store_id", "financial_status", "currency"]
     per_order = counted.groupBy(*mix, "order_id").agg(
         F.count("*").alias("orders"),
-        F.sum(exact("total_price")).alias("revenue"),
+        exact_sum("total_price").alias("revenue"),
         F.min(F.struct(*_SIGHTING, "total_price")).alias("earliest"),
     )
     holds_original = F.col("earliest") == F.min("earliest").over(Window.partitionBy(*ORDER_KEY))
     per_order = per_order.withColumn("originals", holds_original.cast("int"))
     repeats = F.col("orders") - F.col("originals")
-    original_revenue = F.when(F.col("originals") == 1, exact("earliest.total_price")).otherwise(0)
+    repeated_revenue = F.round(F.col("revenue") - F.col("originals") * F.col("earliest.total_price"), 9)
     mixed = per_order.groupBy(mix).agg(
         F.sum("orders").alias("orders"),
-        total("revenue").alias("revenue"),
+        exact_total("revenue").alias("revenue"),
         or_zero(F.sum(F.when(_has_id(), repeats))).alias("repeated_orders"),
-        total(F.when(_has_id(), F.col("revenue") - original_revenue)).alias("repeated_revenue"),
+        exact_total(F.when(_has_id(), repeated_revenue)).alias("repeated_revenue"),
     )
     currencies = stores.select("store_id", F.nullif("currency", F.lit("")).alias("store_currency"))
     return mixed.join(currencies, "store_id", "left").select(
@@ -146,7 +142,7 @@ def value_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
     priced = orders.select("store_id", text_or_empty("currency").alias("currency"), "total_price")
     summary = priced.groupingSets([["store_id", "currency"], ["currency"]], "store_id", "currency").agg(
         F.count("*").alias("orders"),
-        ratio(F.sum(exact("total_price")), F.count("*")).alias("mean_value"),
+        ratio(exact_sum("total_price"), F.count("*")).alias("mean_value"),
         F.percentile_approx("total_price", list(QUANTILES.values()), accuracy).alias("quantiles"),
     )
     quantiles = {name: F.col("quantiles")[position] for position, name in enumerate(QUANTILES)}

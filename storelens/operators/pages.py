@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import named, union_all
-from storelens.functions.numbers import exact, total
+from storelens.functions.numbers import exact_sum, total
 from storelens.functions.text import canonical_url
 from storelens.operators import friction
 
@@ -27,16 +27,10 @@ def page_evidence(page_facts: DataFrame, search_details: DataFrame, orders: Data
     """
     behavior = page_facts.groupBy(_PAGE).agg(*friction.count_sums(friction.EVENTS))
     demand = {"seo_clicks": total("click_count"), "seo_impressions": total("impressions")}
-    sales = {"orders": F.count("*"), "revenue": F.sum(exact("total_price"))}
+    sales = {"orders": F.count("*"), "revenue": exact_sum("total_price")}
     stacked = union_all(
         [behavior, _by_address(search_details, "page_url", demand), _by_address(orders, "landing_site", sales)]
     )
-    pages = stacked.groupBy(_PAGE).agg(*[F.sum(name).alias(name) for name in stacked.columns if name not in _PAGE])
-    return pages.select(
-        *_PAGE,
-        "sessions",
-        friction.score().cast("double").alias("friction_score"),
-        *demand,
-        "orders",
-        F.col("revenue").cast("double"),
-    )
+    sums = {name: F.sum(name) for name in stacked.columns if name not in _PAGE} | {"revenue": exact_sum("revenue")}
+    pages = stacked.groupBy(_PAGE).agg(*named(sums))
+    return pages.select(*_PAGE, "sessions", friction.score().alias("friction_score"), *demand, *sales)

@@ -25,10 +25,6 @@ TUNING = {
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Keyed stream state is never evicted, so it belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The daily run generates several hundred classes, which a cache of the usual 100 would compile repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -1,9 +1,9 @@
 """Structured Streaming jobs that keep tables up to date as files land.
 
 Feeds land days late and restate earlier days, so no watermark could ever drop a row or evict a key.
-Running aggregates live in Spark's state store, and whatever a late row can withdraw lives in tables
-partitioned by date. Either way a batch costs only what it touches, and the result is the same whatever
-the order, grouping or repetition of the batches.
+So no job keeps anything in Spark's state store, which would grow for ever. All state lives in tables partitioned
+by date, a batch rewrites only what it touches, and the result is the same whatever the order, grouping or
+repetition of the batches.
 
 Each job works through all that has landed and then returns its table. Run it again with the same
 `output_dir` and it goes on from its checkpoint.

@@ -1,5 +1,7 @@
 """Streams over the page-behavior feed and its request ledger."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,13 @@ from storelens.joins import broadcast_if_few
 from storelens.operators import alerts, facts, friction, health, ledger, snapshots
 from storelens.packs import PAGE_PACK, SNAPSHOT_KEY
 from storelens.plans.ingestion.loading import load_responses
+from storelens.ranking import last_per_group
 from storelens.session import cut_lineage, spread
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
 from storelens.sources import behavior
 from storelens.sources.tables import read_landed, read_table, stream_table
-from storelens.streaming.runner import FILES_PER_BATCH, catch_up
+from storelens.streaming.runner import FILES_PER_BATCH, catch_up, merge_into
 
 _RESPONSES = "behavior_responses"
 
@@ -41,7 +44,7 @@ def behavior_ingest_stream(
 def _snapshot_friction(responses: DataFrame, stores: DataFrame) -> DataFrame:
     """The summed page facts of each kept response. One that is empty or not clean still holds its place."""
     page_responses = responses.where(F.col("query_pack") == PAGE_PACK)
-    kept = snapshots.keep_earliest(snapshots.describe_responses(page_responses, stores))
+    kept = snapshots.kept_responses(page_responses, stores)
     identity = [*snapshots.ARRIVAL, "is_clean"]
     cells = facts.pivot_facts(behavior.readings(kept, keep_empty=True), carry=identity)
     return cells.groupBy(*SNAPSHOT_KEY, *identity).agg(*friction.count_sums(alerts.ALERT_MEASURES))
@@ -99,13 +102,15 @@ def ledger_state_stream(
 ) -> DataFrame:
     """Keep the current state of every behavior request as ledger lines arrive.
 
-    The quota keeps this state small, so it lives in Spark's state store, which emits the changed requests.
+    Each batch is reduced by itself and merged with the stored rows of the requests that it touches.
     """
     output = Output(spark, output_dir)
     columns = [*ledger.REQUEST_KEY, "seq", "appended_at", "attempt", "status", "truncation_risk", "row_count"]
-    states = ledger.latest_entries(stream_table(spark, input_dir, "ledger_lines", files_per_batch)).select(columns)
 
-    def apply_batch(changed: DataFrame, _: int) -> None:
-        output[layout.REQUEST_STATES].replace(changed)
+    def apply_batch(lines: DataFrame, _: int) -> None:
+        arrived = ledger.latest_entries(spread(lines)).select(columns)
+        latest = partial(last_per_group, group=ledger.REQUEST_KEY, order=["seq"])
+        merge_into(output[layout.REQUEST_STATES], arrived, latest)
 
-    return catch_up(states, apply_batch, output, layout.REQUEST_STATES, output_mode="update").select(columns)
+    stream = stream_table(spark, input_dir, "ledger_lines", files_per_batch)
+    return catch_up(stream, apply_batch, output, layout.REQUEST_STATES).select(columns)

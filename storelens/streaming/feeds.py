@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.feeds import DAY_KEY, FEED_OF_MEASURE, FEEDS, ORDERS
-from storelens.functions.columns import union_all
+from storelens.functions.columns import named, union_all
 from storelens.joins import broadcast_if_few
 from storelens.operators import daily, landed, orders
-from storelens.session import cut_lineage
+from storelens.session import cut_lineage, spread
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
 from storelens.sources.orders import decode_pages, explode_orders
 from storelens.sources.tables import read_tables, stream_table
-from storelens.streaming.runner import FILES_PER_BATCH, catch_up
+from storelens.streaming.runner import FILES_PER_BATCH, catch_up, merge_into
 
 
 def _batch_parts(parts: DataFrame, batch_no: int) -> DataFrame:
@@ -21,10 +21,10 @@ def _batch_parts(parts: DataFrame, batch_no: int) -> DataFrame:
     An order page is a part of its own, so that a second copy replaces the first in whichever batch it
     comes. Report rows all count, and the batch's sum of them is the part.
     """
-    measures = [(F.max if feed is ORDERS else F.sum)(name).alias(name) for name, feed in FEED_OF_MEASURE.items()]
+    measures = {name: (F.max if feed is ORDERS else daily.measure_sum)(name) for name, feed in FEED_OF_MEASURE.items()}
     part_no = F.coalesce("page_no", F.lit(batch_no)).alias("part_no")
     return parts.groupBy(*DAY_KEY, "run_id", part_no).agg(
-        F.bool_or("opens_day").alias("opens_day"), F.bool_and("is_sound").alias("is_sound"), *measures
+        F.bool_or("opens_day").alias("opens_day"), F.bool_and("is_sound").alias("is_sound"), *named(measures)
     )
 
 
@@ -59,16 +59,16 @@ def order_state_stream(
 ) -> DataFrame:
     """Keep the latest known state of every order as pages land.
 
-    Each sound page counts on its own, so the table is fresh before a fetch has ended. Spark's state store
-    emits the orders that a batch touched, and only the weeks in which those were created are rewritten.
+    Each sound page counts on its own, so the table is fresh before a fetch has ended. Each batch is reduced by itself
+    and merged with the stored rows of its orders. Only the weeks in which those were created are rewritten.
     """
-    output, pages = Output(spark, output_dir), stream_table(spark, input_dir, ORDERS.table, files_per_batch)
-    states = orders.order_states(explode_orders(decode_pages(pages, ["order_id", *orders.STATE_FIELDS])))
+    output = Output(spark, output_dir)
 
-    def apply_batch(changed: DataFrame, _: int) -> None:
-        changed = cut_lineage(changed)
-        earlier_places = changed.withColumn("creation_date", F.explode("creation_dates"))
-        output[layout.ORDER_STATES].replace(changed.drop("creation_dates"), keys=earlier_places)
+    def apply_batch(pages: DataFrame, _: int) -> None:
+        sightings = explode_orders(decode_pages(spread(pages), ["order_id", *orders.STATE_FIELDS]))
+        arrived = orders.order_states(sightings.withColumn("first_run_id", F.col("run_id")))
+        merge_into(output[layout.ORDER_STATES], arrived, orders.order_states)
 
-    table = catch_up(states, apply_batch, output, layout.ORDER_STATES, output_mode="update")
+    stream = stream_table(spark, input_dir, ORDERS.table, files_per_batch)
+    table = catch_up(stream, apply_batch, output, layout.ORDER_STATES)
     return table.select(*orders.ORDER_KEY, "run_id", "first_run_id", "created_at", *orders.STATE_FIELDS)
