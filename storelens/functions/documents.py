@@ -2,6 +2,7 @@
 
 Spark's parsers stop after the first value, and so accept two glued lines or trailing junk. A text is
 therefore parsed with a *seal* behind it, which comes second only if the text is exactly one value.
+The seal is a hash of the text, so the text cannot contain it.
 """
 
 from collections.abc import Callable
@@ -11,10 +12,13 @@ from pyspark.sql import functions as F
 
 from storelens.functions.columns import ColumnOrName
 
-_SEAL = "storelens: end of text"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
+def _seal(text: ColumnOrName) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
 def _only_if(parsed: Column, is_accepted: Callable[[Column], Column]) -> Column:
     """Like `when`, which would parse once for the condition and again for the value."""
     return F.get(F.filter(F.array(parsed), is_accepted), 0)
@@ -24,16 +28,16 @@ def parse_fitting(text: ColumnOrName, schema: str) -> Column:
     """Text that is, as a whole, one JSON value of a declared schema. Null if any part has another shape."""
 
     def fits(parsed: Column) -> Column:
-        return parsed["misfit"].isNull() & (F.get(F.map_keys(parsed["pair"]), 1) == _SEAL)
+        return parsed["misfit"].isNull() & (F.get(F.map_keys(parsed["pair"]), 1) == _seal(text))
 
-    sealed = F.concat(F.lit('{"pair":{"value":'), text, F.lit(f',"{_SEAL}":null}}}}'))
+    sealed = F.concat(F.lit('{"pair":{"value":'), text, F.lit(',"'), _seal(text), F.lit('":null}}'))
     return _only_if(F.from_json(sealed, f"pair map<string, {schema}>, misfit string", _STRICT), fits)["pair"]["value"]
 
 
 def parse_document(text: ColumnOrName) -> Column:
     """Text that is, as a whole, one JSON value of any shape; otherwise null. Read it with `document_as`."""
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
-    return _only_if(sealed, lambda pair: F.try_variant_get(pair, "$[1]", "string") == _SEAL)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), _seal(text), F.lit('"]')))
+    return _only_if(sealed, lambda pair: F.try_variant_get(pair, "$[1]", "string") == _seal(text))
 
 
 def document_as(document: ColumnOrName, schema: str) -> Column:

@@ -1,5 +1,6 @@
 """The input tables, their declared schemas, and batch and streaming readers for them."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,7 @@ SCHEMAS = {
         setup struct<plus_plan: boolean, app_installed: boolean, js_enabled: boolean,
                      pixel_verified: boolean, consent_mode_configured: boolean>,
         plan_events array<string>, plan_tags array<struct<tag_key: string, tag_value: string>>""",
+    "access_settings": "store_id bigint, line_no bigint, setting_name string, value_length int",
     "raw_folders": "store_id bigint, feed string, folder_name string, size_bytes bigint",
     "stored_metrics": """
         store_id bigint, feed string, metric_date date, run_id string, status string, metrics_json string""",
@@ -51,6 +53,7 @@ SCHEMAS = {
 _TABLES_OF_JSON = {"order_pages", "behavior_responses", "ledger_lines"}
 # A torn line names no fetch that could be failed for it, and skipping it would let a part pass for the whole.
 _JSON_LINES = {"format": "json", "mode": "FAILFAST", "timeZone": "UTC"}
+_READ_ERROR = re.compile(r"\[((?:PATH_NOT_FOUND|FAILED_READ_FILE|MALFORMED_RECORD_IN_PARSING)[\w.]*)\]")
 
 # The input tables that live on in the warehouse of an output folder.
 WAREHOUSE_TABLES = {
@@ -61,11 +64,18 @@ WAREHOUSE_TABLES = {
 }
 
 
+class AmbiguousInputError(ValueError):
+    """A table has landed in two forms. Reading one would lose rows, and reading both might double them."""
+
+
 def _landed_as(spark: SparkSession, folder: str, name: str) -> tuple[str, Mapping[str, str]]:
     """The name under which a table has landed, and the options with which to read it."""
-    if Folder(spark, folder).has(f"{name}.jsonl"):
-        return f"{name}.jsonl", _JSON_LINES
-    return f"{name}.parquet", PARQUET
+    entries = Folder(spark, folder)
+    if not entries.has(f"{name}.jsonl"):
+        return f"{name}.parquet", PARQUET
+    if entries.has(f"{name}.parquet"):
+        raise AmbiguousInputError(f"{folder} holds {name} both as Parquet and as JSON Lines.")
+    return f"{name}.jsonl", _JSON_LINES
 
 
 def has_landed(spark: SparkSession, folder: str, name: str) -> bool:
@@ -80,6 +90,23 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(rows) if name in _TABLES_OF_JSON else rows
 
 
+def is_read_error(error: Exception) -> bool:
+    """Whether a job failed because some file was missing, corrupt or ambiguous."""
+    return isinstance(error, AmbiguousInputError) or _READ_ERROR.search(str(error)) is not None
+
+
+def read_fault(spark: SparkSession, folder: str, name: str) -> str | None:
+    """Read all of a landed table, and say why that fails, if it does. The answer quotes none of its content."""
+    try:
+        read_landed(spark, folder, name).write.save(format="noop", mode="append")
+    except Exception as error:
+        if not is_read_error(error):
+            raise
+        condition = _READ_ERROR.search(str(error))
+        return f"The table {name} cannot be read: {condition[1] if condition else error}"
+    return None
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table as landed, or from the warehouse if `folder` is the output of a load.
 
