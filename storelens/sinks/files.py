@@ -56,3 +56,14 @@ class Folder:
         target = self._path_class(self._path, name)
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was written by another job.")
+
+    def move(self, name: str, destination: str) -> None:
+        """Give an entry a new path on the same file system, which must not exist yet."""
+        target = self._path_class(destination)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._path_class(self._path, name), target):
+            raise OSError(f"{name} could not be moved to {destination}.")
+
+    def delete(self, name: str) -> None:
+        """Delete an entry with all that it holds. This is only for what the running job has made itself."""
+        self._files.delete(self._path_class(self._path, name), True)

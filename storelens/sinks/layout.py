@@ -61,6 +61,12 @@ SNAPSHOTS = TableSpec("warehouse/snapshots", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT
 METRIC_ROWS = TableSpec("warehouse/metric_rows", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT, is_bulk=True)
 BEHAVIOR_FACTS = TableSpec("warehouse/stored_facts", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT)
 LEDGER = TableSpec("warehouse/ledger_lines", PARQUET, ["store_id", "seq"], _BY_APPEND_WEEK)
+# The taken-over rows that loaded ones have replaced, and that return if those are withdrawn.
+DISPLACED_METRICS = TableSpec("warehouse/displaced_metrics", PARQUET, DAY_KEY, _BY_METRIC_WEEK)
+DISPLACED_FACTS = TableSpec("warehouse/displaced_facts", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT)
+# What has been loaded in full. A load writes these last, and the next one starts from them.
+FETCH_RECEIPTS = TableSpec("warehouse/fetch_receipts", PARQUET, FETCH_KEY, _BY_RUN_WEEK)
+RESPONSE_RECEIPTS = TableSpec("warehouse/response_receipts", PARQUET, [*RUN_KEY, "response_id"], _BY_RUN_WEEK)
 # Holds a marker file for each stored table whose history has been copied into the warehouse.
 TAKEN_OVER = "warehouse/_taken_over"
 
@@ -77,17 +83,21 @@ ACCEPTED_TRACKING = TableSpec("reports/accepted_tracking", JSON_DOCUMENTS, ["pla
 COLLECTION_ACTIONS = TableSpec("operations/collection_actions", JSON_DOCUMENTS, ["store_id", "check_date"])
 EXPIRED_FOLDERS = TableSpec("operations/expired_folders", PARQUET, _FOLDER_KEY)
 RETAINED_FOLDERS = TableSpec("operations/retained_folders", PARQUET, _FOLDER_KEY)
+EXPIRED_ITEMS = TableSpec("operations/expired_items", PARQUET, ["store_id", "feed", "item_id", "query_pack"])
 
 # Tables that the streams keep up to date.
 DAY_PARTS = TableSpec("live/day_parts", PARQUET, [*DAY_KEY, "run_id", "part_no"], _BY_METRIC_WEEK)
 LIVE_DAILY_METRICS = TableSpec("live/daily_metrics", PARQUET, DAY_KEY, _BY_METRIC_WEEK)
-ORDER_STATES = TableSpec("live/orders", PARQUET, ["store_id", "order_id", "creation_date"], _BY_ORDER_WEEK)
+ORDER_STATES = TableSpec("live/orders", PARQUET, ["store_id", "order_id"], _BY_ORDER_WEEK)
 REQUEST_STATES = TableSpec("live/requests", PARQUET, [*RUN_KEY, "query_pack"], _BY_RUN_WEEK)
 SNAPSHOT_FRICTION = TableSpec("live/snapshot_friction", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT)
 LIVE_ALERTS = TableSpec("live/alerts", PARQUET, _ALERT_KEY, _BY_ALERT)
 RESPONSE_VERDICTS = TableSpec("live/response_verdicts", PARQUET, ["window_start", "response_id"], _BY_HOUR)
 HOURLY_FAILURES = TableSpec("live/hourly_failures", PARQUET, ["window_start"], _BY_HOUR)
 
+# Jobs read these tables while they replace them, so superseded folders stay in place. Any reader can read the others.
+_READ_THROUGH_VERSIONS = ("warehouse/", "live/")
+
 TABLES = [*FEED_ARCHIVES.values(), *(spec for spec in globals().copy().values() if isinstance(spec, TableSpec))]
 
 
@@ -101,9 +111,11 @@ class Output:
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark)
         self.documents = f"{self.folder}/documents"
+        self._own_batches: set[str] = set()
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.folder}/{spec.path}", spec)
+        superseded = None if spec.path.startswith(_READ_THROUGH_VERSIONS) else f"{self.folder}/superseded/{spec.path}"
+        return Table(self.spark, f"{self.folder}/{spec.path}", spec, superseded, self._own_batches)
 
     def unused_folders(self) -> list[str]:
         """The superseded folders of all tables, which housekeeping may remove while no job is running."""

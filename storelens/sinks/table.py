@@ -2,8 +2,11 @@
 
 Overwriting a partition in place deletes its old files before the new ones are in, and cannot empty a
 partition at all. Here every write goes to a new `batch=` folder, and a small version file, published
-last, lists the partition folders that make up the table. Nothing is ever deleted: a job that stops
-leaves the previous version in force, and running it again completes it. One writer at a time is assumed.
+last, lists the partition folders that make up the table. A job that stops leaves the previous version in
+force, and running it again completes it. One writer at a time is assumed.
+
+A table that other programs read must hold nothing but its live folders. The others are then moved aside,
+with all their content. Only a folder that the running job has itself written is ever deleted.
 """
 
 import json
@@ -64,6 +67,7 @@ class _Version:
     number: int
     schema: StructType
     folders: list[str]
+    dropped: list[str]
 
 
 def _folder_names(rows: DataFrame, levels: list[str]) -> set[str]:
@@ -72,6 +76,10 @@ def _folder_names(rows: DataFrame, levels: list[str]) -> set[str]:
     return {"/".join(f"{name}={place[name] or '__HIVE_DEFAULT_PARTITION__'}" for name in levels) for place in places}
 
 
+def _batch_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
@@ -82,12 +90,20 @@ def _crowded(folders: list[str]) -> set[str]:
 
 
 class Table:
-    """One table of an output folder."""
+    """One table of an output folder.
+
+    Folders that are no longer live go to `superseded_path`, if there is one. `own_batches` collects the batches that
+    the running job writes.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(
+        self, spark: SparkSession, path: str, spec: TableSpec, superseded_path: str | None, own_batches: set[str]
+    ):
         self.spark = spark
         self.path = path
         self.spec = spec
+        self._superseded_path = superseded_path
+        self._own_batches = own_batches
         self._partition_columns = [spec.partitioning.name] if spec.partitioning else []
         self._versions = Folder(spark, f"{path}/_versions")
 
@@ -145,11 +161,26 @@ class Table:
         self._publish(previous, rows.schema, folders)
         return written
 
+    def replace_changed(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Like `replace` for one row per key, all of them among `keys`, but rows that are stored already stay put."""
+        if self.exists():
+            rows, stored = cut_lineage(rows), self.read_partitions_of(keys).select(rows.columns)
+            rows, keys = rows.subtract(stored), stored.subtract(rows).join(keys, self.spec.key, "left_semi")
+        self.replace(rows, keys)
+
+    def remove(self, keys: DataFrame) -> None:
+        """Take out every stored row with one of these keys. Only folders that hold such a row are rewritten."""
+        previous = self._required_version()
+        self._publish(previous, previous.schema, self._folders_without(previous, keys.select(self.spec.key)))
+
     def unused_folders(self) -> list[str]:
         """Folders left by earlier versions and stopped jobs, for housekeeping while no job is running."""
         in_use = set(self._required_version().folders)
         found = (name for batch in Folder(self.spark, self.path).names() for name in self._folders_in(batch))
-        return [f"{self.path}/{name}" for name in found if name not in in_use]
+        moved = Folder(self.spark, self._superseded_path).names() if self._superseded_path else []
+        return [f"{self.path}/{name}" for name in found if name not in in_use] + [
+            f"{self._superseded_path}/{name}" for name in moved
+        ]
 
     def _folders_near(self, version: _Version, rows: DataFrame) -> list[str]:
         """A version's folders of the partitions into which `rows` fall; all, if their columns do not tell."""
@@ -180,6 +211,7 @@ class Table:
             # Otherwise each task would write a small file for every date. This also splits a busy date.
             rows = rows.hint("rebalance", *self._partition_columns)
         batch = f"{_BATCH}={uuid.uuid4().hex}"
+        self._own_batches.add(batch)
         ordered = rows.sortWithinPartitions(*self._partition_columns, *self.spec.key)
         ordered.write.save(f"{self.path}/{batch}", partitionBy=self._partition_columns, **self.spec.storage)
         return self._folders_in(batch)
@@ -205,7 +237,8 @@ class Table:
         if name is None:
             return None
         latest = json.loads(self._versions.read_text(name))
-        return _Version(latest["number"], StructType.fromJson(latest["schema"]), latest["folders"])
+        schema = StructType.fromJson(latest["schema"])
+        return _Version(latest["number"], schema, latest["folders"], latest.get("dropped", []))
 
     def _required_version(self) -> _Version:
         version = self._version()
@@ -214,7 +247,23 @@ class Table:
         return version
 
     def _publish(self, previous: _Version | None, schema: StructType, folders: list[str]) -> None:
-        number = previous.number + 1 if previous else 1
-        content = {"number": number, "schema": schema.jsonValue(), "folders": folders}
+        number, dropped, entries = 1, [], Folder(self.spark, self.path)
+        if previous:
+            number = previous.number + 1
+            # A job may have stopped before it had cleared away what its version dropped.
+            left_over = filter(entries.has, previous.dropped) if self._superseded_path else []
+            dropped = sorted({*previous.folders, *left_over} - set(folders))
+        content = {"number": number, "schema": schema.jsonValue(), "folders": folders, "dropped": dropped}
         self._versions.publish_text(f"{number:012d}.json", json.dumps(content))
         logger.info("Published version %d of %s, with %d folders.", number, self.path, len(folders))
+        if self._superseded_path:
+            self._clear_away(entries, dropped, set(map(_batch_of, folders)))
+
+    def _clear_away(self, entries: Folder, dropped: list[str], live_batches: set[str]) -> None:
+        """Leave only live folders under the table's path."""
+        dead_batches = [batch for batch in entries.names() if batch.startswith(_BATCH) and batch not in live_batches]
+        for name in dead_batches + [name for name in dropped if _batch_of(name) in live_batches]:
+            if _batch_of(name) in self._own_batches:
+                entries.delete(name)
+            else:
+                entries.move(name, f"{self._superseded_path}/{name.replace('/', '-')}")

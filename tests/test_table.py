@@ -46,11 +46,28 @@ def test_a_key_without_rows_is_cleared_even_if_that_empties_its_partition(table,
     assert content(table) == [row for row in STORED if row[1] == MONDAY]
 
 
-def test_only_folders_with_a_replaced_key_are_rewritten(table, frame):
-    before = set(table.read().inputFiles())
+def test_only_folders_with_a_replaced_key_are_rewritten(spark, output_dir, table, frame):
+    before, table = set(table.read().inputFiles()), Output(spark, output_dir)[DAILY]
     table.replace(frame((3, MONDAY, "added"), (1, TUESDAY, "replaced")))
     assert before & set(table.read().inputFiles()) == {name for name in before if str(MONDAY) in name}
-    assert [Path(name).name for name in table.unused_folders()] == [f"folder_day={TUESDAY}"]
+    assert [name.endswith(f"folder_day={TUESDAY}") for name in table.unused_folders()] == [True]
+
+
+def test_any_reader_finds_each_row_once_while_earlier_runs_files_are_kept_aside(spark, output_dir, table, frame):
+    with stopped_before(DAILY, version=2):
+        Output(spark, output_dir)[DAILY].replace(frame((1, MONDAY, "stopped")))
+    Output(spark, output_dir)[DAILY].replace(frame((1, MONDAY, "new")))
+    assert rows_of(spark.read.parquet(table.path), "store_id", "day", "value") == [(1, MONDAY, "new"), *STORED[2:]]
+    aside = spark.read.parquet(*table.unused_folders(), recursiveFileLookup=True)
+    # Monday's first folder, then the two that the stopped job left.
+    assert [value for (value,) in rows_of(aside, "value")] == sorted(["a", "a", "b", "stopped", "b"])
+
+
+def test_a_job_deletes_only_what_it_wrote_itself(output_dir, table, frame):
+    stranger = Path(table.path, "notes.txt")
+    stranger.write_text("not written by the library")
+    table.remove(frame(*STORED))
+    assert content(table) == [] and stranger.exists() and not list(Path(output_dir).rglob("*.parquet"))
 
 
 def test_the_folders_of_many_small_writes_are_merged(table, frame, monkeypatch):
