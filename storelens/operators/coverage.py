@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from storelens.feeds import COVERING_STATUSES, DAY_KEY, FEED_NAMES, FEEDS, Feed
+from storelens.feeds import COVERING_STATUSES, FEED_NAMES, FEEDS, Feed
 from storelens.functions.columns import first_that_applies, list_or_empty
 from storelens.session import cut_lineage
 
@@ -102,6 +102,18 @@ def feed_coverage(metrics: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
+def _latest_date() -> Column:
+    """Among a store's four rows, the last date that any feed covers."""
+    return F.max(F.array_max("covered_dates")).over(Window.partitionBy("store_id"))
+
+
+def _missing_dates() -> Column:
+    """The dates that a feed lacks from the store's first covered date to its last, over at least a fortnight."""
+    first, last = F.min(F.array_min("covered_dates")).over(Window.partitionBy("store_id")), _latest_date()
+    needed = F.sequence(F.least(first, F.date_sub(last, WINDOW_DAYS - 1)), last)
+    return list_or_empty(F.array_except(needed, list_or_empty("covered_dates")))
+
+
 def coverage_gaps(metrics: DataFrame, stores: DataFrame, windows: DataFrame) -> DataFrame:
     """For each store without a window, the reason, and the dates that each feed would have to supply."""
     unreported = _dates_by_feed(metrics, stores.join(windows, "store_id", "left_anti"))
@@ -113,37 +125,32 @@ def coverage_gaps(metrics: DataFrame, stores: DataFrame, windows: DataFrame) ->
         },
         otherwise="no_14_day_run",
     )
-    first, last = F.min(F.array_min(dates)).over(store), F.max(F.array_max(dates)).over(store)
-    needed = F.sequence(F.least(first, F.date_sub(last, WINDOW_DAYS - 1)), last)
     return unreported.select(
         "store_id",
         "feed",
         reason.alias("reason"),
         F.size(dates).alias("covered_days"),
-        list_or_empty(F.array_except(needed, dates)).alias("missing_dates"),
+        _missing_dates().alias("missing_dates"),
     )
 
 
 def missing_spans(metrics: DataFrame) -> DataFrame:
-    """The stretches of dates that a feed lacks between its first covered date and the store's latest."""
-    dates = covering_rows(metrics).select(DAY_KEY).distinct()
-    dates = dates.withColumn("latest_date", F.max("metric_date").over(Window.partitionBy("store_id")))
-    next_date = F.lead("metric_date").over(Window.partitionBy("store_id", "feed").orderBy("metric_date"))
-    spans = dates.withColumn("last_date", F.coalesce(F.date_sub(next_date, 1), "latest_date"))
-    return spans.where(F.col("last_date") > F.col("metric_date")).select(
-        "store_id",
-        "feed",
-        F.date_add("metric_date", 1).alias("first_date"),
-        "last_date",
-        F.datediff("last_date", "metric_date").alias("missing_days"),
-        (F.datediff("latest_date", "last_date") < WINDOW_DAYS).alias("delays_report"),
-    )
+    """The unbroken stretches of dates that each feed lacks, be they before, between or after its covered ones."""
+    feeds = _dates_by_feed(metrics, metrics.select("store_id").distinct())
+    feeds = feeds.withColumns({"latest_date": _latest_date(), "missing_dates": _missing_dates()})
+    dates = feeds.select("store_id", "feed", "latest_date", F.posexplode("missing_dates").alias("place", "metric_date"))
+    spans = dates.groupBy("store_id", "feed", F.date_sub("metric_date", "place").alias("stretch"))
+    return spans.agg(
+        F.min("metric_date").alias("first_date"),
+        F.max("metric_date").alias("last_date"),
+        F.count("*").cast("int").alias("missing_days"),
+        F.bool_or(F.datediff("latest_date", "metric_date") < WINDOW_DAYS).alias("delays_report"),
+    ).drop("stretch")
 
 
 def window_lags(metrics: DataFrame, windows: DataFrame) -> DataFrame:
     """How far each window lies behind the store's newest covered date, and which feeds hold it back."""
-    latest = F.max(F.array_max("covered_dates")).over(Window.partitionBy("store_id"))
-    feeds = _dates_by_feed(metrics, windows).withColumn("latest_date", latest)
+    feeds = _dates_by_feed(metrics, windows).withColumn("latest_date", _latest_date())
     needed = F.sequence(F.date_sub("latest_date", WINDOW_DAYS - 1), "latest_date")
     missing_days = F.size(F.array_except(needed, "covered_dates"))
     return feeds.groupBy("store_id", "current_end", "latest_date").agg(

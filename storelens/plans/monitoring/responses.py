@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators import facts, ledger, snapshots
+from storelens.operators import facts, health, ledger, snapshots
 from storelens.packs import PAGE_PACK
 from storelens.session import cut_lineage
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
 from storelens.sources import behavior
+from storelens.sources.stores import with_snapshot
 from storelens.sources.tables import read_table, read_tables
 
 
@@ -33,11 +34,12 @@ def response_triage(spark: SparkSession, input_dir: str, output_dir: str | None
 def behavior_run_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count each run's behavior requests and retries, and its successful, failed and skipped packs.
 
-    Returns one row per store and run. A pack is successful only for the run that brought its kept response, so
-    a rerun within one snapshot mostly shows skipped packs.
+    Returns one row per store and run that left a trace in any feed, unless the store's anchor is invalid. A pack is
+    successful only for the run that brought its kept response, so a rerun within one snapshot mostly skips packs.
     """
-    responses, stores = read_tables(spark, input_dir, "behavior_responses", "stores")
-    return snapshots.pack_outcomes(snapshots.describe_responses(responses, stores))
+    responses, feed_runs, stores = read_tables(spark, input_dir, "behavior_responses", "feed_runs", "stores")
+    runs = with_snapshot(health.landed_runs(feed_runs, responses), stores)
+    return snapshots.pack_outcomes(runs, snapshots.describe_responses(responses, stores))
 
 
 def retry_audit(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
--- uses: covered_days
+-- uses: covered_days, business_feeds
 WITH covered AS (
-    SELECT store_id, unnest(feeds) AS feed, metric_date, max(metric_date) OVER (PARTITION BY store_id) AS latest_date
-    FROM covered_days
+    SELECT store_id, unnest(feeds) AS feed, metric_date FROM covered_days
+), spans AS (
+    SELECT store_id, max(metric_date) AS latest_date, least(min(metric_date), max(metric_date) - 13) AS first_date
+    FROM covered
+    GROUP BY store_id
 ), expected AS (
     SELECT store_id, feed, latest_date, first_date + unnest(range(latest_date - first_date + 1))::INT AS metric_date
-    FROM (SELECT store_id, feed, latest_date, min(metric_date) AS first_date FROM covered GROUP BY ALL)
+    FROM spans, business_feeds
 ), missing AS (
     SELECT *, metric_date - (row_number() OVER (PARTITION BY store_id, feed ORDER BY metric_date))::INT AS stretch
     FROM expected ANTI JOIN covered USING (store_id, feed, metric_date)

@@ -44,6 +44,28 @@ def test_missing_dates_are_requested_as_ranges(spark, patchy):
         (2, "gsc", july(20), july(20), 1, True),
         (3, "gsc", july(10), july(10), 1, False),
         (3, "gsc", july(20), july(20), 1, True),
+        (4, "gsc", july(1), july(28), 28, True),
+        (5, "gsc", july(1), july(28), 28, True),
+    ]
+
+
+def test_dates_before_a_feeds_first_are_requested_back_to_a_whole_fortnight(spark, landing):
+    landing.add("stored_metrics", *covered_days(1, range(1, 15), WITHOUT_SEARCH))
+    landing.add("stored_metrics", *covered_days(1, [12, 13, 14], ["gsc"]), *covered_days(2, range(3, 15)))
+    assert rows_of(coverage.backfill_requests(spark, landing.folder)) == [
+        (1, "gsc", july(1), july(11), 11, True),
+        *[(2, feed, july(1), july(2), 2, True) for feed in sorted(FEED_NAMES)],
+    ]
+
+
+def test_each_feeds_covered_dates_are_listed(spark, patchy):
+    listed = coverage.source_coverage(spark, patchy).where("feed = 'gsc'")
+    assert rows_of(listed, "store_id", "covered_days", "first_date", "last_date") == [
+        (1, 26, july(1), july(26)),
+        (2, 27, july(1), july(28)),
+        (3, 26, july(1), july(28)),
+        (4, 0, None, None),
+        (5, 0, None, None),
     ]
 
 
