@@ -4,13 +4,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from typing import Literal, get_args, get_origin
 
 from storelens.jobs import GROUPS, JOBS, Job, summary
 from storelens.session import build_session
 
-_CONVERTERS = {str: str, int: int, float: float, date: date.fromisoformat}
+_CONVERTERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

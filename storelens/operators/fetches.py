@@ -11,6 +11,7 @@ from storelens.session import cut_lineage
 from storelens.sources.stores import with_timezone
 
 BROKEN_FETCH, UNLISTED_FETCH, UNSOUND_PAGE = "broken_fetch", "unlisted_fetch", "unsound_page"
+INVALID_TIMEZONE = "invalid_timezone"
 
 
 def age_days(day: ColumnOrName = "metric_date") -> Column:
@@ -55,7 +56,7 @@ def judge_fetches(feed_runs: DataFrame, decoded_pages: DataFrame, stores: DataFr
     failure = first_that_applies(
         {
             BROKEN_FETCH: F.col("error_text").isNotNull(),
-            "invalid_timezone": is_orders & F.col("timezone").isNull(),
+            INVALID_TIMEZONE: is_orders & F.col("timezone").isNull(),
             "no_pages": is_orders & F.col("all_sound").isNull(),
             UNSOUND_PAGE: is_orders & ~F.col("all_sound"),
         }

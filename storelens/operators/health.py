@@ -127,24 +127,26 @@ def unconfigured_manifests(runs: DataFrame, feed_runs: DataFrame) -> DataFrame:
     )
 
 
-def behavior_failures(runs: DataFrame, responses: DataFrame, snapshot_manifests: DataFrame) -> DataFrame:
+def behavior_failures(runs: DataFrame, responses: DataFrame, kept: DataFrame, fault: str | None = None) -> DataFrame:
     """A failure manifest for each run whose snapshot has no kept response at all.
 
-    A rerun that asked for nothing, because an earlier run had brought the snapshot, is no failure.
+    A rerun that asked for nothing, because an earlier run had brought the snapshot, is no failure. `fault` says why
+    the responses could not be read, if they could not.
     """
     statuses = responses.groupBy(RUN_KEY).agg(F.sort_array(F.collect_set("http_status")).alias("http_statuses"))
-    failed = runs.join(snapshot_manifests, ["store_id", "snapshot_id"], "left_anti").join(statuses, RUN_KEY, "left")
-    return failed.withColumn("status", F.when(F.isnull("http_statuses"), NOT_CONFIGURED).otherwise("failed"))
+    failed = runs.join(kept, ["store_id", "snapshot_id"], "left_anti").join(statuses, RUN_KEY, "left")
+    status = F.when(F.isnull("http_statuses") & F.lit(fault is None), NOT_CONFIGURED).otherwise("failed")
+    return failed.withColumns({"status": status, "error_text": F.lit(fault).cast("string")})
 
 
-def run_outcomes(fetch_manifests: DataFrame, snapshot_manifests: DataFrame, windows: DataFrame) -> DataFrame:
+def run_outcomes(fetches: DataFrame, kept_responses: DataFrame, windows: DataFrame) -> DataFrame:
     """Per run: the packs it added, each business feed's status, and the last date of the store's report."""
     statuses = [
         F.max(F.when(F.col("feed") == feed.name, F.col("status"))).alias(f"{feed.name}_status")
         for feed in (TRAFFIC, SEARCH, ADS, ORDERS)
     ]
-    runs = fetch_manifests.groupBy(RUN_KEY).agg(*statuses)
-    packs = snapshot_manifests.groupBy(RUN_KEY).count()
+    runs = fetches.groupBy(RUN_KEY).agg(*statuses)
+    packs = kept_responses.groupBy(RUN_KEY).count()
     return (
         runs.join(packs, RUN_KEY, "left")
         .join(windows, "store_id", "left")

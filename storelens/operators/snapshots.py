@@ -10,8 +10,9 @@ from storelens.joins import broadcast_if_few
 from storelens.operators.daily import InvalidBatchError
 from storelens.packs import PACKS, SNAPSHOT_KEY
 from storelens.ranking import first_per_group
-from storelens.sources.behavior import inspect, inspect_keys, is_known_pack, is_usable, triage
-from storelens.sources.stores import with_snapshot, without_anchor
+from storelens.session import cut_lineage
+from storelens.sources.behavior import USABLE, inspect, inspect_keys, is_known_pack, is_usable, triage
+from storelens.sources.stores import with_snapshot
 
 WINDOW_HOURS = 24
 STORED = "stored"
@@ -41,29 +42,39 @@ def snapshot_windows(responses: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def keep_earliest(triaged: DataFrame) -> DataFrame:
-    """The *kept* response of each snapshot and pack: the first usable one. Retries and reruns lose to it."""
-    return first_per_group(triaged.where(is_requested() & is_usable()), SNAPSHOT_KEY, ARRIVAL)
+def describe_responses(responses: DataFrame, stores: DataFrame) -> DataFrame:
+    """Every landed response, repeats included, with its verdict, its inspection and its snapshot."""
+    return with_snapshot(inspect(responses), stores)
 
 
-def describe_responses(responses: DataFrame, stores: DataFrame, only_listed: bool = False) -> DataFrame:
-    """Every landed response, repeats included, with its verdict, its inspection and its snapshot."""
-    return with_snapshot(inspect(responses), stores, only_listed)
+def sole_candidates(responses: DataFrame, stores: DataFrame, only_listed: bool = False) -> DataFrame:
+    """For each snapshot and pack, the one response that is *kept* if it proves usable: the first that could be.
+
+    Most requests were answered once, which the keys alone show. Their bodies are neither parsed nor moved here. Only
+    repeats, retries and reruns are triaged and brought together. `only_listed` ignores stores that `stores` lacks.
+    """
+    answers = with_snapshot(responses.where(F.col("http_status") == 200), broadcast_if_few(stores), only_listed)
+    answers = answers.where(is_requested())
+    contested = answers.groupBy(SNAPSHOT_KEY).count().where(F.col("count") > 1).drop("count")
+    contested = broadcast_if_few(cut_lineage(contested))
+    rivals = triage(answers.join(contested, SNAPSHOT_KEY, "left_semi")).where(is_usable()).select(answers.columns)
+    winners = cut_lineage(first_per_group(rivals, SNAPSHOT_KEY, ARRIVAL))
+    return answers.join(contested, SNAPSHOT_KEY, "left_anti").unionByName(winners)
 
 
-def kept_responses(responses: DataFrame, stores: DataFrame) -> DataFrame:
-    """The kept responses, clean or not, without an inspection."""
-    return keep_earliest(with_snapshot(triage(responses), stores))
+def kept_responses(responses: DataFrame, stores: DataFrame, only_listed: bool = False) -> DataFrame:
+    """The first usable response of each snapshot and pack, clean or not, with its inspection."""
+    return inspect(sole_candidates(responses, stores, only_listed)).where(is_usable())
 
 
 def clean_responses(responses: DataFrame, stores: DataFrame) -> DataFrame:
     """The kept responses that are neither truncated nor drifted. Only these may become facts."""
-    return keep_earliest(describe_responses(responses, stores)).where("is_clean")
+    return kept_responses(responses, stores).where("is_clean")
 
 
-def manifests(described: DataFrame) -> DataFrame:
+def manifests(kept: DataFrame) -> DataFrame:
     """The audit record of each kept response, clean or not, beside its `body`."""
-    return keep_earliest(described).select(
+    return kept.select(
         *SNAPSHOT_KEY,
         "response_id",
         *_window_bounds(),
@@ -84,18 +95,19 @@ def manifests(described: DataFrame) -> DataFrame:
     )
 
 
-def pack_outcomes(described: DataFrame) -> DataFrame:
+def pack_outcomes(runs: DataFrame, described: DataFrame) -> DataFrame:
     """Per run: the requests it made, and how many of the four packs it won, lost or had no need of.
 
     A pack is successful for the run that brought its kept response, even if the quality gate then
-    holds that back, and failed for a run that asked and got nothing usable. The others are skipped.
+    holds that back, and failed for a run that asked and got nothing usable. The others are skipped,
+    so all four are for one of `runs` that asked for nothing.
     """
     answer = F.when(is_usable(), F.struct(*ARRIVAL, "is_clean")).alias("answer")
     attempts = described.where(is_requested()).select(*SNAPSHOT_KEY, "run_id", "response_id", answer).distinct()
     packs = attempts.groupBy(*SNAPSHOT_KEY, "run_id").agg(F.count("*").alias("tries"), F.min("answer").alias("answer"))
     packs = packs.withColumn("is_kept", F.col("answer") == F.min("answer").over(Window.partitionBy(*SNAPSHOT_KEY)))
     successful, failed = F.count_if("is_kept"), F.count_if(F.isnull("answer"))
-    return packs.groupBy(*RUN_KEY, "snapshot_id").agg(
+    asked = packs.groupBy(RUN_KEY).agg(
         F.sum("tries").alias("requests"),
         F.sum(F.col("tries") - 1).alias("retries"),
         successful.alias("successful_packs"),
@@ -103,6 +115,8 @@ def pack_outcomes(described: DataFrame) -> DataFrame:
         failed.alias("failed_packs"),
         (len(PACKS) - successful - failed).alias("skipped_packs"),
     )
+    outcomes = runs.where(F.col("snapshot_id").isNotNull()).join(asked, RUN_KEY, "left")
+    return outcomes.fillna({"skipped_packs": len(PACKS)}).fillna(0)
 
 
 def with_outcome(kept: DataFrame, skip: DataFrame | None = None) -> DataFrame:
@@ -115,18 +129,19 @@ def with_outcome(kept: DataFrame, skip: DataFrame | None = None) -> DataFrame:
     return kept.join(skipped, SNAPSHOT_KEY, "left").withColumn("outcome", outcome).drop("is_skipped")
 
 
-def refusals(responses: DataFrame, stores: DataFrame, only_listed: bool = False) -> DataFrame:
+def refusals(responses: DataFrame, kept: DataFrame, stores: DataFrame, only_listed: bool = False) -> DataFrame:
     """The landed responses that can never be kept, each once and with the `reason`.
 
-    They are picked out before the join with all stores, so that the many other bodies are not shuffled.
+    Those that `kept` names are ruled out by their ids, so only the few other bodies are parsed and moved.
     """
-    unanchored = responses.join(broadcast_if_few(without_anchor(stores)), "store_id", "left_semi")
-    refused = triage(responses).where(~is_known_pack() | ~is_usable()).unionByName(triage(unanchored))
+    others = cut_lineage(responses.select("response_id").join(kept, "response_id", "left_anti"))
+    triaged = triage(responses.join(broadcast_if_few(others), "response_id", "left_semi"))
     misaddressed = first_that_applies(
         {"unknown_pack": ~is_known_pack(), "invalid_anchor": F.col("snapshot_id").isNull()}
     )
-    reasoned = with_snapshot(refused, stores, only_listed).withColumn("reason", F.coalesce(misaddressed, "verdict"))
-    return reasoned.select(*responses.columns, "reason").dropDuplicates(["response_id"])
+    reasoned = with_snapshot(triaged, stores, only_listed).withColumn("reason", F.coalesce(misaddressed, "verdict"))
+    refused = reasoned.where(F.col("reason") != USABLE)
+    return refused.select(*responses.columns, "reason").dropDuplicates(["response_id"])
 
 
 def unless_earlier_is_known(arrived: DataFrame, known: DataFrame) -> DataFrame:
@@ -134,11 +149,17 @@ def unless_earlier_is_known(arrived: DataFrame, known: DataFrame) -> DataFrame:
 
     The very same response passes again, so that a stopped load can be completed.
     """
-    earlier = known.select(*SNAPSHOT_KEY, F.struct(*ARRIVAL).alias("known_arrival"))
+    earlier = broadcast_if_few(known.groupBy(SNAPSHOT_KEY).agg(F.min(F.struct(*ARRIVAL)).alias("known_arrival")))
     wins = F.col("known_arrival").isNull() | (F.struct(*ARRIVAL) <= F.col("known_arrival"))
     return arrived.join(earlier, SNAPSHOT_KEY, "left").where(wins).drop("known_arrival")
 
 
+def described_from_archive(kept: DataFrame, refused: DataFrame, stores: DataFrame) -> DataFrame:
+    """What `describe_responses` says of the responses that decide a request, from manifests and the quarantine."""
+    failures = with_snapshot(triage(refused).drop("body"), stores)
+    return kept.withColumn("verdict", F.lit(USABLE)).unionByName(failures, allowMissingColumns=True)
+
+
 def check_against_manifests(rows: DataFrame, headers: DataFrame) -> None:
     """Refuse rows whose snapshot or pack differs from what their response's manifest says."""
     claim = ["response_id", *SNAPSHOT_KEY]

@@ -7,7 +7,7 @@ from storelens.functions.numbers import total
 from storelens.operators import facts, snapshots
 from storelens.operators.facts import OnCollision
 from storelens.packs import SNAPSHOT_KEY
-from storelens.plans.ingestion.loading import load_responses
+from storelens.plans.ingestion.loading import load_new_responses
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
 from storelens.sources import behavior
@@ -28,7 +28,7 @@ def behavior_snapshot_ingest(spark: SparkSession, input_dir: str, output_dir: st
     """
     responses, stores = _inputs(spark, input_dir)
     output = Output(spark, output_dir)
-    load_responses(output, responses, stores)
+    load_new_responses(output, responses, stores)
     requests = with_snapshot(responses, stores).where(snapshots.is_requested()).groupBy(SNAPSHOT_KEY)
     outcomes = output[layout.SNAPSHOT_MANIFESTS].read().select(*SNAPSHOT_KEY, "response_id", "outcome")
     long_rows = output[layout.METRIC_ROWS].read().groupBy(SNAPSHOT_KEY).agg(F.count("*").alias("metric_rows"))
@@ -56,7 +56,7 @@ def snapshot_manifest(spark: SparkSession, input_dir: str, output_dir: str | Non
 
     Responses that the quality gate holds back get one too, so that a gap in the evidence can be explained.
     """
-    manifests = snapshots.with_outcome(snapshots.manifests(snapshots.describe_responses(*_inputs(spark, input_dir))))
+    manifests = snapshots.with_outcome(snapshots.manifests(snapshots.kept_responses(*_inputs(spark, input_dir))))
     written = Output(spark, output_dir)[layout.SNAPSHOT_MANIFESTS].replace(manifests.drop("body"))
     return written.drop("outcome", "dimensions", "run_id", "http_status", "fetched_at", "snapshot_week")
 
@@ -67,7 +67,7 @@ def behavior_metric_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     Returns one row per element of a metric, with its position in the body. Keys that nothing reads yet survive
     in `raw_json`, so a later change of the source loses no data.
     """
-    return behavior.metric_rows(snapshots.kept_responses(*_inputs(spark, input_dir)))
+    return behavior.metric_rows(snapshots.sole_candidates(*_inputs(spark, input_dir)))
 
 
 def behavior_facts(spark: SparkSession, input_dir: str, on_collision: OnCollision = "last") -> DataFrame:

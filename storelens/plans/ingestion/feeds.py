@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from storelens.feeds import ADS, FEEDS, ORDERS, SEARCH, TRAFFIC, Feed
 from storelens.operators import daily, landed, orders
-from storelens.plans.ingestion.loading import archive_rows, land_feed, landed_daily_rows, load_feeds
+from storelens.plans.ingestion.loading import archive_rows, land_feed, landed_daily_rows, load_new_fetches
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
 from storelens.sources.tables import read_table, read_tables
 
 
 def _ingest(spark: SparkSession, input_dir: str, output_dir: str | None, feed: Feed) -> DataFrame:
-    """Load one feed, and return its days as the warehouse now holds them."""
+    """Load what is new of one feed, and return its days as the warehouse now holds them."""
     output, feed_runs = Output(spark, output_dir), read_table(spark, input_dir, "feed_runs")
-    load_feeds(output, [land_feed(spark, input_dir, feed)], feed_runs)
+    stores = read_table(spark, input_dir, "stores") if feed is ORDERS else None
+    load_new_fetches(output, {feed: read_table(spark, input_dir, feed.table)}, feed_runs, stores)
     days = daily.unpack_measures(output[layout.DAILY_METRICS].lookup(feed=feed.name), feed.measures)
     return days.select("store_id", "metric_date", "run_id", "status", *feed.measures)
 

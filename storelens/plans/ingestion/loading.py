@@ -1,44 +1,69 @@
 """The write steps that all loads share, in the order that makes them safe to repeat.
 
-Evidence is archived before anything is derived from it, and every write replaces by key. So after a
-stop at any point, running the same load again completes it without losing or doubling a row.
+Evidence is archived before anything is derived from it, every write replaces by key, and receipts come last. So after
+a stop at any point, running the same load again completes it without losing or doubling a row. In whatever order and
+steps the input lands, the tables end as one load of all of it would leave them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.feeds import DAY_KEY, FEEDS, FETCH_KEY, ORDERS, RUN_KEY, Feed
+from storelens.functions.columns import lookup, union_all
 from storelens.joins import broadcast_if_few
-from storelens.operators import daily, facts, landed, snapshots
-from storelens.operators.fetches import is_spoiled, range_dates
+from storelens.operators import daily, facts, landed, receipts, snapshots
+from storelens.operators.fetches import is_spoiled, judge_fetches, range_dates
 from storelens.operators.landed import LandedFeed
 from storelens.packs import SNAPSHOT_KEY
 from storelens.session import cut_lineage, run_together, spread
 from storelens.sinks import layout
 from storelens.sinks.files import Folder
 from storelens.sinks.layout import Output
-from storelens.sinks.table import Table
+from storelens.sinks.table import Table, TableSpec
 from storelens.sources import behavior
-from storelens.sources.stores import with_snapshot
+from storelens.sources.orders import decode_pages
+from storelens.sources.stores import with_snapshot, without_anchor
 from storelens.sources.tables import WAREHOUSE_TABLES, read_table, read_tables
 
 # A warehouse row's `origin`: taken over from a stored table, or loaded from a feed.
 STORED, LANDED = "stored", "landed"
 
+_DISPLACED = {layout.DAILY_METRICS.path: layout.DISPLACED_METRICS, layout.BEHAVIOR_FACTS.path: layout.DISPLACED_FACTS}
+
 
 def take_over(output: Output, input_dir: str, name: str) -> Table:
     """Copy the input table of that name into the warehouse, once. Whatever was loaded before stays in force."""
     table, taken_over = output[WAREHOUSE_TABLES[name]], Folder(output.spark, f"{output.folder}/{layout.TAKEN_OVER}")
     if name not in taken_over.names():
         stored = read_table(output.spark, input_dir, name).withColumn("origin", F.lit(STORED))
-        table.append(stored.join(table.read(), table.spec.key, "left_anti") if table.exists() else stored)
+        if table.exists():
+            loaded = table.lookup(origin=LANDED)
+            output[_DISPLACED[table.spec.path]].replace(stored.join(loaded, table.spec.key, "left_semi"))
+            stored = stored.join(table.read(), table.spec.key, "left_anti")
+        table.append(stored)
         taken_over.publish_text(name, f"Taken over from {input_dir}.")
     return table
 
 
+def _rows_with(table: Table, keys: DataFrame) -> DataFrame:
+    return table.read_partitions_of(keys).join(broadcast_if_few(keys), table.spec.key, "left_semi")
+
+
+def _displace(output: Output, spec: TableSpec, keys: DataFrame) -> None:
+    """Put by the taken-over rows with these keys, before they are replaced."""
+    if output[spec].exists():
+        output[_DISPLACED[spec.path]].replace(_rows_with(output[spec], keys).where(F.col("origin") == STORED))
+
+
+def _with_displaced(output: Output, spec: TableSpec, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add to `rows` the taken-over rows that were put by for these keys."""
+    displaced = output[_DISPLACED[spec.path]]
+    return rows.unionByName(_rows_with(displaced, keys).select(rows.columns)) if displaced.exists() else rows
+
+
 def land_feed(spark: SparkSession, input_dir: str, feed: Feed) -> LandedFeed:
     """Read and judge one landed feed."""
     stores = read_table(spark, input_dir, "stores") if feed is ORDERS else None
@@ -52,14 +77,36 @@ def landed_daily_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     return daily.daily_rows(parts, feed_runs)
 
 
+def judged_fetches(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every listed fetch of all four feeds with its `failure`, as one lazy plan."""
+    feed_runs, pages, stores = read_tables(spark, input_dir, "feed_runs", "order_pages", "stores")
+    return judge_fetches(feed_runs, decode_pages(pages, fields=[]), stores)
+
+
 def incoming_days(daily_rows: DataFrame) -> DataFrame:
     """The newest version of each landed day, in stored form."""
     return cut_lineage(daily.pack_measures(daily.latest_days(daily_rows)))
 
 
 def archive_rows(output: Output, feed: LandedFeed) -> DataFrame:
-    """Archive the decoded rows of a feed's good fetches, and return them as read back."""
-    return output[layout.FEED_ARCHIVES[feed.feed]].replace(feed.rows).select(feed.rows.columns)
+    """Archive the decoded rows of a feed's good fetches, take out those of spoiled ones, and return the former."""
+    archive = output[layout.FEED_ARCHIVES[feed.feed]]
+    return archive.replace(feed.rows, keys=feed.fetches.where(is_spoiled())).select(feed.rows.columns)
+
+
+def archive_feeds(
+    output: Output, feeds: Sequence[LandedFeed], feed_runs: DataFrame, more_manifests: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Archive the feeds' rows and manifests. Returns their daily rows, and the manifests as read back."""
+
+    def summarise() -> tuple[DataFrame, DataFrame]:
+        days = cut_lineage(daily.daily_rows([feed.parts for feed in feeds], feed_runs))
+        manifests = landed.fetch_manifests(feeds, days)
+        if more_manifests is not None:
+            manifests = manifests.unionByName(more_manifests, allowMissingColumns=True)
+        return days, output[layout.FETCH_MANIFESTS].replace(manifests)
+
+    return run_together(output.spark, summarise, *[partial(archive_rows, output, feed) for feed in feeds])[0]
 
 
 def upsert_days(output: Output, incoming: DataFrame) -> None:
@@ -71,92 +118,169 @@ def upsert_days(output: Output, incoming: DataFrame) -> None:
     daily.check_batch(incoming)
     table = output[layout.DAILY_METRICS]
     if table.exists():
+        _displace(output, layout.DAILY_METRICS, incoming.select(DAY_KEY))
         loaded = table.read_partitions_of(incoming).where(F.col("origin") == LANDED)
         incoming = daily.unless_restated(incoming, loaded.select(*DAY_KEY, "run_id"))
     table.replace(incoming.withColumn("origin", F.lit(LANDED)))
 
 
-def withdraw_days(output: Output, spoiled: DataFrame) -> None:
+def _withdraw_days(output: Output, spoiled: DataFrame) -> None:
     """Take back the days of fetches that looked good when they were loaded, and have since proved not to be.
 
-    Such a day falls back on the newest run that is still staged for it, and is uncovered if there is none.
+    Such a day falls back on the newest run that is still staged for it, or else on the rows that were taken over.
     """
     table, widest = output[layout.DAILY_METRICS], max(FEEDS, key=lambda feed: feed.lookback_days)
     asked = spoiled.select(F.explode(range_dates(widest)).alias("metric_date"))
     loaded = table.read_partitions_of(asked).where(F.col("origin") == LANDED)
     withdrawn = cut_lineage(loaded.join(broadcast_if_few(spoiled), FETCH_KEY, "left_semi").select(DAY_KEY))
     if not withdrawn.isEmpty():
-        remaining = output[layout.STAGED_DAILY_ROWS].read().join(broadcast_if_few(withdrawn), DAY_KEY, "left_semi")
-        table.replace(incoming_days(remaining).withColumn("origin", F.lit(LANDED)), keys=withdrawn)
+        earlier = incoming_days(output[layout.STAGED_DAILY_ROWS].read().join(withdrawn, DAY_KEY, "left_semi"))
+        rows, uncovered = earlier.withColumn("origin", F.lit(LANDED)), withdrawn.join(earlier, DAY_KEY, "left_anti")
+        table.replace(_with_displaced(output, layout.DAILY_METRICS, rows, uncovered), keys=withdrawn)
 
 
-def load_feeds(
-    output: Output, feeds: Sequence[LandedFeed], feed_runs: DataFrame, more_manifests: DataFrame | None = None
-) -> DataFrame:
-    """Archive the feeds' rows and manifests, then stage and upsert their days. Returns the manifests as read back."""
+def stage_days(output: Output, daily_rows: DataFrame, judged: DataFrame) -> None:
+    """Keep each fetch's own daily rows, and take out those of the `judged` fetches that are spoiled."""
+    output[layout.STAGED_DAILY_ROWS].replace(daily.with_all_measures(daily_rows), keys=judged.where(is_spoiled()))
 
-    def summarise() -> tuple[DataFrame, DataFrame]:
-        days = cut_lineage(daily.daily_rows([feed.parts for feed in feeds], feed_runs))
-        manifests = landed.fetch_manifests(feeds, days)
-        if more_manifests is not None:
-            manifests = manifests.unionByName(more_manifests, allowMissingColumns=True)
-        return days, output[layout.FETCH_MANIFESTS].replace(manifests)
 
-    archives = [partial(archive_rows, output, feed) for feed in feeds]
-    (daily_rows, written_manifests), *_ = run_together(output.spark, summarise, *archives)
-    staged, spoiled = output[layout.STAGED_DAILY_ROWS], None
-    if staged.exists():
-        spoiled = cut_lineage(written_manifests.where(is_spoiled()).select(FETCH_KEY))
-    _, incoming = run_together(
-        output.spark,
-        partial(staged.replace, daily.with_all_measures(daily_rows), keys=spoiled),
-        partial(incoming_days, daily_rows),
-    )
-    upsert_days(output, incoming)
-    if spoiled is not None:
-        withdraw_days(output, spoiled)
-    return written_manifests
+def merge_days(output: Output, daily_rows: DataFrame, judged: DataFrame) -> None:
+    """Stage stored daily rows, upsert the newest of each day, and withdraw the spoiled among the `judged` fetches."""
+    follows_a_load = output[layout.STAGED_DAILY_ROWS].exists()
+    if follows_a_load:
+        judged = cut_lineage(judged.where(is_spoiled()).select(*FETCH_KEY, "failure"))
+    stage = partial(stage_days, output, daily_rows, judged)
+    upsert_days(output, run_together(output.spark, stage, partial(incoming_days, daily_rows))[1])
+    if follows_a_load:
+        _withdraw_days(output, judged)
+
+
+def load_new_fetches(
+    output: Output,
+    tables: Mapping[Feed, DataFrame],
+    feed_runs: DataFrame,
+    stores: DataFrame | None,
+    unconfigured: DataFrame | None = None,
+    faults: Mapping[str, str] | None = None,
+) -> None:
+    """Archive and merge those fetches of the given feeds that are not loaded yet. With none, nothing is written.
+
+    `unconfigured` holds the manifests of fetches that were never made. `faults` names the feeds whose tables cannot be
+    read, with the reason. Their new fetches fail for now, and are tried again by the next load.
+    """
+    loaded, due = output[layout.FETCH_RECEIPTS], receipts.with_deliveries(feed_runs, tables)
+    if unconfigured is not None:
+        due = union_all([due, unconfigured])
+    if loaded.exists():
+        due = receipts.unloaded_fetches(due, loaded.read())
+    if faults:
+        due = due.withColumn("error_text", F.coalesce("error_text", lookup(faults, "feed")))
+    due = cut_lineage(due)
+    listed = due.where(F.isnotnull("landed_at")).select(feed_runs.columns)
+    if loaded.exists():
+        if due.isEmpty():
+            return
+        tables = {
+            feed: receipts.rows_due(table, listed.where(F.col("feed") == feed.name), RUN_KEY)
+            for feed, table in tables.items()
+        }
+    if unconfigured is not None:
+        unconfigured = due.where(F.isnull("landed_at")).select(unconfigured.columns)
+    feeds = [landed.land(feed, table, listed, stores) for feed, table in tables.items()]
+    daily_rows, manifests = archive_feeds(output, feeds, listed, unconfigured)
+    merge_days(output, daily_rows, manifests)
+    loaded.replace(receipts.fetch_receipts(due, manifests))
 
 
 def store_snapshots(output: Output, headers: DataFrame, bodies: DataFrame, withdrawn: DataFrame | None = None) -> None:
     """Replace the long rows, facts and header of each snapshot and pack in `headers`, from its body.
 
-    A body without elements thus clears the old facts. Those of `withdrawn` are cleared too. Headers go
-    last, so a header proves that its rows are complete.
+    A body without elements thus clears the old facts. The other packs in `withdrawn` are cleared too, and get back
+    the facts that were taken over. Headers go last, so a header proves that its rows are complete.
     """
     snapshots.check_against_manifests(bodies, headers)
     keys = headers.select(SNAPSHOT_KEY)
     if withdrawn is not None:
         keys = keys.union(withdrawn.select(SNAPSHOT_KEY))
-    long_rows = output[layout.METRIC_ROWS].replace(behavior.metric_rows(spread(bodies)), keys)
+    long_rows, _ = run_together(
+        output.spark,
+        lambda: output[layout.METRIC_ROWS].replace(behavior.metric_rows(spread(bodies)), keys),
+        partial(_displace, output, layout.BEHAVIOR_FACTS, keys),
+    )
     fact_rows = facts.pivot_facts(behavior.stored_readings(long_rows))
-    output[layout.BEHAVIOR_FACTS].replace(fact_rows.select(*facts.FACT_COLUMNS, F.lit(LANDED).alias("origin")), keys)
+    fact_rows = fact_rows.select(*facts.FACT_COLUMNS, F.lit(LANDED).alias("origin"))
+    if withdrawn is not None:
+        fact_rows = _with_displaced(output, layout.BEHAVIOR_FACTS, fact_rows, withdrawn)
+    output[layout.BEHAVIOR_FACTS].replace(fact_rows, keys)
     output[layout.SNAPSHOTS].replace(headers, keys)
 
 
-def load_responses(
+def archive_responses(
     output: Output, responses: DataFrame, stores: DataFrame, skip: DataFrame | None = None, only_listed: bool = False
-) -> None:
-    """Quarantine what is unusable, archive each kept body with its manifest, and store the clean ones.
+) -> DataFrame:
+    """Archive the body of each kept response, unless an earlier one is known. Returns them as read back."""
+    kept = snapshots.manifests(snapshots.kept_responses(responses, stores, only_listed))
+    # The receipts outlive the archive's retention, while the archive also knows what streams have loaded.
+    if records := list(filter(Table.exists, [output[layout.RESPONSE_BODIES], output[layout.RESPONSE_RECEIPTS]])):
+        asked = with_snapshot(responses.select(RUN_KEY).distinct(), stores).select("store_id", "snapshot_id")
+        known = union_all(table.read_partitions_of(asked) for table in records)
+        known = known.select(*SNAPSHOT_KEY, *snapshots.ARRIVAL).join(asked, asked.columns, "left_semi")
+        kept = snapshots.unless_earlier_is_known(kept, cut_lineage(known))
+    return output[layout.RESPONSE_BODIES].replace(snapshots.with_outcome(kept, skip))
+
+
+def load_responses(
+    output: Output,
+    responses: DataFrame,
+    stores: DataFrame,
+    skip: DataFrame | None = None,
+    only_listed: bool = False,
+    once_archived: Callable[[], object] = lambda: None,
+) -> DataFrame:
+    """Archive each kept body with its manifest, quarantine what is unusable, and store the clean ones.
 
     Snapshots and packs in `skip` are archived but not stored. Across loads the earliest response still
     wins: one that lands late takes over, and withdraws its predecessor's facts if it is not clean.
-    `only_listed` ignores the responses of stores that `stores` lacks.
+    `only_listed` ignores the responses of stores that `stores` lacks. `once_archived` is called while
+    the facts are stored. Returns the new manifests.
     """
-    archive = output[layout.RESPONSE_BODIES]
-    kept = snapshots.manifests(snapshots.describe_responses(responses, stores, only_listed))
-    if archive.exists():
-        runs = with_snapshot(responses.select(RUN_KEY).distinct(), stores)
-        kept = snapshots.unless_earlier_is_known(kept, archive.read_partitions_of(runs))
-    archived, _ = run_together(
-        output.spark,
-        partial(archive.replace, snapshots.with_outcome(kept, skip)),
-        lambda: output[layout.REFUSED_RESPONSES].replace(snapshots.refusals(responses, stores, only_listed)),
-    )
-    manifests = archived.drop("body")
+    archived = archive_responses(output, responses, stores, skip, only_listed)
+    manifests, is_stored = archived.drop("body"), F.col("outcome") == snapshots.STORED
+
+    def store() -> None:
+        withdrawn = manifests.where(~is_stored) if output[layout.METRIC_ROWS].exists() else None
+        store_snapshots(output, manifests.where(is_stored), archived.where(is_stored), withdrawn)
+
+    def quarantine() -> None:
+        output[layout.REFUSED_RESPONSES].replace(snapshots.refusals(responses, manifests, stores, only_listed))
+        once_archived()
+
     output[layout.SNAPSHOT_MANIFESTS].replace(manifests)
-    headers, withdrawn = output[layout.SNAPSHOTS], None
-    if headers.exists():
-        withdrawn = manifests.join(headers.read_partitions_of(manifests), SNAPSHOT_KEY, "left_semi")
-    is_stored = F.col("outcome") == snapshots.STORED
-    store_snapshots(output, manifests.where(is_stored), archived.where(is_stored), withdrawn)
+    run_together(output.spark, store, quarantine)
+    return manifests
+
+
+def load_new_responses(
+    output: Output,
+    responses: DataFrame,
+    stores: DataFrame,
+    only_listed: bool = False,
+    once_archived: Callable[[DataFrame], object] = lambda _: None,
+) -> None:
+    """Load the responses that are not loaded yet. With none, nothing is written.
+
+    `once_archived` gets the keys of these responses, be there any or not, and must succeed before they count as loaded.
+    """
+    loaded, due = output[layout.RESPONSE_RECEIPTS], responses.select(receipts.RESPONSE_KEY).distinct()
+    if only_listed:
+        due = due.join(stores, "store_id", "left_semi")
+    if loaded.exists():
+        due = cut_lineage(due.join(loaded.read(), receipts.RESPONSE_KEY, "left_anti"))
+        if due.isEmpty():
+            once_archived(due)
+            return
+        responses = receipts.rows_due(responses, due, ["response_id"])
+    manifests = load_responses(output, responses, stores, None, only_listed, partial(once_archived, due))
+    # A response stays open while its store has no valid anchor, as that may yet be mended.
+    settled = due.join(without_anchor(stores), "store_id", "left_anti")
+    loaded.append(receipts.response_receipts(settled, manifests))

@@ -12,31 +12,28 @@ from storelens.operators.daily import unpack_measures
 from storelens.operators.facts import FACT_COLUMNS
 from storelens.packs import SNAPSHOT_KEY
 from storelens.plans.ingestion import loading
-from storelens.session import run_together
+from storelens.session import cut_lineage, run_together
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
 from storelens.sources import behavior
-from storelens.sources.tables import read_tables
-
-
-def _clean_responses(spark: SparkSession, input_dir: str) -> DataFrame:
-    return snapshots.clean_responses(*read_tables(spark, input_dir, "behavior_responses", "stores"))
+from storelens.sources.tables import read_table, read_tables
 
 
 def daily_metrics_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the four feeds' restated days into a copy of the stored daily metrics, and return that table.
 
     A landed day replaces all stored rows of its store, feed and date. Every other row stays as it is, with
-    whatever measures it has. The copy is made on the first run into an output folder.
+    whatever measures it has. The copy is made on the first run into an output folder. If a merged fetch later proves
+    bad, its days go back to what they would have been without it.
     """
     output = Output(spark, output_dir)
-    table, incoming = run_together(
+    table, daily_rows = run_together(
         spark,
         partial(loading.take_over, output, input_dir, "stored_metrics"),
-        lambda: loading.incoming_days(loading.landed_daily_rows(spark, input_dir)),
+        lambda: cut_lineage(loading.landed_daily_rows(spark, input_dir)),
     )
-    loading.upsert_days(output, incoming)
-    return unpack_measures(table.read().select(incoming.columns), list(FEED_OF_MEASURE))
+    loading.merge_days(output, daily_rows, loading.judged_fetches(spark, input_dir))
+    return unpack_measures(table.read().drop("origin", "metric_week"), list(FEED_OF_MEASURE))
 
 
 def snapshot_replace(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,7 +44,7 @@ def snapshot_replace(spark: SparkSession, input_dir: str, output_dir: str | None
     """
     output = Output(spark, output_dir)
     table = loading.take_over(output, input_dir, "stored_facts")
-    loading.load_responses(output, *read_tables(spark, input_dir, "behavior_responses", "stores"))
+    loading.load_new_responses(output, *read_tables(spark, input_dir, "behavior_responses", "stores"))
     return table.read().select(*FACT_COLUMNS, "origin")
 
 
@@ -55,15 +52,20 @@ def staged_export(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Export each fetch's daily rows and each clean snapshot's long rows as Parquet, and list the exports.
 
     Unlike the warehouse, the exports keep superseded runs, so one can look up what any run reported. Exporting
-    a run or snapshot again replaces it.
+    a run or snapshot again replaces it, or empties it if it has meanwhile proved bad.
     """
     output = Output(spark, output_dir)
     days, long_rows = output[layout.STAGED_DAILY_ROWS], output[layout.STAGED_METRIC_ROWS]
-    run_together(
-        spark,
-        lambda: long_rows.replace(behavior.metric_rows(_clean_responses(spark, input_dir))),
-        lambda: days.replace(loading.landed_daily_rows(spark, input_dir)),
-    )
+
+    def export_responses() -> None:
+        kept = snapshots.kept_responses(*read_tables(spark, input_dir, "behavior_responses", "stores"))
+        long_rows.replace(behavior.metric_rows(kept.where("is_clean")), keys=kept)
+
+    def export_fetches() -> None:
+        daily_rows = loading.landed_daily_rows(spark, input_dir)
+        loading.stage_days(output, daily_rows, loading.judged_fetches(spark, input_dir))
+
+    run_together(spark, export_responses, export_fetches)
     fetch_key = F.format_string("%s/run_id=%s", "feed", folder_key("run_id"))
     snapshot_key = F.format_string("behavior/snapshot_id=%s/query_pack=%s", folder_key("snapshot_id"), "query_pack")
     fetches = days.read().groupBy(FETCH_KEY).count().select("store_id", fetch_key, "count")
@@ -78,4 +80,5 @@ def table_row_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     stores, metrics, facts = read_tables(spark, input_dir, "stores", "stored_metrics", "stored_facts")
     daily_rows = loading.landed_daily_rows(spark, input_dir)
-    return inventory.row_counts(stores, metrics, facts, daily_rows, _clean_responses(spark, input_dir))
+    clean = snapshots.clean_responses(read_table(spark, input_dir, "behavior_responses"), stores)
+    return inventory.row_counts(stores, metrics, facts, daily_rows, clean)

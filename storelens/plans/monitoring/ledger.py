@@ -16,20 +16,26 @@ from storelens.sinks import layout
 from storelens.sinks.files import Folder
 from storelens.sinks.layout import Output
 from storelens.sources.ledger import decode_lines, read_ledger_files
-from storelens.sources.stores import with_snapshot
-from storelens.sources.tables import read_table, read_tables
+from storelens.sources.tables import AmbiguousInputError, has_landed, read_table, read_tables
 
 # An input folder may hold the ledgers as plain files under this name, instead of as a table.
 LEDGER_FILES = "ledgers"
 
 
+def has_ledger(spark: SparkSession, input_dir: str) -> bool:
+    """Whether an input folder holds ledgers, as plain files or as a table."""
+    return Folder(spark, input_dir).has(LEDGER_FILES) or has_landed(spark, input_dir, "ledger_lines")
+
+
 def _lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    if Folder(spark, input_dir).has(LEDGER_FILES):
-        return read_ledger_files(spark, f"{input_dir}/{LEDGER_FILES}")
-    return read_table(spark, input_dir, "ledger_lines")
+    if not Folder(spark, input_dir).has(LEDGER_FILES):
+        return read_table(spark, input_dir, "ledger_lines")
+    if has_landed(spark, input_dir, "ledger_lines"):
+        raise AmbiguousInputError(f"{input_dir} holds the ledgers both as plain files and as a table.")
+    return read_ledger_files(spark, f"{input_dir}/{LEDGER_FILES}")
 
 
-def _lines_of_record(output: Output, input_dir: str) -> DataFrame:
+def lines_of_record(output: Output, input_dir: str) -> DataFrame:
     """Bring the ledger of record up to date, unless the input is itself such a ledger, and read it."""
     record, landed = output[layout.LEDGER], _lines(output.spark, input_dir)
     if not record.exists():
@@ -39,6 +45,18 @@ def _lines_of_record(output: Output, input_dir: str) -> DataFrame:
     return record.read()
 
 
+def record_outcomes(output: Output, lines: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Append the outcomes that are news to the ledger of record, list the unreserved ones, and return them all."""
+    outcomes = cut_lineage(outcomes)
+    unreserved = outcomes.where(F.col("status") == ledger.UNRESERVED).select(*SNAPSHOT_KEY, "response_id", "status")
+    run_together(
+        output.spark,
+        partial(output[layout.LEDGER].append, ledger.next_lines(outcomes.where("is_news"), lines)),
+        partial(output[layout.UNRESERVED_RESULTS].replace, unreserved, keys=outcomes),
+    )
+    return outcomes
+
+
 def ledger_scan(spark: SparkSession, input_dir: str) -> DataFrame:
     """Read the ledgers' JSON lines as typed entries, each once, leaving out corrupt lines.
 
@@ -79,7 +97,7 @@ def quota_eligibility(
     A failed request gets one retry if `allow_retry`, and earlier snapshots and packs go first.
     """
     output = Output(spark, output_dir)
-    lines = _lines_of_record(output, input_dir)
+    lines = lines_of_record(output, input_dir)
     decisions = cut_lineage(ledger.admit_requests(cut_lineage(ledger.latest_entries(lines)), quota, allow_retry))
     output[layout.LEDGER].append(ledger.next_lines(ledger.reservation_entries(decisions), lines))
     return decisions
@@ -92,22 +110,18 @@ def ledger_outcomes(spark: SparkSession, input_dir: str, output_dir: str | None
     lines never change, and a result that the ledger has already is not appended again.
     """
     output = Output(spark, output_dir)
-    lines = _lines_of_record(output, input_dir)
+    lines = lines_of_record(output, input_dir)
     described = snapshots.describe_responses(*read_tables(spark, input_dir, "behavior_responses", "stores"))
-    outcomes = cut_lineage(ledger.request_outcomes(described, ledger.latest_entries(lines)))
-    unreserved = outcomes.where(F.col("status") == ledger.UNRESERVED).select(*SNAPSHOT_KEY, "response_id", "status")
-    run_together(
-        spark,
-        partial(output[layout.LEDGER].append, ledger.next_lines(outcomes.where("is_news"), lines)),
-        partial(output[layout.UNRESERVED_RESULTS].replace, unreserved, keys=outcomes),
-    )
+    outcomes = record_outcomes(output, lines, ledger.request_outcomes(described, ledger.latest_entries(lines)))
     return outcomes.drop("error_text", "run_id", "dimensions", "is_news")
 
 
 def stuck_reservations(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the reservations that no response ever followed, as when a collector died in mid-request.
 
-    They have used up quota and are never retried, so their snapshots stay incomplete until someone acts.
+    They have used up quota and are never retried, so their snapshots stay incomplete until someone acts. The reason is
+    `unanswered`, or `retry_unanswered` if only an earlier attempt got a response. It is `invalid_anchor` if the store's
+    responses cannot be matched to snapshots at all, so that its settings must be mended first.
     """
-    answered = with_snapshot(*read_tables(spark, input_dir, "behavior_responses", "stores"))
-    return ledger.unanswered_requests(ledger.latest_entries(_lines(spark, input_dir)), answered)
+    latest = ledger.latest_entries(_lines(spark, input_dir))
+    return ledger.unanswered_requests(latest, *read_tables(spark, input_dir, "behavior_responses", "stores"))

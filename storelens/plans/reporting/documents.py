@@ -39,14 +39,19 @@ def daily_alert_report(
     output_dir: str | None = None,
     severe_rate: float = alerts.SEVERE_RATE,
     language: Language = ENGLISH,
+    first_date: date | None = None,
+    last_date: date | None = None,
 ) -> DataFrame:
     """Write each store's data-health and severe-friction alert for every date that the facts span.
 
     A measure is severe from one event per ten sessions, on a day with at least 50 sessions. A day without facts
-    gets an alert too, which says that there is no evidence, so silence never passes for health.
+    gets an alert too, which says that there is no evidence, so silence never passes for health. `first_date`
+    and `last_date` choose other dates, and only those dates' facts are then read.
     """
     stores, facts = read_tables(spark, input_dir, "stores", "stored_facts")
-    documents = alerts.alert_documents(facts, stores, *alerts.snapshot_date_range(facts), severe_rate, language)
+    earliest, latest = (None, None) if first_date and last_date else alerts.snapshot_date_range(facts)
+    dates = first_date or earliest, last_date or latest
+    documents = alerts.alert_documents(facts, stores, *dates, severe_rate, language)
     written = Output(spark, output_dir)[layout.DAILY_ALERTS].replace(documents)
     return written.select(
         "store_id",

@@ -50,16 +50,15 @@ def write_narratives(output: Output, contexts: DataFrame, model: LanguageModel |
     return narratives
 
 
-def write_documents(output: Output, stores: DataFrame, weekly: DataFrame, daily: DataFrame, language: Language) -> None:
-    """From written reports and alerts, make the files for people, the analysis contexts and any narratives.
+def write_report_documents(output: Output, stores: DataFrame, weekly: DataFrame, language: Language) -> None:
+    """From written weekly reports, make the files for people, the analysis contexts and any narratives.
 
     The model is asked last, so that everything else is in place however long it takes.
     """
-    contexts, *_ = run_together(
+    contexts, _ = run_together(
         output.spark,
         partial(output[layout.ANALYSIS_CONTEXTS].replace, reports.analysis_contexts(weekly)),
         lambda: write_files(rendering.weekly_files(weekly, stores, language), output.documents),
-        lambda: write_files(rendering.alert_files(daily, stores, language), output.documents),
     )
     if model := configured_model(output.spark):
         write_narratives(output, contexts, model, language)

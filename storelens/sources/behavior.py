@@ -242,9 +242,12 @@ def _blocks_with_texts() -> Column:
     return F.zip_with(*[parse_as("body", schema) for schema in schemas], paired)
 
 
-def metric_rows(usable: DataFrame) -> DataFrame:
-    """The long form for storage: each element with its parsed numbers and, unknown keys included, its JSON."""
-    items, fields = _explode_blocks(usable, _blocks_with_texts()), sorted(NUMERIC_FIELDS)
+def metric_rows(answers: DataFrame) -> DataFrame:
+    """The long form for storage: each element with its parsed numbers and, unknown keys included, its JSON.
+
+    A body that is no JSON array has no elements, so responses with status 200 need no triage first.
+    """
+    items, fields = _explode_blocks(answers, _blocks_with_texts()), sorted(NUMERIC_FIELDS)
     rows = _with_fields(items, F.col("item.fields"), DIMENSIONS, NUMERIC_FIELDS).where("is_element")
     rows = with_cell(rows).withColumn("numbers", F.array(*map(readable_number, fields)))
     return rows.select(

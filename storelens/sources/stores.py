@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from storelens.functions.columns import all_that_apply, lookup, text_or_empty
 from storelens.functions.dates import id_date
-from storelens.joins import broadcast_if_few
 
 DEFAULT_RETENTION_DAYS = 400
 
@@ -98,6 +97,8 @@ def with_snapshot(runs: DataFrame, stores: DataFrame, only_listed: bool = False)
     anchor = F.when(F.col("is_listed"), F.col("anchor")).otherwise("00:00")
     before_anchor = F.substring("run_id", 12, 5) < anchor
     day = F.date_sub(id_date("run_id"), before_anchor.cast("int"))
-    joined = runs.join(broadcast_if_few(anchors), "store_id") if only_listed else runs.join(anchors, "store_id", "left")
+    joined = runs.join(anchors, "store_id", "left")
+    if only_listed:
+        joined = joined.join(stores, "store_id", "left_semi")
     snapshot_id = F.concat(day.cast("string"), F.lit("T"), anchor, F.lit(":00Z"))
     return joined.withColumn("snapshot_id", snapshot_id).drop("anchor", "is_listed")

@@ -16,7 +16,7 @@ from storelens.sinks import layout
 from storelens.sinks.layout import Output
 from storelens.sources.tables import read_table, read_tables
 from tests.comparing import rows_of
-from tests.landing import block, cell, fact, instant, response, run, snapshot, store, visits
+from tests.landing import block, cell, fact, fetch, instant, response, run, snapshot, store, visits
 from tests.stopping import stopped_before
 
 RUN = run(12)
@@ -30,6 +30,8 @@ def test_no_body_however_broken_stops_the_triage(spark, landing, output_dir):
         (200, "null", "invalid_payload", False, None),
         (200, '[{"metricName": "Tra', "invalid_json", False, None),
         (200, "[][]", "invalid_json", False, None),
+        (200, '[],"storelens: end of text"] junk', "invalid_json", False, None),
+        (200, '[],"0":null}} junk', "invalid_json", False, None),
         (200, "[NaN]", "invalid_json", False, None),
         (200, "[" * 5000, "invalid_json", False, None),
         (200, None, "http_failure", False, "http_status=200; body="),
@@ -193,6 +195,15 @@ def test_a_pack_is_successful_only_for_the_run_that_brought_it(spark, gated_resp
     ]
 
 
+def test_a_rerun_that_asks_for_nothing_skips_all_four_packs(spark, landing):
+    landing.add("behavior_responses", response(1, 1, RUN, visits(20)))
+    landing.add("feed_runs", fetch(1, "gsc", run(12, "14:00")))
+    assert rows_of(responses.behavior_run_outcomes(spark, landing.folder)) == [
+        (1, RUN, snapshot(12), 1, 0, 1, 1, 0, 3),
+        (1, run(12, "14:00"), snapshot(12), 0, 0, 0, 0, 0, 4),
+    ]
+
+
 def test_only_one_retry_after_a_server_fault_follows_the_rule(spark, landing):
     tries = {1: [200], 2: [503, 200], 3: [599, 500], 4: [429, 200], 5: [500, 500, 200], 6: [502], 7: [401]}
     rows = [
@@ -233,7 +244,7 @@ def test_a_snapshot_is_replaced_pack_by_pack_also_after_a_stop(spark, landing, o
 
 def test_rows_that_disagree_with_their_manifest_are_refused(spark, colliding_cells, output_dir):
     tables = read_tables(spark, colliding_cells, "behavior_responses", "stores")
-    kept, output = snapshots.manifests(snapshots.describe_responses(*tables)), Output(spark, output_dir)
+    kept, output = snapshots.manifests(snapshots.kept_responses(*tables)), Output(spark, output_dir)
     with pytest.raises(InvalidBatchError):
         loading.store_snapshots(output, kept.drop("body"), kept.withColumn("query_pack", F.lit(OVERALL_PACK)))
     assert not output[layout.METRIC_ROWS].exists()

@@ -1,13 +1,20 @@
 """The daily run from end to end."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from storelens.plans.ingestion.daily_run import daily_ingestion_run
+from storelens.feeds import ORDERS, SEARCH
+from storelens.packs import PAGE_PACK
+from storelens.plans.ingestion.daily_run import daily_ingestion_run, warehouse_catch_up
+from storelens.plans.ingestion.expiry import raw_archive_expiry
+from storelens.plans.ingestion.warehouse import daily_metrics_upsert, staged_export
+from storelens.plans.monitoring.ledger import ledger_latest
 from storelens.plans.reporting import publishing
 from storelens.plans.reporting.kpis import weekly_kpis
+from storelens.session import run_together
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
 from storelens.sources.tables import SCHEMAS
@@ -16,13 +23,18 @@ from tests.landing import (
     ad_row,
     channel_row,
     covered_days,
+    fact,
     fetch,
+    instant,
     july,
+    ledger_entry,
+    ledger_line,
     order,
     order_page,
     response,
     run,
     search_row,
+    snapshot,
     store,
     visits,
 )
@@ -54,6 +66,8 @@ def landed(new_landing):
         response(2, 2, RUN, "down", status=500),
         response(3, 3, RUN, visits(100)),
     )
+    for store_id in (1, 2):
+        landing.add("ledger_lines", ledger_line(store_id, 1, ledger_entry(snapshot(15), PAGE_PACK, "reserved")))
     landing.add("raw_folders", {"store_id": 1, "feed": "ga4", "folder_name": "run_id=2026-01-01T08-30-00Z"})
     return landing.folder
 
@@ -87,13 +101,36 @@ def test_reports_come_from_the_updated_warehouse(spark, finished):
     assert rows_of(output[layout.DAILY_ALERTS].read(), "store_id", "anomalies.rate") == [(1, [0.2]), (2, [])]
     assert rows_of(output[layout.COVERAGE_GAPS].read(), "store_id", "reason") == [(2, "feed_missing")] * 4
     assert output[layout.EXPIRED_FOLDERS].read().count() == 1
+    assert Path(output.documents, "store_id=1/weekly_report_2026-07-08_to_2026-07-14.html").exists()
     assert (1, "current", 40) in rows_of(weekly_kpis(spark, output.folder), "store_id", "period", "sessions")
 
 
+def test_the_results_of_reserved_requests_are_recorded(spark, finished):
+    latest = ledger_latest(spark, finished[0].folder)
+    assert rows_of(latest, "store_id", "seq", "status", "error_text") == [
+        (1, 2, "success", None),
+        (2, 2, "failed", "http_status=500; body=down"),
+    ]
+
+
+def data_files(folder: str, *paths: str) -> set[Path]:
+    return {file for path in paths for file in Path(folder, path).rglob("part-*")}
+
+
+def test_a_rerun_with_nothing_new_writes_no_data_and_doubles_no_report(spark, landed, finished):
+    output, outcomes = finished
+    loaded = ["raw", "staged", layout.DAILY_METRICS.path, layout.METRIC_ROWS.path, layout.BEHAVIOR_FACTS.path]
+    before = data_files(output.folder, *loaded, layout.LEDGER.path)
+    assert rows_of(daily_ingestion_run(spark, landed, output.folder, TODAY)) == outcomes
+    assert data_files(output.folder, *loaded, layout.LEDGER.path) == before
+    assert spark.read.json(output[layout.WEEKLY_REPORTS].path).count() == 1
+    assert spark.read.json(output[layout.DAILY_ALERTS].path).count() == 2
+
+
 def test_a_run_can_leave_documents_and_narratives_in_chinese(spark, landed, output_dir, monkeypatch):
     # This stand-in for a model answers with the first line of its prompt.
     monkeypatch.setattr(publishing, "configured_model", lambda _: lambda prompt: prompt.splitlines()[0])
-    daily_ingestion_run(spark, landed, output_dir, TODAY, language="zh", with_documents=True)
+    daily_ingestion_run(spark, landed, output_dir, TODAY, language="zh")
     files = {file.name: file.read_text("utf-8") for file in Path(output_dir, "documents/store_id=1").iterdir()}
     for suffix in ("md", "html"):
         report = files[f"weekly_report_2026-07-08_to_2026-07-14.{suffix}"]
@@ -105,32 +142,114 @@ def test_a_run_can_leave_documents_and_narratives_in_chinese(spark, landed, outp
 
 def test_a_stopped_run_is_completed_without_loss_or_doubling(spark, landed, finished, output_dir):
     undisturbed, outcomes = finished
-    with stopped_before(layout.WEEKLY_REPORTS):
-        daily_ingestion_run(spark, landed, output_dir, TODAY)
+    for table in (layout.FETCH_RECEIPTS, layout.WEEKLY_REPORTS):
+        with stopped_before(table):
+            daily_ingestion_run(spark, landed, output_dir, TODAY)
     assert rows_of(daily_ingestion_run(spark, landed, output_dir, TODAY)) == outcomes
     assert any(layout.WEEKLY_REPORTS.path in folder for folder in Output(spark, output_dir).unused_folders())
     for spec in (spec for spec in layout.TABLES if undisturbed[spec].exists()):
         assert rows_of(Output(spark, output_dir)[spec].read()) == rows_of(undisturbed[spec].read()), spec.path
 
 
-def test_a_new_fleet_needs_no_history(spark, tmp_path, output_dir):
-    tables = {name: [] for name in SCHEMAS if not name.startswith("stored_")}
-    tables |= {"stores": [store(1)], "feed_runs": [fetch(1, "shopify", RUN)], "order_pages": [order_page(1, RUN)]}
+def test_a_new_fleet_needs_no_history_and_an_unreadable_feed_stops_no_other(spark, tmp_path, output_dir):
+    tables = {name: [] for name in SCHEMAS if not name.startswith("stored_") and name != "search_rows"}
+    fetches = [fetch(1, feed, RUN) for feed in ("shopify", "google_ads", "gsc")]
+    tables |= {"stores": [store(1)], "feed_runs": fetches, "order_pages": [order_page(1, RUN)]}
     for name, rows in tables.items():
         (tmp_path / f"{name}.jsonl").write_text("\n".join(json.dumps(row, default=str) for row in rows))
-    outcomes = daily_ingestion_run(spark, str(tmp_path), output_dir, TODAY)
-    assert rows_of(outcomes, "shopify_status", "report_end") == [("valid_zero", None)]
-
-
-def test_the_next_day_loads_only_new_runs_and_keeps_the_earlier_ones(spark, landing, output_dir):
-    landing.add("stores", store(1))
-    for day in (15, 16):
-        landing.add("feed_runs", fetch(1, "gsc", run(day)))
-        landing.add("search_rows", search_row(1, run(day), str(july(day - 1)), clicks=day))
-        landing.add("behavior_responses", response(day, 1, run(day), visits(day)))
-        outcomes = daily_ingestion_run(spark, landing.folder, output_dir, as_of=july(day), since=july(day))
-        assert rows_of(outcomes, "run_id", "successful_packs", "gsc_status") == [(run(day), 1, "complete")]
+    whole_line = json.dumps(ad_row(1, RUN, "2026-07-14", None, None, clicks=3))
+    columns = ["shopify_status", "google_ads_status", "gsc_status", "report_end"]
+    # The torn line is made up for the test.
+    for line, status in ((whole_line[:-9], "failed"), (whole_line, "complete")):
+        (tmp_path / "ad_rows.jsonl").write_text(line)
+        outcomes = daily_ingestion_run(spark, str(tmp_path), output_dir, TODAY, with_documents=False)
+        assert rows_of(outcomes, *columns) == [("valid_zero", status, "failed", None)]
+        assert Output(spark, output_dir)[layout.DAILY_ALERTS].read().count() == 1
+    manifests = Output(spark, output_dir)[layout.FETCH_MANIFESTS].lookup(feed="gsc")
+    assert rows_of(manifests, "error_text") == [("The table search_rows cannot be read: PATH_NOT_FOUND",)]
+
+
+def land_on_time(landing) -> None:
+    landing.add("order_pages", order_page(1, RUN, order("a", run(14), "80")))
+    landing.add("behavior_responses", response(1, 1, RUN, visits(100), minute=5))
+
+
+def land_late(landing) -> None:
+    """A bad page of the order fetch, an earlier response that has drifted, and a run from three days before."""
+    landing.add("order_pages", order_page(1, RUN, page_no=2, status=500))
+    landing.add("behavior_responses", response(2, 1, RUN, []))
+    landing.add("feed_runs", fetch(1, "gsc", run(12), minutes_late=3 * 24 * 60))
+    landing.add("search_rows", search_row(1, run(12), "2026-07-11", clicks=7))
+
+
+@pytest.mark.parametrize("job", [daily_ingestion_run, daily_metrics_upsert, staged_export])
+def test_loads_in_any_order_end_as_one_fresh_load_does(spark, new_landing, job):
+    tables = [layout.DAILY_METRICS, layout.BEHAVIOR_FACTS, layout.STAGED_DAILY_ROWS, layout.STAGED_METRIC_ROWS]
+    tables += [layout.FEED_ARCHIVES[ORDERS], layout.FETCH_MANIFESTS, layout.SNAPSHOTS, layout.WEEKLY_REPORTS]
+
+    def load_in_steps(landing, *steps) -> dict[str, list]:
+        output = Output(spark)
+        landing.add("stores", store(1))
+        landing.add("stored_metrics", *covered_days(1, range(1, 15), revenue=10))
+        landing.add("stored_facts", fact(1, 15, "/stored", sessions=9))
+        landing.add("feed_runs", fetch(1, "shopify", RUN))
+        for step in steps:
+            for land in step:
+                land(landing)
+            result = job(spark, landing.folder, output.folder)
+        written = {spec.path: rows_of(output[spec].read()) for spec in tables if output[spec].exists()}
+        return written | {"result": rows_of(result)}
+
+    orders = [[[land_on_time, land_late]], [[land_on_time], [land_late]], [[land_late], [land_on_time]]]
+    fresh, *stepwise = run_together(spark, *[partial(load_in_steps, new_landing(), *steps) for steps in orders])
+    assert stepwise == [fresh, fresh] and len(fresh[layout.STAGED_DAILY_ROWS.path]) == 1
+
+
+def test_catching_up_says_what_changed(spark, landing, output_dir):
+    landing.add("stores", store(1), store(2))
+    landing.add("stored_metrics", *covered_days(1, range(1, 15), revenue=10))
+    landing.add("feed_runs", fetch(1, "shopify", run(15)), fetch(1, "shopify", run(17)))
+    landing.add("feed_runs", fetch(1, "shopify", run(14), minutes_late=3 * 24 * 60))
+    landing.add("order_pages", *[order_page(1, run(day), order("a", run(12), day)) for day in (14, 15, 17)])
+    landing.add("behavior_responses", *[response(day, 1, run(day), visits(day)) for day in (15, 16, 17)])
+    landing.add("ledger_lines", ledger_line(1, 1, ledger_entry(snapshot(17), PAGE_PACK, "reserved")))
+    changes = warehouse_catch_up(spark, landing.folder, output_dir, instant(snapshot(16)))
+    # The late run restates only July 7. The new one restates July 10 to 14, and adds two days.
+    assert rows_of(changes) == [(1, 2, 1, 6, 2, 2, 1, july(14), july(14), 15, 17), (2, *[0] * 6, *[None] * 4)]
+    assert rows_of(ledger_latest(spark, output_dir), "seq", "status") == [(2, "success")]
+    assert "17.00 USD" in Path(output_dir, "documents/store_id=1/weekly_report_2026-07-08_to_2026-07-14.md").read_text()
+
+
+@pytest.fixture(scope="module")
+def aging(new_landing):
+    """Store 1 keeps raw data for three days, while the retention of store 2 is invalid."""
+    landing = new_landing()
+    landing.add("stores", store(1, retention_days=3), store(2, retention_days=0))
+    for store_id, day in ((1, 11), (1, 12), (2, 11)):
+        landing.add("feed_runs", fetch(store_id, "gsc", run(day)))
+        landing.add("search_rows", *[search_row(store_id, run(day), str(july(day - 1)))] * 2)
+        landing.add("behavior_responses", response(100 * store_id + day, store_id, run(day), visits(day)))
+    return landing.folder
+
+
+def test_expired_items_leave_every_file_of_the_archive_also_after_a_stop(spark, aging, output_dir):
+    with stopped_before(layout.RESPONSE_BODIES, version=2):
+        raw_archive_expiry(spark, aging, output_dir, TODAY)
+    assert rows_of(raw_archive_expiry(spark, aging, output_dir, TODAY)) == [
+        (1, "behavior", july(12), 1, 1, 1, 1, july(12)),
+        (1, "gsc", july(12), 1, 2, 1, 2, july(12)),
+        (2, "behavior", None, 0, 0, 1, 1, july(11)),
+        (2, "gsc", None, 0, 0, 1, 2, july(11)),
+    ]
+    for spec in (layout.FEED_ARCHIVES[SEARCH], layout.RESPONSE_BODIES):
+        in_any_file = spark.read.parquet(f"{output_dir}/{spec.path}", recursiveFileLookup=True)
+        assert set(rows_of(in_any_file, "store_id", "run_id")) == {(1, run(12)), (2, run(11))}
+    assert not Path(output_dir, "warehouse").exists()
+
+
+def test_the_daily_run_expires_raw_data_but_keeps_what_it_made_of_it(spark, aging, output_dir):
+    outcomes = daily_ingestion_run(spark, aging, output_dir, TODAY, with_documents=False)
+    assert rows_of(outcomes, "run_id", "successful_packs", "gsc_status") == [(run(n), 1, "complete") for n in (11, 12)]
     output = Output(spark, output_dir)
-    assert rows_of(output[layout.DAILY_METRICS].read(), "metric_date") == [(july(14),), (july(15),)]
-    assert rows_of(output[layout.DAILY_ALERTS].read(), "data_health.sessions") == [(15,), (16,)]
-    assert output[layout.RESPONSE_BODIES].unused_folders() == []
+    assert rows_of(output[layout.RESPONSE_BODIES].read(), "run_id") == [(run(12),)]
+    assert rows_of(output[layout.DAILY_METRICS].read(), "metric_date") == [(july(10),), (july(11),)]

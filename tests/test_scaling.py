@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -54,6 +55,19 @@ def test_bodies_are_parsed_once_and_in_the_jvm(plan_of):
     assert plan.count("from_json") == 1
 
 
+@pytest.mark.parametrize("job", ["behavior_facts", "behavior_metric_rows"])
+def test_uncontested_bodies_cross_no_keyed_exchange(plan_of, like_a_large_cluster, job):
+    exchanges = re.findall(r"Input \[\d+\]: (.*)\nArguments: hashpartitioning", plan_of(job))
+    assert not any(re.search("body|blocks", columns) for columns in exchanges)
+
+
+@pytest.mark.parametrize("job", ["order_state_stream", "ledger_state_stream"])
+def test_streams_keep_nothing_in_the_state_store(spark, sample_tables, output_dir, job):
+    JOBS[job](spark, sample_tables, output_dir)
+    folders = {path.name for path in Path(output_dir, "checkpoints").rglob("*")}
+    assert "commits" in folders and "state" not in folders
+
+
 @pytest.mark.parametrize("job", ["top_friction_pages", "top_search_queries"])
 def test_top_lists_are_cut_before_a_store_is_gathered(plan_of, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job))
