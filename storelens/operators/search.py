@@ -39,6 +39,12 @@ def demand() -> list[Column]:
     return [total("click_count").alias("seo_clicks"), total("impressions").alias("seo_impressions")]
 
 
+def position_sums() -> list[Column]:
+    """Aggregate: the dividend and the divisor of the mean position of detail rows, weighted by their impressions."""
+    weight = F.when(F.col("avg_position").isNotNull() & (F.col("impressions") > 0), F.col("impressions"))
+    return [F.sum(weight * F.col("avg_position")).alias("weighted_positions"), F.sum(weight).alias("position_weight")]
+
+
 def current_details(search_rows: DataFrame, feed_runs: DataFrame) -> DataFrame:
     """The detail rows of the newest good fetch of each store and date, with their keys named."""
     rows = current_rows(search_rows.where(F.col("record_type") == DETAIL), feed_runs, SEARCH, date_text())
@@ -54,8 +60,7 @@ def current_details(search_rows: DataFrame, feed_runs: DataFrame) -> DataFrame:
 
 def top_queries(details: DataFrame, limit: int = TOP_QUERIES) -> DataFrame:
     """Each store's queries with the most clicks. Click rate and position are computed after summing."""
-    weight = F.when(F.col("avg_position").isNotNull() & (F.col("impressions") > 0), F.col("impressions"))
-    position = ratio(F.sum(weight * F.col("avg_position")), F.sum(weight)).alias("avg_position")
+    position = ratio(*position_sums()).alias("avg_position")
     queries = details.where(has_query()).groupBy(_QUERY).agg(*demand(), position)
     order = [F.desc("seo_clicks"), F.desc("seo_impressions"), "query_text"]
     return top_per_group(queries, ["store_id"], order, limit, "query_rank").select(

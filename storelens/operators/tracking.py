@@ -16,6 +16,8 @@ from storelens.functions.columns import (
     text_or_empty,
 )
 from storelens.functions.text import looks_like_email, looks_like_phone
+from storelens.joins import join_totals
+from storelens.wording import ENGLISH, Language, phrases
 
 # The event names and tag keys that a storefront may send.
 ALLOWED_EVENTS = [
@@ -61,6 +63,8 @@ HARMLESS_KEYS = ["customer_type"]
 # Checkout pages are recorded only if all of the first flags hold. Each of the second earns a warning if not.
 FULL_CAPTURE_FLAGS = ["plus_plan", "app_installed", "js_enabled", "pixel_verified"]
 WARNING_FLAGS = ["app_installed", "js_enabled", "consent_mode_configured"]
+STOREFRONT_ONLY = "storefront_only"
+FLAGS_OF_WARNING = {flag: [flag] for flag in WARNING_FLAGS} | {STOREFRONT_ONLY: FULL_CAPTURE_FLAGS}
 
 ACCEPTED = "accepted"
 
@@ -73,6 +77,11 @@ _TAG_ISSUES = {
 }
 
 
+def _unconfirmed(flags: list[str]) -> Column:
+    """Those of the given set-up flags that are false or null."""
+    return all_that_apply({flag: ~is_true(F.col("setup")[flag]) for flag in flags})
+
+
 def _is_allowed_event(name: Column) -> Column:
     return is_true(name.isin(ALLOWED_EVENTS))
 
@@ -113,22 +122,18 @@ def audit_tags(plans: DataFrame, allowed_tags: list[str] = ALLOWED_TAGS) -> Data
 def audit_plans(plans: DataFrame, allowed_tags: list[str] = ALLOWED_TAGS) -> DataFrame:
     """One verdict per plan. Issues make it unsafe to deploy; warnings about the set-up do not."""
 
-    def holds(flag: str) -> Column:
-        return is_true(F.col("setup")[flag])
-
     def tag_issue(tag: Column) -> Column:
         return F.concat(lookup(_TAG_ISSUES, tag["verdict"]), text_or_empty(tag["tag_key"]))
 
     def event_issue(name: Column) -> Column:
         return F.when(~_is_allowed_event(name), F.concat(F.lit(_EVENT_ISSUE), text_or_empty(name)))
 
-    is_full = F.least(*[holds(flag) for flag in FULL_CAPTURE_FLAGS])
-    warnings = {flag: ~holds(flag) for flag in WARNING_FLAGS} | {"storefront_only": ~is_full}
+    warnings = {warning: F.size(_unconfirmed(flags)) > 0 for warning, flags in FLAGS_OF_WARNING.items()}
     events = list_or_empty("plan_events")
     audits = plans.withColumn("tags", _judged_tags(allowed_tags)).select(
         "plan_id",
         "store_id",
-        F.when(is_full, "full").otherwise("storefront_only").alias("capture_status"),
+        F.when(warnings[STOREFRONT_ONLY], STOREFRONT_ONLY).otherwise("full").alias("capture_status"),
         all_that_apply(warnings).alias("warnings"),
         F.array_compact(F.concat(F.transform(events, event_issue), F.transform("tags", tag_issue))).alias("issues"),
         F.filter(events, _is_allowed_event).alias("accepted_events"),
@@ -150,3 +155,26 @@ def accepted_items(plans: DataFrame, allowed_tags: list[str] = ALLOWED_TAGS) ->
         F.filter(list_or_empty("plan_events"), _is_allowed_event).alias("events"),
         F.transform(accepted_tags, pair).alias("tags"),
     )
+
+
+def open_gaps(plans: DataFrame, language: Language = ENGLISH) -> DataFrame:
+    """The warnings of each store's last plan, and how far back each has stood without a break.
+
+    A streak starts after the last plan without the warning. Two aggregates find it, so no window holds a store's plans.
+    """
+    checks = [F.struct(F.lit(warning), _unconfirmed(flags)) for warning, flags in FLAGS_OF_WARNING.items()]
+    place = F.struct("submitted_at", "plan_id").alias("place")
+    judged = plans.select("store_id", place, F.inline(F.array(*checks)).alias("warning", "unconfirmed"))
+    key = ["store_id", "warning"]
+    ends = judged.groupBy(key).agg(
+        F.max(F.struct("place", "unconfirmed")).alias("last"),
+        F.max(F.when(F.size("unconfirmed") == 0, F.col("place"))).alias("last_clear"),
+    )
+    streaks = join_totals(judged, ends, key).where(~is_true(F.col("place") <= F.col("last_clear")))
+    return streaks.groupBy(key).agg(
+        F.max("last").place.plan_id.alias("plan_id"),
+        F.count("*").alias("open_plans"),
+        F.min("place.submitted_at").alias("open_since"),
+        F.max("last").unconfirmed.alias("unconfirmed"),
+        lookup(phrases(language)["warnings"], "warning").alias("message"),
+    )

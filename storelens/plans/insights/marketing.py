@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import marketing
+from storelens.operators import marketing, overlap
 from storelens.sources.tables import read_table, read_tables
 
 
@@ -37,3 +37,13 @@ def ad_spend_response(spark: SparkSession, input_dir: str) -> DataFrame:
     below `roas` hints that further spend earns less than the average, but proves no cause.
     """
     return marketing.spend_response(read_table(spark, input_dir, "stored_metrics"))
+
+
+def paid_organic_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Set each ad group's spend beside the organic search results for the words of its name.
+
+    Returns one row per store and ad group, over the dates that both feeds have, each in its newest version. A query
+    matches if it has all words of the group's newest name, in any order and letter case. High spend beside a good
+    organic position suggests clicks that the store would get anyway; only an experiment can show that.
+    """
+    return overlap.paid_organic_overlap(*read_tables(spark, input_dir, "ad_rows", "search_rows", "feed_runs"))

@@ -49,6 +49,15 @@ def tracking_audit_documents(
     return written.select("store_id", "document_type", "path", "content")
 
 
+def open_tracking_gaps(spark: SparkSession, input_dir: str, language: Language = ENGLISH) -> DataFrame:
+    """Tell each store's operator in plain sentences which gaps in its tracking set-up are open, and since when.
+
+    Returns one row per warning of the store's last plan: the flags behind it, a message, and the number and start of
+    the consecutive plans that had it. A gap that has outlasted several plans is being overlooked.
+    """
+    return tracking.open_gaps(_plans(spark, input_dir), language)
+
+
 def tracking_event_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check every planned event against the allowlist.
 

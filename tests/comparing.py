@@ -15,6 +15,7 @@ PARTLY_STATED = {
     "analysis_context_export": "context_summaries",
     "behavior_metric_rows": "behavior_long_rows",
     "cro_candidates": "candidate_rankings",
+    "open_tracking_gaps": "warning_streaks",
     "source_run_manifest": "fetch_summaries",
 }
 

@@ -61,3 +61,4 @@ def test_only_accepted_values_are_written_and_they_are_escaped(spark, plans, out
         r'send("set","customer_type","\"guest\"\u003c/script>");',
     ]
     assert "Safe to deploy: no" in Path(output_dir, "documents/store_id=1/tracking_audit_2.md").read_text()
+    assert "not confirmed as installed" in Path(output_dir, "documents/store_id=1/tracking_audit_3.md").read_text()
