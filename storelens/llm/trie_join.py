@@ -71,8 +71,10 @@ def _blocks(fingerprints: DataFrame, block_size: int) -> DataFrame:
                 columns = [firsts.view(np.int64), depths, pack(values, offsets)]
                 yield pa.record_batch(columns, ["first", "depth", "values"])
 
-    ordered = fingerprints.select("fingerprint").repartitionByRange("fingerprint").sortWithinPartitions("fingerprint")
-    blocks = ordered.mapInArrow(cut, "first long, depth int, values binary")
+    # With more ranges than full blocks, the blocks would be tiny and their pairs needlessly many.
+    full_blocks = max(1, fingerprints.count() // block_size)
+    ranges = fingerprints.select("fingerprint").repartitionByRange("fingerprint").coalesce(full_blocks)
+    blocks = ranges.sortWithinPartitions("fingerprint").mapInArrow(cut, "first long, depth int, values binary")
     return blocks.select(_ancestor(F.col("first"), F.col("depth")).alias("node"), "first", "values")
 
 
