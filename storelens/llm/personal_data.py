@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import evaluate_once
-from storelens.joins import broadcast_if_few, join_totals
+from storelens.joins import join_totals
 from storelens.llm.arrays import gather_up_to, mix, run_starts
 from storelens.llm.frames import hand_back, join_findings, prepare_session, row_key, set_aside, valid_text
 from storelens.llm.spans import FINDINGS, Span, as_findings
@@ -174,8 +174,8 @@ def _mentions(rows: DataFrame, context_words: int) -> DataFrame:
     return rows.select("key", F.inline(pairs_of("text")))
 
 
-def _document_frequencies(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """How many of the texts have each wanted `term`. Tasks add up their own counts before anything is shuffled."""
+def _document_frequencies(texts: DataFrame) -> DataFrame:
+    """How many of the texts have each `term`. Tasks add up their own counts before anything is shuffled."""
 
     def counts_in(group: list[str]) -> pa.Table:
         words = Words(group, folded())
@@ -190,7 +190,7 @@ def _document_frequencies(texts: DataFrame, wanted: DataFrame) -> DataFrame:
             summed = pa.concat_tables(gathered).group_by("term", use_threads=False).aggregate([("docs", "sum")])
             yield from summed.select(["term", "docs_sum"]).to_batches()
 
-    counts = texts.mapInArrow(count, "term long, docs_sum long").join(broadcast_if_few(wanted), "term", "left_semi")
+    counts = texts.mapInArrow(count, "term long, docs_sum long")
     return counts.groupBy("term").agg(F.sum("docs_sum").alias("with_term"))
 
 
@@ -200,7 +200,7 @@ def _disclosures(mentions: DataFrame, texts: DataFrame, min_support: int) -> Dat
     together = cut_lineage(together.where(F.col("together") >= min_support))
     entities = together.where(F.col("term") == _ITSELF).select("entity", F.col("together").alias("with_entity"))
     pairs = join_totals(together.where(F.col("term") != _ITSELF), entities, ["entity"])
-    pairs = join_totals(pairs, _document_frequencies(texts, cut_lineage(together.select("term").distinct())), ["term"])
+    pairs = join_totals(pairs, _document_frequencies(texts), ["term"])
     information = F.log(texts.count() / F.col("with_entity"))
     mutual_information = information + F.log(F.col("together") / F.col("with_term"))
     return pairs.select("entity", "term", F.try_divide(mutual_information, information).alias("disclosure"))
