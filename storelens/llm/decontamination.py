@@ -51,7 +51,7 @@ def mark_contamination(
     radius: int = 11,
     block_chars: int = 500_000,
 ) -> DataFrame:
-    """Find the places where a `text` repeats an item of `benchmark`, which has `item_id` and `text`.
+    """Find the places where a `text` repeats an item of `benchmark`, which has a numeric `item_id` and `text`.
 
     Words are runs of letters and digits in either case. Fingerprints are taken over pairs of words, and every window
     within `radius` bits of an item's window is a candidate. Its similarity is the weighted share of the item's

@@ -8,6 +8,7 @@ shares of the documents of the whole corpus.
 
 import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.columns import evaluate_once
 from storelens.joins import join_totals
-from storelens.llm.arrays import gather_up_to, mix, run_starts
+from storelens.llm.arrays import gather_up_to, mix, offsets_of, run_starts
 from storelens.llm.frames import hand_back, join_findings, prepare_session, row_key, set_aside, valid_text
 from storelens.llm.spans import FINDINGS, Span, as_findings
 from storelens.llm.words import Words, folded, text_groups
@@ -157,19 +158,21 @@ def _term_spans(text: str, entities: list[Span], revealing: pa.Array) -> list[Sp
 def _mentions(rows: DataFrame, context_words: int) -> DataFrame:
     """The distinct pairs of an `entity` and a `term` near it in each row."""
 
-    def pairs_in(text: str, entities: list[Span]) -> list[tuple[int, int]]:
+    def pairs_in(text: str, entities: list[Span]) -> np.ndarray:
         starts, _, ids = _free_terms(text, entities)
-        pairs = set()
+        contexts = defaultdict(list)
         for span in entities:
-            place, entity = np.searchsorted(starts, span.start), _entity_id(text, span)
-            near = ids[max(0, place - context_words) : place + context_words]
-            pairs.update((entity, term) for term in [_ITSELF, *near.ravel().tolist()])
-        return list(pairs)
+            place = np.searchsorted(starts, span.start)
+            contexts[_entity_id(text, span)].append(ids[max(0, place - context_words) : place + context_words].ravel())
+        terms = [np.union1d(np.concatenate(near), [_ITSELF]) for near in contexts.values()]
+        return np.stack([np.repeat(list(contexts), list(map(len, terms))), np.concatenate(terms)])
 
     @F.arrow_udf("array<struct<entity: long, term: long>>")
     def pairs_of(texts: pa.Array) -> pa.Array:
-        found = [pairs_in(text, entities) if entities else [] for text, entities in _with_entities(texts)]
-        return pa.array(found, pa.list_(pa.struct({"entity": pa.int64(), "term": pa.int64()})))
+        no_pairs = np.empty((2, 0), np.int64)
+        found = [pairs_in(text, entities) if entities else no_pairs for text, entities in _with_entities(texts)]
+        pairs = pa.StructArray.from_arrays(list(np.hstack([no_pairs, *found])), ["entity", "term"])
+        return pa.ListArray.from_arrays(offsets_of([own.shape[1] for own in found]), pairs)
 
     return rows.select("key", F.inline(pairs_of("text")))
 
