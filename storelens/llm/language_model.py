@@ -7,7 +7,7 @@ block fetches the totals of its own n-grams.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -30,7 +30,7 @@ from storelens.session import cut_lineage
 _ID_BITS = 21
 _BOUNDARY, _UNKNOWN = 1, 2
 _WORDS_COUNTED_AT_ONCE = 2_000_000
-_SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
+_LOSSES = "doc_id long, is_target boolean, n_tokens long, target_losses array<double>, background_losses array<double>"
 
 
 def cross_entropy_difference(
@@ -38,16 +38,18 @@ def cross_entropy_difference(
     is_target: Column,
     order: int = 2,
     min_word_share: float = 1e-6,
-    prior_weight: float = 100.0,
+    prior_weights: Sequence[float] = (10, 100, 1_000, 10_000),
     block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Score how much more each `text` resembles the target documents than the corpus. Lower is more alike.
 
     Tokens are the words between ASCII white space, as written, and an end mark. The vocabulary has the words that
     occur at least twice in the target and make up `min_word_share` of it, which bounds its size. All other words are
-    one unknown token. An n-gram's probability is `(count + prior_weight * p) / (context count + prior_weight)`, where
-    `p` is that of the next lower order, and finally uniform. A document and its exact copies are left out of the
-    counts that score it, so that neither model can recite it. To aim at another corpus, add its rows to `docs`.
+    one unknown token. An n-gram's probability is `(count + weight * p) / (context count + weight)`, where `p` is that
+    of the next lower order, and finally uniform. A document and its exact copies are left out of the counts that
+    score it, so that neither model can recite it; near copies are not, so remove those first. Both models use that
+    one of `prior_weights` with which the target's documents, left out in this way, are predicted best, or the first
+    of equally good ones. To aim at another corpus, add its rows to `docs`.
 
     Returns one row per input row: `doc_id`, `n_tokens`, `target_loss` and `background_loss` in bits per token, and
     their difference as `score`. Null and empty texts are just an end mark, and a null `is_target` is false. Without
@@ -74,10 +76,19 @@ def cross_entropy_difference(
 
     def score(encoded: pa.Table, replies: pa.Table) -> pa.Table:
         block = _Block(encoded, order)
-        return block.scores(read_replies(replies, block.keys, buckets), uniform, prior_weight)
+        return block.losses(read_replies(replies, block.keys, buckets), uniform, prior_weights)
 
     replies = reply_to(blocks.mapInArrow(ask, MESSAGES), senders, counters=2)
-    return blocks.groupBy("sender").cogroup(replies.groupBy("sender")).applyInArrow(score, _SCORES)
+    losses = blocks.groupBy("sender").cogroup(replies.groupBy("sender")).applyInArrow(score, _LOSSES)
+    return _with_best_weight(checkpoint_and_release(losses), len(prior_weights))
+
+
+def _with_best_weight(losses: DataFrame, weights: int) -> DataFrame:
+    """From each document's losses under several weights, take those of the weight that suits the target best."""
+    bits = [F.round(F.sum(F.col("n_tokens") * F.get("target_losses", place)), 3) for place in range(weights)]
+    best = int(np.argmin([total or 0 for total in losses.where("is_target").agg(*bits).first()]))
+    target, background = (F.get(f"{model}_losses", best).alias(f"{model}_loss") for model in ("target", "background"))
+    return losses.select("doc_id", "n_tokens", target, background, (target - background).alias("score"))
 
 
 def _vocabulary(target: DataFrame, min_share: float) -> np.ndarray:
@@ -135,10 +146,10 @@ class _Block:
     """The n-grams of one encoded block. Order 0 has a single n-gram, which counts all tokens."""
 
     def __init__(self, encoded: pa.Table | pa.RecordBatch, order: int):
-        self._doc_ids, is_target, *copies, lengths = encoded["members"][0].values.flatten()
+        self._doc_ids, self._is_target, *copies, lengths = encoded["members"][0].values.flatten()
         self._copies, self._lengths = [counts.to_numpy() for counts in copies], lengths.to_numpy()
         self._docs, self._offsets = owners(self._lengths), offsets_of(self._lengths)
-        self._in_target = is_target.to_numpy(zero_copy_only=False)[self._docs]
+        self._in_target = self._is_target.to_numpy(zero_copy_only=False)[self._docs]
         planes = np.frombuffer(zstandard.decompress(encoded["ids"][0].as_py()), np.uint8)
         ids = planes.reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
 
@@ -160,25 +171,36 @@ class _Block:
             counts[:, 1] += np.bincount(numbers, minlength=len(counts))
         return counts
 
-    def scores(self, totals: np.ndarray, uniform: float, prior_weight: float) -> pa.Table:
-        """Score the block's documents, given the corpus-wide `counts` of its keys."""
+    def losses(self, totals: np.ndarray, uniform: float, prior_weights: Sequence[float]) -> pa.Table:
+        """Each document's losses under both models and every weight, given the corpus-wide `counts` of the keys."""
         own_counts = []
         for numbers in self._numbers:
             within_doc = pd.factorize(self._docs << 32 | numbers)[0]
             own_counts.append(np.bincount(within_doc).astype(np.int32)[within_doc])
 
-        def mean_losses(counts: np.ndarray, copies: np.ndarray) -> np.ndarray:
-            scale, times_counted = totals[0, 0] / max(1, counts[0]), copies[self._docs]
-            context, probability = scale * (counts[0] - self._lengths[self._docs] * times_counted), uniform
-            for level, (numbers, own) in enumerate(zip(self._numbers, own_counts)):
-                seen = scale * (counts[numbers] - own * times_counted)
-                probability = (seen + prior_weight * probability) / (context + prior_weight)
-                # A token's context is the n-gram that ends before it. Documents start as often as they end.
-                starts = seen[self._offsets[1:] - 1] if level == 0 else context[self._offsets[:-1]]
-                context = np.roll(seen, 1)
-                context[self._offsets[:-1]] = starts
-            return np.add.reduceat(-np.log2(probability), self._offsets[:-1]) / self._lengths
-
-        target, background = map(mean_losses, totals.T, self._copies)
-        losses = {"target_loss": target, "background_loss": background, "score": target - background}
-        return pa.table({"doc_id": self._doc_ids, "n_tokens": self._lengths} | losses)
+        columns = {"doc_id": self._doc_ids, "is_target": self._is_target, "n_tokens": self._lengths}
+        for name, counts, copies in zip(("target_losses", "background_losses"), totals.T, self._copies):
+            evidence = list(self._evidence(counts, own_counts, copies, scale=totals[0, 0] / max(1, counts[0])))
+            by_weight = np.column_stack([self._mean_losses(evidence, uniform, weight) for weight in prior_weights])
+            columns[name] = pa.array(by_weight.tolist(), pa.list_(pa.float64()))
+        return pa.table(columns)
+
+    def _evidence(
+        self, counts: np.ndarray, own_counts: Sequence[np.ndarray], copies: np.ndarray, scale: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each order, how often the other documents have every token's n-gram, and how often its context."""
+        times_counted = copies[self._docs]
+        context = scale * (counts[0] - self._lengths[self._docs] * times_counted)
+        for level, (numbers, own) in enumerate(zip(self._numbers, own_counts)):
+            seen = scale * (counts[numbers] - own * times_counted)
+            yield seen, context
+            # A token's context is the n-gram that ends before it. Documents start as often as they end.
+            starts = seen[self._offsets[1:] - 1] if level == 0 else context[self._offsets[:-1]]
+            context = np.roll(seen, 1)
+            context[self._offsets[:-1]] = starts
+
+    def _mean_losses(self, evidence: Sequence[tuple[np.ndarray, ...]], uniform: float, weight: float) -> np.ndarray:
+        probability = uniform
+        for seen, context in evidence:
+            probability = (seen + weight * probability) / (context + weight)
+        return np.add.reduceat(-np.log2(probability), self._offsets[:-1]) / self._lengths
