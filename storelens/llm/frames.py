@@ -13,6 +13,9 @@ from storelens.sinks.files import Folder
 
 # A table with fewer files than cores, and less than this per core, is dealt out to all cores.
 SMALL_BYTES_PER_CORE = 4 << 20
+# By default Python gets this much at a time, since both sides keep the buffers of their largest batch.
+BATCH_BYTES = 5 << 20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -29,6 +32,8 @@ def prepare_session(spark: SparkSession) -> None:
 
     That serves a single machine and a shared mount. Other clusters get the package with `--py-files`.
     """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, BATCH_BYTES)
     environment, root = tune(spark).sparkContext.environment, str(Path(__file__).resolve().parents[2])
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), root]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
