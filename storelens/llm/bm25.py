@@ -7,9 +7,8 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from storelens.llm.arrays import offsets_of, owners, ranges, run_starts
+from storelens.llm.arrays import offsets_of, owners, pack, ranges, run_starts, unpack
 from storelens.llm.words import Words, folded, text_groups
 
 # Words are hashed to a fixed number of terms, so the statistics have the same size for any corpus.
@@ -19,6 +18,9 @@ POSTING = np.dtype([("term", "<u4"), ("weight", "<f4")])
 K1, B = 1.2, 0.75
 
 _TERMS = 1 << TERM_BITS
+_TERM_COUNT = np.dtype([("term", "<i8"), ("count", "<i8")])
+_SEGMENT_TERMS = 1 << 13
+_SEGMENTS = "segment long, entries binary"
 
 
 def _term_counts(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -31,6 +33,16 @@ def _term_counts(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return distinct >> TERM_BITS, distinct & (_TERMS - 1), np.diff(firsts, append=len(uses)), words.counts
 
 
+def _by_segment(counts: np.ndarray, first_term: int) -> pa.RecordBatch:
+    """The counts of consecutive terms that are not 0, as one row per segment."""
+    seen = np.flatnonzero(counts)
+    entries = np.empty(len(seen), _TERM_COUNT)
+    entries["term"], entries["count"] = first_term + seen, counts[seen]
+    segments = entries["term"] // _SEGMENT_TERMS
+    firsts = run_starts(segments)
+    return pa.record_batch({"segment": segments[firsts], "entries": pack(entries, np.append(firsts, len(seen)))})
+
+
 @dataclass(frozen=True)
 class CorpusStatistics:
     """The numbers of documents and words of a corpus, and how many documents have each term."""
@@ -41,7 +53,10 @@ class CorpusStatistics:
 
     @classmethod
     def of(cls, texts: DataFrame) -> Self:
-        """Count all values of the column `text`. The two totals travel as the terms after the last."""
+        """Count all values of the column `text`. The two totals travel as the terms after the last.
+
+        Each task sends its counts in one row per segment of the terms, and the segments are summed as they stream by.
+        """
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros(_TERMS + 2, np.int64)
@@ -49,12 +64,18 @@ class CorpusStatistics:
                 _, terms, _, lengths = _term_counts(group)
                 np.add.at(counts, terms, 1)
                 counts[_TERMS:] += len(group), lengths.sum()
-            seen = np.flatnonzero(counts)
-            yield pa.record_batch({"term": seen.astype(np.int32), "n": counts[seen]})
-
-        summed = texts.mapInArrow(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-        counts = np.zeros(_TERMS + 2, np.int64)
-        counts[summed["term"].to_numpy()] = summed["n"].to_numpy()
+            yield _by_segment(counts, first_term=0)
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts, segment = np.zeros(_SEGMENT_TERMS, np.int64), 0
+            for batch in batches:
+                entries, segment = unpack(batch["entries"], _TERM_COUNT)[0], batch["segment"][0].as_py()
+                np.add.at(counts, entries["term"] % _SEGMENT_TERMS, entries["count"])
+            yield _by_segment(counts, first_term=segment * _SEGMENT_TERMS)
+
+        summed = texts.mapInArrow(count, _SEGMENTS).groupBy("segment").applyInArrow(add_up, _SEGMENTS)
+        counts, entries = np.zeros(_TERMS + 2, np.int64), unpack(summed.toArrow()["entries"], _TERM_COUNT)[0]
+        counts[entries["term"]] = entries["count"]
         return cls(int(counts[_TERMS]), int(counts[_TERMS + 1]), counts[:_TERMS].astype(np.float32))
 
     def postings(self, texts: Sequence[str], max_frequency: float) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from storelens.llm.arrays import offsets_of, pack, unpack
 
 # A worker remembers the ids of about this many words, at some 130 bytes each.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_200_000
 
 # Byte-level vocabularies write these bytes as themselves, and the others as the code points from 256 on.
 _VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
