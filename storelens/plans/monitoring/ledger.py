@@ -13,31 +13,14 @@ from storelens.operators import ledger, snapshots
 from storelens.packs import SNAPSHOT_KEY
 from storelens.session import cut_lineage, run_together
 from storelens.sinks import layout
-from storelens.sinks.files import Folder
 from storelens.sinks.layout import Output
-from storelens.sources.ledger import decode_lines, read_ledger_files
-from storelens.sources.tables import AmbiguousInputError, has_landed, read_table, read_tables
-
-# An input folder may hold the ledgers as plain files under this name, instead of as a table.
-LEDGER_FILES = "ledgers"
-
-
-def has_ledger(spark: SparkSession, input_dir: str) -> bool:
-    """Whether an input folder holds ledgers, as plain files or as a table."""
-    return Folder(spark, input_dir).has(LEDGER_FILES) or has_landed(spark, input_dir, "ledger_lines")
-
-
-def _lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    if not Folder(spark, input_dir).has(LEDGER_FILES):
-        return read_table(spark, input_dir, "ledger_lines")
-    if has_landed(spark, input_dir, "ledger_lines"):
-        raise AmbiguousInputError(f"{input_dir} holds the ledgers both as plain files and as a table.")
-    return read_ledger_files(spark, f"{input_dir}/{LEDGER_FILES}")
+from storelens.sources.ledger import decode_lines, read_ledgers
+from storelens.sources.tables import read_tables
 
 
 def lines_of_record(output: Output, input_dir: str) -> DataFrame:
     """Bring the ledger of record up to date, unless the input is itself such a ledger, and read it."""
-    record, landed = output[layout.LEDGER], _lines(output.spark, input_dir)
+    record, landed = output[layout.LEDGER], read_ledgers(output.spark, input_dir)
     if not record.exists():
         return record.overwrite(ledger.as_record(landed))
     if "is_own" not in landed.columns:
@@ -62,7 +45,7 @@ def ledger_scan(spark: SparkSession, input_dir: str) -> DataFrame:
 
     A line that was torn by a crash, or is no JSON object, never stops the job. Absent fields are null.
     """
-    return decode_lines(_lines(spark, input_dir).dropDuplicates(["store_id", "seq"])).drop("appended_at")
+    return decode_lines(read_ledgers(spark, input_dir).dropDuplicates(["store_id", "seq"])).drop("appended_at")
 
 
 def ledger_latest(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -72,7 +55,7 @@ def ledger_latest(spark: SparkSession, input_dir: str) -> DataFrame:
     filled in from earlier entries.
     """
     entries = F.count_distinct("seq").alias("entries")
-    latest = ledger.latest_entries(_lines(spark, input_dir), entries)
+    latest = ledger.latest_entries(read_ledgers(spark, input_dir), entries)
     return latest.select(*latest.drop("appended_at", "dimensions", "entries").columns, "entries")
 
 
@@ -81,7 +64,7 @@ def quota_usage(spark: SparkSession, input_dir: str, quota: int = ledger.DAILY_Q
 
     The source allows ten requests a day. Every attempt counts, failed and merely reserved ones too.
     """
-    return ledger.quota_usage(ledger.latest_entries(_lines(spark, input_dir)), quota)
+    return ledger.quota_usage(ledger.latest_entries(read_ledgers(spark, input_dir)), quota)
 
 
 def quota_eligibility(
@@ -123,5 +106,5 @@ def stuck_reservations(spark: SparkSession, input_dir: str) -> DataFrame:
     `unanswered`, or `retry_unanswered` if only an earlier attempt got a response. It is `invalid_anchor` if the store's
     responses cannot be matched to snapshots at all, so that its settings must be mended first.
     """
-    latest = ledger.latest_entries(_lines(spark, input_dir))
+    latest = ledger.latest_entries(read_ledgers(spark, input_dir))
     return ledger.unanswered_requests(latest, *read_tables(spark, input_dir, "behavior_responses", "stores"))
