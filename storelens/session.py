@@ -24,6 +24,8 @@ TUNING = {
 # Recommended for a session that exists just for these jobs. No result depends on them either.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark describes a plan anew after each of its stages, even if no page shows that.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The daily run generates several hundred classes, which a cache of the usual 100 would compile repeatedly.
