@@ -13,7 +13,7 @@ import math
 import random
 import tomllib
 from collections.abc import Iterator, Mapping, Sequence
-from pathlib import Path
+from importlib import resources
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +39,7 @@ class Banding(NamedTuple):
 
 def standard_templates() -> dict[str, list[str]]:
     """The usual notices of common licenses, by SPDX identifier."""
-    return tomllib.loads(Path(__file__).with_name("license_templates.toml").read_text(encoding="utf-8"))
+    return tomllib.loads(resources.files(__package__).joinpath("license_templates.toml").read_text(encoding="utf-8"))
 
 
 def banding(size: int, min_containment: float, miss_probability: float) -> Banding:
