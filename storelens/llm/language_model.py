@@ -4,6 +4,9 @@ One n-gram model is counted over the target documents and one over all documents
 and smoothing, and the background's counts are scaled to the size of the target, so they differ in nothing but their
 text. No n-gram is pruned. The counts are never gathered in one place: the corpus is encoded in blocks, and each
 block fetches the totals of its own n-grams.
+
+A model that has counted a document, or a copy of it, just recites it. Documents are therefore dealt to folds by their
+MinHash, and each is scored with the counts of all other folds.
 """
 
 import math
@@ -19,18 +22,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import is_true
-from storelens.joins import broadcast_if_few
-from storelens.llm.arrays import gather_up_to, offsets_of, owners, ranges, slices_within
+from storelens.llm.arrays import gather_up_to, mix, offsets_of, ranges, slices_within
 from storelens.llm.frames import checkpoint_and_release, prepare_session, valid_text
-from storelens.llm.totals import MESSAGES, read_replies, reply_to, requests_for
+from storelens.llm.totals import FOLD_BITS, FOLDS, MESSAGES, read_replies, reply_to, requests_for
 from storelens.llm.words import GROUP_BYTES, Words, as_written, text_groups
 from storelens.session import cut_lineage
 
-# An n-gram's key is its token ids side by side. No id is 0, so keys of different orders differ.
-_ID_BITS = 21
+# An n-gram's key is its token ids side by side, and then its fold. No id is 0, so keys of different orders differ.
+_ID_BITS = 20
 _BOUNDARY, _UNKNOWN = 1, 2
 _WORDS_COUNTED_AT_ONCE = 2_000_000
-_LOSSES = "doc_id long, is_target boolean, n_tokens long, target_losses array<double>, background_losses array<double>"
+_FOLD_SHINGLE_WORDS = 3
+_MEMBER = "doc_id long, is_target boolean, fold long, n_tokens long"
+_LOSSES = f"{_MEMBER}, target_losses array<double>, background_losses array<double>"
 
 
 def cross_entropy_difference(
@@ -46,25 +50,26 @@ def cross_entropy_difference(
     Tokens are the words between ASCII white space, as written, and an end mark. The vocabulary has the words that
     occur at least twice in the target and make up `min_word_share` of it, which bounds its size. All other words are
     one unknown token. An n-gram's probability is `(count + weight * p) / (context count + weight)`, where `p` is that
-    of the next lower order, and finally uniform. A document and its exact copies are left out of the counts that
-    score it, so that neither model can recite it; near copies are not, so remove those first. Both models use that
-    one of `prior_weights` with which the target's documents, left out in this way, are predicted best, or the first
-    of equally good ones. To aim at another corpus, add its rows to `docs`.
-
-    Returns one row per input row: `doc_id`, `n_tokens`, `target_loss` and `background_loss` in bits per token, and
-    their difference as `score`. Null and empty texts are just an end mark, and a null `is_target` is false. Without
-    any target both models are uniform and all scores are 0. Texts of any length count whole. Null ids pass through,
-    repeated rows each count and score alike, no rows give no rows, and other columns are ignored.
+    of the next lower order, and finally uniform. A document's own fold, one of eight, is left out of the counts that
+    score it. Exact copies always share a fold, and near copies with at least the probability of their Jaccard
+    similarity over three-word shingles. Both models use that one of `prior_weights` with which the target's documents,
+    held out in this way, are predicted best, or the first of equally good ones. To aim at another corpus, add its rows
+    to `docs`.
+
+    Returns one row per input row: `doc_id`, `n_tokens`, `target_loss` and `background_loss` in bits per token, their
+    difference as `score`, and the `fold`. Null and empty texts are just an end mark, and a null `is_target` is false.
+    Without a target in any other fold both models are uniform and the score is 0. Texts of any length count whole. Null
+    ids pass through, repeated rows each count and score alike, no rows give no rows, and other columns are ignored.
     """
-    if not (1 <= order <= 63 // _ID_BITS and min_word_share * ((1 << _ID_BITS) - _UNKNOWN - 1) >= 1):
-        raise ValueError("The order must be 1, 2 or 3, and min_word_share at least 5e-7.")
+    if not (1 <= order <= (63 - FOLD_BITS) // _ID_BITS and min_word_share * ((1 << _ID_BITS) - _UNKNOWN - 1) >= 1):
+        raise ValueError("The order must be 1, 2 or 3, and min_word_share at least 1e-6.")
     spark = docs.sparkSession
     prepare_session(spark)
     texts = docs.select(F.col("doc_id").cast("long"), valid_text(), is_true(is_target))
     texts = texts.toDF("doc_id", "text", "is_target")
     vocabulary = _vocabulary(texts.where("is_target").select("text"), min_word_share)
     known_words = spark.sparkContext.broadcast(vocabulary)
-    blocks = checkpoint_and_release(_encoded_blocks(_with_copies(texts), known_words, block_bytes))
+    blocks = checkpoint_and_release(_encoded_blocks(texts, known_words, block_bytes))
     senders = blocks.count()
     buckets, uniform = max(1, senders * max(1, order - 1)), 1 / (len(vocabulary) + 2)
 
@@ -88,7 +93,7 @@ def _with_best_weight(losses: DataFrame, weights: int) -> DataFrame:
     bits = [F.round(F.sum(F.col("n_tokens") * F.get("target_losses", place)), 3) for place in range(weights)]
     best = int(np.argmin([total or 0 for total in losses.where("is_target").agg(*bits).first()]))
     target, background = (F.get(f"{model}_losses", best).alias(f"{model}_loss") for model in ("target", "background"))
-    return losses.select("doc_id", "n_tokens", target, background, (target - background).alias("score"))
+    return losses.select("doc_id", "n_tokens", target, background, (target - background).alias("score"), "fold")
 
 
 def _vocabulary(target: DataFrame, min_share: float) -> np.ndarray:
@@ -106,13 +111,13 @@ def _vocabulary(target: DataFrame, min_share: float) -> np.ndarray:
     return known["word"].to_numpy().view(np.uint64)
 
 
-def _with_copies(texts: DataFrame) -> DataFrame:
-    """Add how many rows have the same text, the row itself included: `target_copies` and all `copies`."""
-    rows = texts.withColumn("digest", F.md5("text"))
-    groups = rows.groupBy("digest").agg(F.count_if("is_target").alias("target_copies"), F.count("*").alias("copies"))
-    rows = rows.join(broadcast_if_few(cut_lineage(groups.where(F.col("copies") > 1))), "digest", "left")
-    rows = rows.withColumn("target_copies", F.coalesce("target_copies", F.col("is_target").cast("long")))
-    return rows.fillna({"copies": 1}).drop("digest")
+def _folds(words: Words) -> np.ndarray:
+    """The fold of each text, from the least hash of its shingles. An end mark gives even an empty text one."""
+    hashes, lengths = np.insert(words.hashes, words.offsets[1:], 0), words.counts + 1
+    positions, shingles = ranges(0, lengths), np.zeros_like(hashes)
+    for back in range(_FOLD_SHINGLE_WORDS):
+        shingles = mix(shingles + np.where(positions >= back, np.roll(hashes, back), 0) + np.uint64(1))
+    return (mix(np.minimum.reduceat(shingles, offsets_of(lengths)[:-1])) % FOLDS).astype(np.int64)
 
 
 def _encoded_blocks(texts: DataFrame, vocabulary: Broadcast, block_bytes: int) -> DataFrame:
@@ -126,37 +131,37 @@ def _encoded_blocks(texts: DataFrame, vocabulary: Broadcast, block_bytes: int) -
             for rows in slices_within(pc.binary_length(batch["text"]).to_numpy() + 1, step)
         )
         for gathered in gather_up_to(groups, lambda group: group.nbytes, block_bytes):
-            ids, lengths = [], []
+            ids, folds, lengths = [], [], []
             for group in gathered:
                 words = Words(group["text"].to_pylist(), as_written())
                 ids.append(np.insert(known.get_indexer(words.hashes) + _UNKNOWN + 1, words.offsets[1:], _BOUNDARY))
+                folds.append(_folds(words))
                 lengths.append(words.counts + 1)
             planes = np.concatenate(ids).astype("<u4").view(np.uint8).reshape(-1, 4).tobytes("F")
             members = pa.concat_batches([group.drop_columns("text") for group in gathered])
+            members = members.append_column("fold", pa.array(np.concatenate(folds)))
             members = members.append_column("n_tokens", pa.array(np.concatenate(lengths))).to_struct_array()
             listed = pa.ListArray.from_arrays([0, len(members)], members)
             yield pa.record_batch({"members": listed, "ids": [zstandard.compress(planes, level=1)]})
 
-    member = "struct<doc_id: long, is_target: boolean, target_copies: long, copies: long, n_tokens: long>"
-    blocks = texts.mapInArrow(encode, f"members array<{member}>, ids binary")
+    blocks = texts.mapInArrow(encode, f"members array<struct<{_MEMBER}>>, ids binary")
     return blocks.withColumn("sender", F.monotonically_increasing_id())
 
 
 class _Block:
-    """The n-grams of one encoded block. Order 0 has a single n-gram, which counts all tokens."""
+    """The n-grams of one encoded block, by fold. Order 0 has a single n-gram, which counts all tokens."""
 
     def __init__(self, encoded: pa.Table | pa.RecordBatch, order: int):
-        self._doc_ids, self._is_target, *copies, lengths = encoded["members"][0].values.flatten()
-        self._copies, self._lengths = [counts.to_numpy() for counts in copies], lengths.to_numpy()
-        self._docs, self._offsets = owners(self._lengths), offsets_of(self._lengths)
-        self._in_target = self._is_target.to_numpy(zero_copy_only=False)[self._docs]
+        self._members = pa.Table.from_struct_array(encoded["members"][0].values)
+        is_target, folds, self._lengths = (self._members[name].to_numpy() for name in ("is_target", "fold", "n_tokens"))
+        self._offsets = offsets_of(self._lengths)
+        self._in_target, grams = np.repeat(is_target, self._lengths), np.repeat(folds, self._lengths)
         planes = np.frombuffer(zstandard.decompress(encoded["ids"][0].as_py()), np.uint8)
         ids = planes.reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
 
-        positions, grams = ranges(0, self._lengths), np.zeros_like(ids)
-        keys, self._numbers = [np.zeros(1, np.int64)], []
+        positions, keys, self._numbers = ranges(0, self._lengths), [np.arange(FOLDS)], [grams.astype(np.uint8)]
         for back in range(order):
-            grams |= np.where(positions >= back, np.roll(ids, back), _BOUNDARY) << (back * _ID_BITS)
+            grams |= np.where(positions >= back, np.roll(ids, back), _BOUNDARY) << (FOLD_BITS + back * _ID_BITS)
             numbers, distinct = pd.factorize(grams)
             self._numbers.append(numbers + sum(map(len, keys)))
             keys.append(distinct)
@@ -165,34 +170,26 @@ class _Block:
     def counts(self) -> np.ndarray:
         """How often each key occurs in the block's target documents, and in all of them."""
         counts = np.zeros((len(self.keys), 2), np.int64)
-        counts[0] = np.count_nonzero(self._in_target), len(self._in_target)
         for numbers in self._numbers:
             counts[:, 0] += np.bincount(numbers[self._in_target], minlength=len(counts))
             counts[:, 1] += np.bincount(numbers, minlength=len(counts))
         return counts
 
     def losses(self, totals: np.ndarray, uniform: float, prior_weights: Sequence[float]) -> pa.Table:
-        """Each document's losses under both models and every weight, given the corpus-wide `counts` of the keys."""
-        own_counts = []
-        for numbers in self._numbers:
-            within_doc = pd.factorize(self._docs << 32 | numbers)[0]
-            own_counts.append(np.bincount(within_doc).astype(np.int32)[within_doc])
-
-        columns = {"doc_id": self._doc_ids, "is_target": self._is_target, "n_tokens": self._lengths}
-        for name, counts, copies in zip(("target_losses", "background_losses"), totals.T, self._copies):
-            evidence = list(self._evidence(counts, own_counts, copies, scale=totals[0, 0] / max(1, counts[0])))
+        """Each document's losses under both models and every weight, given the keys' `counts` in all other folds."""
+        table = self._members
+        for name, counts in zip(("target_losses", "background_losses"), totals.T):
+            scale = totals[:FOLDS, 0] / np.maximum(1, counts[:FOLDS])
+            evidence = list(self._evidence(counts * scale.take(self.keys & (FOLDS - 1))))
             by_weight = np.column_stack([self._mean_losses(evidence, uniform, weight) for weight in prior_weights])
-            columns[name] = pa.array(by_weight.tolist(), pa.list_(pa.float64()))
-        return pa.table(columns)
-
-    def _evidence(
-        self, counts: np.ndarray, own_counts: Sequence[np.ndarray], copies: np.ndarray, scale: float
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each order, how often the other documents have every token's n-gram, and how often its context."""
-        times_counted = copies[self._docs]
-        context = scale * (counts[0] - self._lengths[self._docs] * times_counted)
-        for level, (numbers, own) in enumerate(zip(self._numbers, own_counts)):
-            seen = scale * (counts[numbers] - own * times_counted)
+            table = table.append_column(name, pa.array(by_weight.tolist(), pa.list_(pa.float64())))
+        return table
+
+    def _evidence(self, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each order, how often the other folds have every token's n-gram, and how often its context."""
+        context = counts.take(self._numbers[0])
+        for level, numbers in enumerate(self._numbers[1:]):
+            seen = counts.take(numbers)
             yield seen, context
             # A token's context is the n-gram that ends before it. Documents start as often as they end.
             starts = seen[self._offsets[1:] - 1] if level == 0 else context[self._offsets[:-1]]

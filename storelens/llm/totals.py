@@ -1,4 +1,4 @@
-"""Corpus-wide totals for the keys that each block of a corpus uses.
+"""Corpus-wide totals for the keys that each block of a corpus uses, each without the share of its own fold.
 
 It is an aggregate joined back to its input. But with a row per key and block, that join would move several times
 the corpus. Here a block sends each bucket one row with all its keys for that bucket, and gets one row of totals
@@ -19,12 +19,15 @@ from storelens.llm.arrays import mix, pack, run_starts, unpack
 # The schema of requests and of replies. A request's entries are keys with counts, a reply's just the totals.
 MESSAGES = "bucket long, sender long, entries binary"
 MAX_SENDERS_PER_TASK = 20_000
+# The lowest bits of a key are its fold. Keys that differ in nothing else count the same thing.
+FOLD_BITS = 3
+FOLDS = 1 << FOLD_BITS
 
 
 def _bucket_order(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The order in which distinct keys are sent, and their buckets in that order. Sorted keys compress better."""
     order = np.argsort(keys)
-    bucket = (mix(keys[order].view(np.uint64)) % buckets).astype(np.min_scalar_type(buckets))
+    bucket = (mix(keys[order].view(np.uint64) >> FOLD_BITS) % buckets).astype(np.min_scalar_type(buckets))
     by_bucket = np.argsort(bucket, kind="stable")
     return order[by_bucket], bucket[by_bucket].astype(np.int64)
 
@@ -45,8 +48,14 @@ def read_replies(replies: pa.Table, keys: np.ndarray, buckets: int) -> np.ndarra
     return totals
 
 
+def _in_other_folds(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each of some sorted, distinct keys, the summed counts of those that differ from it in the fold alone."""
+    firsts = run_starts(keys >> FOLD_BITS)
+    return np.repeat(np.add.reduceat(counts, firsts), np.diff(firsts, append=len(keys)), axis=0) - counts
+
+
 def reply_to(requests: DataFrame, senders: int, counters: int) -> DataFrame:
-    """Answer every request with the sums of its keys' counts over all senders. Each key has `counters` counts."""
+    """Answer every request with its keys' counts in the other folds of all senders. A key has `counters` counts."""
 
     def entries_of(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct keys with their sums, each entry's row among those, and the offsets of the messages."""
@@ -57,7 +66,10 @@ def reply_to(requests: DataFrame, senders: int, counters: int) -> DataFrame:
 
     def answer(messages: pa.Table, from_above: pa.Table | None = None) -> pa.Table:
         summed, rows, offsets = entries_of(messages)
-        totals = summed[:, 1:] if from_above is None else unpack(from_above["entries"], (np.int64, (counters,)))[0]
+        if from_above is None:
+            totals = _in_other_folds(summed[:, 0], summed[:, 1:])
+        else:
+            totals = unpack(from_above["entries"], (np.int64, (counters,)))[0]
         return messages.select(["bucket", "sender"]).append_column("entries", pack(totals.take(rows, axis=0), offsets))
 
     def pass_on(messages: pa.Table) -> pa.Table:

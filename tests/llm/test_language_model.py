@@ -14,7 +14,7 @@ from storelens.llm.language_model import cross_entropy_difference
 from tests.llm.corpus import ODD_TEXTS, as_dicts, by_id, documents, sample_texts, with_clashes, words
 
 
-def plain_losses(texts, is_target, order, min_share, prior):
+def plain_losses(texts, is_target, folds, order, min_share, prior):
     split = [re.findall(r"[^\x20\x09-\x0D]+", text or "") for text in texts]
     uses = Counter(word for listed, chosen in zip(split, is_target) if chosen for word in listed)
     known = {word for word, count in uses.items() if count >= max(2, min_share * uses.total())}
@@ -23,20 +23,24 @@ def plain_losses(texts, is_target, order, min_share, prior):
     events = [Counter(gram[cut:] for gram in listed for cut in range(order)) for listed in grams]
     contexts = [Counter(gram[cut:-1] for gram in listed for cut in range(order)) for listed in grams]
 
-    def losses(members):
+    def counted(members, held_out):
         all_events, all_contexts = Counter(), Counter()
-        for number in filter(members.__getitem__, range(len(texts))):
-            all_events.update(events[number])
-            all_contexts.update(contexts[number])
-        scale = sum(len(listed) for listed, chosen in zip(grams, is_target) if chosen) / all_contexts[()]
-        for number, listed in enumerate(grams):
-            bits = 0
-            copies = sum(member for text, member in zip(texts, members) if (text or "") == (texts[number] or ""))
+        for number, fold in enumerate(folds):
+            if members[number] and fold != held_out:
+                all_events.update(events[number])
+                all_contexts.update(contexts[number])
+        return all_events, all_contexts
+
+    def losses(members):
+        models = {fold: counted(members, fold) for fold in set(folds)}
+        target_sizes = {fold: counted(is_target, fold)[1][()] for fold in models}
+        for listed, fold in zip(grams, folds):
+            all_events, all_contexts = models[fold]
+            bits, scale = 0, target_sizes[fold] / all_contexts[()]
             for gram in listed:
                 probability = 1 / (len(known) + 2)
                 for part in (gram[cut:] for cut in reversed(range(order))):
-                    seen = all_events[part] - copies * events[number][part]
-                    context = all_contexts[part[:-1]] - copies * contexts[number][part[:-1]]
+                    seen, context = all_events[part], all_contexts[part[:-1]]
                     probability = (scale * seen + prior * probability) / (scale * context + prior)
                 bits -= math.log2(probability)
             yield bits / len(listed)
@@ -56,15 +60,26 @@ def test_losses_equal_those_of_plain_models(spark, monkeypatch, order, senders_p
     is_target = F.when(F.col("doc_id") % 3 == 0, True)
     found = by_id(cross_entropy_difference(docs, is_target, order, 0.003, prior_weights=(2, 100), block_bytes=4000))
     chosen = [number % 3 == 0 for number in range(len(texts))]
-    by_weight = [plain_losses(texts, chosen, order, 0.003, prior) for prior in (2, 100)]
+    folds = [found[number].pop("fold") for number in range(len(texts))]
+    assert len({(text or "", fold) for text, fold in zip(texts, folds)}) == len({text or "" for text in texts})
+    by_weight = [plain_losses(texts, chosen, folds, order, 0.003, prior) for prior in (2, 100)]
     expected = min(by_weight, key=lambda losses: sum(tokens * loss for tokens, loss, _ in losses[::3]))
     for number, (tokens, target, background) in enumerate(expected):
         assert list(found[number].values()) == pytest.approx([number, tokens, target, background, target - background])
 
 
+def test_near_copies_share_a_fold_and_different_texts_spread_evenly(spark):
+    originals = [words(200, number) for number in range(400)]
+    edited = [[*listed[:50], "changed", *listed[51:]] for listed in originals]
+    docs = documents(spark, enumerate(map(" ".join, originals + edited)))
+    folds = [row["fold"] for _, row in sorted(by_id(cross_entropy_difference(docs, F.lit(True))).items())]
+    assert sum(one == other for one, other in zip(folds[:400], folds[400:])) > 380
+    assert all(25 < folds[:400].count(fold) < 75 for fold in range(totals.FOLDS))
+
+
 def test_repeated_rows_and_null_ids_without_any_target(spark):
     rows = as_dicts(cross_entropy_difference(documents(spark, [(None, "a b"), (None, "a b")]), F.lit(False)))
-    assert [tuple(row.values()) for row in rows] == [(None, 3, 1.0, 1.0, 0.0)] * 2
+    assert [tuple(row.values()) for row in rows] == [(None, 3, 1.0, 1.0, 0.0, rows[0]["fold"])] * 2
 
 
 def test_no_rows(spark):
@@ -92,6 +107,5 @@ def test_good_documents_that_neither_model_has_seen_score_lower_than_bad_ones(la
     assert share_in_right_order(labelled[~labelled.has_near_copy]) > 0.9
 
 
-@pytest.mark.xfail(reason="The background model recites a document whose near copy it has counted.")
 def test_good_documents_of_the_sample_score_lower_than_bad_ones(labelled):
     assert share_in_right_order(labelled) > 0.9
