@@ -11,12 +11,14 @@ term, so that documents on one subject meet.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +66,7 @@ def pack_documents(
     shared = spark.sparkContext.broadcast((statistics, definition))
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        corpus, encoder = shared.value[0], encoder_for(shared.value[1])
+        corpus, encoder, seen = shared.value[0], encoder_for(shared.value[1]), Counter()
         for batch in batches:
             for rows in slices_within(pc.binary_length(batch["text"]).to_numpy(), _BYTES_ENCODED_AT_ONCE):
                 some = batch[rows]
@@ -73,12 +75,13 @@ def pack_documents(
                 ids = pack(ended, id_offsets + np.arange(len(id_offsets)))
                 weighted = (corpus.postings(group, max_frequency) for group in text_groups(some["text"]))
                 postings, counts = map(np.concatenate, zip(*weighted))
-                shard = _subjects(postings, counts, some["row_hash"].to_numpy(), corpus) % shards
+                salted = _salt_repeats(some["row_hash"].to_numpy(), seen, TaskContext.get().partitionId())
+                shard = _subjects(postings, counts, salted, corpus) % shards
                 added = {"shard": shard.astype(np.int64), "ids": ids, "postings": pack(postings, offsets_of(counts))}
                 yield pa.record_batch({"doc_id": some["doc_id"], "row_hash": some["row_hash"]} | added)
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Only repeats of one row can overfill a shard. It is then packed in parts.
+        # A shard that very long documents overfill is packed in parts.
         sequences = 0
         for gathered in gather_up_to(batches, lambda batch: batch.nbytes, 64 * shard_words):
             members = pa.Table.from_batches(gathered).sort_by([("doc_id", "ascending"), ("row_hash", "ascending")])
@@ -104,9 +107,21 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: i
     return joined.withColumn("ids", F.when(F.bit_count("n_tokens") == 1, F.col("ids")).otherwise(padded))
 
 
+def _salt_repeats(row_hashes: np.ndarray, seen: Counter, task: int) -> np.ndarray:
+    """Give each repeat of a row within a task a hash of its own, so that repeats spread as other copies do.
+
+    Equal rows can stand in for each other, so a retried task sends the same rows to the same shards in any order.
+    """
+    earlier = np.empty(len(row_hashes), np.uint64)
+    for place, row_hash in enumerate(row_hashes.tolist()):
+        earlier[place] = seen[row_hash]
+        seen[row_hash] += 1
+    return row_hashes.view(np.uint64) + np.where(earlier > 0, mix(earlier + np.uint64(task << 32)), 0)
+
+
 def _subjects(postings: np.ndarray, counts: np.ndarray, row_hashes: np.ndarray, corpus: CorpusStatistics) -> np.ndarray:
     """A hash that documents with the same weightiest term share. A common term is split into several subjects."""
-    subjects, has_terms = row_hashes.view(np.uint64).copy(), counts > 0
+    subjects, has_terms = row_hashes.copy(), counts > 0
     # Read as one number, a posting has its positive weight in the upper half, so the greatest is the weightiest.
     keyword = np.maximum.reduceat(postings.view("<u8"), offsets_of(counts)[:-1][has_terms]) & 0xFFFFFFFF
     splits = np.ceil(corpus.frequencies[keyword] / DOCUMENTS_PER_SUBJECT).astype(np.uint64)

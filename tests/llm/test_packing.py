@@ -93,6 +93,13 @@ def test_repeated_rows_and_null_ids_are_all_packed(spark):
     assert max(sequence_lengths(pieces)) == 1024
 
 
+def test_the_repeats_of_one_row_are_spread_over_all_shards(spark):
+    docs, shards = documents(spark, [(1, "a")] * 5_000), 10
+    pieces = as_dicts(pack_documents(docs, queries.standard_tokenizer_file(), shard_words=1000))
+    sizes = Counter(piece["sequence_id"] % shards for piece in pieces)
+    assert sizes.total() == 5_000 and len(sizes) == shards and max(sizes.values()) < 700
+
+
 def test_no_rows(spark):
     assert pack_documents(documents(spark, []), queries.standard_tokenizer_file()).count() == 0
 
