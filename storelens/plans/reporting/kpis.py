@@ -8,17 +8,14 @@ from storelens.plans.ingestion.loading import incoming_days, landed_daily_rows
 from storelens.sources.tables import read_table
 
 
-def _latest_weeks(metrics: DataFrame) -> DataFrame:
-    return kpis.weekly_kpis(metrics, coverage.report_windows(metrics))
-
-
 def weekly_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare revenue, funnel, ads and search of each store's latest fully covered week with the one before.
 
     Returns a `current` and a `previous` row for each store with an aligned window: eleven sums, each from its
     own feed, and eight ratios of them. A ratio with a zero divisor is null.
     """
-    return _latest_weeks(read_table(spark, input_dir, "stored_metrics"))
+    metrics = read_table(spark, input_dir, "stored_metrics")
+    return kpis.weekly_kpis(metrics, coverage.report_windows(metrics))
 
 
 def refreshed_weekly_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -27,8 +24,11 @@ def refreshed_weekly_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
     Landed days take the place of stored ones before the window is chosen. The columns are those of
     `weekly_kpis`.
     """
+    stored = read_table(spark, input_dir, "stored_metrics")
     incoming = incoming_days(landed_daily_rows(spark, input_dir))
-    return _latest_weeks(daily.merge_days(read_table(spark, input_dir, "stored_metrics"), incoming))
+    # Every landed day covers its date, so the windows are the same with or without the rows that it replaces.
+    windows = coverage.report_windows(stored.select(incoming.columns).union(incoming))
+    return kpis.weekly_kpis(daily.merge_days(stored, incoming), windows)
 
 
 def funnel_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
