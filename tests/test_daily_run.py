@@ -253,3 +253,15 @@ def test_the_daily_run_expires_raw_data_but_keeps_what_it_made_of_it(spark, agin
     output = Output(spark, output_dir)
     assert rows_of(output[layout.RESPONSE_BODIES].read(), "run_id") == [(run(12),)]
     assert rows_of(output[layout.DAILY_METRICS].read(), "metric_date") == [(july(10),), (july(11),)]
+
+
+def test_quarantined_bodies_expire_with_their_run(spark, aging, output_dir):
+    bodies = [(store_id, run(day), 10 * store_id + day, "torn") for store_id in (1, 2) for day in (11, 12)]
+    refused = spark.createDataFrame(bodies, "store_id long, run_id string, response_id long, body string")
+    tables = [Output(spark, output_dir)[spec] for spec in (layout.REFUSED_RESPONSES, layout.REFUSED_ORDER_PAGES)]
+    for table in tables:
+        table.replace(refused)
+    raw_archive_expiry(spark, aging, output_dir, TODAY)
+    for table in tables:
+        in_any_file = spark.read.parquet(table.path, recursiveFileLookup=True)
+        assert rows_of(in_any_file, "store_id", "run_id") == [(1, run(12)), (2, run(11)), (2, run(12))]
