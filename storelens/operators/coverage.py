@@ -5,12 +5,14 @@ reported on only for 14 consecutive dates that every feed covers. Windows and li
 hold at most one entry per store and date, so the calendar bounds them however many rows a store has.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from storelens.feeds import COVERING_STATUSES, FEED_NAMES, FEEDS, Feed
-from storelens.functions.columns import first_that_applies, list_or_empty
+from storelens.functions.columns import evaluate_once, first_that_applies, list_or_empty
 from storelens.session import cut_lineage
 
 WEEK_DAYS = 7
@@ -48,20 +50,41 @@ def common_dates(metrics: DataFrame) -> DataFrame:
     return days.where("is_common").drop("is_common")
 
 
+def windows_ending(ends: DataFrame) -> DataFrame:
+    """The bounds of both weeks for each store that has a `current_end`."""
+    return ends.where(F.isnotnull("current_end")).select(
+        "store_id",
+        F.date_sub("current_end", WEEK_DAYS - 1).alias("current_start"),
+        "current_end",
+        F.date_sub("current_end", WINDOW_DAYS - 1).alias("previous_start"),
+        F.date_sub("current_end", WEEK_DAYS).alias("previous_end"),
+    )
+
+
 def aligned_windows(metrics: DataFrame) -> DataFrame:
     """Each store's latest fully covered fortnight, however old. A store without one gets no row."""
     ends = common_dates(metrics).withColumn("is_end", ends_full_window()).where("is_end")
-    return (
-        ends.groupBy("store_id")
-        .agg(F.max("metric_date").alias("current_end"))
-        .select(
-            "store_id",
-            F.date_sub("current_end", WEEK_DAYS - 1).alias("current_start"),
-            "current_end",
-            F.date_sub("current_end", WINDOW_DAYS - 1).alias("previous_start"),
-            F.date_sub("current_end", WEEK_DAYS).alias("previous_end"),
-        )
-    )
+    return windows_ending(ends.groupBy("store_id").agg(F.max("metric_date").alias("current_end")))
+
+
+def store_calendars(metrics: DataFrame) -> DataFrame:
+    """All that a report needs to know of a store's dates, from one aggregate.
+
+    `source_coverage` has each feed's covered dates, or null for a feed without any row. `current_end` is the last date
+    of the aligned window, or null without one.
+    """
+
+    def dates_of(feed: Feed) -> Column:
+        covered = F.when((F.col("feed") == feed.name) & F.col("status").isin(COVERING_STATUSES), F.col("metric_date"))
+        return F.when(has_feed(feed), F.sort_array(F.collect_set(covered))).alias(feed.name)
+
+    def ends_window(day: Column, place: Column) -> Column:
+        return F.datediff(day, F.get("common", place - (WINDOW_DAYS - 1))) == WINDOW_DAYS - 1
+
+    calendars = metrics.groupBy("store_id").agg(F.struct(*map(dates_of, FEEDS)).alias("source_coverage"))
+    common = F.sort_array(reduce(F.array_intersect, [F.col("source_coverage")[name] for name in FEED_NAMES]))
+    calendars = evaluate_once(calendars, "common", common)
+    return calendars.withColumn("current_end", F.array_max(F.filter("common", ends_window))).drop("common")
 
 
 def report_windows(metrics: DataFrame) -> DataFrame:
@@ -114,9 +137,11 @@ def _missing_dates() -> Column:
     return list_or_empty(F.array_except(needed, list_or_empty("covered_dates")))
 
 
-def coverage_gaps(metrics: DataFrame, stores: DataFrame, windows: DataFrame) -> DataFrame:
+def coverage_gaps(calendars: DataFrame, stores: DataFrame) -> DataFrame:
     """For each store without a window, the reason, and the dates that each feed would have to supply."""
-    unreported = _dates_by_feed(metrics, stores.join(windows, "store_id", "left_anti"))
+    feeds = [F.struct(F.lit(name), F.col("source_coverage")[name].alias("dates")) for name in FEED_NAMES]
+    unreported = stores.select("store_id").join(calendars, "store_id", "left").where(F.isnull("current_end"))
+    unreported = unreported.select("store_id", F.inline(F.array(*feeds)).alias("feed", "covered_dates"))
     store, dates = Window.partitionBy("store_id"), list_or_empty("covered_dates")
     reason = first_that_applies(
         {

@@ -57,7 +57,7 @@ def coverage_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     `no_14_day_run`.
     """
     metrics, stores = read_tables(spark, input_dir, "stored_metrics", "stores")
-    return coverage.coverage_gaps(metrics, stores, coverage.aligned_windows(metrics))
+    return coverage.coverage_gaps(coverage.store_calendars(metrics), stores)
 
 
 def report_freshness(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storelens.operators import alerts, coverage, rendering, reports
 from storelens.operators.narrative import LanguageModel
 from storelens.plans.reporting.publishing import configured_model, write_narratives, write_weekly_reports
-from storelens.session import run_together
+from storelens.session import cut_lineage, run_together
 from storelens.sinks import layout
 from storelens.sinks.documents import write_files
 from storelens.sinks.layout import Output
@@ -18,7 +18,7 @@ from storelens.wording import ENGLISH, Language
 
 def _weekly_documents(spark: SparkSession, input_dir: str, language: Language) -> DataFrame:
     metrics, facts = read_tables(spark, input_dir, "stored_metrics", "stored_facts")
-    return reports.weekly_documents(metrics, facts, coverage.report_windows(metrics), language)
+    return reports.weekly_documents(metrics, facts, cut_lineage(coverage.store_calendars(metrics)), language)
 
 
 def weekly_report(
@@ -29,8 +29,8 @@ def weekly_report(
     A store without 14 fully covered dates gets a list of its gaps instead of a partial report.
     """
     stores, metrics, facts = read_tables(spark, input_dir, "stores", "stored_metrics", "stored_facts")
-    output, windows = Output(spark, output_dir), coverage.report_windows(metrics)
-    return reports.headlines(write_weekly_reports(output, stores, metrics, facts, windows, language))
+    output, calendars = Output(spark, output_dir), cut_lineage(coverage.store_calendars(metrics))
+    return reports.headlines(write_weekly_reports(output, stores, metrics, facts, calendars, language))
 
 
 def daily_alert_report(

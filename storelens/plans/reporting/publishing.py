@@ -23,13 +23,13 @@ def configured_model(spark: SparkSession) -> LanguageModel | None:
 
 
 def write_weekly_reports(
-    output: Output, stores: DataFrame, metrics: DataFrame, facts: DataFrame, windows: DataFrame, language: Language
+    output: Output, stores: DataFrame, metrics: DataFrame, facts: DataFrame, calendars: DataFrame, language: Language
 ) -> DataFrame:
     """Write the report of each store with a window and the gaps of the others; return the reports as read back."""
     _, documents = run_together(
         output.spark,
-        lambda: output[layout.COVERAGE_GAPS].overwrite(coverage.coverage_gaps(metrics, stores, windows)),
-        lambda: output[layout.WEEKLY_REPORTS].replace(reports.weekly_documents(metrics, facts, windows, language)),
+        lambda: output[layout.COVERAGE_GAPS].overwrite(coverage.coverage_gaps(calendars, stores)),
+        lambda: output[layout.WEEKLY_REPORTS].replace(reports.weekly_documents(metrics, facts, calendars, language)),
     )
     return documents
 

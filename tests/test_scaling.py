@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from storelens import joins, session
 from storelens.jobs import JOBS
+from storelens.operators import coverage
 from storelens.ranking import number_within_groups
+from storelens.sources.tables import read_table
 from tests.comparing import assert_matches_statement, rows_of
 
 
@@ -49,6 +51,15 @@ def test_bulky_columns_are_read_only_when_needed(plan_of, job, bulky_column):
     assert bulky_column not in plan_of(job)
 
 
+def test_one_shuffle_yields_a_reports_windows_and_coverage(spark, sample_tables, capsys):
+    metrics = read_table(spark, sample_tables, "stored_metrics")
+    calendars = coverage.store_calendars(metrics)
+    calendars.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == plan.count("Exchange") == 1 and "metrics_json" not in plan
+    assert rows_of(coverage.windows_ending(calendars)) == rows_of(coverage.aligned_windows(metrics))
+
+
 def test_bodies_are_parsed_once_and_in_the_jvm(plan_of):
     plan = plan_of("behavior_facts")
     assert plan.count("parseJson") == 1 and "Python" not in plan
