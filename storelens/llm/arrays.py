@@ -76,3 +76,32 @@ def unpack(column: pa.Array | pa.ChunkedArray, kind: np.typing.DTypeLike) -> tup
     offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
     values = np.frombuffer(memoryview(content or b"")[offsets[0] : offsets[-1]], kind)
     return values, (offsets - offsets[0]) // kind.itemsize
+
+
+def pack_varints(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Like `pack` for non-negative integers, at seven bits a byte. All bytes of a number but its last exceed 127."""
+    widths, longer = np.ones(len(values), np.uint8), np.flatnonzero(values > 127)
+    digits, rest = [], values.take(longer) >> 7
+    while len(longer):
+        digits.append((longer, rest.astype(np.uint8) | 128))
+        widths[longer] = 1 + len(digits)
+        goes_on = np.flatnonzero(rest > 127)
+        longer, rest = longer.take(goes_on), rest.take(goes_on) >> 7
+    bounds = offsets_of(widths)
+    content, lasts = np.empty(bounds[-1], np.uint8), bounds[1:] - 1
+    content[lasts] = values.astype(np.uint8) & 127
+    for back, (longer, digit) in enumerate(digits, 1):
+        content[lasts.take(longer) - back] = digit
+    return pack(content, bounds[offsets])
+
+
+def unpack_varints(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of `pack_varints`."""
+    content, offsets = unpack(column, np.uint8)
+    lasts = np.flatnonzero(content < 128)
+    values, longer, back = content.take(lasts).astype(np.int64), np.flatnonzero(content.take(lasts - 1) > 127), 1
+    while len(longer):
+        places = lasts.take(longer) - back
+        values[longer] |= (content.take(places) & 127).astype(np.int64) << (7 * back)
+        longer, back = longer[content.take(places - 1) > 127], back + 1
+    return values, np.searchsorted(lasts, offsets)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.arrays import mix, pack, run_starts, unpack
+from storelens.llm.arrays import mix, pack_varints, run_starts, unpack_varints
 
 # The schema of requests and of replies. A request's entries are keys with counts, a reply's just the totals.
 MESSAGES = "bucket long, sender long, entries binary"
@@ -24,8 +24,30 @@ FOLD_BITS = 3
 FOLDS = 1 << FOLD_BITS
 
 
+def _pack_rows(rows: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pack_varints(rows.ravel(), offsets * rows.shape[1])
+
+
+def _pack_requests(entries: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Pack rows of a key and its counts. The keys of a message ascend, so only their differences are sent."""
+    gaps = entries.copy()
+    gaps[1:, 0] -= entries[:-1, 0]
+    gaps[offsets[:-1]] = entries[offsets[:-1]]
+    return _pack_rows(gaps, offsets)
+
+
+def _unpack_requests(column: pa.ChunkedArray, counters: int) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of `_pack_requests`."""
+    values, offsets = unpack_varints(column)
+    entries, offsets = values.reshape(-1, 1 + counters), offsets // (1 + counters)
+    last_keys = np.add.reduceat(entries[:, 0], offsets[:-1])
+    entries[offsets[1:-1], 0] -= last_keys[:-1]
+    entries[:, 0] = np.cumsum(entries[:, 0])
+    return entries, offsets
+
+
 def _bucket_order(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which distinct keys are sent, and their buckets in that order. Sorted keys compress better."""
+    """The order in which distinct keys are sent, ascending within each bucket, and their buckets in that order."""
     order = np.argsort(keys)
     bucket = (mix(keys[order].view(np.uint64) >> FOLD_BITS) % buckets).astype(np.min_scalar_type(buckets))
     by_bucket = np.argsort(bucket, kind="stable")
@@ -36,13 +58,13 @@ def requests_for(sender: int, keys: np.ndarray, counts: np.ndarray, buckets: int
     """The requests of a block that has a row of `counts` for each of its distinct `keys`."""
     order, bucket = _bucket_order(keys, buckets)
     firsts = run_starts(bucket)
-    entries = pack(np.column_stack([keys, counts]).take(order, axis=0), np.append(firsts, len(keys)))
+    entries = _pack_requests(np.column_stack([keys, counts]).take(order, axis=0), np.append(firsts, len(keys)))
     return pa.record_batch({"bucket": bucket[firsts], "sender": np.full(len(firsts), sender), "entries": entries})
 
 
 def read_replies(replies: pa.Table, keys: np.ndarray, buckets: int) -> np.ndarray:
     """The totals of the keys that a block asked for, in the order of `keys`."""
-    received = unpack(replies.sort_by("bucket")["entries"], np.int64)[0].reshape(len(keys), -1)
+    received = unpack_varints(replies.sort_by("bucket")["entries"])[0].reshape(len(keys), -1)
     totals = np.empty_like(received)
     totals[_bucket_order(keys, buckets)[0]] = received
     return totals
@@ -59,7 +81,7 @@ def reply_to(requests: DataFrame, senders: int, counters: int) -> DataFrame:
 
     def entries_of(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct keys with their sums, each entry's row among those, and the offsets of the messages."""
-        entries, offsets = unpack(messages["entries"], (np.int64, 1 + counters))
+        entries, offsets = _unpack_requests(messages["entries"], counters)
         rows, keys = pd.factorize(entries[:, 0], sort=True)
         sums = [np.bincount(rows, counts).astype(np.int64) for counts in entries.T[1:]]
         return np.column_stack([keys, *sums]), rows, offsets
@@ -69,13 +91,14 @@ def reply_to(requests: DataFrame, senders: int, counters: int) -> DataFrame:
         if from_above is None:
             totals = _in_other_folds(summed[:, 0], summed[:, 1:])
         else:
-            totals = unpack(from_above["entries"], (np.int64, (counters,)))[0]
-        return messages.select(["bucket", "sender"]).append_column("entries", pack(totals.take(rows, axis=0), offsets))
+            totals = unpack_varints(from_above["entries"])[0].reshape(-1, counters)
+        entries = _pack_rows(totals.take(rows, axis=0), offsets)
+        return messages.select(["bucket", "sender"]).append_column("entries", entries)
 
     def pass_on(messages: pa.Table) -> pa.Table:
         summed = entries_of(messages)[0]
         address = {"bucket": messages["bucket"][:1], "sender": messages["intermediary"][:1]}
-        return pa.table(address | {"entries": pack(summed, [0, len(summed)])})
+        return pa.table(address | {"entries": _pack_requests(summed, np.array([0, len(summed)]))})
 
     if senders <= MAX_SENDERS_PER_TASK:
         return requests.groupBy("bucket").applyInArrow(lambda messages: answer(messages), MESSAGES)
