@@ -4,12 +4,13 @@ A window per item length and position would cost dozens of fingerprints per word
 size classes. A class's window is a little shorter than its shortest item, and every such window of an item is
 indexed. Documents can then be read in strides, and a copied item still contains one whole window.
 
-The benchmark goes to the documents in blocks of bounded size, so the corpus is never shuffled.
+The benchmark goes to the documents in blocks of bounded size. Nothing but the leaks is stored between blocks.
 """
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,10 +19,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import evaluate_once
+from storelens.functions.columns import evaluate_once, union_all
 from storelens.joins import join_totals
 from storelens.llm.arrays import gather_up_to, mix, owners, ranges
-from storelens.llm.frames import hand_back, prepare_session, set_aside, valid_text
+from storelens.llm.frames import hand_back, join_findings, prepare_session, row_key, set_aside, valid_text
 from storelens.llm.simhash import BitCounts, HammingIndex
 from storelens.llm.words import Words, folded, text_groups
 from storelens.session import cut_lineage
@@ -57,8 +58,7 @@ def mark_contamination(
     within `radius` bits of an item's window is a candidate. Its similarity is the weighted share of the item's
     shingles that the best window of exactly the item's length holds there. A shingle weighs less the more items have
     it, so a shared instruction alone makes no leak. An unchanged copy is always found. Items without a whole shingle
-    are ignored. A block of about `block_chars` of items is broadcast at a time, and further blocks each read a
-    checkpoint of the documents.
+    are ignored. A block of about `block_chars` of items is broadcast at a time, and each block reads the documents.
 
     Every row is returned with `contaminated` and `leaks`, a sorted list of `item_id`, `start`, `end` (code points,
     exclusive) and `similarity`; of equally good windows the first is given. Null and empty texts are clean, as is
@@ -66,14 +66,29 @@ def mark_contamination(
     null ids and repeated rows pass through, and no rows give no rows. Columns named like a result are replaced.
     """
     prepare_session(docs.sparkSession)
-    rows = set_aside(docs, text=valid_text(), leaks=F.array().cast(_LEAKS))
+    rows = set_aside(docs, key=row_key(), text=valid_text())
+    search = partial(_leaks, min_similarity=min_similarity, shingle_words=shingle_words, radius=radius)
     items = (_Item(*row) for row in _weighted_items(benchmark, shingle_words).toLocalIterator())
-    for number, block in enumerate(gather_up_to(items, lambda item: len(item.text), block_chars)):
-        found = _leaks(docs.sparkSession.sparkContext.broadcast(block), min_similarity, shingle_words, radius)
-        rows = evaluate_once(cut_lineage(rows) if number else rows, "leaks", F.concat("leaks", found))
+    blocks = gather_up_to(items, lambda item: len(item.text), block_chars)
+    # The first block, usually the only one, is searched in the pass that returns the rows.
+    first = next(blocks, None)
+    leaks = search(docs.sparkSession.sparkContext.broadcast(first)) if first else F.array().cast(_LEAKS)
+    if further := [_stored_leaks(rows, block, search) for block in blocks]:
+        rows, leaks = join_findings(rows, union_all(further), "key", "stored"), F.concat(leaks, "stored")
+    rows = evaluate_once(rows, "leaks", leaks)
     return hand_back(rows, docs, contaminated=F.size("leaks") > 0, leaks=F.sort_array("leaks"))
 
 
+def _stored_leaks(rows: DataFrame, block: Sequence[_Item], search: Callable[[Broadcast], Column]) -> DataFrame:
+    """Checkpoint one row per leak of a block's items, after which no machine needs the block any more."""
+    shared = rows.sparkSession.sparkContext.broadcast(block)
+    searched = evaluate_once(rows, "leaks", search(shared))
+    try:
+        return cut_lineage(searched.select("key", F.explode("leaks").alias("stored")))
+    finally:
+        shared.destroy()
+
+
 def _shingles(text: str, words: Words, first: int, end: int, width: int) -> list[str]:
     """The shingles of some of the words of a single text."""
     places = zip(words.starts[first:end].tolist(), words.lengths[first:end].tolist())

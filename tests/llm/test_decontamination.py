@@ -8,9 +8,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from storelens.llm import queries
+from storelens.llm import decontamination, frames, queries
 from storelens.llm.decontamination import mark_contamination
 from storelens.llm.simhash import BitCounts, HammingIndex
+from storelens.session import cut_lineage
 from tests.llm.corpus import ODD_TEXTS, as_dicts, by_id, documents, prose, sample_texts, with_clashes, words
 
 
@@ -103,6 +104,25 @@ def test_odd_rows_against_odd_items_in_several_blocks(spark):
         assert (row["contaminated"], row["item_id"]) == (bool(row["leaks"]), "given")
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_further_blocks_store_their_leaks_and_no_document(spark, monkeypatch, broadcast_limit):
+    stored_types = []
+
+    def recording(rows):
+        stored_types.append(rows.schema.simpleString())
+        return cut_lineage(rows)
+
+    monkeypatch.setattr(decontamination, "cut_lineage", recording)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", broadcast_limit)
+    items = {number: prose(25, number) for number in range(3)}
+    texts = {1: " ".join(items.values()), 2: f"{prose(40, 'own')} {items[1]}", 3: prose(40, "clean")}
+    benchmark = documents(spark, items.items(), "item_id")
+    marked = mark_contamination(documents(spark, texts.items()), benchmark, block_chars=10)
+    assert similarities(marked) == brute_force(texts, items)
+    _, *after_the_items = stored_types
+    assert len(after_the_items) == 2 and not any("string" in listed for listed in after_the_items)
+
+
 def test_no_rows_and_no_items(spark):
     some, none = [(1, prose(20, 1))], []
     assert mark_contamination(documents(spark, none), documents(spark, some, "item_id")).count() == 0
