@@ -5,6 +5,9 @@
    at the splitters, and sends the pieces front-coded.
 3. The pieces of each range are merged with LCP loser trees, and the LCPs show which windows repeat.
 
+Equal suffixes of different texts with one id are no copies of each other, so step 2 cannot settle them. One proxy is
+merged in place of many, and a join hands its result to the rest.
+
 A corpus that needs more buckets than there may be ranges is merged twice, so that pieces never become tiny:
 each range is first merged in several parts, which then exchange their suffixes by a hash of the seed.
 """
@@ -19,20 +22,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import evaluate_once, text_or_empty
+from storelens.joins import never_broadcast
 from storelens.llm.arrays import gather_up_to, pack, run_starts, unpack
-from storelens.llm.frames import hand_back, join_findings, prepare_session, set_aside
-from storelens.llm.suffixes import MAX_WINDOW_BYTES, SEED_BYTES, SPAN, Suffixes, join_spans, row_hashes
+from storelens.llm.frames import checkpoint_and_release, hand_back, join_findings, prepare_session, set_aside
+from storelens.llm.suffixes import FOLLOWER, MAX_WINDOW_BYTES, SEED_BYTES, SPAN, Suffixes, join_spans, row_hashes
 from storelens.session import cut_lineage
 
 MAX_RANGES = 8192
 # At most this many seeds are split up, the most varied first. Results are exact whichever seeds are.
 MAX_HOT_SEEDS = 2_000_000
+# Where ids repeat, a run sends at most this many suffixes with one key.
+MAX_TIES = 8
 _SAMPLES_PER_BUCKET = 256
 _SAMPLES_PER_SPLITTER = 64
 _NO_ID = (1 << 63) - 1
 
-_PIECES = "range int, part int, headers binary, tails binary, spans binary"
-_SPANS = "doc long, variant long, start int, end int"
+_PIECES = "range int, part int, headers binary, tails binary, spans binary, followers binary"
+# A row is either a span or a follower, and the columns of the other kind are null.
+_FOUND = "doc long, variant long, start int, end int, proxy long, shift int"
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_suffixes: int = 400_000) -> DataFrame:
@@ -57,7 +64,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_suffixes: int =
     rows = set_aside(docs, key=F.struct(doc.alias("doc"), variant.alias("variant")), content=content)
 
     texts = rows.select("key.*", "content").where(F.length("content") >= min_bytes)
-    spans = _repeated_spans(texts, _plan_sort(texts, total_bytes or 0, min_bytes, bucket_suffixes))
+    spans = _repeated_spans(texts, _plan_sort(texts, total_bytes or 0, min_bytes, bucket_suffixes, ids_repeat))
     spans = spans.select(F.struct("doc", "variant").alias("key"), F.struct("start", "end").alias("spans"))
     rows = evaluate_once(join_findings(rows, spans, "key", "spans"), "cut", _cut_out("content", "spans"))
     return hand_back(
@@ -78,6 +85,7 @@ class _SuffixSort:
     splitters: np.ndarray
     parts: int
     hot_seeds: np.ndarray
+    ids_repeat: bool
 
     def sort_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn texts into front-coded pieces of sorted runs."""
@@ -106,19 +114,20 @@ class _SuffixSort:
 
     def deal_within_range(self, pieces: pa.Table) -> pa.Table:
         """Merge some of a range's pieces, and cut the result so that equal windows go to the same part."""
-        run, _, spans = self._merge(pieces)
+        run, _, spans, followers = self._merge(pieces)
         hashes = np.where(self._is_hot(run), row_hashes(run.keys), row_hashes(run.keys[:, :SEED_BYTES]))
         parts = (hashes % self.parts).astype(np.int32)
         order = np.argsort(parts, kind="stable")
         run, firsts = run[order], run_starts(parts[order])
         ranges = np.full(len(firsts), pieces["range"][0].as_py())
-        return pa.Table.from_batches([_as_pieces(run, run.lcps(), firsts, ranges, parts[order][firsts], spans)])
+        return pa.table(_as_pieces(run, run.lcps(), firsts, ranges, parts[order][firsts], spans, followers))
 
     def find_repeats(self, pieces: pa.Table) -> pa.Table:
         """Merge the pieces of a bucket into its stretch of the suffix array, and read the repeats off it."""
-        run, lcps, spans = self._merge(pieces)
+        run, lcps, spans, followers = self._merge(pieces)
         spans = join_spans(np.concatenate([spans, run.repeated_spans(lcps)]))
-        return pa.table({name: spans[name] for name in SPAN.names})
+        tables = [pa.table({name: found[name] for name in found.dtype.names}) for found in (spans, followers)]
+        return pa.concat_tables(tables, promote_options="default")
 
     def _is_hot(self, run: Suffixes) -> np.ndarray:
         return _is_among(run.keys[:, :SEED_BYTES], self.hot_seeds)
@@ -127,16 +136,20 @@ class _SuffixSort:
         return min(len(suffixes), math.ceil(len(suffixes) * (self.window - SEED_BYTES + 1) / self.run_suffixes))
 
     def _to_ranges(self, run: Suffixes, lcps: np.ndarray, *spans: np.ndarray) -> pa.RecordBatch:
+        followers = np.empty(0, FOLLOWER)
+        if self.ids_repeat:
+            run, lcps, followers = run.with_proxies(lcps, MAX_TIES)
         cuts = np.concatenate([[0], np.searchsorted(_as_strings(run.keys), self.splitters), [len(run)]])
         ranges = np.flatnonzero(np.diff(cuts))
         # Any part will do for the first merge, as long as the pieces spread evenly.
         parts = row_hashes(run.origins[cuts[ranges]].view(np.uint8).reshape(len(ranges), -1)) % self.parts
-        return _as_pieces(run, lcps, cuts[ranges], ranges, parts, np.concatenate(spans))
+        return _as_pieces(run, lcps, cuts[ranges], ranges, parts, np.concatenate(spans), followers)
 
-    def _merge(self, pieces: pa.Table) -> tuple[Suffixes, np.ndarray, np.ndarray]:
+    def _merge(self, pieces: pa.Table) -> tuple[Suffixes, np.ndarray, np.ndarray, np.ndarray]:
         run, lcps = Suffixes.merged(pieces["headers"].to_pylist(), pieces["tails"].to_pylist(), self.window)
         run, lcps, spans = run.without_copies(lcps)
-        return run, lcps, np.concatenate([spans, unpack(pieces["spans"], SPAN)[0]])
+        spans = np.concatenate([spans, unpack(pieces["spans"], SPAN)[0]])
+        return run, lcps, spans, unpack(pieces["followers"], FOLLOWER)[0]
 
 
 def _as_strings(rows: np.ndarray) -> np.ndarray:
@@ -149,14 +162,22 @@ def _is_among(seeds: np.ndarray, sorted_seeds: np.ndarray) -> np.ndarray:
 
 
 def _as_pieces(
-    run: Suffixes, lcps: np.ndarray, firsts: np.ndarray, ranges: np.ndarray, parts: np.ndarray, spans: np.ndarray
+    run: Suffixes,
+    lcps: np.ndarray,
+    firsts: np.ndarray,
+    ranges: np.ndarray,
+    parts: np.ndarray,
+    spans: np.ndarray,
+    followers: np.ndarray,
 ) -> pa.RecordBatch:
-    """One row per piece of a run. The spans that are already settled ride along, an equal share in each row."""
+    """One row per piece of a run. The settled spans and the followers ride along, an equal share in each row."""
+
+    def in_shares(riders: np.ndarray) -> pa.Array:
+        return pack(riders, np.arange(len(firsts) + 1) * len(riders) // len(firsts))
+
     headers, tails = run.front_coded(lcps, np.append(firsts, len(run)))
-    spans = join_spans(spans)
-    shares = pack(spans, np.arange(len(firsts) + 1) * len(spans) // len(firsts))
-    address = {"range": ranges.astype(np.int32), "part": parts.astype(np.int32)}
-    return pa.record_batch(address | {"headers": headers, "tails": tails, "spans": shares})
+    pieces = {"range": ranges.astype(np.int32), "part": parts.astype(np.int32), "headers": headers, "tails": tails}
+    return pa.record_batch(pieces | {"spans": in_shares(join_spans(spans)), "followers": in_shares(followers)})
 
 
 def _sample_keys(texts: DataFrame, window: int, step: int) -> DataFrame:
@@ -174,7 +195,9 @@ def _sample_keys(texts: DataFrame, window: int, step: int) -> DataFrame:
     return texts.select(F.explode(windows).alias("window")).distinct().select(sort_key("window").alias("key"))
 
 
-def _plan_sort(texts: DataFrame, total_bytes: int, window: int, bucket_suffixes: int) -> _SuffixSort:
+def _plan_sort(
+    texts: DataFrame, total_bytes: int, window: int, bucket_suffixes: int, ids_repeat: bool = False
+) -> _SuffixSort:
     """Choose the splitters and the hot seeds. Both lists have a fixed greatest length."""
     windows_per_suffix = (window - SEED_BYTES + 2) / 2
     buckets = math.ceil(total_bytes / windows_per_suffix / bucket_suffixes)
@@ -198,7 +221,7 @@ def _plan_sort(texts: DataFrame, total_bytes: int, window: int, bucket_suffixes:
     weights = np.where(is_hot, windows_per_suffix, 1.0)[order]
     cuts = run_starts((np.cumsum(weights) - weights) * ranges // max(1.0, weights.sum()))[1:]
     splitters = np.unique(_as_strings(keys)[order[cuts]])
-    return _SuffixSort(window, bucket_suffixes, splitters, max(1, math.ceil(buckets / ranges)), hot_seeds)
+    return _SuffixSort(window, bucket_suffixes, splitters, max(1, math.ceil(buckets / ranges)), hot_seeds, ids_repeat)
 
 
 def _repeated_spans(texts: DataFrame, plan: _SuffixSort) -> DataFrame:
@@ -207,7 +230,17 @@ def _repeated_spans(texts: DataFrame, plan: _SuffixSort) -> DataFrame:
     if plan.parts > 1:
         dealt = buckets.applyInArrow(lambda pieces: shared.value.deal_within_range(pieces), _PIECES)
         buckets = dealt.groupBy("range", "part")
-    return buckets.applyInArrow(lambda pieces: shared.value.find_repeats(pieces), _SPANS)
+    found = buckets.applyInArrow(lambda pieces: shared.value.find_repeats(pieces), _FOUND)
+    return _with_followers(checkpoint_and_release(found)) if plan.ids_repeat else found.select(*SPAN.names)
+
+
+def _with_followers(found: DataFrame) -> DataFrame:
+    """The spans that were found, and those that followers take over. Adaptive execution splits a crowded proxy."""
+    spans = found.where(F.isnull("proxy")).select(*SPAN.names)
+    followers = found.where(F.isnotnull("proxy")).select(*FOLLOWER.names)
+    joined = followers.join(never_broadcast(spans.withColumnRenamed("variant", "proxy")), ["doc", "proxy"])
+    moved = joined.withColumns({edge: F.col(edge) + F.col("shift") for edge in ("start", "end")})
+    return spans.union(moved.select(*SPAN.names))
 
 
 def _cut_out(content: str, sorted_spans: str) -> Column:

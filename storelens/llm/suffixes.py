@@ -27,6 +27,8 @@ MAX_WINDOW_BYTES = 128
 # Where a suffix starts, and a stretch of a text. `variant` tells different texts of one `doc` apart.
 ORIGIN = np.dtype([("doc", "<i8"), ("variant", "<i8"), ("position", "<i4")])
 SPAN = np.dtype([("doc", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("end", "<i4")])
+# A place that loses whatever the variant `proxy` of its `doc` loses, moved by `shift`.
+FOLLOWER = np.dtype([("doc", "<i8"), ("variant", "<i8"), ("proxy", "<i8"), ("shift", "<i4")])
 
 _WINDOWS_AT_ONCE = 1 << 16
 _POSITION_MASK = np.uint64(0xFFFFFFFF)
@@ -165,6 +167,25 @@ class Suffixes:
         kept_lcps[run_starts(group[kept])] = lcps[is_first]
         return self[kept], kept_lcps, copies.spans(copies.before, copies.after)
 
+    def with_proxies(self, lcps: np.ndarray, max_ties: int) -> tuple[Self, np.ndarray, np.ndarray]:
+        """Of sorted suffixes without copies, replace more than `max_ties` with one key by a single proxy.
+
+        They have the same `doc`, and so the same fate. The proxy lies in a text of its own, whose variant is a hash of
+        the key, so all tasks make the same one. Returns the suffixes, their LCPs, and the replaced ones as followers.
+        """
+        firsts = np.flatnonzero(lcps < self.keys.shape[1])
+        sizes = np.diff(firsts, append=len(self))
+        firsts, sizes = firsts[sizes > max_ties], sizes[sizes > max_ties]
+        tied, proxies = ranges(firsts, sizes), row_hashes(self.keys[firsts]).view(np.int64)
+
+        followers, replaced = np.empty(len(tied), FOLLOWER), self.origins[tied]
+        followers["doc"], followers["variant"] = replaced["doc"], replaced["variant"]
+        followers["proxy"], followers["shift"] = np.repeat(proxies, sizes), replaced["position"] - self.window
+        origins = self.origins.copy()
+        origins["variant"][firsts], origins["position"][firsts] = proxies, self.window
+        kept = np.delete(np.arange(len(self)), ranges(firsts + 1, sizes - 1))
+        return Suffixes(self.window, self.keys, origins)[kept], lcps[kept], followers
+
     def repeated_spans(self, lcps: np.ndarray) -> np.ndarray:
         """The stretches that are covered by windows of these sorted suffixes which a smaller document has too.
 

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +63,28 @@ def test_a_phrase_in_every_document_is_split_over_buckets_and_merged_twice(spark
     assert_exact(spark, rows, bucket_suffixes=500)
 
 
+@pytest.mark.parametrize("max_ranges", [2, 100])
+def test_many_texts_with_one_id_or_none_lose_only_what_a_smaller_id_has(spark, monkeypatch, max_ranges):
+    monkeypatch.setattr(repeats, "MAX_RANGES", max_ranges)
+    passage = prose(40, "passage")
+    rows = [(1, passage[20:95]), (7, passage[150:]), (None, "ab" * 400)]
+    for doc_id, shared in ((5, passage[:200]), (None, passage)):
+        rows += [(doc_id, f"{prose(number % 7, number)}{shared}{prose(2, -number)}") for number in range(90)]
+    assert_exact(spark, rows, bucket_suffixes=600)
+
+
+def test_a_passage_of_many_texts_with_one_id_leaves_a_run_once():
+    passage = prose(40, "passage").encode()
+    plan = repeats._SuffixSort(50, 100_000, np.empty(0, "S1"), 1, np.empty(0, "S1"), ids_repeat=True)
+
+    def suffixes_sent(count):
+        texts = pa.record_batch({"doc": [5] * count, "variant": list(range(count)), "content": [passage] * count})
+        return len(plan._merge(pa.Table.from_batches(plan.sort_runs([texts])))[0])
+
+    # So many texts are still read as one piece, whose end would cut a suffix in two.
+    assert suffixes_sent(150) == suffixes_sent(1) > 0
+
+
 def test_odd_long_and_repeated_rows(spark):
     shared, long = prose(40, "shared"), prose(30_000, "long")
     rows = [*enumerate(ODD_TEXTS), (10, shared), (10, shared), (10, "other " + shared), (11, shared * 3)]
