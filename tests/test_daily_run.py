@@ -5,6 +5,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from storelens.feeds import ORDERS, SEARCH
 from storelens.packs import PAGE_PACK
@@ -258,9 +259,10 @@ def test_the_daily_run_expires_raw_data_but_keeps_what_it_made_of_it(spark, agin
 def test_quarantined_bodies_expire_with_their_run(spark, aging, output_dir):
     bodies = [(store_id, run(day), 10 * store_id + day, "torn") for store_id in (1, 2) for day in (11, 12)]
     refused = spark.createDataFrame(bodies, "store_id long, run_id string, response_id long, body string")
-    tables = [Output(spark, output_dir)[spec] for spec in (layout.REFUSED_RESPONSES, layout.REFUSED_ORDER_PAGES)]
+    quarantine = (layout.REFUSED_RESPONSES, layout.REFUSED_ORDER_PAGES, layout.OFFENDING_ROWS)
+    tables = [Output(spark, output_dir)[spec] for spec in quarantine]
     for table in tables:
-        table.replace(refused)
+        table.replace(refused.withColumn("table_name", F.lit("order_pages")))
     raw_archive_expiry(spark, aging, output_dir, TODAY)
     for table in tables:
         in_any_file = spark.read.parquet(table.path, recursiveFileLookup=True)
