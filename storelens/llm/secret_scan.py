@@ -10,18 +10,19 @@ from collections.abc import Sequence
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import evaluate_once
+from storelens.joins import join_totals
 from storelens.llm.arrays import offsets_of, ranges
 from storelens.llm.automata import CHARACTER_CLASSES, SYMBOLS, Automaton
 from storelens.llm.frames import hand_back, prepare_session, set_aside, valid_text
 from storelens.llm.spans import FINDINGS, Span, as_findings
 from storelens.llm.words import Words, text_groups
-from storelens.ranking import top_per_group
 
 # Each kind's pattern, whose group is the secret itself, and how long that must be.
 PATTERNS = {
@@ -62,11 +63,29 @@ def learn_formats(credentials: DataFrame, max_per_label: int = 1_000, max_exampl
     value = F.regexp_extract("credential", r"\A([A-Za-z0-9+/_.-]*[A-Za-z0-9+/_-])[.=]*\z", 1)
     examples = credentials.select("label", value.alias("value"))
     examples = examples.where(F.length("value").between(MIN_CANDIDATE_CHARS, MAX_EXAMPLE_CHARS)).distinct()
-    sample = top_per_group(examples, ["label"], [F.xxhash64("value"), "value"], max_per_label, "rank")
-    by_label = sample.orderBy("rank", "label").limit(max_examples).toArrow().to_pandas().groupby("label", dropna=False)
+    by_label = _sample_by_hash(examples, max_per_label, max_examples).groupby("label", dropna=False)
     return [Automaton.learn(values.tolist()) for _, values in by_label["value"]]
 
 
+def _sample_by_hash(examples: DataFrame, max_per_label: int, max_examples: int) -> pd.DataFrame:
+    """The values with the smallest hashes of each label, found without gathering a label's values in one task.
+
+    A value's hash and the size of its label predict its rank. Only those near the top are fetched and ranked.
+    """
+
+    def with_margin(wanted: int) -> int:
+        return 2 * wanted + 64
+
+    keyed = examples.withColumn("group", F.struct("label"))
+    sized = join_totals(keyed, keyed.groupBy("group").count(), ["group"])
+    likely_rank = (F.xxhash64("value") / 2.0**64 + 0.5) * F.col("count")
+    near_top = sized.select(likely_rank.alias("rank"), "label", "value")
+    near_top = near_top.where(F.col("rank") < with_margin(max_per_label))
+    sample = near_top.orderBy("rank", "label", "value").limit(with_margin(max_examples)).toArrow().to_pandas()
+    sample["rank"] = sample.groupby("label", dropna=False).cumcount()
+    return sample[sample["rank"] < max_per_label].sort_values(["rank", "label"], na_position="first").head(max_examples)
+
+
 def scan_secrets(docs: DataFrame, formats: Sequence[Automaton], min_bits: float = 16.0) -> DataFrame:
     """Find and mask the secrets in each `text`.
 

@@ -6,8 +6,9 @@ import re
 from string import ascii_letters, ascii_uppercase, digits
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from storelens.llm import queries
+from storelens.llm import queries, secret_scan
 from storelens.llm.automata import SYMBOLS, Automaton
 from storelens.llm.secret_scan import labelled_credentials, learn_formats, scan_secrets
 from tests.llm.corpus import ODD_TEXTS, as_dicts, by_id, documents, prose, sample_texts, with_clashes, words
@@ -110,3 +111,13 @@ def test_the_sample_corpus(spark, sample_tables):
         assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
         assert re.sub(r",format:\d+:\d+", "", row["spans"]) == listed
         assert row["spans"].count("format") >= row["n_hex"]
+
+
+def test_the_sample_holds_the_smallest_hashes_of_large_small_and_null_labels(spark):
+    label = F.when(F.col("id") >= 300, "large").when(F.col("id") < 3, "small")
+    examples = spark.range(5000).select(label.alias("label"), F.col("id").cast("string").alias("value"))
+    in_order = examples.orderBy(F.xxhash64("value")).collect()
+    for max_examples, share in ((1000, 20), (13, 5)):
+        own_values = ([row.value for row in in_order if row.label == name] for name in ("large", "small", None))
+        expected = sorted(value for values in own_values for value in values[:share])
+        assert sorted(secret_scan._sample_by_hash(examples, 20, max_examples)["value"]) == expected
