@@ -78,14 +78,14 @@ class CorpusStatistics:
         counts[entries["term"]] = entries["count"]
         return cls(int(counts[_TERMS]), int(counts[_TERMS + 1]), counts[:_TERMS].astype(np.float32))
 
-    def postings(self, texts: Sequence[str], max_frequency: float) -> tuple[np.ndarray, np.ndarray]:
+    def postings(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The weighted terms of the texts in a row, and how many each text has.
 
-        Terms of more than `max_frequency` documents are stop words. A term of one document can match no other.
+        A term of one document is left out, as it can match no other.
         """
         rows, terms, repeats, lengths = _term_counts(texts)
         frequency = self.frequencies.take(terms)
-        useful = np.flatnonzero((frequency > 1) & (frequency <= max_frequency))
+        useful = np.flatnonzero(frequency > 1)
         rows, frequency, repeats = rows.take(useful), frequency.take(useful), repeats.take(useful).astype(np.float32)
         damping = (K1 * (1 - B + B * lengths * self.documents / max(1, self.words))).astype(np.float32)
         rarity = np.log(np.float32(self.documents + 1) / (frequency + 0.5))

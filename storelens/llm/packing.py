@@ -28,7 +28,7 @@ from storelens.llm.frames import prepare_session, valid_text
 from storelens.llm.tokenizing import encoder_for
 from storelens.llm.words import text_groups
 
-# Of the documents with one weightiest term, about this many go to one shard. Rarer terms are never stop words.
+# Of the documents with one weightiest term, about this many go to one shard.
 DOCUMENTS_PER_SUBJECT = 64
 _BYTES_ENCODED_AT_ONCE = 6 << 20
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -39,13 +39,12 @@ def pack_documents(
     tokenizer_file: str,
     sequence_length: int = 1024,
     end_id: int = 0,
-    stop_word_share: float = 0.02,
     shard_words: int = 1_000_000,
 ) -> DataFrame:
     """Tokenize every `text`, append `end_id`, and deal the ids into sequences of at most `sequence_length`.
 
-    `tokenizer_file` is a `tokenizers` file that the calling process can read. Terms that more than `stop_word_share`
-    of the documents have take no part in the search. A shard has about `shard_words` words, which bounds a task's
+    `tokenizer_file` is a `tokenizers` file that the calling process can read. Every term takes part in the search,
+    however frequent, and is weighted by its rarity. A shard has about `shard_words` words, which bounds a task's
     memory and the cost of a search. Equal scores, zero included, go to the smaller `doc_id`.
 
     Returns one row per piece: `doc_id`, `start` and `length` among the document's `doc_tokens`, `sequence_id`,
@@ -60,7 +59,6 @@ def pack_documents(
     texts = texts.toDF("doc_id", "text", "row_hash")
     statistics = CorpusStatistics.of(texts.select("text"))
     shards = max(1, math.ceil((statistics.words + statistics.documents) / shard_words))
-    max_frequency = max(stop_word_share * statistics.documents, DOCUMENTS_PER_SUBJECT)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     id_type = np.promote_types(encoder_for(definition).id_type, np.min_scalar_type(end_id))
     shared = spark.sparkContext.broadcast((statistics, definition))
@@ -73,7 +71,7 @@ def pack_documents(
                 ids, id_offsets = encoder.encode(some["text"])
                 ended = np.insert(ids.astype(id_type, copy=False), id_offsets[1:], end_id)
                 ids = pack(ended, id_offsets + np.arange(len(id_offsets)))
-                weighted = (corpus.postings(group, max_frequency) for group in text_groups(some["text"]))
+                weighted = (corpus.postings(group) for group in text_groups(some["text"]))
                 postings, counts = map(np.concatenate, zip(*weighted))
                 salted = _salt_repeats(some["row_hash"].to_numpy(), seen, TaskContext.get().partitionId())
                 shard = _subjects(postings, counts, salted, corpus) % shards

@@ -100,6 +100,12 @@ def test_the_repeats_of_one_row_are_spread_over_all_shards(spark):
     assert sizes.total() == 5_000 and len(sizes) == shards and max(sizes.values()) < 700
 
 
+def test_terms_that_many_documents_share_still_bring_them_together(spark):
+    texts = ["harbour ferry quay", "meadow cattle barn"] * 100
+    pieces = as_dicts(pack_documents(documents(spark, enumerate(texts)), queries.standard_tokenizer_file(), 4096))
+    assert [piece["doc_id"] % 2 for piece in sorted(pieces, key=itemgetter("offset"))] == [0] * 100 + [1] * 100
+
+
 def test_no_rows(spark):
     assert pack_documents(documents(spark, []), queries.standard_tokenizer_file()).count() == 0
 
