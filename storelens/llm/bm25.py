@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from storelens.llm.arrays import offsets_of, owners, pack, ranges, run_starts, unpack
+from storelens.llm.arrays import offsets_of, owners, pack, ranges, run_starts, slices_within, unpack
 from storelens.llm.words import Words, folded, text_groups
 
 # Words are hashed to a fixed number of terms, so the statistics have the same size for any corpus.
@@ -21,6 +22,9 @@ _TERMS = 1 << TERM_BITS
 _TERM_COUNT = np.dtype([("term", "<i8"), ("count", "<i8")])
 _SEGMENT_TERMS = 1 << 13
 _SEGMENTS = "segment long, entries binary"
+# A term that more than this share of all pairs have in common is scored faster by a matrix product than by its list.
+_DENSE_SHARE = 1 / 150
+_SCORES_AT_ONCE = 1 << 20
 
 
 def _term_counts(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -78,8 +82,8 @@ class CorpusStatistics:
         counts[entries["term"]] = entries["count"]
         return cls(int(counts[_TERMS]), int(counts[_TERMS + 1]), counts[:_TERMS].astype(np.float32))
 
-    def postings(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The weighted terms of the texts in a row, and how many each text has.
+    def postings(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The weighted terms of the texts in a row, and how many of them and how many words each text has.
 
         A term of one document is left out, as it can match no other.
         """
@@ -92,7 +96,7 @@ class CorpusStatistics:
         postings = np.empty(len(useful), POSTING)
         postings["term"] = terms.take(useful)
         postings["weight"] = rarity * repeats * (K1 + 1) / (repeats + damping.take(rows))
-        return postings, np.bincount(rows, minlength=len(texts))
+        return postings, np.bincount(rows, minlength=len(texts)), lengths
 
 
 class InvertedIndex:
@@ -110,3 +114,40 @@ class InvertedIndex:
         """The BM25 score of every document for the query that consists of all terms of the document `seed`."""
         hits = ranges(*self._lists[self._doc_offsets[seed] : self._doc_offsets[seed + 1]].T)
         return np.bincount(self._docs.take(hits), self._weights.take(hits), len(self._doc_offsets) - 1)
+
+
+def best_matches(
+    seeds: tuple[np.ndarray, np.ndarray], candidates: tuple[np.ndarray, np.ndarray], are_same: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each seed, the first candidate with the highest BM25 score, and that score. Sides are postings and offsets.
+
+    If both sides are the same documents, each scores 0 for itself.
+    """
+    (asked, seed_offsets), (held, doc_offsets) = seeds, candidates
+    n_seeds, n_docs = len(seed_offsets) - 1, len(doc_offsets) - 1
+    numbers, terms = pd.factorize(np.concatenate([asked["term"], held["term"]]))
+    seed_terms, doc_terms = numbers[: len(asked)], numbers[len(asked) :]
+    askers, holders = (np.bincount(side, minlength=len(terms)) for side in (seed_terms, doc_terms))
+    is_dense = askers * holders > _DENSE_SHARE * n_seeds * n_docs
+    columns, seed_of, doc_of = np.cumsum(is_dense) - 1, owners(np.diff(seed_offsets)), owners(np.diff(doc_offsets))
+
+    matrix, dense = np.zeros((is_dense.sum(), n_docs), np.float32), is_dense[doc_terms]
+    matrix[columns[doc_terms[dense]], doc_of[dense]] = held["weight"][dense]
+    sizes = np.where(is_dense | (askers == 0), 0, holders)
+    listed = np.flatnonzero(sizes[doc_terms])
+    listed = np.sort(doc_terms[listed] << 32 | listed) & 0xFFFFFFFF
+    starts, docs, weights = offsets_of(sizes), doc_of[listed], held["weight"][listed]
+
+    best, best_scores = np.empty(n_seeds, np.int64), np.empty(n_seeds, np.float32)
+    work = n_docs + len(matrix) + np.bincount(seed_of, sizes[seed_terms], n_seeds).astype(np.int64)
+    for rows in slices_within(work, _SCORES_AT_ONCE):
+        own = slice(seed_offsets[rows.start], seed_offsets[rows.stop])
+        wanted, seed = seed_terms[own], seed_of[own] - rows.start
+        queries, dense = np.zeros((rows.stop - rows.start, len(matrix)), np.float32), is_dense[wanted]
+        queries[seed[dense], columns[wanted[dense]]] = 1
+        scores, hits = queries @ matrix, ranges(starts[wanted], sizes[wanted])
+        np.add.at(scores.ravel(), np.repeat(seed * n_docs, sizes[wanted]) + docs.take(hits), weights.take(hits))
+        if are_same:
+            np.fill_diagonal(scores[:, rows], 0)
+        best[rows], best_scores[rows] = scores.argmax(axis=1), scores.max(axis=1)
+    return best, best_scores

@@ -6,8 +6,8 @@ of a shard is padded. See Zhao et al., "Analysing the Impact of Sequence Composi
 (ACL 2024).
 
 Whether a document is unused is state that only one task can own. The index is therefore sharded, and each shard
-packs its own documents with the term statistics of the whole corpus. A document goes to the shard of its weightiest
-term, so that documents on one subject meet.
+packs its own documents with the term statistics of the whole corpus. The shards are formed from a search of the whole
+corpus, so that a document meets its best neighbour. Its further neighbours are the best ones of that shard.
 """
 
 import math
@@ -22,14 +22,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.joins import broadcast_if_few
 from storelens.llm.arrays import gather_up_to, mix, offsets_of, pack, slices_within, unpack
 from storelens.llm.bm25 import POSTING, CorpusStatistics, InvertedIndex
 from storelens.llm.frames import prepare_session, valid_text
+from storelens.llm.neighbours import neighbour_graph, shard_ranges
 from storelens.llm.tokenizing import encoder_for
 from storelens.llm.words import text_groups
 
-# Of the documents with one weightiest term, about this many go to one shard.
-DOCUMENTS_PER_SUBJECT = 64
 _BYTES_ENCODED_AT_ONCE = 6 << 20
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -45,7 +45,8 @@ def pack_documents(
 
     `tokenizer_file` is a `tokenizers` file that the calling process can read. Every term takes part in the search,
     however frequent, and is weighted by its rarity. A shard has about `shard_words` words, which bounds a task's
-    memory and the cost of a search. Equal scores, zero included, go to the smaller `doc_id`.
+    memory. A document shares its shard with its best neighbour in the whole corpus, unless such links connect more
+    than `shard_words`. Within a shard, equal scores, zero included, go to the smaller `doc_id`.
 
     Returns one row per piece: `doc_id`, `start` and `length` among the document's `doc_tokens`, `sequence_id`,
     the `offset` there, and `ids` as little-endian 32-bit numbers. Every id lies in exactly one piece, and sequences
@@ -63,6 +64,13 @@ def pack_documents(
     id_type = np.promote_types(encoder_for(definition).id_type, np.min_scalar_type(end_id))
     shared = spark.sparkContext.broadcast((statistics, definition))
 
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            weighted = (shared.value[0].postings(group) for group in text_groups(batch["text"]))
+            postings, counts, words = map(np.concatenate, zip(*weighted))
+            packed = pack(postings, offsets_of(counts))
+            yield pa.record_batch({"node": batch["row_hash"], "words": words + 1, "postings": packed})
+
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         corpus, encoder, seen = shared.value[0], encoder_for(shared.value[1]), Counter()
         for batch in batches:
@@ -72,10 +80,10 @@ def pack_documents(
                 ended = np.insert(ids.astype(id_type, copy=False), id_offsets[1:], end_id)
                 ids = pack(ended, id_offsets + np.arange(len(id_offsets)))
                 weighted = (corpus.postings(group) for group in text_groups(some["text"]))
-                postings, counts = map(np.concatenate, zip(*weighted))
+                postings, counts, _ = map(np.concatenate, zip(*weighted))
                 salted = _salt_repeats(some["row_hash"].to_numpy(), seen, TaskContext.get().partitionId())
-                shard = _subjects(postings, counts, salted, corpus) % shards
-                added = {"shard": shard.astype(np.int64), "ids": ids, "postings": pack(postings, offsets_of(counts))}
+                shard = (some["first_shard"].to_numpy() + salted.view(np.int64) % some["n_shards"].to_numpy()) % shards
+                added = {"shard": shard, "ids": ids, "postings": pack(postings, offsets_of(counts))}
                 yield pa.record_batch({"doc_id": some["doc_id"], "row_hash": some["row_hash"]} | added)
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +96,13 @@ def pack_documents(
             yield pa.record_batch(pieces | {"sequence_id": numbers * shards + members["shard"][0].as_py()})
             sequences = numbers[-1] + 1
 
-    prepared = texts.mapInArrow(prepare, "doc_id long, row_hash long, shard long, ids binary, postings binary")
+    if shards == 1:
+        routed = texts.withColumns({"first_shard": F.lit(0), "n_shards": F.lit(1)})
+    else:
+        graph = neighbour_graph(texts.mapInArrow(index, "node long, words long, postings binary"), shards)
+        routes = shard_ranges(graph, shards, shard_words).withColumnRenamed("node", "row_hash")
+        routed = texts.join(broadcast_if_few(routes), "row_hash", "left").fillna({"first_shard": 0, "n_shards": shards})
+    prepared = routed.mapInArrow(prepare, "doc_id long, row_hash long, shard long, ids binary, postings binary")
     return prepared.groupBy("shard").applyInArrow(pack_shard, _PIECES)
 
 
@@ -117,16 +131,6 @@ def _salt_repeats(row_hashes: np.ndarray, seen: Counter, task: int) -> np.ndarra
     return row_hashes.view(np.uint64) + np.where(earlier > 0, mix(earlier + np.uint64(task << 32)), 0)
 
 
-def _subjects(postings: np.ndarray, counts: np.ndarray, row_hashes: np.ndarray, corpus: CorpusStatistics) -> np.ndarray:
-    """A hash that documents with the same weightiest term share. A common term is split into several subjects."""
-    subjects, has_terms = row_hashes.copy(), counts > 0
-    # Read as one number, a posting has its positive weight in the upper half, so the greatest is the weightiest.
-    keyword = np.maximum.reduceat(postings.view("<u8"), offsets_of(counts)[:-1][has_terms]) & 0xFFFFFFFF
-    splits = np.ceil(corpus.frequencies[keyword] / DOCUMENTS_PER_SUBJECT).astype(np.uint64)
-    subjects[has_terms] = mix(mix(keyword) + subjects[has_terms] % splits)
-    return subjects
-
-
 def _pack_members(members: pa.Table, id_type: np.dtype, sequence_length: int) -> dict[str, np.ndarray | pa.Array]:
     """Lay the documents of a shard end to end in retrieval order, and cut where a document or a sequence ends."""
     lengths = pc.binary_length(members["ids"]).to_numpy().astype(np.int64) // id_type.itemsize

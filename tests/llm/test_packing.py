@@ -86,6 +86,28 @@ def test_every_window_is_filled_with_its_seeds_best_unused_neighbours(spark):
     assert not unused
 
 
+def plain_scores(split):
+    """The BM25 score of every document, by column, for every other as the seed."""
+    vocabulary = sorted({word for listed in split for word in listed})
+    repeats = np.array([[counted[word] for word in vocabulary] for counted in map(Counter, split)])
+    lengths, rarity = repeats.sum(axis=1, keepdims=True), np.log((len(split) + 1) / ((repeats > 0).sum(axis=0) + 0.5))
+    scores = (repeats > 0) @ (rarity * repeats * 2.2 / (repeats + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))).T
+    np.fill_diagonal(scores, 0)
+    return scores
+
+
+def test_every_document_shares_one_of_many_shards_with_its_best_neighbour(spark):
+    chance, vocabulary = random.Random(3), words(3000, "vocabulary")
+    split = [chance.choices(vocabulary, k=chance.randint(20, 40)) + words(2, number % 8) for number in range(400)]
+    docs, shards = documents(spark, enumerate(map(" ".join, split))), math.ceil((sum(map(len, split)) + 400) / 1200)
+    pieces = as_dicts(pack_documents(docs, queries.standard_tokenizer_file(), 256, shard_words=1200))
+    shard_of = {piece["doc_id"]: piece["sequence_id"] % shards for piece in pieces}
+    assert len(shard_of) == 400 and len(set(shard_of.values())) >= 10
+    for seed, scores in enumerate(plain_scores(split)):
+        within_reach = [doc for doc, shard in shard_of.items() if shard == shard_of[seed]]
+        assert scores[within_reach].max() == pytest.approx(scores.max(), rel=1e-5)
+
+
 def test_repeated_rows_and_null_ids_are_all_packed(spark):
     docs = documents(spark, [(1, "a")] * 25_000 + [(None, "a")] * 2)
     pieces = as_dicts(pack_documents(docs, queries.standard_tokenizer_file(), shard_words=1000))
