@@ -2,8 +2,8 @@
 
 One n-gram model is counted over the target documents and one over all documents. They share their vocabulary, order
 and smoothing, and the background's counts are scaled to the size of the target, so they differ in nothing but their
-text. No n-gram is pruned. The counts are never gathered in one place: the corpus is encoded in blocks, and each
-block fetches the totals of its own n-grams.
+text. No n-gram is pruned. Neither the vocabulary nor the counts are gathered in one place: the corpus is encoded in
+blocks, and each block fetches the totals of its own words, and then those of its own n-grams.
 
 A model that has counted a document, or a copy of it, just recites it. Documents are therefore dealt to folds by their
 MinHash, and each is scored with the counts of all other folds.
@@ -17,7 +17,6 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +25,15 @@ from storelens.llm.arrays import gather_up_to, mix, offsets_of, ranges, slices_w
 from storelens.llm.frames import checkpoint_and_release, prepare_session, valid_text
 from storelens.llm.totals import FOLD_BITS, FOLDS, MESSAGES, read_replies, reply_to, requests_for
 from storelens.llm.words import GROUP_BYTES, Words, as_written, text_groups
-from storelens.session import cut_lineage
 
-# An n-gram's key is its token ids side by side, and then its fold. No id is 0, so keys of different orders differ.
-_ID_BITS = 20
-_BOUNDARY, _UNKNOWN = 1, 2
+# A word is known if the target has it this often, whatever the target's size.
+MIN_WORD_COUNT = 2
+# Stand in for the hashes of the end mark and of all unknown words.
+_BOUNDARY, _UNKNOWN = np.uint64(1), np.uint64(2)
 _WORDS_COUNTED_AT_ONCE = 2_000_000
 _FOLD_SHINGLE_WORDS = 3
 _MEMBER = "doc_id long, is_target boolean, fold long, n_tokens long"
+_BLOCK = f"members array<struct<{_MEMBER}>>, ids binary, tokens binary"
 _LOSSES = f"{_MEMBER}, target_losses array<double>, background_losses array<double>"
 
 
@@ -41,16 +41,18 @@ def cross_entropy_difference(
     docs: DataFrame,
     is_target: Column,
     order: int = 2,
-    min_word_share: float = 1e-6,
+    min_word_share: float = 0.0,
     prior_weights: Sequence[float] = (10, 100, 1_000, 10_000),
     block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Score how much more each `text` resembles the target documents than the corpus. Lower is more alike.
 
     Tokens are the words between ASCII white space, as written, and an end mark. The vocabulary has the words that
-    occur at least twice in the target and make up `min_word_share` of it, which bounds its size. All other words are
-    one unknown token. An n-gram's probability is `(count + weight * p) / (context count + weight)`, where `p` is that
-    of the next lower order, and finally uniform. A document's own fold, one of eight, is left out of the counts that
+    occur at least twice in the target, however many they are. A caller who wants fewer can also ask that they make up
+    `min_word_share` of it. All other words are one unknown token. Words and n-grams are told apart by 60-bit hashes.
+
+    An n-gram's probability is `(count + weight * p) / (context count + weight)`, where `p` is that of the next
+    lower order, and finally uniform. A document's own fold, one of eight, is left out of the counts that
     score it. Exact copies always share a fold, and near copies with at least the probability of their Jaccard
     similarity over three-word shingles. Both models use that one of `prior_weights` with which the target's documents,
     held out in this way, are predicted best, or the first of equally good ones. To aim at another corpus, add its rows
@@ -61,17 +63,16 @@ def cross_entropy_difference(
     Without a target in any other fold both models are uniform and the score is 0. Texts of any length count whole. Null
     ids pass through, repeated rows each count and score alike, no rows give no rows, and other columns are ignored.
     """
-    if not (1 <= order <= (63 - FOLD_BITS) // _ID_BITS and min_word_share * ((1 << _ID_BITS) - _UNKNOWN - 1) >= 1):
-        raise ValueError("The order must be 1, 2 or 3, and min_word_share at least 1e-6.")
-    spark = docs.sparkSession
-    prepare_session(spark)
+    if not 1 <= order <= 3:
+        raise ValueError("The order must be 1, 2 or 3.")
+    prepare_session(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), valid_text(), is_true(is_target))
     texts = texts.toDF("doc_id", "text", "is_target")
-    vocabulary = _vocabulary(texts.where("is_target").select("text"), min_word_share)
-    known_words = spark.sparkContext.broadcast(vocabulary)
-    blocks = checkpoint_and_release(_encoded_blocks(texts, known_words, block_bytes))
+    needed, known_words = _vocabulary_bounds(texts.where("is_target").select("text"), min_word_share)
+    blocks = checkpoint_and_release(_encoded_blocks(texts, block_bytes))
     senders = blocks.count()
-    buckets, uniform = max(1, senders * max(1, order - 1)), 1 / (len(vocabulary) + 2)
+    blocks = checkpoint_and_release(_with_unknown_words(blocks, senders, needed))
+    buckets, uniform = max(1, senders * max(1, order - 1)), 1 / (known_words + 2)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,19 +97,48 @@ def _with_best_weight(losses: DataFrame, weights: int) -> DataFrame:
     return losses.select("doc_id", "n_tokens", target, background, (target - background).alias("score"), "fold")
 
 
-def _vocabulary(target: DataFrame, min_share: float) -> np.ndarray:
-    """The hashes of the known words, the most frequent first. There are at most `1 / min_share`."""
+def _keys(hashes: np.ndarray) -> np.ndarray:
+    """The non-negative keys of hashed words or n-grams, with their lowest bits left free for a fold."""
+    return (hashes << (FOLD_BITS + 1) >> 1).view(np.int64)
+
+
+def _vocabulary_bounds(target: DataFrame, min_share: float) -> tuple[int, int]:
+    """How often the target must have a word for it to be known, and how many words are."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashed = (Words(group, as_written()).hashes for batch in batches for group in text_groups(batch["text"]))
         for gathered in gather_up_to(hashed, len, _WORDS_COUNTED_AT_ONCE):
-            counted = pc.value_counts(np.concatenate(gathered).view(np.int64))
+            counted = pc.value_counts(_keys(np.concatenate(gathered)))
             yield pa.record_batch(counted.flatten(), ["word", "uses"])
 
-    counts = cut_lineage(target.mapInArrow(count, "word long, uses long").groupBy("word").agg(F.sum("uses").alias("n")))
-    needed = max(2, math.ceil((counts.agg(F.sum("n")).first()[0] or 0) * min_share))
-    known = counts.where(F.col("n") >= needed).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    return known["word"].to_numpy().view(np.uint64)
+    counts = target.mapInArrow(count, "word long, uses long").groupBy("word").agg(F.sum("uses").alias("n"))
+    by_count = checkpoint_and_release(counts.groupBy("n").agg(F.count("*").alias("words")))
+    tokens = by_count.agg(F.sum(F.col("n") * F.col("words"))).first()[0] or 0
+    needed = max(MIN_WORD_COUNT, math.ceil(tokens * min_share))
+    return needed, by_count.where(F.col("n") >= needed).agg(F.sum("words")).first()[0] or 0
+
+
+def _with_unknown_words(blocks: DataFrame, senders: int, needed: int) -> DataFrame:
+    """In each block's `tokens`, mark as unknown the words that the whole target has fewer than `needed` times."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for encoded in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            members, tokens = pa.Table.from_struct_array(encoded["members"][0].values), _tokens_of(encoded)
+            in_target = np.repeat(members["is_target"].to_numpy(), members["n_tokens"].to_numpy())
+            numbers, keys = pd.factorize(_keys(tokens))
+            uses = np.bincount(numbers.take(_ids_of(encoded)[in_target]), minlength=len(keys))
+            yield requests_for(encoded["sender"][0].as_py(), keys, uses, senders)
+
+    def mark(encoded: pa.Table, replies: pa.Table) -> pa.Table:
+        tokens = _tokens_of(encoded)
+        numbers, keys = pd.factorize(_keys(tokens))
+        is_known = (read_replies(replies, keys, senders)[numbers, 0] >= needed) | (tokens == _BOUNDARY)
+        numbers, tokens = pd.factorize(np.where(is_known, tokens, _UNKNOWN))
+        stored = _stored(numbers.take(_ids_of(encoded)), tokens)
+        return pa.table({"members": encoded["members"], **stored, "sender": encoded["sender"]})
+
+    replies = reply_to(blocks.mapInArrow(ask, MESSAGES), senders, counters=1, held_out=False)
+    return blocks.groupBy("sender").cogroup(replies.groupBy("sender")).applyInArrow(mark, f"{_BLOCK}, sender long")
 
 
 def _folds(words: Words) -> np.ndarray:
@@ -120,32 +150,46 @@ def _folds(words: Words) -> np.ndarray:
     return (mix(np.minimum.reduceat(shingles, offsets_of(lengths)[:-1])) % FOLDS).astype(np.int64)
 
 
-def _encoded_blocks(texts: DataFrame, vocabulary: Broadcast, block_bytes: int) -> DataFrame:
+def _stored(ids: np.ndarray, tokens: np.ndarray) -> dict[str, list[bytes]]:
+    """The hashes of a block's distinct `tokens`, and its text as `ids` among them. Frequent tokens get small ids."""
+    by_use = np.argsort(-np.bincount(ids), kind="stable")
+    planes = np.argsort(by_use).astype("<u4").take(ids).view(np.uint8).reshape(-1, 4).tobytes("F")
+    return {"ids": [zstandard.compress(planes, level=1)], "tokens": [tokens.take(by_use).tobytes()]}
+
+
+def _ids_of(encoded: pa.Table | pa.RecordBatch) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(encoded["ids"][0].as_py()), np.uint8)
+    return planes.reshape(4, -1).T.copy().view("<u4").ravel()
+
+
+def _tokens_of(encoded: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(encoded["tokens"][0].as_py(), np.uint64)
+
+
+def _encoded_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     """One row per block of documents, with their compressed token ids and a number, `sender`, that must be stored."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, step = pd.Index(vocabulary.value), min(GROUP_BYTES - 1, block_bytes)
+        step = min(GROUP_BYTES - 1, block_bytes)
         groups = (
             batch[rows]
             for batch in batches
             for rows in slices_within(pc.binary_length(batch["text"]).to_numpy() + 1, step)
         )
         for gathered in gather_up_to(groups, lambda group: group.nbytes, block_bytes):
-            ids, folds, lengths = [], [], []
+            hashes, folds, lengths = [], [], []
             for group in gathered:
                 words = Words(group["text"].to_pylist(), as_written())
-                ids.append(np.insert(known.get_indexer(words.hashes) + _UNKNOWN + 1, words.offsets[1:], _BOUNDARY))
+                hashes.append(np.insert(words.hashes, words.offsets[1:], _BOUNDARY))
                 folds.append(_folds(words))
                 lengths.append(words.counts + 1)
-            planes = np.concatenate(ids).astype("<u4").view(np.uint8).reshape(-1, 4).tobytes("F")
             members = pa.concat_batches([group.drop_columns("text") for group in gathered])
             members = members.append_column("fold", pa.array(np.concatenate(folds)))
             members = members.append_column("n_tokens", pa.array(np.concatenate(lengths))).to_struct_array()
             listed = pa.ListArray.from_arrays([0, len(members)], members)
-            yield pa.record_batch({"members": listed, "ids": [zstandard.compress(planes, level=1)]})
+            yield pa.record_batch({"members": listed, **_stored(*pd.factorize(np.concatenate(hashes)))})
 
-    blocks = texts.mapInArrow(encode, f"members array<struct<{_MEMBER}>>, ids binary")
-    return blocks.withColumn("sender", F.monotonically_increasing_id())
+    return texts.mapInArrow(encode, _BLOCK).withColumn("sender", F.monotonically_increasing_id())
 
 
 class _Block:
@@ -155,14 +199,14 @@ class _Block:
         self._members = pa.Table.from_struct_array(encoded["members"][0].values)
         is_target, folds, self._lengths = (self._members[name].to_numpy() for name in ("is_target", "fold", "n_tokens"))
         self._offsets = offsets_of(self._lengths)
-        self._in_target, grams = np.repeat(is_target, self._lengths), np.repeat(folds, self._lengths)
-        planes = np.frombuffer(zstandard.decompress(encoded["ids"][0].as_py()), np.uint8)
-        ids = planes.reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+        self._in_target, folds = np.repeat(is_target, self._lengths), np.repeat(folds.astype(np.uint8), self._lengths)
+        hashes = _tokens_of(encoded).take(_ids_of(encoded))
 
-        positions, keys, self._numbers = ranges(0, self._lengths), [np.arange(FOLDS)], [grams.astype(np.uint8)]
+        positions, keys, self._numbers = ranges(0, self._lengths), [np.arange(FOLDS)], [folds]
+        grams = np.ones(1, np.uint64)
         for back in range(order):
-            grams |= np.where(positions >= back, np.roll(ids, back), _BOUNDARY) << (FOLD_BITS + back * _ID_BITS)
-            numbers, distinct = pd.factorize(grams)
+            grams = mix(grams) + np.where(positions >= back, np.roll(hashes, back), _BOUNDARY)
+            numbers, distinct = pd.factorize(_keys(grams) | folds)
             self._numbers.append(numbers + sum(map(len, keys)))
             keys.append(distinct)
         self.keys = np.concatenate(keys)

@@ -1,4 +1,4 @@
-"""Corpus-wide totals for the keys that each block of a corpus uses, each without the share of its own fold.
+"""Corpus-wide totals for the keys that each block of a corpus uses, with or without the share of their own fold.
 
 It is an aggregate joined back to its input. But with a row per key and block, that join would move several times
 the corpus. Here a block sends each bucket one row with all its keys for that bucket, and gets one row of totals
@@ -76,8 +76,11 @@ def _in_other_folds(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(np.add.reduceat(counts, firsts), np.diff(firsts, append=len(keys)), axis=0) - counts
 
 
-def reply_to(requests: DataFrame, senders: int, counters: int) -> DataFrame:
-    """Answer every request with its keys' counts in the other folds of all senders. A key has `counters` counts."""
+def reply_to(requests: DataFrame, senders: int, counters: int, held_out: bool = True) -> DataFrame:
+    """Answer every request with its keys' counts in all senders. A key has `counters` counts.
+
+    If `held_out`, those are the counts of the other folds, and otherwise those of the key itself.
+    """
 
     def entries_of(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct keys with their sums, each entry's row among those, and the offsets of the messages."""
@@ -89,7 +92,7 @@ def reply_to(requests: DataFrame, senders: int, counters: int) -> DataFrame:
     def answer(messages: pa.Table, from_above: pa.Table | None = None) -> pa.Table:
         summed, rows, offsets = entries_of(messages)
         if from_above is None:
-            totals = _in_other_folds(summed[:, 0], summed[:, 1:])
+            totals = _in_other_folds(summed[:, 0], summed[:, 1:]) if held_out else summed[:, 1:]
         else:
             totals = unpack_varints(from_above["entries"])[0].reshape(-1, counters)
         entries = _pack_rows(totals.take(rows, axis=0), offsets)
@@ -105,5 +108,5 @@ def reply_to(requests: DataFrame, senders: int, counters: int) -> DataFrame:
     intermediaries = math.ceil(senders / MAX_SENDERS_PER_TASK)
     routed = requests.withColumn("intermediary", F.pmod(F.xxhash64("sender"), F.lit(intermediaries)))
     groups = routed.groupBy("bucket", "intermediary")
-    replies = reply_to(groups.applyInArrow(pass_on, MESSAGES), intermediaries, counters).groupBy("bucket", "sender")
-    return groups.cogroup(replies).applyInArrow(answer, MESSAGES)
+    replies = reply_to(groups.applyInArrow(pass_on, MESSAGES), intermediaries, counters, held_out)
+    return groups.cogroup(replies.groupBy("bucket", "sender")).applyInArrow(answer, MESSAGES)

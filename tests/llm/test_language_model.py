@@ -68,6 +68,14 @@ def test_losses_equal_those_of_plain_models(spark, monkeypatch, order, senders_p
         assert list(found[number].values()) == pytest.approx([number, tokens, target, background, target - background])
 
 
+def test_a_large_target_keeps_every_word_that_it_has_twice(spark):
+    size = 1_100_000
+    docs = documents(spark, enumerate([" ".join(f"w{number}" for number in range(size))] * 2))
+    # Copies share a fold, so the model that scores them is uniform over the words, the unknown token and the end mark.
+    losses = [row["target_loss"] for row in as_dicts(cross_entropy_difference(docs, F.lit(True)))]
+    assert losses == pytest.approx([math.log2(size + 2)] * 2, abs=1e-7)
+
+
 def test_near_copies_share_a_fold_and_different_texts_spread_evenly(spark):
     originals = [words(200, number) for number in range(400)]
     edited = [[*listed[:50], "changed", *listed[51:]] for listed in originals]
