@@ -8,20 +8,27 @@ shares of the documents of the whole corpus.
 
 import hashlib
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import evaluate_once
-from storelens.joins import join_totals
-from storelens.llm.arrays import gather_up_to, mix, offsets_of, run_starts
-from storelens.llm.frames import hand_back, join_findings, prepare_session, row_key, set_aside, valid_text
+from storelens.joins import join_totals, never_broadcast
+from storelens.llm.arrays import gather_up_to, mix, run_starts
+from storelens.llm.frames import (
+    checkpoint_and_release,
+    hand_back,
+    join_findings,
+    prepare_session,
+    row_key,
+    set_aside,
+    valid_text,
+)
 from storelens.llm.spans import FINDINGS, Span, as_findings
 from storelens.llm.words import Words, folded, text_groups
 from storelens.session import cut_lineage
@@ -39,19 +46,18 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IN_EVERY_ENTITY = "[0-9@]"
 
-# Stands for the entity itself among the terms around it, so that it is counted even without any.
-_ITSELF = 0
 _TERMS_COUNTED_AT_ONCE = 2_000_000
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.9, context_words: int = 16, min_support: int = 2) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.9) -> DataFrame:
     """Mask e-mail addresses, IP addresses, card and phone numbers in each `text`, and the terms that reveal them.
 
-    Terms are runs of letters and digits in either case. A term co-occurs with an entity in a document if it stands
-    within `context_words` of it. It reveals the entity if that is so in at least `min_support` documents and its PMI
-    exceeds `max_disclosure` of the entity's information. In those documents every use of the term is then generalised
-    to the longest prefix that passes the same test, as in `Kowals*`, or else removed. Documents without an entity
-    stay as they are. An entity that all documents have carries no information, so no term reveals it.
+    Terms are runs of letters and digits in either case. A term co-occurs with an entity in every document that has
+    both, however far apart. It reveals the entity if its PMI exceeds `max_disclosure` of the entity's information. A
+    pair that is seen just once may be chance, so it is scored as if one more document had the term alone. Where they
+    co-occur, every use of a revealing term is generalised to the longest prefix that passes the same test, as in
+    `Kowals*`, or else removed. Documents without an entity stay as they are. An entity that all documents have carries
+    no information, so no term reveals it.
 
     Every row is returned with `sanitised_text` and `spans`: `kind`, `start` and exclusive `end` in code points, by kind
     as in `ENTITY_KINDS` and then `term`, and by start. Spans of different kinds may overlap. Null text is empty, and
@@ -60,9 +66,7 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9, context_words: int =
     """
     prepare_session(docs.sparkSession)
     rows = set_aside(docs, key=row_key(), text=valid_text())
-    mentions = cut_lineage(_mentions(rows, context_words))
-    pairs = _disclosures(mentions, rows.select("text"), min_support).where(F.col("disclosure") > max_disclosure)
-    revealing = join_totals(mentions, pairs, ["entity", "term"], "left_semi").select("key", "term")
+    revealing = _revealing_terms(checkpoint_and_release(_mentions(rows)), rows.select("text"), max_disclosure)
 
     @F.arrow_udf(FINDINGS)
     def scan(texts: pa.Array, terms: pa.Array) -> pa.Array:
@@ -155,26 +159,21 @@ def _term_spans(text: str, entities: list[Span], revealing: pa.Array) -> list[Sp
     return spans
 
 
-def _mentions(rows: DataFrame, context_words: int) -> DataFrame:
-    """The distinct pairs of an `entity` and a `term` near it in each row."""
+def _mentions(rows: DataFrame) -> DataFrame:
+    """For each `key` whose text has any, its distinct `entities` and `terms`, and its number of `copies`."""
 
-    def pairs_in(text: str, entities: list[Span]) -> np.ndarray:
-        starts, _, ids = _free_terms(text, entities)
-        contexts = defaultdict(list)
-        for span in entities:
-            place = np.searchsorted(starts, span.start)
-            contexts[_entity_id(text, span)].append(ids[max(0, place - context_words) : place + context_words].ravel())
-        terms = [np.union1d(np.concatenate(near), [_ITSELF]) for near in contexts.values()]
-        return np.stack([np.repeat(list(contexts), list(map(len, terms))), np.concatenate(terms)])
+    def ids_in(text: str, spans: list[Span]) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique([_entity_id(text, span) for span in spans]), np.unique(_free_terms(text, spans)[2])
 
-    @F.arrow_udf("array<struct<entity: long, term: long>>")
-    def pairs_of(texts: pa.Array) -> pa.Array:
-        no_pairs = np.empty((2, 0), np.int64)
-        found = [pairs_in(text, entities) if entities else no_pairs for text, entities in _with_entities(texts)]
-        pairs = pa.StructArray.from_arrays(list(np.hstack([no_pairs, *found])), ["entity", "term"])
-        return pa.ListArray.from_arrays(offsets_of([own.shape[1] for own in found]), pairs)
+    @F.arrow_udf("struct<entities: array<long>, terms: array<long>>")
+    def ids_of(texts: pa.Array) -> pa.Array:
+        found = [ids_in(text, spans) if spans else ([], []) for text, spans in _with_entities(texts)]
+        lists = [pa.array([own[side] for own in found], pa.list_(pa.int64())) for side in range(2)]
+        return pa.StructArray.from_arrays(lists, ["entities", "terms"])
 
-    return rows.select("key", F.inline(pairs_of("text")))
+    found = evaluate_once(rows, "ids", ids_of("text")).select("key", "ids.*").where(F.size("entities") > 0)
+    lists = [F.first(name).alias(name) for name in ("entities", "terms")]
+    return found.groupBy("key").agg(*lists, F.count("*").alias("copies"))
 
 
 def _document_frequencies(texts: DataFrame) -> DataFrame:
@@ -197,13 +196,27 @@ def _document_frequencies(texts: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(F.sum("docs_sum").alias("with_term"))
 
 
-def _disclosures(mentions: DataFrame, texts: DataFrame, min_support: int) -> DataFrame:
-    """For each entity and term that co-occur often enough, the share of the entity's information that is revealed."""
-    together = mentions.groupBy("entity", "term").agg(F.count("*").alias("together"))
-    together = cut_lineage(together.where(F.col("together") >= min_support))
-    entities = together.where(F.col("term") == _ITSELF).select("entity", F.col("together").alias("with_entity"))
-    pairs = join_totals(together.where(F.col("term") != _ITSELF), entities, ["entity"])
-    pairs = join_totals(pairs, _document_frequencies(texts), ["term"])
-    information = F.log(texts.count() / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("together") / F.col("with_term"))
-    return pairs.select("entity", "term", F.try_divide(mutual_information, information).alias("disclosure"))
+def _revealing_terms(mentions: DataFrame, texts: DataFrame, max_disclosure: float) -> DataFrame:
+    """Each `key` with every `term` that reveals more than `max_disclosure` of the information of an entity there."""
+    documents = texts.count()
+
+    def reveals(certainty: Column, with_entity: Column) -> Column:
+        information = F.log(documents / with_entity)
+        return F.try_divide(information + F.log(certainty), information) > max_disclosure
+
+    held = mentions.select("key", "copies", F.explode("entities").alias("entity"))
+    held = join_totals(held, held.groupBy("entity").agg(F.sum("copies").alias("with_entity")), ["entity"])
+    # The entities that only one and the same document has all score alike, so one of them stands for the others.
+    with_entity, with_term, together = F.col("with_entity"), F.col("with_term"), F.col("together")
+    alike = held.groupBy("key", "copies", "with_entity", F.when(with_entity > 1, F.col("entity")).alias("recurring"))
+    held = cut_lineage(alike.agg(F.min("entity").alias("entity")).drop("recurring"))
+
+    terms = mentions.select("key", F.explode("terms").alias("term"))
+    terms = join_totals(terms, _document_frequencies(texts), ["term"])
+    # A term is passed over only if it would stay harmless even in all documents of the entity.
+    pairs = terms.join(never_broadcast(held), "key").where(reveals(with_entity / with_term, with_entity))
+    pairs = checkpoint_and_release(pairs)
+    counted = pairs.groupBy("entity", "term", "with_entity", "with_term").agg(F.sum("copies").alias("together"))
+    certainty = together / F.when(together == 1, with_term + 1).otherwise(with_term)
+    risky = counted.where(reveals(certainty, with_entity)).select("entity", "term")
+    return join_totals(pairs, risky, ["entity", "term"], "left_semi").select("key", "term").distinct()

@@ -55,13 +55,26 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     ]
     found = by_id(sanitise(documents(spark, enumerate(texts))))
     assert [found[number]["sanitised_text"] for number in range(len(texts))] == [
-        f"Ask Kow* in [TERM] about the harbour, [EMAIL]{far}, says KOW* of Faraway.",
-        "The harbour of [TERM]: mail [EMAIL] to reach Kow*. Onlyonce.",
+        f"Ask Kow* in [TERM] about the harbour, [EMAIL]{far}, says KOW* [TERM] Faraway.",
+        "The harbour [TERM] [TERM]: mail [EMAIL] to reach Kow*. Onlyonce.",
         "The harbour has its own line, [PHONE].",
         *texts[3:],
     ]
     spans = [tuple(span.values()) for span in found[1]["spans"]]
-    assert spans == [("email", 28, 43), ("term", 15, 21), ("term", 53, 62)]
+    assert spans == [("email", 28, 43), ("term", 12, 14), ("term", 15, 21), ("term", 53, 62)]
+
+
+def test_a_name_far_from_the_address_reveals_it(spark):
+    body = " and so on" * 50
+    texts = [f"Zwettl{body} jan@example.org"] * 2 + [body] * 30
+    assert by_id(sanitise(documents(spark, enumerate(texts))))[0]["sanitised_text"] == f"[TERM]{body} [EMAIL]"
+
+
+def test_entities_of_a_single_document_are_scored_with_a_smoothed_estimate(spark):
+    # Each address carries 11 bits. The name counts as 1 in 2 and reveals 10, the town as 1 in 3 and reveals 9.4.
+    texts = ["Ask Kowalczyk in Zwettl: jan@example.org, 192.0.2.1", "Zwettl"] + ["Ask in"] * 2046
+    found = by_id(sanitise(documents(spark, enumerate(texts))))
+    assert [found[number]["sanitised_text"] for number in (0, 1)] == ["Ask [TERM] in Zwettl: [EMAIL], [IP]", "Zwettl"]
 
 
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
