@@ -20,13 +20,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import evaluate_once, text_or_empty, union_all
-from storelens.llm.frames import hand_back, join_findings, row_key, set_aside
+from storelens.joins import never_broadcast
+from storelens.llm.frames import checkpoint_and_release, hand_back, join_findings, row_key, set_aside
 
 SHINGLE_WORDS = 3
 WINDOW_SHINGLES = (1, 4, 16)
 ROWS_PER_BAND = 2
 # Templates are broadcast in blocks of at most this many characters, and each block scans the corpus once.
 BLOCK_CHARS = 500_000
+# Rival matches meet in sections of this many words, so that those of a long text are not all compared.
+_SECTION_WORDS = 256
 
 
 class Banding(NamedTuple):
@@ -64,27 +67,44 @@ def scan_licenses(
     different licenses match the same place, as two versions of one license do, only the closer one counts, and on a
     tie both do. Notices of fewer than three words never match.
 
-    Every row is returned with `licenses`, a sorted list of names, and `matches`: for each matching notice its best
-    place, as `license`, `first_word`, `n_words` and `containment`. Null and empty texts get empty lists. Texts of any
-    length are scanned whole. Rows with a null or repeated `doc_id` each get the result of their own text, and no rows
-    give no rows. Columns named like a result are replaced.
+    Every row is returned with `licenses`, a sorted list of names, and `matches`: for each matching notice the best
+    place at which it counts, as `license`, `first_word`, `n_words` and `containment`. Null and empty texts get empty
+    lists. Texts of any length are scanned whole. Rows with a null or repeated `doc_id` each get the result of their
+    own text, and no rows give no rows. Columns named like a result are replaced.
     """
     bandings = [banding(size, min_containment, miss_probability) for size in WINDOW_SHINGLES]
     texts = _with_shingles(docs.select(row_key().alias("key"), "text"))
     blocks = _template_blocks(docs.sparkSession, templates)
-    verified = union_all(_verified_matches(texts, block, bandings, min_containment) for block in blocks)
-    rows = join_findings(set_aside(docs, key=row_key()), verified, "key", "found")
+    verified = union_all(
+        _verified_matches(texts, block, bandings, min_containment).withColumn("block", F.lit(number))
+        for number, block in enumerate(blocks)
+    )
+    best = _best_places(_not_outdone(checkpoint_and_release(verified)))
+    rows = join_findings(set_aside(docs, key=row_key()), best, "key", "found")
+    return hand_back(rows, docs, licenses=F.array_distinct("found.license"), matches=F.col("found"))
+
+
+def _not_outdone(matches: DataFrame) -> DataFrame:
+    """The matches of which no closer one covers more than half. Such a rival would cover their middle word too."""
+    match, rival = F.col("found"), F.col("rival")
 
-    def is_outdone(match: Column) -> Column:
-        def outdoes(rival: Column) -> Column:
-            end = F.least(match.first_word + match.n_words, rival.first_word + rival.n_words)
-            overlap = end - F.greatest(match.first_word, rival.first_word)
-            return (rival.margin > match.margin) & (2 * overlap > match.n_words)
+    def section(word: Column) -> Column:
+        return F.floor(word / _SECTION_WORDS)
 
-        return F.exists("found", outdoes)
+    covered = F.sequence(section(match.first_word), section(match.first_word + match.n_words))
+    rivals = matches.select("key", F.explode(covered), "found").toDF("rival_key", "section", "rival")
+    meets = (F.col("key") == F.col("rival_key")) & (section(match.first_word + match.n_words / 2) == F.col("section"))
+    end = F.least(match.first_word + match.n_words, rival.first_word + rival.n_words)
+    overlap = end - F.greatest(match.first_word, rival.first_word)
+    outdoes = (rival.margin > match.margin) & (2 * overlap > match.n_words)
+    return matches.join(never_broadcast(rivals), meets & outdoes, "left_anti")
 
-    matches = F.transform(F.filter("found", lambda match: ~is_outdone(match)), lambda match: match.dropFields("margin"))
-    return hand_back(rows, docs, licenses=F.array_distinct(matches.license), matches=matches)
+
+def _best_places(matches: DataFrame) -> DataFrame:
+    """For each text and template, the first of the places that hold most of its shingles."""
+    match = F.col("found")
+    best = F.max_by(match.dropFields("margin"), F.struct(match.containment, -match.first_word))
+    return matches.groupBy("key", "block", "template").agg(best.alias("found")).select("key", "found")
 
 
 def _template_blocks(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> Iterator[DataFrame]:
@@ -173,7 +193,7 @@ def _candidates(texts: DataFrame, templates: DataFrame, bandings: Sequence[Bandi
 def _verified_matches(
     texts: DataFrame, templates: DataFrame, bandings: Sequence[Banding], min_containment: float
 ) -> DataFrame:
-    """For each text and template, the stretch that holds most of the template's shingles, if it holds enough."""
+    """For each text and template, every place that holds enough of the template's shingles."""
     wanted = templates.select(
         "template", "license", F.size("words").alias("n_words"), _distinct_shingles(F.col("words")).alias("wanted")
     )
@@ -186,9 +206,4 @@ def _verified_matches(
     first_word = F.col("words_before") + F.regexp_count(before_match, F.lit(" "))
     margin = 2 * F.size("shared") - F.size("wanted")
     match = F.struct("license", first_word.alias("first_word"), "n_words", "containment", margin.alias("margin"))
-    return (
-        rows.where(F.col("containment") >= min_containment)
-        .groupBy("key", "template")
-        .agg(F.max_by(match, F.struct("containment", -first_word)).alias("found"))
-        .select("key", "found")
-    )
+    return rows.where(F.col("containment") >= min_containment).select("key", "template", match.alias("found"))

@@ -30,6 +30,15 @@ def test_every_notice_is_found_at_every_alignment_and_told_from_its_relatives(sp
         assert [(match["first_word"], match["containment"]) for match in found[number]["matches"]] == [(before, 1.0)]
 
 
+def test_a_notice_that_is_outdone_at_one_place_still_counts_at_another(spark):
+    templates = standard_templates()
+    two, three = (max(templates[f"BSD-{clauses}-Clause"], key=len) for clauses in (2, 3))
+    before = f"{three} {prose(300, 'between')}"
+    [row] = as_dicts(scan_licenses(documents(spark, [(1, f"{before} {two}")]), templates))
+    places = [(match["license"], match["first_word"]) for match in row["matches"]]
+    assert places == [("BSD-2-Clause", len(re.findall(r"[^\W_]+", before))), ("BSD-3-Clause", 0)]
+
+
 def test_edited_notices_match_exactly_if_enough_is_left(spark):
     chance, notice, texts = random.Random(4), standard_templates()["MIT"][-1], []
     for number in range(200):
