@@ -16,7 +16,7 @@ from storelens.llm.arrays import offsets_of, slices_within
 from storelens.llm.frames import hand_back, prepare_session, row_key, set_aside, words_of
 from storelens.llm.simhash import BitCounts
 from storelens.llm.trie_join import near_links
-from storelens.operators.components import component_roots
+from storelens.operators.components import graph_roots
 from storelens.session import cut_lineage
 
 _SHINGLES_AT_ONCE = 1 << 13
@@ -42,8 +42,7 @@ def near_duplicate_groups(
     seniority = F.struct(F.col("key.doc_id").isNull(), "key")
     distinct = cut_lineage(marked.groupBy("fingerprint").agg(F.min(seniority).alias("senior")))
 
-    links = near_links(distinct, max_distance, block_size).withColumn("corpus", F.lit(0))
-    roots = component_roots(links, "corpus").select(F.col("node").alias("fingerprint"), "root")
+    roots = graph_roots(near_links(distinct, max_distance, block_size)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     leaders = rooted.groupBy("root").agg(F.min("senior").key.alias("leader"))
     led = join_totals(rooted.select("fingerprint", "root"), leaders, ["root"])

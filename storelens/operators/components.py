@@ -28,10 +28,23 @@ def component_roots(links: DataFrame, scope: str) -> DataFrame:
     `links` has the columns `scope`, `node` and `other`; nodes of different scopes never connect. The
     roots themselves, and nodes without a link, get no row.
     """
-    ordered = links.where(F.col("node") != F.col("other")).select(
+    return _roots(_ordered(links, scope).hint("rebalance", scope), scope)
+
+
+def graph_roots(links: DataFrame) -> DataFrame:
+    """Like `component_roots` for one graph without scopes, whose links are dealt to the tasks by their smaller end."""
+    ordered = _ordered(links.withColumn("graph", F.lit(0)), "graph")
+    return _roots(ordered.hint("rebalance", "low"), "graph").drop("graph")
+
+
+def _ordered(links: DataFrame, scope: str) -> DataFrame:
+    return links.where(F.col("node") != F.col("other")).select(
         scope, F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
     )
-    pending, settled = cut_lineage(_contract_within_tasks(ordered.hint("rebalance", scope), scope)), []
+
+
+def _roots(links: DataFrame, scope: str) -> DataFrame:
+    pending, settled = cut_lineage(_contract_within_tasks(links, scope)), []
     while not (unsettled := cut_lineage(_unsettled_scopes(pending, scope))).isEmpty():
         unsettled = broadcast_if_few(unsettled)
         settled.append(pending.join(unsettled, scope, "left_anti"))

@@ -7,10 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from storelens.llm import queries
 from storelens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from storelens.llm.trie_join import near_links, walk_pairs
+from storelens.operators import components
 from tests.llm.corpus import ODD_TEXTS, as_dicts, by_id, documents, prose, sample_texts, with_clashes
 
 
@@ -93,3 +95,23 @@ def test_the_sample_corpus(spark, sample_tables):
     found = by_id(queries.near_duplicate_components(spark, sample_tables))
     for doc_id, (value, component) in expected_rows(sample_texts(sample_tables)).items():
         assert (found[doc_id]["fingerprint"], found[doc_id]["component_id"]) == (f"{value:016x}", component)
+
+
+def test_links_are_contracted_in_many_tasks_and_still_form_whole_groups(spark, monkeypatch):
+    contract, sizes = components._contract_within_tasks, []
+
+    def counting(links, scope):
+        sizes.extend(row["count"] for row in links.groupBy(F.spark_partition_id()).count().collect())
+        return contract(links, scope)
+
+    monkeypatch.setattr(components, "_contract_within_tasks", counting)
+    texts = {number: f"{prose(300, number % 30)} {prose(2, number)}" for number in range(240)}
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        found = by_id(near_duplicate_groups(documents(spark, texts.items())))
+    finally:
+        spark.conf.set(setting, before)
+    assert 2 * max(sizes) < sum(sizes)
+    assert all(found[doc_id]["component_id"] == root for doc_id, (_, root) in expected_rows(texts).items())
