@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from storelens.joins import broadcast_if_few
 from storelens.llm.decontamination import mark_contamination
 from storelens.llm.frames import read_corpus_table
+from storelens.llm.language_id import identify_languages, learn_profiles
 from storelens.llm.language_model import cross_entropy_difference
+from storelens.llm.lexical_search import build_index, search
 from storelens.llm.licenses import scan_licenses, standard_templates
 from storelens.llm.near_duplicates import near_duplicate_groups
 from storelens.llm.packing import pack_documents
@@ -136,3 +138,15 @@ def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     patterns = one_row.select(F.explode(F.lit(list(URL_PATTERNS))).alias("pattern"))
     pages = read_corpus_table(spark, input_dir, "pages").select("page_id", "url")
     return filter_urls(pages, site_rules, patterns).drop("url")
+
+
+def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Predict the language of every document. A quarter of them are held out of the profiles, to measure accuracy."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    docs = read_corpus_table(spark, input_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    return identify_languages(docs.drop("lang"), learn_profiles(docs.where(~F.col("held_out")))).drop("text")
+
+
+def benchmark_rankings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rank all documents by BM25 for every item of the benchmark, and list the best twenty of each."""
+    return search(build_index(_documents(spark, input_dir)), read_corpus_table(spark, input_dir, "benchmark"), k=20)
