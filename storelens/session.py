@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from storelens.sinks.files import Folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Any session that runs a job gets these, unless its owner has chosen other values. They change no result.
@@ -36,6 +40,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_held: ContextVar[list[DataFrame] | None] = ContextVar("held", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Without `master`, spark-submit decides."""
@@ -75,7 +81,29 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (held := _held.get()) is not None:
+        held.append(stored)
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Delete the files behind results of `cut_lineage` that the running job has made and will not read again."""
+    for rows in stored:
+        parent, _, name = rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get().rpartition("/")
+        Folder(rows.sparkSession, parent).delete(name)
+
+
+@contextmanager
+def releasing_checkpoints() -> Iterator[None]:
+    """At the end of a block, release all that it has checkpointed. It must leave its results in tables."""
+    held = []
+    token = _held.set(held)
+    try:
+        yield
+    finally:
+        _held.reset(token)
+        release(*held)
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -102,6 +130,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Every step runs to its end even if another fails; the first failure is then raised.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    with ThreadPoolExecutor(max(1, len(steps))) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

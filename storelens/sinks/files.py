@@ -17,6 +17,10 @@ class Folder:
         """The folder's full address. A path without a scheme lies on the cluster's default file system."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def exists(self) -> bool:
+        """Whether there is anything at this path."""
+        return self._files.exists(self._path)
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._path_class(self._path, name))
@@ -27,7 +31,7 @@ class Folder:
 
     def names(self) -> list[str]:
         """The visible entries in ascending order; none if the folder does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
