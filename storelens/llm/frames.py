@@ -84,9 +84,15 @@ def checkpoint_and_release(rows: DataFrame) -> DataFrame:
 def join_findings(rows: DataFrame, findings: DataFrame, key: str, name: str) -> DataFrame:
     """Give each row the sorted list of the distinct values of column `name` that `findings` has for its key.
 
-    The findings are stored and counted first. If they are few, they are broadcast and the texts stay in place.
+    Only the rows that may have a finding are shuffled. A broadcast bit set of the keys, whose size is bounded, lets
+    all others stay in place. The more keys there are, the more rows it lets through in vain, and nothing else changes.
     """
-    findings = checkpoint_and_release(findings)
-    lists = findings.groupBy(key).agg(F.sort_array(F.collect_set(name)).alias(name))
-    lists = F.broadcast(lists) if findings.count() <= MAX_BROADCAST_KEYS else never_broadcast(lists.hint("rebalance"))
-    return rows.join(lists, key, "left").withColumn(name, F.coalesce(name, F.array()))
+    lists = checkpoint_and_release(findings.groupBy(key).agg(F.sort_array(F.collect_set(name)).alias(name)))
+    hashed = F.xxhash64(key)
+    cell = F.pmod(hashed, F.lit(MAX_BROADCAST_KEYS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, 58).cast("int"))
+    marks = lists.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
+    marks, is_marked = F.broadcast(marks), (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bit) != 0)
+    joined = rows.join(marks, is_marked, "left_semi").join(never_broadcast(lists), key, "left")
+    both = joined.unionByName(rows.join(marks, is_marked, "left_anti"), allowMissingColumns=True)
+    return both.withColumn(name, F.coalesce(name, F.array()))

@@ -17,9 +17,10 @@ def test_a_released_checkpoint_needs_no_shuffle_output_and_changes_no_setting(sp
     assert rows_of(stored) == [(number,) for number in range(100)] and spark.conf.get(setting) == before
 
 
-@pytest.mark.parametrize("limit, join", [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
-def test_findings_are_broadcast_only_if_few(spark, monkeypatch, limit, join):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", limit)
-    findings = spark.range(1).select("id", F.explode(F.lit([7, 5, 7])).alias("found"))
-    joined = frames.join_findings(spark.range(2), findings, "id", "found")
-    assert join in plan_of(joined) and rows_of(joined) == [(0, [5, 7]), (1, [])]
+@pytest.mark.parametrize("cells", [1, 1_000_000])
+def test_findings_reach_their_rows_by_one_plan_however_full_the_bit_set_is(spark, monkeypatch, cells):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", cells)
+    findings = spark.range(0, 200, 2).select("id", F.explode(F.lit([7, 5, 7])).alias("found"))
+    joined = frames.join_findings(spark.range(200), findings, "id", "found")
+    assert "SortMergeJoin" in plan_of(joined) and "LeftAnti" in plan_of(joined)
+    assert rows_of(joined) == [(number, [] if number % 2 else [5, 7]) for number in range(200)]
