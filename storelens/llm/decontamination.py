@@ -4,13 +4,17 @@ A window per item length and position would cost dozens of fingerprints per word
 size classes. A class's window is a little shorter than its shortest item, and every such window of an item is
 indexed. Documents can then be read in strides, and a copied item still contains one whole window.
 
-The benchmark goes to the documents in blocks of bounded size. Nothing but the leaks is stored between blocks.
+The benchmark is indexed in blocks of bounded size. A task takes the fingerprints of its texts once, and looks them up
+in one block after another. Only a benchmark that outgrows a broadcast needs further passes, which store just the leaks.
 """
 
 import math
+import pickle
+import zlib
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from functools import lru_cache, partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -51,14 +55,17 @@ def mark_contamination(
     shingle_words: int = 5,
     radius: int = 11,
     block_chars: int = 500_000,
+    blocks_per_pass: int = 100,
 ) -> DataFrame:
     """Find the places where a `text` repeats an item of `benchmark`, which has a numeric `item_id` and `text`.
 
-    Words are runs of letters and digits in either case. Fingerprints are taken over pairs of words, and every window
-    within `radius` bits of an item's window is a candidate. Its similarity is the weighted share of the item's
-    shingles that the best window of exactly the item's length holds there. A shingle weighs less the more items have
-    it, so a shared instruction alone makes no leak. An unchanged copy is always found. Items without a whole shingle
-    are ignored. A block of about `block_chars` of items is broadcast at a time, and each block reads the documents.
+    Words are runs of letters and digits in either case, or single characters in scripts without spaces. Fingerprints
+    are taken over pairs of words, and every window within `radius` bits of an item's window is a candidate. Its
+    similarity is the weighted share of the item's shingles that the best window of exactly the item's length holds
+    there. A shingle weighs less the more items have it, so a shared instruction alone makes no leak. An unchanged copy
+    is always found. An item with fewer than `shingle_words` is one shingle, even a single word, and one without any
+    word matches nothing. A task indexes about `block_chars` of items at a time, and `blocks_per_pass` such blocks are
+    broadcast for one reading of the documents.
 
     Every row is returned with `contaminated` and `leaks`, a sorted list of `item_id`, `start`, `end` (code points,
     exclusive) and `similarity`; of equally good windows the first is given. Null and empty texts are clean, as is
@@ -69,19 +76,21 @@ def mark_contamination(
     rows = set_aside(docs, key=row_key(), text=valid_text())
     search = partial(_leaks, min_similarity=min_similarity, shingle_words=shingle_words, radius=radius)
     items = (_Item(*row) for row in _weighted_items(benchmark, shingle_words).toLocalIterator())
-    blocks = gather_up_to(items, lambda item: len(item.text), block_chars)
-    # The first block, usually the only one, is searched in the pass that returns the rows.
-    first = next(blocks, None)
+    gathered = gather_up_to(items, lambda item: len(item.text), block_chars)
+    blocks = (zlib.compress(pickle.dumps(block)) for block in gathered)
+    passes = iter(lambda: list(islice(blocks, blocks_per_pass)), [])
+    # The first pass, usually the only one, is the one that returns the rows.
+    first = next(passes, None)
     leaks = search(docs.sparkSession.sparkContext.broadcast(first)) if first else F.array().cast(_LEAKS)
-    if further := [_stored_leaks(rows, block, search) for block in blocks]:
+    if further := [_stored_leaks(rows, more, search) for more in passes]:
         rows, leaks = join_findings(rows, union_all(further), "key", "stored"), F.concat(leaks, "stored")
     rows = evaluate_once(rows, "leaks", leaks)
     return hand_back(rows, docs, contaminated=F.size("leaks") > 0, leaks=F.sort_array("leaks"))
 
 
-def _stored_leaks(rows: DataFrame, block: Sequence[_Item], search: Callable[[Broadcast], Column]) -> DataFrame:
-    """Checkpoint one row per leak of a block's items, after which no machine needs the block any more."""
-    shared = rows.sparkSession.sparkContext.broadcast(block)
+def _stored_leaks(rows: DataFrame, blocks: Sequence[bytes], search: Callable[[Broadcast], Column]) -> DataFrame:
+    """Checkpoint one row per leak of some blocks' items, after which no machine needs those blocks any more."""
+    shared = rows.sparkSession.sparkContext.broadcast(blocks)
     searched = evaluate_once(rows, "leaks", search(shared))
     try:
         return cut_lineage(searched.select("key", F.explode("leaks").alias("stored")))
@@ -89,6 +98,10 @@ def _stored_leaks(rows: DataFrame, block: Sequence[_Item], search: Callable[[Bro
         shared.destroy()
 
 
+def _words_of(texts: Sequence[str]) -> Words:
+    return Words(texts, folded(), split_unspaced=True)
+
+
 def _shingles(text: str, words: Words, first: int, end: int, width: int) -> list[str]:
     """The shingles of some of the words of a single text."""
     places = zip(words.starts[first:end].tolist(), words.lengths[first:end].tolist())
@@ -101,7 +114,8 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
 
     @F.arrow_udf("array<string>")
     def shingles_of(texts: pa.Array) -> pa.Array:
-        found = [_shingles(text, Words([text], folded()), 0, len(text), shingle_words) for text in texts.to_pylist()]
+        split = ((text, _words_of([text])) for text in texts.to_pylist())
+        found = [_shingles(text, words, 0, len(words), min(shingle_words, len(words) or 1)) for text, words in split]
         return pa.array(found, pa.list_(pa.string()))
 
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), valid_text().alias("text")).distinct()
@@ -115,18 +129,28 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     return items.join(weighted, "item").select("item_id", "text", "weights").repartition(1 + (chars or 0) // 1_000_000)
 
 
-def _leaks(block: Broadcast, min_similarity: float, shingle_words: int, radius: int) -> Column:
+def _leaks(blocks: Broadcast, min_similarity: float, shingle_words: int, radius: int) -> Column:
     @F.arrow_udf(_LEAKS)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = _ItemIndex(block.value, min_similarity, shingle_words, radius)
+        @lru_cache(maxsize=1)
+        def index_of(block: bytes) -> _ItemIndex:
+            return _ItemIndex(pickle.loads(zlib.decompress(block)), min_similarity, shingle_words, radius)
+
         for texts in batches:
-            yield pa.array([leaks for group in text_groups(texts) for leaks in index.leaks(group)], _ARROW_LEAKS)
+            groups = [_Fingerprinted(group) for group in text_groups(texts)]
+            found = [[] for _ in range(len(texts))]
+            for index in map(index_of, blocks.value):
+                for leaks, more in zip(found, (more for group in groups for more in index.leaks(group))):
+                    leaks += more
+            yield pa.array(found, _ARROW_LEAKS)
 
     return search("text")
 
 
 def _size_class(pairs: int) -> _SizeClass:
     """The class of an item with that many word pairs. Each class starts a third above the one before."""
+    if pairs == 0:
+        return _SizeClass(0, 1)
     shortest = 1
     while (following := math.ceil(shortest * 4 / 3)) <= pairs:
         shortest = following
@@ -136,7 +160,7 @@ def _size_class(pairs: int) -> _SizeClass:
 
 def _word_pairs(texts: Sequence[str]) -> tuple[Words, np.ndarray]:
     """The words of the texts, and the hash of each word with the next. In capitals, ß is written SS."""
-    words = Words([text.replace("ß", "ss") for text in texts], folded())
+    words = _words_of([text.replace("ß", "ss") for text in texts])
     return words, mix(words.hashes[:-1] * np.uint64(3) + words.hashes[1:])
 
 
@@ -146,36 +170,58 @@ def _windows(word_counts: np.ndarray, size: int, stride: int) -> tuple[np.ndarra
     return owners(counts), ranges(0, counts) * stride
 
 
+def _fingerprints(words: Words, bits: BitCounts, firsts: np.ndarray, size: int) -> np.ndarray:
+    """The SimHash of the windows of `size` pairs that start at these words. That of a lone word is its hash."""
+    return bits.fingerprints(firsts, size) if size else words.hashes[firsts]
+
+
+class _Fingerprinted:
+    """Some texts, and the fingerprints of their windows in each size class that has been asked for."""
+
+    def __init__(self, texts: Sequence[str]):
+        self.texts = texts
+        self._windows: dict[_SizeClass, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+
+    def windows(self, shapes: Collection[_SizeClass]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each class the text, the first word and the fingerprint of every window."""
+        if new := [shape for shape in shapes if shape not in self._windows]:
+            words, pairs = _word_pairs(self.texts)
+            bits = BitCounts(pairs, max(shape.size for shape in new))
+            for shape in new:
+                rows, firsts = _windows(words.counts, *shape)
+                fingerprints = _fingerprints(words, bits, words.offsets[rows] + firsts, shape.size)
+                self._windows[shape] = rows.astype(np.int32), firsts.astype(np.int32), fingerprints
+        return [self._windows[shape] for shape in shapes]
+
+
 class _ItemIndex:
     """The Hamming indexes over the windows of a block of items, one per size class."""
 
     def __init__(self, items: Sequence[_Item], min_similarity: float, shingle_words: int, radius: int):
         self._items, self._min_similarity, self._shingle_words = items, min_similarity, shingle_words
         words, pairs = _word_pairs([item.text for item in items])
-        self._lengths, self._longest = words.counts.tolist(), int(words.counts.max())
-        bits, classes = BitCounts(pairs, self._longest), [_size_class(length - 1) for length in self._lengths]
+        self._lengths = words.counts.tolist()
+        bits, classes = BitCounts(pairs, max(self._lengths)), [_size_class(length - 1) for length in self._lengths]
         self._indexes = {}
         for shape in set(classes):
             item, first = _windows(words.counts * [own == shape for own in classes], shape.size, 1)
-            fingerprints = bits.fingerprints(words.offsets[item] + first, shape.size)
+            fingerprints = _fingerprints(words, bits, words.offsets[item] + first, shape.size)
             self._indexes[shape] = HammingIndex(fingerprints, radius), item, first
 
-    def leaks(self, texts: Sequence[str]) -> list[list[tuple]]:
+    def leaks(self, group: _Fingerprinted) -> list[list[tuple]]:
         """The verified leaks of each text."""
-        found = [[] for _ in texts]
-        for row, places in self._candidates(texts).items():
-            words = Words([texts[row]], folded())
+        found = [[] for _ in group.texts]
+        for row, places in self._candidates(group).items():
+            words = _words_of([group.texts[row]])
             for item, firsts in places.items():
-                found[row] += self._verify(texts[row], words, item, np.array(sorted(firsts)))
+                found[row] += self._verify(group.texts[row], words, item, np.array(sorted(firsts)))
         return found
 
-    def _candidates(self, texts: Sequence[str]) -> dict[int, dict[int, set[int]]]:
+    def _candidates(self, group: _Fingerprinted) -> dict[int, dict[int, set[int]]]:
         """By text and item, the words at which the item would start if near windows lay on each other."""
-        words, pairs = _word_pairs(texts)
-        bits, candidates = BitCounts(pairs, self._longest), defaultdict(lambda: defaultdict(set))
-        for (size, stride), (index, items, item_firsts) in self._indexes.items():
-            rows, firsts = _windows(words.counts, size, stride)
-            for window, member in index.search(bits.fingerprints(words.offsets[rows] + firsts, size)):
+        candidates, windows = defaultdict(lambda: defaultdict(set)), group.windows(self._indexes)
+        for (index, items, item_firsts), (rows, firsts, fingerprints) in zip(self._indexes.values(), windows):
+            for window, member in index.search(fingerprints):
                 starts = firsts[window] - item_firsts[member]
                 for row, item, start in zip(rows[window].tolist(), items[member].tolist(), starts.tolist()):
                     candidates[row][item].add(start)
@@ -184,7 +230,7 @@ class _ItemIndex:
     def _verify(self, text: str, words: Words, item: int, firsts: np.ndarray) -> set[tuple]:
         """Slide a window of the item's length over the surroundings of each cluster of candidates."""
         item_id, _, weights = self._items[item]
-        length, width = min(self._lengths[item], len(words)), self._shingle_words
+        length, width = min(self._lengths[item], len(words)), min(self._lengths[item], self._shingle_words)
         slack, leaks = length // 4 + 1, set()
         for cluster in np.split(firsts, np.flatnonzero(np.diff(firsts) > 2 * slack) + 1):
             low, high = np.clip([cluster[0] - slack, cluster[-1] + slack], 0, len(words) - length).tolist()

@@ -15,6 +15,9 @@ GROUP_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 # No letter, mark or digit that words are made of lies beyond the first four planes of Unicode.
 _WORD_PLANES_END = 0x40000
+# The scripts that put no spaces between words. Thai comes first in Unicode.
+_UNSPACED_SCRIPTS = ("Thai", "Lao", "Myanmar", "Khmer", "Hiragana", "Katakana", "Han")
+_FIRST_UNSPACED = 0x0E00
 
 
 def text_groups(texts: pa.Array) -> Iterator[list[str]]:
@@ -43,6 +46,16 @@ def folded() -> np.ndarray:
     return alphabet
 
 
+@cache
+def _unspaced() -> np.ndarray:
+    """For every code point, whether it belongs to a script without spaces."""
+    points = np.r_[_FIRST_UNSPACED:0xD800, 0xE000:_WORD_PLANES_END].astype(np.uint32)
+    scripts = "|".join(rf"\p{{{script}}}" for script in _UNSPACED_SCRIPTS)
+    table = np.zeros(sys.maxunicode + 1, bool)
+    table[points] = pc.match_substring_regex(pa.array(points.view("U1")), scripts)
+    return table
+
+
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
@@ -55,13 +68,18 @@ def _powers(base: int, count: int) -> np.ndarray:
 class Words:
     """The words of some texts, as parallel arrays in reading order.
 
-    `alphabet` maps every code point to the symbol that stands for it in a word, or to 0 if it separates words.
+    `alphabet` maps every code point to the symbol that stands for it in a word, or to 0 if it separates words. With
+    `split_unspaced`, each character of a script that is written without spaces is a word of its own.
     """
 
-    def __init__(self, texts: Sequence[str], alphabet: np.ndarray):
+    def __init__(self, texts: Sequence[str], alphabet: np.ndarray, split_unspaced: bool = False):
         self.symbols = alphabet.take(_code_points("\n".join(["", *texts, ""])))
         inside = self.symbols != 0
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        if split_unspaced and self.symbols.max() >= _FIRST_UNSPACED:
+            is_alone = _unspaced().take(self.symbols)
+            cuts = np.flatnonzero(inside[1:] & inside[:-1] & (is_alone[1:] | is_alone[:-1])) + 1
+            edges = np.sort(np.concatenate([edges, cuts, cuts]))
         self.first_symbols, self.lengths = edges[::2].copy(), edges[1::2] - edges[::2]
         self._text_starts = offsets_of([len(text) + 1 for text in texts]) + 1
         self.offsets = np.searchsorted(self.first_symbols, self._text_starts)

@@ -2,27 +2,30 @@
 
 import math
 import random
-import re
 from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 
 from storelens.llm import decontamination, frames, queries
 from storelens.llm.decontamination import mark_contamination
 from storelens.llm.simhash import BitCounts, HammingIndex
 from storelens.session import cut_lineage
-from tests.llm.corpus import ODD_TEXTS, as_dicts, by_id, documents, prose, sample_texts, with_clashes, words
+from tests.llm.corpus import ODD_TEXTS, as_dicts, by_id, documents, plan_of, prose, sample_texts, with_clashes, words
 
 
-def shingles(text):
-    split = re.findall(r"[^\W_]+", text.casefold())
-    return [tuple(split[first : first + 5]) for first in range(len(split) - 4)]
+def split(text):
+    return regex.findall(r"[\p{Han}\p{Hiragana}]|[^\W_\p{Han}\p{Hiragana}]+", text.casefold())
+
+
+def shingles(listed, width):
+    return [tuple(listed[first : first + width]) for first in range(len(listed) - width + 1)]
 
 
 def brute_force(texts, items):
     """The best similarity of each text and item, where it reaches 0.8."""
-    wanted = {item_id: shingles(item) for item_id, item in items.items()}
+    wanted = {item_id: shingles(split(item), min(5, len(split(item)))) for item_id, item in items.items()}
     frequency = Counter(shingle for listed in wanted.values() for shingle in set(listed))
 
     def weight(some):
@@ -30,9 +33,10 @@ def brute_force(texts, items):
 
     best, distinct = {}, {item_id: (set(listed), weight(set(listed))) for item_id, listed in wanted.items()}
     for doc_id, text in texts.items():
-        own = shingles(text)
-        anywhere = set(own)
+        by_width = {width: shingles(split(text), width) for width in {len(shingle) for shingle in frequency}}
+        anywhere = {shingle for own in by_width.values() for shingle in own}
         for item_id, (sought, total) in distinct.items():
+            own = by_width[len(wanted[item_id][0])]
             # No window holds more of an item than the whole text does.
             if weight(sought & anywhere) >= 0.8 * total:
                 windows = (own[first : first + len(wanted[item_id])] for first in range(len(own)))
@@ -65,7 +69,7 @@ def test_narrow_counters_give_exact_fingerprints(length):
 
 
 def test_a_copy_of_any_length_is_found_at_any_place(spark):
-    items = {size: "Straße " + prose(size - 1, size) for size in [*range(5, 40), 60, 200, 700]}
+    items = {size: "Straße " + prose(size - 1, size) for size in [*range(2, 40), 60, 200, 700]}
     cases = [(size, prose(before, "before") + "\n") for size in items for before in range(1, 10)]
     texts = [before + items[size].upper().replace(" ", ", ") for size, before in cases]
     found = by_id(mark_contamination(documents(spark, enumerate(texts)), documents(spark, items.items(), "item_id")))
@@ -95,6 +99,7 @@ def test_odd_rows_against_odd_items_in_several_blocks(spark):
     first, second = prose(20, 1), prose(30, 2)
     items = [*enumerate(ODD_TEXTS[:5]), (8, first), (8, first), (None, second)]
     expected = {f"{first} {prose(60_000, 'long')} {second} {first}": [None, 8, 8]} | {text: [] for text in ODD_TEXTS}
+    expected |= {"one": [3], "Two words": [4]}
     rows = [(doc_id, text) for text in expected for doc_id in (1, 1, None)]
     docs = with_clashes(documents(spark, rows), "Leaks", "item_id")
     found = as_dicts(mark_contamination(docs, documents(spark, items, "item_id"), block_chars=10))
@@ -104,7 +109,7 @@ def test_odd_rows_against_odd_items_in_several_blocks(spark):
         assert (row["contaminated"], row["item_id"]) == (bool(row["leaks"]), "given")
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
+@pytest.mark.parametrize("broadcast_limit", [1, 100])
 def test_further_blocks_store_their_leaks_and_no_document(spark, monkeypatch, broadcast_limit):
     stored_types = []
 
@@ -117,12 +122,24 @@ def test_further_blocks_store_their_leaks_and_no_document(spark, monkeypatch, br
     items = {number: prose(25, number) for number in range(3)}
     texts = {1: " ".join(items.values()), 2: f"{prose(40, 'own')} {items[1]}", 3: prose(40, "clean")}
     benchmark = documents(spark, items.items(), "item_id")
-    marked = mark_contamination(documents(spark, texts.items()), benchmark, block_chars=10)
+    marked = mark_contamination(documents(spark, texts.items()), benchmark, block_chars=10, blocks_per_pass=1)
     assert similarities(marked) == brute_force(texts, items)
     _, *after_the_items = stored_types
     assert len(after_the_items) == 2 and not any("string" in listed for listed in after_the_items)
 
 
+def test_short_and_unspaced_items_in_many_blocks_cost_one_scan(spark):
+    riddle = "一个水池有两个进水管，单开甲管六小时注满，单开乙管三小时注满，两管齐开几小时可以注满？"
+    items = dict(enumerate(["Who wrote Finnegans Wake?", riddle, "Quux", *(prose(25, number) for number in range(8))]))
+    texts = [f"Quiz: WHO wrote Finnegans Wake... {items[9]}", f"例题{riddle}答案是2小时", riddle.replace("六", "五"), "a quux"]
+    texts = dict(enumerate([*texts, "Who wrote Finnegans notes?", riddle[:20]]))
+    benchmark = documents(spark, items.items(), "item_id")
+    marked = mark_contamination(documents(spark, texts.items()), benchmark, block_chars=1)
+    assert plan_of(marked).count("Scan") == 1
+    found = similarities(marked)
+    assert found == brute_force(texts, items) and set(found) == {(0, 0), (0, 9), (1, 1), (2, 1), (3, 2)}
+
+
 def test_no_rows_and_no_items(spark):
     some, none = [(1, prose(20, 1))], []
     assert mark_contamination(documents(spark, none), documents(spark, some, "item_id")).count() == 0
