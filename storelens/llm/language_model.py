@@ -25,6 +25,7 @@ from storelens.llm.arrays import gather_up_to, mix, offsets_of, ranges, slices_w
 from storelens.llm.frames import checkpoint_and_release, prepare_session, valid_text
 from storelens.llm.totals import FOLD_BITS, FOLDS, MESSAGES, read_replies, reply_to, requests_for
 from storelens.llm.words import GROUP_BYTES, Words, as_written, text_groups
+from storelens.session import release
 
 # A word is known if the target has it this often, whatever the target's size.
 MIN_WORD_COUNT = 2
@@ -69,9 +70,10 @@ def cross_entropy_difference(
     texts = docs.select(F.col("doc_id").cast("long"), valid_text(), is_true(is_target))
     texts = texts.toDF("doc_id", "text", "is_target")
     needed, known_words = _vocabulary_bounds(texts.where("is_target").select("text"), min_word_share)
-    blocks = checkpoint_and_release(_encoded_blocks(texts, block_bytes))
-    senders = blocks.count()
-    blocks = checkpoint_and_release(_with_unknown_words(blocks, senders, needed))
+    with_all_words = checkpoint_and_release(_encoded_blocks(texts, block_bytes))
+    senders = with_all_words.count()
+    blocks = checkpoint_and_release(_with_unknown_words(with_all_words, senders, needed))
+    release(with_all_words)
     buckets, uniform = max(1, senders * max(1, order - 1)), 1 / (known_words + 2)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,11 +84,14 @@ def cross_entropy_difference(
 
     def score(encoded: pa.Table, replies: pa.Table) -> pa.Table:
         block = _Block(encoded, order)
-        return block.losses(read_replies(replies, block.keys, buckets), uniform, prior_weights)
+        return block.losses(read_replies(replies, block.keys), uniform, prior_weights)
 
-    replies = reply_to(blocks.mapInArrow(ask, MESSAGES), senders, counters=2)
+    # The requests are by far the largest part, so they are gone before the blocks are shuffled.
+    replies = checkpoint_and_release(reply_to(blocks.mapInArrow(ask, MESSAGES), senders, counters=2))
     losses = blocks.groupBy("sender").cogroup(replies.groupBy("sender")).applyInArrow(score, _LOSSES)
-    return _with_best_weight(checkpoint_and_release(losses), len(prior_weights))
+    losses = checkpoint_and_release(losses)
+    release(blocks, replies)
+    return _with_best_weight(losses, len(prior_weights))
 
 
 def _with_best_weight(losses: DataFrame, weights: int) -> DataFrame:
@@ -132,7 +137,7 @@ def _with_unknown_words(blocks: DataFrame, senders: int, needed: int) -> DataFra
     def mark(encoded: pa.Table, replies: pa.Table) -> pa.Table:
         tokens = _tokens_of(encoded)
         numbers, keys = pd.factorize(_keys(tokens))
-        is_known = (read_replies(replies, keys, senders)[numbers, 0] >= needed) | (tokens == _BOUNDARY)
+        is_known = (read_replies(replies, keys)[numbers, 0] >= needed) | (tokens == _BOUNDARY)
         numbers, tokens = pd.factorize(np.where(is_known, tokens, _UNKNOWN))
         stored = _stored(numbers.take(_ids_of(encoded)), tokens)
         return pa.table({"members": encoded["members"], **stored, "sender": encoded["sender"]})

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.arrays import mix, pack_varints, run_starts, unpack_varints
+from storelens.llm.arrays import pack_varints, run_starts, unpack_varints
 
 # The schema of requests and of replies. A request's entries are keys with counts, a reply's just the totals.
 MESSAGES = "bucket long, sender long, entries binary"
@@ -46,27 +46,25 @@ def _unpack_requests(column: pa.ChunkedArray, counters: int) -> tuple[np.ndarray
     return entries, offsets
 
 
-def _bucket_order(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which distinct keys are sent, ascending within each bucket, and their buckets in that order."""
-    order = np.argsort(keys)
-    bucket = (mix(keys[order].view(np.uint64) >> FOLD_BITS) % buckets).astype(np.min_scalar_type(buckets))
-    by_bucket = np.argsort(bucket, kind="stable")
-    return order[by_bucket], bucket[by_bucket].astype(np.int64)
+def buckets_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each 63-bit hash. Buckets are ranges, so the keys of a message lie close together."""
+    return (keys >> 32) * buckets >> 31
 
 
 def requests_for(sender: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.RecordBatch:
     """The requests of a block that has a row of `counts` for each of its distinct `keys`."""
-    order, bucket = _bucket_order(keys, buckets)
+    order = np.argsort(keys)
+    bucket = buckets_of(keys.take(order), buckets)
     firsts = run_starts(bucket)
     entries = _pack_requests(np.column_stack([keys, counts]).take(order, axis=0), np.append(firsts, len(keys)))
     return pa.record_batch({"bucket": bucket[firsts], "sender": np.full(len(firsts), sender), "entries": entries})
 
 
-def read_replies(replies: pa.Table, keys: np.ndarray, buckets: int) -> np.ndarray:
+def read_replies(replies: pa.Table, keys: np.ndarray) -> np.ndarray:
     """The totals of the keys that a block asked for, in the order of `keys`."""
     received = unpack_varints(replies.sort_by("bucket")["entries"])[0].reshape(len(keys), -1)
     totals = np.empty_like(received)
-    totals[_bucket_order(keys, buckets)[0]] = received
+    totals[np.argsort(keys)] = received
     return totals
 
 
