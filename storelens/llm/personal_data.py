@@ -31,11 +31,13 @@ from storelens.llm.frames import (
 )
 from storelens.llm.spans import FINDINGS, Span, as_findings
 from storelens.llm.words import Words, folded, text_groups
-from storelens.session import cut_lineage
+from storelens.session import cut_lineage, spread_by
 
 ENTITY_KINDS = ("email", "ip", "card", "phone")
 # A revealing term is cut to the first of these lengths at which it no longer reveals too much.
 GENERALISED_LENGTHS = (6, 3)
+# The pairs of one document's entities and terms are formed in parts of at most about this many.
+PAIRS_PER_PART = 1_000_000
 
 # The patterns of the entities. An e-mail address is found from its @, and a number only from its first digit, so
 # that a long run of letters or digits is not tried again from each of its characters.
@@ -53,11 +55,12 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9) -> DataFrame:
     """Mask e-mail addresses, IP addresses, card and phone numbers in each `text`, and the terms that reveal them.
 
     Terms are runs of letters and digits in either case. A term co-occurs with an entity in every document that has
-    both, however far apart. It reveals the entity if its PMI exceeds `max_disclosure` of the entity's information. A
-    pair that is seen just once may be chance, so it is scored as if one more document had the term alone. Where they
-    co-occur, every use of a revealing term is generalised to the longest prefix that passes the same test, as in
-    `Kowals*`, or else removed. Documents without an entity stay as they are. An entity that all documents have carries
-    no information, so no term reveals it.
+    both, however far apart. It reveals the entity if its PMI exceeds `max_disclosure` of the entity's information.
+    A document is no evidence about itself, so p(entity | term) is taken from all the others that have the term. A pair
+    thus needs support, and one that is seen just once reveals nothing, in a corpus of any size. Where they co-occur,
+    every use of a revealing term is generalised to the longest prefix that passes the same test, as in `Kowals*`, or
+    else removed. Documents without an entity stay as they are. An entity that all documents have carries no
+    information, so no term reveals it.
 
     Every row is returned with `sanitised_text` and `spans`: `kind`, `start` and exclusive `end` in code points, by kind
     as in `ENTITY_KINDS` and then `term`, and by start. Spans of different kinds may overlap. Null text is empty, and
@@ -196,27 +199,44 @@ def _document_frequencies(texts: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(F.sum("docs_sum").alias("with_term"))
 
 
+def _in_classes(mentions: DataFrame, listed: str, member: str) -> DataFrame:
+    """A row per `key` and member of its list. Members with the same documents share a `class`, which has `n_docs`."""
+    uses = mentions.select("key", "copies", "parts", F.explode(listed).alias(member))
+    documents = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "key")).alias(half) for half in ("high", "low")])
+    classes = uses.groupBy(member).agg(documents.alias("class"), F.sum("copies").alias("n_docs"))
+    # No other document can tell anything about a member that just one has.
+    return join_totals(uses, classes.where(F.col("n_docs") > 1), [member])
+
+
 def _revealing_terms(mentions: DataFrame, texts: DataFrame, max_disclosure: float) -> DataFrame:
-    """Each `key` with every `term` that reveals more than `max_disclosure` of the information of an entity there."""
+    """Each `key` with every `term` that reveals more than `max_disclosure` of the information of an entity there.
+
+    Entities with the same documents score alike, and so do such terms if they are equally frequent. So only classes
+    are paired, and a mirrored directory has one of entities. A document that has many is split by term.
+    """
     documents = texts.count()
+    parts = F.ceil(F.size("entities").cast("long") * F.size("terms") / PAIRS_PER_PART)
+    mentions = mentions.withColumn("parts", F.greatest(F.lit(1), F.least(parts, F.size("terms"))))
+    entities = _in_classes(mentions, "entities", "entity").select("key", "parts", "class", "n_docs").distinct()
+    entities = cut_lineage(entities.toDF("key", "parts", "entity_class", "with_entity"))
+    terms = _in_classes(mentions.join(never_broadcast(entities), "key", "left_semi"), "terms", "term")
+    terms = join_totals(terms, _document_frequencies(texts), ["term"])
 
-    def reveals(certainty: Column, with_entity: Column) -> Column:
+    def reveals(together: Column, with_entity: Column) -> Column:
+        certainty = F.try_divide(together - 1, F.col("term_class.with_term") - 1)
         information = F.log(documents / with_entity)
         return F.try_divide(information + F.log(certainty), information) > max_disclosure
 
-    held = mentions.select("key", "copies", F.explode("entities").alias("entity"))
-    held = join_totals(held, held.groupBy("entity").agg(F.sum("copies").alias("with_entity")), ["entity"])
-    # The entities that only one and the same document has all score alike, so one of them stands for the others.
-    with_entity, with_term, together = F.col("with_entity"), F.col("with_term"), F.col("together")
-    alike = held.groupBy("key", "copies", "with_entity", F.when(with_entity > 1, F.col("entity")).alias("recurring"))
-    held = cut_lineage(alike.agg(F.min("entity").alias("entity")).drop("recurring"))
-
-    terms = mentions.select("key", F.explode("terms").alias("term"))
-    terms = join_totals(terms, _document_frequencies(texts), ["term"])
-    # A term is passed over only if it would stay harmless even in all documents of the entity.
-    pairs = terms.join(never_broadcast(held), "key").where(reveals(with_entity / with_term, with_entity))
-    pairs = checkpoint_and_release(pairs)
-    counted = pairs.groupBy("entity", "term", "with_entity", "with_term").agg(F.sum("copies").alias("together"))
-    certainty = together / F.when(together == 1, with_term + 1).otherwise(with_term)
-    risky = counted.where(reveals(certainty, with_entity)).select("entity", "term")
-    return join_totals(pairs, risky, ["entity", "term"], "left_semi").select("key", "term").distinct()
+    # A term is passed over only if it would stay harmless even for the rarest entity that could be in its documents.
+    terms = terms.withColumn("term_class", F.struct("class", "with_term")).where(reveals(F.col("n_docs"), F.lit(2)))
+    part = F.pmod(F.xxhash64("term_class"), "parts").alias("part")
+    terms = checkpoint_and_release(terms.select("key", "copies", "term", "term_class", part))
+    held = terms.drop("term").distinct()
+
+    in_all_parts = entities.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    place, pair = ["key", "part"], ["entity_class", "term_class"]
+    pairs = spread_by(held, *place).join(never_broadcast(spread_by(in_all_parts, *place)), place)
+    counted = pairs.groupBy(*pair, "with_entity").agg(F.sum("copies").alias("together"))
+    risky = counted.where(reveals(F.col("together"), F.col("with_entity"))).select(pair)
+    exposed = join_totals(held, risky, ["term_class"]).join(never_broadcast(entities), ["key", pair[0]], "left_semi")
+    return terms.join(never_broadcast(exposed), ["key", "term_class"], "left_semi").select("key", "term")

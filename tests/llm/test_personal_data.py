@@ -1,12 +1,15 @@
 """Entities against their plain patterns, and revealing terms by hand. All names and numbers are made up."""
 
 import hashlib
+import math
 import random
 import re
 
-from storelens.llm import queries
+import pytest
+
+from storelens.llm import personal_data, queries
 from storelens.llm.personal_data import entity_spans, sanitise
-from tests.llm.corpus import ODD_TEXTS, as_dicts, by_id, documents, prose, sample_texts, with_clashes
+from tests.llm.corpus import ODD_TEXTS, as_dicts, by_id, documents, prose, sample_texts, with_clashes, words
 
 
 def passes_luhn(digits):
@@ -70,21 +73,54 @@ def test_a_name_far_from_the_address_reveals_it(spark):
     assert by_id(sanitise(documents(spark, enumerate(texts))))[0]["sanitised_text"] == f"[TERM]{body} [EMAIL]"
 
 
-def test_entities_of_a_single_document_are_scored_with_a_smoothed_estimate(spark):
-    # Each address carries 11 bits. The name counts as 1 in 2 and reveals 10, the town as 1 in 3 and reveals 9.4.
-    texts = ["Ask Kowalczyk in Zwettl: jan@example.org, 192.0.2.1", "Zwettl"] + ["Ask in"] * 2046
-    found = by_id(sanitise(documents(spark, enumerate(texts))))
-    assert [found[number]["sanitised_text"] for number in (0, 1)] == ["Ask [TERM] in Zwettl: [EMAIL], [IP]", "Zwettl"]
+@pytest.mark.parametrize("size", [1_000, 100_000])
+def test_a_pair_seen_once_reveals_nothing_in_a_corpus_of_any_size(spark, size):
+    letters = ["Ask about photosynthesis: jan@example.org", "Ask Kowalczyk: 192.0.2.1", "Kowalczyk has 192.0.2.1"]
+    docs = documents(spark, enumerate(letters + ["Ask about it"] * size))
+    found = by_id(sanitise(docs).where("doc_id < 3"))
+    assert [found[number]["sanitised_text"] for number in range(3)] == [
+        "Ask about photosynthesis: [EMAIL]",
+        "Ask [TERM]: [IP]",
+        "[TERM] has [IP]",
+    ]
 
 
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
-    # The address is in 2 of 32 documents, 4 bits. Half of the documents with the town have it, so that reveals 3.
-    texts = ["Zwettl 192.0.2.1"] * 2 + ["Zwettl"] * 2 + ["nothing"] * 28
+    # The address is in 2 of 32 documents, 4 bits. Half of the other documents with the town have it: that reveals 3.
+    texts = ["Zwettl 192.0.2.1"] * 2 + ["Zwettl"] + ["nothing"] * 29
     docs = documents(spark, enumerate(texts))
     results = [by_id(sanitise(docs, max_disclosure=share))[0]["sanitised_text"] for share in (0.74, 0.76)]
     assert results == ["[TERM] [IP]", "Zwettl [IP]"]
 
 
+def test_revealing_terms_equal_those_of_plain_mutual_information(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "PAIRS_PER_PART", 4)
+    chance, vocabulary = random.Random(2), words(500, "vocabulary")
+    terms = [chance.choices(vocabulary, k=chance.randint(1, 8)) for _ in range(400)]
+    people = [chance.sample(range(40), chance.randrange(3)) for _ in terms]
+    for own, mentioned in zip(terms, people):
+        own += [f"name{person}" for person in mentioned if chance.random() < 0.4]
+    texts = [" ".join([*own, *(f"192.0.2.{person}," for person in listed)]) for own, listed in zip(terms, people)]
+
+    def reveals(term, person):
+        beside = [person in listed for own, listed in zip(terms, people) if term in own]
+        information = math.log(len(texts) / sum(person in listed for listed in people))
+        return sum(beside) > 1 and information + math.log((sum(beside) - 1) / (len(beside) - 1)) > 0.7 * information
+
+    found, masked = by_id(sanitise(documents(spark, enumerate(texts)), max_disclosure=0.7)), []
+    for number, text in enumerate(texts):
+        masked += (own := [text[span["start"] : span["end"]] for span in found[number]["spans"][len(people[number]) :]])
+        assert own == [term for term in terms[number] if any(reveals(term, person) for person in people[number])]
+    assert 50 < sum(term.startswith("name") for term in masked) < len(masked)
+
+
+def test_a_mirrored_directory_is_one_class_of_entities(spark):
+    # Entity by entity and term by term, this would be 800 million pairs.
+    directory = "\n".join(f"Member{number}: m{number}@example.org" for number in range(20_000))
+    found = by_id(sanitise(documents(spark, enumerate([directory] * 2 + ["Member", "Members"] * 15))))
+    assert found[0]["sanitised_text"] == "\n".join(["Member*: [EMAIL]"] * 20_000)
+
+
 def test_odd_long_and_repeated_rows(spark):
     long = "so on " * 100_000
     expected = {text: text or "" for text in [*ODD_TEXTS, "so on"]}
