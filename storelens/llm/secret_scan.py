@@ -23,6 +23,7 @@ from storelens.llm.automata import CHARACTER_CLASSES, SYMBOLS, Automaton
 from storelens.llm.frames import hand_back, prepare_session, set_aside, valid_text
 from storelens.llm.spans import FINDINGS, Span, as_findings
 from storelens.llm.words import Words, text_groups
+from storelens.session import cut_lineage, releasing_checkpoints
 
 # Each kind's pattern, whose group is the secret itself, and how long that must be.
 PATTERNS = {
@@ -32,13 +33,16 @@ PATTERNS = {
 }
 MASK = "[SECRET]"
 MIN_CANDIDATE_CHARS = 12
-MAX_EXAMPLE_CHARS = 512
 
 _CLASS_BITS = np.array([0, *[1 << number for number, members in enumerate(CHARACTER_CLASSES) for _ in members]])
 
 
 def labelled_credentials(docs: DataFrame) -> DataFrame:
-    """The secrets that the fixed patterns find in each `text`, as `credential` and the kind as its `label`."""
+    """The secrets that the fixed patterns find in each `text`, as `credential` and the kind as its `label`.
+
+    There is a row for every match, in repeated rows too. Null and empty texts have none, and texts of any length are
+    scanned whole. No rows give no rows, and other columns are ignored.
+    """
     prepare_session(docs.sparkSession)
 
     @F.arrow_udf("array<struct<label: string, credential: string>>")
@@ -53,44 +57,61 @@ def labelled_credentials(docs: DataFrame) -> DataFrame:
     return docs.select(F.inline(credentials(valid_text())))
 
 
-def learn_formats(credentials: DataFrame, max_per_label: int = 1_000, max_examples: int = 100_000) -> list[Automaton]:
-    """Learn one automaton for each `label` from its distinct values of `credential`.
+def learn_formats(
+    credentials: DataFrame,
+    max_per_label: int = 1_000,
+    max_examples: int = 100_000,
+    mean_chars: int = 500,
+    min_chars: int = MIN_CANDIDATE_CHARS,
+) -> list[Automaton]:
+    """Learn one automaton for each `label` from its distinct values of `credential`, however long those are.
 
     The examples are a sample chosen by hash: at most `max_per_label` of a label, and `max_examples` in all, shared
-    evenly. Values that no candidate could equal are left out, as are those beyond `MAX_EXAMPLE_CHARS` and nulls. A null
-    label is a label like any other, and without examples there are no automata.
+    evenly. Both bounds also hold for their characters, at `mean_chars` an example, so long credentials are learned
+    from fewer. Nulls are left out, as are values that no candidate of `min_chars` or more could equal. A null label is
+    a label like any other, and without examples there are no automata.
     """
     value = F.regexp_extract("credential", r"\A([A-Za-z0-9+/_.-]*[A-Za-z0-9+/_-])[.=]*\z", 1)
-    examples = credentials.select("label", value.alias("value"))
-    examples = examples.where(F.length("value").between(MIN_CANDIDATE_CHARS, MAX_EXAMPLE_CHARS)).distinct()
-    by_label = _sample_by_hash(examples, max_per_label, max_examples).groupby("label", dropna=False)
-    return [Automaton.learn(values.tolist()) for _, values in by_label["value"]]
+    examples = credentials.select("label", value.alias("value")).where(F.length("value") >= min_chars).distinct()
+    with releasing_checkpoints():
+        sample = _sample_by_hash(cut_lineage(examples), max_per_label, max_examples, mean_chars)
+    return [Automaton.learn(sorted(values)) for _, values in sample.groupby("label", dropna=False)["value"]]
 
 
-def _sample_by_hash(examples: DataFrame, max_per_label: int, max_examples: int) -> pd.DataFrame:
+def _sample_by_hash(examples: DataFrame, max_per_label: int, max_examples: int, mean_chars: int = 500) -> pd.DataFrame:
     """The values with the smallest hashes of each label, found without gathering a label's values in one task.
 
-    A value's hash and the size of its label predict its rank. Only those near the top are fetched and ranked.
+    A value's hash and the size of its label predict its rank. Only those near the top are ranked, by their hashes
+    and lengths, and only the chosen ones are fetched.
     """
 
     def with_margin(wanted: int) -> int:
         return 2 * wanted + 64
 
+    identity = F.xxhash64("label", "value").alias("id")
     keyed = examples.withColumn("group", F.struct("label"))
     sized = join_totals(keyed, keyed.groupBy("group").count(), ["group"])
     likely_rank = (F.xxhash64("value") / 2.0**64 + 0.5) * F.col("count")
-    near_top = sized.select(likely_rank.alias("rank"), "label", "value")
+    near_top = sized.select(likely_rank.alias("rank"), "label", identity, F.length("value").cast("long").alias("chars"))
     near_top = near_top.where(F.col("rank") < with_margin(max_per_label))
-    sample = near_top.orderBy("rank", "label", "value").limit(with_margin(max_examples)).toArrow().to_pandas()
-    sample["rank"] = sample.groupby("label", dropna=False).cumcount()
-    return sample[sample["rank"] < max_per_label].sort_values(["rank", "label"], na_position="first").head(max_examples)
-
-
-def scan_secrets(docs: DataFrame, formats: Sequence[Automaton], min_bits: float = 16.0) -> DataFrame:
+    sample = near_top.orderBy("rank", "label", "id").limit(with_margin(max_examples)).toArrow().to_pandas()
+    sample = sample[sample["chars"] <= max_per_label * mean_chars]
+    by_label = sample.groupby("label", dropna=False)
+    sample = sample.assign(rank=by_label.cumcount(), spent=by_label["chars"].cumsum())
+    sample = sample[(sample["rank"] < max_per_label) & (sample["spent"] <= max_per_label * mean_chars)]
+    sample = sample.sort_values(["rank", "label"], na_position="first").head(max_examples)
+    chosen = pa.table({"id": sample["id"][sample["chars"].cumsum() <= max_examples * mean_chars].to_numpy(np.int64)})
+    fetched = examples.select("*", identity).join(F.broadcast(examples.sparkSession.createDataFrame(chosen)), "id")
+    return fetched.toArrow().to_pandas()
+
+
+def scan_secrets(
+    docs: DataFrame, formats: Sequence[Automaton], min_bits: float = 16.0, min_chars: int = MIN_CANDIDATE_CHARS
+) -> DataFrame:
     """Find and mask the secrets in each `text`.
 
     Besides the matches of `PATTERNS`, all candidates are scored: the runs of letters, digits and `+/_.-`, and their
-    parts between slashes and dots, from `MIN_CANDIDATE_CHARS` on. A candidate is a secret of the kind `format` if
+    parts between slashes and dots, from `min_chars` on. A candidate is a secret of the kind `format` if
     some automaton finds it `2 ** min_bits` times as likely as a random string of the same classes of characters.
 
     Every row is returned with `redacted_text` and `spans`: `kind`, `start` and exclusive `end` in code points, by
@@ -104,7 +125,7 @@ def scan_secrets(docs: DataFrame, formats: Sequence[Automaton], min_bits: float
 
     def spans_of(group: list[str]) -> list[list[Span]]:
         found = _pattern_spans(group)
-        for row, start, end in sorted(_likely_places(group, shared.value, min_bits)):
+        for row, start, end in sorted(_likely_places(group, shared.value, min_bits, min_chars)):
             found[row].append(Span("format", start, end, MASK))
         return [sorted(spans, key=lambda span: span.start) for spans in found]
 
@@ -133,26 +154,28 @@ def _alphabet(separators: str) -> np.ndarray:
     return alphabet
 
 
-def _likely_places(texts: list[str], formats: Sequence[Automaton], min_bits: float) -> set[tuple[int, int, int]]:
+def _likely_places(
+    texts: list[str], formats: Sequence[Automaton], min_bits: float, min_chars: int
+) -> set[tuple[int, int, int]]:
     """Text, start and end of the candidates that some format explains much better than chance does."""
     places = set()
     for separators in ("", "/.") if formats else ():
         runs = Words(texts, _alphabet(separators))
         # A full stop after a candidate belongs to the sentence.
         lengths = runs.lengths - (runs.symbols[runs.first_symbols + runs.lengths - 1] == SYMBOLS.index("."))
-        chosen = np.flatnonzero(lengths >= MIN_CANDIDATE_CHARS)
+        chosen = np.flatnonzero(lengths >= min_chars)
         stretches = runs.symbols, runs.first_symbols[chosen], lengths[chosen]
         best = np.max([automaton.log_likelihoods(*stretches) for automaton in formats], axis=0)
-        for run in chosen[best - _chance_bits(*stretches) >= min_bits]:
+        for run in chosen[best - _chance_bits(*stretches, min_chars) >= min_bits]:
             places.add((int(runs.rows[run]), int(runs.starts[run]), int(runs.starts[run] + lengths[run])))
     return places
 
 
-def _chance_bits(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def _chance_bits(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, min_chars: int) -> np.ndarray:
     """The log2 probability of each stretch as a random string over the classes of characters that it uses.
 
     A length of n has the probability m / (n * (n + 1)), which sums to 1 from the shortest length m on.
     """
     used = np.bitwise_or.reduceat(_CLASS_BITS[symbols[ranges(starts, lengths)]], offsets_of(lengths)[:-1])
     choices = sum((used >> number & 1) * len(members) for number, members in enumerate(CHARACTER_CLASSES))
-    return np.log2(MIN_CANDIDATE_CHARS / (lengths * (lengths + 1.0))) - lengths * np.log2(choices)
+    return np.log2(min_chars / (lengths * (lengths + 1.0))) - lengths * np.log2(choices)

@@ -1,6 +1,7 @@
 """Fixed patterns against plain ones, and learned formats on held-out keys. All credentials are made up."""
 
 import hashlib
+import math
 import random
 import re
 from string import ascii_letters, ascii_uppercase, digits
@@ -9,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from storelens.llm import queries, secret_scan
-from storelens.llm.automata import SYMBOLS, Automaton
+from storelens.llm.automata import CHARACTER_CLASSES, SYMBOLS, Automaton
 from storelens.llm.secret_scan import labelled_credentials, learn_formats, scan_secrets
 from tests.llm.corpus import ODD_TEXTS, as_dicts, by_id, documents, prose, sample_texts, with_clashes, words
 
@@ -73,7 +74,7 @@ def test_a_body_of_varying_length_becomes_a_loop():
 def test_held_out_keys_are_found_and_other_strings_are_not(spark):
     chance = random.Random(4)
     examples = [(label, made_up(shape, chance)) for label, shape in FORMATS.items() for _ in range(400)]
-    odd = [(None, None), (None, "short"), ("uuid", "spaces and é within it"), (None, "k" * 600)]
+    odd = [(None, None), (None, "short"), ("uuid", "spaces and é within it"), (None, "k" * 600_000)]
     formats = learn_formats(spark.createDataFrame(examples + odd, "label string, credential string"), max_per_label=300)
     keys = [made_up(shape, chance) for shape in FORMATS.values() for _ in range(100)]
     others = [made_up(shape, chance) for shape in ("a" * 34, "A" * 20, "0" * 16, "0000-00-00") for _ in range(100)]
@@ -98,6 +99,43 @@ def test_assignments_teach_the_format_of_a_key_that_stands_alone_among_odd_rows(
     assert all(row["redacted_text"] == expected[row["text"]] and row["found"] == "given" for row in found)
 
 
+def test_very_long_and_very_short_keys_are_found_where_they_stand_alone(spark):
+    chance = random.Random(6)
+    shapes = {"signed": "demoJWT." + "a" * 1992, "pin": "PIN-0000"}
+    examples = [(label, made_up(shape, chance)) for label, shape in shapes.items() for _ in range(300)]
+    formats = learn_formats(spark.createDataFrame(examples, "label string, credential string"), min_chars=8)
+    texts = [f"Use {made_up(shape, chance)} now" for shape in [*shapes.values(), "a" * 2000]]
+    found = by_id(scan_secrets(documents(spark, enumerate(texts)), formats, min_chars=8))
+    assert [found[number]["redacted_text"] for number in range(3)] == ["Use [SECRET] now"] * 2 + texts[2:]
+
+
+def test_format_spans_equal_a_plain_walk_of_each_automaton(spark):
+    chance = random.Random(7)
+    formats = [Automaton.learn([made_up(shape, chance) for _ in range(60)]) for shape in FORMATS.values()]
+
+    def walk(automaton, candidate):
+        state, bits = 0, 0.0
+        for symbol in [*map(SYMBOLS.index, candidate), 0]:
+            state, bits = automaton.successors[state, symbol], bits + automaton.bits[state, symbol]
+        return bits
+
+    def is_likely(candidate):
+        choices, n = sum(len(own) for own in CHARACTER_CLASSES if set(own) & set(candidate)), len(candidate)
+        by_chance = math.log2(12 / (n * (n + 1))) - n * math.log2(choices)
+        return max(walk(automaton, candidate) for automaton in formats) - by_chance >= 16
+
+    parts = [*FORMATS.values(), *(shape[:-1] for shape in FORMATS.values()), *"   ./_é", "a" * 20]
+    texts = [made_up("".join(chance.choices(parts, k=8)), chance) for _ in range(500)]
+    found, spans = by_id(scan_secrets(documents(spark, enumerate(texts)), formats)), 0
+    for number, text in enumerate(texts):
+        runs = (run for inside in ("[A-Za-z0-9+/_.-]+", "[A-Za-z0-9+_-]+") for run in re.finditer(inside, text))
+        places = {(run.start(), run.end() - run[0].endswith(".")) for run in runs}
+        expected = sorted((start, end) for start, end in places if end - start >= 12 and is_likely(text[start:end]))
+        assert [(span["start"], span["end"]) for span in found[number]["spans"] if span["kind"] == "format"] == expected
+        spans += len(expected)
+    assert spans > 100
+
+
 def test_no_rows(spark):
     docs = documents(spark, [])
     assert learn_formats(labelled_credentials(docs)) == [] and scan_secrets(docs, []).count() == 0
