@@ -11,6 +11,7 @@ only the few stretches of text that hit a band are shuffled.
 import json
 import math
 import random
+import re
 import tomllib
 from collections.abc import Iterator, Mapping, Sequence
 from importlib import resources
@@ -65,13 +66,16 @@ def scan_licenses(
     matches where one stretch of text holds `min_containment` of its three-word shingles. An exact copy is always
     retrieved; a window that has just that share is missed with at most `miss_probability`. Where notices of
     different licenses match the same place, as two versions of one license do, only the closer one counts, and on a
-    tie both do. Notices of fewer than three words never match.
+    tie both do. A notice of fewer than three words is refused.
 
     Every row is returned with `licenses`, a sorted list of names, and `matches`: for each matching notice the best
     place at which it counts, as `license`, `first_word`, `n_words` and `containment`. Null and empty texts get empty
     lists. Texts of any length are scanned whole. Rows with a null or repeated `doc_id` each get the result of their
     own text, and no rows give no rows. Columns named like a result are replaced.
     """
+    for notice in (notice for notices in templates.values() for notice in notices):
+        if len(re.findall(r"[^\W_]+", notice)) < SHINGLE_WORDS:
+            raise ValueError(f"A notice needs at least {SHINGLE_WORDS} words; got {notice!r}.")
     bandings = [banding(size, min_containment, miss_probability) for size in WINDOW_SHINGLES]
     texts = _with_shingles(docs.select(row_key().alias("key"), "text"))
     blocks = _template_blocks(docs.sparkSession, templates)
@@ -194,16 +198,20 @@ def _verified_matches(
     texts: DataFrame, templates: DataFrame, bandings: Sequence[Banding], min_containment: float
 ) -> DataFrame:
     """For each text and template, every place that holds enough of the template's shingles."""
-    wanted = templates.select(
-        "template", "license", F.size("words").alias("n_words"), _distinct_shingles(F.col("words")).alias("wanted")
-    )
+    measures = {"n_words": F.size("words"), "wanted": _distinct_shingles(F.col("words"))}
+    wanted = templates.select("template", "license", "words").withColumns(measures)
     rows = _candidates(texts, templates, bandings).join(F.broadcast(wanted), "template")
     rows = evaluate_once(rows, "shared", F.array_intersect("wanted", _distinct_shingles(F.col("stretch"))))
     rows = rows.withColumn("containment", F.size("shared") / F.size("wanted"))
 
-    padded_stretch = F.concat(F.lit(" "), F.array_join("stretch", " "), F.lit(" "))
-    before_match = F.split_part(padded_stretch, F.concat(F.lit(" "), F.get("shared", 0), F.lit(" ")), F.lit(1))
-    first_word = F.col("words_before") + F.regexp_count(before_match, F.lit(" "))
+    def words_before_first_shared(words: str) -> Column:
+        padded = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+        before = F.split_part(padded, F.concat(F.lit(" "), F.get("shared", 0), F.lit(" ")), F.lit(1))
+        return F.regexp_count(before, F.lit(" "))
+
+    # If the start of a notice was edited, it lies as far before the first shared shingle as in the template.
+    shift = words_before_first_shared("stretch") - words_before_first_shared("words")
+    first_word = F.greatest(F.col("words_before") + shift, F.lit(0))
     margin = 2 * F.size("shared") - F.size("wanted")
     match = F.struct("license", first_word.alias("first_word"), "n_words", "containment", margin.alias("margin"))
     return rows.where(F.col("containment") >= min_containment).select("key", "template", match.alias("found"))

@@ -56,7 +56,7 @@ def test_edited_notices_match_exactly_if_enough_is_left(spark):
 
 def test_odd_rows_with_templates_in_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(licenses, "BLOCK_CHARS", 40)
-    templates = {"MIT": ["Released under the MIT License."], "closed": ["All rights reserved.", "Two words", ""]}
+    templates = {"MIT": ["Released under the MIT License."], "closed": ["All rights reserved."]}
     both = f"All rights reserved. {prose(60_000, 'long')} Released under the\nMIT license"
     expected = {both: ["MIT", "closed"], "all RIGHTS reserved " * 2000: ["closed"]} | {text: [] for text in ODD_TEXTS}
     rows = [(doc_id, text) for text in expected for doc_id in (1, 1, None)]
@@ -65,6 +65,20 @@ def test_odd_rows_with_templates_in_several_blocks(spark, monkeypatch):
     assert all(row["licenses"] == expected[row["text"]] and row["found"] == "given" for row in found)
 
 
+def test_a_notice_with_an_edited_start_is_placed_at_that_start(spark):
+    notice = standard_templates()["MIT"][-1]
+    edited = [*words(108, 1), *re.findall(r"[^\W_]+", notice)[8:]]
+    docs = documents(spark, [(1, " ".join(edited)), (2, " ".join(edited[105:]))])
+    found = by_id(scan_licenses(docs, {"MIT": [notice]}))
+    assert [[match["first_word"] for match in found[number]["matches"]] for number in (1, 2)] == [[100], [0]]
+
+
+@pytest.mark.parametrize("notice", ["Two words", ""])
+def test_a_notice_without_a_whole_shingle_is_refused(spark, notice):
+    with pytest.raises(ValueError, match="at least 3 words"):
+        scan_licenses(documents(spark, []), {"short": [notice]})
+
+
 def test_no_rows_and_no_templates(spark):
     assert scan_licenses(documents(spark, []), standard_templates()).count() == 0
     assert by_id(scan_licenses(documents(spark, [(1, "All rights reserved.")]), {}))[1]["licenses"] == []
