@@ -55,7 +55,12 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Keep exactly one row, with all its columns, of each group that `near_duplicate_groups` finds."""
+    """Keep exactly one row, with all its columns, of each group that `near_duplicate_groups` finds.
+
+    It is that with the smallest `doc_id`, a null one coming last, and among equal ids that with the smallest hash of
+    its text. Repeated rows are copies. Null and empty texts fall into one group, and texts of any length count whole.
+    No rows give no rows, and other columns pass through whatever their names.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_distance).where("is_representative")
     chosen = groups.select(F.struct("doc_id", "text_hash").alias("key")).distinct()
     rows = set_aside(docs, key=row_key()).dropDuplicates(["key"])

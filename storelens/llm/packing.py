@@ -1,34 +1,29 @@
 """Packing documents into training sequences so that related documents share a context window.
 
-A window starts with a seed document. BM25 ranks the unused documents by their likeness to it, and the best ones fill
-the window in turn. The one that overflows is cut, and its rest seeds the next window, so nothing but the last window
-of a shard is padded. See Zhao et al., "Analysing the Impact of Sequence Composition on Language Model Pre-Training"
-(ACL 2024).
-
-Whether a document is unused is state that only one task can own. The index is therefore sharded, and each shard
-packs its own documents with the term statistics of the whole corpus. The shards are formed from a search of the whole
-corpus, so that a document meets its best neighbour. Its further neighbours are the best ones of that shard.
+A window starts with a seed document. A sharded BM25 index returns the seed's neighbours from the whole corpus, and the
+best unused ones fill the window in turn. The one that overflows is cut, and its rest is a seed again. See Zhao et al.,
+"Analysing the Impact of Sequence Composition on Language Model Pre-Training" (ACL 2024).
+
+A seed and its fillers form a *run*. The runs that found too few unused neighbours to end on a window's edge are laid
+end to end by topic, so nothing but the very last window is padded. All that is settled on ids and lengths alone.
 """
 
-import math
-from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
-from storelens.joins import broadcast_if_few
-from storelens.llm.arrays import gather_up_to, mix, offsets_of, pack, slices_within, unpack
-from storelens.llm.bm25 import POSTING, CorpusStatistics, InvertedIndex
-from storelens.llm.frames import prepare_session, valid_text
-from storelens.llm.neighbours import neighbour_graph, shard_ranges
+from storelens.joins import join_totals, never_broadcast
+from storelens.llm.arrays import offsets_of, owners, pack, ranges, slices_within, unpack
+from storelens.llm.claims import fill_windows
+from storelens.llm.frames import checkpoint_and_release, valid_text
+from storelens.llm.neighbours import Retrieval, find_neighbours
 from storelens.llm.tokenizing import encoder_for
-from storelens.llm.words import text_groups
 
 _BYTES_ENCODED_AT_ONCE = 6 << 20
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -39,77 +34,40 @@ def pack_documents(
     tokenizer_file: str,
     sequence_length: int = 1024,
     end_id: int = 0,
-    shard_words: int = 1_000_000,
+    retrieval: Retrieval = Retrieval(),
+    shard_bytes: int = 16 << 20,
 ) -> DataFrame:
-    """Tokenize every `text`, append `end_id`, and deal the ids into sequences of at most `sequence_length`.
+    """Tokenize every `text`, append `end_id`, and deal the ids into sequences of `sequence_length`.
 
-    `tokenizer_file` is a `tokenizers` file that the calling process can read. Every term takes part in the search,
-    however frequent, and is weighted by its rarity. A shard has about `shard_words` words, which bounds a task's
-    memory. A document shares its shard with its best neighbour in the whole corpus, unless such links connect more
-    than `shard_words`. Within a shard, equal scores, zero included, go to the smaller `doc_id`.
+    `tokenizer_file` is a `tokenizers` file that the calling process can read. `retrieval` says how a seed's neighbours
+    are found. The index has a shard for about every `shard_bytes` of text, which bounds a task's memory and has no
+    effect on the result.
 
-    Returns one row per piece: `doc_id`, `start` and `length` among the document's `doc_tokens`, `sequence_id`,
-    the `offset` there, and `ids` as little-endian 32-bit numbers. Every id lies in exactly one piece, and sequences
-    have no gaps. Sequence ids are unique but not consecutive. Null and empty texts are just `end_id`, and texts of any
-    length are packed whole. Every row is packed, also a repeated one or one with a null id. No rows give no rows, and
-    other columns are ignored.
+    Returns one row per piece: `doc_id`, `start` and `length` among the document's `doc_tokens`, `sequence_id` from 0,
+    the `offset` there, and `ids` as little-endian 32-bit numbers. Every id lies in exactly one piece, and all sequences
+    but the last are full. Null and empty texts are just `end_id`, and texts of any length are packed whole. Equal
+    scores are settled by a hash of the row. Every row is packed, also a repeated one or one with a null id. No rows
+    give no rows, and other columns are ignored.
     """
-    spark = docs.sparkSession
-    prepare_session(spark)
     texts = docs.select(F.col("doc_id").cast("long"), valid_text(), F.xxhash64("doc_id", "text"))
-    texts = texts.toDF("doc_id", "text", "row_hash")
-    statistics = CorpusStatistics.of(texts.select("text"))
-    shards = max(1, math.ceil((statistics.words + statistics.documents) / shard_words))
+    texts = texts.toDF("doc_id", "text", "node")
+    found = find_neighbours(texts, retrieval, shard_bytes)
+
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     id_type = np.promote_types(encoder_for(definition).id_type, np.min_scalar_type(end_id))
-    shared = spark.sparkContext.broadcast((statistics, definition))
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            weighted = (shared.value[0].postings(group) for group in text_groups(batch["text"]))
-            postings, counts, words = map(np.concatenate, zip(*weighted))
-            packed = pack(postings, offsets_of(counts))
-            yield pa.record_batch({"node": batch["row_hash"], "words": words + 1, "postings": packed})
-
-    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        corpus, encoder, seen = shared.value[0], encoder_for(shared.value[1]), Counter()
-        for batch in batches:
-            for rows in slices_within(pc.binary_length(batch["text"]).to_numpy(), _BYTES_ENCODED_AT_ONCE):
-                some = batch[rows]
-                ids, id_offsets = encoder.encode(some["text"])
-                ended = np.insert(ids.astype(id_type, copy=False), id_offsets[1:], end_id)
-                ids = pack(ended, id_offsets + np.arange(len(id_offsets)))
-                weighted = (corpus.postings(group) for group in text_groups(some["text"]))
-                postings, counts, _ = map(np.concatenate, zip(*weighted))
-                salted = _salt_repeats(some["row_hash"].to_numpy(), seen, TaskContext.get().partitionId())
-                shard = (some["first_shard"].to_numpy() + salted.view(np.int64) % some["n_shards"].to_numpy()) % shards
-                added = {"shard": shard, "ids": ids, "postings": pack(postings, offsets_of(counts))}
-                yield pa.record_batch({"doc_id": some["doc_id"], "row_hash": some["row_hash"]} | added)
-
-    def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A shard that very long documents overfill is packed in parts.
-        sequences = 0
-        for gathered in gather_up_to(batches, lambda batch: batch.nbytes, 64 * shard_words):
-            members = pa.Table.from_batches(gathered).sort_by([("doc_id", "ascending"), ("row_hash", "ascending")])
-            pieces = _pack_members(members, id_type, sequence_length)
-            numbers = sequences + pieces["sequence_id"]
-            yield pa.record_batch(pieces | {"sequence_id": numbers * shards + members["shard"][0].as_py()})
-            sequences = numbers[-1] + 1
-
-    if shards == 1:
-        routed = texts.withColumns({"first_shard": F.lit(0), "n_shards": F.lit(1)})
-    else:
-        graph = neighbour_graph(texts.mapInArrow(index, "node long, words long, postings binary"), shards)
-        routes = shard_ranges(graph, shards, shard_words).withColumnRenamed("node", "row_hash")
-        routed = texts.join(broadcast_if_few(routes), "row_hash", "left").fillna({"first_shard": 0, "n_shards": shards})
-    prepared = routed.mapInArrow(prepare, "doc_id long, row_hash long, shard long, ids binary, postings binary")
-    return prepared.groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    encoded = checkpoint_and_release(_encoded(texts, definition, id_type, end_id))
+    rows = checkpoint_and_release(encoded.select("row", "node", "tokens"))
+    parts = _laid_out(_runs(rows, found, sequence_length), sequence_length)
+    located = encoded.join(never_broadcast(parts), "row").select("doc_id", "tokens", "ids", "parts")
+    return located.mapInArrow(lambda batches: (_cut(batch, id_type, sequence_length) for batch in batches), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0) -> DataFrame:
     """Join the pieces of each sequence into `ids`, of which the first `n_tokens` are real.
 
-    A sequence is padded to `sequence_length`, unless its own length is a power of two.
+    A sequence is padded to `sequence_length`, unless its own length is a power of two. `pieces` must be as
+    `pack_documents` returns them, which has no null, tie or repeat in the columns used here. No rows give no rows, and
+    other columns are ignored.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).ids
     joined = pieces.groupBy("sequence_id").agg(
@@ -119,45 +77,87 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: i
     return joined.withColumn("ids", F.when(F.bit_count("n_tokens") == 1, F.col("ids")).otherwise(padded))
 
 
-def _salt_repeats(row_hashes: np.ndarray, seen: Counter, task: int) -> np.ndarray:
-    """Give each repeat of a row within a task a hash of its own, so that repeats spread as other copies do.
+def _encoded(texts: DataFrame, definition: str, id_type: np.dtype, end_id: int) -> DataFrame:
+    """Replace each `text` by its `ids` and their number, `tokens`, and give it a `row` number that must be stored."""
+    shared = texts.sparkSession.sparkContext.broadcast(definition)
 
-    Equal rows can stand in for each other, so a retried task sends the same rows to the same shards in any order.
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices_within(pc.binary_length(batch["text"]).to_numpy(), _BYTES_ENCODED_AT_ONCE):
+                ids, offsets = encoder_for(shared.value).encode(batch["text"][rows])
+                ended = np.insert(ids.astype(id_type, copy=False), offsets[1:], end_id)
+                added = {"tokens": np.diff(offsets) + 1, "ids": pack(ended, offsets + np.arange(len(offsets)))}
+                yield pa.record_batch({name: batch[name][rows] for name in ("doc_id", "node")} | added)
+
+    encoded = texts.mapInArrow(encode, "doc_id long, node long, tokens long, ids binary")
+    return encoded.withColumn("row", F.monotonically_increasing_id())
+
+
+def _runs(rows: DataFrame, found: DataFrame, sequence_length: int) -> DataFrame:
+    """Deal the `tokens` of all rows to runs, each a list of `stretches` with a `row`, a `start` and a `length`."""
+    # Of repeated rows only the first is a seed or a filler. The others are runs of their own.
+    firsts = rows.groupBy("node").agg(F.min("row").alias("first"), F.min_by("tokens", "row").alias("tokens"))
+    firsts = checkpoint_and_release(firsts)
+    fillers = fill_windows(found, firsts.drop("first"), sequence_length).join(never_broadcast(firsts), "node")
+    stretch = F.struct("before", F.col("first").alias("row"), F.lit(0).alias("start"), F.col("taken").alias("length"))
+    filled = fillers.groupBy(F.col("seed").alias("node")).agg(
+        F.max("turn").alias("turn"), F.sum("taken").alias("filling"), F.collect_list(stretch).alias("fillers")
+    )
+    nodes = firsts.drop("tokens")
+    for known in (found.select("node", "topic"), fillers.select("node", "taken"), filled):
+        nodes = nodes.join(never_broadcast(known), "node", "left")
+
+    def of_first(name: str, otherwise: Column) -> Column:
+        return F.coalesce(F.when(F.col("row") == F.col("first"), F.col(name)), otherwise)
+
+    start = of_first("taken", F.lit(0))
+    own = F.col("tokens") - start
+    seed = F.struct((-own).alias("before"), "row", start.alias("start"), own.alias("length"))
+    runs = join_totals(rows, nodes, ["node"]).where(own > 0)
+    return runs.select(
+        *("turn", "topic", "node", "row", own.alias("own")),
+        (own + of_first("filling", F.lit(0))).alias("length"),
+        F.concat(F.array(seed), of_first("fillers", F.array())).alias("stretches"),
+    )
+
+
+def _laid_out(runs: DataFrame, sequence_length: int) -> DataFrame:
+    """Put all runs in one line, and give each `row` its `parts`: its stretches, and where `at` in that line they lie.
+
+    The line is cut into slices that add up their own lengths. The cuts come from a sample, so they are stored.
     """
-    earlier = np.empty(len(row_hashes), np.uint64)
-    for place, row_hash in enumerate(row_hashes.tolist()):
-        earlier[place] = seen[row_hash]
-        seen[row_hash] += 1
-    return row_hashes.view(np.uint64) + np.where(earlier > 0, mix(earlier + np.uint64(task << 32)), 0)
-
-
-def _pack_members(members: pa.Table, id_type: np.dtype, sequence_length: int) -> dict[str, np.ndarray | pa.Array]:
-    """Lay the documents of a shard end to end in retrieval order, and cut where a document or a sequence ends."""
-    lengths = pc.binary_length(members["ids"]).to_numpy().astype(np.int64) // id_type.itemsize
-    order = retrieval_order(InvertedIndex(*unpack(members["postings"], POSTING)), lengths.tolist(), sequence_length)
-    ids, doc_offsets = unpack(members["ids"].take(order), id_type)
-    cuts = np.union1d(doc_offsets, np.arange(0, len(ids), sequence_length))
-    place = np.searchsorted(doc_offsets, cuts[:-1], "right") - 1
-    return {
-        "doc_id": members["doc_id"].take(order[place]).combine_chunks(),
-        "start": cuts[:-1] - doc_offsets[place],
-        "length": np.diff(cuts),
-        "doc_tokens": lengths[order[place]],
-        "sequence_id": cuts[:-1] // sequence_length,
-        "offset": cuts[:-1] % sequence_length,
-        "ids": pack(ids.astype("<u4"), cuts),
-    }
-
-
-def retrieval_order(index: InvertedIndex, lengths: list[int], sequence_length: int) -> np.ndarray:
-    """The order in which the documents of a shard, with these numbers of tokens, go into consecutive windows."""
-    penalties = np.zeros(len(lengths))
-    order, scores, filled = np.empty(len(lengths), np.int64), penalties, 0
-    for place in range(len(lengths)):
-        order[place] = doc = scores.argmax()
-        penalties[doc] = scores[doc] = -np.inf
-        opens_window = filled == 0 or filled + lengths[doc] > sequence_length
-        filled = (filled + lengths[doc]) % sequence_length
-        if opens_window:
-            scores = index.scores(doc) + penalties
-    return order
+    is_closed = F.col("length") % sequence_length == 0
+    order = [~is_closed, F.when(is_closed, F.col("turn")).asc_nulls_last(), "topic", "node", "row"]
+    sliced = checkpoint_and_release(runs).repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
+    sliced = checkpoint_and_release(sliced)
+
+    def lengths_before(window: WindowSpec) -> Column:
+        return F.sum("length").over(window) - F.col("length")
+
+    slices = sliced.groupBy("slice").agg(F.sum("length").alias("length"))
+    slices = slices.select("slice", lengths_before(Window.orderBy("slice")).alias("slice_start"))
+    seed_end = F.col("slice_start") + lengths_before(Window.partitionBy("slice").orderBy(*order)) + F.col("own")
+    placed = sliced.join(slices, "slice").withColumn("seed_end", seed_end).select("seed_end", F.inline("stretches"))
+    part = F.struct("start", "length", (F.col("seed_end") + F.col("before")).alias("at"))
+    return placed.groupBy("row").agg(F.sort_array(F.collect_list(part)).alias("parts"))
+
+
+def _cut(docs: pa.RecordBatch, id_type: np.dtype, sequence_length: int) -> pa.RecordBatch:
+    """Cut the documents' ids where a part or a sequence ends."""
+    starts, lengths, places = (field.to_numpy() for field in docs["parts"].flatten().flatten())
+    counts = (places + lengths - 1) // sequence_length - places // sequence_length + 1
+    parts, sequences = owners(counts), ranges(places // sequence_length, counts)
+    begins = np.maximum(places[parts], sequences * sequence_length)
+    sizes = np.minimum((places + lengths)[parts], (sequences + 1) * sequence_length) - begins
+    rows = owners(docs["parts"].value_lengths().to_numpy())[parts]
+    return pa.record_batch(
+        {
+            "doc_id": docs["doc_id"].take(rows),
+            "start": (starts - places)[parts] + begins,
+            "length": sizes,
+            "doc_tokens": docs["tokens"].take(rows),
+            "sequence_id": sequences,
+            "offset": begins % sequence_length,
+            "ids": pack(unpack(docs["ids"], id_type)[0].astype("<u4"), offsets_of(sizes)),
+        }
+    )

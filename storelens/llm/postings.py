@@ -41,7 +41,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
     return map(pa.Table.from_batches, gather_up_to(groups, lambda group: sizes(group).sum(), block_bytes))
 
 
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _split(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """All terms of the texts in a row, and how many each text has."""
     content, offsets = unpack(pc.binary_join_element_wise(b"", texts.cast(pa.binary()), b"", b" "), np.uint8)
     content = content.tobytes()
@@ -78,7 +78,8 @@ class InvertedLists:
     @classmethod
     def of(cls, texts: pa.ChunkedArray) -> tuple[Self, pa.Array, np.ndarray]:
         """The lists of some texts, the distinct terms in the order of the lists, and each text's number of terms."""
-        uses, lengths = zip(*map(_split, texts.chunks))
+        groups = slices_within(pc.binary_length(texts).to_numpy(), _BYTES_SPLIT_AT_ONCE)
+        uses, lengths = zip(*(_split(texts[rows]) for rows in groups))
         numbered, lengths = pa.concat_arrays(uses).dictionary_encode(), np.concatenate(lengths)
         uses = numbered.indices.to_numpy().astype(np.int64) << 32 | owners(lengths)
         uses.sort()

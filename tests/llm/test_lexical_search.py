@@ -65,7 +65,8 @@ def corpus():
     chance, vocabulary, shares = random.Random(2), words(400, "vocabulary"), [1 / n for n in range(1, 401)]
     texts = [" ".join(chance.choices(vocabulary, shares, k=chance.randrange(60))) for _ in range(300)]
     texts += [*ODD_TEXTS, "Snake_case, KEBAB-case; x9 É", prose(40_000, "long"), *["same words here"] * 30]
-    return [*zip(chance.sample(range(1000), len(texts)), texts), (None, "same words here"), (2000, "one"), (2000, "one")]
+    numbered = zip(chance.sample(range(1000), len(texts)), texts)
+    return [*numbered, (None, "same words here"), (2000, "one"), (2000, "one")]
 
 
 @pytest.fixture(scope="module")

@@ -14,10 +14,11 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from storelens.llm import queries
+from storelens.llm import neighbours, queries
+from storelens.llm.neighbours import EXHAUSTIVE, Retrieval, find_neighbours
 from storelens.llm.packing import assemble_sequences, pack_documents
 from storelens.llm.tokenizing import Encoder
-from tests.llm.corpus import ODD_TEXTS, as_dicts, documents, prose, sample_texts, with_clashes, words
+from tests.llm.corpus import ODD_TEXTS, as_dicts, by_id, documents, prose, sample_texts, with_clashes, words
 
 
 def plain_ids(texts):
@@ -51,13 +52,13 @@ def test_the_encoder_agrees_with_the_tokenizer_on_tangled_text(file):
 
 def test_odd_and_long_texts_come_back_whole_from_several_shards(spark):
     texts = [*ODD_TEXTS, prose(30_000, "long"), *(prose(size, size) for size in range(100))]
-    docs = with_clashes(documents(spark, enumerate(texts)), "shard", "ids")
-    packed = pack_documents(docs, queries.standard_tokenizer_file(), sequence_length=128, shard_words=10_000).cache()
+    docs = with_clashes(documents(spark, enumerate(texts)), "node", "row", "ids")
+    packed = pack_documents(docs, queries.standard_tokenizer_file(), sequence_length=128, shard_bytes=10_000).cache()
     pieces = as_dicts(packed)
     for own, expected in zip(grouped(pieces, "doc_id", "start").values(), plain_ids(texts), strict=True):
         assert np.frombuffer(b"".join(piece["ids"] for piece in own), "<u4").tolist() == expected
     lengths = sequence_lengths(pieces)
-    assert max(lengths) == 128 and 2 <= sum(length < 128 for length in lengths) <= 4
+    assert set(lengths[:-1]) == {128} and lengths[-1] <= 128
 
     by_sequence = grouped(pieces, "sequence_id", "offset")
     for row in as_dicts(assemble_sequences(packed, 128)):
@@ -76,60 +77,62 @@ def test_every_window_is_filled_with_its_seeds_best_unused_neighbours(spark):
         return sum(math.log(61 / (frequency[word] + 0.5)) * n * 2.2 / (n + damping) for word, n in repeats.items())
 
     docs = documents(spark, enumerate(map(" ".join, split)))
-    pieces, unused = as_dicts(pack_documents(docs, queries.standard_tokenizer_file(), 256)), set(range(60))
+    packed = pack_documents(docs, queries.standard_tokenizer_file(), 256, retrieval=EXHAUSTIVE, shard_bytes=1000)
+    pieces, unused = as_dicts(packed), set(range(60))
+    tokens = {piece["doc_id"]: piece["doc_tokens"] for piece in pieces}
     for own in grouped(pieces, "sequence_id", "offset").values():
-        seed, *neighbours = [piece["doc_id"] for piece in own]
+        # Once all unused documents together no longer fill a window, the remainders are laid end to end.
+        if sum(tokens[doc] for doc in unused) < 256:
+            break
+        seed, *fillers = [piece["doc_id"] for piece in own]
         unused.discard(seed)
-        for neighbour in neighbours:
+        for neighbour in fillers:
             assert bm25(seed, neighbour) == pytest.approx(max(bm25(seed, doc) for doc in unused), rel=1e-5)
             unused.remove(neighbour)
-    assert not unused
+    assert len(tokens) == 60 and len(unused) < 5
 
 
-def plain_scores(split):
-    """The BM25 score of every document, by column, for every other as the seed."""
+def plain_scores(split, query_postings):
+    """The BM25 score of every document, by column, for the rarest shared terms of every other as the seed."""
     vocabulary = sorted({word for listed in split for word in listed})
     repeats = np.array([[counted[word] for word in vocabulary] for counted in map(Counter, split)])
-    lengths, rarity = repeats.sum(axis=1, keepdims=True), np.log((len(split) + 1) / ((repeats > 0).sum(axis=0) + 0.5))
-    scores = (repeats > 0) @ (rarity * repeats * 2.2 / (repeats + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))).T
+    lengths, holders = repeats.sum(axis=1, keepdims=True), (repeats > 0).sum(axis=0)
+    damping = 1.2 * (0.25 + 0.75 * lengths / lengths.mean())
+    weights = np.log((len(split) + 1) / (holders + 0.5)) * repeats * 2.2 / (repeats + damping)
+    by_rarity = np.lexsort((neighbours._term_keys(pa.array(vocabulary)), holders))
+    is_asked = ((repeats > 0) & (holders > 1))[:, by_rarity]
+    fits = (is_asked * holders[by_rarity]).cumsum(axis=1) <= (query_postings or math.inf)
+    scores = (is_asked & (fits | (is_asked.cumsum(axis=1) == 1))) @ weights[:, by_rarity].T
     np.fill_diagonal(scores, 0)
     return scores
 
 
-def test_every_document_shares_one_of_many_shards_with_its_best_neighbour(spark):
-    chance, vocabulary = random.Random(3), words(3000, "vocabulary")
-    split = [chance.choices(vocabulary, k=chance.randint(20, 40)) + words(2, number % 8) for number in range(400)]
-    docs, shards = documents(spark, enumerate(map(" ".join, split))), math.ceil((sum(map(len, split)) + 400) / 1200)
-    pieces = as_dicts(pack_documents(docs, queries.standard_tokenizer_file(), 256, shard_words=1200))
-    shard_of = {piece["doc_id"]: piece["sequence_id"] % shards for piece in pieces}
-    assert len(shard_of) == 400 and len(set(shard_of.values())) >= 10
-    for seed, scores in enumerate(plain_scores(split)):
-        within_reach = [doc for doc, shard in shard_of.items() if shard == shard_of[seed]]
-        assert scores[within_reach].max() == pytest.approx(scores.max(), rel=1e-5)
+@pytest.mark.parametrize("retrieval", [Retrieval(None, 8), Retrieval(), Retrieval(1, 2)])
+def test_many_shards_return_the_neighbours_that_scoring_all_pairs_does(spark, retrieval):
+    chance, vocabulary, shares = random.Random(3), words(3000, "vocabulary"), [1 / n for n in range(1, 3001)]
+    split = [chance.choices(vocabulary, shares, k=chance.randrange(200)) + words(2, n % 8) for n in range(400)]
+    texts = documents(spark, enumerate(map(" ".join, split)), "node")
+    found = by_id(find_neighbours(texts, retrieval, block_bytes=20_000), "node")
+    for seed, scores in enumerate(plain_scores(split, retrieval.query_postings)):
+        best = pytest.approx(np.sort(scores[scores > 0])[::-1][: retrieval.neighbours], rel=1e-5)
+        assert found[seed]["scores"] == best and scores[found[seed]["neighbours"]] == best
 
 
-def test_repeated_rows_and_null_ids_are_all_packed(spark):
-    docs = documents(spark, [(1, "a")] * 25_000 + [(None, "a")] * 2)
-    pieces = as_dicts(pack_documents(docs, queries.standard_tokenizer_file(), shard_words=1000))
-    assert Counter((piece["doc_id"], piece["length"]) for piece in pieces) == {(1, 2): 25_000, (None, 2): 2}
-    assert max(sequence_lengths(pieces)) == 1024
-
-
-def test_the_repeats_of_one_row_are_spread_over_all_shards(spark):
-    docs, shards = documents(spark, [(1, "a")] * 5_000), 10
-    pieces = as_dicts(pack_documents(docs, queries.standard_tokenizer_file(), shard_words=1000))
-    sizes = Counter(piece["sequence_id"] % shards for piece in pieces)
-    assert sizes.total() == 5_000 and len(sizes) == shards and max(sizes.values()) < 700
-
-
-def test_terms_that_many_documents_share_still_bring_them_together(spark):
+def test_repeated_rows_and_null_ids_are_all_packed_beside_their_copies(spark):
     texts = ["harbour ferry quay", "meadow cattle barn"] * 100
-    pieces = as_dicts(pack_documents(documents(spark, enumerate(texts)), queries.standard_tokenizer_file(), 4096))
-    assert [piece["doc_id"] % 2 for piece in sorted(pieces, key=itemgetter("offset"))] == [0] * 100 + [1] * 100
-
-
-def test_no_rows(spark):
-    assert pack_documents(documents(spark, []), queries.standard_tokenizer_file()).count() == 0
+    docs = documents(spark, [*[(-2, "a")] * 25_000, *[(None, "a")] * 2, *enumerate(texts)])
+    pieces = as_dicts(pack_documents(docs, queries.standard_tokenizer_file(), shard_bytes=100_000))
+    in_order = sorted(pieces, key=itemgetter("sequence_id", "offset"))
+    starts = [piece["doc_id"] for piece in in_order if piece["start"] == 0]
+    assert Counter(starts) == {-2: 25_000, None: 2} | dict.fromkeys(range(200), 1)
+    assert len(list(groupby(starts, lambda doc_id: doc_id % 2 if doc_id in range(200) else "a"))) == 3
+    assert set(sequence_lengths(pieces)[:-1]) == {1024}
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, "...")]])
+def test_no_rows_and_no_terms(spark, rows):
+    pieces = pack_documents(documents(spark, rows), queries.standard_tokenizer_file()).cache()
+    assert pieces.count() == len(rows) and assemble_sequences(pieces).count() == min(1, len(rows))
 
 
 def test_the_sample_corpus(spark, sample_tables):
