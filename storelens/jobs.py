@@ -6,7 +6,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from storelens.plans.ingestion import behavior, daily_run, expiry, feeds, warehouse
+from storelens.plans.ingestion import behavior, daily_run, expiry, feeds, rebuilding, warehouse
 from storelens.plans.insights import marketing, models, orders, search
 from storelens.plans.monitoring import collection, ledger, privacy, responses
 from storelens.plans.reporting import coverage, documents, friction, kpis
@@ -29,7 +29,7 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
 
 
 GROUPS = {
-    "loading": _jobs_in(daily_run, feeds, behavior, warehouse, expiry),
+    "loading": _jobs_in(daily_run, feeds, behavior, warehouse, expiry, rebuilding),
     "reporting": _jobs_in(documents, kpis, coverage, friction),
     "monitoring": _jobs_in(collection, responses, ledger, privacy),
     "insights": _jobs_in(orders, marketing, search, models),

@@ -75,6 +75,14 @@ def order_parts(decoded_pages: DataFrame, stores: DataFrame) -> DataFrame:
     return _parts(days, ORDERS, columns)
 
 
+def order_record_parts(records: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Parts of order records that are dated already, and one of zeros for each date of each of their `fetches`."""
+    sales = records.select(*RUN_KEY, "order_date", F.lit(1.0), "total_price")
+    empty_days = fetches.select(*RUN_KEY, F.explode(range_dates(ORDERS)), F.lit(0.0), F.lit(0.0))
+    days = sales.union(empty_days).toDF(*RUN_KEY, "metric_date", *ORDERS.measures)
+    return _parts(days, ORDERS, {name: F.col(name) for name in ORDERS.measures})
+
+
 def traffic_parts(decoded: DataFrame) -> DataFrame:
     """Parts of both traffic grains. Only channel rows open a day, so events alone cannot fake coverage."""
     events = {

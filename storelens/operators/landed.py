@@ -13,7 +13,7 @@ from storelens.operators import daily, orders
 from storelens.operators.fetches import in_range, is_good, judge_fetches, judge_report_fetches, of_good_fetches
 from storelens.session import cut_lineage
 from storelens.sources import ads, search, traffic
-from storelens.sources.orders import ORDER_FIELDS, explode_orders
+from storelens.sources.orders import ORDER_FIELDS
 
 _DECODERS = {
     TRAFFIC: traffic.decode_rows,
@@ -23,14 +23,14 @@ _DECODERS = {
 _PART_MAKERS = {TRAFFIC: daily.traffic_parts, SEARCH: daily.search_parts, ADS: daily.ad_parts}
 
 # These say where a row landed, not what it holds, and stay out of a fetch's fingerprint.
-_POSITION_COLUMNS = {*RUN_KEY, "page_no", "edge_index"}
+_POSITION_COLUMNS = {*RUN_KEY, "run_date", "page_no", "edge_index"}
 
 
 @dataclass(frozen=True)
 class LandedFeed:
     """A feed's judged `fetches`, the decoded `rows` of the good ones, and its daily `parts`.
 
-    `unjudged_rows` are those of any fetch. Summing them first, and judging the sums, spares a large join.
+    `unjudged_rows` may also be of other fetches. Summing them first, and judging the sums, spares a large join.
     """
 
     feed: Feed
@@ -57,6 +57,13 @@ def daily_parts(feed: Feed, table: DataFrame, stores: DataFrame) -> DataFrame:
     return report_parts(feed, table)
 
 
+def archived_parts(feed: Feed, rows: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The daily parts of a feed's rows as the archive holds them. An order fetch has some even without any row."""
+    if feed is ORDERS:
+        return daily.order_record_parts(rows, fetches.where(F.col("feed") == ORDERS.name))
+    return _PART_MAKERS[feed](rows)
+
+
 def land_orders(
     pages: DataFrame, feed_runs: DataFrame, stores: DataFrame, fields: Sequence[str] = tuple(ORDER_FIELDS)
 ) -> LandedFeed:
@@ -64,7 +71,7 @@ def land_orders(
     decoded = cut_lineage(orders.distinct_pages(pages, fields))
     fetches = cut_lineage(judge_fetches(feed_runs.where(F.col("feed") == ORDERS.name), decoded, stores))
     records = orders.order_records(decoded, fetches)
-    return LandedFeed(ORDERS, fetches, records, explode_orders(decoded), daily.order_parts(decoded, stores))
+    return LandedFeed(ORDERS, fetches, records, records, daily.order_parts(decoded, stores))
 
 
 def land(feed: Feed, table: DataFrame, feed_runs: DataFrame, stores: DataFrame | None) -> LandedFeed:
@@ -75,23 +82,28 @@ def land(feed: Feed, table: DataFrame, feed_runs: DataFrame, stores: DataFrame |
     return LandedFeed(feed, fetches, rows, _DECODERS[feed](table), report_parts(feed, table))
 
 
-def _fingerprints(landed: LandedFeed) -> DataFrame:
-    """Row count and a 128-bit sum of row hashes per fetch.
+def fingerprints(feed: Feed, rows: DataFrame) -> DataFrame:
+    """Each fetch's `raw_row_count`, and a `response_hash` of that and of a 128-bit sum of its rows' hashes.
 
     A sum ignores row order and is built up on the map side, yet unlike XOR it notices a repeated row.
     """
-    content = [name for name in landed.unjudged_rows.columns if name not in _POSITION_COLUMNS]
+    content = [name for name in rows.columns if name not in _POSITION_COLUMNS]
     # The hash skips nulls, so without the flags a value could move to a neighbouring column unseen.
     hashed = [*content, *[F.isnull(name) for name in content]]
     lanes = [F.sum(F.xxhash64(F.lit(lane), *hashed).cast("decimal(20,0)")) for lane in range(2)]
-    summary = landed.unjudged_rows.groupBy(RUN_KEY).agg(
-        F.count("*").alias("raw_row_count"), F.concat_ws(":", *lanes).alias("hash_sums")
+    summary = rows.groupBy(RUN_KEY).agg(
+        F.count("*").alias("raw_row_count"), F.sha2(F.concat_ws(":", F.count("*"), *lanes), 256).alias("response_hash")
     )
-    return summary.withColumn("feed", F.lit(landed.feed.name))
+    return summary.withColumn("feed", F.lit(feed.name))
+
+
+def fingerprints_of(feeds: Sequence[LandedFeed]) -> DataFrame:
+    """The `fingerprints` of all fetches of some feeds that have rows."""
+    return union_all(fingerprints(landed.feed, landed.unjudged_rows) for landed in feeds)
 
 
-def fetch_manifests(feeds: Sequence[LandedFeed], daily_rows: DataFrame) -> DataFrame:
-    """One audit record per listed fetch: what it delivered, or why it failed."""
+def fetch_manifests(feeds: Sequence[LandedFeed], daily_rows: DataFrame, contents: DataFrame) -> DataFrame:
+    """One audit record per listed fetch: what it delivered, by its fingerprint in `contents`, or why it failed."""
     fetches = union_all(landed.fetches.select(*FETCH_KEY, "failure", "error_text") for landed in feeds)
     yielded = daily_rows.groupBy(FETCH_KEY).agg(
         F.max("status").alias("status"),
@@ -99,9 +111,9 @@ def fetch_manifests(feeds: Sequence[LandedFeed], daily_rows: DataFrame) -> DataF
         F.min("metric_date").alias("first_date"),
         F.max("metric_date").alias("last_date"),
     )
-    fingerprint = F.sha2(F.concat_ws(":", or_zero("raw_row_count"), "hash_sums"), 256)
+    fingerprint = F.coalesce("response_hash", F.sha2(F.lit("0"), 256))
     return (
-        fetches.join(union_all(_fingerprints(landed) for landed in feeds), FETCH_KEY, "left")
+        fetches.join(contents, FETCH_KEY, "left")
         .join(yielded, FETCH_KEY, "left")
         .select(
             *FETCH_KEY,

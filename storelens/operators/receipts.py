@@ -11,22 +11,29 @@ from pyspark.sql import functions as F
 
 from storelens.feeds import FETCH_KEY, ORDERS, RUN_KEY, Feed
 from storelens.functions.columns import union_all
+from storelens.functions.dates import id_date
 from storelens.joins import broadcast_if_few
-from storelens.operators.fetches import INVALID_TIMEZONE
 from storelens.operators.snapshots import ARRIVAL
 from storelens.packs import SNAPSHOT_KEY
 from storelens.ranking import first_per_group
 from storelens.sources.orders import PAGE_KEY
+from storelens.sources.stores import with_timezone
 
 RESPONSE_KEY = [*RUN_KEY, "response_id"]
 
 
-def with_deliveries(feed_runs: DataFrame, tables: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The listed fetches of these feeds with `delivery`, a number that changes when a further row or page lands."""
+def with_deliveries(feed_runs: DataFrame, tables: Mapping[Feed, DataFrame], stores: DataFrame | None) -> DataFrame:
+    """The listed fetches of these feeds with `delivery`, a number that changes when a further row or page lands.
+
+    Orders are dated by their store's time zone, so their number changes with that too, and is null without a valid one.
+    """
 
     def deliveries(feed: Feed, table: DataFrame) -> DataFrame:
         if feed is ORDERS:
-            summary = table.select(PAGE_KEY).distinct().groupBy(RUN_KEY).agg(F.bit_xor(F.xxhash64("page_no")))
+            pages = table.select(PAGE_KEY).distinct().groupBy(RUN_KEY)
+            pages = pages.agg(F.bit_xor(F.xxhash64("page_no")).alias("pages"))
+            delivery = F.when(F.isnotnull("timezone"), F.xxhash64("pages", "timezone"))
+            summary = with_timezone(pages, stores).select(*RUN_KEY, delivery)
         else:
             summary = table.groupBy(RUN_KEY).count()
         return summary.toDF(*RUN_KEY, "delivery").withColumn("feed", F.lit(feed.name))
@@ -47,12 +54,12 @@ def unloaded_fetches(fetches: DataFrame, receipts: DataFrame) -> DataFrame:
     return fetches.join(known, FETCH_KEY, "left").where(F.isnull("receipt") | has_changed).drop("receipt")
 
 
-def fetch_receipts(fetches: DataFrame, manifests: DataFrame) -> DataFrame:
-    """The receipts of loaded fetches. One that lacked only a time zone stays open, as that may yet be mended."""
-    delivery = F.when(~F.col("failure").eqNullSafe(INVALID_TIMEZONE), F.col("delivery"))
-    judged = fetches.select(*FETCH_KEY, "landed_at", "error_text", "delivery")
-    judged = judged.join(manifests.select(*FETCH_KEY, "status", "failure"), FETCH_KEY, "left")
-    return judged.withColumn("delivery", delivery)
+def fetch_receipts(fetches: DataFrame, manifests: DataFrame | None) -> DataFrame:
+    """The receipts of fetches that have their `delivery`, with the status that any `manifests` give them."""
+    settled = fetches.select(*FETCH_KEY, "landed_at", "error_text", "delivery")
+    if manifests is None:
+        return settled
+    return settled.join(manifests.select(*FETCH_KEY, "status", "failure"), FETCH_KEY, "left")
 
 
 def response_receipts(responses: DataFrame, archived: DataFrame) -> DataFrame:
@@ -66,7 +73,13 @@ def still_kept(receipts: DataFrame) -> DataFrame:
     return first_per_group(receipts.where(F.isnotnull("snapshot_id")), SNAPSHOT_KEY, ARRIVAL)
 
 
+def with_run_dates(snapshots: DataFrame) -> DataFrame:
+    """Each `snapshot_id` twice, with a date on which its runs may start as `run_id`. That finds their partitions."""
+    day = id_date("snapshot_id")
+    return snapshots.withColumn("run_id", F.explode(F.array(day, F.date_add(day, 1)).cast("array<string>")))
+
+
 def rows_due(landed: DataFrame, due: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The landed rows with a key in the stored frame `due`. Run ids sort by time, so older files are not even read."""
+    """The landed rows with a key in the stored frame `due`. Run ids sort by time, so older rows are skipped."""
     oldest = due.agg(F.min("run_id")).first()[0]
     return landed.where(F.col("run_id") >= F.lit(oldest)).join(broadcast_if_few(due), list(key), "left_semi")

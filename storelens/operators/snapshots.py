@@ -72,8 +72,8 @@ def clean_responses(responses: DataFrame, stores: DataFrame) -> DataFrame:
     return kept_responses(responses, stores).where("is_clean")
 
 
-def manifests(kept: DataFrame) -> DataFrame:
-    """The audit record of each kept response, clean or not, beside its `body`."""
+def manifests(kept: DataFrame, *also: str) -> DataFrame:
+    """The audit record of each kept response, clean or not, and `also` some other of its columns."""
     return kept.select(
         *SNAPSHOT_KEY,
         "response_id",
@@ -91,7 +91,7 @@ def manifests(kept: DataFrame) -> DataFrame:
         "run_id",
         "http_status",
         "fetched_at",
-        "body",
+        *also,
     )
 
 
@@ -119,6 +119,11 @@ def pack_outcomes(runs: DataFrame, described: DataFrame) -> DataFrame:
     return outcomes.fillna({"skipped_packs": len(PACKS)}).fillna(0)
 
 
+def is_stored() -> Column:
+    """Whether a manifest's response has passed the quality gate."""
+    return F.col("outcome") == STORED
+
+
 def with_outcome(kept: DataFrame, skip: DataFrame | None = None) -> DataFrame:
     """Add the quality gate's `outcome` to manifests. Those among the distinct keys in `skip` are `skipped`."""
     gate = {"partial": F.col("truncation_risk"), "schema_mismatch": F.col("schema_mismatch")}
@@ -130,7 +135,7 @@ def with_outcome(kept: DataFrame, skip: DataFrame | None = None) -> DataFrame:
 
 
 def refusals(responses: DataFrame, kept: DataFrame, stores: DataFrame, only_listed: bool = False) -> DataFrame:
-    """The landed responses that can never be kept, each once and with the `reason`.
+    """The landed responses that can never be kept, each once, with the `reason` and any `error_text`.
 
     Those that `kept` names are ruled out by their ids, so only the few other bodies are parsed and moved.
     """
@@ -141,7 +146,7 @@ def refusals(responses: DataFrame, kept: DataFrame, stores: DataFrame, only_list
     )
     reasoned = with_snapshot(triaged, stores, only_listed).withColumn("reason", F.coalesce(misaddressed, "verdict"))
     refused = reasoned.where(F.col("reason") != USABLE)
-    return refused.select(*responses.columns, "reason").dropDuplicates(["response_id"])
+    return refused.select(*responses.columns, "reason", "error_text").dropDuplicates(["response_id"])
 
 
 def unless_earlier_is_known(arrived: DataFrame, known: DataFrame) -> DataFrame:
@@ -154,9 +159,9 @@ def unless_earlier_is_known(arrived: DataFrame, known: DataFrame) -> DataFrame:
     return arrived.join(earlier, SNAPSHOT_KEY, "left").where(wins).drop("known_arrival")
 
 
-def described_from_archive(kept: DataFrame, refused: DataFrame, stores: DataFrame) -> DataFrame:
-    """What `describe_responses` says of the responses that decide a request, from manifests and the quarantine."""
-    failures = with_snapshot(triage(refused).drop("body"), stores)
+def described_without_bodies(kept: DataFrame, refused: DataFrame, stores: DataFrame) -> DataFrame:
+    """What `describe_responses` says of the responses that decide a request, from manifests and `refusals`."""
+    failures = with_snapshot(refused.drop("body").withColumnRenamed("reason", "verdict"), stores)
     return kept.withColumn("verdict", F.lit(USABLE)).unionByName(failures, allowMissingColumns=True)
 
 

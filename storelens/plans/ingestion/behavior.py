@@ -7,7 +7,7 @@ from storelens.functions.numbers import total
 from storelens.operators import facts, snapshots
 from storelens.operators.facts import OnCollision
 from storelens.packs import SNAPSHOT_KEY
-from storelens.plans.ingestion.loading import load_new_responses
+from storelens.plans.ingestion.loading import load_behavior_feed
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
 from storelens.sources import behavior
@@ -26,10 +26,9 @@ def behavior_snapshot_ingest(spark: SparkSession, input_dir: str, output_dir: st
     unless it is `partial` (cut off by the source) or a `schema_mismatch`. Without a usable response the outcome
     is `failed`, and the quarantine holds the reason.
     """
-    responses, stores = _inputs(spark, input_dir)
     output = Output(spark, output_dir)
-    load_new_responses(output, responses, stores)
-    requests = with_snapshot(responses, stores).where(snapshots.is_requested()).groupBy(SNAPSHOT_KEY)
+    load_behavior_feed(output, input_dir)
+    requests = with_snapshot(*_inputs(spark, input_dir)).where(snapshots.is_requested()).groupBy(SNAPSHOT_KEY)
     outcomes = output[layout.SNAPSHOT_MANIFESTS].read().select(*SNAPSHOT_KEY, "response_id", "outcome")
     long_rows = output[layout.METRIC_ROWS].read().groupBy(SNAPSHOT_KEY).agg(F.count("*").alias("metric_rows"))
     fact_rows = output[layout.BEHAVIOR_FACTS].read().groupBy(SNAPSHOT_KEY)
@@ -57,7 +56,7 @@ def snapshot_manifest(spark: SparkSession, input_dir: str, output_dir: str | Non
     Responses that the quality gate holds back get one too, so that a gap in the evidence can be explained.
     """
     manifests = snapshots.with_outcome(snapshots.manifests(snapshots.kept_responses(*_inputs(spark, input_dir))))
-    written = Output(spark, output_dir)[layout.SNAPSHOT_MANIFESTS].replace(manifests.drop("body"))
+    written = Output(spark, output_dir)[layout.SNAPSHOT_MANIFESTS].replace(manifests)
     return written.drop("outcome", "dimensions", "run_id", "http_status", "fetched_at", "snapshot_week")
 
 

@@ -5,21 +5,39 @@ from pyspark.sql import functions as F
 
 from storelens.feeds import ADS, FEEDS, ORDERS, SEARCH, TRAFFIC, Feed
 from storelens.operators import daily, landed, orders
-from storelens.plans.ingestion.loading import archive_rows, land_feed, landed_daily_rows, load_new_fetches
+from storelens.plans.ingestion.archiving import RawArchive, archive_new_fetches
+from storelens.plans.ingestion.backlog import Backlog
+from storelens.plans.ingestion.loading import land_feed, landed_daily_rows, load_new_fetches
+from storelens.session import releasing_checkpoints
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
 from storelens.sources.tables import read_table, read_tables
 
 
+@releasing_checkpoints()
 def _ingest(spark: SparkSession, input_dir: str, output_dir: str | None, feed: Feed) -> DataFrame:
     """Load what is new of one feed, and return its days as the warehouse now holds them."""
-    output, feed_runs = Output(spark, output_dir), read_table(spark, input_dir, "feed_runs")
-    stores = read_table(spark, input_dir, "stores") if feed is ORDERS else None
-    load_new_fetches(output, {feed: read_table(spark, input_dir, feed.table)}, feed_runs, stores)
+    output = Output(spark, output_dir)
+    backlog = Backlog(output, input_dir, f"{feed.name}_load", ["feed_runs", feed.table])
+    if backlog.log.has_news():
+        stores = read_table(spark, input_dir, "stores") if feed is ORDERS else None
+        load_new_fetches(RawArchive(output), {feed: backlog.rows(feed.table)}, backlog.rows("feed_runs"), stores)
+        backlog.finish()
     days = daily.unpack_measures(output[layout.DAILY_METRICS].lookup(feed=feed.name), feed.measures)
     return days.select("store_id", "metric_date", "run_id", "status", *feed.measures)
 
 
+@releasing_checkpoints()
+def _archive(spark: SparkSession, input_dir: str, output_dir: str | None, feed: Feed) -> DataFrame:
+    """Archive what is new of one feed, and return all of its rows that the archive now holds."""
+    output = Output(spark, output_dir)
+    backlog = Backlog(output, input_dir, f"{feed.name}_archive", ["feed_runs", feed.table])
+    if backlog.log.has_news():
+        archive_new_fetches(RawArchive(output), backlog, [feed])
+        backlog.finish()
+    return output[layout.FEED_ARCHIVES[feed]].read().drop("run_date")
+
+
 def orders_feed_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load order pages as daily orders and revenue in each store's own calendar, empty days included.
 
@@ -75,18 +93,19 @@ def traffic_raw_archive(spark: SparkSession, input_dir: str, output_dir: str | N
     """Archive both traffic grains as JSON with named values, and with no query string in any landing page.
 
     Returns the archived rows of the good fetches. `record_type` tells channel rows from cart and checkout
-    events, and the other grain's columns are null.
+    events, and the other grain's columns are null. Each fetch gets a manifest, and is written again only if it grows.
     """
-    return archive_rows(Output(spark, output_dir), land_feed(spark, input_dir, TRAFFIC))
+    return _archive(spark, input_dir, output_dir, TRAFFIC)
 
 
 def search_raw_archive(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive search details and daily totals as one dataset with named keys.
 
     Returns the archived rows of the good fetches, undated and repeated ones included, so that any later
-    question can be answered from what was really received.
+    question can be answered from what was really received. Each fetch gets a manifest, and is written again only if it
+    grows.
     """
-    return archive_rows(Output(spark, output_dir), land_feed(spark, input_dir, SEARCH))
+    return _archive(spark, input_dir, output_dir, SEARCH)
 
 
 def ad_group_rows(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -105,7 +124,8 @@ def source_run_manifest(spark: SparkSession, input_dir: str, output_dir: str | N
     """
     feed_runs = read_table(spark, input_dir, "feed_runs")
     feeds = [land_feed(spark, input_dir, feed) for feed in FEEDS]
-    manifests = landed.fetch_manifests(feeds, daily.daily_rows([feed.parts for feed in feeds], feed_runs))
+    days = daily.daily_rows([feed.parts for feed in feeds], feed_runs)
+    manifests = landed.fetch_manifests(feeds, days, landed.fingerprints_of(feeds))
     written = Output(spark, output_dir)[layout.FETCH_MANIFESTS].replace(manifests)
     return written.drop("failure", "error_text", "run_week")
 

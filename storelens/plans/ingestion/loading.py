@@ -5,27 +5,30 @@ a stop at any point, running the same load again completes it without losing or
 steps the input lands, the tables end as one load of all of it would leave them.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.feeds import DAY_KEY, FEEDS, FETCH_KEY, ORDERS, RUN_KEY, Feed
-from storelens.functions.columns import lookup, union_all
+from storelens.feeds import DAY_KEY, FEEDS, FETCH_KEY, ORDERS, Feed
 from storelens.joins import broadcast_if_few
-from storelens.operators import daily, facts, landed, receipts, snapshots
+from storelens.operators import daily, facts, landed, snapshots
 from storelens.operators.fetches import is_spoiled, judge_fetches, range_dates
 from storelens.operators.landed import LandedFeed
 from storelens.packs import SNAPSHOT_KEY
-from storelens.session import cut_lineage, run_together, spread
+from storelens.plans.ingestion.archiving import RESPONSE_RECORDS, RawArchive
+from storelens.plans.ingestion.backlog import Backlog
+from storelens.plans.ingestion.pending import due_fetches, due_responses, newly_kept
+from storelens.plans.ingestion.recording import note_results
+from storelens.session import cut_lineage, releasing_checkpoints, run_together
 from storelens.sinks import layout
 from storelens.sinks.files import Folder
 from storelens.sinks.layout import Output
+from storelens.sinks.merging import rows_with
 from storelens.sinks.table import Table, TableSpec
 from storelens.sources import behavior
 from storelens.sources.orders import decode_pages
-from storelens.sources.stores import with_snapshot, without_anchor
 from storelens.sources.tables import WAREHOUSE_TABLES, read_table, read_tables
 
 # A warehouse row's `origin`: taken over from a stored table, or loaded from a feed.
@@ -48,20 +51,16 @@ def take_over(output: Output, input_dir: str, name: str) -> Table:
     return table
 
 
-def _rows_with(table: Table, keys: DataFrame) -> DataFrame:
-    return table.read_partitions_of(keys).join(broadcast_if_few(keys), table.spec.key, "left_semi")
-
-
 def _displace(output: Output, spec: TableSpec, keys: DataFrame) -> None:
     """Put by the taken-over rows with these keys, before they are replaced."""
     if output[spec].exists():
-        output[_DISPLACED[spec.path]].replace(_rows_with(output[spec], keys).where(F.col("origin") == STORED))
+        output[_DISPLACED[spec.path]].replace(rows_with(output[spec], keys).where(F.col("origin") == STORED))
 
 
 def _with_displaced(output: Output, spec: TableSpec, rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Add to `rows` the taken-over rows that were put by for these keys."""
     displaced = output[_DISPLACED[spec.path]]
-    return rows.unionByName(_rows_with(displaced, keys).select(rows.columns)) if displaced.exists() else rows
+    return rows.unionByName(rows_with(displaced, keys).select(rows.columns)) if displaced.exists() else rows
 
 
 def land_feed(spark: SparkSession, input_dir: str, feed: Feed) -> LandedFeed:
@@ -70,11 +69,15 @@ def land_feed(spark: SparkSession, input_dir: str, feed: Feed) -> LandedFeed:
     return landed.land(feed, *read_tables(spark, input_dir, feed.table, "feed_runs"), stores)
 
 
+def daily_rows_of(tables: Mapping[Feed, DataFrame], feed_runs: DataFrame, stores: DataFrame) -> DataFrame:
+    """The daily rows of every good fetch in some feeds' landed tables, as one lazy plan."""
+    return daily.daily_rows([landed.daily_parts(feed, table, stores) for feed, table in tables.items()], feed_runs)
+
+
 def landed_daily_rows(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The daily rows of every good fetch of all four feeds, as one lazy plan."""
-    stores, feed_runs = read_tables(spark, input_dir, "stores", "feed_runs")
-    parts = [landed.daily_parts(feed, read_table(spark, input_dir, feed.table), stores) for feed in FEEDS]
-    return daily.daily_rows(parts, feed_runs)
+    """The daily rows of every good fetch of all four feeds."""
+    tables = {feed: read_table(spark, input_dir, feed.table) for feed in FEEDS}
+    return daily_rows_of(tables, *read_tables(spark, input_dir, "feed_runs", "stores"))
 
 
 def judged_fetches(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -88,27 +91,6 @@ def incoming_days(daily_rows: DataFrame) -> DataFrame:
     return cut_lineage(daily.pack_measures(daily.latest_days(daily_rows)))
 
 
-def archive_rows(output: Output, feed: LandedFeed) -> DataFrame:
-    """Archive the decoded rows of a feed's good fetches, take out those of spoiled ones, and return the former."""
-    archive = output[layout.FEED_ARCHIVES[feed.feed]]
-    return archive.replace(feed.rows, keys=feed.fetches.where(is_spoiled())).select(feed.rows.columns)
-
-
-def archive_feeds(
-    output: Output, feeds: Sequence[LandedFeed], feed_runs: DataFrame, more_manifests: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Archive the feeds' rows and manifests. Returns their daily rows, and the manifests as read back."""
-
-    def summarise() -> tuple[DataFrame, DataFrame]:
-        days = cut_lineage(daily.daily_rows([feed.parts for feed in feeds], feed_runs))
-        manifests = landed.fetch_manifests(feeds, days)
-        if more_manifests is not None:
-            manifests = manifests.unionByName(more_manifests, allowMissingColumns=True)
-        return days, output[layout.FETCH_MANIFESTS].replace(manifests)
-
-    return run_together(output.spark, summarise, *[partial(archive_rows, output, feed) for feed in feeds])[0]
-
-
 def upsert_days(output: Output, incoming: DataFrame) -> None:
     """Replace the warehouse's rows by store, feed and date. An invalid batch is refused whole.
 
@@ -156,40 +138,19 @@ def merge_days(output: Output, daily_rows: DataFrame, judged: DataFrame) -> None
 
 
 def load_new_fetches(
-    output: Output,
+    archive: RawArchive,
     tables: Mapping[Feed, DataFrame],
     feed_runs: DataFrame,
     stores: DataFrame | None,
     unconfigured: DataFrame | None = None,
     faults: Mapping[str, str] | None = None,
 ) -> None:
-    """Archive and merge those fetches of the given feeds that are not loaded yet. With none, nothing is written.
-
-    `unconfigured` holds the manifests of fetches that were never made. `faults` names the feeds whose tables cannot be
-    read, with the reason. Their new fetches fail for now, and are tried again by the next load.
-    """
-    loaded, due = output[layout.FETCH_RECEIPTS], receipts.with_deliveries(feed_runs, tables)
-    if unconfigured is not None:
-        due = union_all([due, unconfigured])
-    if loaded.exists():
-        due = receipts.unloaded_fetches(due, loaded.read())
-    if faults:
-        due = due.withColumn("error_text", F.coalesce("error_text", lookup(faults, "feed")))
-    due = cut_lineage(due)
-    listed = due.where(F.isnotnull("landed_at")).select(feed_runs.columns)
-    if loaded.exists():
-        if due.isEmpty():
-            return
-        tables = {
-            feed: receipts.rows_due(table, listed.where(F.col("feed") == feed.name), RUN_KEY)
-            for feed, table in tables.items()
-        }
-    if unconfigured is not None:
-        unconfigured = due.where(F.isnull("landed_at")).select(unconfigured.columns)
-    feeds = [landed.land(feed, table, listed, stores) for feed, table in tables.items()]
-    daily_rows, manifests = archive_feeds(output, feeds, listed, unconfigured)
-    merge_days(output, daily_rows, manifests)
-    loaded.replace(receipts.fetch_receipts(due, manifests))
+    """Archive and merge those fetches of the given feeds that `due_fetches` finds. With none, nothing is written."""
+    output = archive.output
+    if due := due_fetches(output, [layout.FETCH_RECEIPTS], tables, feed_runs, stores, unconfigured, faults):
+        daily_rows, manifests = archive.add_fetches(due, stores)
+        merge_days(output, daily_rows, manifests)
+        due.settle(manifests)
 
 
 def store_snapshots(output: Output, headers: DataFrame, bodies: DataFrame, withdrawn: DataFrame | None = None) -> None:
@@ -204,7 +165,7 @@ def store_snapshots(output: Output, headers: DataFrame, bodies: DataFrame, withd
         keys = keys.union(withdrawn.select(SNAPSHOT_KEY))
     long_rows, _ = run_together(
         output.spark,
-        lambda: output[layout.METRIC_ROWS].replace(behavior.metric_rows(spread(bodies)), keys),
+        lambda: output[layout.METRIC_ROWS].replace(behavior.metric_rows(bodies), keys),
         partial(_displace, output, layout.BEHAVIOR_FACTS, keys),
     )
     fact_rows = facts.pivot_facts(behavior.stored_readings(long_rows))
@@ -215,72 +176,63 @@ def store_snapshots(output: Output, headers: DataFrame, bodies: DataFrame, withd
     output[layout.SNAPSHOTS].replace(headers, keys)
 
 
-def archive_responses(
-    output: Output, responses: DataFrame, stores: DataFrame, skip: DataFrame | None = None, only_listed: bool = False
-) -> DataFrame:
-    """Archive the body of each kept response, unless an earlier one is known. Returns them as read back."""
-    kept = snapshots.manifests(snapshots.kept_responses(responses, stores, only_listed))
-    # The receipts outlive the archive's retention, while the archive also knows what streams have loaded.
-    if records := list(filter(Table.exists, [output[layout.RESPONSE_BODIES], output[layout.RESPONSE_RECEIPTS]])):
-        asked = with_snapshot(responses.select(RUN_KEY).distinct(), stores).select("store_id", "snapshot_id")
-        known = union_all(table.read_partitions_of(asked) for table in records)
-        known = known.select(*SNAPSHOT_KEY, *snapshots.ARRIVAL).join(asked, asked.columns, "left_semi")
-        kept = snapshots.unless_earlier_is_known(kept, cut_lineage(known))
-    return output[layout.RESPONSE_BODIES].replace(snapshots.with_outcome(kept, skip))
-
-
 def load_responses(
-    output: Output,
+    archive: RawArchive,
     responses: DataFrame,
     stores: DataFrame,
     skip: DataFrame | None = None,
     only_listed: bool = False,
-    once_archived: Callable[[], object] = lambda: None,
+    once_answered: Callable[[DataFrame], object] = lambda _: None,
 ) -> DataFrame:
     """Archive each kept body with its manifest, quarantine what is unusable, and store the clean ones.
 
     Snapshots and packs in `skip` are archived but not stored. Across loads the earliest response still
     wins: one that lands late takes over, and withdraws its predecessor's facts if it is not clean.
-    `only_listed` ignores the responses of stores that `stores` lacks. `once_archived` is called while
-    the facts are stored. Returns the new manifests.
+    `only_listed` ignores the responses of stores that `stores` lacks. `once_answered` gets the results of
+    the requests while the facts are stored. Returns the new manifests.
     """
-    archived = archive_responses(output, responses, stores, skip, only_listed)
-    manifests, is_stored = archived.drop("body"), F.col("outcome") == snapshots.STORED
+    output = archive.output
+    kept = newly_kept(output, RESPONSE_RECORDS, responses, stores, skip, only_listed)
+    manifests, is_stored = kept.manifests, snapshots.is_stored()
+    refused, _ = run_together(
+        output.spark,
+        lambda: archive.add_refusals(snapshots.refusals(responses, manifests, stores, only_listed)),
+        partial(archive.add_responses, kept),
+    )
 
     def store() -> None:
         withdrawn = manifests.where(~is_stored) if output[layout.METRIC_ROWS].exists() else None
-        store_snapshots(output, manifests.where(is_stored), archived.where(is_stored), withdrawn)
+        store_snapshots(output, manifests.where(is_stored), kept.clean, withdrawn)
 
-    def quarantine() -> None:
-        output[layout.REFUSED_RESPONSES].replace(snapshots.refusals(responses, manifests, stores, only_listed))
-        once_archived()
+    def answer() -> None:
+        once_answered(note_results(output, snapshots.described_without_bodies(manifests, refused, stores)))
 
-    output[layout.SNAPSHOT_MANIFESTS].replace(manifests)
-    run_together(output.spark, store, quarantine)
+    run_together(output.spark, store, answer)
     return manifests
 
 
 def load_new_responses(
-    output: Output,
+    archive: RawArchive,
     responses: DataFrame,
     stores: DataFrame,
     only_listed: bool = False,
-    once_archived: Callable[[DataFrame], object] = lambda _: None,
+    once_answered: Callable[[DataFrame | None], object] = lambda _: None,
 ) -> None:
     """Load the responses that are not loaded yet. With none, nothing is written.
 
-    `once_archived` gets the keys of these responses, be there any or not, and must succeed before they count as loaded.
+    `once_answered` gets the results of their requests, or `None`, and must succeed before they count as loaded.
     """
-    loaded, due = output[layout.RESPONSE_RECEIPTS], responses.select(receipts.RESPONSE_KEY).distinct()
-    if only_listed:
-        due = due.join(stores, "store_id", "left_semi")
-    if loaded.exists():
-        due = cut_lineage(due.join(loaded.read(), receipts.RESPONSE_KEY, "left_anti"))
-        if due.isEmpty():
-            once_archived(due)
-            return
-        responses = receipts.rows_due(responses, due, ["response_id"])
-    manifests = load_responses(output, responses, stores, None, only_listed, partial(once_archived, due))
-    # A response stays open while its store has no valid anchor, as that may yet be mended.
-    settled = due.join(without_anchor(stores), "store_id", "left_anti")
-    loaded.append(receipts.response_receipts(settled, manifests))
+    if due := due_responses(archive.output, [layout.RESPONSE_RECEIPTS], responses, stores, only_listed):
+        due.settle(load_responses(archive, due.rows, stores, None, only_listed, once_answered))
+    else:
+        once_answered(None)
+
+
+@releasing_checkpoints()
+def load_behavior_feed(output: Output, input_dir: str) -> None:
+    """Load what is new of the behavior feed alone, for all stores."""
+    backlog = Backlog(output, input_dir, "behavior_load", ["behavior_responses"])
+    if backlog.log.has_news():
+        stores = read_table(output.spark, input_dir, "stores")
+        load_new_responses(RawArchive(output), backlog.rows("behavior_responses"), stores)
+        backlog.finish()

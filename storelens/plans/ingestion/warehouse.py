@@ -1,38 +1,67 @@
 """Merging landed data into the warehouse, and exporting it run by run."""
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.feeds import FEED_OF_MEASURE, FETCH_KEY
+from storelens.feeds import FEED_OF_MEASURE, FEEDS, FETCH_KEY, ORDERS
 from storelens.functions.dates import folder_key
 from storelens.operators import inventory, snapshots
 from storelens.operators.daily import unpack_measures
 from storelens.operators.facts import FACT_COLUMNS
+from storelens.operators.fetches import judge_fetches
 from storelens.packs import SNAPSHOT_KEY
 from storelens.plans.ingestion import loading
-from storelens.session import cut_lineage, run_together
+from storelens.plans.ingestion.backlog import Backlog
+from storelens.plans.ingestion.pending import due_fetches, due_responses, newly_kept
+from storelens.session import cut_lineage, releasing_checkpoints, run_together
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
+from storelens.sinks.table import TableSpec
 from storelens.sources import behavior
-from storelens.sources.tables import read_table, read_tables
-
-
+from storelens.sources.orders import decode_pages
+from storelens.sources.tables import FETCH_TABLES, RUN_TABLES, read_table, read_tables
+
+# A load includes a merge, and a merge includes the export of the daily rows.
+_MERGE_RECEIPTS = [layout.MERGED_FETCHES, layout.FETCH_RECEIPTS]
+_EXPORT_RECEIPTS = [layout.EXPORTED_FETCHES, *_MERGE_RECEIPTS]
+
+
+def _write_new_days(
+    output: Output,
+    backlog: Backlog,
+    receipts: Sequence[TableSpec],
+    write: Callable[[Output, DataFrame, DataFrame], None],
+) -> None:
+    """Decode the new and the grown fetches of a backlog, and have their daily rows and their verdicts written."""
+    stores = read_table(output.spark, backlog.input_dir, "stores")
+    tables = {feed: backlog.rows(feed.table) for feed in FEEDS}
+    if due := due_fetches(output, receipts, tables, backlog.rows("feed_runs"), stores):
+        judged = judge_fetches(due.listed, decode_pages(due.tables[ORDERS], fields=[]), stores)
+        write(output, cut_lineage(loading.daily_rows_of(due.tables, due.listed, stores)), judged)
+        due.settle()
+
+
+@releasing_checkpoints()
 def daily_metrics_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the four feeds' restated days into a copy of the stored daily metrics, and return that table.
 
     A landed day replaces all stored rows of its store, feed and date. Every other row stays as it is, with
     whatever measures it has. The copy is made on the first run into an output folder. If a merged fetch later proves
-    bad, its days go back to what they would have been without it.
+    bad, its days go back to what they would have been without it. A further run decodes only the fetches that are new
+    or have grown.
     """
     output = Output(spark, output_dir)
-    table, daily_rows = run_together(
+    table, backlog = run_together(
         spark,
         partial(loading.take_over, output, input_dir, "stored_metrics"),
-        lambda: cut_lineage(loading.landed_daily_rows(spark, input_dir)),
+        partial(Backlog, output, input_dir, "daily_metrics_upsert", FETCH_TABLES),
     )
-    loading.merge_days(output, daily_rows, loading.judged_fetches(spark, input_dir))
+    if backlog.log.has_news():
+        _write_new_days(output, backlog, _MERGE_RECEIPTS, loading.merge_days)
+        backlog.finish()
     return unpack_measures(table.read().drop("origin", "metric_week"), list(FEED_OF_MEASURE))
 
 
@@ -44,28 +73,35 @@ def snapshot_replace(spark: SparkSession, input_dir: str, output_dir: str | None
     """
     output = Output(spark, output_dir)
     table = loading.take_over(output, input_dir, "stored_facts")
-    loading.load_new_responses(output, *read_tables(spark, input_dir, "behavior_responses", "stores"))
+    loading.load_behavior_feed(output, input_dir)
     return table.read().select(*FACT_COLUMNS, "origin")
 
 
+@releasing_checkpoints()
 def staged_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each fetch's daily rows and each clean snapshot's long rows as Parquet, and list the exports.
 
-    Unlike the warehouse, the exports keep superseded runs, so one can look up what any run reported. Exporting
-    a run or snapshot again replaces it, or empties it if it has meanwhile proved bad.
+    Unlike the warehouse, the exports keep superseded runs, so one can look up what any run reported. An export is
+    written again only if its fetch has grown or an earlier response has landed, and is emptied if that proves it bad.
     """
     output = Output(spark, output_dir)
     days, long_rows = output[layout.STAGED_DAILY_ROWS], output[layout.STAGED_METRIC_ROWS]
 
-    def export_responses() -> None:
-        kept = snapshots.kept_responses(*read_tables(spark, input_dir, "behavior_responses", "stores"))
-        long_rows.replace(behavior.metric_rows(kept.where("is_clean")), keys=kept)
-
-    def export_fetches() -> None:
-        daily_rows = loading.landed_daily_rows(spark, input_dir)
-        loading.stage_days(output, daily_rows, loading.judged_fetches(spark, input_dir))
-
-    run_together(spark, export_responses, export_fetches)
+    def export_responses(responses: DataFrame) -> None:
+        stores = read_table(spark, input_dir, "stores")
+        if due := due_responses(output, [layout.EXPORTED_RESPONSES], responses, stores):
+            kept = newly_kept(output, [layout.EXPORTED_RESPONSES], due.rows, stores)
+            long_rows.replace(behavior.metric_rows(kept.clean), keys=kept.manifests)
+            due.settle(kept.manifests)
+
+    backlog = Backlog(output, input_dir, "staged_export", RUN_TABLES)
+    if backlog.log.has_news():
+        run_together(
+            spark,
+            partial(export_responses, backlog.rows("behavior_responses")),
+            partial(_write_new_days, output, backlog, _EXPORT_RECEIPTS, loading.stage_days),
+        )
+        backlog.finish()
     fetch_key = F.format_string("%s/run_id=%s", "feed", folder_key("run_id"))
     snapshot_key = F.format_string("behavior/snapshot_id=%s/query_pack=%s", folder_key("snapshot_id"), "query_pack")
     fetches = days.read().groupBy(FETCH_KEY).count().select("store_id", fetch_key, "count")

@@ -4,40 +4,18 @@ The jobs that append never touch the collector's ledger. They keep a ledger of r
 which takes in the newly landed lines on every run. A rerun sees its own earlier entries and adds none twice.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import ledger, snapshots
-from storelens.packs import SNAPSHOT_KEY
-from storelens.session import cut_lineage, run_together
+from storelens.plans.ingestion import recording
+from storelens.plans.ingestion.backlog import Backlog
+from storelens.plans.ingestion.pending import due_responses
+from storelens.session import cut_lineage, releasing_checkpoints
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
 from storelens.sources.ledger import decode_lines, read_ledgers
-from storelens.sources.tables import read_tables
-
-
-def lines_of_record(output: Output, input_dir: str) -> DataFrame:
-    """Bring the ledger of record up to date, unless the input is itself such a ledger, and read it."""
-    record, landed = output[layout.LEDGER], read_ledgers(output.spark, input_dir)
-    if not record.exists():
-        return record.overwrite(ledger.as_record(landed))
-    if "is_own" not in landed.columns:
-        record.append(ledger.unrecorded_lines(landed, record.read()))
-    return record.read()
-
-
-def record_outcomes(output: Output, lines: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Append the outcomes that are news to the ledger of record, list the unreserved ones, and return them all."""
-    outcomes = cut_lineage(outcomes)
-    unreserved = outcomes.where(F.col("status") == ledger.UNRESERVED).select(*SNAPSHOT_KEY, "response_id", "status")
-    run_together(
-        output.spark,
-        partial(output[layout.LEDGER].append, ledger.next_lines(outcomes.where("is_news"), lines)),
-        partial(output[layout.UNRESERVED_RESULTS].replace, unreserved, keys=outcomes),
-    )
-    return outcomes
+from storelens.sources.tables import read_table, read_tables
 
 
 def ledger_scan(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -80,22 +58,33 @@ def quota_eligibility(
     A failed request gets one retry if `allow_retry`, and earlier snapshots and packs go first.
     """
     output = Output(spark, output_dir)
-    lines = lines_of_record(output, input_dir)
-    decisions = cut_lineage(ledger.admit_requests(cut_lineage(ledger.latest_entries(lines)), quota, allow_retry))
-    output[layout.LEDGER].append(ledger.next_lines(ledger.reservation_entries(decisions), lines))
+    recording.take_in_lines(output, input_dir)
+    decisions = cut_lineage(ledger.admit_requests(recording.latest_entries(output), quota, allow_retry))
+    recording.append_entries(output, ledger.reservation_entries(decisions))
     return decisions
 
 
+@releasing_checkpoints()
 def ledger_outcomes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the result of each request to the ledger. Results that nobody reserved go to an error list.
 
     Returns one row per answered snapshot and pack, as `success`, `partial`, `failed` or `unreserved`. Earlier
-    lines never change, and a result that the ledger has already is not appended again.
+    lines never change, and a result that the ledger has already is not appended again. A further run parses only the
+    new ledger lines, and no body that this job or a load has seen before.
     """
-    output = Output(spark, output_dir)
-    lines = lines_of_record(output, input_dir)
-    described = snapshots.describe_responses(*read_tables(spark, input_dir, "behavior_responses", "stores"))
-    outcomes = record_outcomes(output, lines, ledger.request_outcomes(described, ledger.latest_entries(lines)))
+    output, due = Output(spark, output_dir), None
+    recording.take_in_lines(output, input_dir)
+    backlog = Backlog(output, input_dir, "ledger_outcomes", ["behavior_responses"])
+    stores, receipts = read_table(spark, input_dir, "stores"), [layout.DESCRIBED_RESPONSES, layout.RESPONSE_RECEIPTS]
+    if backlog.log.has_news():
+        due = due_responses(output, receipts, backlog.rows("behavior_responses"), stores)
+    if due:
+        recording.record_results(output, recording.note_results(output, snapshots.describe_responses(due.rows, stores)))
+        due.settle()
+    else:
+        recording.record_results(output, None)
+    backlog.finish()
+    outcomes = ledger.request_outcomes(output[layout.REQUEST_RESULTS].read(), output[layout.LEDGER_STATE].read())
     return outcomes.drop("error_text", "run_id", "dimensions", "is_news")
 
 

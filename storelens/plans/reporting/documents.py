@@ -5,13 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators import alerts, coverage, rendering, reports
+from storelens.operators import alerts, corrections, coverage, rendering, reports
 from storelens.operators.narrative import LanguageModel
+from storelens.plans.ingestion.loading import incoming_days, landed_daily_rows
 from storelens.plans.reporting.publishing import configured_model, write_narratives, write_weekly_reports
 from storelens.session import cut_lineage, run_together
 from storelens.sinks import layout
 from storelens.sinks.documents import write_files
 from storelens.sinks.layout import Output
+from storelens.sinks.merging import rows_with
 from storelens.sources.tables import read_tables
 from storelens.wording import ENGLISH, Language
 
@@ -33,6 +35,33 @@ def weekly_report(
     return reports.headlines(write_weekly_reports(output, stores, metrics, facts, calendars, language))
 
 
+def report_corrections(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, language: Language = ENGLISH
+) -> DataFrame:
+    """Tell each store which figures of its published weekly report the landed runs restate, and if its trends hold.
+
+    Returns one row per store, week and sum or ratio that changes over the same dates: both values, the runs behind the
+    change, and the week-over-week trend before and after. Each affected store gets a notice as JSON and as Markdown,
+    while the reports and the stored metrics stay untouched. A rerun replaces the notice of the same window, or
+    withdraws it if no figure differs any more.
+    """
+    output = Output(spark, output_dir)
+    stores, stored = read_tables(spark, input_dir, "stores", "stored_metrics")
+    windows, incoming = run_together(
+        spark, lambda: coverage.report_windows(stored), lambda: incoming_days(landed_daily_rows(spark, input_dir))
+    )
+    restated = cut_lineage(corrections.restated_figures(stored, incoming, windows))
+    table, notices = output[layout.CORRECTIONS], corrections.notices(restated, windows)
+    shown = notices
+    if table.exists():
+        withdrawn = rows_with(table, windows).join(restated, "store_id", "left_anti")
+        shown = notices.unionByName(withdrawn.select(*table.spec.key, "window"), allowMissingColumns=True)
+    # The table goes last, since it alone remembers which notices must be withdrawn.
+    write_files(rendering.correction_files(shown, stores, language), output.documents)
+    table.replace(notices, keys=windows)
+    return restated
+
+
 def daily_alert_report(
     spark: SparkSession,
     input_dir: str,
@@ -112,8 +141,9 @@ def weekly_narrative(
     """Have a language model write about each store's weekly evidence; reports never depend on it.
 
     `model` is any function from a prompt to text. By default it is the chat endpoint named by the
-    settings `spark.storelens.model.url` and `.name`; without these, every status is `disabled`. A rerun
-    asks again only where the evidence has changed or no narrative came back.
+    settings `spark.storelens.model.url` and `.name`; without these, every status is `disabled`, and without the
+    endpoint's key it is `missing_api_key` and nothing is sent. A rerun asks again only where the evidence has changed
+    or no narrative came back.
     """
     contexts = reports.analysis_contexts(_weekly_documents(spark, input_dir, language))
     narratives = write_narratives(Output(spark, output_dir), contexts, model or configured_model(spark), language)

@@ -14,12 +14,13 @@ from storelens.sinks.layout import Output
 from storelens.wording import Language
 
 MODEL_URL, MODEL_NAME = "spark.storelens.model.url", "spark.storelens.model.name"
+MODEL_KEY_VARIABLE = "spark.storelens.model.keyVariable"
 
 
 def configured_model(spark: SparkSession) -> LanguageModel | None:
     """The chat endpoint that the session's settings name, if they name one."""
-    url = spark.conf.get(MODEL_URL, None)
-    return ChatEndpoint(url, spark.conf.get(MODEL_NAME)) if url else None
+    url, key_variable = spark.conf.get(MODEL_URL, None), spark.conf.get(MODEL_KEY_VARIABLE, narrative.KEY_VARIABLE)
+    return ChatEndpoint(url, spark.conf.get(MODEL_NAME), key_variable) if url else None
 
 
 def write_weekly_reports(
@@ -28,7 +29,7 @@ def write_weekly_reports(
     """Write the report of each store with a window and the gaps of the others; return the reports as read back."""
     _, documents = run_together(
         output.spark,
-        lambda: output[layout.COVERAGE_GAPS].overwrite(coverage.coverage_gaps(calendars, stores)),
+        lambda: output[layout.COVERAGE_GAPS].replace(coverage.coverage_gaps(calendars, stores), keys=stores),
         lambda: output[layout.WEEKLY_REPORTS].replace(reports.weekly_documents(metrics, facts, calendars, language)),
     )
     return documents
@@ -51,14 +52,9 @@ def write_narratives(output: Output, contexts: DataFrame, model: LanguageModel |
 
 
 def write_report_documents(output: Output, stores: DataFrame, weekly: DataFrame, language: Language) -> None:
-    """From written weekly reports, make the files for people, the analysis contexts and any narratives.
-
-    The model is asked last, so that everything else is in place however long it takes.
-    """
-    contexts, _ = run_together(
+    """From written weekly reports, make the files for people and the analysis contexts."""
+    run_together(
         output.spark,
         partial(output[layout.ANALYSIS_CONTEXTS].replace, reports.analysis_contexts(weekly)),
         lambda: write_files(rendering.weekly_files(weekly, stores, language), output.documents),
     )
-    if model := configured_model(output.spark):
-        write_narratives(output, contexts, model, language)

@@ -4,6 +4,8 @@ Tables are partitioned by date and sorted by store within each file. A folder pe
 millions of tiny files, while the sort lets Parquet statistics find one store's rows just as well.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
 
 from storelens.feeds import ADS, DAY_KEY, FETCH_KEY, ORDERS, RUN_KEY, SEARCH, TRAFFIC
@@ -11,6 +13,7 @@ from storelens.functions.columns import as_column
 from storelens.functions.dates import id_date, id_week, utc_date, week_start
 from storelens.packs import SNAPSHOT_KEY
 from storelens.session import scratch_folder
+from storelens.sinks.files import Folder
 from storelens.sinks.table import JSON_DOCUMENTS, JSON_ROWS, PARQUET, Partitioning, Table, TableSpec
 
 _BY_RUN = Partitioning("run_date", "run_id", id_date)
@@ -20,6 +23,7 @@ _BY_HOUR = Partitioning("fetch_date", "window_start", utc_date)
 # Tables with a few rows per run make do with weeks, and so with fewer and larger files.
 _BY_RUN_WEEK = Partitioning("run_week", "run_id", id_week)
 _BY_SNAPSHOT_WEEK = Partitioning("snapshot_week", "snapshot_id", id_week)
+_BY_ITEM_WEEK = Partitioning("item_week", "item_id", id_week)
 # A run restates at most seven days, so it touches at most two weeks.
 _BY_METRIC_WEEK = Partitioning("metric_week", "metric_date", week_start)
 _BY_REPORT_WEEK = Partitioning("report_week", "current_end", week_start)
@@ -27,6 +31,8 @@ _BY_ORDER_WEEK = Partitioning("order_week", "creation_date", week_start)
 _BY_APPEND_WEEK = Partitioning("append_week", "appended_at", lambda instant: week_start(utc_date(instant)))
 
 _STORE_KEY = ["store_id"]
+_RESPONSE_KEY = [*RUN_KEY, "response_id"]
+_ITEM_KEY = ["store_id", "feed", "item_id", "query_pack"]
 _ALERT_KEY = ["store_id", "snapshot_date"]
 _REPORT_KEY = ["store_id", "current_end"]
 _FOLDER_KEY = ["store_id", "feed", "folder_name"]
@@ -45,7 +51,7 @@ BEHAVIOR_FAILURES = TableSpec("raw/behavior_failures", JSON_DOCUMENTS, RUN_KEY,
 
 # What was refused, with the reason.
 REFUSED_STORES = TableSpec("quarantine/stores", JSON_DOCUMENTS, _STORE_KEY)
-REFUSED_RESPONSES = TableSpec("quarantine/behavior_responses", PARQUET, [*RUN_KEY, "response_id"], _BY_RUN_WEEK)
+REFUSED_RESPONSES = TableSpec("quarantine/behavior_responses", PARQUET, _RESPONSE_KEY, _BY_RUN_WEEK)
 REFUSED_ORDER_PAGES = TableSpec("quarantine/order_pages", PARQUET, RUN_KEY, _BY_RUN_WEEK)
 OFFENDING_ROWS = TableSpec("quarantine/offending_rows", PARQUET, ["table_name", *RUN_KEY])
 UNRESERVED_RESULTS = TableSpec("quarantine/unreserved_results", JSON_DOCUMENTS, SNAPSHOT_KEY, _BY_SNAPSHOT_WEEK)
@@ -61,20 +67,34 @@ SNAPSHOTS = TableSpec("warehouse/snapshots", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT
 METRIC_ROWS = TableSpec("warehouse/metric_rows", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT, is_bulk=True)
 BEHAVIOR_FACTS = TableSpec("warehouse/stored_facts", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT)
 LEDGER = TableSpec("warehouse/ledger_lines", PARQUET, ["store_id", "seq"], _BY_APPEND_WEEK)
+# Each request's latest ledger entry, and the response that decides its result.
+LEDGER_STATE = TableSpec("warehouse/ledger_state", PARQUET, [*RUN_KEY, "query_pack"], _BY_RUN_WEEK)
+REQUEST_RESULTS = TableSpec("warehouse/request_results", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT_WEEK)
+# The last date of each store's current report.
+REPORT_ENDS = TableSpec("warehouse/report_ends", PARQUET, _STORE_KEY)
 # The taken-over rows that loaded ones have replaced, and that return if those are withdrawn.
 DISPLACED_METRICS = TableSpec("warehouse/displaced_metrics", PARQUET, DAY_KEY, _BY_METRIC_WEEK)
 DISPLACED_FACTS = TableSpec("warehouse/displaced_facts", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT)
 # What has been loaded in full. A load writes these last, and the next one starts from them.
 FETCH_RECEIPTS = TableSpec("warehouse/fetch_receipts", PARQUET, FETCH_KEY, _BY_RUN_WEEK)
-RESPONSE_RECEIPTS = TableSpec("warehouse/response_receipts", PARQUET, [*RUN_KEY, "response_id"], _BY_RUN_WEEK)
+RESPONSE_RECEIPTS = TableSpec("warehouse/response_receipts", PARQUET, _RESPONSE_KEY, _BY_RUN_WEEK)
 # Holds a marker file for each stored table whose history has been copied into the warehouse.
 TAKEN_OVER = "warehouse/_taken_over"
 
+# The receipts of the jobs that do only a part of a load.
+ARCHIVED_FETCHES = TableSpec("receipts/archived_fetches", PARQUET, FETCH_KEY, _BY_RUN_WEEK)
+EXPORTED_FETCHES = TableSpec("receipts/exported_fetches", PARQUET, FETCH_KEY, _BY_RUN_WEEK)
+MERGED_FETCHES = TableSpec("receipts/merged_fetches", PARQUET, FETCH_KEY, _BY_RUN_WEEK)
+ARCHIVED_RESPONSES = TableSpec("receipts/archived_responses", PARQUET, _RESPONSE_KEY, _BY_RUN_WEEK)
+EXPORTED_RESPONSES = TableSpec("receipts/exported_responses", PARQUET, _RESPONSE_KEY, _BY_RUN_WEEK)
+DESCRIBED_RESPONSES = TableSpec("receipts/described_responses", PARQUET, _RESPONSE_KEY, _BY_RUN_WEEK)
+
 # JSON Lines: each line is one document.
 WEEKLY_REPORTS = TableSpec("reports/weekly", JSON_DOCUMENTS, _REPORT_KEY, _BY_REPORT_WEEK)
 ANALYSIS_CONTEXTS = TableSpec("reports/analysis_context", JSON_DOCUMENTS, _REPORT_KEY, _BY_REPORT_WEEK)
 NARRATIVES = TableSpec("reports/narratives", JSON_DOCUMENTS, _REPORT_KEY, _BY_REPORT_WEEK)
-COVERAGE_GAPS = TableSpec("reports/coverage_gaps", JSON_DOCUMENTS, ["store_id", "feed"])
+CORRECTIONS = TableSpec("reports/corrections", JSON_DOCUMENTS, _REPORT_KEY, _BY_REPORT_WEEK)
+COVERAGE_GAPS = TableSpec("reports/coverage_gaps", JSON_DOCUMENTS, _STORE_KEY)
 DAILY_ALERTS = TableSpec("reports/daily_alerts", JSON_DOCUMENTS, _ALERT_KEY, _BY_ALERT)
 PLAN_AUDITS = TableSpec("reports/tracking_audits", JSON_DOCUMENTS, ["plan_id"])
 ACCEPTED_TRACKING = TableSpec("reports/accepted_tracking", JSON_DOCUMENTS, ["plan_id"])
@@ -83,12 +103,18 @@ ACCEPTED_TRACKING = TableSpec("reports/accepted_tracking", JSON_DOCUMENTS, ["pla
 COLLECTION_ACTIONS = TableSpec("operations/collection_actions", JSON_DOCUMENTS, ["store_id", "check_date"])
 EXPIRED_FOLDERS = TableSpec("operations/expired_folders", PARQUET, _FOLDER_KEY)
 RETAINED_FOLDERS = TableSpec("operations/retained_folders", PARQUET, _FOLDER_KEY)
-EXPIRED_ITEMS = TableSpec("operations/expired_items", PARQUET, ["store_id", "feed", "item_id", "query_pack"])
+EXPIRED_ITEMS = TableSpec("operations/expired_items", PARQUET, _ITEM_KEY, _BY_ITEM_WEEK)
+EXPIRED_LEFTOVERS = TableSpec("operations/expired_leftovers", JSON_DOCUMENTS, ["folder"])
+# What a rebuild found in the archive, what it made of that, and what the old warehouse had besides.
+VERIFIED_ITEMS = TableSpec("operations/verified_items", PARQUET, _ITEM_KEY)
+DAMAGED_ITEMS = TableSpec("operations/damaged_items", JSON_DOCUMENTS, _ITEM_KEY)
+REBUILT_TABLES = TableSpec("operations/rebuilt_tables", JSON_DOCUMENTS, ["table_path"])
+LOST_UNITS = TableSpec("operations/lost_units", PARQUET, ["store_id", "feed", "unit_id", "query_pack"])
 
 # Tables that the streams keep up to date.
 DAY_PARTS = TableSpec("live/day_parts", PARQUET, [*DAY_KEY, "run_id", "part_no"], _BY_METRIC_WEEK)
 LIVE_DAILY_METRICS = TableSpec("live/daily_metrics", PARQUET, DAY_KEY, _BY_METRIC_WEEK)
-ORDER_STATES = TableSpec("live/orders", PARQUET, ["store_id", "order_id"], _BY_ORDER_WEEK)
+ORDER_STATES = TableSpec("live/orders", PARQUET, ["store_id", "order_id", "creation_date"], _BY_ORDER_WEEK)
 REQUEST_STATES = TableSpec("live/requests", PARQUET, [*RUN_KEY, "query_pack"], _BY_RUN_WEEK)
 SNAPSHOT_FRICTION = TableSpec("live/snapshot_friction", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT)
 LIVE_ALERTS = TableSpec("live/alerts", PARQUET, _ALERT_KEY, _BY_ALERT)
@@ -96,11 +122,39 @@ RESPONSE_VERDICTS = TableSpec("live/response_verdicts", PARQUET, ["window_start"
 HOURLY_FAILURES = TableSpec("live/hourly_failures", PARQUET, ["window_start"], _BY_HOUR)
 
 # Jobs read these tables while they replace them, so superseded folders stay in place. Any reader can read the others.
-_READ_THROUGH_VERSIONS = ("warehouse/", "live/")
+_READ_THROUGH_VERSIONS = ("warehouse/", "live/", "receipts/", "progress/")
+SUPERSEDED = "superseded"
 
 TABLES = [*FEED_ARCHIVES.values(), *(spec for spec in globals().copy().values() if isinstance(spec, TableSpec))]
 
 
+@dataclass(frozen=True)
+class Progress:
+    """Where a job notes the input that it has finished with."""
+
+    job: str
+
+    @property
+    def files(self) -> TableSpec:
+        """The files that it has read."""
+        return TableSpec(f"progress/{self.job}/files", PARQUET, ["file_id"])
+
+    @property
+    def run_files(self) -> TableSpec:
+        """Which runs of which stores each of those files holds."""
+        return TableSpec(f"progress/{self.job}/run_files", PARQUET, ["run_id", "file_id"], _BY_RUN_WEEK)
+
+    @property
+    def stores(self) -> TableSpec:
+        """A hash of each store's settings."""
+        return TableSpec(f"progress/{self.job}/stores", PARQUET, _STORE_KEY)
+
+    @property
+    def stamps(self) -> str:
+        """A folder of small files with its arguments, and with the fingerprints of the tables that it reads whole."""
+        return f"progress/{self.job}/stamps"
+
+
 class Output:
     """An output folder; `output[spec]` opens one of its tables, and `documents` holds files for people.
 
@@ -114,9 +168,11 @@ class Output:
         self._own_batches: set[str] = set()
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        superseded = None if spec.path.startswith(_READ_THROUGH_VERSIONS) else f"{self.folder}/superseded/{spec.path}"
+        superseded = None if spec.path.startswith(_READ_THROUGH_VERSIONS) else f"{self.folder}/{SUPERSEDED}/{spec.path}"
         return Table(self.spark, f"{self.folder}/{spec.path}", spec, superseded, self._own_batches)
 
     def unused_folders(self) -> list[str]:
         """The superseded folders of all tables, which housekeeping may remove while no job is running."""
-        return [folder for spec in TABLES if self[spec].exists() for folder in self[spec].unused_folders()]
+        jobs = map(Progress, Folder(self.spark, f"{self.folder}/progress").names())
+        specs = [*TABLES, *(spec for job in jobs for spec in (job.files, job.run_files, job.stores))]
+        return [folder for spec in specs if self[spec].exists() for folder in self[spec].unused_folders()]

@@ -116,6 +116,14 @@ class Table:
         version = self._required_version()
         return self._load(version.schema, version.folders)
 
+    def schema(self) -> StructType:
+        """The columns, which are known without a look at any data file."""
+        return self._required_version().schema
+
+    def folders(self) -> list[str]:
+        """The paths of the folders that make up the table."""
+        return [f"{self.path}/{name}" for name in self._required_version().folders]
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions into which `rows` would fall."""
         version = self._required_version()
@@ -161,13 +169,6 @@ class Table:
         self._publish(previous, rows.schema, folders)
         return written
 
-    def replace_changed(self, rows: DataFrame, keys: DataFrame) -> None:
-        """Like `replace` for one row per key, all of them among `keys`, but rows that are stored already stay put."""
-        if self.exists():
-            rows, stored = cut_lineage(rows), self.read_partitions_of(keys).select(rows.columns)
-            rows, keys = rows.subtract(stored), stored.subtract(rows).join(keys, self.spec.key, "left_semi")
-        self.replace(rows, keys)
-
     def remove(self, keys: DataFrame) -> None:
         """Take out every stored row with one of these keys. Only folders that hold such a row are rewritten."""
         previous = self._required_version()

@@ -5,7 +5,7 @@ is parsed straight into the fields that a job needs. Only an odd one is also rea
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -118,9 +118,9 @@ def _element_keys(blocks_of_maps: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(elements, lambda element: F.map_keys(element))))
 
 
-def _leaves_no_doubt(blocks: Column) -> Column:
+def _leaves_no_doubt(columns: Sequence[str], blocks: Column) -> Column:
     """Whether every block has a list, and some element, usually the first, a value for each requested dimension."""
-    fields = ", ".join(f"{name}: string" for name in _field_columns(CELL_DIMENSIONS, _MEASURED_FIELDS))
+    fields = ", ".join(f"{name}: string" for name in columns)
 
     def has_all_requested(item: Column) -> Column:
         element = item.try_cast(f"struct<{fields}>")
@@ -151,12 +151,14 @@ def inspect_keys(responses: DataFrame) -> DataFrame:
     return parsed.withColumn("keys", _element_keys(F.col("blocks"))).withColumns(columns)
 
 
-def inspect(responses: DataFrame) -> DataFrame:
+def inspect(responses: DataFrame, for_long_rows: bool = False) -> DataFrame:
     """Triage each response, and add its `blocks`, metric sizes, truncation and drift, and whether it `is_clean`.
 
     A metric that reaches the source's row limit has probably been cut off. A response has drifted if
-    no element has a key for one of the requested dimensions, as when the source renames it.
+    no element has a key for one of the requested dimensions, as when the source renames it. The blocks have
+    the fields that facts need, or `for_long_rows` all known ones.
     """
+    fields = (DIMENSIONS, NUMERIC_FIELDS) if for_long_rows else (CELL_DIMENSIONS, _MEASURED_FIELDS)
     sized = F.col("sized_blocks")
     # Asking for values of an empty type spares their conversion, as only the keys matter here.
     keys_of_odd_body = _element_keys(document_as("payload", _body_schema("array<map<string, struct<>>>")))
@@ -165,7 +167,7 @@ def inspect(responses: DataFrame) -> DataFrame:
         return ~entry["name"].eqNullSafe(F.get(sized, position - 1)["name"])
 
     return (
-        _parse(responses, _schema_with(CELL_DIMENSIONS, _MEASURED_FIELDS), _leaves_no_doubt)
+        _parse(responses, _schema_with(*fields), partial(_leaves_no_doubt, _field_columns(*fields)))
         .transform(evaluate_once, "sized_blocks", _sized_blocks())
         .withColumn("metrics", F.filter(sized, is_last_of_name))
         .withColumns(
@@ -231,23 +233,28 @@ def readings(inspected: DataFrame, keep_empty: bool = False) -> DataFrame:
     return rows if keep_empty else rows.where("is_element")
 
 
-def _blocks_with_texts() -> Column:
-    """The blocks with each item as its `fields` and as the JSON `text` that the body has for it."""
+def _with_texts(blocks: Column) -> Column:
+    """The blocks with each item as its `fields` and as the JSON `text` that the body has for it.
+
+    The texts take a parse of their own. Getting both from one parse into variants is slower.
+    """
 
     def paired(block: Column, texts: Column) -> Column:
         items = F.arrays_zip(block["information"].alias("fields"), texts["information"].alias("text"))
         return F.struct(block["metricName"].alias("metricName"), items.alias("information"))
 
-    schemas = [_schema_with(DIMENSIONS, NUMERIC_FIELDS), _body_schema("array<string>")]
-    return F.zip_with(*[parse_as("body", schema) for schema in schemas], paired)
+    return F.zip_with(blocks, parse_as("body", _body_schema("array<string>")), paired)
 
 
 def metric_rows(answers: DataFrame) -> DataFrame:
     """The long form for storage: each element with its parsed numbers and, unknown keys included, its JSON.
 
-    A body that is no JSON array has no elements, so responses with status 200 need no triage first.
+    A body that is no JSON array has no elements, so responses with status 200 need no triage first. If they have
+    been through `inspect` for long rows, its parse is used again.
     """
-    items, fields = _explode_blocks(answers, _blocks_with_texts()), sorted(NUMERIC_FIELDS)
+    is_inspected = "blocks" in answers.columns
+    blocks = F.col("blocks") if is_inspected else parse_as("body", _schema_with(DIMENSIONS, NUMERIC_FIELDS))
+    items, fields = _explode_blocks(answers, _with_texts(blocks)), sorted(NUMERIC_FIELDS)
     rows = _with_fields(items, F.col("item.fields"), DIMENSIONS, NUMERIC_FIELDS).where("is_element")
     rows = with_cell(rows).withColumn("numbers", F.array(*map(readable_number, fields)))
     return rows.select(

@@ -1,7 +1,7 @@
 """The input tables, their declared schemas, and batch and streaming readers for them."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +10,7 @@ from storelens.sinks import layout
 from storelens.sinks.files import Folder
 from storelens.sinks.layout import Output
 from storelens.sinks.table import PARQUET
+from storelens.sources.listing import of_files
 
 SCHEMAS = {
     "stores": """
@@ -50,6 +51,12 @@ SCHEMAS = {
         average_scroll_depth double, active_time_seconds double""",
 }
 
+# The tables of the four business feeds, and all tables whose rows belong to a run of a store.
+FETCH_TABLES = ["feed_runs", "order_pages", "traffic_rows", "search_rows", "ad_rows"]
+RUN_TABLES = [*FETCH_TABLES, "behavior_responses"]
+# An input folder may hold the ledgers as plain files under this name, instead of as a table.
+LEDGER_FILES = "ledgers"
+
 _TABLES_OF_JSON = {"order_pages", "behavior_responses", "ledger_lines"}
 # A torn line names no fetch that could be failed for it, and skipping it would let a part pass for the whole.
 _JSON_LINES = {"format": "json", "mode": "FAILFAST", "timeZone": "UTC"}
@@ -78,15 +85,21 @@ def _landed_as(spark: SparkSession, folder: str, name: str) -> tuple[str, Mappin
     return f"{name}.jsonl", _JSON_LINES
 
 
-def has_landed(spark: SparkSession, folder: str, name: str) -> bool:
-    """Whether an input folder holds a table at all."""
-    return Folder(spark, folder).has(_landed_as(spark, folder, name)[0])
+def landed_paths(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The paths of all forms in which an input folder holds a table; none if it has not landed."""
+    forms = [f"{name}.parquet", f"{name}.jsonl", *([LEDGER_FILES] if name == "ledger_lines" else [])]
+    return [f"{folder}/{entry}" for entry in filter(Folder(spark, folder).has, forms)]
 
 
-def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read `NAME.parquet` or `NAME.jsonl`, a file or a folder of files, from `folder`."""
+def scan_landed(spark: SparkSession, folder: str, name: str, files: Collection[int] | None = None) -> DataFrame:
+    """Scan `NAME.parquet` or `NAME.jsonl`, a file or a folder of files, or only the `files` with these ids."""
     entry, options = _landed_as(spark, folder, name)
-    rows = tune(spark).read.load(f"{folder}/{entry}", schema=SCHEMAS[name], **options)
+    return of_files(tune(spark).read.load(f"{folder}/{entry}", schema=SCHEMAS[name], **options), files)
+
+
+def read_landed(spark: SparkSession, folder: str, name: str, files: Collection[int] | None = None) -> DataFrame:
+    """Like `scan_landed`, with the rows that hold JSON dealt out to all cores."""
+    rows = scan_landed(spark, folder, name, files)
     return spread(rows) if name in _TABLES_OF_JSON else rows
 
 
@@ -95,10 +108,10 @@ def is_read_error(error: Exception) -> bool:
     return isinstance(error, AmbiguousInputError) or _READ_ERROR.search(str(error)) is not None
 
 
-def read_fault(spark: SparkSession, folder: str, name: str) -> str | None:
-    """Read all of a landed table, and say why that fails, if it does. The answer quotes none of its content."""
+def read_fault(spark: SparkSession, folder: str, name: str, files: Collection[int] | None = None) -> str | None:
+    """Read a landed table, or some `files` of it, and say why that fails, if it does, quoting none of its content."""
     try:
-        read_landed(spark, folder, name).write.save(format="noop", mode="append")
+        scan_landed(spark, folder, name, files).write.save(format="noop", mode="append")
     except Exception as error:
         if not is_read_error(error):
             raise
@@ -119,6 +132,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_landed(spark, folder, name)
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether `read_table` would find a table."""
+    is_loaded = name in WAREHOUSE_TABLES and Output(spark, folder)[WAREHOUSE_TABLES[name]].exists()
+    return is_loaded or bool(landed_paths(spark, folder, name))
+
+
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Read several tables of one folder."""
     return [read_table(spark, folder, name) for name in names]

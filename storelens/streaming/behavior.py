@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from storelens.joins import broadcast_if_few
 from storelens.operators import alerts, facts, friction, health, ledger, snapshots
 from storelens.packs import PAGE_PACK, SNAPSHOT_KEY
+from storelens.plans.ingestion.archiving import RawArchive
 from storelens.plans.ingestion.loading import load_responses
 from storelens.ranking import last_per_group
 from storelens.session import cut_lineage, spread
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
+from storelens.sinks.merging import merge_into
 from storelens.sources import behavior
 from storelens.sources.tables import read_landed, read_table, stream_table
-from storelens.streaming.runner import FILES_PER_BATCH, catch_up, merge_into
+from storelens.streaming.runner import FILES_PER_BATCH, catch_up
 
 _RESPONSES = "behavior_responses"
 
@@ -32,7 +34,7 @@ def behavior_ingest_stream(
     stored = cut_lineage(read_landed(spark, input_dir, "stored_facts").select(SNAPSHOT_KEY).distinct())
 
     def apply_batch(responses: DataFrame, _: int) -> None:
-        load_responses(output, spread(responses), stores, skip=stored)
+        load_responses(RawArchive(output), spread(responses), stores, skip=stored)
 
     catch_up(stream_table(spark, input_dir, _RESPONSES, files_per_batch), apply_batch, output, layout.SNAPSHOTS)
     outcomes = output[layout.SNAPSHOT_MANIFESTS].read().select(*SNAPSHOT_KEY, "response_id", "outcome")

@@ -10,9 +10,10 @@ from storelens.operators import daily, landed, orders
 from storelens.session import cut_lineage, spread
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
+from storelens.sinks.merging import merge_into
 from storelens.sources.orders import decode_pages, explode_orders
 from storelens.sources.tables import read_tables, stream_table
-from storelens.streaming.runner import FILES_PER_BATCH, catch_up, merge_into
+from storelens.streaming.runner import FILES_PER_BATCH, catch_up
 
 
 def _batch_parts(parts: DataFrame, batch_no: int) -> DataFrame:
@@ -60,7 +61,8 @@ def order_state_stream(
     """Keep the latest known state of every order as pages land.
 
     Each sound page counts on its own, so the table is fresh before a fetch has ended. Each batch is reduced by itself
-    and merged with the stored rows of its orders. Only the weeks in which those were created are rewritten.
+    and merged with the stored rows of its orders. Only the weeks in which those were created are read and rewritten.
+    For that, the rare order whose creation date changes has a stored row for each date, and is reduced on reading.
     """
     output = Output(spark, output_dir)
 
@@ -70,5 +72,5 @@ def order_state_stream(
         merge_into(output[layout.ORDER_STATES], arrived, orders.order_states)
 
     stream = stream_table(spark, input_dir, ORDERS.table, files_per_batch)
-    table = catch_up(stream, apply_batch, output, layout.ORDER_STATES)
+    table = orders.order_states(catch_up(stream, apply_batch, output, layout.ORDER_STATES))
     return table.select(*orders.ORDER_KEY, "run_id", "first_run_id", "created_at", *orders.STATE_FIELDS)

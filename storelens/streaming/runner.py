@@ -5,24 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from storelens.functions.columns import no_rows
-from storelens.joins import broadcast_if_few
-from storelens.session import cut_lineage
+from storelens.session import releasing_checkpoints
 from storelens.sinks.layout import Output
-from storelens.sinks.table import Table, TableSpec
+from storelens.sinks.table import TableSpec
 
 FILES_PER_BATCH = 1000
 
 
-def merge_into(table: Table, arrived: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
-    """Fold a batch's rows, one per key, into a table. `reduce` makes one row of a key's stored and arrived rows."""
-    if table.exists():
-        arrived = cut_lineage(arrived)
-        keys = arrived.select(table.spec.key)
-        stored = table.read_partitions_of(keys).join(broadcast_if_few(keys), table.spec.key, "left_semi")
-        arrived = reduce(arrived.unionByName(stored.select(arrived.columns)))
-    table.replace(arrived)
-
-
 def catch_up(
     stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], output: Output, result: TableSpec
 ) -> DataFrame:
@@ -34,7 +23,7 @@ def catch_up(
     query = (
         stream.writeStream.option("checkpointLocation", f"{output.folder}/checkpoints/{result.path}")
         .trigger(availableNow=True)
-        .foreachBatch(apply_batch)
+        .foreachBatch(releasing_checkpoints()(apply_batch))
         .start()
     )
     try:

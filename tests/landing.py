@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from functools import cache
 from pathlib import Path
@@ -40,6 +41,14 @@ class Landing:
         landed_at = path.stat().st_mtime + self._files
         os.utime(path, (landed_at, landed_at))
 
+    def scramble(self, but: Sequence[str] = ()) -> None:
+        """Make the files landed so far unreadable, `but` for some tables', while their sizes and times stay."""
+        for path in Path(self.folder).glob("*/part-*"):
+            if path.parent.stem not in but:
+                before = path.stat()
+                path.write_bytes(bytes(before.st_size))
+                os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
 
 def july(day: int) -> date:
     """A date counted from July 2026, so that 0 is the last of June."""

@@ -11,9 +11,11 @@ from storelens.operators import snapshots
 from storelens.operators.daily import InvalidBatchError
 from storelens.packs import COUNTRY_PACK, OVERALL_PACK, PAGE_PACK
 from storelens.plans.ingestion import behavior, loading, warehouse
+from storelens.plans.ingestion.pending import newly_kept
 from storelens.plans.monitoring import responses
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
+from storelens.sources.behavior import metric_rows
 from storelens.sources.tables import read_table, read_tables
 from tests.comparing import rows_of
 from tests.landing import block, cell, fact, fetch, instant, response, run, snapshot, store, visits
@@ -242,9 +244,16 @@ def test_a_snapshot_is_replaced_pack_by_pack_also_after_a_stop(spark, landing, o
     assert output[layout.METRIC_ROWS].read().count() == 2
 
 
+def test_the_long_rows_of_a_load_reuse_the_parse_of_the_gate(spark, colliding_cells, output_dir):
+    tables = read_tables(spark, colliding_cells, "behavior_responses", "stores")
+    long_rows = metric_rows(newly_kept(Output(spark, output_dir), [], *tables).clean)
+    assert long_rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert rows_of(long_rows) == rows_of(metric_rows(snapshots.sole_candidates(*tables))) != []
+
+
 def test_rows_that_disagree_with_their_manifest_are_refused(spark, colliding_cells, output_dir):
     tables = read_tables(spark, colliding_cells, "behavior_responses", "stores")
-    kept, output = snapshots.manifests(snapshots.kept_responses(*tables)), Output(spark, output_dir)
+    kept, output = snapshots.manifests(snapshots.kept_responses(*tables), "body"), Output(spark, output_dir)
     with pytest.raises(InvalidBatchError):
         loading.store_snapshots(output, kept.drop("body"), kept.withColumn("query_pack", F.lit(OVERALL_PACK)))
     assert not output[layout.METRIC_ROWS].exists()

@@ -234,6 +234,7 @@ def aging(new_landing):
 
 
 def test_expired_items_leave_every_file_of_the_archive_also_after_a_stop(spark, aging, output_dir):
+    raw_archive_expiry(spark, aging, output_dir, july(12))
     with stopped_before(layout.RESPONSE_BODIES, version=2):
         raw_archive_expiry(spark, aging, output_dir, TODAY)
     assert rows_of(raw_archive_expiry(spark, aging, output_dir, TODAY)) == [

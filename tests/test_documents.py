@@ -8,7 +8,7 @@ from unittest.mock import patch
 
 import pytest
 
-from storelens.operators.narrative import ChatEndpoint
+from storelens.operators.narrative import ChatEndpoint, narrate
 from storelens.plans.reporting import coverage, documents, friction
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
@@ -110,3 +110,9 @@ def test_a_chat_endpoint_sends_the_prompt_with_the_key_from_the_environment(monk
     request = send.call_args.args[0]
     assert request.get_header("Authorization") == "Bearer abc123"
     assert json.loads(request.data) == {"model": "small", "messages": [{"role": "user", "content": "Evidence"}]}
+
+
+def test_without_its_key_an_endpoint_is_not_asked(spark):
+    requests = spark.createDataFrame([(1, "Evidence")], "store_id long, prompt string")
+    endpoint = ChatEndpoint("https://model.example/chat", "small", key_variable="A_VARIABLE_THAT_IS_NOT_SET")
+    assert rows_of(narrate(requests, endpoint), "status", "narrative") == [("missing_api_key", None)]
