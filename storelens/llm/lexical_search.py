@@ -22,7 +22,7 @@ from storelens.functions.columns import no_rows, union_all
 from storelens.joins import broadcast_if_few, join_totals
 from storelens.llm.arrays import gather_up_to, offsets_of, ranges
 from storelens.llm.frames import checkpoint_and_release, prepare_session, valid_text
-from storelens.llm.postings import InvertedLists, terms_of, text_blocks
+from storelens.llm.postings import InvertedLists, split_terms, terms_of, text_blocks
 from storelens.ranking import top_per_group
 
 _SEGMENT = "doc_ids array<long>, lengths array<long>, terms array<string>, sizes array<int>, postings binary"
@@ -74,11 +74,13 @@ def build_index(docs: DataFrame, segment_bytes: int = 16 << 20) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, segment_bytes):
-            lists, terms, lengths = InvertedLists.of(block["text"])
+            uses, lengths = zip(*split_terms(block["text"]))
+            terms, lengths = pa.concat_arrays(uses).dictionary_encode(), np.concatenate(lengths)
+            lists = InvertedLists.of(terms.indices.to_numpy(), lengths)
             listed = {
                 "doc_ids": block["doc_id"].combine_chunks(),
                 "lengths": lengths,
-                "terms": terms.cast(pa.string()),
+                "terms": terms.dictionary.cast(pa.string()),
                 "sizes": lists.sizes.astype(np.int32),
             }
             columns = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in listed.items()}

@@ -13,19 +13,20 @@ import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storelens.llm.arrays import gather_up_to, offsets_of, owners, pack, run_starts, slices_within, unpack
+from storelens.llm.arrays import gather_up_to, mix, offsets_of, owners, pack, ranges, run_starts, slices_within, unpack
 
 # Every ASCII character but letters and digits separates terms. All other characters belong to them.
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _IS_IN_TERM = bytes(byte not in _SEPARATORS for byte in range(256))
 _LOWERED = bytes(range(256)).lower()
-_BYTES_SPLIT_AT_ONCE = 1 << 19
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_BYTES_SPLIT_AT_ONCE = 1 << 18
 # Even an empty text takes about this much room in a block.
 _BYTES_PER_ROW = 64
 
 
 def terms_of(text: Column) -> Column:
-    """The terms of a text in reading order, with A to Z in lower case. `InvertedLists` finds the same ones."""
+    """The terms of a text in reading order, with A to Z in lower case. `split_terms` finds the same ones."""
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     return F.array_remove(F.split(lowered, r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), "")
 
@@ -41,29 +42,50 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
     return map(pa.Table.from_batches, gather_up_to(groups, lambda group: sizes(group).sum(), block_bytes))
 
 
-def _split(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
-    """All terms of the texts in a row, and how many each text has."""
-    content, offsets = unpack(pc.binary_join_element_wise(b"", texts.cast(pa.binary()), b"", b" "), np.uint8)
-    content = content.tobytes()
-    inside = np.frombuffer(content.translate(_IS_IN_TERM), bool)
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    letters = np.frombuffer(content.translate(_LOWERED, _SEPARATORS), np.uint8)
-    return pack(letters, offsets_of(edges[1::2] - edges[::2])), np.diff(np.searchsorted(edges, offsets)) // 2
+def split_terms(texts: pa.ChunkedArray) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """For one small group of the texts after another, all their terms in a row, and how many each text has."""
+    for rows in slices_within(pc.binary_length(texts).to_numpy(), _BYTES_SPLIT_AT_ONCE):
+        content, offsets = unpack(pc.binary_join_element_wise(b"", texts[rows].cast(pa.binary()), b"", b" "), np.uint8)
+        content = content.tobytes()
+        inside = np.frombuffer(content.translate(_IS_IN_TERM), bool)
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        letters = np.frombuffer(content.translate(_LOWERED, _SEPARATORS), np.uint8)
+        yield pack(letters, offsets_of(edges[1::2] - edges[::2])), np.diff(np.searchsorted(edges, offsets)) // 2
+
+
+def term_hashes(terms: pa.Array) -> np.ndarray:
+    """A 63-bit hash of each term, summed from its bytes in groups of eight."""
+    content, offsets = unpack(terms, np.uint8)
+    eights = np.ndarray(len(content), "<u8", np.append(content, np.zeros(8, np.uint8)), strides=(1,))
+
+    def read(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return eights[starts] & _FIRST_BYTES.take(ends - starts, mode="clip")
+
+    hashes, longer = read(offsets[:-1], offsets[1:]), np.flatnonzero(np.diff(offsets) > 8)
+    starts, ends = offsets.take(longer), offsets.take(longer + 1)
+    further = (ends - starts - 1) // 8
+    places = ranges(1, further)
+    groups = read(np.repeat(starts, further) + 8 * places, np.repeat(ends, further))
+    hashes[longer] += np.add.reduceat(mix(mix(groups) + places.view(np.uint64)), offsets_of(further)[:-1])
+    return (mix(hashes) >> 1).view(np.int64)
 
 
 def squeeze(*columns: np.ndarray) -> bytes:
-    """Compress equally long columns of numbers below 2^32. Bytes of equal significance are stored together."""
-    planes = np.array(columns, "<u4").view(np.uint8).reshape(len(columns), -1, 4).swapaxes(1, 2)
-    return zstandard.compress(planes.tobytes(), level=1)
+    """Compress equally long columns of natural numbers. Bytes of equal significance are stored together."""
+    widths = [max(1, (int(column.max(initial=0)).bit_length() + 7) // 8) for column in columns]
+    as_bytes = (column.astype("<u8", copy=False).view(np.uint8) for column in columns)
+    planes = [own[place::8].copy() for own, width in zip(as_bytes, widths) for place in range(width)]
+    return bytes(widths) + zstandard.compress(b"".join(planes), level=1)
 
 
 def unsqueeze(content: bytes, columns: int) -> np.ndarray:
     """The inverse of `squeeze`."""
-    planes = np.frombuffer(zstandard.decompress(content), np.uint8).reshape(columns, 4, -1)
-    values = planes[:, 0].astype(np.int64)
-    for place in range(1, 4):
-        if planes[:, place].any():
-            values |= planes[:, place].astype(np.int64) << 8 * place
+    widths = content[:columns]
+    planes = np.frombuffer(zstandard.decompress(content[columns:]), np.uint8).reshape(sum(widths), -1)
+    values, planes = np.zeros((columns, planes.shape[1]), "<i8"), iter(planes)
+    for column, width in zip(values, widths):
+        for place in range(width):
+            column.view(np.uint8)[place::8] = next(planes)
     return values
 
 
@@ -76,17 +98,14 @@ class InvertedLists:
     repeats: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.ChunkedArray) -> tuple[Self, pa.Array, np.ndarray]:
-        """The lists of some texts, the distinct terms in the order of the lists, and each text's number of terms."""
-        groups = slices_within(pc.binary_length(texts).to_numpy(), _BYTES_SPLIT_AT_ONCE)
-        uses, lengths = zip(*(_split(texts[rows]) for rows in groups))
-        numbered, lengths = pa.concat_arrays(uses).dictionary_encode(), np.concatenate(lengths)
-        uses = numbered.indices.to_numpy().astype(np.int64) << 32 | owners(lengths)
+    def of(cls, numbers: np.ndarray, lengths: np.ndarray) -> Self:
+        """The lists of texts with these `lengths`, whose terms are given in a row as consecutive `numbers` from 0."""
+        uses = np.left_shift(numbers, 32, dtype=np.int64)
+        uses |= owners(lengths)
         uses.sort()
         firsts = run_starts(uses)
         postings = uses.take(firsts)
-        sizes = np.diff(run_starts(postings >> 32), append=len(postings))
-        return cls(sizes, postings & 0xFFFFFFFF, np.diff(firsts, append=len(uses))), numbered.dictionary, lengths
+        return cls(np.bincount(postings >> 32), postings & 0xFFFFFFFF, np.diff(firsts, append=len(uses)))
 
     @cached_property
     def offsets(self) -> np.ndarray:

@@ -14,9 +14,10 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from storelens.llm import neighbours, queries
+from storelens.llm import queries
 from storelens.llm.neighbours import EXHAUSTIVE, Retrieval, find_neighbours
 from storelens.llm.packing import assemble_sequences, pack_documents
+from storelens.llm.postings import term_hashes
 from storelens.llm.tokenizing import Encoder
 from tests.llm.corpus import ODD_TEXTS, as_dicts, by_id, documents, prose, sample_texts, with_clashes, words
 
@@ -99,7 +100,7 @@ def plain_scores(split, query_postings):
     lengths, holders = repeats.sum(axis=1, keepdims=True), (repeats > 0).sum(axis=0)
     damping = 1.2 * (0.25 + 0.75 * lengths / lengths.mean())
     weights = np.log((len(split) + 1) / (holders + 0.5)) * repeats * 2.2 / (repeats + damping)
-    by_rarity = np.lexsort((neighbours._term_keys(pa.array(vocabulary)), holders))
+    by_rarity = np.lexsort((term_hashes(pa.array(vocabulary)), holders))
     is_asked = ((repeats > 0) & (holders > 1))[:, by_rarity]
     fits = (is_asked * holders[by_rarity]).cumsum(axis=1) <= (query_postings or math.inf)
     scores = (is_asked & (fits | (is_asked.cumsum(axis=1) == 1))) @ weights[:, by_rarity].T
