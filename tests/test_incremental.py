@@ -156,7 +156,7 @@ def test_each_ledger_line_and_each_body_is_parsed_once(spark, landing, output_di
     landing.scramble()
     landing.add("ledger_lines", ledger_line(1, 2, ledger_entry(snapshot(15), OVERALL_PACK, "reserved")))
     assert rows_of(ledger_outcomes(spark, landing.folder, output_dir), "status") == [("success",)] * 2
-    assert parsed == [[(1,)], [(2,), (3,)]]
+    assert parsed == [[(1,)], [(2,)], [(3,)], [(4,)]]
     output = Output(spark, output_dir)
     assert output[layout.LEDGER].read().count() == 4 and output[layout.UNRESERVED_RESULTS].read().count() == 0
 
