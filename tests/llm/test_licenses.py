@@ -54,6 +54,26 @@ def test_edited_notices_match_exactly_if_enough_is_left(spark):
         assert [match["containment"] for match in found[number]["matches"]] == [share] * (share >= 0.8)
 
 
+def test_edited_copies_of_many_templates_match_as_in_a_search_of_all_pairs(spark):
+    chance, texts = random.Random(9), []
+    templates = {f"license {size:03}": [prose(size, size)] for size in range(30, 270, 20)}
+    for number in range(100):
+        parts = []
+        for name in chance.sample(sorted(templates), 3):
+            edited = templates[name][0].split()
+            for place in chance.sample(range(len(edited)), chance.randint(0, len(edited) // 8)):
+                edited[place] = f"edit{place}"
+            parts += [prose(chance.randint(20, 60), (number, name)), *edited]
+        texts.append(" ".join(parts))
+    found = by_id(scan_licenses(documents(spark, enumerate(texts)), templates))
+    wanted = {name: shingles(notice) for name, (notice,) in templates.items()}
+    for number, held in enumerate(map(shingles, texts)):
+        shares = [(name, len(held & needed) / len(needed)) for name, needed in wanted.items()]
+        matches = [(match["license"], match["containment"]) for match in found[number]["matches"]]
+        assert matches == [(name, share) for name, share in shares if share >= 0.8]
+    assert 100 < sum(len(row["matches"]) for row in found.values()) < 280
+
+
 def test_odd_rows_with_templates_in_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(licenses, "BLOCK_CHARS", 40)
     templates = {"MIT": ["Released under the MIT License."], "closed": ["All rights reserved."]}

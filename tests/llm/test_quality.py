@@ -1,5 +1,6 @@
-"""Line rules by hand, word measures against plain Python and SQL, and verdicts against the labels."""
+"""Line rules and word measures by hand and against plain Python or SQL, and verdicts against the labels."""
 
+import random
 import re
 from collections import Counter
 
@@ -45,6 +46,40 @@ def plain_measures(text):
     }
 
 
+def plain_rule(line, earlier, rules):
+    is_short, closed = len(line) < rules.paragraph_chars, re.sub("(?<=[.!?。])[”)]+", "", line)
+    separators, bursts = len(re.findall("[|•]| > ", line)), len(re.findall("[!?#>]{2,}", line))
+    if not line.strip():
+        return None
+    if separators * rules.chars_per_mark >= len(line):
+        return "navigation"
+    if is_short and line.lower().strip(" .!?。”)|•>#") in rules.menu_labels:
+        return "navigation"
+    ends_sentence = closed.rstrip()[-1] in ".!?。" or (not is_short and any(f"{mark} " in closed for mark in ".!?。"))
+    if bursts * rules.chars_per_mark >= len(line) or not ends_sentence:
+        return "punctuation"
+    if is_short and any(phrase in line.lower() for phrase in rules.boilerplate_phrases):
+        return "boilerplate"
+    return "boilerplate" if line in earlier and len(line) >= rules.min_repeated_chars else None
+
+
+def test_random_lines_are_judged_as_in_plain_python(spark):
+    rules = QualityRules(12, 40, 10, boilerplate_phrases=["cookie policy"], menu_labels=["home"], min_words=1)
+    parts = ["some words", "other text here", "Home", "Cookie Policy", "a"] * 2 + ["|", "•", ">", "##", "x.", "y?)"]
+    chance, endings = random.Random(7), [".", ".", "!", "。", ".” ", "", "!!"]
+    pool = [" ".join(chance.choices(parts, k=chance.randrange(9))) + chance.choice(endings) for _ in range(600)]
+    texts = [chance.choices(chance.sample(pool, 8), k=chance.randint(1, 12)) for _ in range(300)]
+    found, seen = by_id(clean_lines(documents(spark, enumerate(map("\n".join, texts))), rules)), Counter()
+    for number, lines in enumerate(texts):
+        failed = [plain_rule(line, lines[:place], rules) for place, line in enumerate(lines)]
+        passing, row = [line for line, rule in zip(lines, failed) if not rule], found[number]
+        assert row["removed_lines"] == [{"line_no": no, "rule": rule} for no, rule in enumerate(failed) if rule], lines
+        assert row["clean_text"] == "\n".join(passing)
+        assert row["lost_share"] == (len("".join(lines)) - len("".join(passing))) / max(1, len("".join(lines)))
+        seen.update(failed)
+    assert len(seen) == 4 and min(seen.values()) > 50
+
+
 def test_each_line_fails_its_rule(spark):
     row = by_id(clean_lines(documents(spark, [(1, "\n".join(line for line, _ in LINES))])))[1]
     assert row["removed_lines"] == [{"line_no": no, "rule": rule} for no, (_, rule) in enumerate(LINES) if rule]
