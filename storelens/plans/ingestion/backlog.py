@@ -8,7 +8,7 @@ The log is written last of all. After a stop the same files are new again, and r
 """
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import xor
@@ -111,6 +111,7 @@ class Backlog:
         self.log.stamp[_UNREADABLE] = []
         self.faults: dict[str, str] = {}
         self._scope: _Scope | None = None
+        self._is_indexed = False
 
     def excuse_absent(self) -> None:
         """Go on without the tables that have not landed, or have in two forms. `faults` then says why."""
@@ -137,11 +138,17 @@ class Backlog:
             return stores
         return cut_lineage(stores.join(self._scoped().stores, "store_id", "left_semi"))
 
+    def work_off(self, work: Callable[[], object]) -> None:
+        """If there is any news, do the `work` and finish. A first run needs no index, so it makes that meanwhile."""
+        if self.log.has_news():
+            run_together(self._spark, work, *([self._index_new_files] if self._covers_all() else []))
+            self.finish()
+
     def finish(self) -> None:
         """Note that the job is done with all this. The files of an excused table stay new."""
 
         def index_new_files() -> None:
-            if self._scope is None:
+            if not self._is_indexed:
                 self._index_new_files()
 
         def note_settings() -> None:
@@ -174,7 +181,9 @@ class Backlog:
             return rows.select(F.lit(name).alias("table_name"), file_id(), *RUN_KEY)
 
         readable = [name for name in self._paths if name not in self.faults]
-        return self._run_files.replace(union_all(map(runs_in, readable)).distinct())
+        indexed = self._run_files.replace(union_all(map(runs_in, readable)).distinct())
+        self._is_indexed = True
+        return indexed
 
     def _scoped(self) -> _Scope:
         if self._scope is None:

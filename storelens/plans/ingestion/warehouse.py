@@ -59,9 +59,7 @@ def daily_metrics_upsert(spark: SparkSession, input_dir: str, output_dir: str |
         partial(loading.take_over, output, input_dir, "stored_metrics"),
         partial(Backlog, output, input_dir, "daily_metrics_upsert", FETCH_TABLES),
     )
-    if backlog.log.has_news():
-        _write_new_days(output, backlog, _MERGE_RECEIPTS, loading.merge_days)
-        backlog.finish()
+    backlog.work_off(partial(_write_new_days, output, backlog, _MERGE_RECEIPTS, loading.merge_days))
     return unpack_measures(table.read().drop("origin", "metric_week"), list(FEED_OF_MEASURE))
 
 

@@ -19,6 +19,7 @@ from storelens.sinks.table import JSON_DOCUMENTS, JSON_ROWS, PARQUET, Partitioni
 _BY_RUN = Partitioning("run_date", "run_id", id_date)
 _BY_SNAPSHOT = Partitioning("snapshot_date", "snapshot_id", id_date)
 _BY_ALERT = Partitioning("alert_date", "snapshot_date", as_column)
+_BY_WEEK = Partitioning("append_week", "week", as_column)
 _BY_HOUR = Partitioning("fetch_date", "window_start", utc_date)
 # Tables with a few rows per run make do with weeks, and so with fewer and larger files.
 _BY_RUN_WEEK = Partitioning("run_week", "run_id", id_week)
@@ -67,6 +68,8 @@ SNAPSHOTS = TableSpec("warehouse/snapshots", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT
 METRIC_ROWS = TableSpec("warehouse/metric_rows", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT, is_bulk=True)
 BEHAVIOR_FACTS = TableSpec("warehouse/stored_facts", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT)
 LEDGER = TableSpec("warehouse/ledger_lines", PARQUET, ["store_id", "seq"], _BY_APPEND_WEEK)
+# How far each store's ledger had come in each week.
+LEDGER_ENDS = TableSpec("warehouse/ledger_ends", PARQUET, ["store_id", "week"], _BY_WEEK)
 # Each request's latest ledger entry, and the response that decides its result.
 LEDGER_STATE = TableSpec("warehouse/ledger_state", PARQUET, [*RUN_KEY, "query_pack"], _BY_RUN_WEEK)
 REQUEST_RESULTS = TableSpec("warehouse/request_results", PARQUET, SNAPSHOT_KEY, _BY_SNAPSHOT_WEEK)

@@ -1,12 +1,18 @@
 """That a further run of a job costs only what is new. Files that must not be read again are made unreadable."""
 
+import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
 from storelens.feeds import SEARCH
 from storelens.operators import ledger
+from storelens.operators.retention import Policy
 from storelens.packs import OVERALL_PACK, PAGE_PACK
+from storelens.plans.ingestion import recording
+from storelens.plans.ingestion.archiving import RawArchive
 from storelens.plans.ingestion.backlog import Backlog
 from storelens.plans.ingestion.daily_run import daily_ingestion_run
 from storelens.plans.ingestion.expiry import raw_archive_expiry
@@ -16,12 +22,14 @@ from storelens.plans.monitoring.ledger import ledger_latest, ledger_outcomes, qu
 from storelens.session import run_together
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
+from storelens.sources.tables import read_table
 from tests.comparing import rows_of
 from tests.landing import (
     Landing,
     channel_row,
     covered_days,
     fetch,
+    instant,
     july,
     ledger_entry,
     ledger_line,
@@ -34,6 +42,7 @@ from tests.landing import (
     store,
     visits,
 )
+from tests.stopping import stopped_before
 
 TODAY = july(15)
 
@@ -42,6 +51,24 @@ def all_files(folder: str, pattern: str = "*") -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob(pattern) if file.is_file()}
 
 
+@contextmanager
+def unreadable(folder: str, pattern: str) -> Iterator[None]:
+    """Blank some files for a while, without a change to their sizes and times."""
+    times = all_files(folder, pattern)
+    contents = {file: file.read_bytes() for file in times}
+
+    def fill(file: Path, content: bytes) -> None:
+        file.write_bytes(content)
+        os.utime(file, ns=(times[file], times[file]))
+
+    assert contents
+    for file, content in contents.items():
+        fill(file, bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        fill(file, content)
+
+
 def land_a_run(landing: Landing, store_id: int, day: int) -> None:
     landing.add("feed_runs", fetch(store_id, "gsc", run(day)), fetch(store_id, "ga4", run(day)))
     landing.add("search_rows", search_row(store_id, run(day), str(july(day - 1)), clicks=day))
@@ -173,3 +200,34 @@ def test_a_plain_ledger_file_that_grows_is_taken_in_again(spark, tmp_path, outpu
     write(1, 14, 15)
     assert quota_eligibility(spark, str(tmp_path), output_dir, quota=0).count() == 3 * 4
     assert rows_of(Output(spark, output_dir)[layout.LEDGER].read(), "store_id", "seq") == [(1, 1), (1, 2), (2, 1)]
+
+
+def test_the_ledger_is_read_only_as_far_back_as_a_late_line_reaches(spark, landing, output_dir):
+    def line(seq: int, day: int) -> dict:
+        entry = ledger_entry(snapshot(day), OVERALL_PACK, "success")
+        return ledger_line(1, seq, entry) | {"appended_at": instant(run(day))}
+
+    output = Output(spark, output_dir)
+    record, reserve = output[layout.LEDGER], partial(quota_eligibility, spark, landing.folder, output_dir, quota=2)
+    landing.add("ledger_lines", line(1, 1))
+    with stopped_before(layout.LEDGER_ENDS, version=2):
+        reserve()
+    landing.add("ledger_lines", line(3, 15))
+    recording.take_in_lines(output, landing.folder)
+    with unreadable(record.path, f"append_week={july(-1)}/part-*"):
+        reserve()
+        landing.add("ledger_lines", line(2, 8), line(3, 15), line(4, 22))
+        recording.take_in_lines(output, landing.folder)
+    assert rows_of(record.read(), "seq", "landed_seq") == [(1, 1), (2, 1), (3, 2), (4, 3), (5, 3), (6, 4)]
+
+
+def test_an_expiry_opens_no_week_that_every_store_retains(spark, landing, output_dir):
+    landing.add("stores", store(1, retention_days=7), store(2, retention_days=0))
+    for store_id, day in ((1, 7), (1, 8), (1, 15), (2, -400), (3, -400), (3, 7)):
+        land_a_run(landing, store_id, day)
+    search_raw_archive(spark, landing.folder, output_dir)
+    output, stores = Output(spark, output_dir), read_table(spark, landing.folder, "stores")
+    with unreadable(output[layout.FETCH_MANIFESTS].path, f"run_week={july(13)}/part-*"):
+        RawArchive(output, Policy.of(stores, TODAY)).expire()
+    assert rows_of(output[layout.EXPIRED_ITEMS].read(), "store_id", "item_id") == [(1, run(7)), (3, run(-400))]
+    assert Policy.of(stores.where("store_id = 2"), TODAY).latest_cutoff == TODAY - timedelta(days=400)

@@ -1,13 +1,18 @@
 """The request ledger and the daily quota."""
 
 import json
+import random
+from datetime import timedelta
 
+import pyarrow as pa
+
+from storelens.operators.ledger import overlapped_weeks, unrecorded_lines, weekly_ends
 from storelens.packs import CAMPAIGN_PACK, COUNTRY_PACK, OVERALL_PACK, PAGE_PACK
 from storelens.plans.monitoring import ledger
 from storelens.sinks import layout
 from storelens.sinks.layout import Output
 from tests.comparing import rows_of
-from tests.landing import block, ledger_entry, ledger_line, response, run, snapshot
+from tests.landing import block, instant, july, ledger_entry, ledger_line, response, run, snapshot
 
 MIDNIGHT, NOON = snapshot(12), run(12, "12:00")
 
@@ -63,6 +68,29 @@ def test_the_ledger_of_record_takes_in_new_and_late_lines_around_its_own(spark,
     ]
 
 
+def test_lines_landing_in_any_order_get_their_places_in_the_whole_ledger(spark):
+    chance, record, landed, expected = random.Random(3), [], [], []
+    for store_id in range(60):
+        seq = 0
+        for number in range(1, chance.randint(2, 14)):
+            monday = july(6) + timedelta(weeks=chance.randrange(8))
+            line = {"store_id": store_id, "appended_at": instant(f"{monday}T00:00:00Z"), "line_text": str(number)}
+            is_recorded = chance.random() < 0.7
+            if not is_recorded or chance.random() < 0.1:
+                landed.append(line | {"seq": number})
+            for is_own in [False] + [True] * is_recorded * chance.choice([0, 0, 1, 3]):
+                seq += 1
+                if is_recorded:
+                    record.append(line | {"seq": seq, "landed_seq": number, "is_own": is_own, "week": monday})
+                else:
+                    expected.append((store_id, seq, number))
+    record, landed = (spark.createDataFrame(pa.Table.from_pylist(rows)) for rows in (record, landed))
+    ends = weekly_ends(record)
+    overlapped = record.join(overlapped_weeks(landed, ends), ["store_id", "week"], "left_semi")
+    assert overlapped.count() < record.count()
+    assert rows_of(unrecorded_lines(landed, ends, overlapped), "store_id", "seq", "landed_seq") == expected
+
+
 def test_requests_are_admitted_in_order_until_the_quota_is_spent(spark, landing, output_dir):
     lines = numbered(
         1,
