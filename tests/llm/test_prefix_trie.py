@@ -95,3 +95,10 @@ def test_without_turns_there_is_at_most_a_root(spark, turnless):
     listed = spark.createDataFrame([(conv_id,) for conv_id in turnless], "conv_id long")
     nodes = with_end_digests(build_trie(turns_of(spark, []), listed))
     assert rows_of(nodes, *COLUMNS) == plain_trie(dict.fromkeys(turnless, []))
+
+
+def test_the_last_plan_does_not_grow_with_the_depth(spark, capsys):
+    nodes = with_end_digests(build_trie(turns_of(spark, [(1, turn, "user", "Hi") for turn in range(8)])))
+    nodes.explain()
+    assert capsys.readouterr().out.count("SortMergeJoin") == 2
+    assert rows_of(nodes, *COLUMNS) == plain_trie({1: [("user", "Hi")] * 8})
