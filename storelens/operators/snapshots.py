@@ -1,11 +1,13 @@
 """Behavior snapshots: which response stands for each one, and whether it may be used as evidence."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.feeds import RUN_KEY
 from storelens.functions.columns import first_that_applies, lookup
-from storelens.functions.dates import folder_key, hours_before, id_instant
+from storelens.functions.dates import folder_key, hours_before, id_date, id_instant
 from storelens.joins import broadcast_if_few
 from storelens.operators.daily import InvalidBatchError
 from storelens.packs import PACKS, SNAPSHOT_KEY
@@ -17,6 +19,8 @@ from storelens.sources.stores import with_snapshot
 WINDOW_HOURS = 24
 STORED = "stored"
 ARRIVAL = ["fetched_at", "response_id"]
+# The long rows of a body take about four times its size while a task sorts them.
+BODY_BYTES_PER_TASK = 64 << 20
 
 
 def _window_bounds() -> list[Column]:
@@ -62,6 +66,21 @@ def sole_candidates(responses: DataFrame, stores: DataFrame, only_listed: bool =
     return answers.join(contested, SNAPSHOT_KEY, "left_anti").unionByName(winners)
 
 
+def in_bounded_tasks(responses: DataFrame) -> DataFrame:
+    """Deal responses out anew if any task has more than `BODY_BYTES_PER_TASK` of bodies.
+
+    Spark splits files by their compressed size, so one split can hold gigabytes of JSON. The new tasks are ranges of
+    snapshot dates, so that each writes to few partitions, and within a date large and small bodies are mixed.
+    """
+    tasks = responses.select(F.spark_partition_id().alias("task"), F.octet_length("body").alias("size")).groupBy("task")
+    largest, total = tasks.agg(F.sum("size").alias("size")).agg(F.max("size"), F.sum("size")).first()
+    if (largest or 0) <= BODY_BYTES_PER_TASK:
+        return responses
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(total / BODY_BYTES_PER_TASK / cores)
+    return responses.repartitionByRange(waves * cores, id_date("snapshot_id"), F.xxhash64(*SNAPSHOT_KEY))
+
+
 def kept_responses(responses: DataFrame, stores: DataFrame, only_listed: bool = False) -> DataFrame:
     """The first usable response of each snapshot and pack, clean or not, with its inspection."""
     return inspect(sole_candidates(responses, stores, only_listed)).where(is_usable())

@@ -137,7 +137,7 @@ def newly_kept(
         known = union_all(table.read_partitions_of(receipts.with_run_dates(asked)) for table in tables)
         known = known.select(*SNAPSHOT_KEY, *snapshots.ARRIVAL).join(asked, asked.columns, "left_semi")
         candidates = snapshots.unless_earlier_is_known(candidates, cut_lineage(known))
-    inspected = inspect(candidates, for_long_rows=True).where(is_usable())
+    inspected = inspect(snapshots.in_bounded_tasks(candidates), for_long_rows=True).where(is_usable())
     kept = cut_lineage(snapshots.with_outcome(snapshots.manifests(inspected, "body", "blocks"), skip))
     manifests = cut_lineage(kept.drop("body", "blocks"))
     return KeptResponses(manifests, kept.select(*responses.columns, "snapshot_id"), kept.where(snapshots.is_stored()))
