@@ -6,10 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from storelens.operators import snapshots
-from storelens.plans.ingestion import behavior
+from storelens.plans.ingestion import behavior, warehouse
 from storelens.sinks import layout
 from tests.comparing import rows_of
-from tests.landing import response, run, store, visits
+from tests.landing import fact, response, run, store, visits
 
 STORES = range(1, 49)
 
@@ -32,3 +32,10 @@ def test_a_load_sorts_long_rows_in_tasks_of_bounded_size(spark, landed, output_d
     loaded = behavior.behavior_snapshot_ingest(spark, landed.folder, output_dir)
     assert rows_of(loaded, "store_id", "outcome", "sessions") == [(number, "stored", number) for number in STORES]
     assert most_stores_in_a_file(output_dir, layout.METRIC_ROWS) == 1
+
+
+def test_a_merge_sorts_long_rows_in_tasks_of_bounded_size(spark, landed, output_dir):
+    landed.add("stored_facts", fact(1, 12, sessions=500), fact(99, 12, sessions=7))
+    merged = rows_of(warehouse.snapshot_replace(spark, landed.folder, output_dir), "total_sessions", "origin")
+    assert merged == sorted([(7, "stored"), *((number, "landed") for number in STORES)])
+    assert most_stores_in_a_file(output_dir, layout.METRIC_ROWS) == 1
