@@ -39,3 +39,9 @@ def test_a_merge_sorts_long_rows_in_tasks_of_bounded_size(spark, landed, output_
     merged = rows_of(warehouse.snapshot_replace(spark, landed.folder, output_dir), "total_sessions", "origin")
     assert merged == sorted([(7, "stored"), *((number, "landed") for number in STORES)])
     assert most_stores_in_a_file(output_dir, layout.METRIC_ROWS) == 1
+
+
+def test_an_export_sorts_long_rows_in_tasks_of_bounded_size(spark, landed, output_dir):
+    exported = warehouse.staged_export(spark, landed.folder, output_dir)
+    assert rows_of(exported, "store_id", "row_count") == [(number, 2) for number in STORES]
+    assert most_stores_in_a_file(output_dir, layout.STAGED_METRIC_ROWS) == 1
