@@ -143,14 +143,18 @@ def is_stored() -> Column:
     return F.col("outcome") == STORED
 
 
-def with_outcome(kept: DataFrame, skip: DataFrame | None = None) -> DataFrame:
-    """Add the quality gate's `outcome` to manifests. Those among the distinct keys in `skip` are `skipped`."""
-    gate = {"partial": F.col("truncation_risk"), "schema_mismatch": F.col("schema_mismatch")}
+def mark_skipped(responses: DataFrame, skip: DataFrame | None) -> DataFrame:
+    """Add `is_skipped`, which is true for the responses among the stored, distinct keys in `skip`."""
     if skip is None:
-        return kept.withColumn("outcome", first_that_applies(gate, otherwise=STORED))
-    skipped = skip.withColumn("is_skipped", F.lit(True))
-    outcome = first_that_applies({"skipped": F.col("is_skipped"), **gate}, otherwise=STORED)
-    return kept.join(skipped, SNAPSHOT_KEY, "left").withColumn("outcome", outcome).drop("is_skipped")
+        return responses.withColumn("is_skipped", F.lit(False))
+    return responses.join(broadcast_if_few(skip.withColumn("is_skipped", F.lit(True))), SNAPSHOT_KEY, "left")
+
+
+def with_outcome(kept: DataFrame) -> DataFrame:
+    """Add the quality gate's `outcome` to manifests. Those that `mark_skipped` has marked are `skipped`."""
+    skipped = {"skipped": F.col("is_skipped")} if "is_skipped" in kept.columns else {}
+    gate = {"partial": F.col("truncation_risk"), "schema_mismatch": F.col("schema_mismatch")}
+    return kept.withColumn("outcome", first_that_applies(skipped | gate, otherwise=STORED)).drop("is_skipped")
 
 
 def refusals(responses: DataFrame, kept: DataFrame, stores: DataFrame, only_listed: bool = False) -> DataFrame:

@@ -137,7 +137,10 @@ def newly_kept(
         known = union_all(table.read_partitions_of(receipts.with_run_dates(asked)) for table in tables)
         known = known.select(*SNAPSHOT_KEY, *snapshots.ARRIVAL).join(asked, asked.columns, "left_semi")
         candidates = snapshots.unless_earlier_is_known(candidates, cut_lineage(known))
-    inspected = inspect(snapshots.in_bounded_tasks(candidates), for_long_rows=True).where(is_usable())
-    kept = cut_lineage(snapshots.with_outcome(snapshots.manifests(inspected, "body", "blocks"), skip))
+    # Every join comes before the parse, which makes a response several times as large.
+    candidates = snapshots.in_bounded_tasks(snapshots.mark_skipped(candidates, skip))
+    inspected = inspect(candidates, for_long_rows=True).where(is_usable())
+    kept = snapshots.with_outcome(snapshots.manifests(inspected, "is_skipped", "body", "blocks"))
+    kept = cut_lineage(kept.withColumn("blocks", F.when(snapshots.is_stored(), F.col("blocks"))))
     manifests = cut_lineage(kept.drop("body", "blocks"))
     return KeptResponses(manifests, kept.select(*responses.columns, "snapshot_id"), kept.where(snapshots.is_stored()))

@@ -1,13 +1,15 @@
 """What a load holds in one task, and what it moves or stores on the way, when there are many responses."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from storelens.operators import snapshots
-from storelens.plans.ingestion import behavior, warehouse
+from storelens.plans.ingestion import behavior, pending, warehouse
 from storelens.sinks import layout
+from storelens.streaming.behavior import behavior_ingest_stream
 from tests.comparing import rows_of
 from tests.landing import fact, response, run, store, visits
 
@@ -23,6 +25,20 @@ def landed(landing, monkeypatch):
     return landing
 
 
+@pytest.fixture
+def stored_plans(monkeypatch, capsys):
+    """The columns and the plan of each frame that is stored while responses are chosen and inspected."""
+    plans, store_rows = [], pending.cut_lineage
+
+    def noting(rows):
+        rows.explain("formatted")
+        plans.append((rows.columns, capsys.readouterr().out))
+        return store_rows(rows)
+
+    monkeypatch.setattr(pending, "cut_lineage", noting)
+    return plans
+
+
 def most_stores_in_a_file(output_dir, spec) -> int:
     files = Path(output_dir, spec.path).rglob("*.parquet")
     return max(len(pq.ParquetFile(file).read(["store_id"])["store_id"].unique()) for file in files)
@@ -45,3 +61,11 @@ def test_an_export_sorts_long_rows_in_tasks_of_bounded_size(spark, landed, outpu
     exported = warehouse.staged_export(spark, landed.folder, output_dir)
     assert rows_of(exported, "store_id", "row_count") == [(number, 2) for number in STORES]
     assert most_stores_in_a_file(output_dir, layout.STAGED_METRIC_ROWS) == 1
+
+
+def test_a_stream_joins_nothing_to_parsed_bodies(spark, landed, output_dir, stored_plans):
+    landed.add("stored_facts", fact(1, 12))
+    loaded = rows_of(behavior_ingest_stream(spark, landed.folder, output_dir), "store_id", "outcome", "sessions")
+    assert loaded == [(1, "skipped", 0), *((number, "stored", number) for number in STORES[1:])]
+    (plan,) = [plan for columns, plan in stored_plans if "blocks" in columns]
+    assert re.findall(r"^\(\d+\) \w*(Join|Generate)", plan, re.MULTILINE)[-1] == "Generate"
