@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from storelens.operators import snapshots
-from storelens.plans.ingestion import behavior, pending, warehouse
+from storelens.plans.ingestion import behavior, expiry, pending, warehouse
 from storelens.sinks import layout
 from storelens.streaming.behavior import behavior_ingest_stream
 from tests.comparing import rows_of
@@ -69,3 +69,9 @@ def test_a_stream_joins_nothing_to_parsed_bodies(spark, landed, output_dir, stor
     assert loaded == [(1, "skipped", 0), *((number, "stored", number) for number in STORES[1:])]
     (plan,) = [plan for columns, plan in stored_plans if "blocks" in columns]
     assert re.findall(r"^\(\d+\) \w*(Join|Generate)", plan, re.MULTILINE)[-1] == "Generate"
+
+
+def test_archiving_alone_stores_no_parsed_bodies(spark, landed, output_dir, stored_plans):
+    archived = expiry.raw_archive_expiry(spark, landed.folder, output_dir)
+    assert rows_of(archived, "store_id", "retained_rows") == [(number, 1) for number in STORES]
+    assert stored_plans and not any("blocks" in columns for columns, _ in stored_plans)
