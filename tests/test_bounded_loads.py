@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from storelens.operators import snapshots
-from storelens.plans.ingestion import behavior, expiry, pending, warehouse
+from storelens.plans.ingestion import behavior, expiry, pending, rebuilding, warehouse
 from storelens.sinks import layout
 from storelens.streaming.behavior import behavior_ingest_stream
 from tests.comparing import rows_of
@@ -75,3 +75,9 @@ def test_archiving_alone_stores_no_parsed_bodies(spark, landed, output_dir, stor
     archived = expiry.raw_archive_expiry(spark, landed.folder, output_dir)
     assert rows_of(archived, "store_id", "retained_rows") == [(number, 1) for number in STORES]
     assert stored_plans and not any("blocks" in columns for columns, _ in stored_plans)
+
+
+def test_a_rebuild_parses_archived_bodies_in_tasks_of_bounded_size(spark, landed, output_dir):
+    rebuilt = rebuilding.warehouse_rebuild(spark, landed.folder, output_dir)
+    assert rows_of(rebuilt, "store_id", "lead_total") == [(number, number) for number in STORES]
+    assert most_stores_in_a_file(output_dir, layout.METRIC_ROWS) == 1
