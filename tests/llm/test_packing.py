@@ -15,7 +15,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from storelens.llm import queries
-from storelens.llm.neighbours import EXHAUSTIVE, Retrieval, find_neighbours
+from storelens.llm.claims import fill_from_index
+from storelens.llm.neighbours import EXHAUSTIVE, NeighbourIndex, Retrieval, find_neighbours
 from storelens.llm.packing import assemble_sequences, pack_documents
 from storelens.llm.postings import term_hashes
 from storelens.llm.tokenizing import Encoder
@@ -93,6 +94,18 @@ def test_every_window_is_filled_with_its_seeds_best_unused_neighbours(spark):
     assert len(tokens) == 60 and len(unused) < 5
 
 
+@pytest.mark.parametrize("retrieval", [Retrieval(None, 1), Retrieval(1, None)])
+def test_seeds_search_on_until_no_unused_document_shares_a_term(spark, retrieval):
+    # All others have the first text as their best neighbour, and as the only one with their rarest term.
+    rare = ["harbour", "ferry", "quay"]
+    texts = [" ".join([*rare, "sea"]), *(f"{word} sea" for word in rare), "meadow"]
+    index = NeighbourIndex.of(documents(spark, enumerate(texts), "node"), retrieval, block_bytes=150)
+    sizes = spark.createDataFrame([(node, 10) for node in range(len(texts))], "node long, tokens long")
+    fillers = as_dicts(fill_from_index(index, sizes, 100, math.inf)[0].withColumnRenamed("taken", "length"))
+    seeds = grouped(fillers, "seed", "before")
+    assert sorted([*seeds, *(filler["node"] for filler in fillers)]) == [0, 1, 2, 3]
+
+
 def plain_scores(split, query_postings):
     """The BM25 score of every document, by column, for the rarest shared terms of every other as the seed."""
     vocabulary = sorted({word for listed in split for word in listed})
