@@ -14,9 +14,9 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from storelens.llm import queries
+from storelens.llm import block_pairs, queries
 from storelens.llm.claims import fill_from_index
-from storelens.llm.neighbours import EXHAUSTIVE, NeighbourIndex, Retrieval, find_neighbours
+from storelens.llm.neighbours import EXHAUSTIVE, WHOLE_TEXT, NeighbourIndex, Retrieval, find_neighbours
 from storelens.llm.packing import assemble_sequences, pack_documents
 from storelens.llm.postings import term_hashes
 from storelens.llm.tokenizing import Encoder
@@ -132,6 +132,19 @@ def test_many_shards_return_the_neighbours_that_scoring_all_pairs_does(spark, re
         assert found[seed]["scores"] == best and scores[found[seed]["neighbours"]] == best
 
 
+def test_whole_texts_find_each_repeated_row_once_in_any_blocks(spark, monkeypatch):
+    monkeypatch.setattr(block_pairs, "BLOCKS_PER_TASK", 4)
+    chance, vocabulary = random.Random(4), words(300, "vocabulary")
+    rows = [(node - 20, " ".join(chance.choices(vocabulary, k=chance.randrange(60)))) for node in range(60)] * 3
+    texts = documents(spark, rows, "node")
+    in_few, in_many = (by_id(find_neighbours(texts, WHOLE_TEXT, size), "node") for size in (1 << 20, 3000))
+    assert in_few == in_many
+    for seed, scores in enumerate(plain_scores([text.split() for _, text in rows], None)[:60, :60]):
+        listed = in_many.get(seed - 20, {"neighbours": []})["neighbours"]
+        best = pytest.approx(np.sort(scores[scores > 0])[::-1][:8], rel=1e-5)
+        assert len(set(listed)) == len(listed) and scores[np.array(listed, int) + 20] == best
+
+
 def test_repeated_rows_and_null_ids_are_all_packed_beside_their_copies(spark):
     texts = ["harbour ferry quay", "meadow cattle barn"] * 100
     docs = documents(spark, [*[(-2, "a")] * 25_000, *[(None, "a")] * 2, *enumerate(texts)])
