@@ -102,3 +102,10 @@ def test_the_last_plan_does_not_grow_with_the_depth(spark, capsys):
     nodes.explain()
     assert capsys.readouterr().out.count("SortMergeJoin") == 2
     assert rows_of(nodes, *COLUMNS) == plain_trie({1: [("user", "Hi")] * 8})
+
+
+def test_size_estimates_do_not_multiply_from_round_to_round(spark):
+    links = ["id AS node", "nullif(id - 1, -1) AS parent", "id AS depth", "int(id < 15) AS n_children", "1 AS weight"]
+    totals = subtree_totals(spark.range(16).selectExpr(*links), ["weight"])
+    assert int(totals._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()).bit_length() < 70
+    assert rows_of(totals) == [(node, 16 - node) for node in range(16)]
