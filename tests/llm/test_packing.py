@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import groupby
@@ -14,13 +15,15 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from storelens.llm import block_pairs, queries
+from storelens.llm import block_pairs, claims, queries
 from storelens.llm.claims import fill_from_index
 from storelens.llm.neighbours import EXHAUSTIVE, WHOLE_TEXT, NeighbourIndex, Retrieval, find_neighbours
 from storelens.llm.packing import assemble_sequences, pack_documents
 from storelens.llm.postings import term_hashes
 from storelens.llm.tokenizing import Encoder
-from tests.llm.corpus import ODD_TEXTS, as_dicts, by_id, documents, prose, sample_texts, with_clashes, words
+from storelens.session import shared_folder
+from tests.comparing import rows_of
+from tests.llm.corpus import ODD_TEXTS, as_dicts, by_id, documents, plan_of, prose, sample_texts, with_clashes, words
 
 
 def plain_ids(texts):
@@ -52,6 +55,44 @@ def test_the_encoder_agrees_with_the_tokenizer_on_tangled_text(file):
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_remembered_words_take_little_memory():
+    encoder = Encoder(Path(queries.standard_tokenizer_file()).read_text(encoding="utf-8"))
+    chance = random.Random(5)
+    texts = pa.array([" ".join("".join(chance.choices("abcdefghijkl", k=8)) for _ in range(20_000))])
+    encoder.encode(pa.array(["warm up"] * 2))
+    tracemalloc.start()
+    in_arrow = pa.total_allocated_bytes()
+    encoder.encode(texts)
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - in_arrow
+    tracemalloc.stop()
+    assert held < 20_000 * 70
+
+
+def test_a_round_of_claims_takes_five_shuffles_and_gathers_no_lists(spark, monkeypatch):
+    plans = []
+
+    def noting(store):
+        return lambda rows: plans.append(plan_of(rows)) or store(rows)
+
+    for name in ("checkpoint_and_release", "checkpoint_in_loop"):
+        monkeypatch.setattr(claims, name, noting(getattr(claims, name)))
+    neighbours = spark.createDataFrame([(1, [2, 3, 4]), (9, [4])], "node long, neighbours array<long>")
+    sizes = spark.createDataFrame([(1, 14), (2, 2), (3, 9), (4, 1), (9, 20)], "node long, tokens long")
+    fillers = claims.fill_windows(neighbours, sizes, 10)
+    assert rows_of(fillers, "seed", "node", "before", "taken") == [(1, 2, 0, 2), (1, 3, 2, 4)]
+    assert "".join(plans[1:-1]).count("Exchange") == 5 and "collect_list" not in "".join(plans)
+
+
+def test_filling_windows_leaves_only_its_result_on_disk(spark):
+    stored = Path(shared_folder(spark).removeprefix("file:"))
+    neighbours = spark.createDataFrame([(1, [3, 4]), (2, [3, 4])], "node long, neighbours array<long>")
+    sizes = spark.createDataFrame([(node, 5) for node in range(1, 5)], "node long, tokens long")
+    before = set(stored.glob("*/rdd-*"))
+    fillers = claims.fill_windows(neighbours, sizes, 10)
+    assert len(set(stored.glob("*/rdd-*")) - before) == 1
+    assert rows_of(fillers, "node", "turn") == [(3, 0), (4, 1)]
+
+
 def test_odd_and_long_texts_come_back_whole_from_several_shards(spark):
     texts = [*ODD_TEXTS, prose(30_000, "long"), *(prose(size, size) for size in range(100))]
     docs = with_clashes(documents(spark, enumerate(texts)), "node", "row", "ids")
