@@ -93,6 +93,26 @@ def test_filling_windows_leaves_only_its_result_on_disk(spark):
     assert rows_of(fillers, "node", "turn") == [(3, 0), (4, 1)]
 
 
+def test_rounds_over_few_wishes_write_few_files_however_many_shuffle_partitions_there_are(spark, monkeypatch):
+    session, files = spark.newSession(), []
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+    def noting(store):
+        def stored(rows):
+            files.append((rows := store(rows)).rdd.getNumPartitions())
+            return rows
+
+        return stored
+
+    for name in ("checkpoint_and_release", "checkpoint_in_loop"):
+        monkeypatch.setattr(claims, name, noting(getattr(claims, name)))
+    neighbours = session.createDataFrame([(seed, [4, 5, 6]) for seed in (1, 2, 3)], "node long, neighbours array<long>")
+    sizes = session.createDataFrame([(node, 5) for node in range(1, 7)], "node long, tokens long")
+    assert rows_of(claims.fill_windows(neighbours, sizes, 10), "node", "turn") == [(4, 0), (5, 1), (6, 2)]
+    assert max(files) <= spark.sparkContext.defaultParallelism and files[3:-1] == [1] * 4
+
+
 def test_odd_and_long_texts_come_back_whole_from_several_shards(spark):
     texts = [*ODD_TEXTS, prose(30_000, "long"), *(prose(size, size) for size in range(100))]
     docs = with_clashes(documents(spark, enumerate(texts)), "node", "row", "ids")
