@@ -206,6 +206,25 @@ def test_whole_texts_find_each_repeated_row_once_in_any_blocks(spark, monkeypatc
         assert len(set(listed)) == len(listed) and scores[np.array(listed, int) + 20] == best
 
 
+def test_whole_texts_give_one_ranking_each_however_many_blocks_they_meet(spark, monkeypatch):
+    monkeypatch.setattr(block_pairs, "BLOCKS_PER_TASK", 2)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    texts = documents(session, [(node, f"harbour ferry {node}") for node in range(40)], "node").repartition(8)
+    rankings, map_in_arrow = [], type(texts).mapInArrow
+
+    def noting(rows, *arguments):
+        if "ranked" in (mapped := map_in_arrow(rows, *arguments)).columns:
+            rankings.append(mapped.count())
+        return mapped
+
+    monkeypatch.setattr(type(texts), "mapInArrow", noting)
+    found = by_id(find_neighbours(texts, WHOLE_TEXT), "node")
+    assert rankings == [40]
+    for node in range(40):
+        assert found[node]["neighbours"] == [other for other in range(9) if other != node][:8]
+
+
 def test_repeated_rows_and_null_ids_are_all_packed_beside_their_copies(spark):
     texts = ["harbour ferry quay", "meadow cattle barn"] * 100
     docs = documents(spark, [*[(-2, "a")] * 25_000, *[(None, "a")] * 2, *enumerate(texts)])
