@@ -1,6 +1,7 @@
 """Behavior snapshots: which response stands for each one, and whether it may be used as evidence."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from storelens.joins import broadcast_if_few
 from storelens.operators.daily import InvalidBatchError
 from storelens.packs import PACKS, SNAPSHOT_KEY
 from storelens.ranking import first_per_group
-from storelens.session import cut_lineage
+from storelens.session import cut_lineage, release
 from storelens.sources.behavior import USABLE, inspect, inspect_keys, is_known_pack, is_usable, triage
 from storelens.sources.stores import with_snapshot
 
@@ -61,16 +62,19 @@ def sole_candidates(responses: DataFrame, stores: DataFrame, only_listed: bool =
     answers = answers.where(is_requested())
     contested = answers.groupBy(SNAPSHOT_KEY).count().where(F.col("count") > 1).drop("count")
     contested = broadcast_if_few(cut_lineage(contested))
-    rivals = triage(answers.join(contested, SNAPSHOT_KEY, "left_semi")).where(is_usable()).select(answers.columns)
-    winners = cut_lineage(first_per_group(rivals, SNAPSHOT_KEY, ARRIVAL))
+    rivals = cut_lineage(answers.join(contested, SNAPSHOT_KEY, "left_semi"))
+    # Choosing the first sorts the bodies, and a file that has landed twice holds nothing but rivals.
+    usable = triage(in_bounded_tasks(rivals, ["response_id"])).where(is_usable()).select(answers.columns)
+    winners = cut_lineage(first_per_group(usable, SNAPSHOT_KEY, ARRIVAL))
+    release(rivals)
     return answers.join(contested, SNAPSHOT_KEY, "left_anti").unionByName(winners)
 
 
-def in_bounded_tasks(responses: DataFrame) -> DataFrame:
+def in_bounded_tasks(responses: DataFrame, key: Sequence[str] = SNAPSHOT_KEY) -> DataFrame:
     """Deal responses out anew if any task has more than `BODY_BYTES_PER_TASK` of bodies.
 
     Spark splits files by their compressed size, so one split can hold gigabytes of JSON. The new tasks are ranges of
-    snapshot dates, so that each writes to few partitions, and within a date large and small bodies are mixed.
+    snapshot dates, so that each writes to few partitions, and within a date the hash of `key` mixes all sizes.
     """
     tasks = responses.select(F.spark_partition_id().alias("task"), F.octet_length("body").alias("size")).groupBy("task")
     largest, total = tasks.agg(F.sum("size").alias("size")).agg(F.max("size"), F.sum("size")).first()
@@ -78,7 +82,7 @@ def in_bounded_tasks(responses: DataFrame) -> DataFrame:
         return responses
     cores = responses.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(total / BODY_BYTES_PER_TASK / cores)
-    return responses.repartitionByRange(waves * cores, id_date("snapshot_id"), F.xxhash64(*SNAPSHOT_KEY))
+    return responses.repartitionByRange(waves * cores, id_date("snapshot_id"), F.xxhash64(*key))
 
 
 def kept_responses(responses: DataFrame, stores: DataFrame, only_listed: bool = False) -> DataFrame:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from storelens.operators import snapshots
 from storelens.plans.ingestion import behavior, expiry, pending, rebuilding, warehouse
@@ -63,6 +64,21 @@ def test_an_export_sorts_long_rows_in_tasks_of_bounded_size(spark, landed, outpu
     assert most_stores_in_a_file(output_dir, layout.STAGED_METRIC_ROWS) == 1
 
 
+def test_a_merge_sorts_repeated_answers_in_tasks_of_bounded_size(spark, landed, output_dir, monkeypatch):
+    reruns = [response(100 + number, number, run(12), visits(500), minute=1) for number in STORES]
+    landed.add("behavior_responses", *reruns)
+    largest, first_per_group = [], snapshots.first_per_group
+
+    def noting(rows, *arguments):
+        largest.append(rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return first_per_group(rows, *arguments)
+
+    monkeypatch.setattr(snapshots, "first_per_group", noting)
+    merged = rows_of(warehouse.snapshot_replace(spark, landed.folder, output_dir), "total_sessions", "origin")
+    assert merged == [(number, "landed") for number in STORES]
+    assert largest == [1]
+
+
 def test_a_stream_joins_nothing_to_parsed_bodies(spark, landed, output_dir, stored_plans):
     landed.add("stored_facts", fact(1, 12))
     loaded = rows_of(behavior_ingest_stream(spark, landed.folder, output_dir), "store_id", "outcome", "sessions")
